@@ -24,10 +24,14 @@ def corrected_facts(facts: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(winners.where("NOT is_delete").select("row_seq", *VALUES))
 
 
-def touched_markets(facts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The markets that corrections take a row from or give one to."""
-    losing = facts.join(winners, "row_seq", "left_semi").select("market_id")
-    return losing.union(winners.where("NOT is_delete").select("market_id")).distinct()
+def touched_markets(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The markets that corrections take a row from or give one to.
+
+    Overruled corrections count too, since an earlier run may have applied them.
+    """
+    losing = facts.join(corrections.select("row_seq").distinct(), "row_seq", "left_semi")
+    gaining = corrections.where("NOT is_delete")
+    return losing.select("market_id").union(gaining.select("market_id")).distinct()
 
 
 def ledger_of(facts: DataFrame) -> DataFrame:

@@ -55,11 +55,9 @@ def backtest_segments(
         F.expr("transform(outputs, by_segment -> by_segment[at]) AS predictions"),
     )
     pairs, *errors = error_measures("pairs", "bias", "mae", "wape")
-    return (
-        pair_with_actuals(segment_runs)
-        .groupBy("as_of", "segment")
-        .agg(pairs, F.count_distinct("market_id").alias("n_markets"), *errors)
-    )
+    # Counting each market at its first pair spares the shuffle of a distinct count.
+    n_markets = F.expr("count_if(forecast_date = upcoming[0].report_date) AS n_markets")
+    return pair_with_actuals(segment_runs).groupBy("as_of", "segment").agg(pairs, n_markets, *errors)
 
 
 def best_forecaster_per_market(

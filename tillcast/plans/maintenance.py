@@ -82,8 +82,9 @@ def reforecast_after_corrections(
     if stored.last_commit() is None:
         stored.commit(forecast(corrections.distinct_facts(facts, *corrections.VALUES)))
 
-    winners = sized(corrections.winning_corrections(tables.read("revenue_corrections")))
-    touched = sized(corrections.touched_markets(facts, winners))
+    issued = tables.read("revenue_corrections")
+    winners = corrections.winning_corrections(issued)
+    touched = sized(corrections.touched_markets(facts, issued))
     corrected = corrections.corrected_facts(facts.join(touched, "market_id", "left_semi"), winners)
     redone = touched.join(forecast(corrected), "market_id", "left")
     stored.commit(redone, removed=F.isnull("predictions"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.workspace import is_local
 
 # State without a watermark outgrows the heap, so it is kept on disk and checkpointed as changes.
 STATE_SETTINGS = {
@@ -57,9 +58,13 @@ def keep_current(
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and one machine has no use for the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
