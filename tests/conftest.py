@@ -10,7 +10,7 @@ from tillcast.session import build_session, local_settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in an unusual time zone and with tiny Arrow batches, neither of which may matter."""
+    """A session in an unusual time zone and with tiny Arrow batches. Neither may matter."""
     session = build_session(
         {
             **local_settings(cores=4, memory="4g"),

@@ -86,7 +86,8 @@ def _market(rng, market, offsets, types=TYPES, level=150_000.0, noise=0.3, flagg
 
 def _changed(rows, offset, types=None, **values):
     def is_meant(row):
-        return row["report_date"] == day(offset) and (not types or row["subscription_type"] in types)
+        has_type = not types or row["subscription_type"] in types
+        return has_type and row["report_date"] == day(offset)
 
     return [{**row, **values} if is_meant(row) else row for row in rows]
 

@@ -60,7 +60,7 @@ def tree_rows(*trees, weight: float = 1.0) -> list[dict]:
 
     def add(tree: int, node: int, content) -> None:
         left, right = 2 * node + 1, 2 * node + 2
-        row = {"tree": tree, "node": node, "weight": weight, "left_child": left, "right_child": right}
+        row = dict(tree=tree, node=node, weight=weight, left_child=left, right_child=right)
         if isinstance(content, tuple):
             rows.append({**row, "feature": content[0], "threshold": content[1], "leaf_value": 0.0})
             add(tree, left, content[2])

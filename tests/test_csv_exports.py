@@ -80,10 +80,14 @@ def test_files_keep_their_line_order_across_splits(spark, tmp_path, empty_dir, o
     ]
 
 
-def test_the_daily_job_runs_from_a_single_csv_file(spark, tmp_path, folder_with):
-    lines = [HEADER, *[f"{n},{day(n)},3,1000000,False" for n in range(-31, 31)]]
-    (tmp_path / "revenue.csv").write_text("\n".join(lines))
-    # The address is made up.
-    folder = folder_with(recipients=[{"recipient_id": 1, "market_id": 0, "email": "a@test.example"}])
-    [message] = daily_report_outbox(spark, folder, csv_dir=str(tmp_path)).collect()
-    assert (message.email, message.subject) == ("a@test.example", "Rapport du 2023-09-27")
+def test_the_daily_job_runs_from_one_export_and_a_mailing_sheet(spark, tmp_path, empty_dir):
+    export, sheet = tmp_path / "exports" / "revenue.csv", tmp_path / "sheet.csv"
+    export.parent.mkdir()
+    export.write_text("\n".join([HEADER, *[f"{n},{day(n)},3,1000000,0" for n in range(-31, 31)]]))
+    # The names and addresses are made up.
+    sheet.write_text('Name,Email\n"Doe, A",a@test.example\nB,\nA again,a@test.example\n')
+    outbox = daily_report_outbox(
+        spark, empty_dir, csv_dir=str(export.parent), mailing_sheet=str(sheet)
+    )
+    messages = [(row.email, row.subject) for row in outbox.collect()]
+    assert messages == [("a@test.example", "Rapport du 2023-09-27")] * 2

@@ -93,7 +93,8 @@ def test_clusters_are_settled_and_beat_weekend_quartiles(spark, request, tables,
     centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert len(centres) == 4 == spark.read.parquet(f"{output}/cluster_centres").count()
-    assert all(name == rows[0].market_id for name, rows in plain.grouped(found, "cluster_id").items())
+    for cluster_id, members in plain.grouped(found, "cluster_id").items():
+        assert cluster_id == members[0].market_id
     assert (np.unique(labels)[distances.argmin(axis=1)] == labels).all()
     np.testing.assert_allclose([row.distance for row in found], distances.min(axis=1), atol=1e-12)
 

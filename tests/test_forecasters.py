@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.support import made_up, plain
-from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.compare import sql_rows
 from tests.support.made_up import day, fact, ramp, tree_rows
 from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.forecasters import Forecaster, TreeForecaster
@@ -67,7 +67,8 @@ def test_series_can_have_any_keys_and_a_given_plan(spark):
     facts = facts.withColumns({"shop": F.explode(F.lit(["a", "b"])), "channel": F.lit(7)})
     forecaster = TreeForecaster(TELLTALE_TREES)
     runs = forecaster.forecast(forecaster.prepare(facts, day(0), 4, ["shop", "channel"], PLAN))
-    assert dict(runs.select("shop", "predictions").collect()) == dict.fromkeys("ab", [101, 2, 103, 1])
+    found = dict(runs.select("shop", "predictions").collect())
+    assert found == dict.fromkeys("ab", [101, 2, 103, 1])
     with pytest.raises(ValueError, match="4 flags for a horizon of 3"):
         forecaster.prepare(facts, day(0), 3, plan=PLAN)
 
@@ -93,6 +94,13 @@ def test_rejected_markets_are_recorded_with_their_reason(spark, folder_with, out
     }
 
 
+def test_a_strict_forecast_fails_on_a_rejected_market(spark, folder_with):
+    folder = folder_with(offer_revenue=ramp(1, PLAN) + ramp(2, PLAN[:3]))
+    assert forecasts.forecast_total(spark, folder, horizon=3, strict=True).count() == 6
+    with pytest.raises(Exception, match='cannot forecast ."market_id":2.*plan_length'):
+        forecasts.forecast_total(spark, folder, horizon=4, strict=True)
+
+
 @pytest.mark.parametrize("horizon", [0, 45])
 @pytest.mark.parametrize(
     "job", [forecasts.forecast_total, forecasts.forecast_segmented, forecasts.custom_forecaster]

@@ -104,12 +104,11 @@ def test_publishing_again_rewrites_only_today(spark, awkward_dir, output):
     assert earlier and earlier <= files_under(output)
 
 
-def test_corrections_merge_alike_in_any_order(spark, awkward_tables, awkward_dir, folder_with, output):
-    corrections = random.Random(2).sample(
-        awkward_tables["revenue_corrections"], k=len(awkward_tables["revenue_corrections"])
-    )
+def test_corrections_merge_in_any_order(spark, awkward_tables, awkward_dir, folder_with, output):
+    facts, issued = awkward_tables["offer_revenue"], awkward_tables["revenue_corrections"]
+    corrections = random.Random(2).sample(issued, len(issued))
     for piece in (corrections[::3], corrections[1::3], corrections[2::3], corrections[::2]):
-        folder = folder_with(offer_revenue=awkward_tables["offer_revenue"], revenue_corrections=piece)
+        folder = folder_with(offer_revenue=facts, revenue_corrections=piece)
         merged = maintenance.merge_revenue_corrections(spark, folder, output)
     assert_same_rows(merged, run_sql(maintenance_sql.MERGE_REVENUE_CORRECTIONS, awkward_dir))
     [repeat] = Path(output, "fact_ledger").glob("*4-changes-*")
@@ -118,7 +117,9 @@ def test_corrections_merge_alike_in_any_order(spark, awkward_tables, awkward_dir
 
 def test_loads_can_be_grouped_into_runs_in_any_way(spark, awkward_dir, output):
     for through in (day(-40), day(-40), day(-50), day(-1), day(0), None, None):
-        versions = maintenance.incremental_daily_rollup(spark, awkward_dir, output, through, n_runs=1)
+        versions = maintenance.incremental_daily_rollup(
+            spark, awkward_dir, output, through, n_runs=1
+        )
     assert_same_rows(versions, run_sql(maintenance_sql.INCREMENTAL_DAILY_ROLLUP, awkward_dir))
     assert len(list(Path(output, "day_versions").iterdir())) == 4
 
@@ -133,9 +134,11 @@ def test_only_corrected_markets_are_forecast_again(spark, awkward_tables, folder
     changes = maintenance.reforecast_after_corrections(spark, folder, output)
     assert_same_rows(changes, run_sql(maintenance_sql.REFORECAST_AFTER_CORRECTIONS, folder))
 
-    table = KeyedTable(spark, f"{output}/current_forecasts/{day(0)}", "market_id long", ["market_id"])
+    path = f"{output}/current_forecasts/{day(0)}"
+    table = KeyedTable(spark, path, "market_id long", ["market_id"])
     stored = {row.market_id for row in table.read().collect()}
-    rewritten = {row.market_id for row in spark.read.parquet(table.versions.latest().path).collect()}
+    last_commit = spark.read.parquet(table.versions.latest().path)
+    rewritten = {row.market_id for row in last_commit.collect()}
     assert {3, 4} <= stored and 9 not in stored
     assert {4, 9} <= rewritten and 3 not in rewritten
 

@@ -11,7 +11,7 @@ from tests.support import plain
 from tests.support.compare import assert_same_rows
 from tillcast.catalog import all_jobs
 from tillcast.operators.quantiles import exact_quantiles
-from tillcast.operators.skew import spread_join
+from tillcast.operators.skew import narrowed, spread_join
 
 JOBS = all_jobs()
 
@@ -80,12 +80,19 @@ def test_a_hot_key_is_spread_without_changing_the_join(spark, how):
     assert max(map(len, plain.grouped(tasks, "task").values())) < len(tasks) / 4
 
 
+def test_keys_are_broadcast_only_when_few(spark):
+    rows, wanted = spark.range(100), spark.range(5)
+    assert narrowed(rows, wanted, ["id"], max_keys=5).count() == 5
+    assert narrowed(rows, wanted, ["id"], max_keys=4) is rows
+
+
 def test_exact_quantiles_match_sorting(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 13)
     rng = random.Random(7)
-    groups = {n: [rng.choice([1.0, rng.gauss(1, 3)]) for _ in range(n)] for n in (1, 19, 20, 21, 3000)}
+    sizes = (1, 19, 20, 21, 3000)
+    groups = {n: [rng.choice([1.0, rng.gauss(1, 3)]) for _ in range(n)] for n in sizes}
     rows = [(n, at, value) for n, values in groups.items() for at, value in enumerate(values)]
     levels = {"low": Fraction(1, 20), "middle": Fraction(1, 2), "top": Fraction(1)}
 

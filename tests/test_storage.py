@@ -11,7 +11,7 @@ from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.sinks import DayTable
 from tillcast.sources.tables import Tables, load_settings
-from tillcast.sources.workspace import shared_folder
+from tillcast.sources.workspace import shared_folder, staged
 
 SCHEMA = "id bigint, value bigint"
 
@@ -107,6 +107,16 @@ def test_the_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_staged_table_removes_itself_and_nothing_else(spark):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("tillcast-*"))
+
+    before = tables()
+    with staged(spark, spark.range(3)) as rows:
+        assert rows.count() == 3 and len(tables() - before) == 1
+    assert tables() == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -27,6 +27,10 @@ def stored_rows(spark, path: str, table: str, version: int | None = None) -> lis
     return ModelStore(spark, path).load(version).read(table).toArrow().to_pylist()
 
 
+def column(rows: list[dict], name: str) -> np.ndarray:
+    return np.array([row[name] for row in rows], float)
+
+
 def with_other_future(rows: list[dict]) -> list[dict]:
     """The same facts in another order, with other revenue from the reporting day on."""
     later = [row["report_date"] is not None and row["report_date"] >= day(0) for row in rows]
@@ -40,15 +44,14 @@ def test_trained_trees_beat_repeating_the_previous_day(spark, sample_dir, output
     later = [row for row in rows if row["report_date"] >= day(0)]
     stored = plain.tree_function(stored_rows(spark, f"{output}/total_model", "tree_nodes"))
 
-    assert [row[:4] for row in found] == [
-        (row["market_id"], row["report_date"], row["actual"], len(rows) - len(later)) for row in later
-    ]
+    assert [row[:3] for row in found] == [tuple(row.values())[:3] for row in later]
+    assert {row.train_rows for row in found} == {len(rows) - len(later)}
     assert [row.prediction for row in found] == pytest.approx([stored(row["x"]) for row in later])
     error = median(abs(row.prediction - float(row.actual)) for row in found)
     assert error < 0.8 * median(abs(row["x"][1] - float(row["actual"])) for row in later)
 
 
-def test_later_rows_do_not_reach_the_trees(spark, awkward_tables, folder_with, tmp_path):
+def test_later_rows_do_not_reach_the_trees(spark, awkward_tables, folder_with):
     facts = awkward_tables["offer_revenue"]
     results = [
         training.retrain_and_forecast(spark, folder_with(offer_revenue=rows), settings=QUICK)
@@ -76,7 +79,8 @@ def test_a_retrained_forecast_beats_repeating_the_last_day(spark, sample_dir, ou
     own, naive = map(median, zip(*errors))
     assert own < 0.8 * naive
 
-    assert_same_rows(training.retrain_and_forecast(spark, sample_dir, output, settings=QUICK), steps)
+    restarted = training.retrain_and_forecast(spark, sample_dir, output, settings=QUICK)
+    assert_same_rows(restarted, steps)
     assert len(list(Path(output, "forecast_model", str(day(0))).iterdir())) == 1
 
 
@@ -133,10 +137,8 @@ def test_later_rows_and_other_segments_do_not_reach_a_network(
             spark, folder_with(offer_revenue=rows), output, settings=settings
         )
         assert np.isfinite(scored.toArrow()["prediction"].to_numpy()).all()
-    first, second = (
-        plain.grouped(stored_rows(spark, f"{output}/segment_models", "segment_networks", n), "segment")
-        for n in (0, 1)
-    )
+    stored = [stored_rows(spark, f"{output}/segment_models", "segment_networks", n) for n in (0, 1)]
+    first, second = (plain.grouped(networks, "segment") for networks in stored)
     assert set(second) == {"6"}
     np.testing.assert_allclose(first["6"][0]["layers"][0]["w"], second["6"][0]["layers"][0]["w"])
 
@@ -149,11 +151,11 @@ def test_output_layers_solve_the_ridge_problem(spark, awkward_dir, output):
 
     for scalers, network in zip(given["segment_scalers"], given["segment_networks"]):
         own = [row for row in rows if row["segment"] == network["segment"]]
-        state = (np.array([row["x"] for row in own]) - scalers["x_centre"]) / scalers["x_scale"]
+        state = (column(own, "x") - scalers["x_centre"]) / scalers["x_scale"]
         for layer in network["layers"]:
             i, g, o = np.hsplit((state @ np.transpose(layer["w"]) + layer["b"]).clip(-500, 500), 3)
             state = np.tanh(np.tanh(g) / (1 + np.exp(-i))) / (1 + np.exp(-o))
-        y = (np.array([row["actual"] for row in own], float) - scalers["y_centre"]) / scalers["y_scale"]
+        y = (column(own, "actual") - scalers["y_centre"]) / scalers["y_scale"]
         design = np.column_stack([np.ones(len(y)), state])
         penalty = np.sqrt(1e-6 * len(y)) * np.eye(design.shape[1])[1:]
         best = np.linalg.lstsq(np.vstack([design, penalty]), np.append(y, [0] * len(penalty)))[0]
@@ -167,17 +169,18 @@ def test_output_layers_solve_the_ridge_problem(spark, awkward_dir, output):
 
 
 def test_autoregressions_match_a_direct_solution(spark, awkward_dir, output):
-    steps = training.fit_market_autoregressions(spark, awkward_dir, output).orderBy("step").collect()
-    found = plain.grouped(steps, "market_id")
+    steps = training.fit_market_autoregressions(spark, awkward_dir, output)
+    found = plain.grouped(steps.orderBy("step").collect(), "market_id")
     history = sql_rows(f"FROM {examples()} WHERE report_date < {AS_OF}", awkward_dir)
-    history = {m: rows for m, rows in plain.grouped(history, "market_id").items() if len(rows) >= 31}
-    runs = [run for run in sql_rows(f"FROM {total_runs()}", awkward_dir) if run["market_id"] in history]
+    history = plain.grouped(history, "market_id")
+    runs = sql_rows(f"FROM {total_runs()}", awkward_dir)
+    runs = [run for run in runs if len(history.get(run["market_id"], [])) >= 31]
     assert set(found) == {run["market_id"] for run in runs} > {12, 13}
     assert spark.read.parquet(f"{output}/market_autoregressions").count() == len(runs)
 
     for run in runs:
         rows = history[run["market_id"]]
-        x, y = np.array([row["x"] for row in rows]), np.array([row["actual"] for row in rows], float)
+        x, y = column(rows, "x"), column(rows, "actual")
         kept = x.min(axis=0) < x.max(axis=0)
         mean, deviation = x[:, kept].mean(axis=0), x[:, kept].std(axis=0)
         design = np.column_stack([np.ones(len(y)), (x[:, kept] - mean) / deviation])
@@ -185,7 +188,8 @@ def test_autoregressions_match_a_direct_solution(spark, awkward_dir, output):
         best = np.linalg.lstsq(np.vstack([design, penalty]), np.append(y, [0] * len(penalty)))[0]
         lags, expected = run["lags"], []
         for flag in run["plan"]:
-            expected.append(best[0] + best[1:] @ ((np.array([flag, *lags[:60]])[kept] - mean) / deviation))
+            standard = (np.array([flag, *lags[:60]])[kept] - mean) / deviation
+            expected.append(best[0] + best[1:] @ standard)
             lags = [expected[-1], flag, *lags]
         assert [row.prediction for row in found[run["market_id"]]] == pytest.approx(expected, 1e-9)
         assert {row.train_rows for row in found[run["market_id"]]} == {len(y)}
@@ -209,12 +213,13 @@ def test_a_lasting_change_promotes_a_new_model(spark, folder_with, output):
     assert {row.decision for row in before} <= {"no_data", "steady"}
 
     add_file(folder, "offer_revenue", feed[600:])
-    reviews = retrain_on_drift(spark, folder, output, policy=policy).orderBy("review_date").collect()
+    reviews = sorted(retrain_on_drift(spark, folder, output, policy=policy).collect())
     promoted = next(row for row in reviews if row.decision == "promoted")
     assert set(before) < set(reviews)
     assert promoted.review_date > day(-23) and promoted.model_version == 1
     assert promoted.challenger_error < promoted.current_error / 2
-    assert reviews[-1].model_version == ModelStore(spark, f"{output}/drift_watch/models").versions.latest().number
+    store = ModelStore(spark, f"{output}/drift_watch/models")
+    assert reviews[-1].model_version == store.versions.latest().number
 
 
 def test_a_passing_disturbance_keeps_the_model(spark, folder_with, output):

@@ -49,6 +49,5 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             action = argparse.BooleanOptionalAction
             command.add_argument(option, action=action, default=parameter.default)
         elif kind in CONVERTERS:
-            command.add_argument(
-                option, type=CONVERTERS[kind], default=parameter.default, help="default: %(default)s"
-            )
+            default, hint = parameter.default, "default: %(default)s"
+            command.add_argument(option, type=CONVERTERS[kind], default=default, help=hint)

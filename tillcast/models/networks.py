@@ -112,3 +112,8 @@ class SegmentModel(NamedTuple):
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         return self.scalers.unscale_revenue(self.scaled_output(inputs))
+
+    def equals(self, other: "SegmentModel") -> bool:
+        """Whether every number is the same, so that the two predict alike for any input."""
+        same_scalers = all(map(np.array_equal, self.scalers, other.scalers))
+        return same_scalers and self.network.to_row("") == other.network.to_row("")

@@ -107,14 +107,15 @@ class TreeEnsemble:
     def _features_by_tree(self) -> tuple[np.ndarray, np.ndarray]:
         """Every distinct pair of a tree's root and a feature that the tree splits on."""
         splits = ~self.is_leaf & np.isin(self.root_of, self.roots)
-        return np.divmod(np.unique((self.root_of * INPUT_WIDTH + self.feature)[splits]), INPUT_WIDTH)
+        pairs = np.unique(self.root_of[splits] * INPUT_WIDTH + self.feature[splits])
+        return np.divmod(pairs, INPUT_WIDTH)
 
     def _walk(self, nodes: np.ndarray, read: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The leaf values reached from `nodes`, where `read` gives the values of features."""
         for _ in range(self.depth):
-            goes_right = read(self.feature.take(nodes)) > self.threshold.take(nodes)
-            nodes = self.children.take(2 * nodes + goes_right)
-        return self.value.take(nodes)
+            goes_right = read(_pick(self.feature, nodes)) > _pick(self.threshold, nodes)
+            nodes = _pick(self.children, nodes + nodes + goes_right)
+        return _pick(self.value, nodes)
 
     def _mixed_walks(self, inputs: np.ndarray, baselines: np.ndarray):
         """Yield the leaves that mixtures of each input and its baseline reach, level by level.
@@ -162,4 +163,9 @@ def _blocks(n_inputs: int, walks_per_input: int) -> list[slice]:
 def _reader(inputs: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """A function from feature numbers, one row of them per input, to that input's values."""
     values, starts = inputs.ravel(), INPUT_WIDTH * np.arange(len(inputs))[:, None]
-    return lambda features: values.take(starts + features)
+    return lambda features: _pick(values, starts + features)
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # Every index was checked when the trees were loaded, and checking again doubles the cost.
+    return values.take(places, mode="clip")

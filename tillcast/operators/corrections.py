@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.dedupe import latest_rows
+from tillcast.operators.rollup import pack_subsets
+from tillcast.rules import MARKET
 
 VALUES = ("market_id", "report_date", "subscription_type", "revenue", "flag")
 
@@ -15,23 +17,27 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
 
 def distinct_facts(facts: DataFrame, *columns: str) -> DataFrame:
     """Each source row once, with `row_seq` and the given columns. Its copies are identical."""
-    return facts.select("row_seq", *columns).distinct()
+    return facts.select("row_seq", *columns).dropDuplicates(["row_seq"])
 
 
-def corrected_facts(facts: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each source row once, as the winning corrections leave it."""
-    kept = distinct_facts(facts.join(winners, "row_seq", "left_anti"), *VALUES)
-    return kept.unionByName(winners.where("NOT is_delete").select("row_seq", *VALUES))
+def before_and_after(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per market, its `old_days` and `new_days`, and how many `touches` corrections make on it.
 
-
-def touched_markets(facts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The markets that corrections take a row from or give one to.
-
-    Overruled corrections count too, since an earlier run may have applied them.
+    Each source row counts once. A moved row touches both its markets. Overruled corrections touch
+    theirs too, since an earlier run may have applied them.
     """
-    losing = facts.join(corrections.select("row_seq").distinct(), "row_seq", "left_semi")
-    gaining = corrections.where("NOT is_delete")
-    return losing.select("market_id").union(gaining.select("market_id")).distinct()
+    winners = winning_corrections(corrections)
+    originals = (
+        distinct_facts(facts, *VALUES)
+        .join(winners.selectExpr("row_seq", "true AS touch"), "row_seq", "left")
+        .selectExpr("*", "true AS is_old", "touch IS NULL AS is_new")
+    )
+    entered = winners.where("NOT is_delete").selectExpr("row_seq", *VALUES, "true AS is_new")
+    named = corrections.where("NOT is_delete").selectExpr("market_id", "true AS touch")
+    rows = originals.unionByName(entered, allowMissingColumns=True)
+    rows = rows.unionByName(named, allowMissingColumns=True)
+    sides = {"old_days": F.col("is_old"), "new_days": F.col("is_new")}
+    return pack_subsets(rows, MARKET, sides, {"touches": F.col("touch")})
 
 
 def ledger_of(facts: DataFrame) -> DataFrame:

@@ -61,8 +61,10 @@ def type_correlations(facts: DataFrame, min_dates: int) -> DataFrame:
         .agg(F.sort_array(gathered).alias("types"))
     )
     all_days = F.flatten("types.days")
-    found = markets.withColumn("found", correlate("types.length", all_days.number, all_days.revenue))
-    pairs = found.select("*", F.posexplode_outer("found.correlation").alias("at", "correlation"))
+    found = correlate("types.length", all_days.number, all_days.revenue)
+    pairs = markets.withColumn("found", found).select(
+        "*", F.posexplode_outer("found.correlation").alias("at", "correlation")
+    )
     return pairs.where("at IS NOT NULL").selectExpr(
         "market_id",
         "types[found.type_a[at]].subscription_type AS type_a",

@@ -1,7 +1,9 @@
 """Reducing repeats and rival versions to one row, before the shuffle as well as after it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,3 +16,17 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     values = F.struct(*[name for name in rows.columns if name not in keys])
     winners = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*order)).alias("winner"))
     return winners.select(*keys, "winner.*")
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each value of an integer key in a stream, however late its copies come.
+
+    Spark shuffles every copy to the task that keeps the key's state. Dropping the copies within
+    each Arrow batch beforehand keeps a flood of them from swamping that task.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])

@@ -25,6 +25,7 @@ from tillcast.operators.runs import (
     by_step,
     context_fault,
     cut_at,
+    history,
     history_rows,
     plan_fault,
     with_plan,
@@ -121,7 +122,7 @@ class SegmentedForecaster(Forecaster):
         return pack_series(facts, keys, self.segments)
 
     def history_fault(self) -> Column:
-        return segmented_history_fault()
+        return segmented_history_fault(history_rows())
 
     def predictions(self, plan: Column) -> Column:
         return F.transform(self.segment_outputs(plan), lambda outputs: array_sum(outputs))
@@ -178,14 +179,14 @@ class FunctionForecaster(Forecaster):
                 raise ValueError(f"got {len(result)} predictions for a horizon of {len(planned)}")
             return result
 
-        days = F.slice("days", 1, F.col("history_days"))
+        days = history()
         day_numbers = F.transform(days.report_date, F.unix_date)
         return own_forecast(day_numbers, *revenue_and_flags(days), plan)
 
 
-def segmented_history_fault() -> Column:
-    """Why a run's history is not enough for a segmented forecast, or null."""
-    few_rows = F.when(history_rows() < MIN_SEGMENTED_ROWS, "few_rows")
+def segmented_history_fault(n_rows: Column) -> Column:
+    """Why a run with `n_rows` rows of history cannot have a segmented forecast, or null."""
+    few_rows = F.when(n_rows < MIN_SEGMENTED_ROWS, "few_rows")
     return F.coalesce(few_rows, context_fault("segment_contexts"))
 
 

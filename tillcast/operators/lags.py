@@ -37,8 +37,8 @@ def examples(days: DataFrame, keys: Sequence[str] = MARKET, lag_offset: int = 0)
     return complete.select(*keys, "report_date", F.col("revenue").alias("actual"), x.alias("x"))
 
 
-def first_step_input(flag: Column, lag_offset: int = 1) -> Column:
-    """The model input with which a run's forecast starts, under the given flag."""
-    lagged = F.reverse(F.slice("context", -LAGS - lag_offset, LAGS))
+def first_step_input(context: str = "context", lag_offset: int = 1) -> Column:
+    """The model input with which a run's forecast starts: its first planned flag, then the lags."""
+    lagged = F.reverse(F.slice(context, -LAGS - lag_offset, LAGS))
     pairs = F.transform(lagged, lambda d: F.array(d.revenue.cast("double"), d.flag.cast("double")))
-    return F.concat(F.array(flag.cast("double")), F.flatten(pairs))
+    return F.concat(F.array(F.get("plan", 0).cast("double")), F.flatten(pairs))

@@ -47,7 +47,5 @@ def exact_quantiles(
 
     place = F.row_number().over(Window.partitionBy(*groups, "block").orderBy(value))
     placed = blocks.join(wanted, [*groups, "block"]).withColumn("place", place)
-    return placed.groupBy(*groups).agg(
-        F.max("group_rows").alias(count),
-        *[F.max(F.when(F.col("place") == F.col(name), F.col(value))).alias(name) for name in levels],
-    )
+    picked = [F.expr(f"max({value}) FILTER (WHERE place = {name}) AS {name}") for name in levels]
+    return placed.groupBy(*groups).agg(F.max("group_rows").alias(count), *picked)

@@ -15,8 +15,8 @@ TOTAL = "total"
 SEGMENTED = "segmented"
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, with its `horizon` and `plan`. The default is one flagged day."""
+def with_defaults(requests: DataFrame) -> DataFrame:
+    """The requests with their `horizon` and `plan`. The default is one flagged day."""
     return requests.selectExpr(
         "request_id",
         "market_id",
@@ -24,7 +24,7 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
         "as_of",
         "coalesce(n_days, 1) AS horizon",
         "coalesce(planned_flags, array(true)) AS plan",
-    ).distinct()
+    )
 
 
 def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
@@ -38,14 +38,15 @@ def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
         "days": F.coalesce("days", F.array()),
         "segment_days": F.when(is_segmented, F.col("segment_days")),
     }
+    segmented_fault = segmented_history_fault(F.col("history_rows"))
     status = F.coalesce(
         F.when(F.isnull("as_of") | ~(is_total | is_segmented), "bad_request"),
         plan_fault(),
-        F.when(is_total, context_fault(F.array("context"))).otherwise(segmented_history_fault()),
+        F.when(is_total, context_fault(F.array("context"))).otherwise(segmented_fault),
         F.lit(OK),
     )
-    runs = cut(joined.withColumns(needed))
-    return runs.select("*", evaluated_once(history_rows=history_rows(), status=status))
+    runs = cut(joined.withColumns(needed)).select("*", evaluated_once(history_rows=history_rows()))
+    return runs.withColumn("status", status)
 
 
 def answer_requests(judged: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:

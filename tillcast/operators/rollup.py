@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.aggregates import first_flag, money_sum
+from tillcast.functions.aggregates import MONEY, first_flag, flag_order, money_sum
+from tillcast.functions.arrays import evaluated_once
 from tillcast.operators.segments import SegmentMap
 from tillcast.rules import MARKET
 
@@ -37,26 +38,33 @@ def pack_subsets(
     or not, that meet further conditions. A key without dated rows has empty arrays.
     """
     counts = counts or {}
-    days = facts.groupBy(*keys, "report_date").agg(
-        *[_day(condition).alias(name) for name, condition in subsets.items()],
-        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+    marks = {f"in_{name}": F.lit(True) if test is None else test for name, test in subsets.items()}
+    dates = (
+        facts.withColumns({**marks, "flag_order": flag_order()})
+        .groupBy(*keys, "report_date")
+        .agg(
+            F.struct("report_date", *map(_day, subsets)).alias("date"),
+            *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+        )
     )
     if keys:
         # Gathering cannot shrink the days, so they are shuffled as plain rows.
-        days = days.repartition(*keys)
-    return days.groupBy(*keys).agg(
-        *[F.sort_array(F.collect_list(name)).alias(name) for name in subsets],
+        dates = dates.repartition(*keys)
+    series = dates.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("date")).alias("dates"),
         *[F.sum(name).alias(name) for name in counts],
     )
+    days = {name: F.array_compact(f"dates.{name}") for name in subsets}
+    return series.select(*keys, evaluated_once(**days), *counts)
 
 
 def pack_series(
     facts: DataFrame, keys: Sequence[str] = MARKET, segments: SegmentMap | None = None
 ) -> DataFrame:
-    """One row per key with its `days`, and given segments, `segment_days`: one array for each."""
+    """One row per key with its `days`. Given segments, `segment_days` holds the days of each."""
     if segments is None:
         return pack_subsets(facts, keys, {"days": None})
-    subsets = {f"days_{at}": segments.holds(name) for at, name in enumerate(segments.names)}
+    subsets = _segment_subsets(segments)
     series = pack_subsets(facts, keys, {"days": None, **subsets})
     return series.select(*keys, "days", F.array(*subsets).alias("segment_days"))
 
@@ -65,8 +73,9 @@ def pack_segment_series(
     facts: DataFrame, segments: SegmentMap, keys: Sequence[str] = MARKET
 ) -> DataFrame:
     """One row per key and segment, with that segment's `days`."""
-    series = pack_series(segments.assign(facts), keys, segments)
-    apart = series.select(*keys, F.posexplode_outer("segment_days").alias("position", "days"))
+    subsets = _segment_subsets(segments)
+    series = pack_subsets(segments.assign(facts), keys, subsets)
+    apart = series.select(*keys, F.posexplode(F.array(*subsets)).alias("position", "days"))
     return apart.select(*keys, segments.name_at("position").alias("segment"), "days")
 
 
@@ -106,13 +115,17 @@ def fill_gaps(days: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     )
 
 
-def _day(where: Column | None) -> Column:
-    """One date's day as a struct, or null if the date is null or has no row of the subset."""
-    n_rows = F.count("*") if where is None else F.count_if(where)
-    day = F.struct(
-        "report_date",
-        money_sum(where=where).alias("revenue"),
-        first_flag(where).alias("flag"),
-        n_rows.alias("n_rows"),
-    )
-    return F.when(F.isnotnull("report_date") & (n_rows > 0), day)
+def _segment_subsets(segments: SegmentMap) -> dict[str, Column]:
+    return {f"segment_{at}": segments.holds(name) for at, name in enumerate(segments.names)}
+
+
+def _day(subset: str) -> Column:
+    """A subset's day as a struct, or null if the date is null or has no row of the subset."""
+    # A filter clause leaves the other subsets' sums untouched, where `when` would add null to each.
+    own_rows = f"FILTER (WHERE in_{subset})"
+    day = f"""struct(
+        report_date,
+        CAST(coalesce(sum(revenue) {own_rows}, 0) AS {MONEY}) AS revenue,
+        min_by(flag, flag_order) {own_rows} AS flag,
+        count(*) {own_rows} AS n_rows)"""
+    return F.expr(f"IF(report_date IS NOT NULL AND count(*) {own_rows} > 0, {day}, NULL) {subset}")

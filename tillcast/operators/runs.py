@@ -17,24 +17,26 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import array_sum, evaluated_once, has_null
+from tillcast.functions.arrays import array_sum, evaluated_once, has_null, last_n
 from tillcast.functions.dates import forecast_date
+from tillcast.functions.days import count_before, days_before
 from tillcast.rules import CONTEXT_DAYS, MARKET, MAX_HORIZON, OK, check_horizon
 
 
-def history(days: Column | str = "days") -> Column:
-    """The days before `as_of`."""
-    return F.filter(days, lambda day: day.report_date < F.col("as_of"))
+def history() -> Column:
+    """All of a run's days before `as_of`."""
+    return F.slice("days", 1, F.col("history_days"))
 
 
-def history_rows(days: Column | str = "days") -> Column:
-    """The number of fact rows dated before `as_of`."""
-    return array_sum(history(days).n_rows, "bigint")
+def history_rows() -> Column:
+    """The number of fact rows in a run's history."""
+    return array_sum(history().n_rows, "bigint")
 
 
 def cut(dated_series: DataFrame) -> DataFrame:
     """Cut each row's series at the row's own `as_of`."""
-    return _split(dated_series.select("*", evaluated_once(history_days=F.size(history()))))
+    history_days = count_before(F.col("days"), F.col("as_of"))
+    return _split(dated_series.select("*", evaluated_once(history_days=history_days)))
 
 
 def cut_at(series: DataFrame, *dates: date) -> DataFrame:
@@ -76,6 +78,13 @@ def accepted(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("status") == OK)
 
 
+def all_accepted(runs: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """The same runs, except that any action fails, naming the reason, if one was rejected."""
+    complaint = F.concat(F.lit("cannot forecast "), F.to_json(F.struct(*keys, "as_of", "status")))
+    # As a filter the check cannot be pruned away like an unused column.
+    return runs.where(F.assert_true(F.col("status") == OK, complaint).isNull())
+
+
 def rejections(runs: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     """The other runs, with the reason."""
     return runs.where(F.col("status") != OK).select(*keys, "as_of", F.col("status").alias("reason"))
@@ -96,19 +105,28 @@ def at_step(values: Column | str) -> Column:
     return F.get(values, F.col("step") - 1)
 
 
+def continued(days: Column) -> Column:
+    """Days of a run's history followed by its predicted days, with revenue as a double."""
+
+    def day(report_date: Column, revenue: Column, flag: Column) -> Column:
+        fields = F.struct(report_date, revenue, flag)
+        return fields.cast("struct<report_date: date, revenue: double, flag: boolean>")
+
+    return F.concat(
+        F.transform(days, lambda known: day(known.report_date, known.revenue, known.flag)),
+        F.transform("predictions", lambda p, at: day(forecast_date(at + 1), p, F.get("plan", at))),
+    )
+
+
 def _split(runs: DataFrame) -> DataFrame:
     n_before = F.col("history_days")
+    n_context = F.least(n_before, F.lit(CONTEXT_DAYS))
     parts = {
-        "context": _ending_at("days", n_before),
+        "context": F.slice("days", n_before - n_context + 1, n_context),
         "upcoming": F.slice("days", n_before + 1, MAX_HORIZON),
     }
     if "segment_days" in runs.columns:
         parts["segment_contexts"] = F.transform(
-            "segment_days", lambda days: _ending_at(days, F.size(history(days)))
+            "segment_days", lambda days: last_n(days_before(days, F.col("as_of")), CONTEXT_DAYS)
         )
     return runs.select("*", evaluated_once(**parts))
-
-
-def _ending_at(days: Column | str, end: Column) -> Column:
-    start = F.greatest(end - (CONTEXT_DAYS - 1), F.lit(1))
-    return F.slice(days, start, F.least(end, F.lit(CONTEXT_DAYS)))

@@ -11,7 +11,7 @@ from tillcast.functions.arrays import array_sum
 from tillcast.models.inputs import roll_forward
 from tillcast.operators.batches import flat_values, revenue_and_flags, to_lists
 from tillcast.operators.forecasters import Forecaster, TreeForecaster
-from tillcast.operators.runs import at_step, by_step
+from tillcast.operators.runs import at_step, by_step, continued
 from tillcast.rules import CONTEXT_DAYS, MARKET, WEEK
 
 
@@ -53,11 +53,7 @@ def single_day_effects(
     A flag cannot change earlier steps, so the run with the flag reversed takes over from the
     planned run at that step. This halves the scoring.
     """
-    path = F.concat(
-        F.expr("transform(context, day -> struct(double(day.revenue) AS revenue, day.flag))"),
-        F.expr("zip_with(predictions, plan, (revenue, flag) -> struct(revenue, flag))"),
-    )
-    steps = by_step(forecaster.forecast(runs).withColumn("path", path))
+    steps = by_step(forecaster.forecast(runs).withColumn("path", continued(F.col("context"))))
     step, planned = F.col("step"), at_step("plan")
     other_plan = F.concat(F.array(~planned), F.slice("plan", step + 1, F.col("horizon")))
     other_run = forecaster.predictions(other_plan, F.slice("path", step, CONTEXT_DAYS))

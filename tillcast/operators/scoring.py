@@ -80,7 +80,7 @@ def explain_first_step(
 
     The baseline is a flat, unflagged history at the mean of the run's revenue lags.
     """
-    inputs = runs.select(*keys, first_step_input(F.get("plan", 0)).alias("x"))
+    inputs = runs.select(*keys, first_step_input().alias("x"))
     level = array_sum(F.filter("x", lambda _, at: at % 2 == 1)) / LAGS
     baseline = F.expr("transform(x, (value, at) -> IF(at % 2 = 1, level, 0D))")
     inputs = inputs.withColumn("level", level).withColumn("baseline", baseline)

@@ -7,6 +7,20 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SHARE = 50_000
 MAX_HOT_KEYS = 100_000
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def narrowed(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The rows with a `wanted` key if those keys are few enough to broadcast, or else all rows.
+
+    This only saves work ahead of an aggregate and a join that give the same result either way.
+    Shuffling raw rows to narrow them would send a hot key's rows to one task.
+    """
+    if wanted.count() > max_keys:
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 
 
 def spread_join(

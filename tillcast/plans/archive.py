@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import error_measures, money_sum
+from tillcast.functions.days import days_between
 from tillcast.operators.accuracy import pair_with_actuals, standing_runs
 from tillcast.operators.dedupe import latest_rows
 from tillcast.operators.quantiles import estimate_quantiles
@@ -56,7 +57,7 @@ def issued_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     `error_ratio` compares it with simply repeating the week before each issue; below 1, the model
     was worth running.
     """
-    last_week = F.expr(f"filter(days, day -> datediff(as_of, day.report_date) BETWEEN 1 AND {WEEK})")
+    last_week = days_between(F.col("days"), F.date_sub("as_of", WEEK), F.col("as_of"))
     by_weekday = F.transform(
         last_week, lambda day: F.struct(F.weekday(day.report_date), day.revenue.cast("double"))
     )

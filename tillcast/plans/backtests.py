@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import error_measures
 from tillcast.functions.dates import is_wednesday
+from tillcast.functions.days import days_between
 from tillcast.operators.accuracy import mean_absolute_error, pair_with_actuals
 from tillcast.operators.quantiles import exact_quantiles
 from tillcast.operators.requests import SEGMENTED, TOTAL
@@ -37,16 +38,16 @@ def backtest_total(spark: SparkSession, data_dir: str, horizon: int = REPORT_HOR
 def backtest_segments(
     spark: SparkSession, data_dir: str, horizon: int = REPORT_HORIZON
 ) -> DataFrame:
-    """Replay the segmented forecast from the first of every month, to see which network errs most."""
+    """Replay the segmented forecast from the first of each month, to compare the networks."""
     tables = Tables(spark, data_dir)
     forecaster = segmented_forecaster(tables)
     runs = cut_at_own_days(forecaster.pack(tables.facts()), lambda day: F.dayofmonth(day) == 1)
     runs = accepted(forecaster.judge(with_plan(runs, horizon)))
-    in_horizon = f"day -> datediff(day.report_date, as_of) BETWEEN 0 AND {horizon - 1}"
+    in_horizon = F.col("as_of"), F.date_add("as_of", horizon)
     runs = runs.select(
         "market_id",
         "as_of",
-        F.expr(f"transform(segment_days, days -> filter(days, {in_horizon})) AS actuals"),
+        F.transform("segment_days", lambda days: days_between(days, *in_horizon)).alias("actuals"),
         forecaster.segment_outputs(F.col("plan")).alias("outputs"),
     )
     segment_runs = runs.select("*", F.posexplode_outer("actuals").alias("at", "upcoming")).select(
@@ -57,7 +58,8 @@ def backtest_segments(
     pairs, *errors = error_measures("pairs", "bias", "mae", "wape")
     # Counting each market at its first pair spares the shuffle of a distinct count.
     n_markets = F.expr("count_if(forecast_date = upcoming[0].report_date) AS n_markets")
-    return pair_with_actuals(segment_runs).groupBy("as_of", "segment").agg(pairs, n_markets, *errors)
+    by_segment = pair_with_actuals(segment_runs).groupBy("as_of", "segment")
+    return by_segment.agg(pairs, n_markets, *errors)
 
 
 def best_forecaster_per_market(
@@ -120,9 +122,9 @@ def prediction_intervals(
 
     last_replay = as_of - timedelta(horizon)
     replays = cut_at_own_days(series, lambda day: is_wednesday(day) & (day <= last_replay))
-    replays = checkpointed(forecast(replays).select("market_id", "as_of", "upcoming", "predictions"))
+    replays = forecast(replays).select("market_id", "as_of", "upcoming", "predictions")
     ratios = (
-        pair_with_actuals(replays)
+        pair_with_actuals(checkpointed(replays))
         .where("prediction > 0")
         .selectExpr("market_id", "as_of", "step", "double(actual) / prediction AS ratio")
     )

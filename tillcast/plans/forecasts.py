@@ -11,7 +11,17 @@ from tillcast.functions.arrays import last_of
 from tillcast.functions.dates import utc_instant
 from tillcast.operators.forecasters import Forecaster, FunctionForecaster, median_by_flag
 from tillcast.operators.rollup import pack_subsets
-from tillcast.operators.runs import accepted, at_step, by_step, cut_at, rejections, with_plan
+from tillcast.operators.runs import (
+    accepted,
+    all_accepted,
+    at_step,
+    by_step,
+    continued,
+    cut_at,
+    history,
+    rejections,
+    with_plan,
+)
 from tillcast.rules import COMPANY, MARKET, MAX_HORIZON, REPORT_HORIZON, REPORTING_DAY
 from tillcast.sources.settings import segmented_forecaster, total_forecaster
 from tillcast.sources.sinks import replace_day
@@ -25,15 +35,18 @@ def forecast_total(
     output_dir: str | None = None,
     as_of: date = REPORTING_DAY,
     horizon: int = REPORT_HORIZON,
+    strict: bool = False,
 ) -> DataFrame:
     """Forecast each market's daily total with the stored trees, feeding every prediction back.
 
     A market needs 31 days of history and `horizon` planned days, all with a flag. Writes the
-    day's `total_forecasts`, and `total_rejections` with the reason for every other market.
+    day's `total_forecasts`, and `total_rejections` with the reason for every other market. With
+    `strict`, a rejected market fails the job instead, and nothing is replaced.
     """
     tables = Tables(spark, data_dir)
-    prefix = f"{output_folder(spark, output_dir)}/total"
-    return store_forecasts(total_forecaster(tables), tables.facts(), prefix, as_of, horizon)
+    forecaster = total_forecaster(tables)
+    runs = forecaster.forecast(forecaster.prepare(tables.facts(), as_of, horizon))
+    return _store_runs(runs, f"{output_folder(spark, output_dir)}/total", as_of, strict)
 
 
 def forecast_segmented(
@@ -42,21 +55,24 @@ def forecast_segmented(
     output_dir: str | None = None,
     as_of: date = REPORTING_DAY,
     horizon: int = REPORT_HORIZON,
+    strict: bool = False,
 ) -> DataFrame:
     """Forecast each market's segments, each with its own network, and add them up per day.
 
     A market needs 300 rows of history, a usable context in every segment and a full plan.
-    Writes the day's `segmented_forecasts` and `segmented_rejections`.
+    Writes the day's `segmented_forecasts` and `segmented_rejections`, or with `strict` fails on a
+    rejected market.
     """
     tables = Tables(spark, data_dir)
-    prefix = f"{output_folder(spark, output_dir)}/segmented"
-    return store_forecasts(segmented_forecaster(tables), tables.facts(), prefix, as_of, horizon)
+    forecaster = segmented_forecaster(tables)
+    runs = forecaster.forecast(forecaster.prepare(tables.facts(), as_of, horizon))
+    return _store_runs(runs, f"{output_folder(spark, output_dir)}/segmented", as_of, strict)
 
 
 def forecast_segment_detail(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, horizon: int = MAX_HORIZON
 ) -> DataFrame:
-    """The segmented forecast at its longest, with each segment's prediction and share of the day."""
+    """The segmented forecast at its longest, with each segment's prediction and share."""
     return _segment_detail(Tables(spark, data_dir), as_of, horizon, MARKET)
 
 
@@ -70,7 +86,7 @@ def company_segment_forecast(
 def forecast_aligned_lags(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, horizon: int = REPORT_HORIZON
 ) -> DataFrame:
-    """The tree forecast from true lags 1 to 30, beside the standard one that skips the newest day."""
+    """The tree forecast from true lags 1 to 30, beside the usual one that skips the newest day."""
     tables = Tables(spark, data_dir)
     standard = total_forecaster(tables)
     runs = accepted(standard.prepare(tables.facts(), as_of, horizon)).withColumns(
@@ -148,11 +164,20 @@ def point_in_time_forecast(
     )
 
 
-def store_forecasts(
-    forecaster: Forecaster, facts: DataFrame, prefix: str, as_of: date, horizon: int
+def extend_history(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, horizon: int = REPORT_HORIZON
 ) -> DataFrame:
+    """Each accepted market's history continued by its tree forecast, as one daily series."""
+    tables = Tables(spark, data_dir)
+    forecaster = total_forecaster(tables)
+    runs = forecaster.forecast(accepted(forecaster.prepare(tables.facts(), as_of, horizon)))
+    days = runs.select("market_id", F.inline(continued(history())))
+    return days.withColumn("is_predicted", F.col("report_date") >= as_of)
+
+
+def _store_runs(runs: DataFrame, prefix: str, as_of: date, strict: bool) -> DataFrame:
     """Write one day of `<prefix>_forecasts` and `<prefix>_rejections`, and return the steps."""
-    runs = forecaster.forecast(forecaster.prepare(facts, as_of, horizon))
+    runs = all_accepted(runs) if strict else runs
     runs = runs.select("market_id", "as_of", "status", "plan", "predictions")
     stored = replace_day(runs, f"{prefix}_forecasts", as_of)
     replace_day(rejections(stored), f"{prefix}_rejections", as_of)

@@ -33,7 +33,8 @@ SELECT segment, step, forecast_date, prediction, {_SHARE} AS share
 FROM {steps(segment_runs(origins(COMPANY_FACTS), facts=COMPANY_FACTS), network_outputs)}"""
 
 FORECAST_ALIGNED_LAGS = f"""
-SELECT market_id, step, forecast_date, aligned.prediction, standard.prediction AS standard_prediction
+SELECT market_id, step, forecast_date, aligned.prediction,
+       standard.prediction AS standard_prediction
 FROM {steps(total_runs(), lag_offset=0)} aligned
 JOIN {TOTAL_STEPS} standard USING (market_id, step, forecast_date)"""
 
@@ -58,3 +59,9 @@ SELECT market_id, step, forecast_date, known.last_date AS last_known_date, known
        hindsight.prediction AS hindsight_prediction
 FROM {steps(_KNOWN_RUNS)} known
 LEFT JOIN {TOTAL_STEPS} hindsight USING (market_id, step, forecast_date)"""
+
+EXTEND_HISTORY = f"""
+SELECT market_id, report_date, revenue::DOUBLE AS revenue, flag, false AS is_predicted
+FROM {DAYS} JOIN {total_runs()} USING (market_id) WHERE report_date < as_of
+UNION ALL
+SELECT market_id, forecast_date, prediction, planned_flag, true FROM {TOTAL_STEPS}"""

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import utc_date, utc_instant
 from tillcast.operators import corrections
 from tillcast.operators.day_versions import VERSION_KEY, VERSION_SCHEMA, revise_versions
-from tillcast.operators.runs import accepted, by_step
-from tillcast.rules import MARKET, REPORTING_DAY
+from tillcast.operators.runs import by_step, cut_at, with_plan
+from tillcast.rules import MARKET, REPORT_HORIZON, REPORTING_DAY
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.settings import total_forecaster
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import output_folder, sized
+from tillcast.sources.workspace import checkpointed, output_folder
 
 
 def merge_revenue_corrections(
@@ -71,23 +71,20 @@ def reforecast_after_corrections(
     markets are not forecast again.
     """
     tables = Tables(spark, data_dir)
-    forecaster, facts = total_forecaster(tables), tables.facts()
+    forecaster = total_forecaster(tables)
     path = f"{output_folder(spark, output_dir)}/current_forecasts/{as_of}"
     stored = KeyedTable(spark, path, "market_id bigint, predictions array<double>", MARKET)
+    series = corrections.before_and_after(tables.facts(), tables.read("revenue_corrections"))
 
-    def forecast(rows: DataFrame) -> DataFrame:
-        runs = forecaster.forecast(accepted(forecaster.prepare(rows, as_of)))
-        return runs.select("market_id", "predictions")
+    def store(markets: DataFrame, days: str) -> None:
+        runs = cut_at(markets.select("market_id", F.col(days).alias("days")), as_of)
+        runs = forecaster.forecast(forecaster.judge(with_plan(runs, REPORT_HORIZON)))
+        stored.commit(runs, removed=F.isnull("predictions"))
 
     if stored.last_commit() is None:
-        stored.commit(forecast(corrections.distinct_facts(facts, *corrections.VALUES)))
-
-    issued = tables.read("revenue_corrections")
-    winners = corrections.winning_corrections(issued)
-    touched = sized(corrections.touched_markets(facts, issued))
-    corrected = corrections.corrected_facts(facts.join(touched, "market_id", "left_semi"), winners)
-    redone = touched.join(forecast(corrected), "market_id", "left")
-    stored.commit(redone, removed=F.isnull("predictions"))
+        series = checkpointed(series)
+        store(series, "old_days")
+    store(series.where("touches > 0"), "new_days")
 
     old = stored.read(before=1).withColumnRenamed("predictions", "old")
     new = stored.read().withColumnRenamed("predictions", "new")

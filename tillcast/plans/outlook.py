@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY
 from tillcast.functions.arrays import array_sum, evaluated_once, last_n
+from tillcast.functions.days import days_between
 from tillcast.operators.runs import accepted, at_step
 from tillcast.operators.territories import with_territory
 from tillcast.rules import OK, REPORT_HORIZON, REPORTING_DAY, WEEK
@@ -80,7 +81,7 @@ def reconcile_segments_to_total(
 def month_end_projection(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:
-    """Each market's revenue for the month of `as_of`, earned plus forecast, against last month's."""
+    """Each market's revenue this month, earned plus forecast, against last month's."""
     tables = Tables(spark, data_dir)
     forecaster = total_forecaster(tables)
     this_month = as_of.replace(day=1)
@@ -88,8 +89,7 @@ def month_end_projection(
     days_left = calendar.monthrange(as_of.year, as_of.month)[1] - as_of.day + 1
 
     def earned(start: date, end: date) -> Column:
-        days = F.filter("days", lambda day: (day.report_date >= start) & (day.report_date < end))
-        return array_sum(days.revenue, MONEY)
+        return array_sum(days_between(F.col("days"), F.lit(start), F.lit(end)).revenue, MONEY)
 
     runs = forecaster.forecast(forecaster.prepare(tables.facts(), as_of), steps=days_left)
     projection = F.col("to_date_revenue").cast("double") + F.col("remaining")

@@ -33,12 +33,12 @@ def subscription_type_correlations(
     """How closely two subscription types move together within markets, to check the segments."""
     tables = Tables(spark, data_dir)
     segments = load_segments(tables)
-    same_segment = F.coalesce(segments.segment("type_a") == segments.segment("type_b"), F.lit(False))
+    same_segment = segments.segment("type_a") == segments.segment("type_b")
     return (
         type_correlations(tables.facts(before=as_of), min_dates=CONTEXT_DAYS)
         .groupBy("type_a", "type_b")
         .agg(F.count("*").alias("n_markets"), F.avg("correlation").alias("mean_correlation"))
-        .withColumn("same_segment", same_segment)
+        .withColumn("same_segment", F.coalesce(same_segment, F.lit(False)))
     )
 
 

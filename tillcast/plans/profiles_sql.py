@@ -28,7 +28,8 @@ SELECT type_a, type_b, count(*) AS n_markets, avg(correlation) AS mean_correlati
 FROM by_market GROUP BY ALL"""
 
 FLAG_UPLIFT = f"""
-SELECT market_id, segment, count(*) FILTER (flag) AS days_on, count(*) FILTER (NOT flag) AS days_off,
+SELECT market_id, segment,
+       count(*) FILTER (flag) AS days_on, count(*) FILTER (NOT flag) AS days_off,
        avg(revenue) FILTER (flag) AS mean_on, avg(revenue) FILTER (NOT flag) AS mean_off,
        if(mean_off > 0, mean_on / mean_off, NULL) AS uplift
 FROM {SEGMENT_DAYS} WHERE report_date < {AS_OF} GROUP BY 1, 2"""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.aggregates import money_sum
 from tillcast.functions.arrays import array_sum, last_n, last_of
 from tillcast.functions.dates import month_start, utc_date
+from tillcast.functions.days import days_before
 from tillcast.operators.corrections import distinct_facts
 from tillcast.operators.rollup import pack_series, roll_up_days
-from tillcast.operators.runs import context_fault, history
+from tillcast.operators.runs import context_fault
 from tillcast.operators.territories import with_territory
 from tillcast.rules import CONTEXT_DAYS, OK, REPORTING_DAY
 from tillcast.sources.settings import load_segments, scalers_from
@@ -24,10 +25,11 @@ def validate_history(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     """
     tables = Tables(spark, data_dir)
     segments = load_segments(tables)
-    series = pack_series(tables.facts(), segments=segments).withColumn("as_of", F.lit(as_of))
+    series = pack_series(tables.facts(), segments=segments)
+    all_days = F.array_prepend("segment_days", F.col("days"))
     histories = F.map_from_arrays(
         F.lit(["total", *segments.names]),
-        F.transform(F.array_prepend("segment_days", F.col("days")), lambda days: history(days)),
+        F.transform(all_days, lambda days: days_before(days, F.lit(as_of))),
     )
     apart = series.select("market_id", F.explode(histories).alias("series", "history"))
     return apart.withColumn("context", last_n("history", CONTEXT_DAYS)).select(

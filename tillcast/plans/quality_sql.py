@@ -13,7 +13,8 @@ from tillcast.plans.shared_sql import (
 
 VALIDATE_HISTORY = f"""
 WITH wanted AS (
-    SELECT market_id, unnest(['total'] || (SELECT list(DISTINCT segment) FROM segment_map)) AS series
+    SELECT market_id,
+           unnest(['total'] || (SELECT list(DISTINCT segment) FROM segment_map)) AS series
     FROM (SELECT DISTINCT market_id FROM offer_revenue)),
 days AS (
     SELECT market_id, series, report_date, count(*) AS n_rows, count(flag) AS n_flags,

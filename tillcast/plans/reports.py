@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillcast.functions.days import days_before
 from tillcast.operators import reports
 from tillcast.operators.accuracy import standing_runs
 from tillcast.operators.reports import NUMBERS, TEXTS
 from tillcast.operators.rollup import pack_series, pack_subsets
 from tillcast.operators.runs import accepted, cut_at, rejections, with_plan
+from tillcast.operators.skew import spread_join
 from tillcast.rules import COMPANY, MARKET, REPORT_HORIZON, REPORTING_DAY, WEEK
 from tillcast.sources import files
-from tillcast.sources.csv_exports import export_lines, judge_lines
+from tillcast.sources.csv_exports import export_lines, judge_lines, recipients
 from tillcast.sources.settings import load_templates, total_forecaster
 from tillcast.sources.sinks import DayTable, replace_day
 from tillcast.sources.tables import Tables
@@ -26,6 +28,9 @@ from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
 
 DAILY_TEMPLATE = "daily"
 
+# The least that a mailer expects: one @, a dot in the domain and no white space.
+ADDRESS = r"\A[^@\s]+@[^@\s.]+\.[^@\s]+\z"
+
 
 def daily_report_outbox(
     spark: SparkSession,
@@ -33,12 +38,14 @@ def daily_report_outbox(
     output_dir: str | None = None,
     as_of: date = REPORTING_DAY,
     csv_dir: str | None = None,
+    mailing_sheet: str | None = None,
 ) -> DataFrame:
     """The whole daily job: from raw CSV exports to one finished message per recipient.
 
-    Lines come from the CSV files in `csv_dir`, or else from `revenue_csv_lines`. A market with an
-    unreadable line gets no report, because its figures would rest on part of its revenue. Writes
-    the day's `outbox`, which is returned, `outbox_charts` and `outbox_rejections`.
+    Lines come from the CSV files in `csv_dir`, or else from `revenue_csv_lines`. Recipients come
+    from the CSV file `mailing_sheet`, or else from `recipients`. A market with an unreadable line
+    gets no report, because its figures would rest on part of its revenue. Writes the day's
+    `outbox`, which is returned, `outbox_charts` and `outbox_rejections`.
     """
     tables = Tables(spark, data_dir)
     forecaster = total_forecaster(tables)
@@ -51,7 +58,7 @@ def daily_report_outbox(
     runs = checkpointed(forecaster.forecast(runs).drop("days"))
 
     figures = reports.add_figures(accepted(runs))
-    addressed = reports.address_reports(figures, tables.read("recipients"))
+    addressed = reports.address_reports(figures, recipients(tables, mailing_sheet))
     outputs = {
         "outbox": reports.compose_messages(addressed, template.sender, template.body),
         "outbox_charts": reports.chart_points(accepted(runs)),
@@ -165,7 +172,7 @@ def render_issued_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     issued = standing_runs(tables.read("issued_forecasts"))
     runs = issued.join(pack_series(tables.facts()), "market_id", "left")
-    figures = reports.add_figures(runs, F.expr("filter(days, day -> day.report_date <= as_of)"))
+    figures = reports.add_figures(runs, days_before(F.col("days"), F.date_add("as_of", 1)))
     bodies = [
         F.struct(F.lit(name).alias("template_name"), reports.body(template.body))
         for name, template in load_templates(tables).items()
@@ -175,10 +182,41 @@ def render_issued_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recipient_audit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """For every row of the mailing sheet, whether a report can reach it today, or why not.
+
+    `status` is `no_address`, `company` for a reader of the company's report, `no_facts`, the
+    reason why the market cannot be forecast, or `ok`. An address is a repeat if, apart from case
+    and padding, an earlier row has it for the same report.
+    """
+    tables = Tables(spark, data_dir)
+    runs = total_forecaster(tables).prepare(tables.facts(), as_of).select("market_id", "status")
+    address = F.when(reports.has_address(), F.lower(F.trim("email")))
+    sheet = tables.read("recipients").withColumn("address", address)
+    firsts = sheet.groupBy("market_id", "address").agg(F.min("recipient_id").alias("first_id"))
+    status = (
+        F.when(F.isnull("address"), "no_address")
+        .when(F.isnull("market_id"), "company")
+        .otherwise(F.coalesce("status", F.lit("no_facts")))
+    )
+    return (
+        spread_join(sheet, runs, "market_id", "recipient_id", "left")
+        .join(firsts.select("first_id"), F.col("first_id") == F.col("recipient_id"), "left")
+        .select(
+            "recipient_id",
+            "market_id",
+            "email",
+            status.alias("status"),
+            (F.isnotnull("address") & ~F.col("address").rlike(ADDRESS)).alias("is_malformed"),
+            (F.isnotnull("address") & F.isnull("first_id")).alias("is_repeat"),
+        )
+    )
+
+
 def _store_day(
     spark: SparkSession, outputs: Mapping[str, DataFrame], output_dir: str | None, as_of: date
 ) -> dict[str, DataFrame]:
     """Replace one day of each named table, and return the stored rows by name."""
     output = output_folder(spark, output_dir)
-    writes = [partial(replace_day, rows, f"{output}/{name}", as_of) for name, rows in outputs.items()]
+    writes = [partial(replace_day, outputs[name], f"{output}/{name}", as_of) for name in outputs]
     return dict(zip(outputs, side_by_side(spark, *writes)))

@@ -8,6 +8,7 @@ from tillcast.plans.shared_sql import (
     STANDING_RUNS,
     TOTAL_STEPS,
     days,
+    histories,
     origins,
     steps,
     total_runs,
@@ -83,3 +84,19 @@ _ISSUED_NUMBERS = f"""(
 RENDER_ISSUED_REPORTS = f"""
 SELECT market_id, as_of, template_name, run_id, {_SUBJECT} AS subject, {_BODY} AS body
 FROM {_with_texts(_ISSUED_NUMBERS, DAYS)} JOIN report_templates USING (template_name)"""
+
+RECIPIENT_AUDIT = rf"""
+WITH planned AS (
+    SELECT market_id, list(flag ORDER BY report_date)[:31] AS plan
+    FROM {DAYS} WHERE report_date >= {AS_OF} GROUP BY market_id)
+SELECT recipient_id, market_id, email,
+       CASE WHEN address IS NULL THEN 'no_address' WHEN market_id IS NULL THEN 'company'
+            WHEN market_id NOT IN (SELECT market_id FROM offer_revenue) THEN 'no_facts'
+            WHEN coalesce(len(plan), 0) < 31 THEN 'plan_length'
+            WHEN list_count(plan) < 31 THEN 'null_plan_flag' WHEN is_usable THEN 'ok'
+            WHEN is_long THEN 'null_history_flag' ELSE 'short_history' END AS status,
+       coalesce(NOT regexp_full_match(address, '[^@\s]+@[^@\s.]+\.[^@\s]+'), false) AS is_malformed,
+       address IS NOT NULL AND row_number() OVER (
+           PARTITION BY market_id, address ORDER BY recipient_id) > 1 AS is_repeat
+FROM (SELECT *, nullif(lower(trim(email, ' ')), '') AS address FROM recipients)
+LEFT JOIN planned USING (market_id) LEFT JOIN {histories(origins())} USING (market_id)"""

@@ -7,8 +7,8 @@ from tillcast.operators.requests import (
     SEGMENTED,
     TOTAL,
     answer_requests,
-    distinct_requests,
     judge_requests,
+    with_defaults,
 )
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.runs import by_step
@@ -27,7 +27,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     series = pack_series(tables.facts(), segments=load_segments(tables))
-    judged = judge_requests(distinct_requests(tables.read("forecast_requests")), series)
+    judged = judge_requests(with_defaults(tables.read("forecast_requests")).distinct(), series)
     return judged.select("request_id", "market_id", "history_rows", "status")
 
 
@@ -41,7 +41,7 @@ def serve_forecast_requests(
     tables = Tables(spark, data_dir)
     forecasters = {TOTAL: total_forecaster(tables), SEGMENTED: segmented_forecaster(tables)}
     series = forecasters[SEGMENTED].pack(tables.facts())
-    judged = judge_requests(distinct_requests(tables.read("forecast_requests")), series)
+    judged = judge_requests(with_defaults(tables.read("forecast_requests")).distinct(), series)
     answered = checkpointed(
         answer_requests(judged, forecasters).select(
             "request_id", "market_id", "forecaster", "as_of", "status", "predictions"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.networks import GATES
+from tillcast.operators.lags import first_step_input
 from tillcast.operators.requests import TOTAL
 from tillcast.operators.rollup import pack_segment_series, pack_series
 from tillcast.operators.runs import accepted, cut_at
@@ -22,6 +23,7 @@ from tillcast.sources.settings import (
     load_segment_models,
     load_segments,
     load_trees,
+    segmented_forecaster,
     total_forecaster,
 )
 from tillcast.sources.tables import Tables
@@ -45,12 +47,33 @@ def score_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_networks(pack_segment_series(tables.facts(), segments), models)
 
 
+def scale_features(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """What each network reads at today's first step, raw and scaled, to trace an odd forecast.
+
+    The networks were made for scaled values from 0 to 1.
+    """
+    tables = Tables(spark, data_dir)
+    forecaster = segmented_forecaster(tables)
+    runs = accepted(forecaster.prepare(tables.facts(), as_of))
+    inputs = runs.select("*", F.posexplode("segment_contexts").alias("at", "own_context")).select(
+        "market_id",
+        forecaster.segments.name_at("at").alias("segment"),
+        first_step_input("own_context").alias("x"),
+    )
+    # The size of the scalers was checked when the forecaster loaded them.
+    features = inputs.join(F.broadcast(tables.read("segment_scalers")), "segment").select(
+        "*", F.posexplode_outer("x").alias("feature", "feature_value")
+    )
+    scaled = "(feature_value - x_centre[feature]) / x_scale[feature] AS scaled_value"
+    return features.selectExpr("market_id", "segment", "feature", "feature_value", scaled)
+
+
 def explain_total_forecast(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:
     """What the planned flag and each lag contribute to every market's prediction for today.
 
-    The contributions are exact Shapley values. With `baseline_output` they add up to the prediction.
+    These are exact Shapley values. With `baseline_output` they add up to the prediction.
     """
     tables = Tables(spark, data_dir)
     forecaster = total_forecaster(tables)

@@ -1,6 +1,13 @@
 """The stored models' one-step scores and descriptions, stated in DuckDB SQL."""
 
-from tillcast.plans.shared_sql import AS_OF, SEGMENT_DAYS, examples, network_outputs, tree_outputs
+from tillcast.plans.shared_sql import (
+    AS_OF,
+    SEGMENT_DAYS,
+    examples,
+    network_outputs,
+    segment_runs,
+    tree_outputs,
+)
 
 SCORE_TREES = f"""
 SELECT market_id, report_date, actual, output AS prediction FROM {tree_outputs(examples())}"""
@@ -9,6 +16,13 @@ SCORE_NETWORKS = f"""
 SELECT market_id, segment, report_date, actual, scaled_output, output AS prediction
 FROM {network_outputs(examples(SEGMENT_DAYS, "market_id, segment"))}"""
 
+SCALE_FEATURES = f"""
+SELECT market_id, segment, feature, feature_value, (feature_value - centre) / scale AS scaled_value
+FROM (SELECT market_id, segment, unnest(range(61))::INT AS feature,
+             unnest([plan[1]::DOUBLE] || lags[3:]) AS feature_value,
+             unnest(x_centre) AS centre, unnest(x_scale) AS scale
+      FROM {segment_runs()} JOIN segment_scalers USING (segment))"""
+
 _BLANKED = """(
     SELECT feature, actual, base, x[:feature] || [blank] || x[feature + 2:] AS x
     FROM later JOIN blanks USING (market_id))"""

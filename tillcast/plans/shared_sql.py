@@ -42,7 +42,8 @@ def tree_outputs(inputs: str) -> str:
     """The rows of `inputs` with the trees' `output` for their `x`."""
     return f"""(
     WITH RECURSIVE numbered AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM {inputs}),
-    cells AS MATERIALIZED (SELECT id, unnest(range(61)) AS feature, unnest(x) AS cell FROM numbered),
+    cells AS MATERIALIZED (
+        SELECT id, unnest(range(61)) AS feature, unnest(x) AS cell FROM numbered),
     walk AS (
         SELECT id, unnest((SELECT list(DISTINCT tree) FROM tree_nodes)) AS tree, 0::BIGINT AS node
         FROM numbered
@@ -69,7 +70,8 @@ def network_outputs(inputs: str) -> str:
         FROM (SELECT id, segment, depth, len(b) // 3 AS n,
                      list_transform(w, lambda gate, r: list_dot_product(gate, h) + b[r]) AS z
               FROM pass JOIN (
-                  SELECT segment, unnest(range(len(layers))) AS depth, unnest(layers, max_depth := 2)
+                  SELECT segment, unnest(range(len(layers))) AS depth,
+                         unnest(layers, max_depth := 2)
                   FROM segment_networks) USING (segment, depth)))
     SELECT numbered.* EXCLUDE (id), list_dot_product(out_w, h) + out_b AS scaled_output,
            (list_dot_product(out_w, h) + out_b) * y_scale + y_centre AS output
@@ -91,7 +93,7 @@ def own_origins(condition: str) -> str:
 
 
 def histories(starts: str, series: str = DAYS, keys: str = "market_id") -> str:
-    """The latest 31 days before each start, newest first, as `lags`, and whether they are usable."""
+    """The latest 31 days before each start, newest first, as `lags`, and if they are usable."""
     return f"""(
     SELECT {keys}, as_of, count(*) = 31 AS is_long, count(flag) = 31 AS is_usable,
            max(report_date) AS last_date,

@@ -7,9 +7,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.days import days_before
+from tillcast.models.networks import SegmentModel
 from tillcast.operators.lags import examples
 from tillcast.operators.rollup import pack_segment_series, pack_series, roll_up_days, unpack_days
-from tillcast.operators.runs import accepted, at_step, by_step, cut_at, history, with_plan
+from tillcast.operators.runs import accepted, at_step, by_step, cut_at, with_plan
 from tillcast.operators.scoring import model_output, score_with_networks
 from tillcast.rules import REPORT_HORIZON, REPORTING_DAY, check_horizon
 from tillcast.sources.model_store import ModelStore
@@ -21,7 +23,7 @@ from tillcast.sources.settings import (
     total_forecaster,
 )
 from tillcast.sources.sinks import replace_day, replace_table
-from tillcast.sources.tables import SCHEMAS, Tables
+from tillcast.sources.tables import SCHEMAS, Tables, small_table
 from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
 from tillcast.training import scalers
 from tillcast.training.autoregression import AutoregressionForecaster, fit_autoregressions
@@ -145,22 +147,25 @@ def train_segment_networks(
     """
     tables = Tables(spark, data_dir)
     series = checkpointed(pack_segment_series(tables.facts(), load_segments(tables)))
-    past = series.withColumn("as_of", F.lit(as_of)).withColumn("days", history())
+    past = series.withColumn("days", days_before(F.col("days"), F.lit(as_of)))
 
     parameters = checkpointed(scalers.scaler_parameters(past))
     scaler_rows = scalers.scaler_table(parameters, scalers.STANDARD)
     counts = parameters.select("segment", "train_rows").distinct()
-    networks = train_networks(past, scalers_from(scaler_rows), dict(counts.collect()), settings)
-    network_rows = spark.createDataFrame(
-        [network.to_row(segment) for segment, network in networks.items()],
-        SCHEMAS["segment_networks"],
-    )
+    fitted_scalers = scalers_from(scaler_rows)
+    networks = train_networks(past, fitted_scalers, dict(counts.collect()), settings)
+    rows = [network.to_row(segment) for segment, network in networks.items()]
+    network_rows = small_table(spark, rows, SCHEMAS["segment_networks"]).coalesce(1)
 
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/segment_models")
-    stored = store.load(store.save(scalers=scaler_rows, networks=network_rows.coalesce(1)))
+    stored = load_segment_models(store.load(store.save(scalers=scaler_rows, networks=network_rows)))
+    for segment, network in networks.items():
+        if not stored[segment].equals(SegmentModel(fitted_scalers[segment], network)):
+            raise RuntimeError(f"the stored model of segment {segment!r} is not the fitted one")
+
     # There is one count per segment.
     trained = series.join(F.broadcast(counts), "segment")
-    scored = score_with_networks(trained, load_segment_models(stored), ["market_id", "train_rows"])
+    scored = score_with_networks(trained, stored, ["market_id", "train_rows"])
     return scored.where(F.col("report_date") >= as_of).select(
         "market_id", "segment", "report_date", "actual", "train_rows", "prediction"
     )
@@ -180,8 +185,8 @@ def fit_segment_output_layers(
     series = pack_segment_series(tables.facts(before=as_of), segments)
     fits = checkpointed(fit_output_layers(series, models))
 
-    networks = tables.read("segment_networks").alias("old").join(fits.alias("new"), "segment", "left")
-    refitted = networks.selectExpr(
+    networks = tables.read("segment_networks").alias("old")
+    refitted = networks.join(fits.alias("new"), "segment", "left").selectExpr(
         "segment",
         "layers",
         "coalesce(new.out_w, old.out_w) AS out_w",

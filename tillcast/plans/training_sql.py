@@ -9,6 +9,7 @@ WITH cells AS (
     FROM {examples(SEGMENT_DAYS, "market_id, segment")} WHERE report_date < {AS_OF})
 SELECT segment, unnest(['min_max', 'standard']) AS kind, variable,
        unnest([min(cell), avg(cell)]) AS centre,
-       unnest(if(min(cell) = max(cell), [1, 1], [max(cell) - min(cell), stddev_pop(cell)])) AS scale,
+       unnest(if(min(cell) = max(cell), [1, 1], [max(cell) - min(cell), stddev_pop(cell)]))
+           AS scale,
        count(*) AS train_rows
 FROM cells GROUP BY segment, variable"""

@@ -1,4 +1,4 @@
-"""The markets' CSV exports: reading their lines, and telling good ones from bad."""
+"""CSV input: the markets' exports, with the verdict on each line, and the mailing sheet."""
 
 from typing import NamedTuple
 
@@ -39,6 +39,9 @@ CSV_OPTIONS = {"quote": "", "mode": "PERMISSIVE"}
 # With quoting off, the CSV reader reserves these two characters. No valid value holds either.
 RESERVED_CHARACTERS = (chr(0), chr(0xFFFF))
 
+# The market of a file or a sheet that names none, as in a business with a single series.
+SOLE_MARKET = 0
+
 
 def export_lines(tables: Tables, csv_dir: str | None = None) -> DataFrame:
     """The lines of the CSV files in `csv_dir`, or without one, those already landed as a table."""
@@ -47,13 +50,30 @@ def export_lines(tables: Tables, csv_dir: str | None = None) -> DataFrame:
     return read_export_files(tables.spark, csv_dir)
 
 
+def recipients(tables: Tables, mailing_sheet: str | None = None) -> DataFrame:
+    """The rows of a headed CSV mailing sheet, or without one, the `recipients` table.
+
+    A sheet has the column `Email`, and may have `Market`.
+    """
+    if mailing_sheet is None:
+        return tables.read("recipients")
+    sheet = tables.spark.read.csv(mailing_sheet, header=True, escape='"')
+    market = F.col("Market") if "Market" in sheet.columns else F.lit(SOLE_MARKET)
+    rows = sheet.select(
+        F.monotonically_increasing_id().alias("recipient_id"),
+        market.cast("bigint").alias("market_id"),
+        F.col("Email").alias("email"),
+    )
+    return checkpointed(rows)
+
+
 def read_export_files(
     spark: SparkSession, folder: str, market_pattern: str = r"^m(\d+)_"
 ) -> DataFrame:
     """The lines of a folder of exports, in the layout of `revenue_csv_lines`.
 
-    `market_pattern` finds the market in a file's name; a name without one is market 0. Lines are
-    numbered by file name and position through a range sort, so a huge file spans many tasks.
+    `market_pattern` finds the market in a file's name. Lines are numbered by file name and
+    position through a range sort, so a huge file spans many tasks.
     """
     lines = spark.read.text(folder, pathGlobFilter="*.csv*").select(
         "_metadata.file_name",
@@ -64,7 +84,7 @@ def read_export_files(
     market = F.regexp_extract("file_name", market_pattern, 1).try_cast("bigint")
     numbered = lines.orderBy("file_name", "file_block_start", "place_in_block").select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.coalesce(market, F.lit(0)).alias("market_id"),
+        F.coalesce(market, F.lit(SOLE_MARKET)).alias("market_id"),
         "file_name",
         "line_text",
     )

@@ -1,4 +1,8 @@
-"""Listing and marker files, on whichever file system Spark would use for the path."""
+"""Listings, markers and temporary folders, on the file system that Spark uses for the path."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +29,14 @@ def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, uniquely named path under `parent`. That path alone is removed after the block."""
+    folder = f"{parent}/tillcast-{uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.operators.dedupe import latest_rows
+from tillcast.sources.tables import small_table
 from tillcast.sources.versions import WHOLE, Versions
 
 CHANGES = "changes"
@@ -43,7 +44,7 @@ class KeyedTable:
         """The current rows, or those that commit number `before` found."""
         whole, change_sets = self._layers(before)
         if whole is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, [], self.schema)
         rows = self.spark.read.schema(self.schema).parquet(whole)
         if not change_sets:
             return rows
@@ -56,7 +57,7 @@ class KeyedTable:
     def commit(
         self, rows: DataFrame, number: int | None = None, removed: Column | None = None
     ) -> None:
-        """Upsert `rows`, which hold each key once. Keys of rows where `removed` holds are deleted."""
+        """Upsert `rows`, which hold each key once, and delete the keys where `removed` holds."""
         number = self.versions.next_number() if number is None else number
         changes = rows.select(
             *self.schema.names,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources import files
+from tillcast.sources.tables import small_table
 
 DAY_PREFIX = "as_of="
 
@@ -52,7 +53,7 @@ class DayTable:
         writer.partitionBy("as_of").parquet(self.path)
         for folder, names in earlier.items():
             if names and names == files.names_in(self.spark, folder):
-                nothing = self.spark.createDataFrame([], rows.drop("as_of").schema).limit(0)
+                nothing = small_table(self.spark, [], rows.drop("as_of").schema)
                 nothing.write.mode("overwrite").parquet(folder)
         return self.read(rows.schema, days)
 

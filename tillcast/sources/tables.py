@@ -1,10 +1,13 @@
 """The input tables: their declared schemas, and batch, streaming and bounded reads."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 FACT_VALUES = (
     "market_id bigint, report_date date, subscription_type bigint, revenue decimal(18,2),"
@@ -79,3 +82,11 @@ def load_settings(table: DataFrame, name: str, max_rows: int) -> pa.Table:
     if len(rows) > max_rows:
         raise ValueError(f"{name} has more than {max_rows} rows, too many to send to every task")
     return rows
+
+
+def small_table(
+    spark: SparkSession, rows: Sequence[Mapping], schema: StructType | str
+) -> DataFrame:
+    """A few rows, such as fitted parameters, as a table whose size the optimizer knows."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

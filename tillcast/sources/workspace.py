@@ -3,13 +3,16 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcast.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,11 +51,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def sized(rows: DataFrame) -> DataFrame:
-    """Compute the rows once as a written table, whose true size then decides how it is joined."""
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a written table in `spark` for the length of a block, after which it is removed.
+
+    A micro-batch can then be read several times, by a session that plans adaptively, and is joined
+    according to its true size.
+    """
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

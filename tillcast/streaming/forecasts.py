@@ -1,24 +1,27 @@
 """Forecasts made as facts and requests arrive."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY
 from tillcast.functions.arrays import array_sum, last_n, last_of
+from tillcast.operators.dedupe import first_arrivals
 from tillcast.operators.reports import first_days
 from tillcast.operators.requests import (
     SEGMENTED,
     TOTAL,
     answer_requests,
-    distinct_requests,
     judge_requests,
+    with_defaults,
 )
 from tillcast.operators.rollup import roll_up_days
 from tillcast.rules import CONTEXT_DAYS, MARKET, OK
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.settings import segmented_forecaster, total_forecaster
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import checkpointed, output_folder
+from tillcast.sources.workspace import checkpointed, output_folder, staged
 from tillcast.streaming.runner import drain, each_batch
 
 NEXT_DAY_SCHEMA = (
@@ -73,23 +76,25 @@ def stream_forecast_requests(
 ) -> DataFrame:
     """Answer or refuse each arriving request exactly once, adding the reply to `request_replies`.
 
-    The facts are rolled up once per call, not once per batch. The replies are also the record of
-    which requests have been seen.
+    The facts are rolled up once per call, not once per batch.
     """
     tables = Tables(spark, data_dir)
     forecasters = {TOTAL: total_forecaster(tables), SEGMENTED: segmented_forecaster(tables)}
-    series = checkpointed(forecasters[SEGMENTED].pack(tables.facts()))
     folder = f"{output_folder(spark, output_dir)}/request_replies"
     table = KeyedTable(spark, f"{folder}/table", REPLY_SCHEMA, ["request_id"])
     figures = {**first_days(), "horizon_total": array_sum("predictions")}
 
+    @cache
+    def series() -> DataFrame:
+        return checkpointed(forecasters[SEGMENTED].pack(tables.facts()))
+
     def reply(arrived: DataFrame, batch: int) -> None:
-        unseen = distinct_requests(arrived).join(table.read(before=batch), "request_id", "left_anti")
-        answered = answer_requests(judge_requests(unseen, series), forecasters)
-        table.commit(answered.withColumns(figures), batch)
+        with staged(spark, arrived) as unanswered:
+            answered = answer_requests(judge_requests(unanswered, series()), forecasters)
+            table.commit(answered.withColumns(figures), batch)
 
-    requests = tables.stream("forecast_requests", files_per_batch).drop("remark")
-    drain(spark, each_batch(requests, f"{folder}/checkpoint", reply))
+    requests = with_defaults(tables.stream("forecast_requests", files_per_batch))
+    drain(spark, each_batch(first_arrivals(requests, "request_id"), f"{folder}/checkpoint", reply))
     return table.read()
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY, money_sum
 from tillcast.operators.corrections import distinct_facts, winning_corrections
+from tillcast.operators.skew import narrowed
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import output_folder, sized
+from tillcast.sources.workspace import output_folder, staged
 from tillcast.streaming.runner import drain, each_batch
 
 DAY = ["market_id", "report_date"]
@@ -31,24 +32,27 @@ def stream_corrected_revenue(
     folder = f"{output_folder(spark, output_dir)}/restated_days"
     bookings = KeyedTable(spark, f"{folder}/bookings", BOOKING_SCHEMA, ["row_seq"])
     restated = KeyedTable(spark, f"{folder}/table", RESTATED_SCHEMA, DAY)
-    originals = sized(distinct_facts(tables.facts(), *DAY, "revenue"))
+    facts = tables.facts()
 
     def restate(winners: DataFrame, batch: int) -> None:
-        entered = winners.withColumn("revenue", F.when(~F.col("is_delete"), F.col("revenue")))
-        entered = sized(entered.select(*originals.columns))
-        moves = sized(_net_moves(entered, bookings.read(before=batch), originals))
-        days = _moved_days(moves, restated.read(before=batch), originals)
-        restated.commit(days, batch, removed=F.col("original") == F.col("corrected"))
-        bookings.commit(entered, batch)
+        booked = winners.selectExpr("row_seq", *DAY, "IF(is_delete, NULL, revenue) AS revenue")
+        with (
+            staged(spark, booked) as entered,
+            staged(spark, _net_moves(entered, bookings.read(before=batch), facts)) as moves,
+        ):
+            days = _moved_days(moves, restated.read(before=batch), facts)
+            restated.commit(days, batch, removed=F.col("original") == F.col("corrected"))
+            bookings.commit(entered, batch)
 
     corrections = tables.stream("revenue_corrections", files_per_batch)
     drain(spark, each_batch(winning_corrections(corrections), f"{folder}/checkpoint", restate))
     return restated.read()
 
 
-def _net_moves(entered: DataFrame, corrected: DataFrame, originals: DataFrame) -> DataFrame:
+def _net_moves(entered: DataFrame, corrected: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day, the revenue of the `entered` rows less that of the bookings that they replace."""
     corrected = corrected.join(entered, "row_seq", "left_semi")
+    originals = distinct_facts(narrowed(facts, entered, ["row_seq"]), *DAY, "revenue")
     originals = originals.join(entered, "row_seq", "left_semi")
     replaced = corrected.unionByName(originals.join(corrected, "row_seq", "left_anti"))
     entries = entered.unionByName(replaced.withColumn("revenue", -F.col("revenue")))
@@ -56,8 +60,9 @@ def _net_moves(entered: DataFrame, corrected: DataFrame, originals: DataFrame) -
     return moves.where("move != 0")
 
 
-def _moved_days(moves: DataFrame, restated: DataFrame, originals: DataFrame) -> DataFrame:
+def _moved_days(moves: DataFrame, restated: DataFrame, facts: DataFrame) -> DataFrame:
     """The original and the new corrected revenue of the days that have moved."""
+    originals = distinct_facts(narrowed(facts, moves, DAY), *DAY, "revenue")
     totals = originals.groupBy(*DAY).agg(money_sum().alias("total"))
     original = F.coalesce("total", F.lit(0))
     corrected = F.coalesce("corrected", original) + F.col("move")

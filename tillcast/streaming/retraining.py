@@ -7,7 +7,7 @@ from tillcast.functions.dates import utc_date
 from tillcast.operators.rollup import pack_days, roll_up_days
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.model_store import ModelStore
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import Tables, small_table
 from tillcast.sources.workspace import checkpointed, output_folder
 from tillcast.streaming.runner import drain, each_batch
 from tillcast.training.drift import REVIEW_SCHEMA, DriftPolicy, Reviewer
@@ -44,8 +44,8 @@ def retrain_on_drift(
         reviewed, version = (last.review_date, last.model_version) if last else (first_load, 0)
         if last_load and (due := policy.review_dates(reviewed, last_load)):
             reviewer = Reviewer(checkpointed(pack_days(days.read())), store, version, policy)
-            held = spark.createDataFrame([reviewer.review(day) for day in due], REVIEW_SCHEMA)
-            reviews.commit(held.coalesce(1), batch)
+            held = [reviewer.review(day)._asdict() for day in due]
+            reviews.commit(small_table(spark, held, REVIEW_SCHEMA).coalesce(1), batch)
 
     drain(spark, each_batch(changes, f"{folder}/checkpoint", watch))
     return reviews.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import money_sum
 from tillcast.functions.dates import utc_date
+from tillcast.operators.dedupe import first_arrivals
 from tillcast.operators.rollup import roll_up_days
 from tillcast.sources.csv_exports import bad_lines, good_lines, judge_lines
 from tillcast.sources.settings import load_segments
@@ -37,12 +38,8 @@ def stream_distinct_segment_rollup(
     tables = Tables(spark, data_dir)
     facts = load_segments(tables).assign(tables.stream("offer_revenue", files_per_batch))
     keys = ["market_id", "segment"]
-    distinct = (
-        facts.where("report_date IS NOT NULL")
-        .select("row_seq", *keys, "report_date", "revenue", "flag")
-        .dropDuplicates(["row_seq"])
-    )
-    days = roll_up_days(distinct, keys, n_rows=F.count("*"))
+    dated = facts.where("report_date IS NOT NULL").drop("subscription_type", "loaded_at")
+    days = roll_up_days(first_arrivals(dated, "row_seq"), keys, n_rows=F.count("*"))
     return keep_current(
         days.select(*keys, "report_date", "n_rows", "revenue", "flag"),
         f"{output_folder(spark, output_dir)}/live_segment_days",
@@ -56,7 +53,7 @@ def stream_csv_ingest(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep `live_export_days` current from arriving lines, and append bad ones to its quarantine."""
+    """Keep `live_export_days` current from arriving lines, and quarantine the bad ones."""
     folder = f"{output_folder(spark, output_dir)}/live_export_days"
     judged = judge_lines(Tables(spark, data_dir).stream("revenue_csv_lines", files_per_batch))
     quarantine = bad_lines(judged).writeStream.format("parquet").options(

@@ -5,7 +5,6 @@ from math import isqrt
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillcast.models.inputs import complete_inputs
 from tillcast.models.networks import SegmentModel

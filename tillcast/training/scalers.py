@@ -15,7 +15,9 @@ STANDARD = "standard"
 TARGET = INPUT_WIDTH
 
 
-@per_series("n bigint, mean array<double>, var array<double>, low array<double>, high array<double>")
+@per_series(
+    "n bigint, mean array<double>, var array<double>, low array<double>, high array<double>"
+)
 def _moments(revenue, flags):
     days, inputs = complete_inputs(revenue, flags)
     if not len(days):

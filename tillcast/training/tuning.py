@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.scoring import model_output
 from tillcast.sources.settings import trees_from
+from tillcast.sources.tables import small_table
 from tillcast.sources.workspace import side_by_side
 from tillcast.training.boosting import BoostingSettings, fit_trees, node_table
 
@@ -62,7 +63,7 @@ def tune_trees(
         if 0 < rows_before[start] < rows_before[end]
     ]
     if not folds:
-        return Tuning(spark.createDataFrame([], REPORT_SCHEMA), None)
+        return Tuning(small_table(spark, [], REPORT_SCHEMA), None)
 
     def fit(depth: int, before: date) -> DataFrame:
         longest = replace(settings, max_depth=depth, n_trees=max(tree_counts))
@@ -82,20 +83,21 @@ def tune_trees(
 
     best = min(grid, key=lambda setting: fmean(mae[fold][setting] for fold in folds))
     report = [
-        (
-            *setting,
-            fold.number,
-            rows_before[fold.start],
-            rows_before[fold.end] - rows_before[fold.start],
-            naive_mae[fold],
-            mae[fold][setting],
-            setting == best,
-        )
-        for setting, fold in product(grid, folds)
+        {
+            "max_depth": depth,
+            "n_trees": n_trees,
+            "fold": fold.number,
+            "train_rows": rows_before[fold.start],
+            "valid_rows": rows_before[fold.end] - rows_before[fold.start],
+            "naive_mae": naive_mae[fold],
+            "mae": mae[fold][depth, n_trees],
+            "chosen": (depth, n_trees) == best,
+        }
+        for (depth, n_trees), fold in product(grid, folds)
     ]
     best_depth, best_count = best
     chosen = nodes[best_depth, boundaries[-1]].where(F.col("tree") < best_count)
-    return Tuning(spark.createDataFrame(report, REPORT_SCHEMA), chosen)
+    return Tuning(small_table(spark, report, REPORT_SCHEMA), chosen)
 
 
 def _errors(examples: DataFrame, outputs: Sequence[Column]) -> Sequence[float]:
