@@ -10,6 +10,7 @@ from tests.support.made_up import day
 from tillcast.plans.ingestion import csv_quarantine, ingest_revenue_csv
 from tillcast.plans.reports import daily_report_outbox
 from tillcast.sources.csv_exports import VALUES, judge_lines
+from tillcast.streaming.rollups import stream_csv_ingest
 
 HEADER = ",REPORT_DATE,IN_SUBSCRIPTION_TYPE,REVENUE,IS_CODE6_ENABLED"
 
@@ -91,3 +92,18 @@ def test_the_daily_job_runs_from_one_export_and_a_mailing_sheet(spark, tmp_path,
     )
     messages = [(row.email, row.subject) for row in outbox.collect()]
     assert messages == [("a@test.example", "Rapport du 2023-09-27")] * 2
+
+
+def test_arriving_files_are_ingested_once(spark, tmp_path, empty_dir, output):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+
+    def days_after(name, *lines):
+        (exports / name).write_text("\n".join([HEADER, *lines]))
+        days = stream_csv_ingest(spark, empty_dir, output, csv_dir=str(exports))
+        return list(map(tuple, days.collect()))
+
+    first = [f"5,{day(0)},3,10,True", f",{day(0)},3,1,False", "made-up bad line"]
+    assert days_after("m7_2023-10.csv", *first) == [(7, day(0), 2, 11, True)]
+    assert days_after("m7_2023-09.csv", f"4,{day(0)},3,5,False") == [(7, day(0), 3, 16, False)]
+    assert spark.read.parquet(f"{output}/live_export_days/quarantine").count() == 1

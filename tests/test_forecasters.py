@@ -15,7 +15,7 @@ from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.forecasters import Forecaster, TreeForecaster
 from tillcast.operators.lags import examples
 from tillcast.operators.reports import add_figures
-from tillcast.operators.rollup import roll_up_days
+from tillcast.operators.rollup import pack_series, roll_up_days
 from tillcast.plans import forecasts, rollups, scoring
 from tillcast.plans.shared_sql import total_runs
 from tillcast.sources.settings import segmented_forecaster, total_forecaster
@@ -46,10 +46,10 @@ def test_types_are_routed_to_segments(spark, folder_with):
 
 
 def test_lags_are_interleaved_and_can_skip_the_newest_row(spark):
-    days = roll_up_days(frame(spark, ramp(1, [True])))
+    series = pack_series(frame(spark, ramp(1, [True])))
     lags = [value for n in range(30, 0, -1) for value in (n, 1 - n % 2)]
-    assert examples(days).orderBy("report_date").first().x == [0, *lags]
-    assert [(row.actual, row.x) for row in examples(days, lag_offset=1).collect()] == [
+    assert examples(series).orderBy("report_date").first().x == [0, *lags]
+    assert [(row.actual, row.x) for row in examples(series, lag_offset=1).collect()] == [
         (999, [1, *lags])
     ]
 

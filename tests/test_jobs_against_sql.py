@@ -1,5 +1,6 @@
 """Every job that has a SQL statement beside it returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -20,15 +21,33 @@ def statement_of(name: str) -> str | None:
 STATEMENTS = {name: sql for name in JOBS if (sql := statement_of(name))}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected tests' jobs, a few at a time, as each spends most of its time planning."""
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], folders[case["tables"]])
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
-def test_job_matches_its_statement(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(STATEMENTS[name], folder)
+def test_job_matches_its_statement(results, request, tables, name):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(tables))
     assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, folder), expected)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name != "model_store"])
-def test_job_returns_nothing_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_job_returns_nothing_without_input(results, tables, name):
+    assert len(results[name, tables].result()) == 0

@@ -51,6 +51,14 @@ def test_trained_trees_beat_repeating_the_previous_day(spark, sample_dir, output
     assert error < 0.8 * median(abs(row["x"][1] - float(row["actual"])) for row in later)
 
 
+@pytest.mark.parametrize("n_days, n_scored", [(30, 0), (31, 2)])
+def test_one_example_is_enough_to_train_on(spark, folder_with, n_days, n_scored):
+    folder = folder_with(offer_revenue=made_up.ramp(1, [True, False], n_days))
+    for job in (training.train_total_model, training.train_segment_networks):
+        found = [(row.train_rows, row.prediction) for row in job(spark, folder).collect()]
+        assert found == [(1, pytest.approx(31, abs=1))] * n_scored
+
+
 def test_later_rows_do_not_reach_the_trees(spark, awkward_tables, folder_with):
     facts = awkward_tables["offer_revenue"]
     results = [

@@ -14,11 +14,6 @@ def last_of(values: Column | str) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
-def has_null(values: Column | str) -> Column:
-    """Whether any element is null."""
-    return F.exists(values, F.isnull)
-
-
 def array_sum(values: Column | str, dtype: str = "double") -> Column:
     """The elements added in order as `dtype`: 0 for none, null if any is null."""
     return F.aggregate(values, F.lit(0).cast(dtype), lambda total, v: (total + v).cast(dtype))

@@ -27,6 +27,7 @@ from tillcast.operators.runs import (
     cut_at,
     history,
     history_rows,
+    judged_plan,
     plan_fault,
     with_plan,
 )
@@ -43,7 +44,7 @@ class Forecaster(ABC):
 
     def history_fault(self) -> Column:
         """Why a run's history is not enough for this forecaster, or null."""
-        return context_fault(F.array("context"))
+        return context_fault()
 
     @abstractmethod
     def predictions(self, plan: Column) -> Column:
@@ -80,9 +81,8 @@ class Forecaster(ABC):
 
         No step depends on a later one, so a caller that reads only the first `steps` can say so.
         """
-        plan = F.col("plan") if steps is None else F.slice("plan", 1, steps)
-        predictions = self.predictions(F.when(F.col("status") == OK, plan))
-        return runs.select("*", evaluated_once(predictions=predictions))
+        plan = judged_plan() if steps is None else F.slice(judged_plan(), 1, steps)
+        return runs.select("*", evaluated_once(predictions=self.predictions(plan)))
 
 
 @dataclass(frozen=True)
@@ -146,7 +146,7 @@ class SegmentedForecaster(Forecaster):
 
     def by_segment(self, runs: DataFrame) -> DataFrame:
         """One row per accepted run, step and `segment`: its `prediction`, and the `step_total`."""
-        outputs = self.segment_outputs(F.when(F.col("status") == OK, F.col("plan")))
+        outputs = self.segment_outputs(judged_plan())
         steps = by_step(runs, outputs, "outputs").withColumn("step_total", array_sum("outputs"))
         detail = steps.select("*", F.posexplode("outputs").alias("segment_no", "prediction"))
         return detail.withColumn("segment", self.segments.name_at("segment_no"))

@@ -1,44 +1,46 @@
-"""The lag table, as columns for inspection and as one array per day for Spark ML."""
+"""Model inputs as Spark arrays.
+
+With a series laid out newest first as (revenue, flag) pairs, the lags of any day are one slice of
+it. That takes no shuffle or sort, and is much cheaper than 60 window functions.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.arrays import evaluated_once
 from tillcast.rules import LAGS, MARKET
 
-# The lag columns in the order of the model input, where they follow the day's own flag.
-LAG_COLUMNS = [f"{name}_lag_{lag}" for lag in range(1, LAGS + 1) for name in ("revenue", "flag")]
+# Names for the elements of a model input that follow the day's own flag.
+LAG_NAMES = [f"{name}_lag_{lag}" for lag in range(1, LAGS + 1) for name in ("revenue", "flag")]
 
 
-def add_lags(days: DataFrame, keys: Sequence[str] = MARKET, lag_offset: int = 0) -> DataFrame:
-    """Add the revenue and flag of the 30 earlier rows as doubles, and whether they are `complete`.
+def examples(series: DataFrame, keys: Sequence[str] = MARKET, lag_offset: int = 0) -> DataFrame:
+    """The days whose model input is complete, with that input as `x` and revenue as `actual`.
 
     The `lag_offset` rows just before a day are passed over, but they too must have a flag.
     """
-    in_order = Window.partitionBy(*keys).orderBy("report_date")
-    # Casting first keeps the window to two inputs; otherwise each lag would bring its own.
-    numeric = days.selectExpr("*", "double(revenue) AS _revenue", "double(flag) AS _flag")
-    lags = [
-        F.lag(name, lag + lag_offset).over(in_order)
-        for lag in range(1, LAGS + 1)
-        for name in ("_revenue", "_flag")
-    ]
-    reach = LAGS + lag_offset
-    n_known = F.count(F.col("_revenue") + F.col("_flag")).over(in_order.rowsBetween(-reach, 0))
-    lagged = numeric.withColumns({**dict(zip(LAG_COLUMNS, lags)), "complete": n_known > reach})
-    return lagged.drop("_revenue", "_flag")
-
-
-def examples(days: DataFrame, keys: Sequence[str] = MARKET, lag_offset: int = 0) -> DataFrame:
-    """The days whose model input is complete, with that input as `x` and revenue as `actual`."""
-    complete = add_lags(days, keys, lag_offset).where("complete")
-    x = F.array(F.col("flag").cast("double"), *LAG_COLUMNS)
-    return complete.select(*keys, "report_date", F.col("revenue").alias("actual"), x.alias("x"))
+    span = 1 + lag_offset + LAGS
+    lacks_flag = F.expr("transform(reverse(days.flag), flag -> flag IS NULL)")
+    laid_out = series.select("*", evaluated_once(pairs=_pairs("days"), lacks_flag=lacks_flag))
+    days = laid_out.selectExpr("*", "posexplode(reverse(days)) AS (age, day)")
+    complete = days.where(
+        f"age + {span} <= size(lacks_flag)"
+        f" AND NOT array_contains(slice(lacks_flag, age + 1, {span}), true)"
+    )
+    lags = f"slice(pairs, 2 * (age + 1 + {lag_offset}) + 1, {2 * LAGS})"
+    return complete.selectExpr(
+        *keys, "day.report_date", "day.revenue AS actual", f"array(double(day.flag)) || {lags} AS x"
+    )
 
 
 def first_step_input(context: str = "context", lag_offset: int = 1) -> Column:
     """The model input with which a run's forecast starts: its first planned flag, then the lags."""
-    lagged = F.reverse(F.slice(context, -LAGS - lag_offset, LAGS))
-    pairs = F.transform(lagged, lambda d: F.array(d.revenue.cast("double"), d.flag.cast("double")))
-    return F.concat(F.array(F.get("plan", 0).cast("double")), F.flatten(pairs))
+    lags = F.slice(_pairs(context), 2 * lag_offset + 1, 2 * LAGS)
+    return F.concat(F.expr("array(double(plan[0]))"), lags)
+
+
+def _pairs(days: str) -> Column:
+    pair = "array(double(day.revenue), double(day.flag))"
+    return F.expr(f"flatten(transform(reverse({days}), day -> {pair}))")

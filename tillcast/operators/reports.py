@@ -34,7 +34,7 @@ def first_days() -> dict[str, Column]:
 
 def shown_actuals() -> Column:
     """A run's latest 31 days up to and including `as_of`."""
-    own_day = F.filter(F.slice("upcoming", 1, 1), lambda day: day.report_date == F.col("as_of"))
+    own_day = F.expr("filter(slice(upcoming, 1, 1), day -> day.report_date = as_of)")
     return last_n(F.concat("context", own_day), CONTEXT_DAYS)
 
 

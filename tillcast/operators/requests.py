@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import evaluated_once
 from tillcast.operators.forecasters import Forecaster, segmented_history_fault
-from tillcast.operators.runs import context_fault, cut, history_rows, plan_fault
+from tillcast.operators.runs import context_fault, cut, history_rows, judged_plan, plan_fault
 from tillcast.operators.skew import spread_join
-from tillcast.rules import OK
-
-TOTAL = "total"
-SEGMENTED = "segmented"
+from tillcast.rules import OK, SEGMENTED, TOTAL
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
@@ -42,7 +39,7 @@ def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
     status = F.coalesce(
         F.when(F.isnull("as_of") | ~(is_total | is_segmented), "bad_request"),
         plan_fault(),
-        F.when(is_total, context_fault(F.array("context"))).otherwise(segmented_fault),
+        F.when(is_total, context_fault()).otherwise(segmented_fault),
         F.lit(OK),
     )
     runs = cut(joined.withColumns(needed)).select("*", evaluated_once(history_rows=history_rows()))
@@ -52,9 +49,7 @@ def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
 def answer_requests(judged: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
     """Add the `predictions` of the forecaster that each request names, null if it was refused."""
     answers = [
-        forecaster.predictions(
-            F.when((F.col("status") == OK) & (F.col("forecaster") == name), F.col("plan"))
-        )
+        forecaster.predictions(F.when(F.col("forecaster") == name, judged_plan()))
         for name, forecaster in forecasters.items()
     ]
     return judged.withColumn("predictions", F.coalesce(*answers))

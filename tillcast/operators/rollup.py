@@ -85,11 +85,6 @@ def pack_days(days: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     return days.groupBy(*keys).agg(F.sort_array(F.collect_list(day)).alias("days"))
 
 
-def unpack_days(series: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
-    """One row per day of each series."""
-    return series.select(*keys, F.inline("days"))
-
-
 def fill_gaps(days: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     """A row for every date from a key's first day to its last.
 

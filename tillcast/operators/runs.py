@@ -17,7 +17,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import array_sum, evaluated_once, has_null, last_n
+from tillcast.functions.arrays import array_sum, evaluated_once, last_n
 from tillcast.functions.dates import forecast_date
 from tillcast.functions.days import count_before, days_before
 from tillcast.rules import CONTEXT_DAYS, MARKET, MAX_HORIZON, OK, check_horizon
@@ -59,18 +59,25 @@ def with_plan(runs: DataFrame, horizon: int, plan: Column | None = None) -> Data
 
 def plan_fault() -> Column:
     """Why the run's horizon and plan cannot be forecast, or null."""
-    return (
-        F.when(~F.col("horizon").between(1, MAX_HORIZON), "bad_horizon")
-        .when(F.size("plan") != F.col("horizon"), "plan_length")
-        .when(has_null("plan"), "null_plan_flag")
+    return F.expr(
+        f"""CASE WHEN horizon NOT BETWEEN 1 AND {MAX_HORIZON} THEN 'bad_horizon'
+                 WHEN size(plan) != horizon THEN 'plan_length'
+                 WHEN exists(plan, flag -> flag IS NULL) THEN 'null_plan_flag' END"""
     )
 
 
-def context_fault(contexts: Column | str) -> Column:
-    """Why an array of contexts cannot all be forecast from, or null."""
-    is_short = F.exists(contexts, lambda days: F.size(days) < CONTEXT_DAYS)
-    lacks_flag = F.exists(contexts, lambda days: has_null(days.flag))
-    return F.when(is_short, "short_history").when(lacks_flag, "null_history_flag")
+def context_fault(contexts: str = "array(context)") -> Column:
+    """Why a run's context, or one of an array of contexts, cannot be forecast from, or null."""
+    return F.expr(
+        f"""CASE WHEN exists({contexts}, days -> size(days) < {CONTEXT_DAYS}) THEN 'short_history'
+                 WHEN exists(flatten({contexts}).flag, flag -> flag IS NULL)
+                     THEN 'null_history_flag' END"""
+    )
+
+
+def judged_plan() -> Column:
+    """The plan of a run whose `status` is ok, else null."""
+    return F.expr(f"IF(status = '{OK}', plan, NULL)")
 
 
 def accepted(runs: DataFrame) -> DataFrame:
@@ -102,7 +109,7 @@ def by_step(
 
 def at_step(values: Column | str) -> Column:
     """The element of an array that belongs to the row's `step`, null if there is none."""
-    return F.get(values, F.col("step") - 1)
+    return F.get(values, F.expr("step - 1"))
 
 
 def continued(days: Column) -> Column:
@@ -119,11 +126,10 @@ def continued(days: Column) -> Column:
 
 
 def _split(runs: DataFrame) -> DataFrame:
-    n_before = F.col("history_days")
-    n_context = F.least(n_before, F.lit(CONTEXT_DAYS))
+    n_context = f"least(history_days, {CONTEXT_DAYS})"
     parts = {
-        "context": F.slice("days", n_before - n_context + 1, n_context),
-        "upcoming": F.slice("days", n_before + 1, MAX_HORIZON),
+        "context": F.expr(f"slice(days, history_days - {n_context} + 1, {n_context})"),
+        "upcoming": F.expr(f"slice(days, history_days + 1, {MAX_HORIZON})"),
     }
     if "segment_days" in runs.columns:
         parts["segment_contexts"] = F.transform(

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARE = 50_000
+# A hot key is split into shares of this many rows, until there is one for every task of a cluster.
+ROWS_PER_SHARE = 1_000
+MAX_SHARES = 8_192
+
+# Bounds on what is broadcast.
 MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -37,16 +41,18 @@ def spread_join(
     share. The broadcast list of hot keys is bounded; any key beyond it is simply joined unsalted.
     """
     hot = (
-        many.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_share).alias("_shares"))
+        many.groupBy(F.col(key).alias("_hot_key"))
+        .agg(F.expr(f"least(ceil(count(*) / {rows_per_share}), {MAX_SHARES}) AS _shares"))
         .where("_shares > 1")
-        .orderBy(F.desc("_shares"), key)
+        .orderBy(F.desc("_shares"), "_hot_key")
         .limit(MAX_HOT_KEYS)
     )
     shares = F.coalesce("_shares", F.lit(1))
 
     def salted(rows, salt):
-        return rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_shares")
+        # Rows without a key match nothing, but in a left join they too can swamp a task.
+        marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_shares")
 
     dealt = salted(many, F.pmod(F.xxhash64(spread_by), shares))
     copied = salted(one, F.explode(F.sequence(F.lit(0), shares - 1)))

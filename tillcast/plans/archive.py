@@ -14,10 +14,9 @@ from tillcast.functions.days import days_between
 from tillcast.operators.accuracy import pair_with_actuals, standing_runs
 from tillcast.operators.dedupe import latest_rows
 from tillcast.operators.quantiles import estimate_quantiles
-from tillcast.operators.requests import TOTAL
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.runs import accepted, by_step
-from tillcast.rules import REPORTING_DAY, WEEK
+from tillcast.rules import REPORTING_DAY, TOTAL, WEEK
 from tillcast.sources.settings import total_forecaster
 from tillcast.sources.sinks import DayTable
 from tillcast.sources.tables import Tables

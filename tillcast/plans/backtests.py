@@ -15,9 +15,8 @@ from tillcast.functions.dates import is_wednesday
 from tillcast.functions.days import days_between
 from tillcast.operators.accuracy import mean_absolute_error, pair_with_actuals
 from tillcast.operators.quantiles import exact_quantiles
-from tillcast.operators.requests import SEGMENTED, TOTAL
 from tillcast.operators.runs import accepted, by_step, cut_at, cut_at_own_days, with_plan
-from tillcast.rules import OK, REPORT_HORIZON, REPORTING_DAY
+from tillcast.rules import OK, REPORT_HORIZON, REPORTING_DAY, SEGMENTED, TOTAL
 from tillcast.sources.settings import segmented_forecaster, total_forecaster
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed

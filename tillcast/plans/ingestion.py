@@ -10,7 +10,7 @@ from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
 
 # Lines are numbered in blocks of 2 to this power consecutive ids, which bounds any task's share.
-LINE_BLOCK_BITS = 20
+LINE_BLOCK_BITS = 16
 
 
 def ingest_revenue_csv(

@@ -13,7 +13,7 @@ from tillcast.operators.corrections import distinct_facts
 from tillcast.operators.rollup import pack_series, roll_up_days
 from tillcast.operators.runs import context_fault
 from tillcast.operators.territories import with_territory
-from tillcast.rules import CONTEXT_DAYS, OK, REPORTING_DAY
+from tillcast.rules import CONTEXT_DAYS, OK, REPORTING_DAY, TOTAL
 from tillcast.sources.settings import load_segments, scalers_from
 from tillcast.sources.tables import Tables
 
@@ -28,7 +28,7 @@ def validate_history(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     series = pack_series(tables.facts(), segments=segments)
     all_days = F.array_prepend("segment_days", F.col("days"))
     histories = F.map_from_arrays(
-        F.lit(["total", *segments.names]),
+        F.lit([TOTAL, *segments.names]),
         F.transform(all_days, lambda days: days_before(days, F.lit(as_of))),
     )
     apart = series.select("market_id", F.explode(histories).alias("series", "history"))
@@ -39,7 +39,7 @@ def validate_history(spark: SparkSession, data_dir: str, as_of: date = REPORTING
         F.size("history").cast("bigint").alias("history_days"),
         last_of("history").report_date.alias("last_date"),
         F.size(F.filter("context.flag", F.isnull)).cast("bigint").alias("null_flag_days"),
-        F.coalesce(context_fault(F.array("context")), F.lit(OK)).alias("status"),
+        F.coalesce(context_fault(), F.lit(OK)).alias("status"),
     )
 
 

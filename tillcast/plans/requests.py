@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.requests import (
-    SEGMENTED,
-    TOTAL,
-    answer_requests,
-    judge_requests,
-    with_defaults,
-)
+from tillcast.operators.requests import answer_requests, judge_requests, with_defaults
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.runs import by_step
-from tillcast.rules import OK
+from tillcast.rules import OK, SEGMENTED, TOTAL
 from tillcast.sources.settings import load_segments, segmented_forecaster, total_forecaster
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import forecast_date
-from tillcast.operators.lags import LAG_COLUMNS, add_lags
-from tillcast.operators.rollup import fill_gaps, roll_up_days
+from tillcast.operators.lags import LAG_NAMES, examples
+from tillcast.operators.rollup import fill_gaps, pack_series, roll_up_days
 from tillcast.rules import REPORT_HORIZON, REPORTING_DAY, check_horizon
 from tillcast.sources.settings import load_segments
 from tillcast.sources.tables import Tables
@@ -31,8 +31,10 @@ def fill_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag table: each market day with 30 complete rows before it, and those rows' values."""
-    lagged = add_lags(daily_rollup(spark, data_dir)).where("complete")
-    return lagged.select("market_id", "report_date", "revenue", "flag", *LAG_COLUMNS)
+    lags = [f"x[{at}] AS {name}" for at, name in enumerate(LAG_NAMES, start=1)]
+    return examples(pack_series(Tables(spark, data_dir).facts())).selectExpr(
+        "market_id", "report_date", "actual AS revenue", "boolean(x[0]) AS flag", *lags
+    )
 
 
 def flag_plan(

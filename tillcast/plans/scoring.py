@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillcast.models.networks import GATES
 from tillcast.operators.lags import first_step_input
-from tillcast.operators.requests import TOTAL
 from tillcast.operators.rollup import pack_segment_series, pack_series
 from tillcast.operators.runs import accepted, cut_at
 from tillcast.operators.scoring import (
@@ -17,7 +16,7 @@ from tillcast.operators.scoring import (
     score_with_networks,
     score_with_trees,
 )
-from tillcast.rules import LAGS, REPORTING_DAY
+from tillcast.rules import LAGS, REPORTING_DAY, TOTAL
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.settings import (
     load_segment_models,

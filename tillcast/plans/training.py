@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.days import days_before
 from tillcast.models.networks import SegmentModel
 from tillcast.operators.lags import examples
-from tillcast.operators.rollup import pack_segment_series, pack_series, roll_up_days, unpack_days
+from tillcast.operators.rollup import pack_segment_series, pack_series
 from tillcast.operators.runs import accepted, at_step, by_step, cut_at, with_plan
 from tillcast.operators.scoring import model_output, score_with_networks
 from tillcast.rules import REPORT_HORIZON, REPORTING_DAY, check_horizon
@@ -44,8 +44,8 @@ def train_total_model(
 
     Adds a version to the model store `total_model`. Without examples there is no model and no row.
     """
-    days = examples(roll_up_days(Tables(spark, data_dir).facts()))
-    days, is_history = checkpointed(days), F.col("report_date") < as_of
+    days = examples(checkpointed(pack_series(Tables(spark, data_dir).facts())))
+    is_history = F.col("report_date") < as_of
     training, later = days.where(is_history), days.where(~is_history)
     train_rows = training.count()
     if train_rows:
@@ -74,7 +74,7 @@ def tune_total_model(
     """
     this_month = as_of.replace(day=1)
     last_month = (this_month - timedelta(1)).replace(day=1)
-    days = checkpointed(examples(roll_up_days(Tables(spark, data_dir).facts(before=as_of))))
+    days = examples(checkpointed(pack_series(Tables(spark, data_dir).facts(before=as_of))))
     report, nodes = tune_trees(days, [last_month, this_month, as_of], depths, tree_counts, settings)
     if nodes is not None:
         ModelStore(spark, f"{output_folder(spark, output_dir)}/total_model").save(trees=nodes)
@@ -96,8 +96,7 @@ def retrain_and_forecast(
     """
     check_horizon(horizon)
     series = checkpointed(pack_series(Tables(spark, data_dir).facts()))
-    past = unpack_days(series).where(F.col("report_date") < as_of)
-    training = examples(past, lag_offset=1)
+    training = examples(series, lag_offset=1).where(F.col("report_date") < as_of)
     train_rows = training.count()
     runs = with_plan(cut_at(series, as_of), horizon)
     if train_rows:

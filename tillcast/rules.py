@@ -21,6 +21,10 @@ REPORTING_DAY = date(2023, 9, 27)
 MARKET = ("market_id",)
 COMPANY = ()
 
+# The names of the two forecasters.
+TOTAL = "total"
+SEGMENTED = "segmented"
+
 # The status of a run or request that passes every guard.
 OK = "ok"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import evaluated_once
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import Tables, arriving_files
 from tillcast.sources.workspace import checkpointed
 
 
@@ -39,6 +39,10 @@ CSV_OPTIONS = {"quote": "", "mode": "PERMISSIVE"}
 # With quoting off, the CSV reader reserves these two characters. No valid value holds either.
 RESERVED_CHARACTERS = (chr(0), chr(0xFFFF))
 
+# Exports may be compressed, and are named like m1001_2023-08.csv.
+EXPORT_FILES = "*.csv*"
+MARKET_IN_NAME = r"^m(\d+)_"
+
 # The market of a file or a sheet that names none, as in a business with a single series.
 SOLE_MARKET = 0
 
@@ -67,28 +71,36 @@ def recipients(tables: Tables, mailing_sheet: str | None = None) -> DataFrame:
     return checkpointed(rows)
 
 
-def read_export_files(
-    spark: SparkSession, folder: str, market_pattern: str = r"^m(\d+)_"
-) -> DataFrame:
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder of exports, in the layout of `revenue_csv_lines`.
 
-    `market_pattern` finds the market in a file's name. Lines are numbered by file name and
-    position through a range sort, so a huge file spans many tasks.
+    Lines are numbered by file name and position through a range sort, so a huge file spans many
+    tasks.
     """
-    lines = spark.read.text(folder, pathGlobFilter="*.csv*").select(
+    lines = spark.read.text(folder, pathGlobFilter=EXPORT_FILES).select(
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_block"),
-        F.col("value").alias("line_text"),
+        "value",
     )
-    market = F.regexp_extract("file_name", market_pattern, 1).try_cast("bigint")
-    numbered = lines.orderBy("file_name", "file_block_start", "place_in_block").select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.coalesce(market, F.lit(SOLE_MARKET)).alias("market_id"),
-        "file_name",
-        "line_text",
-    )
-    return checkpointed(numbered)
+    in_order = lines.orderBy("file_name", "file_block_start", "place_in_block")
+    return checkpointed(_as_lines(in_order, F.monotonically_increasing_id()))
+
+
+def stream_export_lines(
+    tables: Tables, csv_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines of the CSV files arriving in `csv_dir`, or without one, in `revenue_csv_lines`.
+
+    A stream cannot number lines across batches, so a file's lines are ordered by their own leading
+    row index. Lines without one come last.
+    """
+    if csv_dir is None:
+        return tables.stream("revenue_csv_lines", files_per_batch)
+    reader = arriving_files(tables.spark, files_per_batch)
+    lines = reader.text(csv_dir, pathGlobFilter=EXPORT_FILES).select("_metadata.file_name", "value")
+    row_index = F.substring_index("value", ",", 1).try_cast("bigint")
+    return _as_lines(lines, F.coalesce(row_index, F.lit(2**63 - 1)))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -123,6 +135,16 @@ def bad_lines(judged: DataFrame) -> DataFrame:
     return bad.select("line_id", "market_id", "file_name", "line_text", "reason")
 
 
+def _as_lines(texts: DataFrame, line_id: Column) -> DataFrame:
+    market = F.regexp_extract("file_name", MARKET_IN_NAME, 1).try_cast("bigint")
+    return texts.select(
+        line_id.alias("line_id"),
+        F.coalesce(market, F.lit(SOLE_MARKET)).alias("market_id"),
+        "file_name",
+        F.col("value").alias("line_text"),
+    )
+
+
 def _declared_fields(line: Column) -> Column:
     # Surplus fields are only counted: the CSV reader fails on a line with thousands of them.
     declared = F.substring_index(line, ",", FIELD_COUNT)

@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 FACT_VALUES = (
@@ -68,12 +69,15 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file counts however old its modification time. The path is a pattern because a plain
-        # one must be a folder, while a pattern may also match a single file.
-        return reader.option("maxFileAge", "36500d").parquet(f"{self.folder}/{{{name}.parquet}}")
+        reader = arriving_files(self.spark, files_per_batch).schema(SCHEMAS[name])
+        # A plain path must be a folder, while a pattern may also match a single file.
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however old its modification time."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def load_settings(table: DataFrame, name: str, max_rows: int) -> pa.Table:

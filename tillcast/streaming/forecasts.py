@@ -9,15 +9,9 @@ from tillcast.functions.aggregates import MONEY
 from tillcast.functions.arrays import array_sum, last_n, last_of
 from tillcast.operators.dedupe import first_arrivals
 from tillcast.operators.reports import first_days
-from tillcast.operators.requests import (
-    SEGMENTED,
-    TOTAL,
-    answer_requests,
-    judge_requests,
-    with_defaults,
-)
+from tillcast.operators.requests import answer_requests, judge_requests, with_defaults
 from tillcast.operators.rollup import roll_up_days
-from tillcast.rules import CONTEXT_DAYS, MARKET, OK
+from tillcast.rules import CONTEXT_DAYS, MARKET, OK, SEGMENTED, TOTAL
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.settings import segmented_forecaster, total_forecaster
 from tillcast.sources.tables import Tables

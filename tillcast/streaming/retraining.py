@@ -8,9 +8,9 @@ from tillcast.operators.rollup import pack_days, roll_up_days
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.tables import Tables, small_table
-from tillcast.sources.workspace import checkpointed, output_folder
+from tillcast.sources.workspace import checkpointed, output_folder, staged
 from tillcast.streaming.runner import drain, each_batch
-from tillcast.training.drift import REVIEW_SCHEMA, DriftPolicy, Reviewer
+from tillcast.training.drift import REVIEW_SCHEMA, DriftMonitor, DriftPolicy
 
 
 def retrain_on_drift(
@@ -38,13 +38,16 @@ def retrain_on_drift(
         store.save(trees=tables.read("tree_nodes"))
 
     def watch(changed_days: DataFrame, batch: int) -> None:
-        days.commit(changed_days, batch)
-        first_load, last_load = days.read().agg(F.min("loaded_on"), F.max("loaded_on")).first()
-        last = reviews.read(before=batch).orderBy(F.desc("review_date")).first()
-        reviewed, version = (last.review_date, last.model_version) if last else (first_load, 0)
-        if last_load and (due := policy.review_dates(reviewed, last_load)):
-            reviewer = Reviewer(checkpointed(pack_days(days.read())), store, version, policy)
-            held = [reviewer.review(day)._asdict() for day in due]
+        with staged(spark, changed_days) as changed:
+            days.commit(changed, batch)
+            today = changed.agg(F.max("loaded_on")).first()[0]
+        if last := reviews.read(before=batch).orderBy(F.desc("review_date")).first():
+            reviewed, version = last.review_date, last.model_version
+        else:
+            reviewed, version = days.read().agg(F.min("loaded_on")).first()[0], 0
+        if today and (due := policy.review_dates(reviewed, today)):
+            monitor = DriftMonitor(checkpointed(pack_days(days.read())), store, version, policy)
+            held = [monitor.review(day)._asdict() for day in due]
             reviews.commit(small_table(spark, held, REVIEW_SCHEMA).coalesce(1), batch)
 
     drain(spark, each_batch(changes, f"{folder}/checkpoint", watch))

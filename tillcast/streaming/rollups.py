@@ -7,7 +7,7 @@ from tillcast.functions.aggregates import money_sum
 from tillcast.functions.dates import utc_date
 from tillcast.operators.dedupe import first_arrivals
 from tillcast.operators.rollup import roll_up_days
-from tillcast.sources.csv_exports import bad_lines, good_lines, judge_lines
+from tillcast.sources.csv_exports import bad_lines, good_lines, judge_lines, stream_export_lines
 from tillcast.sources.settings import load_segments
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import output_folder
@@ -52,10 +52,14 @@ def stream_csv_ingest(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    csv_dir: str | None = None,
 ) -> DataFrame:
-    """Keep `live_export_days` current from arriving lines, and quarantine the bad ones."""
+    """Keep `live_export_days` current from arriving lines, and quarantine the bad ones.
+
+    Lines come from the CSV files in `csv_dir`, or else from `revenue_csv_lines`.
+    """
     folder = f"{output_folder(spark, output_dir)}/live_export_days"
-    judged = judge_lines(Tables(spark, data_dir).stream("revenue_csv_lines", files_per_batch))
+    judged = judge_lines(stream_export_lines(Tables(spark, data_dir), csv_dir, files_per_batch))
     quarantine = bad_lines(judged).writeStream.format("parquet").options(
         path=f"{folder}/quarantine", checkpointLocation=f"{folder}/quarantine_checkpoint"
     )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -18,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Jobs on other threads must not start while the settings are being applied or taken back.
+_starting = Lock()
+
 
 def each_batch(
     updates: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]
@@ -35,7 +39,7 @@ def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
     """Run the streams side by side until each has processed all that has arrived."""
     queries = []
     try:
-        with _state_settings(spark):
+        with _starting, _state_settings(spark):
             for writer in writers:
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:

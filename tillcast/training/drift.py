@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.lags import examples
-from tillcast.operators.rollup import unpack_days
 from tillcast.operators.scoring import score_with_trees
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.settings import load_trees, trees_from
@@ -69,7 +68,7 @@ class DailyErrors:
         return sum(missed for missed, _ in sums) / earned if earned else None
 
 
-class Reviewer:
+class DriftMonitor:
     """Holds successive reviews of the model in service on the same series."""
 
     def __init__(self, series: DataFrame, store: ModelStore, version: int, policy: DriftPolicy):
@@ -90,7 +89,7 @@ class Reviewer:
             return Review(day, self.version, live, usual, "steady")
 
         held_out = day - timedelta(self.policy.period // 2)
-        training = examples(unpack_days(self.series).where(F.col("report_date") < held_out))
+        training = examples(self.series).where(F.col("report_date") < held_out)
         model = fit_trees(training, training.count(), self.policy.settings)
         nodes = node_table(self.series.sparkSession, model)
         rival = DailyErrors(self.series, trees_from(nodes))

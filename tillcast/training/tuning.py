@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -51,8 +51,8 @@ def tune_trees(
     """Try every depth and tree count on the folds between consecutive `boundaries`.
 
     A shorter ensemble is the start of a longer one, so one fit per depth and fold serves all tree
-    counts. Boosting is a long chain of short jobs; all fits, the final ones included, run side by
-    side to keep the cores busy. `examples` is read often and should be checkpointed.
+    counts. Boosting is a long chain of short jobs, so the fits run side by side, along with the
+    final fit at the greatest depth, which would take longest to wait for if it is chosen.
     """
     spark = examples.sparkSession
     counts = examples.agg(*[F.count_if(F.col("report_date") < day) for day in boundaries]).first()
@@ -65,18 +65,19 @@ def tune_trees(
     if not folds:
         return Tuning(small_table(spark, [], REPORT_SCHEMA), None)
 
+    @cache
     def fit(depth: int, before: date) -> DataFrame:
         longest = replace(settings, max_depth=depth, n_trees=max(tree_counts))
         earlier = examples.where(F.col("report_date") < before)
         return node_table(spark, fit_trees(earlier, rows_before[before], longest))
 
-    fits = list(product(depths, [*[fold.start for fold in folds], boundaries[-1]]))
-    nodes = dict(zip(fits, side_by_side(spark, *[partial(fit, *each) for each in fits])))
+    fits = [(max(depths), boundaries[-1]), *product(depths, [fold.start for fold in folds])]
+    side_by_side(spark, *[partial(fit, *arguments) for arguments in fits])
 
     grid = list(product(sorted(depths), sorted(tree_counts)))
     naive_mae, mae = {}, {}
     for fold in folds:
-        trees = {depth: trees_from(nodes[depth, fold.start]) for depth in depths}
+        trees = {depth: trees_from(fit(depth, fold.start)) for depth in depths}
         outputs = [model_output(trees[depth].first(n_trees), "x") for depth, n_trees in grid]
         naive_mae[fold], *errors = _errors(examples.where(fold.validates()), outputs)
         mae[fold] = dict(zip(grid, errors))
@@ -96,7 +97,7 @@ def tune_trees(
         for (depth, n_trees), fold in product(grid, folds)
     ]
     best_depth, best_count = best
-    chosen = nodes[best_depth, boundaries[-1]].where(F.col("tree") < best_count)
+    chosen = fit(best_depth, boundaries[-1]).where(F.col("tree") < best_count)
     return Tuning(small_table(spark, report, REPORT_SCHEMA), chosen)
 
 
