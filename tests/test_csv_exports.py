@@ -73,7 +73,8 @@ def test_files_keep_their_line_order_across_splits(spark, tmp_path, empty_dir, o
         facts = ingest_revenue_csv(spark, empty_dir, output, csv_dir=str(exports))
     found = facts.orderBy("line_id").select("market_id", "revenue").collect()
     assert list(map(tuple, found)) == [(7, n) for n in range(30_001)]
-    assert spark.read.parquet(f"{output}/rejected_lines").count() == 1
+    [bad] = spark.read.parquet(f"{output}/ingested/part=quarantine").collect()
+    assert (bad.line_text, bad.reason) == ("made-up bad line", "field_count")
 
     quarantine = csv_quarantine(spark, empty_dir, csv_dir=str(exports)).drop("line_id")
     assert list(map(tuple, quarantine.collect())) == [

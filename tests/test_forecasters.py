@@ -1,5 +1,6 @@
 """Rolling up, cutting and forecasting small series whose answers can be worked out by hand."""
 
+import math
 import random
 from decimal import Decimal
 
@@ -38,6 +39,13 @@ def test_a_day_takes_the_first_flag_that_is_there(spark):
     assert found == [(1, day(0), Decimal(15), True), (1, day(1), Decimal(0), None)]
 
 
+def test_floating_point_revenue_is_summed_exactly_and_without_nan(spark):
+    rows = [(n, day(0), amount, True) for n, amount in enumerate([0.1, 0.2, math.nan])]
+    facts = spark.createDataFrame(rows, ["row_seq", "report_date", "revenue", "flag"])
+    assert roll_up_days(facts, keys=()).first().revenue == Decimal("0.3")
+    assert pack_series(facts, keys=()).first().days[0].revenue == Decimal("0.3")
+
+
 def test_types_are_routed_to_segments(spark, folder_with):
     rows = [fact(1, 0, 2 ** (code + 1), subscription_type=code) for code in range(-1, 10)]
     days = rollups.segment_rollup(spark, folder_with(offer_revenue=rows))
@@ -161,6 +169,8 @@ def test_an_own_function_gets_the_whole_history_in_order(spark, folder_with):
     assert [row.prediction for row in steps.orderBy("step").collect()] == [6, 1, 1, 98]
     with pytest.raises(PythonException, match="got 1 predictions for a horizon of 4"):
         forecasts.custom_forecaster(spark, folder, horizon=4, forecaster=lambda *_: [1]).collect()
+    with pytest.raises(PythonException, match="missing or not finite"):
+        forecasts.custom_forecaster(spark, folder, day(0), 1, lambda *_: [None]).collect()
 
 
 def test_an_own_forecaster_can_be_a_column_expression(spark, folder_with):

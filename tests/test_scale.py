@@ -61,6 +61,12 @@ def test_date_cuts_and_column_choices_reach_the_scan(spark, awkward_dir, capsys)
     assert "struct<row_seq:bigint,market_id:bigint,report_date:date,flag:boolean>" in plan
 
 
+@pytest.mark.parametrize("name", ["issued_forecast_accuracy", "lag_correlations", "scaler_drift"])
+def test_jobs_that_need_no_flag_do_not_read_it(spark, awkward_dir, capsys, name):
+    plan = plan_of(JOBS[name](spark, awkward_dir), capsys, "formatted")
+    assert "revenue:decimal" in plan and "flag:boolean" not in plan and "row_seq:" not in plan
+
+
 def test_movers_are_ranked_before_the_shuffle_too(spark, awkward_dir, capsys):
     assert "5, Partial" in plan_of(JOBS["top_forecast_movers"](spark, awkward_dir), capsys)
 

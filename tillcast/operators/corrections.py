@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.dedupe import latest_rows
 from tillcast.operators.rollup import pack_subsets
+from tillcast.operators.skew import narrowed
 from tillcast.rules import MARKET
 
 VALUES = ("market_id", "report_date", "subscription_type", "revenue", "flag")
@@ -58,7 +59,7 @@ def ledger_of(facts: DataFrame) -> DataFrame:
 
 def ledger_changes(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
     """The ledger rows to upsert: winning corrections newer than the one already applied."""
-    applied = ledger.selectExpr(
+    applied = narrowed(ledger, corrections, ["row_seq"]).selectExpr(
         "row_seq", "origin AS was", "changed_at AS applied_at", "correction_id AS applied_id"
     )
     candidates = winning_corrections(corrections).join(applied, "row_seq", "left")

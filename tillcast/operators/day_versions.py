@@ -26,13 +26,16 @@ def revise_versions(versions: DataFrame, new_facts: DataFrame) -> DataFrame:
     loaded = new_facts.withColumn("valid_from", utc_date("loaded_at"))
     increments = roll_up_days(loaded, ["market_id", "valid_from"], flag_seq=F.min(flag_order()))
     still_open = versions.where("valid_to IS NULL").drop("valid_to")
-    revised = still_open.join(increments, DAY, "left_semi").unionByName(increments)
-
+    chains = still_open.selectExpr("*", "false AS is_new").unionByName(
+        increments.selectExpr("*", "true AS is_new")
+    )
     by_load = Window.partitionBy(*DAY).orderBy("valid_from")
-    return revised.select(
+    revised = chains.select(
         *VERSION_KEY,
         F.lead("valid_from").over(by_load).alias("valid_to"),
         F.sum("revenue").over(by_load).cast(MONEY).alias("revenue"),
         F.min_by("flag", "flag_seq").over(by_load).alias("flag"),
         F.min("flag_seq").over(by_load).alias("flag_seq"),
+        "is_new",
     )
+    return revised.where("is_new OR valid_to IS NOT NULL").drop("is_new")

@@ -177,6 +177,8 @@ class FunctionForecaster(Forecaster):
             result = np.asarray(function(len(planned), days, planned == 1), float).ravel()
             if len(result) != len(planned):
                 raise ValueError(f"got {len(result)} predictions for a horizon of {len(planned)}")
+            if not np.isfinite(result).all():
+                raise ValueError("got a prediction that is missing or not finite")
             return result
 
         days = history()

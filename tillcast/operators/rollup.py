@@ -7,7 +7,7 @@ longer than the calendar, however large a share of the facts its key holds.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY, first_flag, flag_order, money_sum
@@ -22,7 +22,7 @@ def roll_up_days(facts: DataFrame, keys: Sequence[str] = MARKET, **extra: Column
     Undated rows are dropped and missing dates stay missing. Works on streams too.
     """
     measures = {"revenue": money_sum(), "flag": first_flag(), **extra}
-    dated = facts.where("report_date IS NOT NULL").groupBy(*keys, "report_date")
+    dated = _as_money(facts).where("report_date IS NOT NULL").groupBy(*keys, "report_date")
     return dated.agg(*[measure.alias(name) for name, measure in measures.items()])
 
 
@@ -40,17 +40,15 @@ def pack_subsets(
     counts = counts or {}
     marks = {f"in_{name}": F.lit(True) if test is None else test for name, test in subsets.items()}
     dates = (
-        facts.withColumns({**marks, "flag_order": flag_order()})
+        _as_money(facts)
+        .withColumns({**marks, "flag_order": flag_order()})
         .groupBy(*keys, "report_date")
         .agg(
             F.struct("report_date", *map(_day, subsets)).alias("date"),
             *[F.count_if(condition).alias(name) for name, condition in counts.items()],
         )
     )
-    if keys:
-        # Gathering cannot shrink the days, so they are shuffled as plain rows.
-        dates = dates.repartition(*keys)
-    series = dates.groupBy(*keys).agg(
+    series = _by_series(dates, keys).agg(
         F.sort_array(F.collect_list("date")).alias("dates"),
         *[F.sum(name).alias(name) for name in counts],
     )
@@ -81,8 +79,14 @@ def pack_segment_series(
 
 def pack_days(days: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     """One row per key with its `days`, from a table that has one row per day already."""
-    day = F.struct("report_date", "revenue", "flag")
-    return days.groupBy(*keys).agg(F.sort_array(F.collect_list(day)).alias("days"))
+    values = [name for name in days.columns if name not in (*keys, "report_date")]
+    gathered = F.sort_array(F.collect_list(F.struct("report_date", *values)))
+    return _by_series(days, keys).agg(gathered.alias("days"))
+
+
+def pack_revenue(facts: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """One row per key that has dated facts, with `days` without flags, which are then not read."""
+    return pack_days(roll_up_days(facts, keys).drop("flag"), keys)
 
 
 def fill_gaps(days: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
@@ -110,6 +114,18 @@ def fill_gaps(days: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     )
 
 
+def _as_money(facts: DataFrame) -> DataFrame:
+    """Floating-point revenue as decimals, so that sums are exact and NaN counts as missing."""
+    if dict(facts.dtypes)["revenue"] not in ("float", "double"):
+        return facts
+    return facts.withColumn("revenue", F.expr("CAST(nanvl(revenue, NULL) AS decimal(18,2))"))
+
+
+def _by_series(days: DataFrame, keys: Sequence[str]) -> GroupedData:
+    # Gathering cannot shrink the days, so they are shuffled as plain rows.
+    return (days.repartition(*keys) if keys else days).groupBy(*keys)
+
+
 def _segment_subsets(segments: SegmentMap) -> dict[str, Column]:
     return {f"segment_{at}": segments.holds(name) for at, name in enumerate(segments.names)}
 

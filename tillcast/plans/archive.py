@@ -14,7 +14,7 @@ from tillcast.functions.days import days_between
 from tillcast.operators.accuracy import pair_with_actuals, standing_runs
 from tillcast.operators.dedupe import latest_rows
 from tillcast.operators.quantiles import estimate_quantiles
-from tillcast.operators.rollup import pack_series
+from tillcast.operators.rollup import pack_revenue
 from tillcast.operators.runs import accepted, by_step
 from tillcast.rules import REPORTING_DAY, TOTAL, WEEK
 from tillcast.sources.settings import total_forecaster
@@ -134,4 +134,4 @@ def _runs_with_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's standing runs, each with its market's days. Runs are joined unexploded."""
     tables = Tables(spark, data_dir)
     runs = standing_runs(tables.read("issued_forecasts"))
-    return pack_series(tables.facts()).join(runs, "market_id")
+    return pack_revenue(tables.facts()).join(runs, "market_id")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.operators.skew import block_offsets
-from tillcast.sources.csv_exports import bad_lines, export_lines, good_lines, judge_lines
+from tillcast.sources.csv_exports import VALUES, export_lines, judge_lines
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
+from tillcast.sources.workspace import output_folder
 
 # Lines are numbered in blocks of 2 to this power consecutive ids, which bounds any task's share.
 LINE_BLOCK_BITS = 16
@@ -18,17 +18,14 @@ def ingest_revenue_csv(
 ) -> DataFrame:
     """Validate every exported line, and store the good ones typed and the bad ones as they are.
 
-    Lines come from the CSV files in `csv_dir`, or else from `revenue_csv_lines`. Writes
-    `revenue_facts`, which is returned, and `rejected_lines`. A rerun replaces both.
+    Lines come from the CSV files in `csv_dir`, or else from `revenue_csv_lines`. One pass writes
+    both parts of `ingested`: `part=facts`, which is returned, and `part=quarantine` with each
+    line's text and the reason. They are committed together, and a rerun replaces both.
     """
-    output = output_folder(spark, output_dir)
-    judged = checkpointed(_judged(export_lines(Tables(spark, data_dir), csv_dir)))
-    facts, _ = side_by_side(
-        spark,
-        lambda: replace_table(good_lines(judged), f"{output}/revenue_facts"),
-        lambda: replace_table(bad_lines(judged), f"{output}/rejected_lines"),
-    )
-    return facts
+    judged = _judged(export_lines(Tables(spark, data_dir), csv_dir)).where("NOT skipped")
+    parts = judged.drop("skipped").withColumn("part", F.expr("nvl2(reason, 'quarantine', 'facts')"))
+    stored = replace_table(parts, f"{output_folder(spark, output_dir)}/ingested", "part")
+    return stored.where("part = 'facts'").select("line_id", "market_id", *VALUES)
 
 
 def csv_quarantine(

@@ -53,10 +53,12 @@ def incremental_daily_rollup(
     table = KeyedTable(spark, path, VERSION_SCHEMA, VERSION_KEY)
 
     load_date = utc_date("loaded_at")
-    first, last = _unapplied(facts, table, through).agg(F.min(load_date), F.max(load_date)).first()
+    extent = F.min(load_date), F.max(load_date), F.min("report_date")
+    first, last, oldest_day = _unapplied(facts, table, through).agg(*extent).first()
     if first is not None:
         for end in sorted({first + (last - first) * run / n_runs for run in range(1, n_runs + 1)}):
-            versions = revise_versions(table.read(), _unapplied(facts, table, end))
+            in_reach = table.read().where(F.col("report_date") >= oldest_day)
+            versions = revise_versions(in_reach, _unapplied(facts, table, end))
             table.commit(versions, number=end.toordinal())
     return table.read().drop("flag_seq")
 

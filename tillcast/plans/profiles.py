@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_start
 from tillcast.operators.correlations import autocorrelations, type_correlations
 from tillcast.operators.quantiles import estimate_quantiles
-from tillcast.operators.rollup import pack_series, roll_up_days
+from tillcast.operators.rollup import pack_revenue, roll_up_days
 from tillcast.rules import CONTEXT_DAYS, REPORTING_DAY
 from tillcast.sources.settings import load_segments
 from tillcast.sources.sinks import replace_table
@@ -24,7 +24,7 @@ SKETCH_BITS = 14
 
 def lag_correlations(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Per market, how strongly the day's revenue follows each of its 30 lags."""
-    return autocorrelations(pack_series(Tables(spark, data_dir).facts(before=as_of)))
+    return autocorrelations(pack_revenue(Tables(spark, data_dir).facts(before=as_of)))
 
 
 def subscription_type_correlations(

@@ -15,7 +15,7 @@ from tillcast.functions.days import days_before
 from tillcast.operators import reports
 from tillcast.operators.accuracy import standing_runs
 from tillcast.operators.reports import NUMBERS, TEXTS
-from tillcast.operators.rollup import pack_series, pack_subsets
+from tillcast.operators.rollup import pack_revenue, pack_subsets
 from tillcast.operators.runs import accepted, cut_at, rejections, with_plan
 from tillcast.operators.skew import spread_join
 from tillcast.rules import COMPANY, MARKET, REPORT_HORIZON, REPORTING_DAY, WEEK
@@ -171,7 +171,7 @@ def render_issued_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the text of every past report from the archived forecasts, in every template."""
     tables = Tables(spark, data_dir)
     issued = standing_runs(tables.read("issued_forecasts"))
-    runs = issued.join(pack_series(tables.facts()), "market_id", "left")
+    runs = issued.join(pack_revenue(tables.facts()), "market_id", "left")
     figures = reports.add_figures(runs, days_before(F.col("days"), F.date_add("as_of", 1)))
     bodies = [
         F.struct(F.lit(name).alias("template_name"), reports.body(template.body))

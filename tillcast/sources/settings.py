@@ -1,5 +1,6 @@
 """Loading the small tables that do not grow with the facts: segments, models and templates."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.forecasters import SegmentedForecaster, TreeForecaster
 from tillcast.operators.segments import SegmentMap
 from tillcast.sources.tables import Tables, load_settings
+from tillcast.sources.workspace import side_by_side
 
 # Each of these tables is sent to every task, so its size is checked as it is loaded.
 MAX_TREE_NODES = 2_000_000
@@ -57,8 +59,11 @@ def scalers_from(scalers: DataFrame) -> dict[str, Scalers]:
 
 def segment_models_from(scalers: DataFrame, networks: DataFrame) -> dict[str, SegmentModel]:
     """Pair networks with scalers, refusing a segment that lacks either or whose sizes differ."""
-    scalers_of = scalers_from(scalers)
-    rows = load_settings(networks, "segment_networks", MAX_SEGMENTS).to_pylist()
+    scalers_of, rows = side_by_side(
+        networks.sparkSession,
+        lambda: scalers_from(scalers),
+        lambda: load_settings(networks, "segment_networks", MAX_SEGMENTS).to_pylist(),
+    )
     if unpaired := scalers_of.keys() ^ {row["segment"] for row in rows}:
         raise ValueError(f"segments without both a network and scalers: {sorted(unpaired)}")
     return {
@@ -74,7 +79,8 @@ def total_forecaster(tables: Tables) -> TreeForecaster:
 
 def segmented_forecaster(tables: Tables) -> SegmentedForecaster:
     """The forecaster that runs the stored networks. Every segment must have one."""
-    return SegmentedForecaster(load_segments(tables), load_segment_models(tables))
+    loads = partial(load_segments, tables), partial(load_segment_models, tables)
+    return SegmentedForecaster(*side_by_side(tables.spark, *loads))
 
 
 def load_templates(tables: Tables) -> dict[str, Template]:

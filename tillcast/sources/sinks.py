@@ -18,9 +18,9 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make `rows` the content of a table, and return the stored copy."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return _read(rows.sparkSession, path, rows.schema)
 
 

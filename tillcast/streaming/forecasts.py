@@ -10,7 +10,7 @@ from tillcast.functions.arrays import array_sum, last_n, last_of
 from tillcast.operators.dedupe import first_arrivals
 from tillcast.operators.reports import first_days
 from tillcast.operators.requests import answer_requests, judge_requests, with_defaults
-from tillcast.operators.rollup import roll_up_days
+from tillcast.operators.rollup import pack_days, roll_up_days
 from tillcast.rules import CONTEXT_DAYS, MARKET, OK, SEGMENTED, TOTAL
 from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.settings import segmented_forecaster, total_forecaster
@@ -94,10 +94,8 @@ def stream_forecast_requests(
 
 def _revised_contexts(stored: DataFrame, changed_days: DataFrame) -> DataFrame:
     """The latest 31 days of each market that has a changed day."""
-    day = F.struct("report_date", "revenue", "flag")
-    changes = changed_days.groupBy("market_id").agg(
-        last_n(F.sort_array(F.collect_list(day)), CONTEXT_DAYS).alias("changed")
-    )
+    changed = last_n("days", CONTEXT_DAYS).alias("changed")
+    changes = pack_days(changed_days).select("market_id", changed)
     unchanged = F.expr(
         "filter(coalesce(context, array()),"
         " day -> NOT array_contains(changed.report_date, day.report_date))"
