@@ -24,8 +24,9 @@ def failing(rows):
     return rows.withColumn("value", F.raise_error("the write fails").cast("bigint"))
 
 
-def test_upserts_and_deletes_add_up_across_compactions(spark, output):
-    table = KeyedTable(spark, output, SCHEMA, ["id"], max_changes=2)
+@pytest.mark.parametrize("rewrite_share, kinds", [(0, "wccwcc"), (1000, "wccmcm")])
+def test_upserts_and_deletes_add_up_across_compactions(spark, output, rewrite_share, kinds):
+    table = KeyedTable(spark, output, SCHEMA, ["id"], max_changes=2, rewrite_share=rewrite_share)
     steps = [{1: 1, 2: 2, 9: None}, {2: None, 3: 3}, {2: 20, 3: None}, {1: None}, {4: 4}, {}]
     expected, states = {}, []
     for changes in steps:
@@ -34,7 +35,7 @@ def test_upserts_and_deletes_add_up_across_compactions(spark, output):
         expected = {key: value for key, value in {**expected, **changes}.items() if value}
         assert content(table) == sorted(expected.items())
     assert [content(table, before=number) for number in range(len(steps))] == states
-    assert [v.number for v in table.versions.newest_first() if v.kind == "whole"] == [3, 0]
+    assert "".join(version.kind[0] for version in sorted(table.versions.newest_first())) == kinds
 
 
 def test_a_failed_or_repeated_commit_changes_nothing(spark, output):

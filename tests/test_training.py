@@ -14,6 +14,7 @@ from tests.support.made_up import day, fact, tree_rows
 from tillcast.plans import training
 from tillcast.plans.shared_sql import ACTUALS, AS_OF, DAYS, SEGMENT_DAYS, examples, total_runs
 from tillcast.sources.model_store import ModelStore
+from tillcast.sources.settings import scalers_from
 from tillcast.streaming.retraining import retrain_on_drift
 from tillcast.training.boosting import BoostingSettings
 from tillcast.training.drift import DriftPolicy
@@ -121,6 +122,16 @@ def test_a_fold_without_training_days_is_left_out(spark, folder_with):
     assert [(row.fold, row.train_rows, row.valid_rows) for row in report.collect()] == [(2, 14, 26)]
 
 
+def test_fitted_scalers_are_stored_in_the_layout_that_the_networks_load(spark, awkward_dir, output):
+    fitted = training.fit_scalers(spark, awkward_dir, output).collect()
+    for kind, rows in plain.grouped(fitted, "kind").items():
+        stored = scalers_from(spark.read.parquet(f"{output}/{kind}_scalers"))
+        for row in rows:
+            x_centre, x_scale, *target = stored[row.segment]
+            inputs = {f"x_{at}": [x_centre[at], x_scale[at]] for at in range(61)}
+            assert [row.centre, row.scale] == {**inputs, "y": target}[row.variable]
+
+
 def test_trained_networks_beat_the_mean_by_far(spark, sample_dir):
     found = plain.grouped(training.train_segment_networks(spark, sample_dir).collect(), "segment")
     expected = plain.grouped(sql_rows(f"FROM {SEGMENT_EXAMPLES}", sample_dir), "segment")

@@ -24,6 +24,12 @@ def days_before(days: Column, end: Column) -> Column:
     return F.slice(days, 1, count_before(days, end))
 
 
+def days_from(days: Column, start: Column, lead_in: int = 0) -> Column:
+    """The days from `start` on, preceded by up to `lead_in` earlier ones."""
+    skipped = F.greatest(count_before(days, start) - lead_in, F.lit(0))
+    return F.slice(days, skipped + 1, F.size(days))
+
+
 def days_between(days: Column, start: Column, end: Column) -> Column:
     """The days from `start` up to but not including `end`."""
     skipped = count_before(days, start)

@@ -43,7 +43,8 @@ def exact_quantiles(
         for name, q in levels.items()
     }
     holds_one = F.exists(F.array(*levels), lambda place: place.between(1, F.col("block_rows")))
-    wanted = block_offsets(blocks, groups).withColumns(places).where(holds_one)
+    # At most one block per group and level is wanted, and the groups are few.
+    wanted = F.broadcast(block_offsets(blocks, groups).withColumns(places).where(holds_one))
 
     place = F.row_number().over(Window.partitionBy(*groups, "block").orderBy(value))
     placed = blocks.join(wanted, [*groups, "block"]).withColumn("place", place)

@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.days import days_before
+from tillcast.functions.days import days_before, days_from
 from tillcast.models.networks import SegmentModel
 from tillcast.operators.lags import examples
 from tillcast.operators.rollup import pack_segment_series, pack_series
 from tillcast.operators.runs import accepted, at_step, by_step, cut_at, with_plan
 from tillcast.operators.scoring import model_output, score_with_networks
-from tillcast.rules import REPORT_HORIZON, REPORTING_DAY, check_horizon
+from tillcast.rules import LAGS, REPORT_HORIZON, REPORTING_DAY, check_horizon
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.settings import (
     load_segment_models,
@@ -162,10 +162,10 @@ def train_segment_networks(
         if not stored[segment].equals(SegmentModel(fitted_scalers[segment], network)):
             raise RuntimeError(f"the stored model of segment {segment!r} is not the fitted one")
 
+    later = series.withColumn("days", days_from(F.col("days"), F.lit(as_of), lead_in=LAGS))
     # There is one count per segment.
-    trained = series.join(F.broadcast(counts), "segment")
-    scored = score_with_networks(trained, stored, ["market_id", "train_rows"])
-    return scored.where(F.col("report_date") >= as_of).select(
+    trained = later.join(F.broadcast(counts), "segment")
+    return score_with_networks(trained, stored, ["market_id", "train_rows"]).select(
         "market_id", "segment", "report_date", "actual", "train_rows", "prediction"
     )
 

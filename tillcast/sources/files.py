@@ -25,6 +25,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The number of bytes stored under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it is there already."""
     file_system, location = _resolve(spark, path)

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.operators.dedupe import latest_rows
+from tillcast.sources import files
 from tillcast.sources.tables import small_table
 from tillcast.sources.versions import WHOLE, Versions
 
+# Besides a whole copy, a version can hold one commit's changes, or all changes since the copy.
 CHANGES = "changes"
+MERGED = "merged"
 
 
 class KeyedTable:
     """A table with one row per key, stored as a whole copy followed by sets of changes.
 
-    A commit writes only the changed rows, and a read lays them over the copy. After `max_changes`
-    such commits the next one writes a whole copy again. A commit is all or nothing and builds only
-    on lower-numbered ones, so repeating it under its own number is harmless. Keys are never null.
+    A commit writes only the changed rows, and a read lays them over the copy. Once there are
+    `max_changes` sets, the next commit merges them, or writes a new copy if they have outgrown
+    `rewrite_share` of the old one. A commit is all or nothing and builds only on lower-numbered
+    ones, so repeating it under its own number is harmless. Keys are never null.
     """
 
     def __init__(
@@ -28,12 +32,14 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         max_changes: int = 16,
+        rewrite_share: float = 0.25,
     ):
         self.spark = spark
         self.versions = Versions(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_changes = max_changes
+        self.rewrite_share = rewrite_share
 
     def last_commit(self) -> int | None:
         """The number of the latest commit, or None for a table that has none."""
@@ -43,16 +49,14 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that commit number `before` found."""
         whole, change_sets = self._layers(before)
-        if whole is None:
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(whole)
+        rows = self._copy(whole)
         if not change_sets:
             return rows
-        schema = StructType(list(self.schema)).add("_commit", "long").add("_removed", "boolean")
-        changes = self.spark.read.schema(schema).parquet(*change_sets)
+        changes = self._changes(change_sets)
+        untouched = rows.join(changes, self.keys, "left_anti")
         if len(change_sets) > 1:
             changes = latest_rows(changes, self.keys, ["_commit"])
-        return self._overlay(rows, changes)
+        return self._present(changes).unionByName(untouched)
 
     def commit(
         self, rows: DataFrame, number: int | None = None, removed: Column | None = None
@@ -65,24 +69,49 @@ class KeyedTable:
             (F.lit(False) if removed is None else removed.eqNullSafe(True)).alias("_removed"),
         )
         whole, change_sets = self._layers(number)
-        if whole is not None and len(change_sets) < self.max_changes:
-            kind, content = CHANGES, changes
-        else:
-            kind, content = WHOLE, self._overlay(self.read(number), changes)
+        kind = self._next_kind(whole, change_sets)
+        content = changes
+        if kind != CHANGES and whole is not None:
+            # `rows` may be a stateful micro-batch, which one plan must not read twice.
+            content = content.unionByName(self._changes(change_sets))
+            if kind == WHOLE:
+                copy = self._copy(whole).selectExpr("*", "-1L AS _commit", "false AS _removed")
+                content = content.unionByName(copy)
+            content = latest_rows(content, self.keys, ["_commit"])
+        if kind == WHOLE:
+            content = self._present(content)
         with self.versions.writing(number, kind) as folder:
             content.write.parquet(folder)
 
+    def _next_kind(self, whole: str | None, change_sets: list[str]) -> str:
+        if whole is None:
+            return WHOLE
+        if len(change_sets) < self.max_changes:
+            return CHANGES
+        changed = sum(files.size(self.spark, path) for path in change_sets)
+        return WHOLE if changed > self.rewrite_share * files.size(self.spark, whole) else MERGED
+
     def _layers(self, before: int | None) -> tuple[str | None, list[str]]:
-        """The path of the latest whole copy, and those of the changes made since."""
+        """The path of the latest whole copy, and those of the changes that apply to it."""
         change_sets = []
         for version in self.versions.newest_first(before):
             if version.kind == WHOLE:
                 return version.path, change_sets
             change_sets.append(version.path)
+            if version.kind == MERGED and (whole := self.versions.latest(version.number, WHOLE)):
+                return whole.path, change_sets
         if change_sets:
             raise FileNotFoundError(f"{self.versions.path} has changes but no whole copy")
         return None, []
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.keys, "left_anti")
-        return changes.where("NOT _removed").select(*self.schema.names).unionByName(untouched)
+    def _copy(self, whole: str | None) -> DataFrame:
+        if whole is None:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(whole)
+
+    def _changes(self, change_sets: list[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_commit", "long").add("_removed", "boolean")
+        return self.spark.read.schema(schema).parquet(*change_sets)
+
+    def _present(self, changes: DataFrame) -> DataFrame:
+        return changes.where("NOT _removed").select(*self.schema.names)

@@ -1,5 +1,6 @@
 """Numbered, immutable folders that become visible only once they are fully written."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tillcast.sources import files
 
+FOLDER_NAME = re.compile(r"(?P<number>\d{12})-(?P<kind>[a-z]+)-[0-9a-f]+")
 MARKER = "_COMPLETE"
 WHOLE = "whole"
 
@@ -31,18 +33,19 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def newest_first(self, before: int | None = None) -> Iterator[Version]:
+    def newest_first(self, before: int | None = None, kind: str | None = None) -> Iterator[Version]:
         """The complete versions numbered below `before`. Of repeated attempts, one counts."""
         for name in reversed(files.names_in(self.spark, self.path)):
-            label, _, rest = name.partition("-")
-            if not label.isdigit() or (before is not None and int(label) >= before):
+            if not (parts := FOLDER_NAME.fullmatch(name)):
                 continue
-            if files.exists(self.spark, f"{self.path}/{name}/{MARKER}"):
-                before = int(label)
-                yield Version(before, rest.partition("-")[0], f"{self.path}/{name}")
-
-    def latest(self, before: int | None = None) -> Version | None:
-        return next(self.newest_first(before), None)
+            version = Version(int(parts["number"]), parts["kind"], f"{self.path}/{name}")
+            is_wanted = (before is None or version.number < before) and kind in (None, version.kind)
+            if is_wanted and files.exists(self.spark, f"{version.path}/{MARKER}"):
+                before = version.number
+                yield version
+
+    def latest(self, before: int | None = None, kind: str | None = None) -> Version | None:
+        return next(self.newest_first(before, kind), None)
 
     def next_number(self) -> int:
         latest = self.latest()

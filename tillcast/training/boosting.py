@@ -30,13 +30,13 @@ SAVED_NODES = (
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Markets differ widely in size, so a few deep trees do better than many shallow ones."""
+    """The size of the ensemble. Training takes one pass over the examples per tree and level."""
 
     n_trees: int = 5
     max_depth: int = 7
-    max_bins: int = 32
+    max_bins: int = 64
     step_size: float = 0.3
-    min_leaf_rows: int = 10
+    min_leaf_rows: int = 20
     seed: int = 7
 
 

@@ -36,8 +36,8 @@ class NetworkSettings:
     units: tuple[int, ...] = (8,)
     passes: int = 3
     shard_examples: int = 50_000
-    batch_size: int = 128
-    min_steps: int = 400
+    batch_size: int = 256
+    min_steps: int = 200
     learning_rate: float = 0.01
     huber_width: float = 0.1
     seed: int = 7
@@ -109,7 +109,8 @@ def loss_gradient(
             ]
         )
         parts = [(into_gates.T @ inputs).ravel(), into_gates.sum(axis=0), *parts]
-        into_output = into_gates @ layer.w
+        if layer is not network.layers[0]:
+            into_output = into_gates @ layer.w
     return np.concatenate(parts)
 
 

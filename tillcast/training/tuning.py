@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
-from functools import cache, partial
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.scoring import model_output
 from tillcast.sources.settings import trees_from
 from tillcast.sources.tables import small_table
@@ -51,8 +52,7 @@ def tune_trees(
     """Try every depth and tree count on the folds between consecutive `boundaries`.
 
     A shorter ensemble is the start of a longer one, so one fit per depth and fold serves all tree
-    counts. Boosting is a long chain of short jobs, so the fits run side by side, along with the
-    final fit at the greatest depth, which would take longest to wait for if it is chosen.
+    counts. Boosting is a long chain of short jobs, so these fits run side by side.
     """
     spark = examples.sparkSession
     counts = examples.agg(*[F.count_if(F.col("report_date") < day) for day in boundaries]).first()
@@ -65,20 +65,21 @@ def tune_trees(
     if not folds:
         return Tuning(small_table(spark, [], REPORT_SCHEMA), None)
 
-    @cache
-    def fit(depth: int, before: date) -> DataFrame:
-        longest = replace(settings, max_depth=depth, n_trees=max(tree_counts))
+    def fit(before: date, depth: int, n_trees: int) -> DataFrame:
+        sized = replace(settings, max_depth=depth, n_trees=n_trees)
         earlier = examples.where(F.col("report_date") < before)
-        return node_table(spark, fit_trees(earlier, rows_before[before], longest))
+        return node_table(spark, fit_trees(earlier, rows_before[before], sized))
 
-    fits = [(max(depths), boundaries[-1]), *product(depths, [fold.start for fold in folds])]
-    side_by_side(spark, *[partial(fit, *arguments) for arguments in fits])
+    def longest(fold: Fold, depth: int) -> TreeEnsemble:
+        return trees_from(fit(fold.start, depth, max(tree_counts)))
+
+    trials = list(product(folds, depths))
+    trees = dict(zip(trials, side_by_side(spark, *[partial(longest, *trial) for trial in trials])))
 
     grid = list(product(sorted(depths), sorted(tree_counts)))
     naive_mae, mae = {}, {}
     for fold in folds:
-        trees = {depth: trees_from(fit(depth, fold.start)) for depth in depths}
-        outputs = [model_output(trees[depth].first(n_trees), "x") for depth, n_trees in grid]
+        outputs = [model_output(trees[fold, depth].first(n_trees), "x") for depth, n_trees in grid]
         naive_mae[fold], *errors = _errors(examples.where(fold.validates()), outputs)
         mae[fold] = dict(zip(grid, errors))
 
@@ -96,9 +97,7 @@ def tune_trees(
         }
         for (depth, n_trees), fold in product(grid, folds)
     ]
-    best_depth, best_count = best
-    chosen = fit(best_depth, boundaries[-1]).where(F.col("tree") < best_count)
-    return Tuning(small_table(spark, report, REPORT_SCHEMA), chosen)
+    return Tuning(small_table(spark, report, REPORT_SCHEMA), fit(boundaries[-1], *best))
 
 
 def _errors(examples: DataFrame, outputs: Sequence[Column]) -> Sequence[float]:
