@@ -20,7 +20,8 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make `rows` the content of a table, and return the stored copy."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(path, partitionBy=list(partition_by) or None)
     return _read(rows.sparkSession, path, rows.schema)
 
 

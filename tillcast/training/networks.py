@@ -129,7 +129,12 @@ def _deal(segment_series: DataFrame, n_shards: Mapping[str, int]) -> DataFrame:
     dealt = segment_series.where(F.size("days") > LAGS).select(
         "segment", shard.alias("shard"), "market_id", revenue.alias("revenue"), flags.alias("flags")
     )
-    return dealt.where("shard IS NOT NULL").repartition(sum(n_shards.values()), "segment", "shard")
+    # A task takes its shards one after another, so there need not be a partition for each.
+    spark = segment_series.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    enough = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    n_parts = min(sum(n_shards.values()), enough)
+    return dealt.where("shard IS NOT NULL").repartition(n_parts, "segment", "shard")
 
 
 def _train_one_pass(
