@@ -19,6 +19,7 @@ RULES = {
     "middle": lambda starts, ends: (starts + ends - 1) // 2,
 }
 
+SECTION_LENGTHS = "array<struct<name: string, length: bigint>>"
 SECTION_FIELDS = ("start", "end", "n_tokens", "n_crossing")
 SECTION = pa.struct([("name", pa.string()), *[(name, pa.int64()) for name in SECTION_FIELDS]])
 COUNTS = pa.struct([("n_tokens", pa.int64()), ("sections", pa.list_(SECTION))])
@@ -44,8 +45,9 @@ def count_tokens(
         raise ValueError(f"rule must be one of {sorted(RULES)}, not {rule!r}")
     encoder = shipped_encoder(docs.sparkSession, tokenizer_file)
     sections = line_sections(or_empty()) if sections is None else sections
-    typed = sections.cast("array<struct<name: string, length: bigint>>").alias("sections")
-    return with_fields(docs, per_text(lambda: partial(_attribute, encoder(), rule), COUNTS, typed))
+    divided = docs.withColumn("sections", sections.cast(SECTION_LENGTHS))
+    counts = per_text(lambda: partial(_attribute, encoder(), rule), COUNTS, F.col("sections"))
+    return with_fields(divided, counts)
 
 
 def count_field_tokens(
