@@ -3,7 +3,6 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -166,8 +165,7 @@ class LineIndex:
     def _totals(self, runs: list[Run]) -> DataFrame:
         if not runs:
             return small_table(self.spark, [], RUN_COLUMNS)
-        merged = reduce(DataFrame.union, map(self._read, runs))
-        return merged.groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
+        return self._read(runs).groupBy("line_hash").agg(F.sum("n_documents").alias("n_documents"))
 
     def _write(self, counts: DataFrame, level: int, first: int, last: int, buckets: int) -> Run:
         path = f"{self.path}/level{level}-batches{first}to{last}-buckets{buckets}-{uuid4().hex}"
@@ -177,12 +175,18 @@ class LineIndex:
         files.mark(self.spark, f"{path}/{MARKER}")
         return Run(level, first, last, buckets, path)
 
-    def _read(self, run: Run) -> DataFrame:
+    def _read(self, runs: list[Run]) -> DataFrame:
+        """The runs as one bucketed table, so that a task gets the same bucket of each.
+
+        A union of bucketed Parquet scans would not do: Spark 4.1 takes it for bucketed without
+        bringing the buckets together.
+        """
+        folders = ",".join(run.path.rpartition("/")[2] for run in runs)
         with self._table_name() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({RUN_COLUMNS}) USING parquet CLUSTERED BY (line_hash)"
-                f" SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION {{path}}",
-                path=run.path,
+                f" SORTED BY (line_hash) INTO {runs[0].buckets} BUCKETS LOCATION {{path}}",
+                path=f"{self.path}/{{{folders}}}",
             )
             return self.spark.table(name)
 
