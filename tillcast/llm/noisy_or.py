@@ -7,14 +7,16 @@ import numpy as np
 # The hazard of a document apart from its sentences, which absorbs labels that no term explains.
 LEAK = 1e-3
 
-START_BIAS = -8.0
+# The weight of terms at which a sentence is about as likely to offend as not.
+EVEN_ODDS = 6.0
+
 START_WEIGHT = 0.5
 STEP_SIZE = 0.25
 MOMENTUM, VARIANCE_DECAY = 0.9, 0.99
 
 
 class Bags(NamedTuple):
-    """Labelled documents as bags of sentences. Sentences without any term are only counted.
+    """Labelled documents as bags of those sentences that have a term.
 
     Occurrence i is of term `terms[i]` in sentence `sentences[i]`, and sentence s is in document
     `documents[s]`.
@@ -23,13 +25,15 @@ class Bags(NamedTuple):
     terms: np.ndarray
     sentences: np.ndarray
     documents: np.ndarray
-    plain_sentences: np.ndarray
     is_toxic: np.ndarray
 
 
-def hazard(logits: np.ndarray) -> np.ndarray:
-    """-log(1 - p) for probabilities with these logits. Hazards add up under a noisy-or."""
-    return np.logaddexp(0.0, logits)
+def hazard(evidence: np.ndarray) -> np.ndarray:
+    """-log(1 - p) for sentences whose terms weigh this much. Hazards add up under a noisy-or.
+
+    p is a logistic curve that starts from 0, so no number of harmless sentences makes a text toxic.
+    """
+    return np.logaddexp(0.0, evidence - EVEN_ODDS) - np.logaddexp(0.0, -EVEN_ODDS)
 
 
 def probability(hazards: np.ndarray) -> np.ndarray:
@@ -37,31 +41,26 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit(bags: Bags, n_terms: int, penalty: float, steps: int) -> tuple[np.ndarray, float]:
-    """The term weights and the bias of least log loss plus `penalty` times the summed weights.
+def fit(bags: Bags, n_terms: int, penalty: float, steps: int) -> np.ndarray:
+    """The term weights of least log loss plus `penalty` times their sum.
 
     Weights are never negative, so that harmless words cannot dilute an insult. The penalty hands
     the blame for a document to terms that also explain others. The descent is projected Adam.
     """
-    parameters = np.append(np.full(n_terms, START_WEIGHT), START_BIAS)
-    mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
+    weights, mean, variance = np.full(n_terms, START_WEIGHT), np.zeros(n_terms), np.zeros(n_terms)
     for step in range(1, steps + 1):
-        gradient = loss_gradient(bags, parameters[:-1], parameters[-1])
-        gradient[:-1] += penalty
+        gradient = loss_gradient(bags, weights) + penalty
         mean += (1 - MOMENTUM) * (gradient - mean)
         variance += (1 - VARIANCE_DECAY) * (gradient**2 - variance)
         spread = np.sqrt(variance / (1 - VARIANCE_DECAY**step)) + 1e-8
-        parameters -= STEP_SIZE * mean / (1 - MOMENTUM**step) / spread
-        np.maximum(parameters[:-1], 0.0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
-
-
-def loss_gradient(bags: Bags, weights: np.ndarray, bias: float) -> np.ndarray:
-    """The slope of the documents' summed log loss along each weight, and last along the bias."""
-    logits = bias + np.bincount(bags.sentences, weights[bags.terms], len(bags.documents))
-    own, plain = hazard(logits), hazard(bias)
-    total = LEAK + bags.plain_sentences * plain + np.bincount(bags.documents, own, len(bags.is_toxic))
-    by_hazard = 1 - bags.is_toxic / probability(total)
-    by_logit = by_hazard[bags.documents] * probability(own)
-    by_bias = by_logit.sum() + by_hazard @ bags.plain_sentences * probability(plain)
-    return np.append(np.bincount(bags.terms, by_logit[bags.sentences], len(weights)), by_bias)
+        weights = np.maximum(weights - STEP_SIZE * mean / (1 - MOMENTUM**step) / spread, 0.0)
+    return weights
+
+
+def loss_gradient(bags: Bags, weights: np.ndarray) -> np.ndarray:
+    """The slope of the documents' summed log loss along each weight."""
+    evidence = np.bincount(bags.sentences, weights[bags.terms], len(bags.documents))
+    totals = LEAK + np.bincount(bags.documents, hazard(evidence), len(bags.is_toxic))
+    by_hazard = 1 - bags.is_toxic / probability(totals)
+    by_evidence = by_hazard[bags.documents] / (1 + np.exp(EVEN_ODDS - evidence))
+    return np.bincount(bags.terms, by_evidence[bags.sentences], len(weights))

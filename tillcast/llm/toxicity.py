@@ -44,11 +44,10 @@ BAG = pa.struct([("n_sentences", pa.int64()), ("occurrences", pa.list_(OCCURRENC
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's logit is the bias plus the weights of its terms. Stems end in an asterisk."""
+    """The terms that count against a sentence, and their weights. Stems end in an asterisk."""
 
     terms: pa.Array
     weights: np.ndarray
-    bias: float
 
 
 def fit_toxicity(
@@ -80,8 +79,8 @@ def fit_toxicity(
         sample = store(sample.groupBy("text").agg(F.bool_or("is_toxic").alias("is_toxic")))
         terms = _candidate_terms(sample, max_terms, min_lift)
         bags = _collect_bags(sample, terms)
-    weights, bias = noisy_or.fit(bags, len(terms), penalty, steps)
-    return ToxicityModel(terms.filter(weights > 0), weights[weights > 0], bias)
+    weights = noisy_or.fit(bags, len(terms), penalty, steps)
+    return ToxicityModel(terms.filter(weights > 0), weights[weights > 0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -175,7 +174,6 @@ def _collect_bags(sample: DataFrame, terms: pa.Array) -> noisy_or.Bags:
         terms=term,
         sentences=owners(np.append(starts, len(term))),
         documents=document[starts],
-        plain_sentences=n_sentences - np.bincount(document[starts], minlength=len(rows)),
         is_toxic=rows["is_toxic"].to_numpy(),
     )
 
@@ -183,8 +181,7 @@ def _collect_bags(sample: DataFrame, terms: pa.Array) -> noisy_or.Bags:
 def _score(model: ToxicityModel, threshold: float, texts: pa.Array) -> pa.Array:
     sentences = Sentences(texts)
     sentence, term = sentences.occurrences(model.terms)
-    logits = model.bias + np.bincount(sentence, model.weights[term], sentences.first[-1])
-    hazards = noisy_or.hazard(logits)
+    hazards = noisy_or.hazard(np.bincount(sentence, model.weights[term], sentences.first[-1]))
     totals = noisy_or.LEAK + np.bincount(owners(sentences.first), hazards, len(texts))
     scores = noisy_or.probability(hazards)
     bad = np.flatnonzero(scores >= threshold)
