@@ -6,7 +6,9 @@ import re
 from datetime import date
 from decimal import Decimal
 
+from tests.support.compare import assert_same_rows
 from tests.support.made_up import day
+from tillcast.operators.rollup import roll_up_days
 from tillcast.plans.ingestion import csv_quarantine, ingest_revenue_csv
 from tillcast.plans.reports import daily_report_outbox
 from tillcast.sources.csv_exports import VALUES, judge_lines
@@ -104,7 +106,18 @@ def test_arriving_files_are_ingested_once(spark, tmp_path, empty_dir, output):
         days = stream_csv_ingest(spark, empty_dir, output, csv_dir=str(exports))
         return list(map(tuple, days.collect()))
 
-    first = [f"5,{day(0)},3,10,True", f",{day(0)},3,1,False", "made-up bad line"]
+    first = [f"9,{day(0)},3,10,True", f"2,{day(0)},3,1,False", "made-up bad line"]
     assert days_after("m7_2023-10.csv", *first) == [(7, day(0), 2, 11, True)]
-    assert days_after("m7_2023-09.csv", f"4,{day(0)},3,5,False") == [(7, day(0), 3, 16, False)]
+    assert days_after("m7_2023-09.csv", f"40,{day(0)},3,5,False") == [(7, day(0), 3, 16, False)]
     assert spark.read.parquet(f"{output}/live_export_days/quarantine").count() == 1
+
+
+def test_the_stream_orders_lines_as_the_batch_reader_does(spark, tmp_path, empty_dir):
+    rng = random.Random(6)
+    lengths = {"m7_a.csv": 40, "m7_b.csv": 60_000, "m7_c.csv": 40, "m8_a.csv": 40}
+    for name, n_lines in lengths.items():
+        lines = [f"{-n},{day(rng.randrange(9_000))},3,1,{rng.randrange(2)}" for n in range(n_lines)]
+        (tmp_path / name).write_text("\n".join(lines))
+    facts = ingest_revenue_csv(spark, empty_dir, csv_dir=str(tmp_path))
+    streamed = stream_csv_ingest(spark, empty_dir, csv_dir=str(tmp_path)).drop("n_lines")
+    assert_same_rows(streamed, roll_up_days(facts.withColumnRenamed("line_id", "row_seq")))

@@ -1,6 +1,7 @@
 """Figures and templates come out as Python's own formatting would write them."""
 
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ def test_two_decimals_round_the_exact_binary_value(spark):
     values = [0.125, 0.375, 1.005, 2.675, 1234.5, -0.001, -0.0, 0.005, 0.995, 1e15 + 0.125, -8e18]
     for digits in range(1, 22):
         values += [rng.randrange(-(10**digits), 10**digits, 5) / 1000 for _ in range(200)]
+    values += [rng.uniform(-1, 1) * 10.0**digits for digits in range(18, 309)]
+    values += [2.0**power * share for power in range(62, 1024, 31) for share in (1, 1 - 2**-53)]
+    values += [1e22, 1e23, sys.float_info.max]
     rows = spark.createDataFrame([(value,) for value in [*values, None]], "value double")
     for value, text in rows.select("value", two_decimals(F.col("value"))).collect():
         assert text == (None if value is None else f"{value:.2f}")

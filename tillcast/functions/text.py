@@ -6,6 +6,20 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The digits of a double beyond the range of a bigint, which is a whole number times a power of two.
+# The number is kept in 35 groups of nine digits. Each step doubles it up to 29 times and moves the
+# carries on by one group; the steps left over after the last doubling settle all carries.
+ALL_DIGITS = """value -> aggregate(
+    transform(
+        sequence(0, 70),
+        step -> shiftleft(1L, least(greatest(int(log2(value)) - 55 - 29 * step, 0), 29))),
+    array(bigint(value / pow(2, int(log2(value)) - 55))) || array_repeat(0L, 34),
+    (groups, factor) -> transform(
+        groups,
+        (own, at) -> (own % 1000000000 + coalesce(get(groups, at - 1) div 1000000000, 0)) * factor),
+    groups -> trim(LEADING '0' FROM
+        concat_ws('', transform(reverse(groups), own -> lpad(string(own), 9, '0')))))"""
+
 
 def _format_number(value: Column) -> Column:
     # Unlike round() and format_string(), this rounds the binary value and not its shortest text.
@@ -17,8 +31,13 @@ def two_decimals(value: Column) -> Column:
     # format_number stops after 17 digits, so a large value's whole part is written separately.
     whole = value.try_cast("bigint")
     exact = whole.cast("decimal(21,2)") + _format_number(value - whole).cast("decimal(3,2)")
-    is_large = F.abs(value).between(1e12, 9e18)
-    return F.when(is_large, exact.cast("string")).otherwise(_format_number(value))
+    size = F.abs(value)
+    digits = F.call_function("transform", F.array(size), F.expr(ALL_DIGITS))[0]
+    return (
+        F.when((size < 1e12) | (size >= float("inf")), _format_number(value))
+        .when(size <= 9e18, exact.cast("string"))
+        .when(size > 9e18, F.concat(F.when(value < 0, "-").otherwise(""), digits, F.lit(".00")))
+    )
 
 
 def fill_template(template: str, values: Mapping[str, Column]) -> Column:

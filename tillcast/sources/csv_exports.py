@@ -1,7 +1,10 @@
 """CSV input: the markets' exports, with the verdict on each line, and the mailing sheet."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,15 +95,21 @@ def stream_export_lines(
 ) -> DataFrame:
     """The lines of the CSV files arriving in `csv_dir`, or without one, in `revenue_csv_lines`.
 
-    A stream cannot number lines across batches, so a file's lines are ordered by their own leading
-    row index. Lines without one come last.
+    `row_seq` gives the order of a market's lines. A stream cannot number them across files, so for
+    files it is the file's name with a `line_id` that rises within the file.
     """
     if csv_dir is None:
-        return tables.stream("revenue_csv_lines", files_per_batch)
+        lines = tables.stream("revenue_csv_lines", files_per_batch)
+        return lines.withColumn("row_seq", F.col("line_id"))
     reader = arriving_files(tables.spark, files_per_batch)
-    lines = reader.text(csv_dir, pathGlobFilter=EXPORT_FILES).select("_metadata.file_name", "value")
-    row_index = F.substring_index("value", ",", 1).try_cast("bigint")
-    return _as_lines(lines, F.coalesce(row_index, F.lit(2**63 - 1)))
+    texts = reader.text(csv_dir, pathGlobFilter=EXPORT_FILES).select(
+        F.col("_metadata.file_block_start").alias("place"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        "_metadata.file_name",
+        "value",
+    )
+    lines = _as_lines(texts.mapInArrow(_counted_on, texts.schema), F.col("place"))
+    return lines.withColumn("row_seq", F.struct("file_name", "line_id"))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -126,7 +135,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def good_lines(judged: DataFrame) -> DataFrame:
     """The typed rows of the lines that are neither skipped nor bad."""
-    return judged.where("NOT skipped AND reason IS NULL").select("line_id", "market_id", *VALUES)
+    return judged.where("NOT skipped AND reason IS NULL")
 
 
 def bad_lines(judged: DataFrame) -> DataFrame:
@@ -135,6 +144,18 @@ def bad_lines(judged: DataFrame) -> DataFrame:
     return bad.select("line_id", "market_id", "file_name", "line_text", "reason")
 
 
+def _counted_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each `place`, the byte at which a block of a file starts, the line's number in it."""
+    last_block, lines_read = None, 0
+    for batch in filter(len, batches):
+        blocks, rows = batch["block"].to_numpy(), np.arange(len(batch))
+        starts = np.where(np.append(True, blocks[1:] != blocks[:-1]), rows, -lines_read)
+        starts[0] = -lines_read if blocks[0] == last_block else 0
+        numbers = rows - np.maximum.accumulate(starts) + 1
+        last_block, lines_read = blocks[-1], numbers[-1]
+        yield batch.set_column(0, "place", pa.array(batch["place"].to_numpy() + numbers))
+
+
 def _as_lines(texts: DataFrame, line_id: Column) -> DataFrame:
     market = F.regexp_extract("file_name", MARKET_IN_NAME, 1).try_cast("bigint")
     return texts.select(

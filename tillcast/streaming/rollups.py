@@ -63,9 +63,8 @@ def stream_csv_ingest(
     quarantine = bad_lines(judged).writeStream.format("parquet").options(
         path=f"{folder}/quarantine", checkpointLocation=f"{folder}/quarantine_checkpoint"
     )
-    facts = good_lines(judged).withColumnRenamed("line_id", "row_seq")
-    days = roll_up_days(facts, n_lines=F.count("*")).select(*DAY, "n_lines", "revenue", "flag")
-    return keep_current(days, folder, DAY, quarantine)
+    days = roll_up_days(good_lines(judged), n_lines=F.count("*"))
+    return keep_current(days.select(*DAY, "n_lines", "revenue", "flag"), folder, DAY, quarantine)
 
 
 def stream_load_monitor(
