@@ -13,9 +13,9 @@ def standing_runs(issued: DataFrame) -> DataFrame:
     return latest.withColumn("predictions", F.transform("predictions", finite_or_null))
 
 
-def pair_with_actuals(runs: DataFrame, days: Column | str = "upcoming") -> DataFrame:
-    """One row per prediction whose date is among the run's `days`, with that day's `actual`."""
-    pairs = runs.withColumn("day", F.explode(days))
+def pair_with_actuals(runs: DataFrame) -> DataFrame:
+    """One row per prediction whose date is among the run's `upcoming` days, with its `actual`."""
+    pairs = runs.withColumn("day", F.explode("upcoming"))
     ahead = F.datediff("day.report_date", "as_of")
     paired = {
         "step": ahead + 1,

@@ -21,6 +21,13 @@ def distinct_facts(facts: DataFrame, *columns: str) -> DataFrame:
     return facts.select("row_seq", *columns).dropDuplicates(["row_seq"])
 
 
+def of_touched_markets(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """All facts of the markets that corrections take rows from or bring rows to, and few others."""
+    sources = narrowed(facts, corrections, ["row_seq"]).select(*MARKET)
+    targets = corrections.where("NOT is_delete").select(*MARKET)
+    return narrowed(facts, sources.union(targets), MARKET)
+
+
 def before_and_after(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per market, its `old_days` and `new_days`, and how many `touches` corrections make on it.
 

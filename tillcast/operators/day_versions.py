@@ -1,11 +1,14 @@
 """Days as they were known on each load date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY, flag_order
 from tillcast.functions.dates import utc_date
 from tillcast.operators.rollup import roll_up_days
+from tillcast.operators.skew import narrowed
 
 DAY = ["market_id", "report_date"]
 VERSION_KEY = [*DAY, "valid_from"]
@@ -17,17 +20,22 @@ VERSION_SCHEMA = (
 )
 
 
-def revise_versions(versions: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """The versions to upsert for facts loaded after all that `versions` covers.
+def daily_loads(facts: DataFrame) -> DataFrame:
+    """What each load date, as `valid_from`, added to each day."""
+    loaded = facts.withColumn("valid_from", utc_date("loaded_at"))
+    return roll_up_days(loaded, ["market_id", "valid_from"], flag_seq=F.min(flag_order()))
+
+
+def revise_versions(versions: DataFrame, loads: DataFrame, since: date) -> DataFrame:
+    """The versions to upsert for `daily_loads` that cover everything loaded from `since` on.
 
-    These are one new version per day and load date, and the versions that they close. An open
-    version sums up all earlier loads, so earlier facts are not read again.
+    These are one version per day and load date, and the versions that they close. The version that
+    stood before `since` sums up all earlier loads, so earlier facts are not read again.
     """
-    loaded = new_facts.withColumn("valid_from", utc_date("loaded_at"))
-    increments = roll_up_days(loaded, ["market_id", "valid_from"], flag_seq=F.min(flag_order()))
-    still_open = versions.where("valid_to IS NULL").drop("valid_to")
-    chains = still_open.selectExpr("*", "false AS is_new").unionByName(
-        increments.selectExpr("*", "true AS is_new")
+    stood = (F.col("valid_from") < since) & ~(F.col("valid_to") < since).eqNullSafe(True)
+    standing = narrowed(versions.where(stood), loads, DAY).drop("valid_to")
+    chains = standing.selectExpr("*", "false AS is_new").unionByName(
+        loads.selectExpr("*", "true AS is_new")
     )
     by_load = Window.partitionBy(*DAY).orderBy("valid_from")
     revised = chains.select(

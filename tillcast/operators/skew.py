@@ -15,16 +15,17 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 
 def narrowed(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], cells: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
-    """The rows with a `wanted` key if those keys are few enough to broadcast, or else all rows.
+    """All the rows with a `wanted` key, and few others, found without shuffling them.
 
-    This only saves work ahead of an aggregate and a join that give the same result either way.
-    Shuffling raw rows to narrow them would send a hot key's rows to one task.
+    Keys are hashed into `cells`, and only the wanted cells are broadcast, so the plan is the same
+    for any number of keys and merely lets more rows through as they grow. This only saves work
+    ahead of an aggregate or a join that gives the same result either way.
     """
-    if wanted.count() > max_keys:
-        return rows
-    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    cell = F.pmod(F.xxhash64(*keys), F.lit(cells))
+    wanted_cells = wanted.select(cell.alias("_wanted_cell")).distinct()
+    return rows.join(F.broadcast(wanted_cells), cell == F.col("_wanted_cell"), "left_semi")
 
 
 def spread_join(
@@ -35,9 +36,9 @@ def spread_join(
     how: str = "inner",
     rows_per_share: int = ROWS_PER_SHARE,
 ) -> DataFrame:
-    """Join `many` (inner or left) to a table with one row per key, salting only the hot keys.
+    """Join `many` (inner or left) to a table with few rows per key, salting only the hot keys.
 
-    A hot key's rows are dealt into shares by `spread_by`, and its partner is copied once per
+    A hot key's rows are dealt into shares by `spread_by`, and its partners are copied once per
     share. The broadcast list of hot keys is bounded; any key beyond it is simply joined unsalted.
     """
     hot = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import error_measures, money_sum
-from tillcast.functions.days import days_between
+from tillcast.functions.days import count_before, days_between
 from tillcast.operators.accuracy import pair_with_actuals, standing_runs
 from tillcast.operators.dedupe import latest_rows
 from tillcast.operators.quantiles import estimate_quantiles
@@ -22,7 +22,8 @@ from tillcast.sources.sinks import DayTable
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import output_folder
 
-ARCHIVE_COLUMNS = ("market_id", "as_of", "model_name", "predictions")
+RUN = ("market_id", "as_of")
+PRECEDENCE = ("is_published", "issued_at", "run_id")
 ERROR_LEVELS = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -31,21 +32,25 @@ def publish_forecasts(
 ) -> DataFrame:
     """Upsert today's tree forecasts into `forecast_archive`, and return all its predictions.
 
-    Dates that the archive lacks are first taken over from `issued_forecasts`. Publishing then
-    rewrites only `as_of`, where a new run replaces its market's earlier one whole.
+    A published run replaces its market's earlier one whole, and no issued run ever replaces it.
+    Besides `as_of`, only the dates are rewritten for which `issued_forecasts` has a newer run.
     """
     tables = Tables(spark, data_dir)
     archive = DayTable(spark, f"{output_folder(spark, output_dir)}/forecast_archive")
-    unarchived = tables.read("issued_forecasts").where(~F.col("as_of").isin(archive.days()))
-    taken_over = standing_runs(unarchived).select(*ARCHIVE_COLUMNS)
-    stored = archive.replace(taken_over.hint("rebalance", "as_of"))
+    issued = tables.read("issued_forecasts").withColumn("is_published", F.lit(False))
+    stored = issued.limit(0)
+    if archive.days():
+        stored = archive.read(issued.schema)
+        is_due = F.col("as_of").isin(as_of, *_dates_with_news(issued, stored))
+        issued, stored = issued.where(is_due), stored.where(is_due)
 
     forecaster = total_forecaster(tables)
-    runs = forecaster.forecast(accepted(forecaster.prepare(tables.facts(), as_of)))
-    fresh = runs.withColumn("model_name", F.lit(TOTAL)).selectExpr(*ARCHIVE_COLUMNS, "1 AS rank")
-    earlier = stored.where(F.col("as_of") == as_of).selectExpr(*ARCHIVE_COLUMNS, "0 AS rank")
-    merged = latest_rows(fresh.unionByName(earlier), ["market_id", "as_of"], ["rank"])
-    return by_step(archive.replace(merged.select(*ARCHIVE_COLUMNS))).select(
+    fresh = forecaster.forecast(accepted(forecaster.prepare(tables.facts(), as_of))).selectExpr(
+        *RUN, f"'{TOTAL}' AS model_name", "predictions", "true AS is_published", "true AS is_fresh"
+    )
+    rivals = standing_runs(issued).unionByName(stored).unionByName(fresh, allowMissingColumns=True)
+    merged = latest_rows(rivals, RUN, ["is_fresh", *PRECEDENCE]).drop("is_fresh")
+    return by_step(archive.replace(merged.hint("rebalance", "as_of"))).select(
         "market_id", "as_of", "step", "forecast_date", "model_name", "prediction"
     )
 
@@ -67,7 +72,7 @@ def issued_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("sum(abs(naive - double(actual)))"),
     )
     return (
-        pair_with_actuals(runs, "days")
+        pair_with_actuals(runs)
         .withColumn("naive", naive)
         .groupBy("market_id", "model_name")
         .agg(*error_measures("pairs", "bias", "mae"), error_ratio.alias("error_ratio"))
@@ -76,7 +81,7 @@ def issued_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the tail of the archived forecasts' relative error, by model and step."""
-    pairs = pair_with_actuals(_runs_with_days(spark, data_dir), "days").where("actual != 0")
+    pairs = pair_with_actuals(_runs_with_days(spark, data_dir)).where("actual != 0")
     errors = pairs.selectExpr(
         "model_name", "step", "abs(prediction - double(actual)) / abs(double(actual)) AS error"
     )
@@ -109,7 +114,7 @@ def revenue_shortfall_episodes(
 ) -> DataFrame:
     """Runs of consecutive dates on which a market earned under `threshold` of the last forecast."""
     short_dates = (
-        pair_with_actuals(_runs_with_days(spark, data_dir), "days")
+        pair_with_actuals(_runs_with_days(spark, data_dir))
         .groupBy("market_id", "forecast_date", "actual")
         .agg(F.max_by("prediction", "as_of").alias("expected"))
         .where((F.col("expected") > 0) & (F.col("actual") < threshold * F.col("expected")))
@@ -130,8 +135,19 @@ def revenue_shortfall_episodes(
     return episodes.drop("episode").selectExpr("*", "expected - double(actual) AS shortfall")
 
 
+def _dates_with_news(issued: DataFrame, stored: DataFrame) -> list[date]:
+    """The dates on which an issued run beats its market's stored one. No prediction is read."""
+    precedence = F.struct(*PRECEDENCE)
+    offered = issued.groupBy(*RUN).agg(F.max(precedence).alias("offered"))
+    both = offered.join(stored.select(*RUN, precedence.alias("held")), list(RUN), "left")
+    dates = both.where("held IS NULL OR offered > held").select("as_of").distinct()
+    return [row.as_of for row in dates.collect()]
+
+
 def _runs_with_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's standing runs, each with its market's days. Runs are joined unexploded."""
+    """The archive's standing runs, with their market's `days` and the `upcoming` ones in reach."""
     tables = Tables(spark, data_dir)
     runs = standing_runs(tables.read("issued_forecasts"))
-    return pack_revenue(tables.facts()).join(runs, "market_id")
+    first = count_before(F.col("days"), F.col("as_of")) + 1
+    upcoming = F.slice("days", first, F.greatest(F.size("predictions"), F.lit(0)))
+    return pack_revenue(tables.facts()).join(runs, "market_id").withColumn("upcoming", upcoming)

@@ -5,32 +5,45 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import utc_date, utc_instant
+from tillcast.functions.dates import utc_instant
 from tillcast.operators import corrections
-from tillcast.operators.day_versions import VERSION_KEY, VERSION_SCHEMA, revise_versions
+from tillcast.operators.day_versions import (
+    DAY,
+    VERSION_KEY,
+    VERSION_SCHEMA,
+    daily_loads,
+    revise_versions,
+)
 from tillcast.operators.runs import by_step, cut_at, with_plan
+from tillcast.operators.skew import narrowed
 from tillcast.rules import MARKET, REPORT_HORIZON, REPORTING_DAY
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import Division, KeyedTable
 from tillcast.sources.settings import total_forecaster
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed, output_folder
 
+# A commit's number is its last finished load date times this, plus a count of the commits since.
+COMMITS_PER_DATE = 100_000
+
 
 def merge_revenue_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge corrections into the stored `fact_ledger`, and return its rows that are not deleted.
 
-    The first run loads each source row once. Every run then writes only the rows whose correction
-    is newer than the one applied, so repeats, order and the division into runs do not matter.
+    The first run loads each source row once. Every run then reads only the buckets that have a
+    correction, and writes only the rows whose correction is newer than the one applied, so repeats,
+    order and the division into runs do not matter.
     """
     tables = Tables(spark, data_dir)
     initial = corrections.ledger_of(tables.facts())
     path = f"{output_folder(spark, output_dir)}/fact_ledger"
-    ledger = KeyedTable(spark, path, initial.schema, ["row_seq"])
+    by_row = Division("row_seq", tables.size("offer_revenue"))
+    ledger = KeyedTable(spark, path, initial.schema, ["row_seq"], division=by_row)
     if ledger.last_commit() is None:
         ledger.commit(initial)
-    ledger.commit(corrections.ledger_changes(ledger.read(), tables.read("revenue_corrections")))
+    issued = tables.read("revenue_corrections")
+    ledger.commit(corrections.ledger_changes(ledger.read(near=issued), issued))
     return ledger.read().where("NOT is_delete").drop("correction_id", "is_delete")
 
 
@@ -44,22 +57,28 @@ def incremental_daily_rollup(
     """Bring the versioned daily table `day_versions` up to the load date `through`, and return it.
 
     A late row closes its day's current version and adds a new one, so earlier values stay known.
-    Load dates not yet applied are taken in `n_runs` commits. A commit is numbered by its last load
-    date, so data and progress are stored in one step. A load date is applied only once: `through`
-    must have finished loading, and it defaults to the latest in the facts.
+    Load dates not yet finished are taken in `n_runs` commits, which read only the stored dates that
+    they revise. A commit's number names the last finished load date, so data and progress are
+    stored in one step. `through` must have finished loading. Without it, the newest load date is
+    taken as still open: its versions are stored, and the next run makes them again.
     """
-    facts = Tables(spark, data_dir).facts()
+    tables = Tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/day_versions"
-    table = KeyedTable(spark, path, VERSION_SCHEMA, VERSION_KEY)
-
-    load_date = utc_date("loaded_at")
-    extent = F.min(load_date), F.max(load_date), F.min("report_date")
-    first, last, oldest_day = _unapplied(facts, table, through).agg(*extent).first()
-    if first is not None:
-        for end in sorted({first + (last - first) * run / n_runs for run in range(1, n_runs + 1)}):
-            in_reach = table.read().where(F.col("report_date") >= oldest_day)
-            versions = revise_versions(in_reach, _unapplied(facts, table, end))
-            table.commit(versions, number=end.toordinal())
+    by_date = Division("report_date", tables.size("offer_revenue"))
+    table = KeyedTable(spark, path, VERSION_SCHEMA, VERSION_KEY, division=by_date)
+
+    pending = checkpointed(daily_loads(_unfinished(tables.facts(), table, through)))
+    first, last = pending.agg(F.min("valid_from"), F.max("valid_from")).first()
+    ends = {first + (last - first) * run / n_runs for run in range(1, n_runs + 1) if first}
+    for end in sorted(ends):
+        loads = pending.where(F.col("valid_from").between(first, end))
+        stored = table.read(near=loads)
+        revised = revise_versions(stored, loads, first)
+        finished = end - timedelta(1) if end == last and through is None else end
+        number, following = finished.toordinal() * COMMITS_PER_DATE, table.versions.next_number()
+        if number >= following or not revised.exceptAll(narrowed(stored, loads, DAY)).isEmpty():
+            table.commit(revised, max(number, following))
+        first = end + timedelta(1)
     return table.read().drop("flag_seq")
 
 
@@ -68,41 +87,46 @@ def reforecast_after_corrections(
 ) -> DataFrame:
     """Redo the forecasts of the markets that corrections touch, and list the steps that change.
 
-    `current_forecasts` starts as the forecasts of the uncorrected facts, each source row counted
-    once. Touched markets' rows are replaced, or removed if the market is now rejected. The other
-    markets are not forecast again.
+    Both sides come from the facts as they are now, each source row counted once.
+    `current_forecasts` starts as every market's uncorrected forecast. Touched markets' rows are
+    replaced, or removed if the market is now rejected. Later runs roll up no other market.
     """
     tables = Tables(spark, data_dir)
     forecaster = total_forecaster(tables)
     path = f"{output_folder(spark, output_dir)}/current_forecasts/{as_of}"
     stored = KeyedTable(spark, path, "market_id bigint, predictions array<double>", MARKET)
-    series = corrections.before_and_after(tables.facts(), tables.read("revenue_corrections"))
-
-    def store(markets: DataFrame, days: str) -> None:
-        runs = cut_at(markets.select("market_id", F.col(days).alias("days")), as_of)
-        runs = forecaster.forecast(forecaster.judge(with_plan(runs, REPORT_HORIZON)))
-        stored.commit(runs, removed=F.isnull("predictions"))
-
-    if stored.last_commit() is None:
-        series = checkpointed(series)
-        store(series, "old_days")
-    store(series.where("touches > 0"), "new_days")
+    is_first_run = stored.last_commit() is None
+
+    facts, issued = tables.facts(), tables.read("revenue_corrections")
+    facts = facts if is_first_run else corrections.of_touched_markets(facts, issued)
+    both = corrections.before_and_after(facts, issued)
+    both = both.withColumn("new_days", F.expr("IF(touches > 0, new_days, array())"))
+    for side in ("old", "new"):
+        series = both.withColumn("days", F.col(f"{side}_days"))
+        runs = with_plan(cut_at(series, as_of), REPORT_HORIZON)
+        runs = forecaster.forecast(forecaster.judge(runs))
+        both = runs.select(*both.columns, F.col("predictions").alias(side)).drop(f"{side}_days")
+    both = checkpointed(both)
+
+    touched = both.where("touches > 0")
+    if is_first_run:
+        stored.commit(both.withColumn("predictions", F.col("old")), removed=F.isnull("old"))
+    stored.commit(touched.withColumn("predictions", F.col("new")), removed=F.isnull("new"))
 
-    old = stored.read(before=1).withColumnRenamed("predictions", "old")
-    new = stored.read().withColumnRenamed("predictions", "new")
-    both = old.join(new, "market_id", "full").withColumn("as_of", F.lit(as_of))
     pairs = F.expr(
         "zip_with(coalesce(old, array()), coalesce(new, array()),"
         " (old_prediction, new_prediction) -> struct(old_prediction, new_prediction))"
     )
-    steps = by_step(both, pairs, "pair").select("market_id", "step", "forecast_date", "pair.*")
+    steps = by_step(touched.withColumn("as_of", F.lit(as_of)), pairs, "pair")
+    steps = steps.select("market_id", "step", "forecast_date", "pair.*")
     return steps.where("NOT old_prediction <=> new_prediction")
 
 
-def _unapplied(facts: DataFrame, table: KeyedTable, through: date | None) -> DataFrame:
-    """The facts loaded after the table's last commit, as a filter that reaches the scan."""
-    if (applied := table.last_commit()) is not None:
-        facts = facts.where(F.col("loaded_at") >= utc_instant(date.fromordinal(applied + 1)))
+def _unfinished(facts: DataFrame, table: KeyedTable, through: date | None) -> DataFrame:
+    """The facts loaded after the last finished load date, as a filter that reaches the scan."""
+    if (commit := table.last_commit()) is not None:
+        first_open = date.fromordinal(commit // COMMITS_PER_DATE + 1)
+        facts = facts.where(F.col("loaded_at") >= utc_instant(first_open))
     if through is not None:
         facts = facts.where(F.col("loaded_at") < utc_instant(through + timedelta(1)))
     return facts

@@ -1,6 +1,8 @@
 """Upserts and deletes over plain Parquet, at a cost that follows the size of the change."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,21 @@ from tillcast.sources.versions import WHOLE, Versions
 CHANGES = "changes"
 MERGED = "merged"
 
+# A divided table has a bucket for about this many bytes, within these bounds.
+BUCKET_BYTES = 64 << 20
+MIN_BUCKETS = 8
+MAX_BUCKETS = 65_536
+
+BUCKET = "_bucket"
+BUCKET_COUNT = "_BUCKETS-"
+
+
+class Division(NamedTuple):
+    """The key column by whose hash a table is divided, and the size that it is expected to have."""
+
+    column: str
+    expected_bytes: int = 0
+
 
 class KeyedTable:
     """A table with one row per key, stored as a whole copy followed by sets of changes.
@@ -23,6 +40,9 @@ class KeyedTable:
     `max_changes` sets, the next commit merges them, or writes a new copy if they have outgrown
     `rewrite_share` of the old one. A commit is all or nothing and builds only on lower-numbered
     ones, so repeating it under its own number is harmless. Keys are never null.
+
+    With a `division`, every version has a folder per bucket, and a read can leave out the buckets
+    that it does not need. The first commit fixes their number.
     """
 
     def __init__(
@@ -33,6 +53,7 @@ class KeyedTable:
         keys: Sequence[str],
         max_changes: int = 16,
         rewrite_share: float = 0.25,
+        division: Division | None = None,
     ):
         self.spark = spark
         self.versions = Versions(spark, path)
@@ -40,23 +61,33 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_changes = max_changes
         self.rewrite_share = rewrite_share
+        self.division = division
 
     def last_commit(self) -> int | None:
         """The number of the latest commit, or None for a table that has none."""
         latest = self.versions.latest()
         return None if latest is None else latest.number
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that commit number `before` found."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that commit number `before` found.
+
+        Of a divided table, only the buckets that the rows of `near` belong to are read.
+        """
+        buckets = None
+        if self.division and near is not None:
+            buckets = {bucket for (bucket,) in near.select(self._bucket()).distinct().collect()}
         whole, change_sets = self._layers(before)
-        rows = self._copy(whole)
-        if not change_sets:
-            return rows
-        changes = self._changes(change_sets)
-        untouched = rows.join(changes, self.keys, "left_anti")
+        copies = self._folders([whole] if whole else [], buckets)
+        if not (changed := self._folders(change_sets, buckets)):
+            return self._copy(copies)
+
+        changed_buckets = set(changed.values())
+        quiet = {path for path, bucket in copies.items() if bucket not in changed_buckets}
+        changes = self._changes(changed)
+        untouched = self._copy(copies.keys() - quiet).join(changes, self.keys, "left_anti")
         if len(change_sets) > 1:
             changes = latest_rows(changes, self.keys, ["_commit"])
-        return self._present(changes).unionByName(untouched)
+        return reduce(DataFrame.unionByName, [self._present(changes), untouched, self._copy(quiet)])
 
     def commit(
         self, rows: DataFrame, number: int | None = None, removed: Column | None = None
@@ -73,15 +104,42 @@ class KeyedTable:
         content = changes
         if kind != CHANGES and whole is not None:
             # `rows` may be a stateful micro-batch, which one plan must not read twice.
-            content = content.unionByName(self._changes(change_sets))
+            content = content.unionByName(self._changes(self._folders(change_sets)))
             if kind == WHOLE:
-                copy = self._copy(whole).selectExpr("*", "-1L AS _commit", "false AS _removed")
+                copy = self._copy(self._folders([whole]))
+                copy = copy.selectExpr("*", "-1L AS _commit", "false AS _removed")
                 content = content.unionByName(copy)
             content = latest_rows(content, self.keys, ["_commit"])
         if kind == WHOLE:
             content = self._present(content)
+        writer = content.write
+        if self.division:
+            divided = content.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            writer = divided.write.partitionBy(BUCKET)
         with self.versions.writing(number, kind) as folder:
-            content.write.parquet(folder)
+            writer.parquet(folder)
+
+    def _bucket(self) -> Column:
+        path = self.versions.path
+        noted = [name for name in files.names_in(self.spark, path) if name.startswith(BUCKET_COUNT)]
+        if noted:
+            count = int(noted[0].removeprefix(BUCKET_COUNT))
+        else:
+            count = min(max(self.division.expected_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+            files.mark(self.spark, f"{path}/{BUCKET_COUNT}{count}")
+        return F.pmod(F.xxhash64(self.division.column), F.lit(count))
+
+    def _folders(self, versions: list[str], buckets: set[int] | None = None) -> dict[str, int]:
+        """The versions' folders of those buckets, by default all, each with its bucket."""
+        if not self.division:
+            return dict.fromkeys(versions, 0)
+        found = {
+            f"{version}/{name}": int(name.removeprefix(f"{BUCKET}="))
+            for version in versions
+            for name in files.names_in(self.spark, version)
+            if name.startswith(f"{BUCKET}=")
+        }
+        return {path: own for path, own in found.items() if buckets is None or own in buckets}
 
     def _next_kind(self, whole: str | None, change_sets: list[str]) -> str:
         if whole is None:
@@ -104,14 +162,14 @@ class KeyedTable:
             raise FileNotFoundError(f"{self.versions.path} has changes but no whole copy")
         return None, []
 
-    def _copy(self, whole: str | None) -> DataFrame:
-        if whole is None:
+    def _copy(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(whole)
+        return self.spark.read.schema(self.schema).parquet(*sorted(folders))
 
-    def _changes(self, change_sets: list[str]) -> DataFrame:
+    def _changes(self, folders: Collection[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("_commit", "long").add("_removed", "boolean")
-        return self.spark.read.schema(schema).parquet(*change_sets)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _present(self, changes: DataFrame) -> DataFrame:
         return changes.where("NOT _removed").select(*self.schema.names)

@@ -10,6 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillcast.sources import files
+
 FACT_VALUES = (
     "market_id bigint, report_date date, subscription_type bigint, revenue decimal(18,2),"
     " flag boolean"
@@ -17,6 +19,7 @@ FACT_VALUES = (
 
 SCHEMAS = {
     "offer_revenue": f"row_seq bigint, {FACT_VALUES}, loaded_at timestamp",
+    "drifting_revenue": f"row_seq bigint, {FACT_VALUES}, loaded_at timestamp",
     "revenue_csv_lines": "line_id bigint, market_id bigint, file_name string, line_text string",
     "revenue_corrections": (
         f"correction_id bigint, row_seq bigint, is_delete boolean, {FACT_VALUES},"
@@ -62,6 +65,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes that a table takes."""
+        return files.size(self.spark, self.path(name))
+
     def facts(self, before: date | None = None) -> DataFrame:
         """All revenue facts, or only those dated before a day."""
         facts = self.read("offer_revenue")

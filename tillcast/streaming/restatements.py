@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from tillcast.functions.aggregates import MONEY, money_sum
 from tillcast.operators.corrections import distinct_facts, winning_corrections
 from tillcast.operators.skew import narrowed
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import Division, KeyedTable
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import output_folder, staged
 from tillcast.streaming.runner import drain, each_batch
 
 DAY = ["market_id", "report_date"]
 BOOKING_SCHEMA = "row_seq bigint, market_id bigint, report_date date, revenue decimal(18,2)"
-RESTATED_SCHEMA = f"market_id bigint, report_date date, original {MONEY}, corrected {MONEY}"
+ORIGINAL_SCHEMA = f"market_id bigint, report_date date, original {MONEY}"
+RESTATED_SCHEMA = f"{ORIGINAL_SCHEMA}, corrected {MONEY}"
+
+# About how many fact rows make a day, which sizes the daily tables.
+ROWS_PER_DAY = 10
 
 
 def stream_corrected_revenue(
@@ -24,47 +28,54 @@ def stream_corrected_revenue(
 ) -> DataFrame:
     """Keep `restated_days` current: the days whose corrected revenue differs from the original.
 
-    The stream tracks each source row's winning correction. When a winner changes, the row's
-    previous booking is reversed and the new one entered, so a batch touches only its own days. A
-    day that returns to its original revenue is removed.
+    The first call stores each source row's booking and each day's original total, in buckets, and
+    the facts are never read again. The stream tracks each row's winning correction. When a winner
+    changes, the previous booking is reversed and the new one entered, so a batch reads only the
+    buckets of its own rows and markets. A day that returns to its original revenue is removed.
     """
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/restated_days"
-    bookings = KeyedTable(spark, f"{folder}/bookings", BOOKING_SCHEMA, ["row_seq"])
-    restated = KeyedTable(spark, f"{folder}/table", RESTATED_SCHEMA, DAY)
-    facts = tables.facts()
+    n_bytes = tables.size("offer_revenue")
+    by_row, by_market = Division("row_seq", n_bytes), Division("market_id", n_bytes // ROWS_PER_DAY)
+    bookings = KeyedTable(spark, f"{folder}/bookings", BOOKING_SCHEMA, ["row_seq"], division=by_row)
+    totals = KeyedTable(spark, f"{folder}/originals", ORIGINAL_SCHEMA, DAY, division=by_market)
+    restated = KeyedTable(spark, f"{folder}/table", RESTATED_SCHEMA, DAY, division=by_market)
+    if bookings.last_commit() is None:
+        bookings.commit(distinct_facts(tables.facts(), *DAY, "revenue"))
+    if totals.last_commit() is None:
+        totals.commit(_by_day(bookings.read(), "original"))
 
     def restate(winners: DataFrame, batch: int) -> None:
+        commit = batch + 1
         booked = winners.selectExpr("row_seq", *DAY, "IF(is_delete, NULL, revenue) AS revenue")
         with (
             staged(spark, booked) as entered,
-            staged(spark, _net_moves(entered, bookings.read(before=batch), facts)) as moves,
+            staged(spark, _net_moves(entered, bookings.read(commit, near=entered))) as moves,
         ):
-            days = _moved_days(moves, restated.read(before=batch), facts)
-            restated.commit(days, batch, removed=F.col("original") == F.col("corrected"))
-            bookings.commit(entered, batch)
+            days = _moved_days(moves, totals.read(near=moves), restated.read(commit, near=moves))
+            restated.commit(days, commit, removed=F.col("original") == F.col("corrected"))
+            bookings.commit(entered, commit)
 
     corrections = tables.stream("revenue_corrections", files_per_batch)
     drain(spark, each_batch(winning_corrections(corrections), f"{folder}/checkpoint", restate))
     return restated.read()
 
 
-def _net_moves(entered: DataFrame, corrected: DataFrame, facts: DataFrame) -> DataFrame:
+def _by_day(bookings: DataFrame, name: str) -> DataFrame:
+    return bookings.where("report_date IS NOT NULL").groupBy(*DAY).agg(money_sum().alias(name))
+
+
+def _net_moves(entered: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per day, the revenue of the `entered` rows less that of the bookings that they replace."""
-    corrected = corrected.join(entered, "row_seq", "left_semi")
-    originals = distinct_facts(narrowed(facts, entered, ["row_seq"]), *DAY, "revenue")
-    originals = originals.join(entered, "row_seq", "left_semi")
-    replaced = corrected.unionByName(originals.join(corrected, "row_seq", "left_anti"))
+    replaced = narrowed(bookings, entered, ["row_seq"]).join(entered, "row_seq", "left_semi")
     entries = entered.unionByName(replaced.withColumn("revenue", -F.col("revenue")))
-    moves = entries.where("report_date IS NOT NULL").groupBy(*DAY).agg(money_sum().alias("move"))
-    return moves.where("move != 0")
+    return _by_day(entries, "move").where("move != 0")
 
 
-def _moved_days(moves: DataFrame, restated: DataFrame, facts: DataFrame) -> DataFrame:
+def _moved_days(moves: DataFrame, totals: DataFrame, restated: DataFrame) -> DataFrame:
     """The original and the new corrected revenue of the days that have moved."""
-    originals = distinct_facts(narrowed(facts, moves, DAY), *DAY, "revenue")
-    totals = originals.groupBy(*DAY).agg(money_sum().alias("total"))
-    original = F.coalesce("total", F.lit(0))
+    days = moves.join(narrowed(totals, moves, DAY), DAY, "left")
+    days = days.join(narrowed(restated, moves, DAY).drop("original"), DAY, "left")
+    original = F.coalesce("original", F.lit(0))
     corrected = F.coalesce("corrected", original) + F.col("move")
-    days = moves.join(totals, DAY, "left").join(restated, DAY, "left")
     return days.select(*DAY, original.alias("original"), corrected.cast(MONEY).alias("corrected"))
