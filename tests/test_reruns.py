@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.folders import add_file
-from tests.support.made_up import correction, day, fact, ramp
+from tests.support.made_up import correction, day, fact, instant, ramp, tree_rows
 from tillcast.plans import archive, archive_sql, maintenance, maintenance_sql, reports, requests
 from tillcast.sources import files
 from tillcast.sources.keyed_table import KeyedTable
@@ -71,7 +71,7 @@ def test_a_backfill_resumes_with_the_unfinished_dates(spark, folder_with, output
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(files, "mark", stop_before_noting)
         reports.backfill_report_outbox(spark, folder, output, days_per_pass=3)
-    finished = files_under(f"{output}/outbox/as_of={day(-3)}")
+    finished = files_under(f"{output}/backfill_outbox/as_of={day(-3)}")
     assert_same_rows(reports.backfill_report_outbox(spark, folder, output), expected)
     assert finished and finished <= files_under(output)
 
@@ -112,7 +112,7 @@ def test_corrections_merge_in_any_order(spark, awkward_tables, awkward_dir, fold
         merged = maintenance.merge_revenue_corrections(spark, folder, output)
     assert_same_rows(merged, run_sql(maintenance_sql.MERGE_REVENUE_CORRECTIONS, awkward_dir))
     [repeat] = Path(output, "fact_ledger").glob("*4-changes-*")
-    assert spark.read.parquet(str(repeat)).count() == 0
+    assert not files_under(str(repeat))
 
 
 def test_loads_can_be_grouped_into_runs_in_any_way(spark, awkward_dir, output):
@@ -121,7 +121,7 @@ def test_loads_can_be_grouped_into_runs_in_any_way(spark, awkward_dir, output):
             spark, awkward_dir, output, through, n_runs=1
         )
     assert_same_rows(versions, run_sql(maintenance_sql.INCREMENTAL_DAILY_ROLLUP, awkward_dir))
-    assert len(list(Path(output, "day_versions").iterdir())) == 4
+    assert len(list(Path(output, "day_versions").glob("0*"))) == 4
 
 
 def test_only_corrected_markets_are_forecast_again(spark, awkward_tables, folder_with, output):
@@ -152,3 +152,52 @@ def test_a_market_recovers_when_its_correction_is_overruled(spark, folder_with,
         add_file(folder, "revenue_corrections", [moved])
         changes = maintenance.reforecast_after_corrections(spark, folder, output)
         assert {row.market_id for row in changes.collect()} == {market}
+
+
+def test_a_load_date_that_was_still_loading_is_completed_later(spark, folder_with, output):
+    folder = folder_with(offer_revenue=[fact(1, 0, 1, loaded_at=instant(0, 23))])
+    for revenue, loaded_at, latest in [(10, (1, 5), 11), (5, (1, 15), 16), (2, (3, 0), 18)]:
+        add_file(folder, "offer_revenue", [fact(1, 0, revenue, loaded_at=instant(*loaded_at))])
+        versions = maintenance.incremental_daily_rollup(spark, folder, output)
+        assert versions.where("valid_to IS NULL").first().revenue == latest
+        assert_same_rows(versions, run_sql(maintenance_sql.INCREMENTAL_DAILY_ROLLUP, folder))
+
+
+def test_late_runs_reach_archived_dates_but_spare_published_ones(spark, folder_with, output):
+    def issued(run_id, market, as_of, value):
+        run = {"run_id": run_id, "market_id": market, "as_of": day(as_of), "model_name": "old"}
+        return {**run, "issued_at": instant(run_id), "predictions": [value]}
+
+    runs = [issued(1, 1, -7, 1.0), issued(2, 1, -14, 9.0)]
+    folder = folder_with(offer_revenue=ramp(1, [True] * 32), issued_forecasts=runs)
+    archive.publish_forecasts(spark, folder, output)
+    untouched = files_under(f"{output}/forecast_archive/as_of={day(-14)}")
+
+    late = [issued(3, 1, -7, 2.0), issued(4, 2, -7, 3.0), issued(5, 1, 0, 4.0)]
+    add_file(folder, "issued_forecasts", late)
+    again = archive.publish_forecasts(spark, folder, output)
+    assert_same_rows(again, run_sql(archive_sql.PUBLISH_FORECASTS, folder))
+    assert untouched and untouched <= files_under(output)
+
+    next_day = archive.publish_forecasts(spark, folder, output, day(1)).collect()
+    assert {row.model_name for row in next_day if row.as_of >= day(0)} == {"total"}
+
+
+def test_a_late_fact_is_not_taken_for_the_effect_of_a_correction(spark, folder_with, output):
+    facts = ramp(1, [True] * 31)
+    folder = folder_with(
+        offer_revenue=facts,
+        revenue_corrections=[correction(1, facts[0], hours=1)],
+        tree_nodes=tree_rows((1, 100.0, 1.0, 2.0)),
+    )
+    assert maintenance.reforecast_after_corrections(spark, folder, output).collect() == []
+    add_file(folder, "offer_revenue", [fact(1, -2, 500)])
+    assert maintenance.reforecast_after_corrections(spark, folder, output).collect() == []
+
+
+def test_a_backfill_leaves_the_daily_jobs_messages_alone(spark, awkward_dir, output):
+    sent = reports.daily_report_outbox(spark, awkward_dir, output).count()
+    written = files_under(output)
+    reports.backfill_report_outbox(spark, awkward_dir, output)
+    assert written <= files_under(output)
+    assert spark.read.parquet(f"{output}/outbox").count() == sent > 0

@@ -86,10 +86,24 @@ def test_a_hot_key_is_spread_without_changing_the_join(spark, how):
     assert max(map(len, plain.grouped(tasks, "task").values())) < len(tasks) / 4
 
 
-def test_keys_are_broadcast_only_when_few(spark):
-    rows, wanted = spark.range(100), spark.range(5)
-    assert narrowed(rows, wanted, ["id"], max_keys=5).count() == 5
-    assert narrowed(rows, wanted, ["id"], max_keys=4) is rows
+def test_narrowing_keeps_every_wanted_row_with_a_bounded_broadcast(spark):
+    rows = spark.range(1_000)
+    assert narrowed(rows, spark.range(5), ["id"]).count() == 5
+    for n_wanted, most in ((5, 300), (500, 1_000)):
+        kept = {row.id for row in narrowed(rows, spark.range(n_wanted), ["id"], cells=32).collect()}
+        assert kept >= set(range(n_wanted)) and len(kept) <= most
+
+
+def test_narrowing_has_one_plan_for_any_number_of_keys(spark, capsys):
+    for n_wanted in (5, 10**12):
+        plan = plan_of(narrowed(spark.range(10**13), spark.range(n_wanted), ["id"]), capsys)
+        assert plan.count("BroadcastHashJoin") == plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["validate_requests", "validate_history"])
+def test_validators_do_not_read_revenue(spark, awkward_dir, capsys, name):
+    plan = plan_of(JOBS[name](spark, awkward_dir), capsys, "formatted")
+    assert "flag:boolean" in plan and "revenue:decimal" not in plan
 
 
 def test_exact_quantiles_match_sorting(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.made_up import day
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.keyed_table import Division, KeyedTable
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.sinks import DayTable
 from tillcast.sources.tables import Tables, load_settings
@@ -25,8 +25,11 @@ def failing(rows):
 
 
 @pytest.mark.parametrize("rewrite_share, kinds", [(0, "wccwcc"), (1000, "wccmcm")])
-def test_upserts_and_deletes_add_up_across_compactions(spark, output, rewrite_share, kinds):
-    table = KeyedTable(spark, output, SCHEMA, ["id"], max_changes=2, rewrite_share=rewrite_share)
+@pytest.mark.parametrize("division", [None, Division("id")])
+def test_upserts_and_deletes_add_up_across_compactions(
+    spark, output, rewrite_share, kinds, division
+):
+    table = KeyedTable(spark, output, SCHEMA, ["id"], 2, rewrite_share, division)
     steps = [{1: 1, 2: 2, 9: None}, {2: None, 3: 3}, {2: 20, 3: None}, {1: None}, {4: 4}, {}]
     expected, states = {}, []
     for changes in steps:
@@ -49,6 +52,14 @@ def test_a_failed_or_repeated_commit_changes_nothing(spark, output):
     assert content(table) == [(1, 2)]
 
 
+def test_a_divided_table_keeps_the_buckets_that_it_started_with(spark, output):
+    rows = spark.range(100).withColumn("value", F.col("id"))
+    KeyedTable(spark, output, SCHEMA, ["id"], division=Division("id")).commit(rows)
+    grown = KeyedTable(spark, output, SCHEMA, ["id"], division=Division("id", 10**12))
+    near = {row.id for row in grown.read(near=rows.where("id = 7")).collect()}
+    assert 7 in near and len(near) < 30
+
+
 def test_a_day_is_replaced_whole_and_alone(spark, output):
     def rows(*pairs):
         return spark.createDataFrame([(day(at), n) for at, n in pairs], "as_of date, value bigint")
@@ -85,6 +96,8 @@ def test_the_model_store_keeps_versions_and_every_number(spark, empty_dir, outpu
         ("scalers", lambda rows: rows.where("segment != '3'")),
         ("networks", lambda rows: rows.where("segment != '3'")),
         ("scalers", lambda rows: rows.withColumn("x_scale", F.slice("x_scale", 1, 60))),
+        ("scalers", lambda rows: rows.withColumn("y_scale", F.lit(0.0))),
+        ("scalers", lambda rows: rows.withColumn("x_scale", F.array_repeat(F.lit(0.0), 61))),
         ("networks", lambda rows: rows.withColumn("out_w", F.array_append("out_w", 1.0))),
         ("networks", lambda rows: rows.withColumn("layers", F.reverse("layers"))),
     ],
@@ -92,7 +105,7 @@ def test_the_model_store_keeps_versions_and_every_number(spark, empty_dir, outpu
 def test_a_refused_model_version_is_never_loaded(spark, empty_dir, output, table, damage):
     given, store = Tables(spark, empty_dir), ModelStore(spark, output)
     models = {name: given.read(f"segment_{name}") for name in ("scalers", "networks")}
-    with pytest.raises(ValueError, match="mismatched sizes|without both"):
+    with pytest.raises(ValueError, match="mismatched sizes|without both|not positive"):
         store.save(**{**models, table: damage(models[table])})
     assert list(Path(output).iterdir())
     assert store.is_empty()

@@ -10,7 +10,7 @@ import pytest
 from tests.support import made_up, plain
 from tests.support.compare import assert_same_rows, run_sql, sql_rows
 from tests.support.folders import add_file
-from tests.support.made_up import day, fact, tree_rows
+from tests.support.made_up import day, fact, instant, tree_rows
 from tillcast.plans import training
 from tillcast.plans.shared_sql import ACTUALS, AS_OF, DAYS, SEGMENT_DAYS, examples, total_runs
 from tillcast.sources.model_store import ModelStore
@@ -52,6 +52,16 @@ def test_trained_trees_beat_repeating_the_previous_day(spark, sample_dir, output
     assert error < 0.8 * median(abs(row["x"][1] - float(row["actual"])) for row in later)
 
 
+def test_a_tenfold_flag_effect_is_learnt_in_full(spark, folder_with):
+    facts = [
+        fact(market, at, 100 if at % 7 else 1_000, at % 7 == 0)
+        for market in range(10)
+        for at in range(-150, 14)
+    ]
+    scored = training.train_total_model(spark, folder_with(offer_revenue=facts)).collect()
+    assert {(row.actual, round(row.prediction)) for row in scored} == {(100, 100), (1_000, 1_000)}
+
+
 @pytest.mark.parametrize("n_days, n_scored", [(30, 0), (31, 2)])
 def test_one_example_is_enough_to_train_on(spark, folder_with, n_days, n_scored):
     folder = folder_with(offer_revenue=made_up.ramp(1, [True, False], n_days))
@@ -132,8 +142,27 @@ def test_fitted_scalers_are_stored_in_the_layout_that_the_networks_load(spark, a
             assert [row.centre, row.scale] == {**inputs, "y": target}[row.variable]
 
 
-def test_trained_networks_beat_the_mean_by_far(spark, sample_dir):
-    found = plain.grouped(training.train_segment_networks(spark, sample_dir).collect(), "segment")
+def test_large_and_nearly_equal_revenues_keep_their_spread(spark, folder_with):
+    facts = [fact(market, at, 100_000_000 + market) for market in (0, 1) for at in range(-40, 2)]
+    folder = folder_with(offer_revenue=facts)
+    fitted = training.fit_scalers(spark, folder).where("kind = 'standard' AND variable = 'y'")
+    assert [(row.centre, row.scale) for row in fitted.collect()] == [(100_000_000.5, 0.5)]
+    scored = training.train_segment_networks(spark, folder).collect()
+    assert len(scored) == 4 and all(abs(row.prediction - float(row.actual)) < 0.2 for row in scored)
+
+
+TOO_FEW_MARKETS = pytest.mark.xfail(reason="shards of some three markets drift apart", strict=True)
+
+
+@pytest.mark.parametrize(
+    "tables, shard_examples",
+    [("sf0.001", 50_000), ("sf0.01", 3_000), pytest.param("sf0.001", 400, marks=TOO_FEW_MARKETS)],
+)
+def test_trained_networks_beat_the_mean_by_far(spark, sample_dir, tables, shard_examples):
+    sample_dir = str(Path(sample_dir).with_name(tables))
+    settings = NetworkSettings(shard_examples=shard_examples)
+    scored = training.train_segment_networks(spark, sample_dir, settings=settings)
+    found = plain.grouped(scored.collect(), "segment")
     expected = plain.grouped(sql_rows(f"FROM {SEGMENT_EXAMPLES}", sample_dir), "segment")
     assert set(found) == set(expected)
     for segment, rows in expected.items():
@@ -241,6 +270,26 @@ def test_a_lasting_change_promotes_a_new_model(spark, folder_with, output):
     assert reviews[-1].model_version == store.versions.latest().number
 
 
+def test_a_review_knows_only_what_was_loaded_before_it(spark, folder_with, output):
+    late = [fact(m, at, 60, loaded_at=instant(-5)) for m in range(12) for at in range(-23, -9)]
+    feed = drifting_feed(lambda rng, _: rng.gauss(100, 3)) + late
+    feed.sort(key=lambda row: row["loaded_at"])
+    policy = DriftPolicy(tolerance=0.5, settings=QUICK)
+    folder = folder_with(tree_nodes=tree_rows(100.0))
+    for start in range(0, len(feed), 290):
+        add_file(folder, "offer_revenue", feed[start : start + 290])
+        in_batches = retrain_on_drift(spark, folder, output, policy=policy)
+    assert_same_rows(in_batches, retrain_on_drift(spark, folder, policy=policy))
+    assert dict(in_batches.select("review_date", "decision").collect())[day(-9)] == "steady"
+
+
+def test_a_review_reads_lags_as_the_forecast_does(spark, folder_with):
+    # These trees repeat their first lag, which is right only if the newest day is passed over.
+    facts = [fact(1, at, 100 if at % 2 else 200) for at in range(-70, 0)]
+    folder = folder_with(offer_revenue=facts, tree_nodes=tree_rows((1, 150.0, 100.0, 200.0)))
+    assert {row.live_error for row in retrain_on_drift(spark, folder).collect()} == {None, 0.0}
+
+
 def test_a_passing_disturbance_keeps_the_model(spark, folder_with, output):
     feed = drifting_feed(lambda rng, at: rng.uniform(0, 200) if at < -14 else 100)
     folder = folder_with(offer_revenue=feed, tree_nodes=tree_rows(100.0))

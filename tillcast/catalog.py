@@ -4,19 +4,28 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tillcast import plans, streaming
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """One module's jobs by name."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The batch and streaming jobs by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in iter_modules(package.__path__, f"{package.__name__}."):
-            for name, job in inspect.getmembers(import_module(found.name), inspect.isfunction):
-                takes = list(inspect.signature(job).parameters)[:2]
-                if takes == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name] = job
+            jobs |= jobs_in(import_module(found.name))
     return jobs

@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import UnionType
 from typing import get_args
 
 from tillcast.catalog import all_jobs
@@ -12,10 +13,10 @@ from tillcast.session import build_session, local_settings
 CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job)
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -27,9 +28,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job, then save its result or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    """Run one of the jobs, then save its result or show its first rows."""
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, cores = (arguments.pop(name) for name in ("job", "save", "local"))
     result = job(build_session(local_settings(cores) if cores else None), **arguments)
     if save:
@@ -43,7 +44,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         option = f"--{name.replace('_', '-')}"
         kind = parameter.annotation
-        if parameter.default is None:
+        if isinstance(kind, UnionType):
             kind = get_args(kind)[0]
         if kind is bool:
             action = argparse.BooleanOptionalAction

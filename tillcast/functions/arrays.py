@@ -19,6 +19,16 @@ def array_sum(values: Column | str, dtype: str = "double") -> Column:
     return F.aggregate(values, F.lit(0).cast(dtype), lambda total, v: (total + v).cast(dtype))
 
 
+def array_median(values: Column) -> Column:
+    """The middle element, or the mean of the middle two. Null for an empty array."""
+
+    def middle(ordered: Column) -> Column:
+        low, high = (F.get(ordered, F.shiftright(F.size(ordered) - k, 1)) for k in (1, 0))
+        return (low + high) / 2
+
+    return F.transform(F.array(F.sort_array(values)), middle)[0]
+
+
 def finite_or_null(value: Column) -> Column:
     """The value, unless it is NaN or infinite. Spark orders NaN above infinity."""
     return F.when(F.abs(value) < float("inf"), value)

@@ -84,9 +84,11 @@ class Scalers(NamedTuple):
 
     @classmethod
     def from_row(cls, row: Mapping) -> "Scalers":
-        """Read a row of `segment_scalers`, refusing one that does not fit the model input."""
+        """Read a row of `segment_scalers`, refusing one that cannot scale a model input."""
         if not len(row["x_centre"]) == len(row["x_scale"]) == INPUT_WIDTH:
             raise ValueError(f"the scalers of segment {row['segment']!r} have mismatched sizes")
+        if not all(0 < (scale or 0) < np.inf for scale in [*row["x_scale"], row["y_scale"]]):
+            raise ValueError(f"a scale of segment {row['segment']!r} is not positive and finite")
         return cls(
             np.array(row["x_centre"]), np.array(row["x_scale"]), row["y_centre"], row["y_scale"]
         )

@@ -1,14 +1,21 @@
 """The crossing from Spark arrays to NumPy and back, over Arrow batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillcast.models.inputs import complete_inputs
+from tillcast.rules import LAGS
+
+# The inputs of this many days, some 4 MB, are built at a time.
+STACK_DAYS = 8_192
+
 
 def revenue_and_flags(days: Column | str) -> tuple[Column, Column]:
     """An array of days as the two plain arrays that the models read."""
@@ -51,6 +58,50 @@ class RunBatch:
         return pa.ListArray.from_arrays(offsets, elements, mask=unwanted)
 
 
+class Examples(NamedTuple):
+    """Days of many series that one model reads. `places` counts the days of the whole batch."""
+
+    model: str
+    places: np.ndarray
+    inputs: np.ndarray
+    actual: np.ndarray
+
+
+def stacked_examples(
+    models: pa.Array, revenue: pa.ListArray, flags: pa.ListArray
+) -> Iterator[Examples]:
+    """The days with a complete input, in stacks by the model that each series of a batch names."""
+    lengths = revenue.value_lengths().fill_null(0).to_numpy()
+    all_revenue, all_flags = flat_values(revenue), flat_values(flags)
+    named = models.dictionary_encode()
+    for number, model in enumerate(named.dictionary.to_pylist()):
+        is_own = named.indices.to_numpy() == number
+        # A day without a flag after each series keeps its days from being lags of the next.
+        places = np.insert(np.flatnonzero(is_own.repeat(lengths)), lengths[is_own].cumsum(), -1)
+        for start in range(0, len(places) if len(all_flags) else 0, STACK_DAYS):
+            stack = places[start : start + STACK_DAYS + LAGS]
+            stack_flags = np.where(stack < 0, np.nan, all_flags[stack])
+            days, inputs = complete_inputs(all_revenue[stack], stack_flags)
+            if len(days):
+                yield Examples(model, stack[days], inputs, all_revenue[stack[days]])
+
+
+def summarise_examples(
+    segment_series: DataFrame, summary: Callable[[Examples], tuple], columns: str
+) -> DataFrame:
+    """One row of `segment` and `columns` for each stack of a segment's examples."""
+    schema = DataType.fromDDL(f"segment string, {columns}")
+    row_type = to_arrow_type(schema)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(stack.model, *summary(stack)) for stack in stacked_examples(*batch.columns)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    plain = segment_series.select("segment", *revenue_and_flags("days"))
+    return plain.toDF("segment", "revenue", "flags").mapInArrow(summarise, schema)
+
+
 def per_series(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
     """Turn a NumPy function of one series into a function of columns.
 

@@ -32,15 +32,28 @@ from tillcast.operators.runs import (
     with_plan,
 )
 from tillcast.operators.segments import SegmentMap
-from tillcast.rules import CONTEXT_DAYS, MARKET, MIN_SEGMENTED_ROWS, OK, REPORT_HORIZON
+from tillcast.rules import (
+    CONTEXT_DAYS,
+    CUSTOM,
+    LAG_OFFSET,
+    MARKET,
+    MIN_SEGMENTED_ROWS,
+    OK,
+    REPORT_HORIZON,
+    SEGMENTED,
+    TOTAL,
+)
 
 
 class Forecaster(ABC):
     """What every forecaster offers. A new one only has to define `predictions`."""
 
-    def pack(self, facts: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
-        """The series that this forecaster reads."""
-        return pack_series(facts, keys)
+    name = CUSTOM
+    segments: SegmentMap | None = None
+
+    def pack(self, facts: DataFrame, keys: Sequence[str] = MARKET, **counts: Column) -> DataFrame:
+        """The series that this forecaster reads, with `counts` of rows that meet conditions."""
+        return pack_series(facts, keys, self.segments, **counts)
 
     def history_fault(self) -> Column:
         """Why a run's history is not enough for this forecaster, or null."""
@@ -94,7 +107,8 @@ class TreeForecaster(Forecaster):
     """
 
     trees: TreeEnsemble
-    lag_offset: int = 1
+    lag_offset: int = LAG_OFFSET
+    name = TOTAL
 
     def predictions(self, plan: Column, context: Column | str = "context") -> Column:
         predict, lag_offset = self.trees.predict, self.lag_offset
@@ -111,16 +125,15 @@ class TreeForecaster(Forecaster):
 class SegmentedForecaster(Forecaster):
     """Forecasts each segment with its own network and feedback, and adds the segments up."""
 
+    name = SEGMENTED
+
     def __init__(
-        self, segments: SegmentMap, models: Mapping[str, SegmentModel], lag_offset: int = 1
+        self, segments: SegmentMap, models: Mapping[str, SegmentModel], lag_offset: int = LAG_OFFSET
     ):
         self.segments = segments
         self.models = segments.in_order(models)
         self.lag_offset = lag_offset
 
-    def pack(self, facts: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
-        return pack_series(facts, keys, self.segments)
-
     def history_fault(self) -> Column:
         return segmented_history_fault(history_rows())
 

@@ -5,6 +5,7 @@ it. That takes no shuffle or sort, and is much cheaper than 60 window functions.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def examples(series: DataFrame, keys: Sequence[str] = MARKET, lag_offset: int =
     )
 
 
+def examples_before(series: DataFrame, end: date, lag_offset: int = 0) -> DataFrame:
+    """The `examples` dated before a day."""
+    return examples(series, lag_offset=lag_offset).where(F.col("report_date") < end)
+
+
 def first_step_input(context: str = "context", lag_offset: int = 1) -> Column:
     """The model input with which a run's forecast starts: its first planned flag, then the lags."""
     lags = F.slice(_pairs(context), 2 * lag_offset + 1, 2 * LAGS)

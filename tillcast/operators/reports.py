@@ -86,21 +86,22 @@ def has_address() -> Column:
     return F.expr("coalesce(trim(email), '') != ''")
 
 
-def address_reports(figures: DataFrame, recipients: DataFrame) -> DataFrame:
-    """One row per report and addressed recipient of its market.
+def address_reports(figures: DataFrame, recipients: DataFrame, *numbers: str) -> DataFrame:
+    """One row per report and addressed recipient of its market, with the texts and any `numbers`.
 
-    Only the four short figures are shuffled. The much longer body is written after the join.
+    Only the short figures are shuffled. The much longer body is written after the join.
     """
-    reports = figures.select("market_id", "as_of", *TEXTS)
+    reports = figures.select("market_id", "as_of", *TEXTS, *numbers)
     return spread_join(recipients.where(has_address()), reports, "market_id", "recipient_id")
 
 
-def compose_messages(addressed: DataFrame, sender: str, template: str) -> DataFrame:
+def compose_messages(addressed: DataFrame, sender: str, template: str, *numbers: str) -> DataFrame:
     """The outbox rows for recipients that carry their report's `as_of` and text figures."""
     return addressed.select(
         "as_of",
         "recipient_id",
         "market_id",
+        *numbers,
         "email",
         F.lit(sender).alias("sender"),
         subject(),

@@ -1,18 +1,17 @@
 """Judging and answering forecast requests, each with its own market, date, horizon and plan."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import evaluated_once
 from tillcast.operators.forecasters import Forecaster, segmented_history_fault
 from tillcast.operators.runs import context_fault, cut, history_rows, judged_plan, plan_fault
 from tillcast.operators.skew import spread_join
 from tillcast.rules import OK, SEGMENTED, TOTAL
 
 
-def with_defaults(requests: DataFrame) -> DataFrame:
+def with_defaults(requests: DataFrame, *more: str) -> DataFrame:
     """The requests with their `horizon` and `plan`. The default is one flagged day."""
     return requests.selectExpr(
         "request_id",
@@ -21,20 +20,26 @@ def with_defaults(requests: DataFrame) -> DataFrame:
         "as_of",
         "coalesce(n_days, 1) AS horizon",
         "coalesce(planned_flags, array(true)) AS plan",
+        *more,
     )
 
 
 def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
     """Turn distinct requests into runs with `history_rows` and a `status`.
 
-    `series` must have segments. A market that sends very many requests is spread over tasks.
+    `series` must have segments. A series is cut once for each date that is asked of it, and only
+    the contexts reach the requests. Very many requests for one date are spread over tasks.
     """
-    joined = spread_join(requests, series, "market_id", "request_id", "left")
     is_total, is_segmented = (F.col("forecaster").eqNullSafe(name) for name in (TOTAL, SEGMENTED))
+    start = F.struct("market_id", "as_of").alias("start")
+    starts = requests.groupBy("market_id", "as_of").agg(F.bool_or(is_segmented).alias("by_segment"))
     needed = {
         "days": F.coalesce("days", F.array()),
-        "segment_days": F.when(is_segmented, F.col("segment_days")),
+        "segment_days": F.when(F.col("by_segment"), F.col("segment_days")),
     }
+    contexts = cut(starts.join(series, "market_id", "left").withColumns(needed)).select(
+        start, history_rows().alias("history_rows"), "context", "segment_contexts"
+    )
     segmented_fault = segmented_history_fault(F.col("history_rows"))
     status = F.coalesce(
         F.when(F.isnull("as_of") | ~(is_total | is_segmented), "bad_request"),
@@ -42,14 +47,16 @@ def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
         F.when(is_total, context_fault()).otherwise(segmented_fault),
         F.lit(OK),
     )
-    runs = cut(joined.withColumns(needed)).select("*", evaluated_once(history_rows=history_rows()))
-    return runs.withColumn("status", status)
+    runs = spread_join(requests.select("*", start), contexts, "start", "request_id")
+    return runs.withColumn("status", status).drop("start")
+
 
+def answers_of(forecasters: Iterable[Forecaster], only: Column | None = None) -> Column:
+    """The predictions of the forecaster that a judged request names, null if it was refused.
 
-def answer_requests(judged: DataFrame, forecasters: Mapping[str, Forecaster]) -> DataFrame:
-    """Add the `predictions` of the forecaster that each request names, null if it was refused."""
-    answers = [
-        forecaster.predictions(F.when(F.col("forecaster") == name, judged_plan()))
-        for name, forecaster in forecasters.items()
-    ]
-    return judged.withColumn("predictions", F.coalesce(*answers))
+    With a condition, `only` the requests that meet it are answered.
+    """
+    plan = judged_plan() if only is None else F.when(only, judged_plan())
+    return F.coalesce(
+        *[each.predictions(F.when(F.col("forecaster") == each.name, plan)) for each in forecasters]
+    )

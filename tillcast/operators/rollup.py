@@ -35,16 +35,18 @@ def pack_subsets(
     """One row per key, with an array of days for each named subset of the facts, in one scan.
 
     A subset is a condition on fact rows, or None for all. `counts` adds the number of rows, dated
-    or not, that meet further conditions. A key without dated rows has empty arrays.
+    or not, that meet further conditions. A key without dated rows has empty arrays. Facts without
+    a `revenue` column give days without one.
     """
     counts = counts or {}
+    subset_days = [_day(name, "revenue" in facts.columns) for name in subsets]
     marks = {f"in_{name}": F.lit(True) if test is None else test for name, test in subsets.items()}
     dates = (
         _as_money(facts)
         .withColumns({**marks, "flag_order": flag_order()})
         .groupBy(*keys, "report_date")
         .agg(
-            F.struct("report_date", *map(_day, subsets)).alias("date"),
+            F.struct("report_date", *subset_days).alias("date"),
             *[F.count_if(condition).alias(name) for name, condition in counts.items()],
         )
     )
@@ -57,14 +59,17 @@ def pack_subsets(
 
 
 def pack_series(
-    facts: DataFrame, keys: Sequence[str] = MARKET, segments: SegmentMap | None = None
+    facts: DataFrame,
+    keys: Sequence[str] = MARKET,
+    segments: SegmentMap | None = None,
+    **counts: Column,
 ) -> DataFrame:
     """One row per key with its `days`. Given segments, `segment_days` holds the days of each."""
     if segments is None:
-        return pack_subsets(facts, keys, {"days": None})
+        return pack_subsets(facts, keys, {"days": None}, counts)
     subsets = _segment_subsets(segments)
-    series = pack_subsets(facts, keys, {"days": None, **subsets})
-    return series.select(*keys, "days", F.array(*subsets).alias("segment_days"))
+    series = pack_subsets(facts, keys, {"days": None, **subsets}, counts)
+    return series.select(*keys, "days", F.array(*subsets).alias("segment_days"), *counts)
 
 
 def pack_segment_series(
@@ -73,7 +78,14 @@ def pack_segment_series(
     """One row per key and segment, with that segment's `days`."""
     subsets = _segment_subsets(segments)
     series = pack_subsets(segments.assign(facts), keys, subsets)
-    apart = series.select(*keys, F.posexplode(F.array(*subsets)).alias("position", "days"))
+    return segments_apart(series.withColumn("segment_days", F.array(*subsets)), segments, keys)
+
+
+def segments_apart(
+    series: DataFrame, segments: SegmentMap, keys: Sequence[str] = MARKET
+) -> DataFrame:
+    """The same from series that have `segment_days`."""
+    apart = series.select(*keys, F.posexplode("segment_days").alias("position", "days"))
     return apart.select(*keys, segments.name_at("position").alias("segment"), "days")
 
 
@@ -116,7 +128,7 @@ def fill_gaps(days: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
 
 def _as_money(facts: DataFrame) -> DataFrame:
     """Floating-point revenue as decimals, so that sums are exact and NaN counts as missing."""
-    if dict(facts.dtypes)["revenue"] not in ("float", "double"):
+    if dict(facts.dtypes).get("revenue") not in ("float", "double"):
         return facts
     return facts.withColumn("revenue", F.expr("CAST(nanvl(revenue, NULL) AS decimal(18,2))"))
 
@@ -130,13 +142,14 @@ def _segment_subsets(segments: SegmentMap) -> dict[str, Column]:
     return {f"segment_{at}": segments.holds(name) for at, name in enumerate(segments.names)}
 
 
-def _day(subset: str) -> Column:
+def _day(subset: str, has_revenue: bool) -> Column:
     """A subset's day as a struct, or null if the date is null or has no row of the subset."""
     # A filter clause leaves the other subsets' sums untouched, where `when` would add null to each.
     own_rows = f"FILTER (WHERE in_{subset})"
+    revenue = f"CAST(coalesce(sum(revenue) {own_rows}, 0) AS {MONEY}) AS revenue,"
     day = f"""struct(
         report_date,
-        CAST(coalesce(sum(revenue) {own_rows}, 0) AS {MONEY}) AS revenue,
+        {revenue if has_revenue else ""}
         min_by(flag, flag_order) {own_rows} AS flag,
         count(*) {own_rows} AS n_rows)"""
     return F.expr(f"IF(report_date IS NOT NULL AND count(*) {own_rows} > 0, {day}, NULL) {subset}")

@@ -1,10 +1,10 @@
 """Scoring days one step ahead from actual lags, and explaining the trees' outputs.
 
-A series crosses into Python once and its inputs are cut from it there. A lag table would carry
-every value across 30 times.
+A series crosses into Python once, and the inputs of a whole batch are cut and scored together
+there. A lag table would carry every value across 30 times.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,15 @@ from tillcast.functions.arrays import array_sum
 from tillcast.models.inputs import complete_inputs
 from tillcast.models.networks import SegmentModel
 from tillcast.models.trees import TreeEnsemble
-from tillcast.operators.batches import flat_values, per_series, revenue_and_flags, to_lists
+from tillcast.operators.batches import (
+    flat_values,
+    per_series,
+    revenue_and_flags,
+    stacked_examples,
+    to_lists,
+)
 from tillcast.operators.lags import first_step_input
-from tillcast.rules import INPUT_WIDTH, LAGS, MARKET
+from tillcast.rules import INPUT_WIDTH, LAGS, MARKET, TOTAL
 
 # Contributions smaller than this are rounding noise.
 NEGLIGIBLE = 1e-6
@@ -49,38 +55,30 @@ def score_with_trees(
     series: DataFrame, trees: TreeEnsemble, keys: Sequence[str] = MARKET
 ) -> DataFrame:
     """Each day with a complete input: its `actual` revenue and the trees' `prediction`."""
-
-    @per_series("position array<int>, prediction array<double>")
-    def score_days(revenue, flags):
-        days, inputs = complete_inputs(revenue, flags)
-        return days.astype(np.int32), trees.predict(inputs)
-
-    return _scored_days(series, keys, score_days(*revenue_and_flags("days")), ["prediction"])
+    return _scored_days(series, keys, {TOTAL: trees.predict}, F.lit(TOTAL), "prediction")
 
 
 def score_with_networks(
     series: DataFrame, models: Mapping[str, SegmentModel], keys: Sequence[str] = MARKET
 ) -> DataFrame:
     """The same for segment series, with the network's `scaled_output` before the prediction."""
-
-    @per_series("position array<int>, scaled_output array<double>, prediction array<double>")
-    def score_days(segment, revenue, flags):
-        days, inputs = complete_inputs(revenue, flags)
-        scaled = models[segment].scaled_output(inputs)
-        return days.astype(np.int32), scaled, models[segment].scalers.unscale_revenue(scaled)
-
-    scores = score_days("segment", *revenue_and_flags("days"))
-    return _scored_days(series, [*keys, "segment"], scores, ["scaled_output", "prediction"])
+    scorers = {name: model.scaled_output for name, model in models.items()}
+    scored = _scored_days(series, [*keys, "segment"], scorers, F.col("segment"), "scaled_output")
+    unscaled = [
+        F.when(F.col("segment") == name, model.scalers.unscale_revenue(F.col("scaled_output")))
+        for name, model in models.items()
+    ]
+    return scored.withColumn("prediction", F.coalesce(*unscaled, F.lit(None).cast("double")))
 
 
 def explain_first_step(
-    runs: DataFrame, trees: TreeEnsemble, keys: Sequence[str] = MARKET
+    runs: DataFrame, trees: TreeEnsemble, keys: Sequence[str] = MARKET, lag_offset: int = 1
 ) -> DataFrame:
     """Shapley values of each accepted run's first prediction, one row per feature.
 
     The baseline is a flat, unflagged history at the mean of the run's revenue lags.
     """
-    inputs = runs.select(*keys, first_step_input().alias("x"))
+    inputs = runs.select(*keys, first_step_input(lag_offset=lag_offset).alias("x"))
     level = array_sum(F.filter("x", lambda _, at: at % 2 == 1)) / LAGS
     baseline = F.expr("transform(x, (value, at) -> IF(at % 2 = 1, level, 0D))")
     inputs = inputs.withColumn("level", level).withColumn("baseline", baseline)
@@ -144,13 +142,22 @@ def blanking_errors(runs: DataFrame, trees: TreeEnsemble) -> DataFrame:
 
 
 def _scored_days(
-    series: DataFrame, keys: Sequence[str], scores: Column, outputs: Sequence[str]
+    series: DataFrame,
+    keys: Sequence[str],
+    scorers: Mapping[str, Callable[[np.ndarray], np.ndarray]],
+    model: Column,
+    output: str,
 ) -> DataFrame:
-    scored = series.withColumn("scores", scores)
-    days = scored.select("*", F.posexplode_outer("scores.position").alias("at", "position"))
-    return days.where("position IS NOT NULL").selectExpr(
-        *keys,
-        "days[position].report_date AS report_date",
-        "days[position].revenue AS actual",
-        *[f"scores.{name}[at] AS {name}" for name in outputs],
+    @F.arrow_udf("array<double>")
+    def score_days(models: pa.Array, revenue: pa.Array, flags: pa.Array) -> pa.Array:
+        ends = revenue.value_lengths().fill_null(0).to_numpy().cumsum()
+        scores = np.ma.masked_all(ends.max(initial=0))
+        for stack in stacked_examples(models, revenue, flags):
+            scores[stack.places] = scorers[stack.model](stack.inputs)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), scores)
+
+    scores = score_days(model, *revenue_and_flags("days"))
+    days = series.select(*keys, "days", F.posexplode_outer(scores).alias("at", output))
+    return days.where(F.isnotnull(output)).selectExpr(
+        *keys, "days[at].report_date AS report_date", "days[at].revenue AS actual", output
     )

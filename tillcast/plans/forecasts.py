@@ -1,4 +1,7 @@
-"""Forecasts of every market, each under the flags that its own facts plan."""
+"""Forecasts of every market, each under the flags that its own facts plan.
+
+A job given a `model_dir` runs a version of that model store in place of the input folder's models.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -9,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import last_of
 from tillcast.functions.dates import utc_instant
-from tillcast.operators.forecasters import Forecaster, FunctionForecaster, median_by_flag
-from tillcast.operators.rollup import pack_subsets
+from tillcast.operators.forecasters import Forecaster, SegmentedForecaster, median_by_flag
+from tillcast.operators.rollup import pack_series, pack_subsets
 from tillcast.operators.runs import (
     accepted,
     all_accepted,
@@ -22,11 +25,21 @@ from tillcast.operators.runs import (
     rejections,
     with_plan,
 )
-from tillcast.rules import COMPANY, MARKET, MAX_HORIZON, REPORT_HORIZON, REPORTING_DAY
-from tillcast.sources.settings import segmented_forecaster, total_forecaster
+from tillcast.rules import (
+    COMPANY,
+    MARKET,
+    MAX_HORIZON,
+    REPORT_HORIZON,
+    REPORTING_DAY,
+    SEGMENTED,
+    TOTAL,
+)
+from tillcast.sources.model_store import chosen_forecaster
+from tillcast.sources.settings import total_forecaster
 from tillcast.sources.sinks import replace_day
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.workspace import checkpointed, output_folder
+from tillcast.training.young import YoungMarketForecaster, fit_day_factors
 
 
 def forecast_total(
@@ -36,6 +49,8 @@ def forecast_total(
     as_of: date = REPORTING_DAY,
     horizon: int = REPORT_HORIZON,
     strict: bool = False,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """Forecast each market's daily total with the stored trees, feeding every prediction back.
 
@@ -44,7 +59,7 @@ def forecast_total(
     `strict`, a rejected market fails the job instead, and nothing is replaced.
     """
     tables = Tables(spark, data_dir)
-    forecaster = total_forecaster(tables)
+    forecaster = chosen_forecaster(tables, TOTAL, model_dir, model_version)
     runs = forecaster.forecast(forecaster.prepare(tables.facts(), as_of, horizon))
     return _store_runs(runs, f"{output_folder(spark, output_dir)}/total", as_of, strict)
 
@@ -56,6 +71,8 @@ def forecast_segmented(
     as_of: date = REPORTING_DAY,
     horizon: int = REPORT_HORIZON,
     strict: bool = False,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """Forecast each market's segments, each with its own network, and add them up per day.
 
@@ -64,23 +81,37 @@ def forecast_segmented(
     rejected market.
     """
     tables = Tables(spark, data_dir)
-    forecaster = segmented_forecaster(tables)
+    forecaster = chosen_forecaster(tables, SEGMENTED, model_dir, model_version)
     runs = forecaster.forecast(forecaster.prepare(tables.facts(), as_of, horizon))
     return _store_runs(runs, f"{output_folder(spark, output_dir)}/segmented", as_of, strict)
 
 
 def forecast_segment_detail(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, horizon: int = MAX_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DAY,
+    horizon: int = MAX_HORIZON,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """The segmented forecast at its longest, with each segment's prediction and share."""
-    return _segment_detail(Tables(spark, data_dir), as_of, horizon, MARKET)
+    tables = Tables(spark, data_dir)
+    forecaster = chosen_forecaster(tables, SEGMENTED, model_dir, model_version)
+    return _segment_detail(forecaster, tables.facts(), as_of, horizon, MARKET)
 
 
 def company_segment_forecast(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, horizon: int = REPORT_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DAY,
+    horizon: int = REPORT_HORIZON,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """The segmented forecast of the whole company taken as one market, segment by segment."""
-    return _segment_detail(Tables(spark, data_dir), as_of, horizon, COMPANY)
+    tables = Tables(spark, data_dir)
+    forecaster = chosen_forecaster(tables, SEGMENTED, model_dir, model_version)
+    return _segment_detail(forecaster, tables.facts(), as_of, horizon, COMPANY)
 
 
 def forecast_aligned_lags(
@@ -116,13 +147,31 @@ def custom_forecaster(
     `forecaster` is a `Forecaster`, or a function as `FunctionForecaster` describes. The default
     predicts the median revenue of the past days that had the step's flag.
     """
-    if not isinstance(forecaster, Forecaster):
-        forecaster = FunctionForecaster(forecaster)
-    runs = accepted(forecaster.prepare(Tables(spark, data_dir).facts(), as_of, horizon))
+    tables = Tables(spark, data_dir)
+    forecaster = chosen_forecaster(tables, forecaster)
+    runs = accepted(forecaster.prepare(tables.facts(), as_of, horizon))
     steps = by_step(forecaster.forecast(runs))
     return steps.select("market_id", "step", "forecast_date", "prediction")
 
 
+def forecast_young_markets(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, horizon: int = REPORT_HORIZON
+) -> DataFrame:
+    """Forecast the markets that have a full plan but only 1 to 30 days, too few for the lags.
+
+    How revenue varies with the weekday and the flag is learnt from all markets' history. A young
+    market supplies its level.
+    """
+    series = checkpointed(pack_series(Tables(spark, data_dir).facts()))
+    runs = with_plan(cut_at(series, as_of), horizon)
+    forecaster = YoungMarketForecaster(fit_day_factors(runs))
+    steps = by_step(forecaster.forecast(accepted(forecaster.judge(runs))))
+    planned_flag = at_step("plan").alias("planned_flag")
+    return steps.select(
+        "market_id", "step", "forecast_date", planned_flag, "history_days", "prediction"
+    )
+
+
 def point_in_time_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -186,8 +235,13 @@ def _store_runs(runs: DataFrame, prefix: str, as_of: date, strict: bool) -> Data
     )
 
 
-def _segment_detail(tables: Tables, as_of: date, horizon: int, keys: Sequence[str]) -> DataFrame:
-    forecaster = segmented_forecaster(tables)
-    detail = forecaster.by_segment(forecaster.prepare(tables.facts(), as_of, horizon, keys))
+def _segment_detail(
+    forecaster: SegmentedForecaster,
+    facts: DataFrame,
+    as_of: date,
+    horizon: int,
+    keys: Sequence[str],
+) -> DataFrame:
+    detail = forecaster.by_segment(forecaster.prepare(facts, as_of, horizon, keys))
     share = F.try_divide("prediction", "step_total").alias("share")
     return detail.select(*keys, "segment", "step", "forecast_date", "prediction", share)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
 from tillcast.operators.correlations import autocorrelations, type_correlations
+from tillcast.operators.levels import level_periods
 from tillcast.operators.quantiles import estimate_quantiles
 from tillcast.operators.rollup import pack_revenue, roll_up_days
 from tillcast.rules import CONTEXT_DAYS, REPORTING_DAY
@@ -27,6 +28,21 @@ def lag_correlations(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     return autocorrelations(pack_revenue(Tables(spark, data_dir).facts(before=as_of)))
 
 
+def revenue_level_shifts(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "drifting_revenue",
+    min_days: int = 14,
+    penalty: float = 3.0,
+) -> DataFrame:
+    """When each market's revenue moved to a lasting new level, after which older history misleads.
+
+    Each row is a period of at least `min_days` days with its mean revenue, and that over the mean
+    of the period before. A higher `penalty` finds fewer shifts.
+    """
+    return level_periods(pack_revenue(Tables(spark, data_dir).read(table)), min_days, penalty)
+
+
 def subscription_type_correlations(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY
 ) -> DataFrame:

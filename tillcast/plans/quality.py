@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillcast.functions.aggregates import money_sum
 from tillcast.functions.arrays import array_sum, last_n, last_of
 from tillcast.functions.dates import month_start, utc_date
-from tillcast.functions.days import days_before
 from tillcast.operators.corrections import distinct_facts
 from tillcast.operators.rollup import pack_series, roll_up_days
 from tillcast.operators.runs import context_fault
@@ -25,12 +24,12 @@ def validate_history(spark: SparkSession, data_dir: str, as_of: date = REPORTING
     """
     tables = Tables(spark, data_dir)
     segments = load_segments(tables)
-    series = pack_series(tables.facts(), segments=segments)
+    # Later rows only show that their market exists, so they are folded into its undated ones.
+    past_date = F.when(F.col("report_date") < as_of, F.col("report_date"))
+    facts = tables.facts().drop("revenue").withColumn("report_date", past_date)
+    series = pack_series(facts, segments=segments)
     all_days = F.array_prepend("segment_days", F.col("days"))
-    histories = F.map_from_arrays(
-        F.lit([TOTAL, *segments.names]),
-        F.transform(all_days, lambda days: days_before(days, F.lit(as_of))),
-    )
+    histories = F.map_from_arrays(F.lit([TOTAL, *segments.names]), all_days)
     apart = series.select("market_id", F.explode(histories).alias("series", "history"))
     return apart.withColumn("context", last_n("history", CONTEXT_DAYS)).select(
         "market_id",

@@ -1,11 +1,13 @@
 """The daily report: headline figures, chart data and one message per recipient.
 
-Messages are written to an outbox table for a mailer to pick up. Nothing is sent from here.
+Messages are written to an outbox table for a mailer to pick up. Nothing is sent from here. A
+report can be made with any `forecaster`, and with a version of the model store `model_dir`, as
+`chosen_forecaster` describes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +16,22 @@ from pyspark.sql.types import StructType
 from tillcast.functions.days import days_before
 from tillcast.operators import reports
 from tillcast.operators.accuracy import standing_runs
+from tillcast.operators.forecasters import Forecaster
 from tillcast.operators.reports import NUMBERS, TEXTS
-from tillcast.operators.rollup import pack_revenue, pack_subsets
+from tillcast.operators.rollup import pack_revenue
 from tillcast.operators.runs import accepted, cut_at, rejections, with_plan
 from tillcast.operators.skew import spread_join
-from tillcast.rules import COMPANY, MARKET, REPORT_HORIZON, REPORTING_DAY, WEEK
+from tillcast.rules import COMPANY, CUSTOM, REPORT_HORIZON, REPORTING_DAY, SEGMENTED, TOTAL, WEEK
 from tillcast.sources import files
 from tillcast.sources.csv_exports import export_lines, judge_lines, recipients
+from tillcast.sources.model_store import chosen_forecaster
 from tillcast.sources.settings import load_templates, total_forecaster
 from tillcast.sources.sinks import DayTable, replace_day
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
 
 DAILY_TEMPLATE = "daily"
+HEADLINES = ("today", "tomorrow", "week", "change_pct")
 
 # The least that a mailer expects: one @, a dot in the domain and no white space.
 ADDRESS = r"\A[^@\s]+@[^@\s.]+\.[^@\s]+\z"
@@ -39,6 +44,9 @@ def daily_report_outbox(
     as_of: date = REPORTING_DAY,
     csv_dir: str | None = None,
     mailing_sheet: str | None = None,
+    forecaster: str | Callable | Forecaster = TOTAL,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """The whole daily job: from raw CSV exports to one finished message per recipient.
 
@@ -48,11 +56,11 @@ def daily_report_outbox(
     `outbox`, which is returned, `outbox_charts` and `outbox_rejections`.
     """
     tables = Tables(spark, data_dir)
-    forecaster = total_forecaster(tables)
+    forecaster = chosen_forecaster(tables, forecaster, model_dir, model_version)
     template = load_templates(tables)[DAILY_TEMPLATE]
 
     lines = judge_lines(export_lines(tables, csv_dir)).withColumnRenamed("line_id", "row_seq")
-    series = pack_subsets(lines, MARKET, {"days": None}, {"n_bad": F.isnotnull("reason")})
+    series = forecaster.pack(lines, n_bad=F.isnotnull("reason"))
     status = F.when(F.col("n_bad") > 0, "bad_lines").otherwise(forecaster.status())
     runs = with_plan(cut_at(series, as_of), REPORT_HORIZON).withColumn("status", status)
     runs = checkpointed(forecaster.forecast(runs).drop("days"))
@@ -68,7 +76,13 @@ def daily_report_outbox(
 
 
 def daily_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DAY,
+    forecaster: str | Callable | Forecaster = TOTAL,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """Each market's headline figures: today, tomorrow, seven days, and today's change.
 
@@ -76,7 +90,7 @@ def daily_report(
     `report_figures`, which is returned, and `report_rejections`.
     """
     tables = Tables(spark, data_dir)
-    forecaster = total_forecaster(tables)
+    forecaster = chosen_forecaster(tables, forecaster, model_dir, model_version)
     runs = forecaster.forecast(forecaster.prepare(tables.facts(), as_of), steps=WEEK)
     runs = checkpointed(
         reports.add_figures(runs).select("market_id", "as_of", "status", *NUMBERS, *TEXTS)
@@ -89,7 +103,13 @@ def daily_report(
 
 
 def company_daily_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = REPORTING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DAY,
+    forecaster: str | Callable | Forecaster = TOTAL,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """The daily report for the whole company, with all facts summed into a single series.
 
@@ -97,7 +117,7 @@ def company_daily_report(
     for the recipients without a market.
     """
     tables = Tables(spark, data_dir)
-    forecaster = total_forecaster(tables)
+    forecaster = chosen_forecaster(tables, forecaster, model_dir, model_version)
     template = load_templates(tables)[DAILY_TEMPLATE]
     run = accepted(forecaster.prepare(tables.facts(), as_of, keys=COMPANY))
     run = checkpointed(forecaster.forecast(run).drop("days"))
@@ -128,20 +148,23 @@ def backfill_report_outbox(
     last_day: date = REPORTING_DAY,
     redo: bool = False,
     days_per_pass: int = 31,
+    forecaster: str | Callable | Forecaster = TOTAL,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
-    """Replay the daily report for a range of dates into the `outbox`, and return those dates.
+    """Replay the daily report for a range of dates into `backfill_outbox`, and return those dates.
 
     One scan of the facts serves `days_per_pass` dates, which are then noted in `finished_dates`.
     A restart skips noted dates unless `redo` is set. A date done again replaces only its own
-    messages.
+    messages, and never those that the daily job made from the exports.
     """
     if last_day < first_day:
         raise ValueError(f"the range from {first_day} to {last_day} is empty")
     tables = Tables(spark, data_dir)
-    forecaster = total_forecaster(tables)
+    forecaster = chosen_forecaster(tables, forecaster, model_dir, model_version)
     template = load_templates(tables)[DAILY_TEMPLATE]
     output = output_folder(spark, output_dir)
-    outbox, ledger = DayTable(spark, f"{output}/outbox"), f"{output}/finished_dates"
+    outbox, ledger = DayTable(spark, f"{output}/backfill_outbox"), f"{output}/finished_dates"
 
     days = [first_day + timedelta(n) for n in range((last_day - first_day).days + 1)]
     finished = [] if redo else files.names_in(spark, ledger)
@@ -157,12 +180,76 @@ def backfill_report_outbox(
     return outbox.read(StructType.fromDDL(reports.OUTBOX_SCHEMA), days)
 
 
+def report_with_forecaster(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DAY,
+    forecasters: str | Sequence[str | Callable | Forecaster] = f"{TOTAL},{SEGMENTED},{CUSTOM}",
+    model_dir: str | None = None,
+    model_version: int | None = None,
+) -> DataFrame:
+    """Run the daily job with each of some forecasters, and return their messages with the figures.
+
+    `forecasters` lists them, or their names with commas between. One rollup serves them all, and
+    none stands in for another that rejects a market. Writes `forecaster_figures`, `_outbox`,
+    `_charts` and `_rejections`, in which a rerun replaces only its own day and forecaster.
+    """
+    tables = Tables(spark, data_dir)
+    wanted = forecasters.split(",") if isinstance(forecasters, str) else forecasters
+    chosen = [chosen_forecaster(tables, each, model_dir, model_version) for each in wanted]
+    if not chosen or len({each.name for each in chosen}) < len(chosen):
+        raise ValueError("give one or more forecasters, each with a name of its own")
+    most_detailed = max(chosen, key=lambda each: each.segments is not None)
+    series = checkpointed(most_detailed.pack(tables.facts()))
+    prefix = f"{output_folder(spark, output_dir)}/forecaster"
+    _, outbox = store_reports(tables, series, chosen, prefix, as_of)
+    return outbox.drop("as_of")
+
+
+def store_reports(
+    tables: Tables, series: DataFrame, forecasters: Sequence[Forecaster], prefix: str, as_of: date
+) -> tuple[DataFrame, DataFrame]:
+    """Report on packed series with each forecaster, and return the stored figures and messages."""
+    template = load_templates(tables)[DAILY_TEMPLATE]
+    planned = with_plan(cut_at(series, as_of), REPORT_HORIZON)
+
+    def report(forecaster: Forecaster) -> list[DataFrame]:
+        runs = forecaster.forecast(forecaster.judge(planned))
+        runs = checkpointed(runs.drop("days", "segment_days", "segment_contexts"))
+        figures = reports.add_figures(accepted(runs))
+        addressed = reports.address_reports(figures, tables.read("recipients"), *HEADLINES)
+        messages = reports.compose_messages(addressed, template.sender, template.body, *HEADLINES)
+        outputs = {
+            "figures": figures.select("market_id", "as_of", *NUMBERS),
+            "outbox": messages,
+            "charts": reports.chart_points(accepted(runs)),
+            "rejections": rejections(runs),
+        }
+        writes = [
+            partial(replace_day, rows, f"{prefix}_{name}/forecaster={forecaster.name}", as_of)
+            for name, rows in outputs.items()
+        ]
+        name = F.lit(forecaster.name).alias("forecaster")
+        return [rows.select(name, "*") for rows in side_by_side(tables.spark, *writes)]
+
+    stored = side_by_side(tables.spark, *[partial(report, each) for each in forecasters])
+    figures, outbox, *_ = (reduce(DataFrame.union, parts) for parts in zip(*stored))
+    return figures, outbox
+
+
 def actual_vs_forecast(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, horizon: int = REPORT_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DAY,
+    horizon: int = REPORT_HORIZON,
+    forecaster: str | Callable | Forecaster = TOTAL,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """The report chart's data: each market's latest 31 actuals, then its dated forecast."""
     tables = Tables(spark, data_dir)
-    forecaster = total_forecaster(tables)
+    forecaster = chosen_forecaster(tables, forecaster, model_dir, model_version)
     runs = accepted(forecaster.prepare(tables.facts(), as_of, horizon))
     return reports.chart_points(forecaster.forecast(runs))
 

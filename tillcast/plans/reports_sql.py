@@ -1,5 +1,6 @@
 """The reports' figures, charts and messages, stated in DuckDB SQL."""
 
+from tillcast.plans.forecasts_sql import CUSTOM_FORECASTER, FORECAST_SEGMENTED, FORECAST_TOTAL
 from tillcast.plans.ingestion_sql import JUDGED_LINES
 from tillcast.plans.shared_sql import (
     AS_OF,
@@ -37,18 +38,21 @@ def _with_texts(numbers: str, series: str) -> str:
     ASOF LEFT JOIN {series} d ON d.market_id = n.market_id AND as_of >= report_date)"""
 
 
-def _figures(series: str = DAYS, dates: str = f"[{AS_OF}]") -> str:
-    numbers = f"""(
-        SELECT market_id, as_of, sum(prediction) FILTER (step = 1) AS today,
+def _numbers(forecast: str, keys: str = "market_id, as_of") -> str:
+    return f"""(
+        SELECT {keys}, sum(prediction) FILTER (step = 1) AS today,
                sum(prediction) FILTER (step = 2) AS tomorrow,
                sum(prediction) FILTER (step <= 7) AS week
-        FROM {steps(total_runs(origins(series, dates), series))} GROUP BY ALL)"""
-    return _with_texts(numbers, series)
+        FROM {forecast} GROUP BY ALL)"""
+
+
+def _figures(series: str = DAYS, dates: str = f"[{AS_OF}]") -> str:
+    return _with_texts(_numbers(steps(total_runs(origins(series, dates), series))), series)
 
 
-def _messages(figures: str) -> str:
+def _messages(figures: str, about: str = "as_of, recipient_id, market_id") -> str:
     return f"""
-    SELECT as_of, recipient_id, market_id, email, sender, {_SUBJECT} AS subject, {_BODY} AS body
+    SELECT {about}, email, sender, {_SUBJECT} AS subject, {_BODY} AS body
     FROM (SELECT *, 'daily' AS template_name FROM {figures})
     JOIN recipients USING (market_id) JOIN report_templates USING (template_name)
     WHERE trim(email, ' ') != ''"""
@@ -65,6 +69,16 @@ WITH clean_lines AS MATERIALIZED (
 
 BACKFILL_REPORT_OUTBOX = _messages(_figures(dates=f"[{AS_OF} - back::INT FOR back IN range(7)]"))
 
+_BY_FORECASTER = f"""(
+    SELECT 'total' AS forecaster, * FROM ({FORECAST_TOTAL}) UNION ALL BY NAME
+    SELECT 'segmented' AS forecaster, * FROM ({FORECAST_SEGMENTED}) UNION ALL BY NAME
+    SELECT 'custom' AS forecaster, * FROM ({CUSTOM_FORECASTER}))"""
+
+REPORT_WITH_FORECASTER = _messages(
+    _with_texts(_numbers(_BY_FORECASTER, f"forecaster, market_id, {AS_OF} AS as_of"), DAYS),
+    "forecaster, recipient_id, market_id, today, tomorrow, week, change_pct",
+)
+
 ACTUAL_VS_FORECAST = f"""
 WITH forecast AS MATERIALIZED {TOTAL_STEPS}
 SELECT market_id, 'actual' AS kind, report_date AS chart_date, revenue::DOUBLE AS amount,

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.requests import answer_requests, judge_requests, with_defaults
+from tillcast.operators.requests import answers_of, judge_requests, with_defaults
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.runs import by_step
-from tillcast.rules import OK, SEGMENTED, TOTAL
-from tillcast.sources.settings import load_segments, segmented_forecaster, total_forecaster
+from tillcast.operators.segments import SegmentMap
+from tillcast.operators.skew import narrowed
+from tillcast.rules import MARKET, OK, SEGMENTED, TOTAL
+from tillcast.sources.model_store import chosen_forecaster
+from tillcast.sources.settings import load_segments
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
@@ -20,35 +23,49 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     `short_history` and `null_history_flag`; otherwise `ok`.
     """
     tables = Tables(spark, data_dir)
-    series = pack_series(tables.facts(), segments=load_segments(tables))
-    judged = judge_requests(with_defaults(tables.read("forecast_requests")).distinct(), series)
+    judged = judged_requests(tables, tables.facts().drop("revenue"), load_segments(tables))
     return judged.select("request_id", "market_id", "history_rows", "status")
 
 
 def serve_forecast_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """Answer every valid request with its own market, forecaster, date, horizon and plan.
 
-    Writes `request_answers`, which is returned, and `refused_requests`. A rerun replaces both.
+    The models are the input folder's, or a version of the model store `model_dir`. Writes
+    `request_answers`, which is returned, and `refused_requests`. A rerun replaces both.
     """
     tables = Tables(spark, data_dir)
-    forecasters = {TOTAL: total_forecaster(tables), SEGMENTED: segmented_forecaster(tables)}
-    series = forecasters[SEGMENTED].pack(tables.facts())
-    judged = judge_requests(with_defaults(tables.read("forecast_requests")).distinct(), series)
-    answered = checkpointed(
-        answer_requests(judged, forecasters).select(
-            "request_id", "market_id", "forecaster", "as_of", "status", "predictions"
-        )
-    )
-    answers = by_step(answered).select(
-        "request_id", "step", "market_id", "forecaster", "forecast_date", "prediction"
+    total, segmented = (
+        chosen_forecaster(tables, name, model_dir, model_version) for name in (TOTAL, SEGMENTED)
     )
+    judged = judged_requests(tables, tables.facts(), segmented.segments)
+    answered = judged.withColumn("predictions", answers_of([total, segmented]))
+    return store_answers(answered, output_folder(spark, output_dir))
+
+
+def judged_requests(
+    tables: Tables, facts: DataFrame, segments: SegmentMap, *more: str
+) -> DataFrame:
+    """Each request once, judged, with `more` of its columns. Only asked markets are rolled up."""
+    requests = tables.read("forecast_requests")
+    series = pack_series(narrowed(facts, requests, MARKET), segments=segments)
+    return judge_requests(with_defaults(requests, *more).distinct(), series)
+
+
+def store_answers(answered: DataFrame, folder: str, *more: str) -> DataFrame:
+    """Replace `request_answers`, which is returned with `more` columns, and `refused_requests`."""
+    about = ["market_id", "forecaster", *more]
+    answered = checkpointed(answered.select("request_id", *about, "as_of", "status", "predictions"))
+    answers = by_step(answered).select("request_id", "step", *about, "forecast_date", "prediction")
     refused = answered.where(F.col("status") != OK).drop("predictions")
-    output = output_folder(spark, output_dir)
     stored, _ = side_by_side(
-        spark,
-        lambda: replace_table(answers, f"{output}/request_answers"),
-        lambda: replace_table(refused, f"{output}/refused_requests"),
+        answered.sparkSession,
+        lambda: replace_table(answers, f"{folder}/request_answers"),
+        lambda: replace_table(refused, f"{folder}/refused_requests"),
     )
     return stored

@@ -17,8 +17,9 @@ from tillcast.operators.scoring import (
     score_with_trees,
 )
 from tillcast.rules import LAGS, REPORTING_DAY, TOTAL
-from tillcast.sources.model_store import ModelStore
+from tillcast.sources.model_store import MODEL_TABLES, ModelStore
 from tillcast.sources.settings import (
+    load_lag_offsets,
     load_segment_models,
     load_segments,
     load_trees,
@@ -57,7 +58,7 @@ def scale_features(spark: SparkSession, data_dir: str, as_of: date = REPORTING_D
     inputs = runs.select("*", F.posexplode("segment_contexts").alias("at", "own_context")).select(
         "market_id",
         forecaster.segments.name_at("at").alias("segment"),
-        first_step_input("own_context").alias("x"),
+        first_step_input("own_context", forecaster.lag_offset).alias("x"),
     )
     # The size of the scalers was checked when the forecaster loaded them.
     features = inputs.join(F.broadcast(tables.read("segment_scalers")), "segment").select(
@@ -76,7 +77,8 @@ def explain_total_forecast(
     """
     tables = Tables(spark, data_dir)
     forecaster = total_forecaster(tables)
-    return explain_first_step(accepted(forecaster.prepare(tables.facts(), as_of)), forecaster.trees)
+    runs = accepted(forecaster.prepare(tables.facts(), as_of))
+    return explain_first_step(runs, forecaster.trees, lag_offset=forecaster.lag_offset)
 
 
 def feature_importance(
@@ -94,8 +96,7 @@ def model_store(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     tables = Tables(spark, data_dir)
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/model_store")
-    store.save(*map(tables.read, ["tree_nodes", "segment_scalers", "segment_networks"]))
-    stored = store.load()
+    stored = store.load(store.save(*map(tables.read, MODEL_TABLES), load_lag_offsets(tables)))
 
     tree_sizes = stored.read("tree_nodes").agg(
         F.lit(TOTAL).alias("model_name"),

@@ -1,4 +1,7 @@
-"""Fitting models from the facts. Only days before `as_of` ever reach a fit."""
+"""Fitting models from the facts. Only days before `as_of` ever reach a fit.
+
+Each model is stored with the lag offset that it was fitted at, and is served at that offset.
+"""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -7,29 +10,36 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.days import days_before, days_from
-from tillcast.models.networks import SegmentModel
-from tillcast.operators.lags import examples
+from tillcast.functions.days import days_from
+from tillcast.operators.lags import examples, examples_before
 from tillcast.operators.rollup import pack_segment_series, pack_series
 from tillcast.operators.runs import accepted, at_step, by_step, cut_at, with_plan
 from tillcast.operators.scoring import model_output, score_with_networks
-from tillcast.rules import LAGS, REPORT_HORIZON, REPORTING_DAY, check_horizon
+from tillcast.rules import (
+    LAG_OFFSET,
+    LAGS,
+    REPORT_HORIZON,
+    REPORTING_DAY,
+    SEGMENTED,
+    TOTAL,
+    check_horizon,
+)
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.settings import (
     load_segment_models,
     load_segments,
     load_trees,
-    scalers_from,
     total_forecaster,
 )
 from tillcast.sources.sinks import replace_day, replace_table
-from tillcast.sources.tables import SCHEMAS, Tables, small_table
+from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
 from tillcast.training import scalers
 from tillcast.training.autoregression import AutoregressionForecaster, fit_autoregressions
-from tillcast.training.boosting import BoostingSettings, check_stored_copy, fit_trees, node_table
-from tillcast.training.networks import NetworkSettings, train_networks
-from tillcast.training.output_layers import fit_output_layers
+from tillcast.training.boosting import BoostingSettings, check_stored_copy, fit_history, node_table
+from tillcast.training.networks import NetworkSettings
+from tillcast.training.output_layers import fit_output_layers, with_output_layers
+from tillcast.training.segments import fit_segments
 from tillcast.training.tuning import tune_trees
 
 
@@ -44,14 +54,13 @@ def train_total_model(
 
     Adds a version to the model store `total_model`. Without examples there is no model and no row.
     """
-    days = examples(checkpointed(pack_series(Tables(spark, data_dir).facts())))
-    is_history = F.col("report_date") < as_of
-    training, later = days.where(is_history), days.where(~is_history)
-    train_rows = training.count()
-    if train_rows:
-        model = fit_trees(training, train_rows, settings)
+    series = checkpointed(pack_series(Tables(spark, data_dir).facts()))
+    later = examples(series).where(F.col("report_date") >= as_of)
+    model, train_rows = fit_history(series, as_of, settings)
+    if model:
         store = ModelStore(spark, f"{output_folder(spark, output_dir)}/total_model")
-        stored = load_trees(store.load(store.save(trees=node_table(spark, model))))
+        version = store.save(trees=node_table(spark, model), lag_offsets={TOTAL: 0})
+        stored = load_trees(store.load(version))
         check_stored_copy(model, stored, later)
         scored = later.withColumn("prediction", model_output(stored, "x"))
     else:
@@ -74,10 +83,12 @@ def tune_total_model(
     """
     this_month = as_of.replace(day=1)
     last_month = (this_month - timedelta(1)).replace(day=1)
-    days = examples(checkpointed(pack_series(Tables(spark, data_dir).facts(before=as_of))))
-    report, nodes = tune_trees(days, [last_month, this_month, as_of], depths, tree_counts, settings)
+    series = checkpointed(pack_series(Tables(spark, data_dir).facts(before=as_of)))
+    boundaries = [last_month, this_month, as_of]
+    report, nodes = tune_trees(series, boundaries, depths, tree_counts, settings)
     if nodes is not None:
-        ModelStore(spark, f"{output_folder(spark, output_dir)}/total_model").save(trees=nodes)
+        store = ModelStore(spark, f"{output_folder(spark, output_dir)}/total_model")
+        store.save(trees=nodes, lag_offsets={TOTAL: 0})
     return report
 
 
@@ -96,13 +107,13 @@ def retrain_and_forecast(
     """
     check_horizon(horizon)
     series = checkpointed(pack_series(Tables(spark, data_dir).facts()))
-    training = examples(series, lag_offset=1).where(F.col("report_date") < as_of)
-    train_rows = training.count()
+    train_rows = examples_before(series, as_of, LAG_OFFSET).count()
     runs = with_plan(cut_at(series, as_of), horizon)
     if train_rows:
         store = ModelStore(spark, f"{output_folder(spark, output_dir)}/forecast_model/{as_of}")
         if store.is_empty():
-            store.save(trees=node_table(spark, fit_trees(training, train_rows, settings)))
+            model, _ = fit_history(series, as_of, settings, LAG_OFFSET)
+            store.save(trees=node_table(spark, model), lag_offsets={TOTAL: LAG_OFFSET})
         forecaster = total_forecaster(store.load())
         steps = by_step(forecaster.forecast(forecaster.judge(runs)))
     else:
@@ -146,25 +157,18 @@ def train_segment_networks(
     """
     tables = Tables(spark, data_dir)
     series = checkpointed(pack_segment_series(tables.facts(), load_segments(tables)))
-    past = series.withColumn("days", days_before(F.col("days"), F.lit(as_of)))
-
-    parameters = checkpointed(scalers.scaler_parameters(past))
-    scaler_rows = scalers.scaler_table(parameters, scalers.STANDARD)
-    counts = parameters.select("segment", "train_rows").distinct()
-    fitted_scalers = scalers_from(scaler_rows)
-    networks = train_networks(past, fitted_scalers, dict(counts.collect()), settings)
-    rows = [network.to_row(segment) for segment, network in networks.items()]
-    network_rows = small_table(spark, rows, SCHEMAS["segment_networks"]).coalesce(1)
+    fit = fit_segments(series, as_of, settings)
 
     store = ModelStore(spark, f"{output_folder(spark, output_dir)}/segment_models")
-    stored = load_segment_models(store.load(store.save(scalers=scaler_rows, networks=network_rows)))
-    for segment, network in networks.items():
-        if not stored[segment].equals(SegmentModel(fitted_scalers[segment], network)):
+    version = store.save(scalers=fit.scalers, networks=fit.networks, lag_offsets={SEGMENTED: 0})
+    stored = load_segment_models(store.load(version))
+    for segment, model in fit.models.items():
+        if not stored[segment].equals(model):
             raise RuntimeError(f"the stored model of segment {segment!r} is not the fitted one")
 
     later = series.withColumn("days", days_from(F.col("days"), F.lit(as_of), lead_in=LAGS))
     # There is one count per segment.
-    trained = later.join(F.broadcast(counts), "segment")
+    trained = later.join(F.broadcast(fit.counts), "segment")
     return score_with_networks(trained, stored, ["market_id", "train_rows"]).select(
         "market_id", "segment", "report_date", "actual", "train_rows", "prediction"
     )
@@ -184,15 +188,11 @@ def fit_segment_output_layers(
     series = pack_segment_series(tables.facts(before=as_of), segments)
     fits = checkpointed(fit_output_layers(series, models))
 
-    networks = tables.read("segment_networks").alias("old")
-    refitted = networks.join(fits.alias("new"), "segment", "left").selectExpr(
-        "segment",
-        "layers",
-        "coalesce(new.out_w, old.out_w) AS out_w",
-        "coalesce(new.out_b, old.out_b) AS out_b",
+    ModelStore(spark, f"{output_folder(spark, output_dir)}/segment_models").save(
+        scalers=tables.read("segment_scalers"),
+        networks=with_output_layers(tables.read("segment_networks"), fits),
+        lag_offsets={SEGMENTED: 0},
     )
-    store = ModelStore(spark, f"{output_folder(spark, output_dir)}/segment_models")
-    store.save(scalers=tables.read("segment_scalers"), networks=refitted)
     terms = "posexplode(array_prepend(out_w, out_b)) AS (term, coefficient)"
     return fits.selectExpr("segment", terms, "train_rows", "rmse")
 

@@ -21,9 +21,13 @@ REPORTING_DAY = date(2023, 9, 27)
 MARKET = ("market_id",)
 COMPANY = ()
 
-# The names of the two forecasters.
+# The names of the two stored forecasters, and of one that the user brings.
 TOTAL = "total"
 SEGMENTED = "segmented"
+CUSTOM = "custom"
+
+# The newest rows that a model passes over, unless it was stored with another offset.
+LAG_OFFSET = 1
 
 # The status of a run or request that passes every guard.
 OK = "ok"

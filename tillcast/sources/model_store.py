@@ -1,15 +1,34 @@
-"""Versioned storage for model tables."""
+"""Versioned storage for model tables, and the choice of the forecaster that a job runs."""
 
+from collections.abc import Callable, Mapping
+from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.sources.settings import load_segment_models, load_trees
-from tillcast.sources.tables import SCHEMAS, Tables
+from tillcast.operators.forecasters import Forecaster, FunctionForecaster, median_by_flag
+from tillcast.rules import CUSTOM, SEGMENTED, TOTAL
+from tillcast.sources import files
+from tillcast.sources.settings import (
+    LAG_OFFSET_SCHEMA,
+    LAG_OFFSETS,
+    load_lag_offsets,
+    load_segment_models,
+    load_trees,
+    segmented_forecaster,
+    total_forecaster,
+)
+from tillcast.sources.tables import SCHEMAS, Tables, small_table
 from tillcast.sources.versions import Versions
 from tillcast.sources.workspace import side_by_side
 
+MODEL_TABLES = ("tree_nodes", "segment_scalers", "segment_networks")
+
+# A release is an empty file named after its instant in UTC and its version.
+RELEASE_TIME = "%Y%m%dT%H%M%S.%fZ"
+
 
 class ModelStore:
     """Versions of the trees, of the segments' networks and scalers, or of both.
@@ -26,36 +45,96 @@ class ModelStore:
         trees: DataFrame | None = None,
         scalers: DataFrame | None = None,
         networks: DataFrame | None = None,
+        lag_offsets: Mapping[str, int] | None = None,
+        number: int | None = None,
     ) -> int:
-        """Store the tables as the next version and return its number.
+        """Store the tables as a version, by default the next, and return its number.
 
-        The stored copy is loaded before the version is published, so a malformed model is refused
-        and the previous version stays the latest.
+        `lag_offsets` says how each forecaster was fitted. The stored copy is loaded before
+        the version is published, so a malformed model is refused and never served.
         """
         if (scalers is None) != (networks is None):
             raise ValueError("networks and scalers must be stored together")
-        given = {"tree_nodes": trees, "segment_scalers": scalers, "segment_networks": networks}
-        number = self.versions.next_number()
+        given = {
+            name: rows.to(StructType.fromDDL(SCHEMAS[name]))
+            for name, rows in zip(MODEL_TABLES, (trees, scalers, networks))
+            if rows is not None
+        }
+        if lag_offsets:
+            rows = [{"forecaster": name, "lag_offset": n} for name, n in lag_offsets.items()]
+            given[LAG_OFFSETS] = small_table(self.spark, rows, LAG_OFFSET_SCHEMA).coalesce(1)
+        loaders = {
+            "tree_nodes": load_trees,
+            "segment_networks": load_segment_models,
+            LAG_OFFSETS: load_lag_offsets,
+        }
+        number = self.versions.next_number() if number is None else number
         with self.versions.writing(number) as folder:
             stored = Tables(self.spark, folder)
-            writes = [
-                partial(rows.to(StructType.fromDDL(SCHEMAS[name])).write.parquet, stored.path(name))
-                for name, rows in given.items()
-                if rows is not None
-            ]
+            writes = [partial(given[name].write.parquet, stored.path(name)) for name in given]
             side_by_side(self.spark, *writes)
-            if trees is not None:
-                load_trees(stored)
-            if networks is not None:
-                load_segment_models(stored)
+            checks = [partial(load, stored) for name, load in loaders.items() if name in given]
+            side_by_side(self.spark, *checks)
         return number
 
     def is_empty(self) -> bool:
         return self.versions.latest() is None
 
+    def has(self, number: int) -> bool:
+        latest = self.versions.latest(number + 1)
+        return latest is not None and latest.number == number
+
     def load(self, number: int | None = None) -> Tables:
         """The tables of one version, by default the latest complete one."""
         version = self.versions.latest(None if number is None else number + 1)
         if version is None or number not in (None, version.number):
             raise FileNotFoundError(f"{self.versions.path} holds no such model version")
         return Tables(self.spark, version.path)
+
+    def release(self, number: int, at: datetime) -> None:
+        """Put a version in service from an instant on. Releasing an earlier one is a rollback."""
+        self.load(number)
+        name = f"{at.astimezone(timezone.utc):{RELEASE_TIME}}-{number}"
+        files.mark(self.spark, f"{self.versions.path}/releases/{name}")
+
+    def releases(self) -> list[tuple[datetime, int]]:
+        """Every release and rollback in order of time, with the version that it put in service."""
+        names = files.names_in(self.spark, f"{self.versions.path}/releases")
+        parts = (name.split("-") for name in names)
+        return sorted((datetime.fromisoformat(at), int(number)) for at, number in parts)
+
+    def in_service(self) -> int | None:
+        """The version of the latest release so far, or None if there has been none."""
+        past = [number for at, number in self.releases() if at <= datetime.now(timezone.utc)]
+        return past[-1] if past else None
+
+    def in_service_at(self, instant: Column) -> Column:
+        """The version in service at an instant. The first release also covers all earlier ones."""
+        (_, first), *later = self.releases()
+        return F.coalesce(*[F.when(instant >= at, n) for at, n in reversed(later)], F.lit(first))
+
+
+def chosen_forecaster(
+    tables: Tables,
+    forecaster: str | Callable | Forecaster,
+    model_dir: str | None = None,
+    model_version: int | None = None,
+) -> Forecaster:
+    """The forecaster that a job was handed, as itself, as a function or by name.
+
+    `total` and `segmented` run the input folder's models, or those of the model store `model_dir`:
+    `model_version`, else the version in service, else the latest. `custom` is `median_by_flag`.
+    """
+    if isinstance(forecaster, Forecaster):
+        return forecaster
+    if callable(forecaster) or forecaster == CUSTOM:
+        return FunctionForecaster(forecaster if callable(forecaster) else median_by_flag)
+    if forecaster not in (TOTAL, SEGMENTED):
+        raise ValueError(f"forecaster must be {TOTAL}, {SEGMENTED} or {CUSTOM}, not {forecaster!r}")
+    models = tables
+    if model_dir is not None:
+        store = ModelStore(tables.spark, model_dir)
+        models = store.load(store.in_service() if model_version is None else model_version)
+    elif model_version is not None:
+        raise ValueError("a model version needs the model store that holds it")
+    return total_forecaster(models) if forecaster == TOTAL else segmented_forecaster(tables, models)

@@ -9,6 +9,8 @@ from tillcast.models.networks import Network, Scalers, SegmentModel
 from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.forecasters import SegmentedForecaster, TreeForecaster
 from tillcast.operators.segments import SegmentMap
+from tillcast.rules import CONTEXT_DAYS, LAG_OFFSET, LAGS, SEGMENTED, TOTAL
+from tillcast.sources import files
 from tillcast.sources.tables import Tables, load_settings
 from tillcast.sources.workspace import side_by_side
 
@@ -18,6 +20,9 @@ MAX_MAPPED_TYPES = 10_000
 MAX_SEGMENTS = 100
 MAX_TEMPLATES = 100
 
+LAG_OFFSETS = "lag_offsets"
+LAG_OFFSET_SCHEMA = "forecaster string, lag_offset int"
+
 
 class Template(NamedTuple):
     template_name: str
@@ -72,15 +77,28 @@ def segment_models_from(scalers: DataFrame, networks: DataFrame) -> dict[str, Se
     }
 
 
-def total_forecaster(tables: Tables) -> TreeForecaster:
-    """The forecaster that runs the stored trees."""
-    return TreeForecaster(load_trees(tables))
+def load_lag_offsets(models: Tables) -> dict[str, int]:
+    """The lag offset at which each forecaster's model was fitted. The table of them is optional."""
+    offsets = {TOTAL: LAG_OFFSET, SEGMENTED: LAG_OFFSET}
+    if files.exists(models.spark, path := models.path(LAG_OFFSETS)):
+        rows = models.spark.read.schema(LAG_OFFSET_SCHEMA).parquet(path)
+        offsets |= zip(*load_settings(rows, LAG_OFFSETS, len(offsets)).to_pydict().values())
+    if not set(offsets.values()) <= set(range(CONTEXT_DAYS - LAGS + 1)):
+        raise ValueError(f"a run's context is too short for the lag offsets {offsets}")
+    return offsets
+
+
+def total_forecaster(models: Tables) -> TreeForecaster:
+    """The forecaster that runs the stored trees, reading lags as they were fitted."""
+    return TreeForecaster(load_trees(models), load_lag_offsets(models)[TOTAL])
 
 
-def segmented_forecaster(tables: Tables) -> SegmentedForecaster:
-    """The forecaster that runs the stored networks. Every segment must have one."""
-    loads = partial(load_segments, tables), partial(load_segment_models, tables)
-    return SegmentedForecaster(*side_by_side(tables.spark, *loads))
+def segmented_forecaster(tables: Tables, models: Tables | None = None) -> SegmentedForecaster:
+    """The same for the networks in `models`, or else in `tables`. Every segment must have one."""
+    models = models or tables
+    loads = partial(load_segments, tables), partial(load_segment_models, models)
+    lag_offset = load_lag_offsets(models)[SEGMENTED]
+    return SegmentedForecaster(*side_by_side(tables.spark, *loads), lag_offset)
 
 
 def load_templates(tables: Tables) -> dict[str, Template]:

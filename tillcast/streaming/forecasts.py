@@ -1,6 +1,6 @@
 """Forecasts made as facts and requests arrive."""
 
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +9,16 @@ from tillcast.functions.aggregates import MONEY
 from tillcast.functions.arrays import array_sum, last_n, last_of
 from tillcast.operators.dedupe import first_arrivals
 from tillcast.operators.reports import first_days
-from tillcast.operators.requests import answer_requests, judge_requests, with_defaults
+from tillcast.operators.requests import answers_of, judge_requests, with_defaults
 from tillcast.operators.rollup import pack_days, roll_up_days
+from tillcast.operators.skew import narrowed
 from tillcast.rules import CONTEXT_DAYS, MARKET, OK, SEGMENTED, TOTAL
-from tillcast.sources.keyed_table import KeyedTable
-from tillcast.sources.settings import segmented_forecaster, total_forecaster
+from tillcast.sources import files
+from tillcast.sources.keyed_table import Division, KeyedTable
+from tillcast.sources.model_store import chosen_forecaster
+from tillcast.sources.settings import total_forecaster
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import checkpointed, output_folder, staged
+from tillcast.sources.workspace import output_folder, shared_folder, staged
 from tillcast.streaming.runner import drain, each_batch
 
 NEXT_DAY_SCHEMA = (
@@ -67,28 +70,37 @@ def stream_forecast_requests(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
     """Answer or refuse each arriving request exactly once, adding the reply to `request_replies`.
 
-    The facts are rolled up once per call, not once per batch.
+    The facts are rolled up once per call, into buckets by market. A batch reads only the buckets
+    of its own markets, and moves only their series.
     """
     tables = Tables(spark, data_dir)
-    forecasters = {TOTAL: total_forecaster(tables), SEGMENTED: segmented_forecaster(tables)}
+    total, segmented = (
+        chosen_forecaster(tables, name, model_dir, model_version) for name in (TOTAL, SEGMENTED)
+    )
     folder = f"{output_folder(spark, output_dir)}/request_replies"
     table = KeyedTable(spark, f"{folder}/table", REPLY_SCHEMA, ["request_id"])
     figures = {**first_days(), "horizon_total": array_sum("predictions")}
-
-    @cache
-    def series() -> DataFrame:
-        return checkpointed(forecasters[SEGMENTED].pack(tables.facts()))
-
-    def reply(arrived: DataFrame, batch: int) -> None:
-        with staged(spark, arrived) as unanswered:
-            answered = answer_requests(judge_requests(unanswered, series()), forecasters)
+    packed = segmented.pack(tables.facts())
+    by_market = Division("market_id", tables.size("offer_revenue"))
+
+    def reply(series: KeyedTable, arrived: DataFrame, batch: int) -> None:
+        if series.last_commit() is None:
+            series.commit(packed)
+        with staged(spark, arrived) as asked:
+            judged = judge_requests(asked, narrowed(series.read(near=asked), asked, MARKET))
+            answered = judged.withColumn("predictions", answers_of([total, segmented]))
             table.commit(answered.withColumns(figures), batch)
 
     requests = with_defaults(tables.stream("forecast_requests", files_per_batch))
-    drain(spark, each_batch(first_arrivals(requests, "request_id"), f"{folder}/checkpoint", reply))
+    with files.temporary_folder(spark, shared_folder(spark)) as scratch:
+        series = KeyedTable(spark, scratch, packed.schema, MARKET, division=by_market)
+        arrivals = first_arrivals(requests, "request_id")
+        drain(spark, each_batch(arrivals, f"{folder}/checkpoint", partial(reply, series)))
     return table.read()
 
 

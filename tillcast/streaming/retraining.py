@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import utc_date
-from tillcast.operators.rollup import pack_days, roll_up_days
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.operators.day_versions import VERSION_KEY, daily_loads
+from tillcast.sources.keyed_table import Division, KeyedTable
 from tillcast.sources.model_store import ModelStore
+from tillcast.sources.settings import load_lag_offsets
 from tillcast.sources.tables import Tables, small_table
-from tillcast.sources.workspace import checkpointed, output_folder, staged
+from tillcast.sources.workspace import output_folder, staged
 from tillcast.streaming.runner import drain, each_batch
-from tillcast.training.drift import REVIEW_SCHEMA, DriftMonitor, DriftPolicy
+from tillcast.training.drift import REVIEW_SCHEMA, DriftMonitor, DriftPolicy, Review
 
 
 def retrain_on_drift(
@@ -19,36 +19,48 @@ def retrain_on_drift(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     policy: DriftPolicy = DriftPolicy(),
+    feed: str = "offer_revenue",
 ) -> DataFrame:
-    """Review the trees whenever the feed passes a review date, and return the log of reviews.
+    """Review the trees whenever the `feed` passes a review date, and return the log of reviews.
 
     If the recent error has drifted, a challenger is trained, and it is promoted only if it beats
-    the current model on days that neither was trained on. Under `drift_watch`, `models` keeps every
-    version that has served, starting with the given trees, and the latest row of `reviews` names
-    the one in service. A stop between the two leaves an unused version and the review is repeated.
+    the current model on days that neither was trained on. Each review names the `model_version` in
+    service after it. A feed that arrives in load order gives the same log in any batches.
+
+    The model store `drift_watch/models` keeps every version that has served, starting with the
+    given trees. Hand it to a forecast or report as `model_dir` to follow the promotions.
     """
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/drift_watch"
-    facts = tables.stream("offer_revenue", files_per_batch)
-    changes = roll_up_days(facts, loaded_on=F.max(utc_date("loaded_at")))
-    days = KeyedTable(spark, f"{folder}/days", changes.schema, ["market_id", "report_date"])
+    changes = daily_loads(tables.stream(feed, files_per_batch))
+    by_date = Division("report_date", tables.size(feed))
+    loads = KeyedTable(spark, f"{folder}/loads", changes.schema, VERSION_KEY, division=by_date)
     reviews = KeyedTable(spark, f"{folder}/reviews", REVIEW_SCHEMA, ["review_date"])
     store = ModelStore(spark, f"{folder}/models")
     if store.is_empty():
-        store.save(trees=tables.read("tree_nodes"))
-
-    def watch(changed_days: DataFrame, batch: int) -> None:
-        with staged(spark, changed_days) as changed:
-            days.commit(changed, batch)
-            today = changed.agg(F.max("loaded_on")).first()[0]
-        if last := reviews.read(before=batch).orderBy(F.desc("review_date")).first():
-            reviewed, version = last.review_date, last.model_version
-        else:
-            reviewed, version = days.read().agg(F.min("loaded_on")).first()[0], 0
-        if today and (due := policy.review_dates(reviewed, today)):
-            monitor = DriftMonitor(checkpointed(pack_days(days.read())), store, version, policy)
-            held = [monitor.review(day)._asdict() for day in due]
+        store.save(trees=tables.read("tree_nodes"), lag_offsets=load_lag_offsets(tables))
+    monitor = DriftMonitor(loads, store, policy)
+
+    def watch(changed_loads: DataFrame, batch: int) -> None:
+        with staged(spark, changed_loads) as changed:
+            loads.commit(changed, batch)
+            today = changed.agg(F.max("valid_from")).first()[0]
+        last = reviews.read(before=batch).orderBy(F.desc("review_date")).first()
+        last = Review(*(last or loads.read().agg(F.min("valid_from")).first()))
+        if today and (due := policy.review_dates(last.review_date, today)):
+            held = [review._asdict() for review in monitor.reviews(last, due)]
             reviews.commit(small_table(spark, held, REVIEW_SCHEMA).coalesce(1), batch)
 
     drain(spark, each_batch(changes, f"{folder}/checkpoint", watch))
-    return reviews.read()
+    return reviews.read().drop("usual_missed", "usual_earned")
+
+
+def retrain_on_drifting_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The same watch over `drifting_revenue`, the feed in which business changes for good."""
+    folder = f"{output_folder(spark, output_dir)}/drifting_revenue"
+    return retrain_on_drift(spark, data_dir, folder, files_per_batch, feed="drifting_revenue")

@@ -1,26 +1,26 @@
 """Fitting boosted trees with Spark ML, and turning them into a table of nodes."""
 
 from dataclasses import dataclass
+from datetime import date
 from math import ceil
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.trees import TreeEnsemble
+from tillcast.operators.lags import examples_before
 from tillcast.operators.scoring import model_output
-from tillcast.rules import INPUT_WIDTH, LAGS
-from tillcast.sources.workspace import checkpointed, scratch_folder
+from tillcast.rules import MARKET
+from tillcast.sources import files
+from tillcast.sources.workspace import checkpointed, shared_folder
 
 # Every level of every tree is a job that ships one histogram per partition, so partitions are
 # kept full: between these sizes there is one per core.
 MIN_PARTITION_ROWS = 40_000
 MAX_PARTITION_ROWS = 500_000
 
-# A label counts up to this multiple of its mean revenue lag. Beyond it lie one-off spikes.
-SPIKE_FACTOR = 2.0
-
 # The part of Spark ML's saved form that describes the nodes.
 SAVED_NODES = (
     "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int,"
@@ -40,19 +40,22 @@ class BoostingSettings:
     seed: int = 7
 
 
-def fit_trees(examples: DataFrame, n_rows: int, settings: BoostingSettings) -> GBTRegressionModel:
-    """Fit `actual` to `x` over all `n_rows` examples.
+def laid_out(series: DataFrame, n_examples: int) -> DataFrame:
+    """The series in partitions that suit a fit to that many of their examples.
 
-    Examples are dealt and ordered by their own values, so the fit depends neither on how they
-    were partitioned nor on any row that is not among them.
+    Packed series are moved, a thirtieth of their lag table. They are dealt and ordered by market,
+    so a fit depends neither on how the facts were partitioned nor on days that it leaves out.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_parts = max(min(cores, ceil(n_rows / MIN_PARTITION_ROWS)), ceil(n_rows / MAX_PARTITION_ROWS))
-    points = (
-        examples.select("x", _label().alias("label"), F.xxhash64(*examples.columns).alias("order"))
-        .repartition(n_parts, "order")
-        .sortWithinPartitions("order")
-        .select(array_to_vector("x").alias("features"), "label")
+    cores = series.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, ceil(n_examples / MIN_PARTITION_ROWS))
+    n_parts = max(busy_cores, ceil(n_examples / MAX_PARTITION_ROWS))
+    return checkpointed(series.repartition(n_parts, *MARKET).sortWithinPartitions(*MARKET))
+
+
+def fit_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+    """Fit `actual` to `x` over all the examples, which should come from `laid_out` series."""
+    points = examples.select(
+        array_to_vector("x").alias("features"), F.col("actual").cast("double").alias("label")
     )
     booster = GBTRegressor(
         maxIter=settings.n_trees,
@@ -62,24 +65,36 @@ def fit_trees(examples: DataFrame, n_rows: int, settings: BoostingSettings) -> G
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    return booster.fit(checkpointed(points))
+    return booster.fit(points)
+
+
+def fit_history(
+    series: DataFrame, end: date, settings: BoostingSettings, lag_offset: int = 0
+) -> tuple[GBTRegressionModel | None, int]:
+    """The trees fitted to all examples before a day, if there are any, and their number."""
+    if not (n_examples := examples_before(series, end, lag_offset).count()):
+        return None, 0
+    training = examples_before(laid_out(series, n_examples), end, lag_offset)
+    return fit_trees(training, settings), n_examples
 
 
 def node_table(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
     """The fitted trees in the layout of `tree_nodes`."""
-    folder = scratch_folder(spark)
-    model.write().save(folder)
-    saved = spark.read.schema(SAVED_NODES).parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    return saved.withColumn("weight", F.get(F.lit(list(model.treeWeights)), "treeID")).selectExpr(
-        "bigint(treeID) AS tree",
-        "bigint(id) AS node",
-        "weight",
-        "split.featureIndex AS feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "bigint(leftChild) AS left_child",
-        "bigint(rightChild) AS right_child",
-        "prediction AS leaf_value",
-    )
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        model.write().save(folder)
+        saved = spark.read.schema(SAVED_NODES).parquet(f"{folder}/data")
+        weight = F.get(F.lit(list(model.treeWeights)), "treeID").alias("weight")
+        nodes = saved.select("treeID", weight, "nodeData.*").selectExpr(
+            "bigint(treeID) AS tree",
+            "bigint(id) AS node",
+            "weight",
+            "split.featureIndex AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+            "bigint(leftChild) AS left_child",
+            "bigint(rightChild) AS right_child",
+            "prediction AS leaf_value",
+        )
+        return checkpointed(nodes.coalesce(1))
 
 
 def check_stored_copy(model: GBTRegressionModel, stored: TreeEnsemble, examples: DataFrame) -> None:
@@ -89,10 +104,3 @@ def check_stored_copy(model: GBTRegressionModel, stored: TreeEnsemble, examples:
     worst = fitted.agg(F.max(gap)).first()[0]
     if worst is not None and not worst < 1e-6:
         raise RuntimeError(f"the stored trees are off the fitted ones by a fraction of {worst}")
-
-
-def _label() -> Column:
-    """The day's revenue, cut back where it is a spike. A history of zeros sets no limit."""
-    revenue_lags = " + ".join(f"abs(x[{at}])" for at in range(1, INPUT_WIDTH, 2))
-    limit = F.expr(f"nullif({revenue_lags}, 0)") * (SPIKE_FACTOR / LAGS)
-    return F.greatest(F.least(F.col("actual").cast("double"), limit), -limit)

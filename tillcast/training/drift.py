@@ -1,35 +1,48 @@
-"""Reviewing the live error of the trees, and replacing them when a refit does better."""
+"""Reviewing the live error of the trees, and replacing them when a refit does better.
 
-from dataclasses import dataclass
+A review knows only the rows that were loaded before its date, so it comes out the same whenever it
+is held. It scores and trains at the lag offset at which the trees forecast.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.trees import TreeEnsemble
+from tillcast.functions.days import days_from
+from tillcast.operators.forecasters import TreeForecaster
 from tillcast.operators.lags import examples
-from tillcast.operators.scoring import score_with_trees
+from tillcast.operators.rollup import pack_series
+from tillcast.operators.scoring import model_output
+from tillcast.rules import CONTEXT_DAYS, MARKET, TOTAL
+from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.model_store import ModelStore
-from tillcast.sources.settings import load_trees, trees_from
-from tillcast.training.boosting import BoostingSettings, fit_trees, node_table
+from tillcast.sources.settings import total_forecaster, trees_from
+from tillcast.sources.workspace import checkpointed
+from tillcast.training.boosting import BoostingSettings, fit_history, node_table
 
 REVIEW_SCHEMA = (
     "review_date date, model_version int, live_error double, usual_error double, decision string,"
-    " current_error double, challenger_error double"
+    " current_error double, challenger_error double, usual_missed double, usual_earned double"
 )
+PERIOD = ("review_date", *MARKET)
 
 
 @dataclass(frozen=True)
 class DriftPolicy:
     """Reviews are `period` days apart, and each judges the period that has just ended.
 
-    The error has drifted when it exceeds the model's usual error by more than `tolerance`.
+    The error has drifted when it exceeds the model's usual error by more than `tolerance`. Lags are
+    looked for up to `lookback` days before the period; a day with older ones is not scored.
     """
 
     period: int = 14
     tolerance: float = 0.1
     settings: BoostingSettings = BoostingSettings()
+    lookback: int = 2 * CONTEXT_DAYS
 
     def review_dates(self, after: date, through: date) -> list[date]:
         """The review dates in a range. They are fixed by the calendar, and start on a Monday."""
@@ -41,60 +54,112 @@ class Review(NamedTuple):
     """One review, with the model version that is in service after it.
 
     Errors are summed absolute errors over summed absolute revenue, one step ahead. The decision
-    is `no_data`, `steady`, `kept` (drifted, but the challenger was no better) or `promoted`.
+    is `no_data`, `steady`, `kept` (drifted, but the challenger was no better) or `promoted`. The
+    last two sums make the next usual error. They cover the version's periods without drift, and
+    start from a promoted challenger's trial.
     """
 
     review_date: date
-    model_version: int
-    live_error: float | None
-    usual_error: float | None
-    decision: str
+    model_version: int = 0
+    live_error: float | None = None
+    usual_error: float | None = None
+    decision: str = "no_data"
     current_error: float | None = None
     challenger_error: float | None = None
+    usual_missed: float = 0.0
+    usual_earned: float = 0.0
 
 
 class DailyErrors:
-    """A model's error per date over all series. It holds one pair of sums per calendar date."""
-
-    def __init__(self, series: DataFrame, trees: TreeEnsemble):
-        by_date = score_with_trees(series, trees).groupBy("report_date")
-        missed, earned = "sum(abs(prediction - double(actual)))", "sum(abs(double(actual)))"
-        self.sums = sorted(by_date.agg(F.expr(missed), F.expr(earned)).collect())
-
-    def between(self, start: date, end: date) -> float | None:
-        """The error over the dates from `start` up to but not including `end`."""
+    """A model's errors in some periods. It holds one pair of sums per calendar date."""
+
+    def __init__(self, periods: DataFrame, forecaster: TreeForecaster, last_days: int):
+        days = examples(periods, PERIOD, forecaster.lag_offset)
+        days = days.where(F.datediff("review_date", "report_date") <= last_days)
+        actual = F.col("actual").cast("double")
+        missed = F.abs(model_output(forecaster.trees, "x") - actual)
+        by_date = days.groupBy("report_date").agg(F.sum(missed), F.sum(F.abs(actual)))
+        self.sums = sorted(by_date.collect())
+
+    def before(self, end: date, n_days: int) -> tuple[float, float]:
+        """The revenue missed and the revenue earned on the days just before a date."""
+        start = end - timedelta(n_days)
         sums = [(missed, earned) for day, missed, earned in self.sums if start <= day < end]
-        earned = sum(earned for _, earned in sums)
-        return sum(missed for missed, _ in sums) / earned if earned else None
+        return sum((missed for missed, _ in sums), 0.0), sum((earned for _, earned in sums), 0.0)
 
 
 class DriftMonitor:
-    """Holds successive reviews of the model in service on the same series."""
-
-    def __init__(self, series: DataFrame, store: ModelStore, version: int, policy: DriftPolicy):
-        self.series, self.store, self.version, self.policy = series, store, version, policy
-        self.errors = DailyErrors(series, load_trees(store.load(version)))
-
-    def review(self, day: date) -> Review:
-        """Judge the period before `day` against all earlier days. Later days play no part.
-
-        On drift, a challenger is trained on everything up to the middle of the period, so that it
-        has seen the change, and both models are compared on the second half, which neither has.
-        """
-        start = day - timedelta(self.policy.period)
-        live, usual = self.errors.between(start, day), self.errors.between(date.min, start)
-        if live is None or usual is None:
-            return Review(day, self.version, live, usual, "no_data")
-        if live <= usual * (1 + self.policy.tolerance):
-            return Review(day, self.version, live, usual, "steady")
-
-        held_out = day - timedelta(self.policy.period // 2)
-        training = examples(self.series).where(F.col("report_date") < held_out)
-        model = fit_trees(training, training.count(), self.policy.settings)
-        nodes = node_table(self.series.sparkSession, model)
-        rival = DailyErrors(self.series, trees_from(nodes))
-        current, challenger = self.errors.between(held_out, day), rival.between(held_out, day)
-        if current is None or challenger >= current:
-            return Review(day, self.version, live, usual, "kept", current, challenger)
-        self.version, self.errors = self.store.save(trees=nodes), rival
-        return Review(day, self.version, live, usual, "promoted", current, challenger)
+    """Holds reviews from `loads`, the table of what each load date added to each day."""
+
+    def __init__(self, loads: KeyedTable, store: ModelStore, policy: DriftPolicy):
+        self.loads, self.store, self.policy = loads, store, policy
+
+    def reviews(self, last: Review, due: Sequence[date]) -> Iterator[Review]:
+        """The reviews that follow the last one. Each model scores its periods in one pass."""
+        periods, version = checkpointed(self._periods(due)), None
+        for day in due:
+            if version != last.model_version:
+                version = last.model_version
+                serving = total_forecaster(self.store.load(version))
+                remaining = periods.where(F.col("review_date") >= day)
+                errors = DailyErrors(remaining, serving, self.policy.period)
+            missed, earned = errors.before(day, self.policy.period)
+            usual = {"usual_missed": last.usual_missed, "usual_earned": last.usual_earned}
+            last = Review(day, version, _share(missed, earned), _share(*usual.values()), **usual)
+            is_judged = None not in (last.live_error, last.usual_error)
+            if is_judged and last.live_error > last.usual_error * (1 + self.policy.tolerance):
+                period = periods.where(F.col("review_date") == day)
+                last = self._challenge(last, period, serving, errors)
+            else:
+                last = last._replace(
+                    decision="steady" if is_judged else "no_data",
+                    usual_missed=last.usual_missed + missed,
+                    usual_earned=last.usual_earned + earned,
+                )
+            yield last
+
+    def _challenge(
+        self, review: Review, period: DataFrame, serving: TreeForecaster, errors: DailyErrors
+    ) -> Review:
+        """Train a challenger up to the middle of the period, and try both on the other half."""
+        day, trial_days = review.review_date, self.policy.period // 2
+        current_error = _share(*errors.before(day, trial_days))
+        review = review._replace(decision="kept", current_error=current_error)
+        known = _as_facts(self.loads.read()).where(F.col("valid_from") < day)
+        history, end = checkpointed(pack_series(known)), day - timedelta(trial_days)
+        model, _ = fit_history(history, end, self.policy.settings, serving.lag_offset)
+        if model is None or review.current_error is None:
+            return review
+
+        nodes = node_table(self.store.spark, model)
+        challenger = replace(serving, trees=trees_from(nodes))
+        missed, earned = DailyErrors(period, challenger, trial_days).before(day, trial_days)
+        review = review._replace(challenger_error=missed / earned)
+        if review.challenger_error >= review.current_error:
+            return review
+        version = self.store.save(trees=nodes, lag_offsets={TOTAL: serving.lag_offset})
+        return review._replace(
+            model_version=version, decision="promoted", usual_missed=missed, usual_earned=earned
+        )
+
+    def _periods(self, due: Sequence[date]) -> DataFrame:
+        """Per review and market, the `days` of the period and their lags, as known by then."""
+        reach = self.policy.period + self.policy.lookback
+        dates = F.sequence(F.lit(due[0] - timedelta(reach)), F.lit(due[-1]))
+        needed = self.store.spark.range(1).select(F.explode(dates).alias("report_date"))
+        loads = _as_facts(self.loads.read(near=needed))
+        seen = loads.withColumn("review_date", F.explode(F.lit(list(due)))).where(
+            f"valid_from < review_date AND datediff(review_date, report_date) BETWEEN 1 AND {reach}"
+        )
+        start = F.date_sub("review_date", self.policy.period)
+        with_lags = days_from(F.col("days"), start, lead_in=CONTEXT_DAYS)
+        return pack_series(seen, PERIOD).withColumn("days", with_lags)
+
+
+def _as_facts(loads: DataFrame) -> DataFrame:
+    """Loads roll up like facts, each standing for the row that gave it its flag."""
+    return loads.withColumnRenamed("flag_seq", "row_seq")
+
+
+def _share(missed: float, earned: float) -> float | None:
+    return missed / earned if earned else None

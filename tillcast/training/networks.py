@@ -31,6 +31,7 @@ class NetworkSettings:
 
     Errors beyond `huber_width`, in scaled units, count linearly, so spikes do not steer the fit.
     A shard too small for `min_steps` batches goes over its examples several times in a pass.
+    Shards should each hold tens of markets or more. Smaller ones learn too differently to average.
     """
 
     units: tuple[int, ...] = (8,)

@@ -6,9 +6,8 @@ from math import isqrt
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillcast.models.inputs import complete_inputs
 from tillcast.models.networks import SegmentModel
-from tillcast.operators.batches import per_series, revenue_and_flags
+from tillcast.operators.batches import Examples, per_series, summarise_examples
 from tillcast.operators.vectors import sum_vectors
 
 PENALTY = 1e-6
@@ -24,15 +23,11 @@ def fit_output_layers(
     one pass serves all segments.
     """
 
-    @per_series("array<double>")
-    def products(segment, revenue, flags):
-        days, inputs = complete_inputs(revenue, flags)
-        if not len(days):
-            return None
-        scalers, network = models[segment]
-        hidden = network.hidden(scalers.scale_inputs(inputs))
-        terms = np.column_stack([np.ones(len(days)), hidden, scalers.scale_revenue(revenue[days])])
-        return (terms.T @ terms).ravel()
+    def products(stack: Examples) -> tuple[np.ndarray]:
+        scalers, network = models[stack.model]
+        hidden = network.hidden(scalers.scale_inputs(stack.inputs))
+        terms = np.column_stack([np.ones(len(hidden)), hidden, scalers.scale_revenue(stack.actual)])
+        return ((terms.T @ terms).ravel(),)
 
     @per_series("out_b double, out_w array<double>, train_rows bigint, rmse double")
     def solve(sums):
@@ -45,6 +40,17 @@ def fit_output_layers(
         rmse = np.sqrt(max(residual @ covariance @ residual, 0))
         return residual @ means, weights, int(sums[0]), rmse
 
-    parts = segment_series.withColumn("products", products("segment", *revenue_and_flags("days")))
+    parts = summarise_examples(segment_series, products, "products array<double>")
     sums = sum_vectors(parts, ["segment"], "products")
     return sums.select("segment", solve("products").alias("fit")).select("segment", "fit.*")
+
+
+def with_output_layers(networks: DataFrame, fits: DataFrame) -> DataFrame:
+    """The networks with their fitted output layers. One without a fit stays as it is."""
+    both = networks.alias("old").join(fits.alias("new"), "segment", "left")
+    return both.selectExpr(
+        "segment",
+        "layers",
+        "coalesce(new.out_w, old.out_w) AS out_w",
+        "coalesce(new.out_b, old.out_b) AS out_b",
+    )

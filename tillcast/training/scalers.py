@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.inputs import complete_inputs
-from tillcast.operators.batches import per_series, revenue_and_flags
+from tillcast.operators.batches import Examples, summarise_examples
 from tillcast.rules import INPUT_WIDTH
+from tillcast.sources.workspace import checkpointed
 
 MIN_MAX = "min_max"
 STANDARD = "standard"
@@ -14,39 +14,40 @@ STANDARD = "standard"
 # Variables are numbered like the model input, and the target follows it.
 TARGET = INPUT_WIDTH
 
+MOMENTS = "n bigint, mean array<double>, var array<double>, low array<double>, high array<double>"
 
-@per_series(
-    "n bigint, mean array<double>, var array<double>, low array<double>, high array<double>"
-)
-def _moments(revenue, flags):
-    days, inputs = complete_inputs(revenue, flags)
-    if not len(days):
-        return None
-    values = np.column_stack([inputs, revenue[days]])
-    return len(days), values.mean(0), values.var(0), values.min(0), values.max(0)
+
+def _moments(stack: Examples) -> tuple:
+    values = np.column_stack([stack.inputs, stack.actual])
+    low = values.min(0)
+    above = values - low
+    return len(values), low + above.mean(0), above.var(0), low, values.max(0)
 
 
 def scaler_parameters(segment_series: DataFrame) -> DataFrame:
     """Per segment, `kind` and `variable_no`: `centre` and `scale` over all complete examples.
 
-    Each series is reduced to its moments where it lies, and Spark pools those. A constant variable
-    gets scale 1.
+    Examples are reduced to moments where they lie, and Spark pools those. Deviations are squared
+    only after the pooled mean is taken off, so large and nearly equal values keep their spread. A
+    constant variable gets scale 1.
     """
-    moments = segment_series.select("segment", _moments(*revenue_and_flags("days")).alias("of"))
-    variables = moments.select("*", F.posexplode_outer("of.mean").alias("variable_no", "mean"))
+    moments = checkpointed(summarise_examples(segment_series, _moments, MOMENTS))
+    variables = moments.selectExpr(
+        "segment", "n", "posexplode(arrays_zip(mean, var, low, high)) AS (variable_no, of)"
+    )
+    variable = ["segment", "variable_no"]
+    means = variables.groupBy(*variable).agg(F.expr("sum(n * of.mean) / sum(n) AS pooled_mean"))
+    # There are 62 means for each of a bounded number of segments.
     pooled = (
-        variables.where("variable_no IS NOT NULL")
-        .groupBy("segment", "variable_no")
+        variables.join(F.broadcast(means), variable)
+        .groupBy(*variable, "pooled_mean")
         .agg(
-            F.expr("sum(of.n) AS train_rows"),
-            F.expr("min(of.low[variable_no]) AS low"),
-            F.expr("max(of.high[variable_no]) AS high"),
-            F.expr("sum(of.n * mean) / sum(of.n) AS pooled_mean"),
-            F.expr("sum(of.n * mean * mean) / sum(of.n) AS mean_square"),
-            F.expr("sum(of.n * of.var[variable_no]) / sum(of.n) AS within"),
+            F.expr("sum(n) AS train_rows"),
+            F.expr("min(of.low) AS low"),
+            F.expr("max(of.high) AS high"),
+            F.expr("sqrt(sum(n * (of.var + pow(of.mean - pooled_mean, 2))) / sum(n)) AS deviation"),
         )
     )
-    deviation = F.expr("sqrt(within + greatest(mean_square - pooled_mean * pooled_mean, 0))")
 
     def scaler(kind, centre, scale):
         scale = F.when(F.col("low") == F.col("high"), 1.0).otherwise(scale)
@@ -54,7 +55,7 @@ def scaler_parameters(segment_series: DataFrame) -> DataFrame:
 
     kinds = F.array(
         scaler(MIN_MAX, F.col("low"), F.col("high") - F.col("low")),
-        scaler(STANDARD, F.col("pooled_mean"), deviation),
+        scaler(STANDARD, F.col("pooled_mean"), F.col("deviation")),
     )
     return pooled.select("segment", "variable_no", F.inline(kinds), "train_rows")
 

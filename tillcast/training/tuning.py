@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.trees import TreeEnsemble
+from tillcast.operators.lags import examples
 from tillcast.operators.scoring import model_output
 from tillcast.sources.settings import trees_from
 from tillcast.sources.tables import small_table
 from tillcast.sources.workspace import side_by_side
-from tillcast.training.boosting import BoostingSettings, fit_trees, node_table
+from tillcast.training.boosting import BoostingSettings, fit_trees, laid_out, node_table
 
 REPORT_SCHEMA = (
     "max_depth int, n_trees int, fold int, train_rows bigint, valid_rows bigint,"
@@ -43,7 +44,7 @@ class Tuning(NamedTuple):
 
 
 def tune_trees(
-    examples: DataFrame,
+    series: DataFrame,
     boundaries: Sequence[date],
     depths: Sequence[int],
     tree_counts: Sequence[int],
@@ -52,11 +53,11 @@ def tune_trees(
     """Try every depth and tree count on the folds between consecutive `boundaries`.
 
     A shorter ensemble is the start of a longer one, so one fit per depth and fold serves all tree
-    counts. Boosting is a long chain of short jobs, so these fits run side by side.
+    counts. Boosting is a long chain of short jobs, so these fits run side by side, on one layout.
     """
-    spark = examples.sparkSession
-    counts = examples.agg(*[F.count_if(F.col("report_date") < day) for day in boundaries]).first()
-    rows_before = dict(zip(boundaries, counts))
+    spark = series.sparkSession
+    counts = [F.count_if(F.col("report_date") < day) for day in boundaries]
+    rows_before = dict(zip(boundaries, examples(series).agg(*counts).first()))
     folds = [
         Fold(number, start, end)
         for number, (start, end) in enumerate(zip(boundaries, boundaries[1:]), start=1)
@@ -64,11 +65,11 @@ def tune_trees(
     ]
     if not folds:
         return Tuning(small_table(spark, [], REPORT_SCHEMA), None)
+    days = examples(laid_out(series, rows_before[boundaries[-1]]))
 
     def fit(before: date, depth: int, n_trees: int) -> DataFrame:
         sized = replace(settings, max_depth=depth, n_trees=n_trees)
-        earlier = examples.where(F.col("report_date") < before)
-        return node_table(spark, fit_trees(earlier, rows_before[before], sized))
+        return node_table(spark, fit_trees(days.where(F.col("report_date") < before), sized))
 
     def longest(fold: Fold, depth: int) -> TreeEnsemble:
         return trees_from(fit(fold.start, depth, max(tree_counts)))
@@ -80,7 +81,7 @@ def tune_trees(
     naive_mae, mae = {}, {}
     for fold in folds:
         outputs = [model_output(trees[fold, depth].first(n_trees), "x") for depth, n_trees in grid]
-        naive_mae[fold], *errors = _errors(examples.where(fold.validates()), outputs)
+        naive_mae[fold], *errors = _errors(days.where(fold.validates()), outputs)
         mae[fold] = dict(zip(grid, errors))
 
     best = min(grid, key=lambda setting: fmean(mae[fold][setting] for fold in folds))
@@ -100,8 +101,8 @@ def tune_trees(
     return Tuning(small_table(spark, report, REPORT_SCHEMA), fit(boundaries[-1], *best))
 
 
-def _errors(examples: DataFrame, outputs: Sequence[Column]) -> Sequence[float]:
+def _errors(days: DataFrame, outputs: Sequence[Column]) -> Sequence[float]:
     """The mean absolute error of repeating the previous day, and then that of each output."""
     actual = F.col("actual").cast("double")
     errors = [F.avg(F.abs(output - actual)) for output in [F.get("x", 1), *outputs]]
-    return examples.agg(*errors).first()
+    return days.agg(*errors).first()
