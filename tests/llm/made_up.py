@@ -4,6 +4,7 @@ import io
 import random
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def words(rng: random.Random, n: int) -> list[str]:
 def prose(rng: random.Random, n_sentences: int, per_line: int = 3) -> str:
     """Sentences of ten words, one of which is "the"."""
     sentences = [" ".join(["The", *words(rng, 9)]) + "." for _ in range(n_sentences)]
-    return "\n".join(" ".join(sentences[at : at + per_line]) for at in range(0, n_sentences, per_line))
+    return "\n".join(map(" ".join, batched(sentences, per_line)))
 
 
 def edited(rng: random.Random, original: Sequence[str], n_edits: int) -> list[str]:

@@ -5,7 +5,16 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.made_up import ODD_TEXTS, documents, edited, plan_of, prose, table, with_clashes, words
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    plan_of,
+    prose,
+    table,
+    with_clashes,
+    words,
+)
 from tillcast.llm.decontamination import closest_match, decontaminate, find_leaks
 from tillcast.llm.tables import without_documents
 
@@ -50,7 +59,8 @@ def test_no_item_within_its_budget_is_missed(spark):
     benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
     for block_bytes in (400, 1 << 20):
         leaks = find_leaks(docs, benchmark, block_bytes=block_bytes).collect()
-        assert sorted(((r.doc_id, r.item_id), r.distance) for r in leaks) == sorted(expected.items())
+        found = sorted(((row.doc_id, row.item_id), row.distance) for row in leaks)
+        assert found == sorted(expected.items())
     for row in leaks:
         stretch = " ".join(texts[row.doc_id])[row.start : row.end].split()
         assert plain_match(items[row.item_id], stretch)[0] == row.distance
@@ -69,7 +79,7 @@ def test_case_and_punctuation_hide_nothing_even_far_into_a_text(spark):
 
 
 def test_odd_tables(spark):
-    items = [(1, QUESTION), (1, QUESTION), (None, QUESTION), (2, None), (3, ""), (4, "the old town")]
+    items = [(1, QUESTION)] * 2 + [(None, QUESTION), (2, None), (3, ""), (4, "the old town")]
     benchmark = with_clashes(table(spark, ITEMS, items), "doc_id")
     texts, ids = [QUESTION, QUESTION, QUESTION, "clean", None], [1, 1, None, None, 2]
     docs = with_clashes(documents(spark, texts, ids), "item_id distance")

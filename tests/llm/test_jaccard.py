@@ -20,7 +20,8 @@ from tillcast.llm.tables import scratch_tables
 
 def shingle_set(text: str | None, n: int) -> frozenset:
     split = (text or "").encode().lower().split()
-    return frozenset(tuple(split[at : at + n]) for at in range(max(len(split) - n + 1, bool(split))))
+    n_shingles = max(len(split) - n + 1, bool(split))
+    return frozenset(tuple(split[at : at + n]) for at in range(n_shingles))
 
 
 def plain_links(sets: list[frozenset], percent: int) -> dict[tuple[int, int], tuple[int, int]]:
@@ -148,7 +149,7 @@ def test_components_of_long_paths_hubs_and_loops(spark):
     edges += [tuple(rng.sample(range(300, 400), 2)) for _ in range(50)]
     with scratch_tables(spark) as store:
         roots = connected_components(table(spark, "a long, b long", edges), store).collect()
-    expected = [(node, root) for node, root in enumerate(plain_components(401, edges)) if root < node]
+    expected = [pair for pair in enumerate(plain_components(401, edges)) if pair[0] != pair[1]]
     assert sorted(map(tuple, roots)) == expected
 
 

@@ -62,7 +62,10 @@ def test_job_matches_its_statement(spark, request, tables, job):
 
 def test_the_packing_plan_and_the_token_counts_cover_every_id(spark, sample_dir, tokenizer):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
-    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in texts.items()}
+    ids = {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        for doc_id, text in texts.items()
+    }
     pieces = jobs.packing_plan(spark, sample_dir).collect()
     for row in pieces:
         own = ids[row.doc_id][row.start : row.start + row.length]
@@ -133,7 +136,8 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted(spark, planted_dir,
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_and_empty_tables(spark, planted_dir, name, stage):
     rows = [(1, "twice", None, None, None)] * 2 + [(None,) * 5, (2, "", "en", "made-up", 0)]
-    docs = with_clashes(table(spark, SCHEMAS["documents"], rows), "is_toxic n_dropped length was_null")
+    docs = table(spark, SCHEMAS["documents"], rows)
+    docs = with_clashes(docs, "is_toxic n_dropped length was_null")
     kept = stage(spark, docs, planted_dir).orderBy("doc_id")
     expected = [None, 1, 2] if name == "ngram_jaccard_join" else [None, 1, 1, 2]
     assert [row.doc_id for row in kept.collect()] == expected

@@ -106,7 +106,8 @@ def test_odd_tables(spark, tokenizer_file):
     pieces = cut_into_pieces(docs, tokenizer_file)
     packed = pack_pieces(with_clashes(pieces, "key offset gap partition sequence_id")).collect()
     assert len(checked_sequences(packed, 2048)) == 1
-    assert sorted((row.length, row.key) for row in packed) == [(1, "mine"), (2, "mine"), (2, "mine")]
+    assert sorted(row.length for row in packed) == [1, 2, 2]
+    assert {row.key for row in packed} == {"mine"}
 
     unfit = pack_pieces(table(spark, "length int", [(None,), (0,), (2049,)]))
     assert [row.sequence_id for row in unfit.collect()] == [None] * 3

@@ -91,6 +91,7 @@ def test_odd_tables(spark, tokenizer_file):
 
     lengths = [{"length": None}, {"length": -3}, None, {"length": 99}, {"length": 1}]
     schema = "text string, parts array<struct<name: string, length: int>>"
-    odd = count_tokens(table(spark, schema, [("a b", lengths), ("c", None)]), tokenizer_file, F.col("parts"))
+    divided = table(spark, schema, [("a b", lengths), ("c", None)])
+    odd = count_tokens(divided, tokenizer_file, F.col("parts"))
     assert [[s.n_tokens for s in row.sections] for row in odd.collect()] == [[0, 0, 0, 2, 0], []]
     assert count_tokens(documents(spark, []), tokenizer_file).collect() == []

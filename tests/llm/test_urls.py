@@ -73,13 +73,15 @@ def test_distrust_flows_back_from_blocked_hosts_unless_trust_outweighs_it(spark)
 def test_page_rank_matches_matrix_powers_with_a_hub_in_lanes(spark, monkeypatch):
     monkeypatch.setattr(link_graph, "ROWS_PER_SHARE", 4)
     rng = random.Random(7)
-    edges = {(0, node) for node in range(1, 30)} | {tuple(rng.sample(range(40), 2)) for _ in range(70)}
+    edges = {(0, node) for node in range(1, 30)}
+    edges |= {tuple(rng.sample(range(40), 2)) for _ in range(70)}
     moves = np.zeros((40, 40))
     moves[tuple(zip(*edges))] = 1
     moves = 0.85 * moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
     expected = sum(np.linalg.matrix_power(moves, step)[[0, 35]].sum(axis=0) for step in range(6))
 
-    graph, seeds = table(spark, "source int, target int", edges), table(spark, "node int", [[0], [35]])
+    graph = table(spark, "source int, target int", edges)
+    seeds = table(spark, "node int", [[0], [35]])
     with scratch_tables(spark) as store:
         scores = dict(link_graph.personalised_page_rank(graph, seeds, store, max_steps=5).collect())
     assert [scores.get(node, 0) for node in range(40)] == pytest.approx(expected)
@@ -88,8 +90,10 @@ def test_page_rank_matches_matrix_powers_with_a_hub_in_lanes(spark, monkeypatch)
 def test_only_anchors_to_other_hosts_are_links(spark):
     html = (
         "<a " * 50_000
-        + """<A\nHREF = 'HTTP://One.test'><a href=//two.test?x><a href="/local"><a href="http://me.test">
-        <img src="http://image.test/"><a data-href="http://data.test"><a href="mailto:a@mail.test">"""
+        + """<A\nHREF = 'HTTP://One.test'><a href=//two.test?x>
+        <a href="/local"><a href="http://me.test">
+        <img src="http://image.test/"><a data-href="http://data.test">
+        <a href="mailto:a@mail.test">"""
     )
     links = host_links(table(spark, PAGES, [(1, "http://me.test/", html), (2, None, html)]))
     assert set(map(tuple, links.collect())) == {("me.test", "one.test"), ("me.test", "two.test")}

@@ -112,7 +112,8 @@ def _layout(messages: Column, trained_roles: Sequence[str]) -> Column:
 def _written(layout: Column) -> Column:
     def advance(so_far: Column, turn: Column) -> Column:
         start, length = so_far.chars + F.length(turn.before), F.length(turn.text).cast("bigint")
-        masked = F.array_append(so_far.spans, F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        masked = F.array_append(so_far.spans, span)
         return F.struct(
             (start + length + F.length(turn.after)).alias("chars"),
             F.when(turn.is_trained, masked).otherwise(so_far.spans).alias("spans"),

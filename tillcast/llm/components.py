@@ -37,5 +37,6 @@ def _with_least(edges: DataFrame) -> DataFrame:
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("low"), F.count("*").alias("n"))
+    neighbours = _both_ways(edges).groupBy("node")
+    nodes = neighbours.agg(F.min("other").alias("low"), F.count("*").alias("n"))
     return nodes.where("low < node AND n > 1").count() == 0

@@ -115,7 +115,7 @@ class PieceIndex:
         return lists(leaks, np.searchsorted(text, np.arange(len(texts) + 1)))
 
     def _windows(self, words: Words, codes: np.ndarray) -> list[list[int]]:
-        """The stretches around piece hits as [text, item, from, to], in order and not overlapping."""
+        """The stretches around piece hits as [text, item, from, to], merged and in order."""
         known = offsets(codes >= 0)
         around = set()
         for length, by_hash in self.pieces.items():

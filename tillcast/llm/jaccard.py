@@ -60,13 +60,13 @@ def near_duplicate_groups(
 
         visits = members.select("set_id", "block").union(_anchor_visits(members, percent, store))
         groups = connected_components(_spanning_links(members, visits, percent), store)
-        members = store(_relabelled(members.withColumn("node", F.col("doc_id")), groups))
+        members = store(_relabelled(members, groups))
 
         visits = store(_open_visits(members, percent, store))
         merged = connected_components(_spanning_links(members, visits, percent), store)
         rows = sets.select("doc_id", "n_shingles", "set_id", F.col("doc_id").alias("node"))
         rows = _relabelled(_relabelled(rows, groups), merged)
-        return checkpointed(rows.select("doc_id", "n_shingles", F.col("node").alias("component_id")))
+        return checkpointed(rows.selectExpr("doc_id", "n_shingles", "node AS component_id"))
 
 
 def similar_pairs(
@@ -143,7 +143,7 @@ def _in_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
     homes = homed.groupBy("home").agg(F.ceil(load).alias("blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "blocks"))
     return spread_join(homed, homes, "home", "set_id").select(
-        "set_id", "doc_id", F.col("doc_id").alias("node"), "n_shingles", "elements", block.alias("block")
+        "set_id", F.col("doc_id").alias("node"), "n_shingles", "elements", block.alias("block")
     )
 
 
@@ -223,7 +223,7 @@ def _search(
     carried = ["block", "node", "n_shingles", "elements"]
     hosts = members.join(visits.select("block").distinct(), "block").select(*carried)
     visitors = spread_join(visits, members.drop("block"), "set_id", "block").select(*carried)
-    rows = hosts.withColumn("visits", F.lit(False)).union(visitors.withColumn("visits", F.lit(True)))
+    rows = hosts.selectExpr("*", "false AS visits").union(visitors.selectExpr("*", "true"))
     rows = rows.repartition("block").sortWithinPartitions("block", "visits")
     schema = ", ".join(f"`{name}` bigint" for name in columns)
     return rows.mapInArrow(partial(_search_blocks, percent, report, columns), schema)
@@ -252,7 +252,8 @@ def _cut_at_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The same rows in batches that each hold only hosts or only visitors of one block."""
     for batch in batches:
         blocks, visits = batch["block"].to_numpy(), batch["visits"].to_numpy(zero_copy_only=False)
-        for start, end in pairwise([*np.union1d(run_starts(blocks), run_starts(visits)), len(batch)]):
+        starts = np.union1d(run_starts(blocks), run_starts(visits))
+        for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
 
 

@@ -34,7 +34,7 @@ URL_RULES = [
 def default_tokenizer() -> str:
     """The byte-level BPE in the folder that the environment variable TOKENIZER_DIR names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder of {TOKENIZER}")
+        raise RuntimeError(f"name a tokenizer file, or set TOKENIZER_DIR to where {TOKENIZER} is")
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
@@ -125,7 +125,7 @@ def line_dedup_report(
 ) -> DataFrame:
     """How many repeated lines each document loses, and the SHA-256 of the text that remains."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"), min_documents)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
 def near_duplicates(

@@ -49,7 +49,7 @@ def remove_repeated_lines(
 
 
 def hashed_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
-    """The `document`, `line_no` and 128-bit `line_hash` of each line; no hash if it is too short."""
+    """Each line's `document`, `line_no` and 128-bit `line_hash`, which is null if too short."""
 
     def hashed(key: Column) -> Column:
         return F.when(F.length(key) >= min_chars, F.unhex(F.md5(key)))
@@ -102,11 +102,12 @@ class LineIndex:
         """Count the `hashed_lines` of a batch, unless one with this or a later number is in."""
         runs = self.runs()
         if not runs or runs[-1].last < batch:
-            buckets = runs[0].buckets if runs else self.spark.conf.get("spark.sql.shuffle.partitions")
+            partitions = self.spark.conf.get("spark.sql.shuffle.partitions")
+            buckets = runs[0].buckets if runs else int(partitions)
             counts = lines.where("line_hash IS NOT NULL").groupBy("line_hash")
             counts = counts.agg(F.count_distinct("document").alias("n_documents"))
             news = counts.join(self.repeated().hint("merge"), "line_hash", "left_anti")
-            runs.append(self._write(news, 0, batch, batch, int(buckets)))
+            runs.append(self._write(news, 0, batch, batch, buckets))
         while len(runs) >= self.fan_in and runs[-self.fan_in].level == runs[-1].level:
             oldest, *_, newest = merged = runs[-self.fan_in :]
             covers = oldest.level + 1, oldest.first, newest.last, oldest.buckets

@@ -67,7 +67,9 @@ SETS = pa.schema(
 )
 
 
-def ordered_sets(docs: DataFrame, shingle_words: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def ordered_sets(
+    docs: DataFrame, shingle_words: int, bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Per row: a unique `set_id`, its `doc_id`, `n_shingles`, and the `elements` that it shares.
 
     Elements are sorted by `frequency` and `id`. `remaining` is an element's `weight` plus that of

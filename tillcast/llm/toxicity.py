@@ -83,7 +83,9 @@ def fit_toxicity(
     return ToxicityModel(terms.filter(weights > 0), weights[weights > 0])
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add to each row its `score`, `is_toxic`, `n_sentences` and `offending` sentences.
 
     `score` is the chance that some sentence of the whole text is toxic, and `is_toxic` says that it

@@ -54,7 +54,7 @@ class SetTrie:
         self.root = self._build(np.split(self.ranks[numbers], sets.bounds[1:-1]))
 
     def search(self, probes: Sets) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each stored set that has similar probes, with their numbers and their overlaps with it."""
+        """Each stored set that has similar probes, with their numbers and their overlaps."""
         places = np.minimum(np.searchsorted(self.ids, probes.ids), len(self.ids) - 1)
         is_stored = self.ids[places] == probes.ids
         ranks, probe = self.ranks[places[is_stored]], owners(probes.bounds)[is_stored]

@@ -79,7 +79,8 @@ def host_of(url: Column) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """The distinct pairs of a `source` host and another, `target`, to which its pages link."""
     linked = F.array_distinct(F.regexp_extract_all("html", F.lit(LINKED_HOST), 1))
-    links = pages.select(host_of(or_empty("url")).alias("source"), F.explode(linked).alias("target"))
+    source = host_of(or_empty("url")).alias("source")
+    links = pages.select(source, F.explode(linked).alias("target"))
     links = links.withColumn("target", lower_ascii(F.col("target")))
     return links.where("source != '' AND source != target").distinct()
 
