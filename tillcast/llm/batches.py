@@ -6,14 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from tillcast.llm.columns import or_empty
 
-# Working arrays take some twenty times the text that they describe.
-BATCH_BYTES = 4 << 20
+# Working arrays take some thirty times the text that they describe.
+BATCH_BYTES = 2 << 20
 
 
 def valid_text() -> Column:
@@ -29,6 +30,39 @@ def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
+def release_memory() -> None:
+    """Give freed memory back. Spark keeps idle workers, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """`mapInArrow`, with memory released after each task."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """`applyInArrow` on groups of bounded size, with memory released after each."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = function(group)
+        release_memory()
+        return result
+
+    return rows.groupBy(key).applyInArrow(apply, schema)
+
+
 def per_text(
     prepare: Callable[[], Callable[..., pa.Array]], returns: pa.DataType, *more: Column
 ) -> Column:
@@ -37,13 +71,17 @@ def per_text(
     `prepare` runs once per task. Its function gets one Arrow array for each of those columns.
     """
 
-    @F.arrow_udf(from_arrow_type(returns))
-    def compute(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in bounded(map(pa.RecordBatch.from_struct_array, rows)):
             function = function or prepare()
             yield function(*batch.columns)
 
+    @F.arrow_udf(from_arrow_type(returns))
+    def compute(rows: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(rows)
+        release_memory()
+
     return compute(F.struct(valid_text(), *more))
 
 
@@ -97,7 +135,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def code_points(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """How many characters start before each of these places in UTF-8 bytes."""
-    return offsets((data & 0xC0) != 0x80)[places]
+    counts = np.zeros(len(data) + 1, np.int32)
+    np.cumsum((data & 0xC0) != 0x80, out=counts[1:])
+    return counts[places].astype(np.int64)
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:

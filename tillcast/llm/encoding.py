@@ -111,11 +111,17 @@ class ByteLevelEncoder(Encoder):
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if self.known_words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        known = len(self.known_words)
-        numbered = pa.concat_arrays([self.known_words, words]).dictionary_encode()
-        self.known_words = numbered.dictionary
-        self.known_ids = pa.concat_arrays([self.known_ids, self._merge(self.known_words[known:])])
-        return self.known_ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        distinct, n_known = numbered.dictionary, len(self.known_words)
+        # Looking the memory up in the batch needs a far smaller hash table than the reverse.
+        in_batch = pc.index_in(self.known_words, value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = n_known + np.arange(len(new_words))
+        self.known_words = pa.concat_arrays([self.known_words, new_words])
+        self.known_ids = pa.concat_arrays([self.known_ids, self._merge(new_words)])
+        return self.known_ids.take(places).take(numbered.indices)
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
         encodings = chain.from_iterable(

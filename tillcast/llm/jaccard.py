@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import offsets, run_starts
+from tillcast.llm.batches import map_batches, offsets, run_starts
 from tillcast.llm.components import connected_components
 from tillcast.llm.shingles import ordered_sets
 from tillcast.llm.tables import Store, scratch_tables, without_documents
@@ -226,7 +226,7 @@ def _search(
     rows = hosts.selectExpr("*", "false AS visits").union(visitors.selectExpr("*", "true"))
     rows = rows.repartition("block").sortWithinPartitions("block", "visits")
     schema = ", ".join(f"`{name}` bigint" for name in columns)
-    return rows.mapInArrow(partial(_search_blocks, percent, report, columns), schema)
+    return map_batches(rows, partial(_search_blocks, percent, report, columns), schema)
 
 
 def _search_blocks(

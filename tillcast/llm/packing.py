@@ -9,7 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import bounded, offsets, owners, run_starts, valid_text
+from tillcast.llm.batches import (
+    bounded,
+    map_batches,
+    map_groups,
+    offsets,
+    owners,
+    run_starts,
+    valid_text,
+)
 from tillcast.llm.bins import best_fit_decreasing, lower_bound
 from tillcast.llm.columns import unused_name
 from tillcast.llm.encoding import Encoder, shipped_encoder
@@ -37,7 +45,7 @@ def cut_into_pieces(
     passed on as it is. Other columns are left out.
     """
     cut = partial(_cut, shipped_encoder(docs.sparkSession, tokenizer_file), capacity, end_id)
-    return docs.select(F.col("doc_id").cast("bigint"), valid_text()).mapInArrow(cut, PIECES)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), valid_text()), cut, PIECES)
 
 
 def pack_pieces(
@@ -134,8 +142,7 @@ def _pack_partitions(loose: DataFrame, partitions: int, capacity: int) -> DataFr
     """Deal whole sequences into partitions, differently for each number of them, and pack each."""
     partition = F.pmod(F.xxhash64("sequence_id", F.lit(partitions)), F.lit(partitions))
     dealt = loose.select("key", "length", "sequence_id", partition.alias("partition"))
-    packed = dealt.groupBy("partition").applyInArrow(lambda rows: _repack(rows, capacity), PLACES)
-    return checkpointed(packed)
+    return checkpointed(map_groups(dealt, "partition", partial(_repack, capacity=capacity), PLACES))
 
 
 def _repack(rows: pa.Table, capacity: int) -> pa.Table:

@@ -21,6 +21,8 @@ from xxhash import xxh3_64_intdigest
 from tillcast.llm.batches import (
     bounded,
     lists,
+    map_batches,
+    map_groups,
     offsets,
     owners,
     ranges,
@@ -82,14 +84,11 @@ def ordered_sets(
     buckets = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
     # In a fixed order, a task that has to be repeated forms the same batches again.
     texts = texts.sortWithinPartitions("doc_id", "text")
-    return (
-        texts.withColumn("set_id", F.monotonically_increasing_id())
-        .mapInArrow(partial(_sight, shingle_words, buckets), from_arrow_schema(SIGHTINGS))
-        .groupBy("bucket")
-        .applyInArrow(_tally, from_arrow_schema(TALLIES))
-        .groupBy("batch")
-        .applyInArrow(_assemble, from_arrow_schema(SETS))
-    )
+    texts = texts.withColumn("set_id", F.monotonically_increasing_id())
+    sight = partial(_sight, shingle_words, buckets)
+    sightings = map_batches(texts, sight, from_arrow_schema(SIGHTINGS))
+    tallies = map_groups(sightings, "bucket", _tally, from_arrow_schema(TALLIES))
+    return map_groups(tallies, "batch", _assemble, from_arrow_schema(SETS))
 
 
 def distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

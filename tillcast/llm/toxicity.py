@@ -14,6 +14,7 @@ from tillcast.llm import noisy_or
 from tillcast.llm.batches import (
     bounded,
     lists,
+    map_batches,
     offsets,
     owners,
     per_text,
@@ -135,9 +136,9 @@ def _terms_of(vocabulary: pa.Array) -> list[pa.Array]:
 
 
 def _candidate_terms(sample: DataFrame, max_terms: int, min_lift: float) -> pa.Array:
-    all_toxic, all_clean = sample.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
-    counts = sample.mapInArrow(_count_terms, "term string, toxic bigint, clean bigint")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    all_toxic, all_clean = sample.selectExpr("count_if(is_toxic)", "count_if(NOT is_toxic)").first()
+    counts = map_batches(sample, _count_terms, "term string, toxic bigint, clean bigint")
+    counts = counts.groupBy("term").sum("toxic", "clean").toDF("term", "toxic", "clean")
     excess = F.col("toxic") - min_lift * F.col("clean") * all_toxic / max(all_clean, 1)
     telling = counts.where((F.col("toxic") >= 2) & (excess >= 0)).orderBy(excess.desc(), "term")
     return telling.limit(max_terms).toArrow()["term"].combine_chunks().cast(pa.string())
