@@ -78,6 +78,17 @@ def test_case_and_punctuation_hide_nothing_even_far_into_a_text(spark):
     assert "Exchange" not in plan_of(leaks)
 
 
+def test_passages_find_any_long_enough_remnant_of_an_item(spark):
+    rng = random.Random(19)
+    item = words(rng, 41)
+    remnants = [item[at : at + length] for length in (12, 11) for at in range(30)]
+    docs = documents(spark, [" ".join(["x"] * 5 + part + ["y"] * 5) for part in [item, *remnants]])
+    benchmark = table(spark, ITEMS, [(7, " ".join(item))])
+    leaks = find_leaks(docs, benchmark, passage_words=16).select("doc_id", "n_words", "distance")
+    assert sorted(map(tuple, leaks.collect())) == [(0, 41, 0), *[(n, 16, 4) for n in range(1, 31)]]
+    assert find_leaks(docs, benchmark).count() == 1
+
+
 def test_odd_tables(spark):
     items = [(1, QUESTION)] * 2 + [(None, QUESTION), (2, None), (3, ""), (4, "the old town")]
     benchmark = with_clashes(table(spark, ITEMS, items), "doc_id")

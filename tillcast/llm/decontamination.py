@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tillcast.llm.words import Words
 # The benchmark is broadcast in blocks of about this much text, each for one pass over the corpus.
 BLOCK_BYTES = 8 << 20
 
-LEAK_FIELDS = ("item_id", "distance", "start", "end")
+LEAK_FIELDS = ("item_id", "n_words", "distance", "start", "end")
 LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in LEAK_FIELDS]))
 
 
@@ -27,6 +28,7 @@ def find_leaks(
     benchmark: DataFrame,
     error_percent: int = 25,
     min_words: int = 4,
+    passage_words: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each benchmark item in each document: `doc_id`, `item_id`, `distance`, a span.
@@ -35,6 +37,8 @@ def find_leaks(
     stretch of it differs from the item by at most `error_percent` of the item's words, inserted,
     deleted or replaced. Cut into one piece more than that budget, the item keeps a piece intact in
     any such stretch. So exact piece hits miss nothing, and only their surroundings are verified.
+    With `passage_words`, overlapping passages of that length of each item are searched in the same
+    way, which finds items that were cut short. `n_words` is the length of the longest thing found.
 
     `distance` is the fewest edits. `start` and `end` delimit, in code points, the first stretch
     that needs no more. Documents of any length are read whole and never shuffled. Items under
@@ -42,8 +46,8 @@ def find_leaks(
     items count once, repeated documents give repeated rows, and null ids are passed on. Other
     columns are left out.
     """
-    if not 0 <= error_percent < 100 or min_words < 1:
-        raise ValueError("error_percent must be from 0 to 99, and min_words at least 1")
+    if not 0 <= error_percent < 100 or not 1 <= min_words <= (passage_words or min_words):
+        raise ValueError("error_percent must be from 0 to 99, min_words from 1 to passage_words")
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text()).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     n_blocks = ceil(n_bytes / block_bytes)
@@ -52,7 +56,8 @@ def find_leaks(
     def search(block: int) -> DataFrame:
         some = items.where(block_of == block).toArrow()
         shipped = docs.sparkSession.sparkContext.broadcast(some)
-        leaks = per_text(lambda: PieceIndex(shipped.value, error_percent, min_words).leaks, LEAKS)
+        settings = error_percent, min_words, passage_words
+        leaks = per_text(lambda: PieceIndex(shipped.value, *settings).leaks, LEAKS)
         return docs.select("doc_id", F.inline(leaks))
 
     return reduce(DataFrame.union, map(search, range(n_blocks)))
@@ -71,51 +76,70 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> Data
     return named.unionByName(by_text.withColumn("doc_id", F.lit(None)))
 
 
+class Pattern(NamedTuple):
+    """An item or a passage of it, whose words start at `first` among those of its block."""
+
+    item: int
+    first: int
+    n_words: int
+    budget: int
+
+
 class PieceIndex:
     """The pieces of one block of benchmark items, by the hash of their words."""
 
-    def __init__(self, items: pa.Table, error_percent: int, min_words: int):
+    def __init__(
+        self, items: pa.Table, error_percent: int, min_words: int, passage_words: int | None
+    ):
         words = Words.folded(items["text"].combine_chunks())
-        self.item_ids, self.vocabulary = items["item_id"].combine_chunks(), words.vocabulary
-        self.items = [words.codes[start:end].tolist() for start, end in pairwise(words.first)]
-        self.budgets = [len(item) * error_percent // 100 for item in self.items]
+        self.item_ids = items["item_id"].combine_chunks()
+        self.vocabulary, self.codes = words.vocabulary, words.codes
+
+        self.patterns = []
+        for item, (first, end) in enumerate(pairwise(words.first.tolist())):
+            for n_words in {end - first, min(passage_words or end, end - first)}:
+                # At this spacing, any stretch long enough to match lies inside one passage.
+                budget, last = n_words * error_percent // 100, end - n_words
+                starts = [*range(first, last, budget + 1), last] if n_words >= min_words else []
+                self.patterns += [Pattern(item, start, n_words, budget) for start in starts]
 
         by_length: dict[int, list[tuple[int, int]]] = {}
-        for number, (item, budget) in enumerate(zip(self.items, self.budgets)):
-            if len(item) >= min_words:
-                cuts = [len(item) * piece // (budget + 1) for piece in range(budget + 2)]
-                for start, end in pairwise(cuts):
-                    by_length.setdefault(end - start, []).append((number, start))
+        for number, (_, _, n_words, budget) in enumerate(self.patterns):
+            cuts = [n_words * piece // (budget + 1) for piece in range(budget + 2)]
+            for start, end in pairwise(cuts):
+                by_length.setdefault(end - start, []).append((number, start))
 
-        # For each length and hash, the items with such a piece and its offset in them.
+        # For each length and hash, the patterns with such a piece and its offset in them.
         self.pieces: dict[int, dict[int, list[tuple[int, int]]]] = {}
         for length, pieces in by_length.items():
-            starts = np.array([words.first[number] + start for number, start in pieces])
+            starts = np.array([self.patterns[number].first + start for number, start in pieces])
             by_hash = self.pieces[length] = {}
-            for key, piece in zip(_hashes(words.codes, starts, length).tolist(), pieces):
+            for key, piece in zip(_hashes(self.codes, starts, length).tolist(), pieces):
                 by_hash.setdefault(key, []).append(piece)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        """For each text, its closest match of every item that it holds."""
+        """For each text, its longest and then closest match of every item that it holds."""
         words = Words.folded(texts)
         in_items = pc.index_in(words.vocabulary, value_set=self.vocabulary)
         codes = in_items.fill_null(-1).to_numpy()[words.codes]
-        best: dict[tuple[int, int], tuple[int, int, int]] = {}
+        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
         for text, number, low, high in self._windows(words, codes):
-            item, window = self.items[number], codes[low:high].tolist()
-            distance, end = closest_match(item, window)
-            if distance <= self.budgets[number]:
-                _, length = closest_match(item[::-1], window[:end][::-1])
-                match = (distance, low + end - length, low + end - 1)
-                best[text, number] = min(match, best.get((text, number), match))
-        found = np.array([(*key, *match) for key, match in best.items()], np.int64).reshape(-1, 5)
-        text, number, distance, first_word, last_word = found.T
+            item, first, n_words, budget = self.patterns[number]
+            wanted, window = self.codes[first : first + n_words].tolist(), codes[low:high].tolist()
+            distance, end = closest_match(wanted, window)
+            if distance <= budget:
+                _, length = closest_match(wanted[::-1], window[:end][::-1])
+                match = (-n_words, distance, low + end - length, low + end - 1)
+                best[text, item] = min(match, best.get((text, item), match))
+        found = np.array([(*key, *match) for key, match in best.items()], np.int64).reshape(-1, 6)
+        text, item, shortness, distance, first_word, last_word = found.T
         start, end = words.spans(first_word, last_word)
-        leaks = structs(item_id=self.item_ids.take(number), distance=distance, start=start, end=end)
+        fields = self.item_ids.take(item), -shortness, distance, start, end
+        leaks = structs(**dict(zip(LEAK_FIELDS, fields)))
         return lists(leaks, np.searchsorted(text, np.arange(len(texts) + 1)))
 
     def _windows(self, words: Words, codes: np.ndarray) -> list[list[int]]:
-        """The stretches around piece hits as [text, item, from, to], merged and in order."""
+        """The stretches around piece hits as [text, pattern, from, to], merged and in order."""
         known = offsets(codes >= 0)
         around = set()
         for length, by_hash in self.pieces.items():
@@ -124,11 +148,11 @@ class PieceIndex:
             hits = np.flatnonzero(pc.is_in(keys, value_set=pa.array(by_hash.keys(), pa.uint64())))
             starts, keys = starts[hits], keys[hits].tolist()
             for start, key, text in zip(starts.tolist(), keys, words.text_of(starts).tolist()):
+                text_start, text_end = words.first[text : text + 2].tolist()
                 for number, offset in by_hash[key]:
-                    origin, budget = start - offset, self.budgets[number]
-                    low = max(origin - budget, words.first[text])
-                    high = min(origin + len(self.items[number]) + budget, words.first[text + 1])
-                    around.add((text, number, int(low), int(high)))
+                    _, _, n_words, budget = self.patterns[number]
+                    low, high = start - offset - budget, start - offset + n_words + budget
+                    around.add((text, number, max(low, text_start), min(high, text_end)))
         windows = []
         for text, number, low, high in sorted(around):
             if windows and windows[-1][:2] == [text, number] and low <= windows[-1][3]:
