@@ -58,9 +58,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item with up to a quarter of its words edited.
 
+    Line dedup can cut the middle out of a much-quoted item, so a 16-word passage of one counts too.
     Repeated rows share their fate, and rows without an id are judged by their text.
     """
-    return decontaminate(docs.select(COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontaminate(docs.select(COLUMNS), benchmark, passage_words=16)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
