@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A hot key is split into shares of this many rows, until there is one for every task of a cluster.
@@ -60,13 +60,15 @@ def spread_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def block_offsets(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+def block_offsets(rows: DataFrame, groups: Sequence[str], **more: Column) -> DataFrame:
     """Per group and `block`: its `block_rows`, the `rows_before` it and the group's `group_rows`.
 
     If blocks follow the order of the rows, a row's place in its group is `rows_before` plus its
-    place in its block. Only one count per block meets in a task, never a group's rows.
+    place in its block. Only one count per block meets in a task, never a group's rows. `more` names
+    further aggregates of a block.
     """
-    sizes = rows.groupBy(*groups, "block").agg(F.count("*").alias("block_rows"))
+    measures = [measure.alias(name) for name, measure in more.items()]
+    sizes = rows.groupBy(*groups, "block").agg(F.count("*").alias("block_rows"), *measures)
     group = Window.partitionBy(*groups)
     return sizes.withColumns(
         {

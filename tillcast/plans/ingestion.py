@@ -1,16 +1,13 @@
 """From the raw CSV exports to a typed fact table and a quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.skew import block_offsets
 from tillcast.sources.csv_exports import VALUES, export_lines, judge_lines
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import output_folder
-
-# Lines are numbered in blocks of 2 to this power consecutive ids, which bounds any task's share.
-LINE_BLOCK_BITS = 16
+from tillcast.sources.workspace import checkpointed, output_folder
 
 
 def ingest_revenue_csv(
@@ -35,14 +32,17 @@ def csv_quarantine(
 
     Writes and returns `quarantine`.
     """
-    lines = export_lines(Tables(spark, data_dir), csv_dir)
-    blocked = lines.withColumn("block", F.shiftright("line_id", LINE_BLOCK_BITS))
     file = ["market_id", "file_name"]
-    place = F.row_number().over(Window.partitionBy(*file, "block").orderBy("line_id"))
-    bad = _judged(blocked).withColumn("place", place).where("reason IS NOT NULL")
-    numbered = bad.join(block_offsets(blocked, file), [*file, "block"]).selectExpr(
-        "line_id", *file, "rows_before + place AS line_number", "line_text", "reason"
-    )
+    lines = _judged(export_lines(Tables(spark, data_dir), csv_dir))
+    # A range sort cuts even a huge file into blocks, one per task, however its ids are spaced.
+    in_order = checkpointed(lines.select("line_id", *file, "line_text", "reason"))
+    in_order = in_order.orderBy(*file, "line_id")
+    placed = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    blocked = checkpointed(in_order.withColumns(placed))
+    blocks = block_offsets(blocked, file, first_place=F.min("place"))
+    line_number = "rows_before + place - first_place + 1 AS line_number"
+    bad = blocked.where("reason IS NOT NULL").join(blocks, [*file, "block"])
+    numbered = bad.selectExpr("line_id", *file, line_number, "line_text", "reason")
     return replace_table(numbered, f"{output_folder(spark, output_dir)}/quarantine")
 
 
