@@ -15,7 +15,8 @@ from tokenizers import Tokenizer
 from tillcast.llm.batches import code_points, lists, offsets, owners, strings, utf8
 
 MAX_REMEMBERED_BYTES = 16 << 20
-WORDS_PER_CALL = 256
+WORDS_PER_CHAIN = 64
+CHAINS_PER_CALL = 16
 
 
 class Tokens(NamedTuple):
@@ -124,13 +125,16 @@ class ByteLevelEncoder(Encoder):
         return self.known_ids.take(places).take(numbered.indices)
 
     def _merge(self, words: pa.Array) -> pa.ListArray:
+        """Encode words in chains, which is faster, breaking these wherever a token could cross."""
+        data, edges = utf8(words)
+        is_break = ~np.isin(edges, _safe_cuts(data, edges[:0]))
+        is_break[::WORDS_PER_CHAIN] = True
         encodings = chain.from_iterable(
-            self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            for some in batched(words.to_pylist(), WORDS_PER_CALL)
+            self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            for some in batched(strings(data, edges[is_break]).to_pylist(), CHAINS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        word_edges = offsets(pc.binary_length(words).to_numpy())
-        return lists(ids, np.searchsorted(offsets(self.token_bytes[ids]), word_edges))
+        return lists(ids, np.searchsorted(offsets(self.token_bytes[ids]), edges))
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -148,8 +152,18 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def shipped_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
-    """A function that builds the encoder inside a task. Only this machine needs the file."""
+    """A function that gives a task the encoder. Only this machine needs the file.
+
+    A worker keeps the encoder beside its copy of the broadcast, so the words that it remembers
+    serve all its tasks of the stage and are dropped with the broadcast.
+    """
     definition = Tokenizer.from_file(tokenizer_file).to_str()
     kind = ByteLevelEncoder if ByteLevelEncoder.suits(definition) else Encoder
-    shipped = spark.sparkContext.broadcast(definition)
-    return lambda: kind(shipped.value)
+    shipped = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = kind(shipped.value["definition"])
+        return shipped.value["encoder"]
+
+    return encoder

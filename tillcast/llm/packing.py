@@ -110,15 +110,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(
-    make_encoder: Callable[[], Encoder],
-    capacity: int,
-    end_id: int,
-    batches: Iterator[pa.RecordBatch],
+    encoder: Callable[[], Encoder], capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in bounded(batches):
-        encoder = encoder or make_encoder()
-        tokens = encoder.tokens(batch["text"])
+        tokens = encoder().tokens(batch["text"])
         ids = np.insert(tokens.ids, tokens.first[1:], end_id).astype("<u4")
         full_pieces, rest = np.divmod(np.diff(tokens.first), capacity)
         first_piece = offsets(full_pieces + 1)
