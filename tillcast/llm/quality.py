@@ -1,16 +1,15 @@
 """Quality rules: a table of thresholds on text statistics, compiled into one projection."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.columns import WORD, let, or_empty, with_fields
+from tillcast.llm.columns import WHITESPACE, WORD, let, or_empty, with_fields
 
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦]\s"
-CUT_OFF_LINE = r"(\.\.\.|…)\s*$"
 WINDOW_WORDS = 3
 
 # The commonest function words of English, French, German and Spanish.
@@ -89,11 +88,11 @@ def text_counts(text: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(*stop_words))),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
-            "n_cut_off_lines": F.size(F.filter(lines, lambda line: line.rlike(CUT_OFF_LINE))),
+            "n_cut_off_lines": F.size(F.filter(lines, _is_cut_off)),
         }
         return F.struct(*[count.cast("bigint").alias(name) for name, count in found.items()])
 
@@ -109,25 +108,42 @@ def _fails(rule: Rule) -> Column:
     return (value < F.lit(rule.minimum)) | (value > F.lit(rule.maximum))
 
 
-def _windows(words: Column) -> Column:
+def _is_cut_off(line: Column) -> Column:
+    trimmed = F.btrim(line, F.lit(WHITESPACE))
+    return trimmed.endswith("...") | trimmed.endswith("…")
+
+
+def _words_in_repeats(words: Column) -> Column:
+    """Sorting brings equal windows together, which keeps a long text from costing its square.
+
+    All windows are sorted as numbers, a 32-bit hash followed by their start. Only those that share
+    a hash are then spelt out and sorted again, so the count is exact.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + place) for place in range(WINDOW_WORDS)]
+
+    def numbered(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelt(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
+
     firsts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda w, i: F.concat_ws(" ", w, *[words[i + k] for k in range(1, WINDOW_WORDS)])
-    )
+    suspects = _with_twin(F.transform(firsts, numbered), lambda number: F.shiftright(number, 32))
+    starts = _with_twin(F.transform(suspects, spelt), lambda suspect: suspect.phrase).start
+    places = F.transform(starts, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(places)))
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together, which keeps a long text from costing its square."""
+def _with_twin(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key, which must lead their order, with another."""
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
-            return (entry.window == before.window) | (entry.window == after.window)
+    def twinned(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-        starts = F.filter(ordered, has_twin).start
-        places = F.transform(starts, lambda start: F.sequence(start, start + WINDOW_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(ordered, has_twin)
 
-    placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), covered))
+    return let(F.sort_array(entries), twinned)
