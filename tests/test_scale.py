@@ -106,6 +106,11 @@ def test_validators_do_not_read_revenue(spark, awkward_dir, capsys, name):
     assert "flag:boolean" in plan and "revenue:decimal" not in plan
 
 
+def test_requests_are_answered_in_several_tasks_however_small_their_rows(spark, sample_dir):
+    answers = JOBS["serve_forecast_requests"](spark, sample_dir)
+    assert len(answers.inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_exact_quantiles_match_sorting(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -51,6 +51,15 @@ def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
     return runs.withColumn("status", status).drop("start")
 
 
+def evenly_dealt(judged: DataFrame) -> DataFrame:
+    """The judged requests in a fixed number of partitions, ready to be answered.
+
+    A request is a small row and much arithmetic. Partitions sized by bytes would leave cores idle.
+    """
+    partitions = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return judged.repartition(partitions, "request_id")
+
+
 def answers_of(forecasters: Iterable[Forecaster], only: Column | None = None) -> Column:
     """The predictions of the forecaster that a judged request names, null if it was refused.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.requests import answers_of, judge_requests, with_defaults
+from tillcast.operators.requests import answers_of, evenly_dealt, judge_requests, with_defaults
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.runs import by_step
 from tillcast.operators.segments import SegmentMap
@@ -43,7 +43,7 @@ def serve_forecast_requests(
     total, segmented = (
         chosen_forecaster(tables, name, model_dir, model_version) for name in (TOTAL, SEGMENTED)
     )
-    judged = judged_requests(tables, tables.facts(), segmented.segments)
+    judged = evenly_dealt(judged_requests(tables, tables.facts(), segmented.segments))
     answered = judged.withColumn("predictions", answers_of([total, segmented]))
     return store_answers(answered, output_folder(spark, output_dir))
 
