@@ -5,12 +5,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.centroids import ITERATIONS, N_CLUSTERS, cluster_embeddings
+from tillcast.llm.columns import WORD
 from tillcast.llm.decontamination import find_leaks
 from tillcast.llm.jaccard import near_duplicate_groups
 from tillcast.llm.licences import labels_of, scan_licences
 from tillcast.llm.lines import MIN_DOCUMENTS, remove_repeated_lines
 from tillcast.llm.packing import SEQUENCE_TOKENS, cut_into_pieces, pack_pieces
+from tillcast.llm.periodic_runs import MIN_WORDS, find_periodic_runs
 from tillcast.llm.quality import apply_quality_rules
+from tillcast.llm.simhash import RADIUS, simhash_groups
 from tillcast.llm.tables import read_table
 from tillcast.llm.token_counts import count_tokens
 from tillcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -147,3 +151,55 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("is_toxic").cast("int").alias("predicted"),
         "offending",
     )
+
+
+def periodic_run_report(
+    spark: SparkSession, data_dir: str, min_words: int = MIN_WORDS
+) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of the collapsed text."""
+    return summarise_runs(read_table(spark, data_dir, "documents"), min_words)
+
+
+def summarise_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The rows of `periodic_run_report` for any documents.
+
+    Of equally long runs the first is the longest. The digests cover a line `start,length,period`
+    for every run, and the kept words with one space between.
+    """
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    kept = F.array_join(F.regexp_extract_all("collapsed", F.lit(WORD), 0), " ")
+    longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
+    return find_periodic_runs(docs, min_words).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(kept, 256).alias("collapsed_sha256"),
+    )
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS, iterations: int = ITERATIONS
+) -> DataFrame:
+    """Each embedding's cluster and squared distance, the inertias, and its centroid's SHA-256."""
+    found = cluster_embeddings(read_table(spark, data_dir, "embeddings"), n_clusters, iterations)
+    components = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        found.centroids.agg(F.sum("inertia")).scalar().alias("inertia"),
+        F.sha2(components, 256).alias("centroid_sha256"),
+    )
+    # There is one row per cluster, and their number has been checked.
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        *found.assignments.columns, "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str, radius: int = RADIUS) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and its group of fingerprints within `radius`."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"), radius=radius)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

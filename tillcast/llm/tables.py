@@ -16,6 +16,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "embeddings": "vec_id bigint, embedding array<double>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 

@@ -13,12 +13,16 @@ SPACE = ord(" ")
 
 
 def _spelling(separators: bytes) -> bytes:
-    """A translation table that lower-cases A to Z and turns the separators into spaces."""
-    return bytes(SPACE if byte in separators else byte for byte in range(256)).lower()
+    """A translation table that turns the separators into spaces."""
+    return bytes(SPACE if byte in separators else byte for byte in range(256))
 
 
-SPLIT_AT_WHITESPACE = _spelling(WHITESPACE.encode())
-SPLIT_AT_PUNCTUATION = _spelling(bytes(set(range(128)) - set((ascii_letters + digits).encode())))
+ASCII_PUNCTUATION = bytes(set(range(128)) - set((ascii_letters + digits).encode()))
+
+# The first keeps every word as it is. The other two also lower-case A to Z.
+AS_WRITTEN = _spelling(WHITESPACE.encode())
+SPLIT_AT_WHITESPACE = AS_WRITTEN.lower()
+SPLIT_AT_PUNCTUATION = _spelling(ASCII_PUNCTUATION).lower()
 
 NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
