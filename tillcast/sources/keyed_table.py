@@ -73,10 +73,9 @@ class KeyedTable:
 
         Of a divided table, only the buckets that the rows of `near` belong to are read.
         """
-        buckets = None
-        if self.division and near is not None:
+        buckets, (whole, change_sets) = None, self._layers(before)
+        if whole and self.division and near is not None:
             buckets = {bucket for (bucket,) in near.select(self._bucket()).distinct().collect()}
-        whole, change_sets = self._layers(before)
         copies = self._folders([whole] if whole else [], buckets)
         if not (changed := self._folders(change_sets, buckets)):
             return self._copy(copies)

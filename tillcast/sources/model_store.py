@@ -47,11 +47,13 @@ class ModelStore:
         networks: DataFrame | None = None,
         lag_offsets: Mapping[str, int] | None = None,
         number: int | None = None,
+        records: Mapping[str, DataFrame] | None = None,
     ) -> int:
         """Store the tables as a version, by default the next, and return its number.
 
-        `lag_offsets` says how each forecaster was fitted. The stored copy is loaded before
-        the version is published, so a malformed model is refused and never served.
+        `lag_offsets` says how each forecaster was fitted, and `records` are further small tables
+        about the fit. The stored copy is loaded before the version is published, so a malformed
+        model is refused and never served.
         """
         if (scalers is None) != (networks is None):
             raise ValueError("networks and scalers must be stored together")
@@ -60,6 +62,7 @@ class ModelStore:
             for name, rows in zip(MODEL_TABLES, (trees, scalers, networks))
             if rows is not None
         }
+        given |= {name: rows.coalesce(1) for name, rows in (records or {}).items()}
         if lag_offsets:
             rows = [{"forecaster": name, "lag_offset": n} for name, n in lag_offsets.items()]
             given[LAG_OFFSETS] = small_table(self.spark, rows, LAG_OFFSET_SCHEMA).coalesce(1)
@@ -114,6 +117,16 @@ class ModelStore:
         return F.coalesce(*[F.when(instant >= at, n) for at, n in reversed(later)], F.lit(first))
 
 
+def chosen_models(tables: Tables, model_dir: str | None, model_version: int | None) -> Tables:
+    """The input folder, or of a model store that version, else the one in service, else the last."""
+    if model_dir is not None:
+        store = ModelStore(tables.spark, model_dir)
+        return store.load(store.in_service() if model_version is None else model_version)
+    if model_version is not None:
+        raise ValueError("a model version needs the model store that holds it")
+    return tables
+
+
 def chosen_forecaster(
     tables: Tables,
     forecaster: str | Callable | Forecaster,
@@ -131,10 +144,5 @@ def chosen_forecaster(
         return FunctionForecaster(forecaster if callable(forecaster) else median_by_flag)
     if forecaster not in (TOTAL, SEGMENTED):
         raise ValueError(f"forecaster must be {TOTAL}, {SEGMENTED} or {CUSTOM}, not {forecaster!r}")
-    models = tables
-    if model_dir is not None:
-        store = ModelStore(tables.spark, model_dir)
-        models = store.load(store.in_service() if model_version is None else model_version)
-    elif model_version is not None:
-        raise ValueError("a model version needs the model store that holds it")
+    models = chosen_models(tables, model_dir, model_version)
     return total_forecaster(models) if forecaster == TOTAL else segmented_forecaster(tables, models)

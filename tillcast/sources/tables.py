@@ -16,10 +16,11 @@ FACT_VALUES = (
     "market_id bigint, report_date date, subscription_type bigint, revenue decimal(18,2),"
     " flag boolean"
 )
+FACT_SCHEMA = f"row_seq bigint, {FACT_VALUES}, loaded_at timestamp"
 
 SCHEMAS = {
-    "offer_revenue": f"row_seq bigint, {FACT_VALUES}, loaded_at timestamp",
-    "drifting_revenue": f"row_seq bigint, {FACT_VALUES}, loaded_at timestamp",
+    "offer_revenue": FACT_SCHEMA,
+    "drifting_revenue": FACT_SCHEMA,
     "revenue_csv_lines": "line_id bigint, market_id bigint, file_name string, line_text string",
     "revenue_corrections": (
         f"correction_id bigint, row_seq bigint, is_delete boolean, {FACT_VALUES},"
@@ -54,7 +55,10 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each input table as a file or a folder named `<table>.parquet`."""
+    """A folder that holds each input table as a file or a folder named `<table>.parquet`.
+
+    A table of any other name is read as a further feed of facts.
+    """
 
     spark: SparkSession
     folder: str
@@ -62,8 +66,23 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
+    def schema(self, name: str) -> str:
+        return SCHEMAS.get(name, FACT_SCHEMA)
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        if not paths:
+            return small_table(self.spark, [], self.schema(name))
+        reader = self.spark.read.schema(self.schema(name))
+        if files.is_folder(self.spark, self.path(name)):
+            reader = reader.option("basePath", self.path(name))
+        return reader.parquet(*map(files.literal, paths))
 
     def size(self, name: str) -> int:
         """The bytes that a table takes."""
@@ -76,7 +95,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they arrive."""
-        reader = arriving_files(self.spark, files_per_batch).schema(SCHEMAS[name])
+        reader = arriving_files(self.spark, files_per_batch).schema(self.schema(name))
         # A plain path must be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

@@ -34,7 +34,7 @@ class Versions:
     path: str
 
     def newest_first(self, before: int | None = None, kind: str | None = None) -> Iterator[Version]:
-        """The complete versions numbered below `before`. Of repeated attempts, one counts."""
+        """The complete versions numbered below `before`, each in its last complete attempt."""
         for name in reversed(files.names_in(self.spark, self.path)):
             if not (parts := FOLDER_NAME.fullmatch(name)):
                 continue
@@ -54,6 +54,8 @@ class Versions:
     @contextmanager
     def writing(self, number: int, kind: str = WHOLE) -> Iterator[str]:
         """A new folder that becomes version `number` if the block ends without an error."""
-        folder = f"{self.path}/{number:012d}-{kind}-{uuid4().hex}"
+        stem = f"{number:012d}-{kind}-"
+        attempts = sum(name.startswith(stem) for name in files.names_in(self.spark, self.path))
+        folder = f"{self.path}/{stem}{attempts:04x}{uuid4().hex}"
         yield folder
         files.mark(self.spark, f"{folder}/{MARKER}")
