@@ -13,6 +13,7 @@ from tillcast.operators.runs import by_step
 from tillcast.plans import forecasts, releases, releases_sql, reports, requests, training
 from tillcast.plans.shared_sql import AS_OF
 from tillcast.sources.model_store import ModelStore, chosen_forecaster
+from tillcast.sources.publications import DailyEditions
 from tillcast.sources.tables import SCHEMAS, Tables, small_table
 from tillcast.training.boosting import BoostingSettings
 
@@ -22,6 +23,12 @@ QUICK = BoostingSettings(n_trees=1, max_depth=2, min_leaf_rows=1)
 RECIPIENTS = [{"recipient_id": 1, "market_id": 1, "email": "a@test.example"}]
 
 
+def published(spark, folder: str, table: str) -> list[tuple]:
+    """The rows of one table of every forecaster's reports, each after its forecaster's name."""
+    tables = {own.name: DailyEditions(spark, str(own)).read() for own in Path(folder).iterdir()}
+    return [(name, row) for name, own in tables.items() for row in own[table].collect()]
+
+
 def test_a_report_reads_lags_as_its_model_was_trained(spark, folder_with, output):
     # Revenue alternates, so lags that are off by a day would swap today and tomorrow.
     folder = folder_with(offer_revenue=[fact(1, at, 100 + 100 * (at % 2)) for at in range(-60, 31)])
@@ -63,12 +70,12 @@ def test_a_forecaster_replaces_only_its_own_messages(spark, folder_with, output)
     reports.report_with_forecaster(spark, folder, output, forecasters=[lambda n, *_: [5] * n])
 
     def stored(table: str, column: str) -> dict:
-        rows = spark.read.parquet(f"{output}/forecaster_{table}")
-        return dict(rows.select("forecaster", column).collect())
+        rows = published(spark, f"{output}/forecaster_reports", table)
+        return {name: row[column] for name, row in rows}
 
     assert stored("outbox", "today") == expected and set(expected) == {"total", "custom"}
     assert stored("rejections", "reason") == {"segmented": "few_rows"}
-    assert spark.read.parquet(f"{output}/forecaster_charts").count() == 2 * 62
+    assert len(published(spark, f"{output}/forecaster_reports", "charts")) == 2 * 62
 
 
 @pytest.mark.parametrize(
@@ -92,7 +99,7 @@ def test_both_trained_forecasters_report_well_and_are_trained_once(spark, sample
         actual = [weeks[row["market_id"]] for row in rows]
         error = median(abs(row["week"] - week) for row, week in zip(rows, actual))
         assert error <= median(abs(fmean(actual) - week) for week in actual) / 2
-    n_messages = spark.read.parquet(f"{output}/trained_outbox").count()
+    n_messages = len(published(spark, f"{output}/trained_reports", "outbox"))
     assert sum(trained["messages"].to_pylist()) == n_messages > 0
 
     restarted = releases.train_and_report(spark, sample_dir, output, tree_settings=QUICK)

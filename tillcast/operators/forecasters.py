@@ -187,18 +187,33 @@ class FunctionForecaster(Forecaster):
                     "flag": pd.arrays.BooleanArray(flags == 1, np.isnan(flags)),
                 }
             )
-            result = np.asarray(function(len(planned), days, planned == 1), float).ravel()
-            if len(result) != len(planned):
-                raise ValueError(f"got {len(result)} predictions for a horizon of {len(planned)}")
-            if not np.isfinite(result).all():
-                raise ValueError("got a prediction that is missing or not finite")
-            return result
+            return checked_predictions(function(len(planned), days, planned == 1), len(planned))
 
         days = history()
         day_numbers = F.transform(days.report_date, F.unix_date)
         return own_forecast(day_numbers, *revenue_and_flags(days), plan)
 
 
+def checked_predictions(result: Sequence[float], horizon: int) -> np.ndarray:
+    """What a user's function returned, refused unless it is one finite number per step."""
+    predictions = np.asarray(result, float).ravel()
+    if len(predictions) != horizon:
+        raise ValueError(f"got {len(predictions)} predictions for a horizon of {horizon}")
+    if not np.isfinite(predictions).all():
+        raise ValueError("got a prediction that is missing or not finite")
+    return predictions
+
+
+def pack_for_all(forecasters: Sequence[Forecaster], facts: DataFrame) -> DataFrame:
+    """Each market's series with all that any of the forecasters reads, from the fewest rollups."""
+    packs = [forecaster.pack(facts) for forecaster in forecasters]
+    series = max(packs, key=lambda packed: len(packed.columns))
+    for packed in packs:
+        if more := [name for name in packed.columns if name not in series.columns]:
+            series = series.join(packed.select(*MARKET, *more), list(MARKET))
+    return series
+
+
 def segmented_history_fault(n_rows: Column) -> Column:
     """Why a run with `n_rows` rows of history cannot have a segmented forecast, or null."""
     few_rows = F.when(n_rows < MIN_SEGMENTED_ROWS, "few_rows")

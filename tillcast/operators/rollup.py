@@ -72,6 +72,32 @@ def pack_series(
     return series.select(*keys, "days", F.array(*subsets).alias("segment_days"), *counts)
 
 
+def pack_typed_series(facts: DataFrame, keys: Sequence[str] = MARKET, **counts: Column) -> DataFrame:
+    """One row per key with its `days`, and its `type_days`: one for each date and subscription type.
+
+    A type day names the row that its flag came from, so that type days roll up like facts.
+    """
+    measures = money_sum().alias("revenue"), first_flag().alias("flag")
+    by_type = _as_money(facts).groupBy(*keys, "report_date", "subscription_type")
+    by_type = by_type.agg(
+        *measures,
+        F.min(flag_order()).alias("row_seq"),
+        F.count("*").alias("n_rows"),
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+    )
+    type_day = F.struct("report_date", "subscription_type", "revenue", "flag", "row_seq", "n_rows")
+    date = F.struct(
+        F.struct("report_date", *measures, F.sum("n_rows").alias("n_rows")).alias("day"),
+        F.sort_array(F.collect_list(type_day)).alias("types"),
+    )
+    totals = [F.sum(name).alias(name) for name in counts]
+    dates = (by_type.repartition(*keys) if keys else by_type).groupBy(*keys, "report_date")
+    dates = dates.agg(F.when(F.isnotnull("report_date"), date).alias("date"), *totals)
+    series = dates.groupBy(*keys).agg(F.sort_array(F.collect_list("date")).alias("dates"), *totals)
+    days = evaluated_once(days=F.col("dates.day"), type_days=F.flatten("dates.types"))
+    return series.select(*keys, days, *counts)
+
+
 def pack_segment_series(
     facts: DataFrame, segments: SegmentMap, keys: Sequence[str] = MARKET
 ) -> DataFrame:

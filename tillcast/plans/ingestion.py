@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.skew import block_offsets
-from tillcast.sources.csv_exports import VALUES, export_lines, judge_lines
+from tillcast.sources.csv_exports import VALUES, judge_table_exports, judged_exports
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed, output_folder
@@ -19,10 +19,27 @@ def ingest_revenue_csv(
     both parts of `ingested`: `part=facts`, which is returned, and `part=quarantine` with each
     line's text and the reason. They are committed together, and a rerun replaces both.
     """
-    judged = _judged(export_lines(Tables(spark, data_dir), csv_dir)).where("NOT skipped")
-    parts = judged.drop("skipped").withColumn("part", F.expr("nvl2(reason, 'quarantine', 'facts')"))
-    stored = replace_table(parts, f"{output_folder(spark, output_dir)}/ingested", "part")
-    return stored.where("part = 'facts'").select("line_id", "market_id", *VALUES)
+    judged = _judged(Tables(spark, data_dir), csv_dir)
+    facts = _store_parts(judged, f"{output_folder(spark, output_dir)}/ingested")
+    return facts.select("line_id", "market_id", *VALUES)
+
+
+def ingest_exports_by_header(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, market: int | None = None
+) -> DataFrame:
+    """Load a folder of CSV exports of any layouts into one typed fact table, by their headers.
+
+    The input folder holds the files, at any depth. The first column is the row index; the others
+    go by exact name, and those that are not facts are kept in `extras`. A file that lacks or
+    repeats a needed column is refused before anything is written. `market` is the market of files
+    that name none. `load_date` is the last date in a file's path.
+
+    One pass writes both parts of `exported_facts`: `part=facts`, which is returned, and
+    `part=quarantine` with each unreadable record and the reason. A rerun replaces both.
+    """
+    judged = judge_table_exports(spark, data_dir, market)
+    facts = _store_parts(judged, f"{output_folder(spark, output_dir)}/exported_facts")
+    return facts.drop("reason", "line_text", "part")
 
 
 def csv_quarantine(
@@ -33,7 +50,7 @@ def csv_quarantine(
     Writes and returns `quarantine`.
     """
     file = ["market_id", "file_name"]
-    lines = _judged(export_lines(Tables(spark, data_dir), csv_dir))
+    lines = _judged(Tables(spark, data_dir), csv_dir)
     # A range sort cuts even a huge file into blocks, one per task, however its ids are spaced.
     in_order = checkpointed(lines.select("line_id", *file, "line_text", "reason"))
     in_order = in_order.orderBy(*file, "line_id")
@@ -46,7 +63,14 @@ def csv_quarantine(
     return replace_table(numbered, f"{output_folder(spark, output_dir)}/quarantine")
 
 
-def _judged(lines: DataFrame) -> DataFrame:
+def _judged(tables: Tables, csv_dir: str | None) -> DataFrame:
     """The judged lines. Only bad ones carry their text any further."""
     text = F.when(F.isnotnull("reason"), F.col("line_text"))
-    return judge_lines(lines).withColumn("line_text", text)
+    return judged_exports(tables, csv_dir).withColumn("line_text", text)
+
+
+def _store_parts(judged: DataFrame, path: str) -> DataFrame:
+    """Replace a table of good and bad rows in one write, and return the stored good ones."""
+    part = F.expr("nvl2(reason, 'quarantine', 'facts')")
+    parts = judged.where("NOT skipped").drop("skipped").withColumn("part", part)
+    return replace_table(parts, path, "part").where("part = 'facts'")

@@ -45,8 +45,8 @@ def train_and_report(
 
     Both are fitted on true lags and become one version of the model store `trained_models/<as_of>`;
     a restart that finds it does not train again. A forecaster without examples, for all or for any
-    segment, is left out. Writes `trained_figures`, `_outbox`, `_charts` and `_rejections` by
-    forecaster and day, and returns each report's figures with its number of `messages`.
+    segment, is left out. Each publishes the day's `figures`, `outbox`, `charts` and `rejections`
+    in `trained_reports/<name>`. Returns each report's figures with its number of `messages`.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
     segments = load_segments(tables)
@@ -60,7 +60,7 @@ def train_and_report(
     trained = [chosen_forecaster(tables, row.forecaster, model_dir) for row in train_rows.collect()]
     if not trained:
         return layout
-    figures, outbox = store_reports(tables, series, trained, f"{output}/trained", as_of)
+    figures, outbox = store_reports(tables, series, trained, f"{output}/trained_reports", as_of)
     report = ["forecaster", "market_id"]
     messages = outbox.groupBy(*report).agg(F.count("*").alias("messages"))
     # There is one count of training rows per forecaster.

@@ -1,11 +1,11 @@
 """The daily report: headline figures, chart data and one message per recipient.
 
-Messages are written to an outbox table for a mailer to pick up. Nothing is sent from here. A
-report can be made with any `forecaster`, and with a version of the model store `model_dir`, as
-`chosen_forecaster` describes.
+Messages are written to an outbox table for a mailer to pick up. Nothing is sent from here. A job's
+tables for a day appear together, and are read with `DailyEditions`. A report can be made with any
+`forecaster`, and with a version of the model store `model_dir`, as `chosen_forecaster` describes.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial, reduce
 
@@ -16,17 +16,18 @@ from pyspark.sql.types import StructType
 from tillcast.functions.days import days_before
 from tillcast.operators import reports
 from tillcast.operators.accuracy import standing_runs
-from tillcast.operators.forecasters import Forecaster
+from tillcast.operators.forecasters import Forecaster, pack_for_all
 from tillcast.operators.reports import NUMBERS, TEXTS
 from tillcast.operators.rollup import pack_revenue
 from tillcast.operators.runs import accepted, cut_at, rejections, with_plan
 from tillcast.operators.skew import spread_join
 from tillcast.rules import COMPANY, CUSTOM, REPORT_HORIZON, REPORTING_DAY, SEGMENTED, TOTAL, WEEK
 from tillcast.sources import files
-from tillcast.sources.csv_exports import export_lines, judge_lines, recipients
+from tillcast.sources.csv_exports import judged_exports, recipients
 from tillcast.sources.model_store import chosen_forecaster
+from tillcast.sources.publications import DailyEditions
 from tillcast.sources.settings import load_templates, total_forecaster
-from tillcast.sources.sinks import DayTable, replace_day
+from tillcast.sources.sinks import DayTable
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
 
@@ -52,15 +53,15 @@ def daily_report_outbox(
 
     Lines come from the CSV files in `csv_dir`, or else from `revenue_csv_lines`. Recipients come
     from the CSV file `mailing_sheet`, or else from `recipients`. A market with an unreadable line
-    gets no report, because its figures would rest on part of its revenue. Writes the day's
-    `outbox`, which is returned, `outbox_charts` and `outbox_rejections`.
+    gets no report, because its figures would rest on part of its revenue. Publishes the day's
+    `outbox`, which is returned, `charts` and `rejections` in `daily_messages`.
     """
     tables = Tables(spark, data_dir)
     forecaster = chosen_forecaster(tables, forecaster, model_dir, model_version)
     template = load_templates(tables)[DAILY_TEMPLATE]
 
-    lines = judge_lines(export_lines(tables, csv_dir)).withColumnRenamed("line_id", "row_seq")
-    series = forecaster.pack(lines, n_bad=F.isnotnull("reason"))
+    lines = judged_exports(tables, csv_dir).withColumnRenamed("line_id", "row_seq")
+    series = forecaster.pack(lines.dropna(subset="market_id"), n_bad=F.isnotnull("reason"))
     status = F.when(F.col("n_bad") > 0, "bad_lines").otherwise(forecaster.status())
     runs = with_plan(cut_at(series, as_of), REPORT_HORIZON).withColumn("status", status)
     runs = checkpointed(forecaster.forecast(runs).drop("days"))
@@ -69,10 +70,10 @@ def daily_report_outbox(
     addressed = reports.address_reports(figures, recipients(tables, mailing_sheet))
     outputs = {
         "outbox": reports.compose_messages(addressed, template.sender, template.body),
-        "outbox_charts": reports.chart_points(accepted(runs)),
-        "outbox_rejections": rejections(runs),
+        "charts": reports.chart_points(accepted(runs)),
+        "rejections": rejections(runs),
     }
-    return _store_day(spark, outputs, output_dir, as_of)["outbox"]
+    return _editions(spark, output_dir, "daily_messages").publish(as_of, outputs)["outbox"]
 
 
 def daily_report(
@@ -86,8 +87,8 @@ def daily_report(
 ) -> DataFrame:
     """Each market's headline figures: today, tomorrow, seven days, and today's change.
 
-    The change is measured on the latest actual up to and including `as_of`. Writes the day's
-    `report_figures`, which is returned, and `report_rejections`.
+    The change is measured on the latest actual up to and including `as_of`. Publishes the day's
+    `figures`, which are returned, and `rejections` in `daily_figures`.
     """
     tables = Tables(spark, data_dir)
     forecaster = chosen_forecaster(tables, forecaster, model_dir, model_version)
@@ -95,11 +96,9 @@ def daily_report(
     runs = checkpointed(
         reports.add_figures(runs).select("market_id", "as_of", "status", *NUMBERS, *TEXTS)
     )
-    outputs = {
-        "report_figures": accepted(runs).drop("status"),
-        "report_rejections": rejections(runs),
-    }
-    return _store_day(spark, outputs, output_dir, as_of)["report_figures"].drop("as_of")
+    outputs = {"figures": accepted(runs).drop("status"), "rejections": rejections(runs)}
+    stored = _editions(spark, output_dir, "daily_figures").publish(as_of, outputs)
+    return stored["figures"].drop("as_of")
 
 
 def company_daily_report(
@@ -113,8 +112,8 @@ def company_daily_report(
 ) -> DataFrame:
     """The daily report for the whole company, with all facts summed into a single series.
 
-    Writes the day's `company_figures`, which is returned, `company_chart`, and `company_outbox`
-    for the recipients without a market.
+    Publishes in `company_report` the day's `figures`, which are returned, its `charts`, and an
+    `outbox` for the recipients without a market.
     """
     tables = Tables(spark, data_dir)
     forecaster = chosen_forecaster(tables, forecaster, model_dir, model_version)
@@ -133,11 +132,12 @@ def company_daily_report(
         .select("*", "report.*")
     )
     outputs = {
-        "company_figures": figures,
-        "company_chart": reports.chart_points(run, COMPANY),
-        "company_outbox": reports.compose_messages(addressed, template.sender, template.body),
+        "figures": figures,
+        "charts": reports.chart_points(run, COMPANY),
+        "outbox": reports.compose_messages(addressed, template.sender, template.body),
     }
-    return _store_day(spark, outputs, output_dir, as_of)["company_figures"].drop("as_of")
+    stored = _editions(spark, output_dir, "company_report").publish(as_of, outputs)
+    return stored["figures"].drop("as_of")
 
 
 def backfill_report_outbox(
@@ -192,23 +192,22 @@ def report_with_forecaster(
     """Run the daily job with each of some forecasters, and return their messages with the figures.
 
     `forecasters` lists them, or their names with commas between. One rollup serves them all, and
-    none stands in for another that rejects a market. Writes `forecaster_figures`, `_outbox`,
-    `_charts` and `_rejections`, in which a rerun replaces only its own day and forecaster.
+    none stands in for another that rejects a market. Each publishes the day's `figures`, `outbox`,
+    `charts` and `rejections` in `forecaster_reports/<name>`.
     """
     tables = Tables(spark, data_dir)
     wanted = forecasters.split(",") if isinstance(forecasters, str) else forecasters
     chosen = [chosen_forecaster(tables, each, model_dir, model_version) for each in wanted]
     if not chosen or len({each.name for each in chosen}) < len(chosen):
         raise ValueError("give one or more forecasters, each with a name of its own")
-    most_detailed = max(chosen, key=lambda each: each.segments is not None)
-    series = checkpointed(most_detailed.pack(tables.facts()))
-    prefix = f"{output_folder(spark, output_dir)}/forecaster"
-    _, outbox = store_reports(tables, series, chosen, prefix, as_of)
+    series = checkpointed(pack_for_all(chosen, tables.facts()))
+    folder = f"{output_folder(spark, output_dir)}/forecaster_reports"
+    _, outbox = store_reports(tables, series, chosen, folder, as_of)
     return outbox.drop("as_of")
 
 
 def store_reports(
-    tables: Tables, series: DataFrame, forecasters: Sequence[Forecaster], prefix: str, as_of: date
+    tables: Tables, series: DataFrame, forecasters: Sequence[Forecaster], folder: str, as_of: date
 ) -> tuple[DataFrame, DataFrame]:
     """Report on packed series with each forecaster, and return the stored figures and messages."""
     template = load_templates(tables)[DAILY_TEMPLATE]
@@ -226,15 +225,12 @@ def store_reports(
             "charts": reports.chart_points(accepted(runs)),
             "rejections": rejections(runs),
         }
-        writes = [
-            partial(replace_day, rows, f"{prefix}_{name}/forecaster={forecaster.name}", as_of)
-            for name, rows in outputs.items()
-        ]
+        stored = DailyEditions(tables.spark, f"{folder}/{forecaster.name}").publish(as_of, outputs)
         name = F.lit(forecaster.name).alias("forecaster")
-        return [rows.select(name, "*") for rows in side_by_side(tables.spark, *writes)]
+        return [stored[table].select(name, "*") for table in ("figures", "outbox")]
 
-    stored = side_by_side(tables.spark, *[partial(report, each) for each in forecasters])
-    figures, outbox, *_ = (reduce(DataFrame.union, parts) for parts in zip(*stored))
+    published = side_by_side(tables.spark, *[partial(report, each) for each in forecasters])
+    figures, outbox = (reduce(DataFrame.union, parts) for parts in zip(*published))
     return figures, outbox
 
 
@@ -300,10 +296,5 @@ def recipient_audit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_
     )
 
 
-def _store_day(
-    spark: SparkSession, outputs: Mapping[str, DataFrame], output_dir: str | None, as_of: date
-) -> dict[str, DataFrame]:
-    """Replace one day of each named table, and return the stored rows by name."""
-    output = output_folder(spark, output_dir)
-    writes = [partial(replace_day, outputs[name], f"{output}/{name}", as_of) for name in outputs]
-    return dict(zip(outputs, side_by_side(spark, *writes)))
+def _editions(spark: SparkSession, output_dir: str | None, name: str) -> DailyEditions:
+    return DailyEditions(spark, f"{output_folder(spark, output_dir)}/{name}")

@@ -1,39 +1,56 @@
 """CSV input: the markets' exports, with the verdict on each line, and the mailing sheet."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import evaluated_once
-from tillcast.sources.tables import Tables, arriving_files
+from tillcast.sources import files
+from tillcast.sources.headed_csv import Layout, read_records, record_text, survey
+from tillcast.sources.tables import FACT_VALUES, Tables, small_table
 from tillcast.sources.workspace import checkpointed
 
 
 class Field(NamedTuple):
-    """A column of the export. The pattern's first group is the text to cast."""
+    """A column of the export, under its `header`. The pattern's first group is the text to cast."""
 
     name: str
+    header: str
     dtype: str
     pattern: str
+    is_optional: bool = True
 
 
-# The columns after the leading row index, in file order.
+# The columns after the leading row index, in their usual order.
 FIELDS = (
-    Field("report_date", "date", r"((?!0000)\d{4}-\d\d-\d\d)(?: 00:00:00)?"),
-    Field("subscription_type", "bigint", r"(-?\d{1,9})(?:\.0)?"),
-    Field("revenue", "decimal(18,2)", r"(-?\d{1,16}(?:\.\d\d?)?)"),
-    Field("flag", "boolean", r"(?i)(true|false|1|0)"),
+    Field("report_date", "REPORT_DATE", "date", r"((?!0000)\d{4}-\d\d-\d\d)(?: 00:00:00)?"),
+    Field("subscription_type", "IN_SUBSCRIPTION_TYPE", "bigint", r"(-?\d{1,9})(?:\.0)?"),
+    Field("revenue", "REVENUE", "decimal(18,2)", r"(-?\d{1,16}(?:\.\d\d?)?)"),
+    Field("flag", "IS_CODE6_ENABLED", "boolean", r"(?i)(true|false|1|0)"),
 )
 VALUES = [field.name for field in FIELDS]
+HEADERS = [field.header for field in FIELDS]
 FIELD_COUNT = 1 + len(FIELDS)
 
-# Spellings of a missing value, and the second field of a header line.
+# An export of the whole fact table also has the rows' own numbers and markets, and any type code.
+WHOLE_NUMBER = r"(-?\d{1,19})(?:\.0)?"
+INDEX = Field("row_seq", "", "bigint", WHOLE_NUMBER, is_optional=False)
+MARKET_FIELD = Field("market_id", "MARKET_ID", "bigint", WHOLE_NUMBER, is_optional=False)
+TABLE_FIELDS = [f._replace(pattern=WHOLE_NUMBER) if f.dtype == "bigint" else f for f in FIELDS]
+
+VERDICT = "skipped boolean, reason string, line_text string"
+JUDGED_SCHEMA = f"line_id bigint, file_name string, {FACT_VALUES}, {VERDICT}"
+RECORD_SCHEMA = (
+    f"row_seq bigint, {FACT_VALUES}, load_date date, extras map<string, string>,"
+    f" header array<string>, source_file string, {VERDICT}"
+)
+
+# Spellings of a missing value.
 MISSING = ("", "NaN", "NULL")
-DATE_HEADER = "REPORT_DATE"
 
 # Fields are read as text and typed afterwards, because Spark's own CSV types accept too much.
 CSV_SCHEMA = ", ".join(f"{name} string" for name in ["row_index", *VALUES])
@@ -42,19 +59,19 @@ CSV_OPTIONS = {"quote": "", "mode": "PERMISSIVE"}
 # With quoting off, the CSV reader reserves these two characters. No valid value holds either.
 RESERVED_CHARACTERS = (chr(0), chr(0xFFFF))
 
-# Exports may be compressed, and are named like m1001_2023-08.csv.
-EXPORT_FILES = "*.csv*"
+# One market's exports are named like m1001_2023-08.csv. A load date is the last date in a path.
 MARKET_IN_NAME = r"^m(\d+)_"
+DATE_IN_PATH = r".*(\d{4}-\d\d-\d\d)"
 
 # The market of a file or a sheet that names none, as in a business with a single series.
 SOLE_MARKET = 0
 
 
-def export_lines(tables: Tables, csv_dir: str | None = None) -> DataFrame:
-    """The lines of the CSV files in `csv_dir`, or without one, those already landed as a table."""
+def judged_exports(tables: Tables, csv_dir: str | None = None) -> DataFrame:
+    """The judged lines of the CSV files in `csv_dir`, or without one, of `revenue_csv_lines`."""
     if csv_dir is None:
-        return tables.read("revenue_csv_lines")
-    return read_export_files(tables.spark, csv_dir)
+        return judge_lines(tables.read("revenue_csv_lines"))
+    return judge_export_files(tables.spark, [csv_dir])
 
 
 def recipients(tables: Tables, mailing_sheet: str | None = None) -> DataFrame:
@@ -74,42 +91,57 @@ def recipients(tables: Tables, mailing_sheet: str | None = None) -> DataFrame:
     return checkpointed(rows)
 
 
-def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of exports, in the layout of `revenue_csv_lines`.
+def judge_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """What `judge_lines` gives, for the exports in or below some paths, with columns bound by name.
 
-    Lines are numbered by file name and position through a range sort, so a huge file spans many
-    tasks.
+    Columns may be reordered, added or quoted. A file that lacks one is refused, and one without a
+    header has the usual order. Lines are numbered by file name and position through a range sort,
+    so a huge file spans many tasks. Where a file is not of the usual, unquoted kind, its records
+    count and not its lines.
     """
-    lines = spark.read.text(folder, pathGlobFilter=EXPORT_FILES).select(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place_in_block"),
-        "value",
-    )
-    in_order = lines.orderBy("file_name", "file_block_start", "place_in_block")
-    return checkpointed(_as_lines(in_order, F.monotonically_increasing_id()))
-
-
-def stream_export_lines(
-    tables: Tables, csv_dir: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of the CSV files arriving in `csv_dir`, or without one, in `revenue_csv_lines`.
-
-    `row_seq` gives the order of a market's lines. A stream cannot number them across files, so for
-    files it is the file's name with a `line_id` that rises within the file.
+    named, plain = [], []
+    for layout in survey(spark, paths, HEADERS):
+        is_usual = [name.strip() for name in layout.names[1:]] == HEADERS and not layout.has_quotes
+        if is_usual or not layout.names:
+            plain += map(files.literal, layout.paths)
+        else:
+            named.append(layout)
+    parts = [_judge_records(spark, named, [MARKET_FIELD, *FIELDS], SOLE_MARKET)] if named else []
+    if plain:
+        about = "_metadata", f"{_market_of_file(SOLE_MARKET)} AS market_id", "value AS line_text"
+        parts.append(judge_lines(spark.read.text(plain).selectExpr(*about)))
+    empty = small_table(spark, [], JUDGED_SCHEMA)
+    if not parts:
+        return empty
+
+    def placed(judged: DataFrame) -> DataFrame:
+        return judged.select(
+            "_metadata.file_name",
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("place_in_block"),
+            *empty.columns[2:],
+        )
+
+    lines = checkpointed(reduce(DataFrame.union, map(placed, parts)))
+    in_order = lines.orderBy(*lines.columns[:4])
+    numbered = in_order.withColumn("line_id", F.monotonically_increasing_id())
+    return checkpointed(numbered.select(empty.columns))
+
+
+def judge_table_exports(spark: SparkSession, folder: str, market: int | None = None) -> DataFrame:
+    """The judged records of exports whose first column is `row_seq`. Nothing is shuffled.
+
+    A file needs a market column, unless its name or `market` says whose it is. Each record has its
+    `source_file`, that file's `header` and `load_date`, and its other columns as `extras`.
     """
-    if csv_dir is None:
-        lines = tables.stream("revenue_csv_lines", files_per_batch)
-        return lines.withColumn("row_seq", F.col("line_id"))
-    reader = arriving_files(tables.spark, files_per_batch)
-    texts = reader.text(csv_dir, pathGlobFilter=EXPORT_FILES).select(
-        F.col("_metadata.file_block_start").alias("place"),
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
-        "_metadata.file_name",
-        "value",
-    )
-    lines = _as_lines(texts.mapInArrow(_counted_on, texts.schema), F.col("place"))
-    return lines.withColumn("row_seq", F.struct("file_name", "line_id"))
+    empty = small_table(spark, [], RECORD_SCHEMA)
+    if not (layouts := survey(spark, [folder], [MARKET_FIELD.header, *HEADERS])):
+        return empty
+    path = F.col("_metadata.file_path")
+    load_date = F.regexp_extract(path, DATE_IN_PATH, 1).try_cast("date")
+    judged = _judge_records(spark, layouts, [INDEX, MARKET_FIELD, *TABLE_FIELDS], market)
+    return judged.withColumns({"load_date": load_date, "source_file": path}).select(empty.columns)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -121,16 +153,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     split = lines.select("*", evaluated_once(fields=_declared_fields(line), n_fields=commas + 1))
-
-    texts = {name: F.trim(f"fields.{name}") for name in VALUES}
-    values = {field.name: _typed(texts[field.name], field) for field in FIELDS}
-    skipped = (F.trim(line) == "") | texts["report_date"].eqNullSafe(DATE_HEADER)
-    typed = split.select("*", evaluated_once(skipped=skipped, **values))
-
-    reason = F.when(F.col("skipped"), None).when(F.col("n_fields") != FIELD_COUNT, "field_count")
-    for name in VALUES:
-        reason = reason.when(F.isnull(name) & ~texts[name].isin(*MISSING), name)
-    return typed.withColumn("reason", reason).drop("fields", "n_fields")
+    fault = F.when(F.col("n_fields") != FIELD_COUNT, "field_count")
+    return _judge(split, FIELDS, F.trim(line) == "", fault).drop("fields", "n_fields")
 
 
 def good_lines(judged: DataFrame) -> DataFrame:
@@ -144,26 +168,51 @@ def bad_lines(judged: DataFrame) -> DataFrame:
     return bad.select("line_id", "market_id", "file_name", "line_text", "reason")
 
 
-def _counted_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each `place`, the byte at which a block of a file starts, the line's number in it."""
-    last_block, lines_read = None, 0
-    for batch in filter(len, batches):
-        blocks, rows = batch["block"].to_numpy(), np.arange(len(batch))
-        starts = np.where(np.append(True, blocks[1:] != blocks[:-1]), rows, -lines_read)
-        starts[0] = -lines_read if blocks[0] == last_block else 0
-        numbers = rows - np.maximum.accumulate(starts) + 1
-        last_block, lines_read = blocks[-1], numbers[-1]
-        yield batch.set_column(0, "place", pa.array(batch["place"].to_numpy() + numbers))
-
-
-def _as_lines(texts: DataFrame, line_id: Column) -> DataFrame:
-    market = F.regexp_extract("file_name", MARKET_IN_NAME, 1).try_cast("bigint")
-    return texts.select(
-        line_id.alias("line_id"),
-        F.coalesce(market, F.lit(SOLE_MARKET)).alias("market_id"),
-        "file_name",
-        F.col("value").alias("line_text"),
-    )
+def _judge(rows: DataFrame, fields: Sequence[Field], is_blank: Column, fault: Column) -> DataFrame:
+    """Type the texts in the rows' `fields`, and add `skipped` and `reason`."""
+    texts = {field: F.trim(f"fields.{field.name}") for field in fields}
+    values = {field.name: _typed(text, field) for field, text in texts.items()}
+    skipped = is_blank | texts[FIELDS[0]].eqNullSafe(FIELDS[0].header)
+    reason = F.when(F.col("skipped"), None).when(fault.isNotNull(), fault)
+    for field, text in texts.items():
+        is_wrong = ~text.isin(*MISSING) if field.is_optional else F.lit(True)
+        reason = reason.when(F.isnull(field.name) & is_wrong, field.name)
+    return rows.select("*", evaluated_once(skipped=skipped, **values)).withColumn("reason", reason)
+
+
+def _judge_records(
+    spark: SparkSession, layouts: Sequence[Layout], fields: Sequence[Field], market: int | None
+) -> DataFrame:
+    """The judged records of some layouts. Only bad ones carry their text any further.
+
+    A bad record whose own market cannot be read is charged to that of its file.
+    """
+    records = reduce(DataFrame.union, [_bound(spark, layout, market) for layout in layouts])
+    judged = _judge(records, fields, F.trim("unreadable").eqNullSafe(""), F.col("fault"))
+    owner = F.expr(f"coalesce(market_id, IF(skipped, NULL, {_market_of_file(market)}))")
+    text = F.when(F.isnotnull("reason"), record_text())
+    return judged.withColumns({"market_id": owner, "line_text": text})
+
+
+def _bound(spark: SparkSession, layout: Layout, market: int | None) -> DataFrame:
+    """A layout's records, with the texts of the facts' `fields` and of all `extras` by name."""
+    all_named = all(re.match(MARKET_IN_NAME, path.rpartition("/")[2]) for path in layout.paths)
+    by_column = MARKET_FIELD.header in layout.names[1:] or (market is None and not all_named)
+    places = {f.name: layout.place_of(f.header) for f in [*FIELDS, *[MARKET_FIELD] * by_column]}
+    texts = {INDEX.name: "cells[0]", MARKET_FIELD.name: f"string({_market_of_file(market)})"}
+    # In a file with both kinds of line end, the last cell of a record can keep a carriage return.
+    texts |= {name: rf"trim(TRAILING '\r' FROM cells[{at}])" for name, at in places.items()}
+    others = {layout.names.index(name, 1) for name in layout.names[1:]} - set(places.values())
+    extras = ", ".join(f"header[{place}], cells[{place}]" for place in sorted(others))
+    fields = ", ".join(f"{text} AS {name}" for name, text in texts.items())
+    records = read_records(spark, layout, free_text=bool(others))
+    records = records.withColumn("header", F.lit(list(layout.names)))
+    return records.selectExpr("*", f"struct({fields}) AS fields", f"map({extras}) AS extras")
+
+
+def _market_of_file(default: int | None) -> str:
+    named = f"try_cast(regexp_extract(_metadata.file_name, r'{MARKET_IN_NAME}', 1) AS bigint)"
+    return named if default is None else f"coalesce({named}, {default:d})"
 
 
 def _declared_fields(line: Column) -> Column:

@@ -7,10 +7,11 @@ from tillcast.functions.aggregates import money_sum
 from tillcast.functions.dates import utc_date
 from tillcast.operators.dedupe import first_arrivals
 from tillcast.operators.rollup import roll_up_days
-from tillcast.sources.csv_exports import bad_lines, good_lines, judge_lines, stream_export_lines
+from tillcast.sources.csv_exports import bad_lines, good_lines, judge_lines
 from tillcast.sources.settings import load_segments
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import output_folder
+from tillcast.streaming.feeds import arriving_exports
 from tillcast.streaming.runner import keep_current
 
 DAY = ("market_id", "report_date")
@@ -59,7 +60,11 @@ def stream_csv_ingest(
     Lines come from the CSV files in `csv_dir`, or else from `revenue_csv_lines`.
     """
     folder = f"{output_folder(spark, output_dir)}/live_export_days"
-    judged = judge_lines(stream_export_lines(Tables(spark, data_dir), csv_dir, files_per_batch))
+    if csv_dir is None:
+        lines = Tables(spark, data_dir).stream("revenue_csv_lines", files_per_batch)
+        judged = judge_lines(lines).withColumn("row_seq", F.col("line_id"))
+    else:
+        judged = arriving_exports(spark, csv_dir, f"{folder}/landed", files_per_batch)
     quarantine = bad_lines(judged).writeStream.format("parquet").options(
         path=f"{folder}/quarantine", checkpointLocation=f"{folder}/quarantine_checkpoint"
     )
