@@ -11,6 +11,7 @@ from tests.support.made_up import correction, day, fact, instant, ramp, tree_row
 from tillcast.plans import archive, archive_sql, maintenance, maintenance_sql, reports, requests
 from tillcast.sources import files
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.publications import DailyEditions
 
 # A made-up mailing sheet.
 RECIPIENTS = [
@@ -30,20 +31,21 @@ def test_the_daily_job_replaces_its_own_day_only(spark, awkward_dir, output):
     first = reports.daily_report_outbox(spark, awkward_dir, output).toArrow()
     assert_same_rows(reports.daily_report_outbox(spark, awkward_dir, output), first)
     assert yesterday > 0
-    assert spark.read.parquet(f"{output}/outbox").count() == yesterday + len(first)
+    published = DailyEditions(spark, f"{output}/daily_messages")
+    assert published.read()["outbox"].count() == yesterday + len(first)
 
     def todays(table):
-        return spark.read.parquet(f"{output}/{table}/as_of={day(0)}")
+        return published.read([day(0)])[table].drop("as_of")
 
     reasons = {4: "short_history", 9: "bad_lines", 22: "plan_length"}
-    assert dict(todays("outbox_rejections").collect()) == reasons
-    points = dict(todays("outbox_charts").groupBy("market_id").count().collect())
+    assert dict(todays("rejections").collect()) == reasons
+    points = dict(todays("charts").groupBy("market_id").count().collect())
     assert points == {3: 62, 14: 62, 16: 62}
 
 
 def test_the_company_report_is_withdrawn_when_a_rerun_rejects_it(spark, folder_with, output):
     def stored(table):
-        return spark.read.parquet(f"{output}/company_{table}").collect()
+        return DailyEditions(spark, f"{output}/company_report").read()[table].collect()
 
     folder = folder_with(offer_revenue=ramp(1, [True] * 31), recipients=RECIPIENTS)
     for _ in range(2):
@@ -51,11 +53,11 @@ def test_the_company_report_is_withdrawn_when_a_rerun_rejects_it(spark, folder_w
     [message] = stored("outbox")
     assert message.email == "b@test.example"
     assert f"={figures.weekly_revenue}|{figures.percentage_change}|" in message.body
-    assert len(stored("chart")) == 62
+    assert len(stored("charts")) == 62
 
     too_short = folder_with(offer_revenue=ramp(1, [True] * 30), recipients=RECIPIENTS)
     assert reports.company_daily_report(spark, too_short, output).collect() == []
-    assert stored("outbox") == stored("chart") == []
+    assert stored("outbox") == stored("charts") == []
 
 
 def test_a_backfill_resumes_with_the_unfinished_dates(spark, folder_with, output, monkeypatch):
@@ -81,19 +83,27 @@ def test_a_backfill_resumes_with_the_unfinished_dates(spark, folder_with, output
     assert_same_rows(reports.backfill_report_outbox(spark, folder, output), expected)
 
 
+def rejected_markets(spark, output):
+    return DailyEditions(spark, f"{output}/daily_figures").read()["rejections"]
+
+
+def refused_requests(spark, output):
+    return spark.read.parquet(f"{output}/refused_requests")
+
+
 @pytest.mark.parametrize(
     "job, side_table",
     [
-        (reports.daily_report, "report_rejections"),
-        (requests.serve_forecast_requests, "refused_requests"),
+        (reports.daily_report, rejected_markets),
+        (requests.serve_forecast_requests, refused_requests),
     ],
 )
 def test_a_rerun_adds_no_rows(spark, awkward_dir, output, job, side_table):
     first = job(spark, awkward_dir, output).toArrow()
-    refused = spark.read.parquet(f"{output}/{side_table}").toArrow()
+    refused = side_table(spark, output).toArrow()
     assert len(refused) > 0
     assert_same_rows(job(spark, awkward_dir, output), first)
-    assert_same_rows(spark.read.parquet(f"{output}/{side_table}"), refused)
+    assert_same_rows(side_table(spark, output), refused)
 
 
 def test_publishing_again_rewrites_only_today(spark, awkward_dir, output):
@@ -111,7 +121,7 @@ def test_corrections_merge_in_any_order(spark, awkward_tables, awkward_dir, fold
         folder = folder_with(offer_revenue=facts, revenue_corrections=piece)
         merged = maintenance.merge_revenue_corrections(spark, folder, output)
     assert_same_rows(merged, run_sql(maintenance_sql.MERGE_REVENUE_CORRECTIONS, awkward_dir))
-    [repeat] = Path(output, "fact_ledger").glob("*4-changes-*")
+    [repeat] = Path(output, "fact_ledger").glob("*3-changes-*")
     assert not files_under(str(repeat))
 
 
@@ -200,4 +210,4 @@ def test_a_backfill_leaves_the_daily_jobs_messages_alone(spark, awkward_dir, out
     written = files_under(output)
     reports.backfill_report_outbox(spark, awkward_dir, output)
     assert written <= files_under(output)
-    assert spark.read.parquet(f"{output}/outbox").count() == sent > 0
+    assert DailyEditions(spark, f"{output}/daily_messages").read()["outbox"].count() == sent > 0

@@ -46,39 +46,3 @@ def before_and_after(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     rows = rows.unionByName(named, allowMissingColumns=True)
     sides = {"old_days": F.col("is_old"), "new_days": F.col("is_new")}
     return pack_subsets(rows, MARKET, sides, {"touches": F.col("touch")})
-
-
-def ledger_of(facts: DataFrame) -> DataFrame:
-    """The facts as the rows of a ledger that corrections can be merged into.
-
-    A ledger keeps deleted rows, marked `is_delete`, so that an older correction that arrives later
-    cannot bring them back.
-    """
-    return distinct_facts(facts, *VALUES, "loaded_at").selectExpr(
-        "row_seq",
-        *VALUES,
-        "'kept' AS origin",
-        "loaded_at AS changed_at",
-        "bigint(NULL) AS correction_id",
-        "false AS is_delete",
-    )
-
-
-def ledger_changes(ledger: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The ledger rows to upsert: winning corrections newer than the one already applied."""
-    applied = narrowed(ledger, corrections, ["row_seq"]).selectExpr(
-        "row_seq", "origin AS was", "changed_at AS applied_at", "correction_id AS applied_id"
-    )
-    candidates = winning_corrections(corrections).join(applied, "row_seq", "left")
-    is_newer = F.expr(
-        "applied_id IS NULL OR issued_at > applied_at"
-        " OR (issued_at = applied_at AND correction_id > applied_id)"
-    )
-    return candidates.where(is_newer).selectExpr(
-        "row_seq",
-        *VALUES,
-        "IF(was IN ('kept', 'replaced'), 'replaced', 'added') AS origin",
-        "issued_at AS changed_at",
-        "correction_id",
-        "is_delete",
-    )

@@ -25,6 +25,7 @@ from tillcast.operators.runs import (
     rejections,
     with_plan,
 )
+from tillcast.operators.typed import TypedForecaster, smooth_each_type
 from tillcast.rules import (
     COMPANY,
     MARKET,
@@ -61,7 +62,7 @@ def forecast_total(
     tables = Tables(spark, data_dir)
     forecaster = chosen_forecaster(tables, TOTAL, model_dir, model_version)
     runs = forecaster.forecast(forecaster.prepare(tables.facts(), as_of, horizon))
-    return _store_runs(runs, f"{output_folder(spark, output_dir)}/total", as_of, strict)
+    return store_runs(runs, f"{output_folder(spark, output_dir)}/total", as_of, strict)
 
 
 def forecast_segmented(
@@ -83,7 +84,7 @@ def forecast_segmented(
     tables = Tables(spark, data_dir)
     forecaster = chosen_forecaster(tables, SEGMENTED, model_dir, model_version)
     runs = forecaster.forecast(forecaster.prepare(tables.facts(), as_of, horizon))
-    return _store_runs(runs, f"{output_folder(spark, output_dir)}/segmented", as_of, strict)
+    return store_runs(runs, f"{output_folder(spark, output_dir)}/segmented", as_of, strict)
 
 
 def forecast_segment_detail(
@@ -154,6 +155,27 @@ def custom_forecaster(
     return steps.select("market_id", "step", "forecast_date", "prediction")
 
 
+def forecast_from_typed_facts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = REPORTING_DAY,
+    horizon: int = REPORT_HORIZON,
+    strict: bool = False,
+    forecaster: Callable = smooth_each_type,
+) -> DataFrame:
+    """Run a function of your own on each market's history by subscription type.
+
+    `TypedForecaster` describes what it is handed. The default follows each type's level, weekdays
+    and flag effect, and adds the types up. Markets are accepted as by `forecast_total`. Writes the
+    day's `typed_forecasts` and `typed_rejections`, or with `strict` fails on a rejected market.
+    """
+    typed = TypedForecaster(forecaster)
+    runs = typed.forecast(typed.prepare(Tables(spark, data_dir).facts(), as_of, horizon))
+    steps = store_runs(runs, f"{output_folder(spark, output_dir)}/typed", as_of, strict)
+    return steps.drop("planned_flag")
+
+
 def forecast_young_markets(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY, horizon: int = REPORT_HORIZON
 ) -> DataFrame:
@@ -224,7 +246,7 @@ def extend_history(
     return days.withColumn("is_predicted", F.col("report_date") >= as_of)
 
 
-def _store_runs(runs: DataFrame, prefix: str, as_of: date, strict: bool) -> DataFrame:
+def store_runs(runs: DataFrame, prefix: str, as_of: date, strict: bool = False) -> DataFrame:
     """Write one day of `<prefix>_forecasts` and `<prefix>_rejections`, and return the steps."""
     runs = all_accepted(runs) if strict else runs
     runs = runs.select("market_id", "as_of", "status", "plan", "predictions")

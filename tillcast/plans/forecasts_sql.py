@@ -1,6 +1,7 @@
 """The markets' forecasts, stated in DuckDB SQL."""
 
 from tillcast.plans.shared_sql import (
+    AS_OF,
     COMPANY_FACTS,
     DAYS,
     SEGMENT_STEPS,
@@ -46,6 +47,34 @@ FROM (SELECT market_id, as_of, generate_subscripts(plan, 1)::INT AS step, unnest
       FROM {total_runs()})
 JOIN {DAYS} USING (market_id) WHERE report_date < as_of GROUP BY 1, 2, 3"""
 
+# Each type's `terms` are its level, its flag term and its seven weekday terms.
+FORECAST_FROM_TYPED_FACTS = f"""
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT market_id, dense_rank() OVER (ORDER BY market_id, subscription_type) AS series,
+           row_number() OVER (own ORDER BY report_date) AS place, count(*) OVER own AS n_days,
+           revenue::DOUBLE AS revenue, flag IS TRUE AS flagged, 2 + isodow(report_date) AS weekday
+    FROM {days(keys="market_id, subscription_type")} WHERE report_date < {AS_OF}
+    WINDOW own AS (PARTITION BY market_id, subscription_type)),
+smoothed AS (
+    SELECT series, 0::BIGINT AS place, [revenue, 0, 0, 0, 0, 0, 0, 0, 0] AS terms
+    FROM numbered WHERE place = 1 AND n_days >= 31
+    UNION ALL
+    SELECT series, place, list_transform(terms, lambda term, k: term + if(
+        k IN (1, weekday) OR k = 2 AND flagged,
+        0.1 * (revenue - (terms[1] + terms[weekday] + if(flagged, terms[2], 0))), 0))
+    FROM (SELECT series, place + 1 AS place, terms FROM smoothed)
+    JOIN numbered USING (series, place))
+SELECT market_id, step, forecast_date,
+       coalesce(sum(terms[1] + terms[2 + isodow(forecast_date)] + if(planned, terms[2], 0)), 0)
+           AS prediction
+FROM (SELECT *, as_of + (step - 1) AS forecast_date
+      FROM (SELECT market_id, as_of, generate_subscripts(plan, 1)::INT AS step,
+                   unnest(plan) AS planned
+            FROM {total_runs()}))
+LEFT JOIN (SELECT market_id, terms FROM smoothed JOIN numbered USING (series, place)
+           WHERE place = n_days) USING (market_id)
+GROUP BY ALL"""
+
 _KNOWN_DAYS = days(
     "(SELECT * FROM offer_revenue WHERE loaded_at < TIMESTAMPTZ '2023-09-27 06:00:00+00')"
 )

@@ -14,10 +14,13 @@ from tillcast.operators.day_versions import (
     daily_loads,
     revise_versions,
 )
+from tillcast.operators.ledger import current_facts
 from tillcast.operators.runs import by_step, cut_at, with_plan
 from tillcast.operators.skew import narrowed
 from tillcast.rules import MARKET, REPORT_HORIZON, REPORTING_DAY
+from tillcast.sources.arrivals import new_rows
 from tillcast.sources.keyed_table import Division, KeyedTable
+from tillcast.sources.ledgers import FactLedger
 from tillcast.sources.settings import total_forecaster
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import checkpointed, output_folder
@@ -29,22 +32,18 @@ COMMITS_PER_DATE = 100_000
 def merge_revenue_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge corrections into the stored `fact_ledger`, and return its rows that are not deleted.
+    """Merge new facts and corrections into the stored `fact_ledger`, and return its current rows.
 
-    The first run loads each source row once. Every run then reads only the buckets that have a
-    correction, and writes only the rows whose correction is newer than the one applied, so repeats,
-    order and the division into runs do not matter.
+    A run takes only the files of either table that are new or were rewritten, reads only the
+    buckets of their rows, and commits only the entries that change. Repeats, the order within and
+    between the two tables, and the division into runs do not matter.
     """
-    tables = Tables(spark, data_dir)
-    initial = corrections.ledger_of(tables.facts())
-    path = f"{output_folder(spark, output_dir)}/fact_ledger"
-    by_row = Division("row_seq", tables.size("offer_revenue"))
-    ledger = KeyedTable(spark, path, initial.schema, ["row_seq"], division=by_row)
-    if ledger.last_commit() is None:
-        ledger.commit(initial)
-    issued = tables.read("revenue_corrections")
-    ledger.commit(corrections.ledger_changes(ledger.read(near=issued), issued))
-    return ledger.read().where("NOT is_delete").drop("correction_id", "is_delete")
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    ledger = FactLedger(spark, f"{output}/fact_ledger", tables.size("offer_revenue"))
+    feeds = "offer_revenue", "revenue_corrections"
+    with new_rows(tables, f"{output}/merged_files", *feeds) as (facts, issued):
+        ledger.commit(ledger.changes(facts, issued))
+    return current_facts(ledger.read())
 
 
 def incremental_daily_rollup(

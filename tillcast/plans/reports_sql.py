@@ -46,35 +46,35 @@ def _numbers(forecast: str, keys: str = "market_id, as_of") -> str:
         FROM {forecast} GROUP BY ALL)"""
 
 
-def _figures(series: str = DAYS, dates: str = f"[{AS_OF}]") -> str:
+def figures(series: str = DAYS, dates: str = f"[{AS_OF}]") -> str:
     return _with_texts(_numbers(steps(total_runs(origins(series, dates), series))), series)
 
 
-def _messages(figures: str, about: str = "as_of, recipient_id, market_id") -> str:
+def messages(reports: str, about: str = "as_of, recipient_id, market_id") -> str:
     return f"""
     SELECT {about}, email, sender, {_SUBJECT} AS subject, {_BODY} AS body
-    FROM (SELECT *, 'daily' AS template_name FROM {figures})
+    FROM (SELECT *, 'daily' AS template_name FROM {reports})
     JOIN recipients USING (market_id) JOIN report_templates USING (template_name)
     WHERE trim(email, ' ') != ''"""
 
 
-DAILY_REPORT = f"SELECT * EXCLUDE (as_of) FROM {_figures()}"
+DAILY_REPORT = f"SELECT * EXCLUDE (as_of) FROM {figures()}"
 
-COMPANY_DAILY_REPORT = f"SELECT * EXCLUDE (market_id, as_of) FROM {_figures(days(COMPANY_FACTS))}"
+COMPANY_DAILY_REPORT = f"SELECT * EXCLUDE (market_id, as_of) FROM {figures(days(COMPANY_FACTS))}"
 
 DAILY_REPORT_OUTBOX = f"""
 WITH clean_lines AS MATERIALIZED (
     SELECT * FROM {JUDGED_LINES} QUALIFY count(reason) OVER (PARTITION BY market_id) = 0)
-{_messages(_figures(days("clean_lines")))}"""
+{messages(figures(days("clean_lines")))}"""
 
-BACKFILL_REPORT_OUTBOX = _messages(_figures(dates=f"[{AS_OF} - back::INT FOR back IN range(7)]"))
+BACKFILL_REPORT_OUTBOX = messages(figures(dates=f"[{AS_OF} - back::INT FOR back IN range(7)]"))
 
 _BY_FORECASTER = f"""(
     SELECT 'total' AS forecaster, * FROM ({FORECAST_TOTAL}) UNION ALL BY NAME
     SELECT 'segmented' AS forecaster, * FROM ({FORECAST_SEGMENTED}) UNION ALL BY NAME
     SELECT 'custom' AS forecaster, * FROM ({CUSTOM_FORECASTER}))"""
 
-REPORT_WITH_FORECASTER = _messages(
+REPORT_WITH_FORECASTER = messages(
     _with_texts(_numbers(_BY_FORECASTER, f"forecaster, market_id, {AS_OF} AS as_of"), DAYS),
     "forecaster, recipient_id, market_id, today, tomorrow, week, change_pct",
 )

@@ -1,24 +1,21 @@
-"""The days whose revenue a stream of corrections has changed."""
+"""The days whose revenue corrections have changed, as facts and corrections arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.aggregates import MONEY, money_sum
-from tillcast.operators.corrections import distinct_facts, winning_corrections
+from tillcast.functions.aggregates import MONEY
+from tillcast.operators.ledger import revenue_moves
 from tillcast.operators.skew import narrowed
 from tillcast.sources.keyed_table import Division, KeyedTable
+from tillcast.sources.ledgers import ROWS_PER_DAY
 from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import output_folder, staged
-from tillcast.streaming.runner import drain, each_batch
+from tillcast.streaming.feeds import follow_changes
 
 DAY = ["market_id", "report_date"]
-BOOKING_SCHEMA = "row_seq bigint, market_id bigint, report_date date, revenue decimal(18,2)"
 ORIGINAL_SCHEMA = f"market_id bigint, report_date date, original {MONEY}"
 RESTATED_SCHEMA = f"{ORIGINAL_SCHEMA}, corrected {MONEY}"
 
-# About how many fact rows make a day, which sizes the daily tables.
-ROWS_PER_DAY = 10
-
 
 def stream_corrected_revenue(
     spark: SparkSession,
@@ -28,54 +25,35 @@ def stream_corrected_revenue(
 ) -> DataFrame:
     """Keep `restated_days` current: the days whose corrected revenue differs from the original.
 
-    The first call stores each source row's booking and each day's original total, in buckets, and
-    the facts are never read again. The stream tracks each row's winning correction. When a winner
-    changes, the previous booking is reversed and the new one entered, so a batch reads only the
-    buckets of its own rows and markets. A day that returns to its original revenue is removed.
+    Both facts and corrections may keep arriving, in any order. A new fact adds to its day's
+    original total. A change of a row's current values reverses its old booking and enters the new
+    one. A batch reads only the buckets of its own rows and markets, and removes a day that returns
+    to its original revenue.
     """
     tables = Tables(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/restated_days"
-    n_bytes = tables.size("offer_revenue")
-    by_row, by_market = Division("row_seq", n_bytes), Division("market_id", n_bytes // ROWS_PER_DAY)
-    bookings = KeyedTable(spark, f"{folder}/bookings", BOOKING_SCHEMA, ["row_seq"], division=by_row)
+    by_market = Division("market_id", tables.size("offer_revenue") // ROWS_PER_DAY)
     totals = KeyedTable(spark, f"{folder}/originals", ORIGINAL_SCHEMA, DAY, division=by_market)
     restated = KeyedTable(spark, f"{folder}/table", RESTATED_SCHEMA, DAY, division=by_market)
-    if bookings.last_commit() is None:
-        bookings.commit(distinct_facts(tables.facts(), *DAY, "revenue"))
-    if totals.last_commit() is None:
-        totals.commit(_by_day(bookings.read(), "original"))
 
-    def restate(winners: DataFrame, batch: int) -> None:
-        commit = batch + 1
-        booked = winners.selectExpr("row_seq", *DAY, "IF(is_delete, NULL, revenue) AS revenue")
-        with (
-            staged(spark, booked) as entered,
-            staged(spark, _net_moves(entered, bookings.read(commit, near=entered))) as moves,
-        ):
-            days = _moved_days(moves, totals.read(near=moves), restated.read(commit, near=moves))
-            restated.commit(days, commit, removed=F.col("original") == F.col("corrected"))
-            bookings.commit(entered, commit)
+    def restate(changes: DataFrame, batch: int) -> None:
+        with staged(spark, revenue_moves(changes)) as moves:
+            stored = (table.read(batch, near=moves) for table in (totals, restated))
+            days = _moved_days(moves, *stored)
+            restated.commit(days, batch, removed=F.col("original") == F.col("corrected"))
+            totals.commit(days.where("original_move != 0"), batch)
 
-    corrections = tables.stream("revenue_corrections", files_per_batch)
-    drain(spark, each_batch(winning_corrections(corrections), f"{folder}/checkpoint", restate))
+    follow_changes(tables, folder, restate, files_per_batch)
     return restated.read()
 
 
-def _by_day(bookings: DataFrame, name: str) -> DataFrame:
-    return bookings.where("report_date IS NOT NULL").groupBy(*DAY).agg(money_sum().alias(name))
-
-
-def _net_moves(entered: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Per day, the revenue of the `entered` rows less that of the bookings that they replace."""
-    replaced = narrowed(bookings, entered, ["row_seq"]).join(entered, "row_seq", "left_semi")
-    entries = entered.unionByName(replaced.withColumn("revenue", -F.col("revenue")))
-    return _by_day(entries, "move").where("move != 0")
-
-
 def _moved_days(moves: DataFrame, totals: DataFrame, restated: DataFrame) -> DataFrame:
-    """The original and the new corrected revenue of the days that have moved."""
+    """The moves with their days' new original and corrected revenue."""
     days = moves.join(narrowed(totals, moves, DAY), DAY, "left")
     days = days.join(narrowed(restated, moves, DAY).drop("original"), DAY, "left")
-    original = F.coalesce("original", F.lit(0))
-    corrected = F.coalesce("corrected", original) + F.col("move")
-    return days.select(*DAY, original.alias("original"), corrected.cast(MONEY).alias("corrected"))
+    return days.selectExpr(
+        *DAY,
+        "original_move",
+        f"CAST(coalesce(original, 0) + original_move AS {MONEY}) AS original",
+        f"CAST(coalesce(corrected, original, 0) + corrected_move AS {MONEY}) AS corrected",
+    )

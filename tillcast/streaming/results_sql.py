@@ -1,15 +1,20 @@
 """What each stream's table holds once all input has arrived, stated in DuckDB SQL."""
 
+from tillcast.plans.forecasts_sql import FORECAST_TOTAL
 from tillcast.plans.ingestion_sql import JUDGED_LINES
 from tillcast.plans.maintenance_sql import MERGE_REVENUE_CORRECTIONS
+from tillcast.plans.reports_sql import figures
 from tillcast.plans.requests_sql import SERVE_FORECAST_REQUESTS, VALIDATE_REQUESTS
 from tillcast.plans.shared_sql import (
+    AS_OF,
     DISTINCT_FACTS,
     FIRST_FLAG,
     ISSUED_PAIRS,
     LOAD_DATE,
+    MONEY,
     REVENUE,
     days,
+    examples,
     histories,
     origins,
     tree_outputs,
@@ -69,3 +74,46 @@ SELECT market_id, as_of, step, forecast_date, prediction, actual,
        if(actual::DOUBLE < prediction, 'below', 'above') AS direction
 FROM {ISSUED_PAIRS}
 WHERE step <= 7 AND prediction > 0 AND abs(actual::DOUBLE - prediction) > 0.25 * prediction"""
+
+STREAM_DAILY_REPORT = f"""
+WITH corrected AS MATERIALIZED ({MERGE_REVENUE_CORRECTIONS})
+SELECT market_id, n_facts, history_revenue, today, tomorrow, week, base_date, base_revenue,
+       change_pct, if(today IS NULL, 0, coalesce(addresses, 0)) AS messages
+FROM (SELECT market_id, count(*) AS n_facts,
+             coalesce(sum(revenue) FILTER (report_date < {AS_OF}), 0)::{MONEY} AS history_revenue
+      FROM corrected GROUP BY market_id)
+LEFT JOIN {figures(days("corrected"))} USING (market_id)
+LEFT JOIN (SELECT market_id, count(*) AS addresses FROM recipients
+           WHERE trim(email, ' ') != '' GROUP BY market_id) USING (market_id)"""
+
+FORECAST_FROM_STORED_DAYS = FORECAST_TOTAL
+
+_KNOWN_FACTS = f"""(
+    offer_revenue JOIN (
+        SELECT DISTINCT {LOAD_DATE} + (7 - (isodow({LOAD_DATE}) + 4) % 7)::INT AS known_on
+        FROM offer_revenue)
+    ON {LOAD_DATE} < known_on AND report_date < known_on)"""
+
+KNOWN_TRAILING_DAYS = f"""
+SELECT known_on, market_id,
+       row_number() OVER (PARTITION BY known_on, market_id ORDER BY report_date DESC)::INT AS age,
+       report_date, revenue, flag
+FROM {days(_KNOWN_FACTS, "known_on, market_id")} QUALIFY age <= 31"""
+
+_REVIEWED_FACTS = f"""(
+    drifting_revenue JOIN (
+        SELECT DISTINCT {AS_OF} + 14 * (floor((report_date - {AS_OF}) / 14)::INT + 1) AS review_date
+        FROM drifting_revenue)
+    ON {LOAD_DATE} < review_date AND report_date < review_date)"""
+_REVIEWED = "review_date, market_id"
+
+# The part of the drift reviews that no training affects, and the error of repeating the last day.
+STORED_MODEL_REVIEWS = f"""
+WITH known AS MATERIALIZED {examples(days(_REVIEWED_FACTS, _REVIEWED), _REVIEWED)}
+SELECT review_date, count(*) AS recent_rows, any_value(older) AS train_rows,
+       sum(abs(output - actual)) / sum(abs(actual)) AS stored_error,
+       sum(abs(x[2] - actual)) / sum(abs(actual)) AS naive_error
+FROM {tree_outputs("(FROM known WHERE report_date >= review_date - 14)")}
+JOIN (SELECT review_date, count(*) FILTER (report_date < review_date - 14) AS older
+      FROM known GROUP BY review_date) USING (review_date)
+GROUP BY review_date HAVING bool_or(actual != 0)"""
