@@ -22,21 +22,30 @@ from tillcast.rules import (
     REPORTING_DAY,
     SEGMENTED,
     TOTAL,
+    WEEK,
     check_horizon,
 )
-from tillcast.sources.model_store import ModelStore
+from tillcast.sources.model_store import MODEL_TABLES, ModelStore, chosen_models
 from tillcast.sources.settings import (
+    load_lag_offsets,
     load_segment_models,
     load_segments,
     load_trees,
     total_forecaster,
 )
 from tillcast.sources.sinks import replace_day, replace_table
-from tillcast.sources.tables import Tables
+from tillcast.sources.tables import Tables, small_table
 from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
 from tillcast.training import scalers
 from tillcast.training.autoregression import AutoregressionForecaster, fit_autoregressions
-from tillcast.training.boosting import BoostingSettings, check_stored_copy, fit_history, node_table
+from tillcast.training.boosting import (
+    BoostingSettings,
+    check_stored_copy,
+    fit_history,
+    laid_out,
+    node_table,
+)
+from tillcast.training.continuation import UpdateSettings, continue_boosting
 from tillcast.training.networks import NetworkSettings
 from tillcast.training.output_layers import fit_output_layers, with_output_layers
 from tillcast.training.segments import fit_segments
@@ -68,6 +77,66 @@ def train_total_model(
     return scored.select("market_id", "report_date", "actual", _count(train_rows), "prediction")
 
 
+def update_total_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_from: date = REPORTING_DAY - timedelta(10 * WEEK),
+    validate_from: date = REPORTING_DAY - timedelta(2 * WEEK),
+    as_of: date = REPORTING_DAY,
+    model_dir: str | None = None,
+    model_version: int | None = None,
+    feed: str = "drifting_revenue",
+    settings: UpdateSettings = UpdateSettings(),
+) -> DataFrame:
+    """Bring stored trees up to date by adding trees, and score the days from `validate_from` on.
+
+    The new trees learn what the stored ones miss from `train_from` up to `validate_from`. As many
+    are kept as do best from there up to `as_of`, which may be none. Earlier days only supply lags.
+
+    The trees are a version of the model store `model_dir`, read at its lag offset. Or they are the
+    input folder's, read at true lags and kept as the first version of `updated_model`. That store
+    gets a new version with the old and the added trees, and the `validation_errors` of every number
+    of trees tried.
+    """
+    if not train_from <= validate_from <= as_of:
+        raise ValueError("training must come before validation, and that before as_of")
+    tables = Tables(spark, data_dir)
+    old = chosen_models(tables, model_dir, model_version)
+    given, offsets = load_trees(old), load_lag_offsets(old)
+    store = ModelStore(spark, model_dir or f"{output_folder(spark, output_dir)}/updated_model")
+    if store.is_empty():
+        store.save(trees=old.read("tree_nodes"), lag_offsets=offsets)
+    lag_offset = offsets[TOTAL] if model_dir else 0
+
+    recent = days_from(F.col("days"), F.lit(train_from), lead_in=LAGS + lag_offset)
+    series = checkpointed(pack_series(tables.read(feed)).withColumn("days", recent))
+    n_examples = examples_before(series, as_of, lag_offset).count()
+    known = examples_before(laid_out(series, n_examples or 1), as_of, lag_offset)
+    is_later = F.col("report_date") >= validate_from
+    fit = continue_boosting(given, known, is_later, settings)
+
+    tried = [{"added_trees": n, "mae": error} for n, error in enumerate(fit.errors)]
+    version = store.save(
+        fit.nodes(old.read("tree_nodes")),
+        *[old.read(name) for name in MODEL_TABLES[1:] if model_dir and old.has(name)],
+        lag_offsets=offsets | {TOTAL: lag_offset},
+        records={"validation_errors": small_table(spark, tried, "added_trees int, mae double")},
+    )
+    stored = load_trees(store.load(version))
+    later = examples(series, lag_offset=lag_offset).where(is_later)
+    fit.check_stored_copy(stored, later)
+    return later.select(
+        "market_id",
+        "report_date",
+        "actual",
+        model_output(given, "x").alias("stored_prediction"),
+        _count(fit.train_rows),
+        F.lit(fit.added_trees).alias("added_trees"),
+        model_output(stored, "x").alias("prediction"),
+    )
+
+
 def tune_total_model(
     spark: SparkSession,
     data_dir: str,

@@ -1,16 +1,22 @@
 """Watching the trees' error as facts arrive, and retraining them when it drifts."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.day_versions import VERSION_KEY, daily_loads
-from tillcast.sources.keyed_table import Division, KeyedTable
+from tillcast.functions.dates import utc_instant
+from tillcast.rules import TOTAL
+from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.settings import load_lag_offsets
 from tillcast.sources.tables import Tables, small_table
-from tillcast.sources.workspace import output_folder, staged
-from tillcast.streaming.runner import drain, each_batch
-from tillcast.training.drift import REVIEW_SCHEMA, DriftMonitor, DriftPolicy, Review
+from tillcast.sources.workspace import output_folder
+from tillcast.streaming.stored_days import updated_day_store
+from tillcast.training.drift import FIRST_VERSION, REVIEW_SCHEMA, DriftMonitor, DriftPolicy, Review
+
+# A review that the feed has not reached yet holds only as long as `open_at` is the last batch.
+LOG_SCHEMA = f"{REVIEW_SCHEMA}, open_at bigint"
 
 
 def retrain_on_drift(
@@ -19,40 +25,42 @@ def retrain_on_drift(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     policy: DriftPolicy = DriftPolicy(),
-    feed: str = "offer_revenue",
+    feed: str = "drifting_revenue",
 ) -> DataFrame:
-    """Review the trees whenever the `feed` passes a review date, and return the log of reviews.
+    """Review the trees' error every fortnight, retrain when it drifts, and return all reviews.
+
+    `feed` names any table in the layout of the facts. When the error is well above its usual level,
+    a challenger adds trees to the serving model, from the days before the period that the model has
+    not seen. It is promoted only if it does better on the period.
 
-    If the recent error has drifted, a challenger is trained, and it is promoted only if it beats
-    the current model on days that neither was trained on. Each review names the `model_version` in
-    service after it. A feed that arrives in load order gives the same log in any batches.
+    Each review is recorded as it ends, and a restart goes on after the last. One whose date no load
+    has reached yet is held again when more rows arrive. So a feed that arrives in load order gives
+    the same log in any batches.
 
-    The model store `drift_watch/models` keeps every version that has served, starting with the
-    given trees. Hand it to a forecast or report as `model_dir` to follow the promotions.
+    The model store `drift_watch/<feed>/models` keeps every version, starting with the given trees,
+    and releases each on its review date. Hand it to a forecast as `model_dir` to follow them.
     """
-    tables = Tables(spark, data_dir)
-    folder = f"{output_folder(spark, output_dir)}/drift_watch"
-    changes = daily_loads(tables.stream(feed, files_per_batch))
-    by_date = Division("report_date", tables.size(feed))
-    loads = KeyedTable(spark, f"{folder}/loads", changes.schema, VERSION_KEY, division=by_date)
-    reviews = KeyedTable(spark, f"{folder}/reviews", REVIEW_SCHEMA, ["review_date"])
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    days = updated_day_store(tables, output, feed, files_per_batch)
+    folder, batch = f"{output}/drift_watch/{feed}", days.last_batch()
+    log = KeyedTable(spark, f"{folder}/reviews", LOG_SCHEMA, ["review_date"])
     store = ModelStore(spark, f"{folder}/models")
     if store.is_empty():
-        store.save(trees=tables.read("tree_nodes"), lag_offsets=load_lag_offsets(tables))
-    monitor = DriftMonitor(loads, store, policy)
+        offsets = {TOTAL: policy.lag_offset}
+        store.save(trees=tables.read("tree_nodes"), lag_offsets=offsets, number=FIRST_VERSION)
 
-    def watch(changed_loads: DataFrame, batch: int) -> None:
-        with staged(spark, changed_loads) as changed:
-            loads.commit(changed, batch)
-            today = changed.agg(F.max("valid_from")).first()[0]
-        last = reviews.read(before=batch).orderBy(F.desc("review_date")).first()
-        last = Review(*(last or loads.read().agg(F.min("valid_from")).first()))
-        if today and (due := policy.review_dates(last.review_date, today)):
-            held = [review._asdict() for review in monitor.reviews(last, due)]
-            reviews.commit(small_table(spark, held, REVIEW_SCHEMA).coalesce(1), batch)
+    def standing() -> DataFrame:
+        return log.read().where(f"coalesce(open_at, {batch}) = {batch}").drop("open_at")
 
-    drain(spark, each_batch(changes, f"{folder}/checkpoint", watch))
-    return reviews.read().drop("usual_missed", "usual_earned")
+    last_load = days.loads().agg(F.max("load_date")).first()[0]
+    earlier = sorted(Review(*row) for row in standing().collect())
+    for review in DriftMonitor(days, store, policy).reviews(earlier):
+        # A review that is held again releases a moment later, and so overrules its first outcome.
+        released = utc_instant(review.review_date) + timedelta(microseconds=batch)
+        store.release(review.model_version, released)
+        row = review._asdict() | {"open_at": batch if last_load < review.review_date else None}
+        log.commit(small_table(spark, [row], LOG_SCHEMA).coalesce(1))
+    return standing()
 
 
 def retrain_on_drifting_revenue(
@@ -61,6 +69,11 @@ def retrain_on_drifting_revenue(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The same watch over `drifting_revenue`, the feed in which business changes for good."""
-    folder = f"{output_folder(spark, output_dir)}/drifting_revenue"
-    return retrain_on_drift(spark, data_dir, folder, files_per_batch, feed="drifting_revenue")
+    """The same watch for trees that are served as the daily forecast reads them.
+
+    That passes over the newest day, so the errors are those of the first step of real forecasts,
+    and the challengers learn those lags. Its tables are kept apart, under `as_forecast`.
+    """
+    folder = f"{output_folder(spark, output_dir)}/as_forecast"
+    policy = DriftPolicy(lag_offset=load_lag_offsets(Tables(spark, data_dir))[TOTAL])
+    return retrain_on_drift(spark, data_dir, folder, files_per_batch, policy)

@@ -52,12 +52,8 @@ def laid_out(series: DataFrame, n_examples: int) -> DataFrame:
     return checkpointed(series.repartition(n_parts, *MARKET).sortWithinPartitions(*MARKET))
 
 
-def fit_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
-    """Fit `actual` to `x` over all the examples, which should come from `laid_out` series."""
-    points = examples.select(
-        array_to_vector("x").alias("features"), F.col("actual").cast("double").alias("label")
-    )
-    booster = GBTRegressor(
+def booster(settings: BoostingSettings) -> GBTRegressor:
+    return GBTRegressor(
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
@@ -65,7 +61,14 @@ def fit_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionM
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
     )
-    return booster.fit(points)
+
+
+def fit_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+    """Fit `actual` to `x` over all the examples, which should come from `laid_out` series."""
+    points = examples.select(
+        array_to_vector("x").alias("features"), F.col("actual").cast("double").alias("label")
+    )
+    return booster(settings).fit(points)
 
 
 def fit_history(

@@ -1,165 +1,173 @@
-"""Reviewing the live error of the trees, and replacing them when a refit does better.
+"""Reviewing the live error of the trees, and replacing them when a continued model does better.
 
 A review knows only the rows that were loaded before its date, so it comes out the same whenever it
-is held. It scores and trains at the lag offset at which the trees forecast.
+is held. Its lags are the rows before a day, however long ago those were.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import partial
+from statistics import median
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.aggregates import error_measures
 from tillcast.functions.days import days_from
-from tillcast.operators.forecasters import TreeForecaster
+from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.lags import examples
-from tillcast.operators.rollup import pack_series
+from tillcast.operators.rollup import pack_days, pack_series
 from tillcast.operators.scoring import model_output
-from tillcast.rules import CONTEXT_DAYS, MARKET, TOTAL
-from tillcast.sources.keyed_table import KeyedTable
+from tillcast.rules import LAGS, MARKET, REPORTING_DAY, TOTAL
+from tillcast.sources.day_store import DayStore, TailStore
 from tillcast.sources.model_store import ModelStore
-from tillcast.sources.settings import total_forecaster, trees_from
-from tillcast.sources.workspace import checkpointed
-from tillcast.training.boosting import BoostingSettings, fit_history, node_table
+from tillcast.sources.settings import load_trees, trees_from
+from tillcast.sources.workspace import checkpointed, side_by_side
+from tillcast.training.boosting import laid_out
+from tillcast.training.continuation import UpdateSettings, continue_boosting
+
+FIRST_VERSION = 1
+KEPT, REFUSED, PROMOTED = "kept", "refused", "promoted"
+
+# One in this many of a challenger's examples is held out, to tell when to stop adding trees.
+HELD_OUT_ONE_IN = 5
 
 REVIEW_SCHEMA = (
-    "review_date date, model_version int, live_error double, usual_error double, decision string,"
-    " current_error double, challenger_error double, usual_missed double, usual_earned double"
+    "review_date date, recent_rows bigint, train_rows bigint, stored_error double,"
+    " live_error double, usual_error double, challenger_error double, decision string,"
+    " model_version int"
 )
-PERIOD = ("review_date", *MARKET)
 
 
 @dataclass(frozen=True)
 class DriftPolicy:
-    """Reviews are `period` days apart, and each judges the period that has just ended.
+    """Reviews are `period` days apart, one falls on `anchor`, and each judges the days just past.
 
-    The error has drifted when it exceeds the model's usual error by more than `tolerance`. Lags are
-    looked for up to `lookback` days before the period; a day with older ones is not scored.
+    The error has drifted when it exceeds the usual one by more than the share `tolerance`. Models
+    are scored, continued and then served at `lag_offset`.
     """
 
     period: int = 14
-    tolerance: float = 0.1
-    settings: BoostingSettings = BoostingSettings()
-    lookback: int = 2 * CONTEXT_DAYS
+    tolerance: float = 0.25
+    settings: UpdateSettings = UpdateSettings(replace(UpdateSettings.stage, n_trees=2), 0.03)
+    anchor: date = REPORTING_DAY
+    lag_offset: int = 0
 
-    def review_dates(self, after: date, through: date) -> list[date]:
-        """The review dates in a range. They are fixed by the calendar, and start on a Monday."""
-        ordinals = range(after.toordinal() + 1, through.toordinal() + 1)
-        return [date.fromordinal(n) for n in ordinals if (n - 1) % self.period == 0]
+    def next_review(self, day: Column) -> Column:
+        """The first review date after a day."""
+        return F.date_add(day, self.period - F.pmod(F.datediff(day, F.lit(self.anchor)), self.period))
 
 
 class Review(NamedTuple):
     """One review, with the model version that is in service after it.
 
-    Errors are summed absolute errors over summed absolute revenue, one step ahead. The decision
-    is `no_data`, `steady`, `kept` (drifted, but the challenger was no better) or `promoted`. The
-    last two sums make the next usual error. They cover the version's periods without drift, and
-    start from a promoted challenger's trial.
+    `recent_rows` counts the examples of its period and `train_rows` older ones. Errors are summed
+    absolute errors over summed absolute revenue on the recent examples: of the first version, of
+    the one serving so far, and of a challenger. The usual error is the median of earlier live ones.
     """
 
     review_date: date
-    model_version: int = 0
-    live_error: float | None = None
-    usual_error: float | None = None
-    decision: str = "no_data"
-    current_error: float | None = None
-    challenger_error: float | None = None
-    usual_missed: float = 0.0
-    usual_earned: float = 0.0
-
-
-class DailyErrors:
-    """A model's errors in some periods. It holds one pair of sums per calendar date."""
-
-    def __init__(self, periods: DataFrame, forecaster: TreeForecaster, last_days: int):
-        days = examples(periods, PERIOD, forecaster.lag_offset)
-        days = days.where(F.datediff("review_date", "report_date") <= last_days)
-        actual = F.col("actual").cast("double")
-        missed = F.abs(model_output(forecaster.trees, "x") - actual)
-        by_date = days.groupBy("report_date").agg(F.sum(missed), F.sum(F.abs(actual)))
-        self.sums = sorted(by_date.collect())
-
-    def before(self, end: date, n_days: int) -> tuple[float, float]:
-        """The revenue missed and the revenue earned on the days just before a date."""
-        start = end - timedelta(n_days)
-        sums = [(missed, earned) for day, missed, earned in self.sums if start <= day < end]
-        return sum((missed for missed, _ in sums), 0.0), sum((earned for _, earned in sums), 0.0)
+    recent_rows: int
+    train_rows: int
+    stored_error: float
+    live_error: float
+    usual_error: float | None
+    challenger_error: float | None
+    decision: str
+    model_version: int
 
 
 class DriftMonitor:
-    """Holds reviews from `loads`, the table of what each load date added to each day."""
-
-    def __init__(self, loads: KeyedTable, store: ModelStore, policy: DriftPolicy):
-        self.loads, self.store, self.policy = loads, store, policy
-
-    def reviews(self, last: Review, due: Sequence[date]) -> Iterator[Review]:
-        """The reviews that follow the last one. Each model scores its periods in one pass."""
-        periods, version = checkpointed(self._periods(due)), None
-        for day in due:
-            if version != last.model_version:
-                version = last.model_version
-                serving = total_forecaster(self.store.load(version))
-                remaining = periods.where(F.col("review_date") >= day)
-                errors = DailyErrors(remaining, serving, self.policy.period)
-            missed, earned = errors.before(day, self.policy.period)
-            usual = {"usual_missed": last.usual_missed, "usual_earned": last.usual_earned}
-            last = Review(day, version, _share(missed, earned), _share(*usual.values()), **usual)
-            is_judged = None not in (last.live_error, last.usual_error)
-            if is_judged and last.live_error > last.usual_error * (1 + self.policy.tolerance):
-                period = periods.where(F.col("review_date") == day)
-                last = self._challenge(last, period, serving, errors)
-            else:
-                last = last._replace(
-                    decision="steady" if is_judged else "no_data",
-                    usual_missed=last.usual_missed + missed,
-                    usual_earned=last.usual_earned + earned,
-                )
-            yield last
-
-    def _challenge(
-        self, review: Review, period: DataFrame, serving: TreeForecaster, errors: DailyErrors
-    ) -> Review:
-        """Train a challenger up to the middle of the period, and try both on the other half."""
-        day, trial_days = review.review_date, self.policy.period // 2
-        current_error = _share(*errors.before(day, trial_days))
-        review = review._replace(decision="kept", current_error=current_error)
-        known = _as_facts(self.loads.read()).where(F.col("valid_from") < day)
-        history, end = checkpointed(pack_series(known)), day - timedelta(trial_days)
-        model, _ = fit_history(history, end, self.policy.settings, serving.lag_offset)
-        if model is None or review.current_error is None:
-            return review
-
-        nodes = node_table(self.store.spark, model)
-        challenger = replace(serving, trees=trees_from(nodes))
-        missed, earned = DailyErrors(period, challenger, trial_days).before(day, trial_days)
-        review = review._replace(challenger_error=missed / earned)
-        if review.challenger_error >= review.current_error:
-            return review
-        version = self.store.save(trees=nodes, lag_offsets={TOTAL: serving.lag_offset})
-        return review._replace(
-            model_version=version, decision="promoted", usual_missed=missed, usual_earned=earned
+    """Holds reviews from stored days, and adds the models that it promotes to a model store."""
+
+    def __init__(self, days: DayStore, store: ModelStore, policy: DriftPolicy):
+        self.spark, self.days, self.store, self.policy = days.spark, days, store, policy
+        self.lead_in = LAGS + policy.lag_offset
+        self.tails = TailStore(days, policy.period + self.lead_in)
+
+    def review_dates(self, after: date | None) -> list[date]:
+        """The later review dates by which a day of their period had been loaded."""
+        review_date = self.policy.next_review(F.col("report_date"))
+        timely = self.days.loads().where(F.col("load_date") < review_date)
+        timely = timely.where(F.col("report_date") >= after) if after else timely
+        return sorted(day for (day,) in timely.select(review_date).distinct().collect())
+
+    def reviews(self, earlier: Sequence[Review]) -> Iterator[Review]:
+        """The reviews that follow the earlier ones. A period without any revenue has none.
+
+        A model scores all periods that are still to be judged in one pass.
+        """
+        held = list(earlier)
+        if not (due := self.review_dates(held[-1].review_date if held else None)):
+            return
+        tails, train_rows = side_by_side(
+            self.spark, partial(self.tails.known_on, due), partial(self._older_examples, due)
         )
-
-    def _periods(self, due: Sequence[date]) -> DataFrame:
-        """Per review and market, the `days` of the period and their lags, as known by then."""
-        reach = self.policy.period + self.policy.lookback
-        dates = F.sequence(F.lit(due[0] - timedelta(reach)), F.lit(due[-1]))
-        needed = self.store.spark.range(1).select(F.explode(dates).alias("report_date"))
-        loads = _as_facts(self.loads.read(near=needed))
-        seen = loads.withColumn("review_date", F.explode(F.lit(list(due)))).where(
-            f"valid_from < review_date AND datediff(review_date, report_date) BETWEEN 1 AND {reach}"
+        recent = examples(tails, ["known_on"], self.policy.lag_offset)
+        recent = recent.where(F.datediff("known_on", "report_date") <= self.policy.period)
+        stored = _errors(load_trees(self.store.load(FIRST_VERSION)), recent)
+        scores = {FIRST_VERSION: stored}
+        for day in sorted(stored):
+            version = held[-1].model_version if held else FIRST_VERSION
+            if version not in scores:
+                remaining = recent.where(F.col("known_on") >= day)
+                scores[version] = _errors(load_trees(self.store.load(version)), remaining)
+            (recent_rows, stored_error), (_, live_error) = stored[day], scores[version][day]
+            usual = median(review.live_error for review in held) if held else None
+            counts = day, recent_rows, train_rows[day]
+            review = Review(*counts, stored_error, live_error, usual, None, KEPT, version)
+            if held and review.train_rows and live_error > (1 + self.policy.tolerance) * usual:
+                review = self._challenge(review, held, recent.where(F.col("known_on") == day))
+            held.append(review)
+            yield review
+
+    def _challenge(self, review: Review, earlier: Sequence[Review], recent: DataFrame) -> Review:
+        """Continue the serving model on the older days that it has not seen, and try the result."""
+        day, period = review.review_date, timedelta(self.policy.period)
+        known = (F.col("load_date") < day) & (F.col("report_date") < day - period)
+        series = pack_series(self.days.loads().where(known))
+        if promotions := [past.review_date for past in earlier if past.decision == PROMOTED]:
+            start = F.lit(promotions[-1] - period)
+            series = series.withColumn("days", days_from(F.col("days"), start, self.lead_in))
+        unseen = examples(laid_out(series, review.train_rows), lag_offset=self.policy.lag_offset)
+
+        serving = self.store.load(review.model_version)
+        held_out = F.pmod(F.xxhash64(*MARKET, "report_date"), HELD_OUT_ONE_IN) == 0
+        fit = continue_boosting(load_trees(serving), unseen, held_out, self.policy.settings)
+        if not fit.added_trees:
+            return review._replace(challenger_error=review.live_error, decision=REFUSED)
+        nodes = fit.nodes(serving.read("tree_nodes"))
+        _, error = _errors(trees_from(nodes), recent)[day]
+        if error >= review.live_error:
+            return review._replace(challenger_error=error, decision=REFUSED)
+        version = review.model_version + 1
+        self.store.save(trees=nodes, lag_offsets={TOTAL: self.policy.lag_offset}, number=version)
+        return review._replace(challenger_error=error, decision=PROMOTED, model_version=version)
+
+    def _older_examples(self, dates: Sequence[date]) -> dict[date, int]:
+        """How many examples each review knows from before its period. No revenue is read."""
+        arrivals = self.days.loads().groupBy(*MARKET, "report_date").agg(
+            F.min("load_date").alias("loaded"),
+            F.min(F.when(F.isnotnull("flag"), F.col("load_date"))).alias("flagged"),
         )
-        start = F.date_sub("review_date", self.policy.period)
-        with_lags = days_from(F.col("days"), start, lead_in=CONTEXT_DAYS)
-        return pack_series(seen, PERIOD).withColumn("days", with_lags)
-
-
-def _as_facts(loads: DataFrame) -> DataFrame:
-    """Loads roll up like facts, each standing for the row that gave it its flag."""
-    return loads.withColumnRenamed("flag_seq", "row_seq")
-
-
-def _share(missed: float, earned: float) -> float | None:
-    return missed / earned if earned else None
+        # An example ends an unbroken streak of days with a flag that is long enough for its lags.
+        n_examples = f"""aggregate(
+            filter(days, day -> day.loaded < review_date
+                            AND day.report_date < review_date - {self.policy.period}),
+            (0 AS streak, 0 AS total),
+            (so_far, day) -> IF(
+                day.flagged < review_date,
+                (so_far.streak + 1 AS streak,
+                 so_far.total + int(so_far.streak >= {self.lead_in}) AS total),
+                (0 AS streak, so_far.total AS total))).total"""
+        reviewed = pack_days(arrivals).withColumn("review_date", F.explode(F.lit(list(dates))))
+        return dict(reviewed.groupBy("review_date").agg(F.sum(F.expr(n_examples))).collect())
+
+
+def _errors(trees: TreeEnsemble, recent: DataFrame) -> dict[date, tuple[int, float]]:
+    """The number of examples `known_on` each date and the error on them, where they have revenue."""
+    scored = recent.withColumn("prediction", model_output(trees, "x"))
+    errors = scored.groupBy("known_on").agg(*error_measures("pairs", "wape")).dropna()
+    return {day: (n_examples, error) for day, n_examples, error in errors.collect()}
