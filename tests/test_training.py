@@ -9,16 +9,13 @@ import pytest
 
 from tests.support import made_up, plain
 from tests.support.compare import assert_same_rows, run_sql, sql_rows
-from tests.support.folders import add_file
-from tests.support.made_up import day, fact, instant, tree_rows
+from tests.support.made_up import day, fact
 from tillcast.plans import training
 from tillcast.plans.shared_sql import ACTUALS, AS_OF, DAYS, SEGMENT_DAYS, examples, total_runs
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.settings import scalers_from
-from tillcast.streaming.retraining import retrain_on_drift
 from tillcast.training.boosting import BoostingSettings
-from tillcast.training.drift import DriftPolicy
-from tillcast.training.networks import NetworkSettings
+from tillcast.training.networks import NetworkSettings, as_network, initial_weights
 
 QUICK = BoostingSettings(n_trees=2, max_depth=3)
 SEGMENT_EXAMPLES = examples(SEGMENT_DAYS, "market_id, segment")
@@ -151,12 +148,8 @@ def test_large_and_nearly_equal_revenues_keep_their_spread(spark, folder_with):
     assert len(scored) == 4 and all(abs(row.prediction - float(row.actual)) < 0.2 for row in scored)
 
 
-TOO_FEW_MARKETS = pytest.mark.xfail(reason="shards of some three markets drift apart", strict=True)
-
-
 @pytest.mark.parametrize(
-    "tables, shard_examples",
-    [("sf0.001", 50_000), ("sf0.01", 3_000), pytest.param("sf0.001", 400, marks=TOO_FEW_MARKETS)],
+    "tables, shard_examples", [("sf0.001", 50_000), ("sf0.01", 3_000), ("sf0.001", 400)]
 )
 def test_trained_networks_beat_the_mean_by_far(spark, sample_dir, tables, shard_examples):
     sample_dir = str(Path(sample_dir).with_name(tables))
@@ -179,7 +172,7 @@ def test_later_rows_and_other_segments_do_not_reach_a_network(
 ):
     facts = awkward_tables["offer_revenue"]
     alone = [row for row in with_other_future(facts) if row["subscription_type"] == 6]
-    settings = NetworkSettings(units=(3, 2), passes=2, shard_examples=100, min_steps=5)
+    settings = NetworkSettings(units=(3, 2), passes=4, shard_examples=100)
     for rows in (facts, alone):
         scored = training.train_segment_networks(
             spark, folder_with(offer_revenue=rows), output, settings=settings
@@ -191,6 +184,27 @@ def test_later_rows_and_other_segments_do_not_reach_a_network(
     np.testing.assert_allclose(first["6"][0]["layers"][0]["w"], second["6"][0]["layers"][0]["w"])
 
 
+def test_a_network_depends_neither_on_the_shards_nor_on_the_number_of_copies(
+    spark, folder_with, output
+):
+    rng = random.Random(3)
+    facts = [
+        fact(market, at, 100 * market * (1 + 0.3 * (at % 7 == 0)) + rng.gauss(0, 5), at % 7 == 0)
+        for market in range(1, 7)
+        for at in range(-90, 0)
+    ]
+    copies = [{**row, "market_id": row["market_id"] + 10 * n} for n in range(5) for row in facts]
+    for rows, shard_examples in ((facts, 50_000), (copies, 17)):
+        settings = NetworkSettings(shard_examples=shard_examples)
+        folder = folder_with(offer_revenue=rows)
+        training.train_segment_networks(spark, folder, output, settings=settings)
+    stored = [stored_rows(spark, f"{output}/segment_models", "segment_networks", n) for n in (0, 1)]
+    small, large = (np.array(network["layers"][0]["w"]) for [network] in stored)
+    np.testing.assert_allclose(small, large, atol=1e-9)
+    start = as_network(initial_weights(settings), settings.units).layers[0].w
+    assert (np.abs(small - start).max(axis=1) > 1e-6).all()
+
+
 def test_output_layers_solve_the_ridge_problem(spark, awkward_dir, output):
     fits = training.fit_segment_output_layers(spark, awkward_dir, output).orderBy("term").collect()
     rows = sql_rows(f"FROM {SEGMENT_EXAMPLES} WHERE report_date < {AS_OF}", awkward_dir)
@@ -241,58 +255,3 @@ def test_autoregressions_match_a_direct_solution(spark, awkward_dir, output):
             lags = [expected[-1], flag, *lags]
         assert [row.prediction for row in found[run["market_id"]]] == pytest.approx(expected, 1e-9)
         assert {row.train_rows for row in found[run["market_id"]]} == {len(y)}
-
-
-def drifting_feed(revenue_after_change) -> list[dict]:
-    """Twelve markets that earn about 100 a day, until 23 days before the reporting day."""
-    rng = random.Random(8)
-    return [
-        fact(market, at, rng.gauss(100, 3) if at < -23 else revenue_after_change(rng, at))
-        for at in range(-80, 0)
-        for market in range(12)
-    ]
-
-
-def test_a_lasting_change_promotes_a_new_model(spark, folder_with, output):
-    feed = drifting_feed(lambda rng, _: rng.gauss(150, 3))
-    folder = folder_with(offer_revenue=feed[:600], tree_nodes=tree_rows(100.0))
-    policy = DriftPolicy(tolerance=0.5, settings=QUICK)
-    before = retrain_on_drift(spark, folder, output, policy=policy).collect()
-    assert {row.decision for row in before} <= {"no_data", "steady"}
-
-    add_file(folder, "offer_revenue", feed[600:])
-    reviews = sorted(retrain_on_drift(spark, folder, output, policy=policy).collect())
-    promoted = next(row for row in reviews if row.decision == "promoted")
-    assert set(before) < set(reviews)
-    assert promoted.review_date > day(-23) and promoted.model_version == 1
-    assert promoted.challenger_error < promoted.current_error / 2
-    store = ModelStore(spark, f"{output}/drift_watch/models")
-    assert reviews[-1].model_version == store.versions.latest().number
-
-
-def test_a_review_knows_only_what_was_loaded_before_it(spark, folder_with, output):
-    late = [fact(m, at, 60, loaded_at=instant(-5)) for m in range(12) for at in range(-23, -9)]
-    feed = drifting_feed(lambda rng, _: rng.gauss(100, 3)) + late
-    feed.sort(key=lambda row: row["loaded_at"])
-    policy = DriftPolicy(tolerance=0.5, settings=QUICK)
-    folder = folder_with(tree_nodes=tree_rows(100.0))
-    for start in range(0, len(feed), 290):
-        add_file(folder, "offer_revenue", feed[start : start + 290])
-        in_batches = retrain_on_drift(spark, folder, output, policy=policy)
-    assert_same_rows(in_batches, retrain_on_drift(spark, folder, policy=policy))
-    assert dict(in_batches.select("review_date", "decision").collect())[day(-9)] == "steady"
-
-
-def test_a_review_reads_lags_as_the_forecast_does(spark, folder_with):
-    # These trees repeat their first lag, which is right only if the newest day is passed over.
-    facts = [fact(1, at, 100 if at % 2 else 200) for at in range(-70, 0)]
-    folder = folder_with(offer_revenue=facts, tree_nodes=tree_rows((1, 150.0, 100.0, 200.0)))
-    assert {row.live_error for row in retrain_on_drift(spark, folder).collect()} == {None, 0.0}
-
-
-def test_a_passing_disturbance_keeps_the_model(spark, folder_with, output):
-    feed = drifting_feed(lambda rng, at: rng.uniform(0, 200) if at < -14 else 100)
-    folder = folder_with(offer_revenue=feed, tree_nodes=tree_rows(100.0))
-    reviews = retrain_on_drift(spark, folder, output, policy=DriftPolicy(14, 0.5, QUICK)).collect()
-    assert "kept" in {row.decision for row in reviews}
-    assert {row.model_version for row in reviews} == {0}

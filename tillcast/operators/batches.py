@@ -68,7 +68,7 @@ class Examples(NamedTuple):
 
 
 def stacked_examples(
-    models: pa.Array, revenue: pa.ListArray, flags: pa.ListArray
+    models: pa.Array, revenue: pa.ListArray, flags: pa.ListArray, stack_days: int = STACK_DAYS
 ) -> Iterator[Examples]:
     """The days with a complete input, in stacks by the model that each series of a batch names."""
     lengths = revenue.value_lengths().fill_null(0).to_numpy()
@@ -78,8 +78,8 @@ def stacked_examples(
         is_own = named.indices.to_numpy() == number
         # A day without a flag after each series keeps its days from being lags of the next.
         places = np.insert(np.flatnonzero(is_own.repeat(lengths)), lengths[is_own].cumsum(), -1)
-        for start in range(0, len(places) if len(all_flags) else 0, STACK_DAYS):
-            stack = places[start : start + STACK_DAYS + LAGS]
+        for start in range(0, len(places) if len(all_flags) else 0, stack_days):
+            stack = places[start : start + stack_days + LAGS]
             stack_flags = np.where(stack < 0, np.nan, all_flags[stack])
             days, inputs = complete_inputs(all_revenue[stack], stack_flags)
             if len(days):

@@ -1,45 +1,45 @@
-"""Training every segment's network, gates included, by local descent and weight averaging.
+"""Training every segment's network, gates included, from exact sums over all its examples.
 
-A segment's series are dealt into shards of bounded size. In each pass every shard starts from the
-segment's current weights and descends on its own examples, and Spark averages the results by
-example count (McMahan et al., 2017). One Spark job per pass trains all segments.
+In a pass, each task adds up the loss, its gradient and a summary of its curvature at the current
+weights, Spark adds up the tasks, and the weights take one step. Sums do not depend on how the
+examples were divided, so neither does the fit. A pass is one Spark job for all segments. Few are
+needed, as the steps are natural gradients with factored curvature (Martens and Grosse, 2015).
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from math import ceil, prod
+from math import prod
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.models.inputs import complete_inputs
 from tillcast.models.networks import GATES, Layer, Network, Scalers
-from tillcast.operators.batches import revenue_and_flags, row_values
-from tillcast.operators.vectors import sum_vectors
+from tillcast.operators.batches import revenue_and_flags, stacked_examples
 from tillcast.rules import INPUT_WIDTH, LAGS
 
-# Adam's decay rates for the mean and the mean square of the gradient (Kingma and Ba, 2015).
-MEAN_DECAY = 0.9
-SQUARE_DECAY = 0.999
+# The share of a curvature factor's mean diagonal that is added to it before it is inverted.
+DAMPING = 0.3
+
+# The stride along a natural gradient: the first, and its change after a success and a failure.
+FIRST_STRIDE, GROWTH, BACKOFF = 0.5, 1.2, 1 / 3
+
+# Near zero, a layer passes on this share of its candidate gate.
+LAYER_GAIN = 0.25
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The size of the networks and the schedule of their training.
+    """The size of the networks, and the number of passes over the examples.
 
     Errors beyond `huber_width`, in scaled units, count linearly, so spikes do not steer the fit.
-    A shard too small for `min_steps` batches goes over its examples several times in a pass.
-    Shards should each hold tens of markets or more. Smaller ones learn too differently to average.
+    A task works on `shard_examples` at a time, which bounds its memory and changes nothing else.
     """
 
-    units: tuple[int, ...] = (8,)
-    passes: int = 3
-    shard_examples: int = 50_000
-    batch_size: int = 256
-    min_steps: int = 200
-    learning_rate: float = 0.01
+    units: tuple[int, ...] = (4,)
+    passes: int = 8
+    shard_examples: int = 1_024
     huber_width: float = 0.1
     seed: int = 7
 
@@ -47,48 +47,85 @@ class NetworkSettings:
 def train_networks(
     segment_series: DataFrame,
     scalers: Mapping[str, Scalers],
-    train_rows: Mapping[str, int],
     settings: NetworkSettings = NetworkSettings(),
 ) -> dict[str, Network]:
-    """Fit a network for each segment of `train_rows`, which counts the segments' examples.
+    """Fit a network for each segment that has scalers.
 
-    Shards and seeds depend only on a segment's own rows, so the same history gives the same
-    network, up to the order of a sum, whatever the partitioning and the other segments.
+    The series stay where they are. The same history gives the same network, up to the order of a
+    sum, whatever the partitioning and the other segments, and however often it is repeated.
     """
-    if not train_rows:
+    if not scalers:
         return {}
-    n_shards = {name: ceil(n / settings.shard_examples) for name, n in train_rows.items()}
-    shards = _deal(segment_series, n_shards).persist()
-    weights = dict.fromkeys(train_rows, initial_weights(settings))
+    usable = segment_series.where(F.col("segment").isin(*scalers) & (F.size("days") > LAGS))
+    series = usable.select("segment", *revenue_and_flags("days")).toDF("segment", "revenue", "flags")
+    descents = {segment: Descent(settings) for segment in scalers}
+    series.persist()
     try:
-        for pass_no in range(settings.passes):
-            weights = _train_one_pass(shards, scalers, weights, pass_no, settings)
+        for _ in range(settings.passes):
+            trials = {segment: descent.trial for segment, descent in descents.items()}
+            for segment, sums in _sum_over_examples(series, scalers, trials, settings).items():
+                descents[segment].advance(sums)
     finally:
-        shards.unpersist()
-    return {segment: as_network(vector, settings.units) for segment, vector in weights.items()}
+        series.unpersist()
+    return {name: as_network(descent.weights, settings.units) for name, descent in descents.items()}
+
+
+class Descent:
+    """One network's best `weights` so far, and the `trial` weights to be measured next.
+
+    A trial that lowers the mean loss is kept, and the next step is longer. Otherwise the same
+    direction is tried again with a shorter one, so the loss never rises.
+    """
+
+    def __init__(self, settings: NetworkSettings):
+        self.units = settings.units
+        self.weights = self.trial = initial_weights(settings)
+        self.loss, self.stride, self.direction = np.inf, FIRST_STRIDE, 0.0
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Judge the trial by its `loss_sums`, and choose the next."""
+        loss, gradient, *factors = _cut(sums[1:] / sums[0], _sum_shapes(self.units))
+        self.stride *= GROWTH if loss < self.loss else BACKOFF
+        if loss < self.loss:
+            self.weights, self.loss = self.trial, loss
+            self.direction = _natural_gradient(as_network(gradient, self.units), factors)
+        self.trial = self.weights - self.stride * self.direction
 
 
 def initial_weights(settings: NetworkSettings) -> np.ndarray:
-    """Small random weights as one vector, which keep the gates in their linear range."""
+    """Random weights as one vector, with which the network starts out at 0 and nearly linear.
+
+    The first layer's candidate gates are shut and its other weights small. Those of the later
+    layers and of the output make up for the gain.
+    """
     size = sum(map(prod, _shapes(settings.units)))
-    return np.random.default_rng(settings.seed).normal(0, 0.03, size)
+    weights = np.random.default_rng(settings.seed).normal(size=size)
+    (first, *later), out_w, _ = as_network(weights, settings.units)
+    for part in first:
+        part *= 0.01
+        np.split(part, GATES)[1][:] = 0
+    for layer in later:
+        layer.w[:] /= LAYER_GAIN * np.sqrt(layer.w.shape[1])
+        layer.b[:] = 0
+    out_w[:], weights[-1] = 2 / LAYER_GAIN, 0
+    return weights
 
 
 def as_network(weights: np.ndarray, units: tuple[int, ...]) -> Network:
     """The network whose parameters are consecutive stretches of one vector."""
-    parts, start = [], 0
-    for shape in _shapes(units):
-        end = start + prod(shape)
-        parts.append(weights[start:end].reshape(shape))
-        start = end
-    *gates, out_w, out_b = parts
+    *gates, out_w, out_b = _cut(weights, _shapes(units))
     return Network([Layer(w, b) for w, b in zip(gates[::2], gates[1::2])], out_w, out_b[0])
 
 
-def loss_gradient(
+def loss_sums(
     network: Network, inputs: np.ndarray, labels: np.ndarray, huber_width: float
 ) -> np.ndarray:
-    """The gradient of the mean Huber loss, laid out like the weight vector."""
+    """The count of some examples, and the sums of their Huber loss, its gradient and curvature.
+
+    The gradient is laid out like the weights. Each layer, and then the output, has two curvature
+    factors: the products of its inputs, and those of the output's slopes along its gates. In them
+    an example weighs the less, the further its error lies beyond `huber_width`.
+    """
     trace = []
     for layer in network.layers:
         entry, candidate, release = layer.gates(inputs)
@@ -96,10 +133,8 @@ def loss_gradient(
         trace.append((layer, inputs, entry, candidate, release, cell))
         inputs = release * cell
 
+    maps, into_output = [(inputs, np.ones((len(labels), 1)))], network.out_w
     errors = inputs @ network.out_w + network.out_b - labels
-    slope = errors.clip(-huber_width, huber_width) / len(labels)
-    parts = [slope @ inputs, [slope.sum()]]
-    into_output = np.outer(slope, network.out_w)
     for layer, inputs, entry, candidate, release, cell in reversed(trace):
         into_cell = into_output * release * (1 - cell * cell)
         into_gates = np.hstack(
@@ -109,10 +144,61 @@ def loss_gradient(
                 into_output * cell * release * (1 - release),
             ]
         )
-        parts = [(into_gates.T @ inputs).ravel(), into_gates.sum(axis=0), *parts]
+        maps.insert(0, (inputs, into_gates))
         if layer is not network.layers[0]:
             into_output = into_gates @ layer.w
-    return np.concatenate(parts)
+
+    slope = errors.clip(-huber_width, huber_width)
+    root = np.sqrt(huber_width / np.abs(errors).clip(huber_width))[:, None]
+    gradient, factors = [], []
+    for inputs, into_gates in maps:
+        gradient += [(into_gates.T * slope) @ inputs, slope @ into_gates]
+        for weighted in (np.hstack([root * inputs, root]), root * into_gates):
+            factors.append(weighted.T @ weighted)
+    totals = [len(labels), slope @ (errors - slope / 2)]
+    return np.concatenate([totals, *gradient, *factors], axis=None)
+
+
+def _natural_gradient(gradient: Network, factors: list[np.ndarray]) -> np.ndarray:
+    """Each layer's gradient divided by its two curvature factors, laid out like the weights."""
+
+    def solve(factor: np.ndarray, values: np.ndarray) -> np.ndarray:
+        ridge = DAMPING * factor.diagonal().mean() + 1e-12
+        return np.linalg.solve(factor + ridge * np.eye(len(factor)), values)
+
+    parts = []
+    maps = [*gradient.layers, (gradient.out_w[None], [gradient.out_b])]
+    for (w, b), of_inputs, of_gates in zip(maps, factors[::2], factors[1::2]):
+        # Both factors carry the examples' mean weight, which the curvature has only once.
+        step = of_inputs[-1, -1] * solve(of_gates, solve(of_inputs, np.vstack([w.T, b])).T)
+        parts += [step[:, :-1], step[:, -1]]
+    return np.concatenate(parts, axis=None)
+
+
+def _sum_over_examples(
+    series: DataFrame,
+    scalers: Mapping[str, Scalers],
+    weights: Mapping[str, np.ndarray],
+    settings: NetworkSettings,
+) -> dict[str, np.ndarray]:
+    """Each segment's `loss_sums`. A task sends one vector per segment, however much it holds."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        networks = {name: as_network(own, settings.units) for name, own in weights.items()}
+        totals = {}
+        for batch in batches:
+            for segment, _, x, actual in stacked_examples(*batch.columns, settings.shard_examples):
+                scaled = scalers[segment].scale_inputs(x), scalers[segment].scale_revenue(actual)
+                sums = loss_sums(networks[segment], *scaled, settings.huber_width)
+                totals[segment] = totals.get(segment, 0) + sums
+        for segment, sums in totals.items():
+            yield pa.record_batch({"segment": [segment], "sums": [sums]})
+
+    by_task = series.mapInArrow(add_up, "segment string, sums array<double>")
+    elements = by_task.select("segment", F.posexplode("sums").alias("place", "value"))
+    totals = elements.groupBy("segment", "place").agg(F.sum("value").alias("value"))
+    in_order = totals.toArrow().sort_by("place").to_pandas()
+    return {segment: own.value.to_numpy() for segment, own in in_order.groupby("segment")}
 
 
 def _shapes(units: tuple[int, ...]) -> list[tuple[int, ...]]:
@@ -122,72 +208,13 @@ def _shapes(units: tuple[int, ...]) -> list[tuple[int, ...]]:
     return [*shapes, (units[-1],), (1,)]
 
 
-def _deal(segment_series: DataFrame, n_shards: Mapping[str, int]) -> DataFrame:
-    """The series long enough to hold an example, each assigned to a shard of its segment."""
-    shards_of = F.create_map(*[F.lit(part) for entry in n_shards.items() for part in entry])
-    shard = F.pmod(F.xxhash64("market_id"), F.try_element_at(shards_of, "segment"))
-    revenue, flags = revenue_and_flags("days")
-    dealt = segment_series.where(F.size("days") > LAGS).select(
-        "segment", shard.alias("shard"), "market_id", revenue.alias("revenue"), flags.alias("flags")
-    )
-    # A task takes its shards one after another, so there need not be a partition for each.
-    spark = segment_series.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    enough = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
-    n_parts = min(sum(n_shards.values()), enough)
-    return dealt.where("shard IS NOT NULL").repartition(n_parts, "segment", "shard")
-
-
-def _train_one_pass(
-    shards: DataFrame,
-    scalers: Mapping[str, Scalers],
-    weights: Mapping[str, np.ndarray],
-    pass_no: int,
-    settings: NetworkSettings,
-) -> dict[str, np.ndarray]:
-    def train_shard(shard: pa.Table) -> pa.Table:
-        segment = shard["segment"][0].as_py()
-        inputs, labels = _scaled_examples(shard.sort_by("market_id"), scalers[segment])
-        trained = _descend(weights[segment], inputs, labels, pass_no, settings)
-        return pa.table({"segment": [segment], "weighted": [len(labels) * np.append(trained, 1)]})
-
-    trained = shards.groupBy("segment", "shard").applyInArrow(
-        train_shard, "segment string, weighted array<double>"
-    )
-    # The last element of each sum is the segment's number of examples.
-    sums = sum_vectors(trained, ["segment"], "weighted").collect()
-    return {segment: np.array(weighted[:-1]) / weighted[-1] for segment, weighted in sums}
-
-
-def _scaled_examples(shard: pa.Table, scalers: Scalers) -> tuple[np.ndarray, np.ndarray]:
-    inputs, labels = [], []
-    columns = (row_values(shard[name].combine_chunks()) for name in ("revenue", "flags"))
-    for revenue, flags in zip(*columns):
-        days, own_inputs = complete_inputs(revenue, flags)
-        inputs.append(scalers.scale_inputs(own_inputs))
-        labels.append(scalers.scale_revenue(revenue[days]))
-    return np.concatenate(inputs), np.concatenate(labels)
-
-
-def _descend(
-    weights: np.ndarray,
-    inputs: np.ndarray,
-    labels: np.ndarray,
-    pass_no: int,
-    settings: NetworkSettings,
-) -> np.ndarray:
-    """One pass of Adam over shuffled batches. The rate falls linearly to 0 over all passes."""
-    if not len(labels):
-        return weights
-    n_steps = max(settings.min_steps, ceil(len(labels) / settings.batch_size))
-    shuffled = np.random.default_rng([settings.seed, pass_no]).permutation(len(labels))
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
-    for step, rows in enumerate(np.resize(shuffled, (n_steps, settings.batch_size)), start=1):
-        network = as_network(weights, settings.units)
-        gradient = loss_gradient(network, inputs[rows], labels[rows], settings.huber_width)
-        mean += (1 - MEAN_DECAY) * (gradient - mean)
-        square += (1 - SQUARE_DECAY) * (gradient * gradient - square)
-        spread = np.sqrt(square / (1 - SQUARE_DECAY**step)) + 1e-8
-        rate = settings.learning_rate * (1 - (pass_no + step / n_steps) / settings.passes)
-        weights = weights - rate * mean / (1 - MEAN_DECAY**step) / spread
-    return weights
+def _sum_shapes(units: tuple[int, ...]) -> list[tuple[int, ...]]:
+    """The shapes of the loss, the gradient and the curvature factors."""
+    sides = zip((INPUT_WIDTH, *units), (*[GATES * n_units for n_units in units], 1))
+    squares = [(side, side) for width, n_gates in sides for side in (width + 1, n_gates)]
+    return [(), (sum(map(prod, _shapes(units))),), *squares]
+
+
+def _cut(vector: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    parts = np.split(vector, np.cumsum([prod(shape) for shape in shapes]))
+    return [part.reshape(shape) for part, shape in zip(parts, shapes)]

@@ -31,7 +31,7 @@ def fit_segments(segment_series: DataFrame, end: date, settings: NetworkSettings
     scaler_rows = scaler_table(parameters, STANDARD)
     counts = parameters.select("segment", "train_rows").distinct()
     scalers = scalers_from(scaler_rows)
-    networks = train_networks(past, scalers, dict(counts.collect()), settings)
+    networks = train_networks(past, scalers, settings)
     rows = [network.to_row(segment) for segment, network in networks.items()]
     return SegmentFit(
         {segment: SegmentModel(scalers[segment], network) for segment, network in networks.items()},
