@@ -83,6 +83,18 @@ def test_a_young_market_borrows_the_flag_effect_of_the_others(spark, folder_with
     ]
 
 
+@pytest.mark.parametrize("flagged", [5_000, 1, 0])
+def test_a_flag_effect_of_any_size_is_learnt_in_full(spark, folder_with, flagged):
+    facts = [
+        fact(market, at, flagged if at % 5 == 0 else 100, at % 5 == 0)
+        for market, first in ((1, -140), (2, -10))
+        for at in range(first, 31)
+    ]
+    steps = forecast_young_markets(spark, folder_with(offer_revenue=facts)).collect()
+    found = {(row.planned_flag, round(row.prediction, 6)) for row in steps}
+    assert found == {(True, flagged), (False, 100)}
+
+
 def test_young_markets_are_forecast_better_than_by_their_mean_or_last_day(spark, sample_dir):
     folder = str(Path(sample_dir).with_name("sf0.1"))
     days = grouped(sql_rows(f"FROM {DAYS} ORDER BY report_date", folder), "market_id")

@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,11 +45,16 @@ def named_model_output(
 ) -> Column:
     """The prediction for a complete model input by the model that its row names."""
 
-    @per_series("double")
-    def score_input(model_name, values):
-        return models[model_name].predict(values[None])[0]
-
-    return score_input(name, x)
+    @F.arrow_udf("double")
+    def score_by_model(names: pa.Array, inputs: pa.Array) -> pa.Array:
+        outputs = np.ma.masked_all(len(names))
+        for own_name, model in models.items():
+            rows = pc.indices_nonzero(pc.and_(pc.equal(names, own_name), inputs.is_valid()))
+            own_inputs = flat_values(inputs.take(rows)).reshape(-1, INPUT_WIDTH)
+            outputs[rows.to_numpy()] = model.predict(own_inputs)
+        return pa.array(outputs)
+
+    return score_by_model(name, x)
 
 
 def score_with_trees(

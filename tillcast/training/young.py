@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,25 +10,25 @@ from pyspark.sql import functions as F
 from tillcast.functions.arrays import array_median
 from tillcast.functions.dates import forecast_date, is_weekend
 from tillcast.operators.forecasters import Forecaster
+from tillcast.operators.quantiles import exact_quantiles
 from tillcast.operators.runs import history
 from tillcast.rules import LAGS, WEEK
 
 # A day's kind is its weekday with its flag: off, on or unknown.
 KINDS = 3 * WEEK
 
-# Ratios are counted in thousandths within these bounds, so that their medians take bounded memory.
-MIN_RATIO, MAX_RATIO = 0.05, 20.0
-
 
 def fit_day_factors(runs: DataFrame) -> list[float]:
     """For each kind of day, its median revenue as a multiple of its market's median, or else 1."""
-    markets = runs.select(history().alias("past"))
+    markets = runs.select("market_id", history().alias("past"))
     markets = markets.withColumn("usual", array_median(F.col("past.revenue").cast("array<double>")))
-    days = markets.select("usual", F.inline("past"))
-    ratio = F.try_divide(F.col("revenue").cast("double"), "usual")
-    counted = F.round(F.least(F.greatest(ratio, F.lit(MIN_RATIO)), F.lit(MAX_RATIO)), 3)
-    by_kind = days.where(ratio.isNotNull()).groupBy(_kind(F.col("report_date"), F.col("flag")))
-    medians = dict(by_kind.agg(F.median(counted)).collect())
+    ratios = markets.select("market_id", "usual", F.inline("past")).select(
+        "market_id",
+        _kind(F.col("report_date"), F.col("flag")).alias("kind"),
+        F.try_divide(F.col("revenue").cast("double"), "usual").alias("ratio"),
+    )
+    middle = exact_quantiles(ratios.dropna(), ["kind"], "ratio", {"median": Fraction(1, 2)}, "days")
+    medians = dict(middle.select("kind", "median").collect())
     return [medians.get(kind, 1.0) for kind in range(KINDS)]
 
 
@@ -51,15 +52,20 @@ class YoungMarketForecaster(Forecaster):
         def factor(day: Column, flag: Column) -> Column:
             return F.get(F.lit(list(self.factors)), _kind(day, flag))
 
+        def plain(day: Column) -> Column:
+            return F.try_divide(day.revenue, factor(day.report_date, day.flag))
+
         def level(days: Column) -> Column:
-            plain = F.transform(days, lambda day: day.revenue / factor(day.report_date, day.flag))
-            return F.coalesce(array_median(plain), F.lit(0.0))
+            return F.coalesce(array_median(F.transform(days, plain)), F.lit(0.0))
+
+        # A kind of day on which markets earn nothing tells nothing of a level.
+        telling = F.filter("context", lambda day: plain(day).isNotNull())
 
         def predict(flag: Column, at: Column) -> Column:
             day = forecast_date(at + 1)
             weekend = is_weekend(day)
-            alike = F.filter("context", lambda past: is_weekend(past.report_date) == weekend)
-            blend = (level(F.col("context")) + F.size(alike) * level(alike)) / (1 + F.size(alike))
+            alike = F.filter(telling, lambda past: is_weekend(past.report_date) == weekend)
+            blend = (level(telling) + F.size(alike) * level(alike)) / (1 + F.size(alike))
             return blend * factor(day, flag)
 
         return F.transform(plan, predict)
