@@ -15,7 +15,8 @@ from tests.llm.made_up import (
     with_clashes,
     words,
 )
-from tillcast.llm.decontamination import closest_match, decontaminate, find_leaks
+from tillcast.llm.decontamination import decontaminate, find_leaks
+from tillcast.llm.piece_index import closest_match
 from tillcast.llm.tables import without_documents
 
 ITEMS = "item_id bigint, text string"
@@ -42,7 +43,7 @@ def test_bit_parallel_distance_matches_the_full_table(pattern, text):
 def test_no_item_within_its_budget_is_missed(spark):
     rng = random.Random(5)
     few_words = words(rng, 4)
-    items = [words(rng, n) for n in (4, 5, 8, 13, 21, 70)]
+    items = [words(rng, n) for n in (2, 3, 4, 5, 8, 13, 21, 70)]
     items += [rng.choices(few_words, k=n) for n in (6, 9, 12)]
     texts = [rng.choices(few_words, k=rng.randint(0, 30)) for _ in range(40)]
     for item in items * 12:
@@ -57,8 +58,8 @@ def test_no_item_within_its_budget_is_missed(spark):
 
     docs = documents(spark, list(map(" ".join, texts)))
     benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
-    for block_bytes in (400, 1 << 20):
-        leaks = find_leaks(docs, benchmark, block_bytes=block_bytes).collect()
+    for sizes in ((400, 2), (400, 16), (1 << 20, 16)):
+        leaks = find_leaks(docs, benchmark, 25, None, *sizes).collect()
         found = sorted(((row.doc_id, row.item_id), row.distance) for row in leaks)
         assert found == sorted(expected.items())
     for row in leaks:
@@ -78,6 +79,39 @@ def test_case_and_punctuation_hide_nothing_even_far_into_a_text(spark):
     assert "Exchange" not in plan_of(leaks)
 
 
+def test_a_benchmark_of_several_blocks_takes_one_scan(spark, tmp_path):
+    items = [prose(random.Random(n), 2) for n in range(12)]
+    documents(spark, items).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    leaks = find_leaks(docs, table(spark, ITEMS, enumerate(items)), block_bytes=300)
+    assert plan_of(leaks).count("Scan") == plan_of(leaks).count("ArrowEvalPython") == 1
+    assert sorted(tuple(row)[:2] for row in leaks.collect()) == [(n, n) for n in range(12)]
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up questions about a river, in Chinese, Japanese and Thai.
+    chinese, japanese, thai = "春天哪条河流经𠮷野的老城区？", "春にはどの川が流れますか", "แม่น้ำสายใดไหลผ่าน"
+    items = ["Übersee", "name that river", chinese, japanese, thai, "?!"]
+    texts = [
+        "Name that river in ÜBERSEE",
+        "name this river, or Überseen?!",
+        f"第3题abc{chinese}请回答",
+        "请问" + chinese.replace("哪条", "哪一条").replace("老", "旧"),
+        f"問題{japanese}答え",
+        f"คำถาม{thai}เมือง",
+        "春天的河流很美，老城区也很美",
+    ]
+    leaks = find_leaks(documents(spark, texts), table(spark, ITEMS, enumerate(items))).collect()
+    assert sorted((r.doc_id, r.distance, texts[r.doc_id][r.start : r.end]) for r in leaks) == [
+        (0, 0, "Name that river"),
+        (0, 0, "ÜBERSEE"),
+        (2, 0, chinese[:-1]),
+        (3, 2, texts[3][2:-1]),
+        (4, 0, japanese),
+        (5, 0, thai),
+    ]
+
+
 def test_passages_find_any_long_enough_remnant_of_an_item(spark):
     rng = random.Random(19)
     item = words(rng, 41)
@@ -90,7 +124,7 @@ def test_passages_find_any_long_enough_remnant_of_an_item(spark):
 
 
 def test_odd_tables(spark):
-    items = [(1, QUESTION)] * 2 + [(None, QUESTION), (2, None), (3, ""), (4, "the old town")]
+    items = [(1, QUESTION)] * 2 + [(None, QUESTION), (2, None), (3, ""), (4, "the new town")]
     benchmark = with_clashes(table(spark, ITEMS, items), "doc_id")
     texts, ids = [QUESTION, QUESTION, QUESTION, "clean", None], [1, 1, None, None, 2]
     docs = with_clashes(documents(spark, texts, ids), "item_id distance")

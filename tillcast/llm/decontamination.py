@@ -1,25 +1,22 @@
 """Benchmark decontamination: finding test items in documents, up to a budget of edits."""
 
-from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import batched
 from math import ceil
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.batches import lists, offsets, per_text, scrambled, structs, valid_text
+from tillcast.llm.batches import per_text, valid_text
+from tillcast.llm.piece_index import LEAK_FIELDS, PieceIndex
 from tillcast.llm.tables import without_documents
-from tillcast.llm.words import Words
+from tillcast.sources.workspace import checkpointed
 
-# The benchmark is broadcast in blocks of about this much text, each for one pass over the corpus.
-BLOCK_BYTES = 8 << 20
+# The benchmark is indexed in blocks of about this much text. The blocks of one pass are broadcast.
+BLOCK_BYTES = 4 << 20
+BLOCKS_PER_PASS = 16
 
-LEAK_FIELDS = ("item_id", "n_words", "distance", "start", "end")
 LEAKS = pa.list_(pa.struct([(name, pa.int64()) for name in LEAK_FIELDS]))
 
 
@@ -27,40 +24,49 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     error_percent: int = 25,
-    min_words: int = 4,
     passage_words: int | None = None,
     block_bytes: int = BLOCK_BYTES,
+    blocks_per_pass: int = BLOCKS_PER_PASS,
 ) -> DataFrame:
     """One row for each benchmark item in each document: `doc_id`, `item_id`, `distance`, a span.
 
-    Texts are compared as words, without case or punctuation. An item is in a document if some
-    stretch of it differs from the item by at most `error_percent` of the item's words, inserted,
-    deleted or replaced. Cut into one piece more than that budget, the item keeps a piece intact in
-    any such stretch. So exact piece hits miss nothing, and only their surroundings are verified.
-    With `passage_words`, overlapping passages of that length of each item are searched in the same
-    way, which finds items that were cut short. `n_words` is the length of the longest thing found.
+    Texts are compared as words, without case or punctuation. In scripts that are written without
+    spaces, each character is a word. An item is in a document if some stretch of it differs from the
+    item by at most `error_percent` of the item's words, inserted, deleted or replaced; a very short
+    item must thus stand there exactly. Cut into one piece more than that budget, the item keeps a
+    piece intact in any such stretch. So exact piece hits miss nothing, and only their surroundings
+    are verified. With `passage_words`, overlapping passages of that length of each item are searched
+    in the same way, which finds items that were cut short. `n_words` is the longest thing found.
 
     `distance` is the fewest edits. `start` and `end` delimit, in code points, the first stretch
-    that needs no more. Documents of any length are read whole and never shuffled. Items under
-    `min_words` words would match by chance and match nothing, like null and empty texts. Repeated
+    that needs no more. Documents of any length are read whole and never shuffled. One pass over
+    them serves 64 MB of benchmark. More takes further passes, each ended before the next is sent.
+
+    Null, empty and wordless texts and items match nothing, and an empty table gives no row. Repeated
     items count once, repeated documents give repeated rows, and null ids are passed on. Other
     columns are left out.
     """
-    if not 0 <= error_percent < 100 or not 1 <= min_words <= (passage_words or min_words):
-        raise ValueError("error_percent must be from 0 to 99, min_words from 1 to passage_words")
+    if not 0 <= error_percent < 100 or (passage_words is not None and passage_words < 1):
+        raise ValueError("error_percent must be from 0 to 99, and passage_words at least 1")
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text()).distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     n_blocks = ceil(n_bytes / block_bytes)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
 
-    def search(block: int) -> DataFrame:
-        some = items.where(block_of == block).toArrow()
-        shipped = docs.sparkSession.sparkContext.broadcast(some)
-        settings = error_percent, min_words, passage_words
-        leaks = per_text(lambda: PieceIndex(shipped.value, *settings).leaks, LEAKS)
-        return docs.select("doc_id", F.inline(leaks))
+    def indexed(block: int) -> PieceIndex:
+        return PieceIndex.of(items.where(block_of == block).toArrow(), error_percent, passage_words)
+
+    def search(blocks: tuple[int, ...]) -> DataFrame:
+        index = PieceIndex.merged(list(map(indexed, blocks)))
+        shipped = docs.sparkSession.sparkContext.broadcast(tuple(index))
+        found = per_text(lambda: PieceIndex(*shipped.value).leaks, LEAKS)
+        leaks = docs.select("doc_id", F.inline(found))
+        if blocks[-1] + 1 < n_blocks:
+            leaks = checkpointed(leaks)
+            shipped.unpersist()
+        return leaks
 
-    return reduce(DataFrame.union, map(search, range(n_blocks)))
+    return reduce(DataFrame.union, map(search, batched(range(n_blocks), blocks_per_pass)))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
@@ -74,119 +80,3 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: int) -> Data
         return named
     by_text = decontaminate(nameless.withColumn("doc_id", F.xxhash64("text")), benchmark, **options)
     return named.unionByName(by_text.withColumn("doc_id", F.lit(None)))
-
-
-class Pattern(NamedTuple):
-    """An item or a passage of it, whose words start at `first` among those of its block."""
-
-    item: int
-    first: int
-    n_words: int
-    budget: int
-
-
-class PieceIndex:
-    """The pieces of one block of benchmark items, by the hash of their words."""
-
-    def __init__(
-        self, items: pa.Table, error_percent: int, min_words: int, passage_words: int | None
-    ):
-        words = Words.folded(items["text"].combine_chunks())
-        self.item_ids = items["item_id"].combine_chunks()
-        self.vocabulary, self.codes = words.vocabulary, words.codes
-
-        self.patterns = []
-        for item, (first, end) in enumerate(pairwise(words.first.tolist())):
-            for n_words in {end - first, min(passage_words or end, end - first)}:
-                # At this spacing, any stretch long enough to match lies inside one passage.
-                budget, last = n_words * error_percent // 100, end - n_words
-                starts = [*range(first, last, budget + 1), last] if n_words >= min_words else []
-                self.patterns += [Pattern(item, start, n_words, budget) for start in starts]
-
-        by_length: dict[int, list[tuple[int, int]]] = {}
-        for number, (_, _, n_words, budget) in enumerate(self.patterns):
-            cuts = [n_words * piece // (budget + 1) for piece in range(budget + 2)]
-            for start, end in pairwise(cuts):
-                by_length.setdefault(end - start, []).append((number, start))
-
-        # For each length and hash, the patterns with such a piece and its offset in them.
-        self.pieces: dict[int, dict[int, list[tuple[int, int]]]] = {}
-        for length, pieces in by_length.items():
-            starts = np.array([self.patterns[number].first + start for number, start in pieces])
-            by_hash = self.pieces[length] = {}
-            for key, piece in zip(_hashes(self.codes, starts, length).tolist(), pieces):
-                by_hash.setdefault(key, []).append(piece)
-
-    def leaks(self, texts: pa.Array) -> pa.Array:
-        """For each text, its longest and then closest match of every item that it holds."""
-        words = Words.folded(texts)
-        in_items = pc.index_in(words.vocabulary, value_set=self.vocabulary)
-        codes = in_items.fill_null(-1).to_numpy()[words.codes]
-        best: dict[tuple[int, int], tuple[int, int, int, int]] = {}
-        for text, number, low, high in self._windows(words, codes):
-            item, first, n_words, budget = self.patterns[number]
-            wanted, window = self.codes[first : first + n_words].tolist(), codes[low:high].tolist()
-            distance, end = closest_match(wanted, window)
-            if distance <= budget:
-                _, length = closest_match(wanted[::-1], window[:end][::-1])
-                match = (-n_words, distance, low + end - length, low + end - 1)
-                best[text, item] = min(match, best.get((text, item), match))
-        found = np.array([(*key, *match) for key, match in best.items()], np.int64).reshape(-1, 6)
-        text, item, shortness, distance, first_word, last_word = found.T
-        start, end = words.spans(first_word, last_word)
-        fields = self.item_ids.take(item), -shortness, distance, start, end
-        leaks = structs(**dict(zip(LEAK_FIELDS, fields)))
-        return lists(leaks, np.searchsorted(text, np.arange(len(texts) + 1)))
-
-    def _windows(self, words: Words, codes: np.ndarray) -> list[list[int]]:
-        """The stretches around piece hits as [text, pattern, from, to], merged and in order."""
-        known = offsets(codes >= 0)
-        around = set()
-        for length, by_hash in self.pieces.items():
-            starts = np.flatnonzero(known[length:] - known[:-length] == length)
-            keys = _hashes(codes, starts, length)
-            hits = np.flatnonzero(pc.is_in(keys, value_set=pa.array(by_hash.keys(), pa.uint64())))
-            starts, keys = starts[hits], keys[hits].tolist()
-            for start, key, text in zip(starts.tolist(), keys, words.text_of(starts).tolist()):
-                text_start, text_end = words.first[text : text + 2].tolist()
-                for number, offset in by_hash[key]:
-                    _, _, n_words, budget = self.patterns[number]
-                    low, high = start - offset - budget, start - offset + n_words + budget
-                    around.add((text, number, max(low, text_start), min(high, text_end)))
-        windows = []
-        for text, number, low, high in sorted(around):
-            if windows and windows[-1][:2] == [text, number] and low <= windows[-1][3]:
-                windows[-1][3] = max(windows[-1][3], high)
-            else:
-                windows.append([text, number, low, high])
-        return windows
-
-
-def closest_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
-    """The least edit distance from `pattern` to any stretch of `text`, and where the first ends.
-
-    This is the bit-parallel algorithm of Myers (1999). Bit i of `rises` or `falls` says that row
-    i + 1 of the current column of the distance table is one more or one less than row i.
-    """
-    places: dict[int, int] = {}
-    for place, symbol in enumerate(pattern):
-        places[symbol] = places.get(symbol, 0) | 1 << place
-    every_row, last_row = (1 << len(pattern)) - 1, len(pattern) - 1
-    rises, falls, distance = every_row, 0, len(pattern)
-    best = (distance, 0)
-    for end, symbol in enumerate(text, 1):
-        equal = places.get(symbol, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows, shrinks = falls | ~(level | rises), rises & level
-        distance += (grows >> last_row & 1) - (shrinks >> last_row & 1)
-        rises = (shrinks << 1 | ~(level | grows << 1)) & every_row
-        falls = grows << 1 & level & every_row
-        best = min(best, (distance, end))
-    return best
-
-
-def _hashes(codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    hashes = np.zeros(len(starts), np.uint64)
-    for place in range(length):
-        hashes = scrambled(hashes + codes[starts + place].astype(np.uint64))
-    return hashes

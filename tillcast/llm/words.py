@@ -5,6 +5,7 @@ from string import ascii_letters, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tillcast.llm.batches import code_points, offsets, strings, utf8
 from tillcast.llm.columns import WHITESPACE
@@ -26,31 +27,52 @@ SPLIT_AT_PUNCTUATION = _spelling(ASCII_PUNCTUATION).lower()
 
 NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
+# The first and last code points of the scripts that are written without spaces: Thai and Lao,
+# Myanmar, Khmer, kana and Han, compatibility Han, half-width kana, and the Han planes.
+UNSPACED = [
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x2E80, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+]
+
 
 class Words:
     """The words of some texts, numbered from the first text to the last.
 
     Text `t` has the words from `first[t]` up to `first[t + 1]`. Word `w` is spelt
     `vocabulary[codes[w]]` and lies from `starts[w]` to `ends[w]` in `data`, the bytes of all texts,
-    each followed by a line feed.
+    each followed by a line feed. With `by_character`, each character of an unspaced script is a word.
     """
 
-    def __init__(self, texts: pa.Array, spelling: bytes):
+    def __init__(self, texts: pa.Array, spelling: bytes, by_character: bool = False):
         ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", "\n")
         self.data, self.bounds = utf8(ended)
         spelt = self.data.tobytes().translate(spelling)
         edges = np.flatnonzero(np.diff(np.frombuffer(spelt, np.uint8) != SPACE, prepend=False))
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
+        if by_character and len(lone := _unspaced_characters(self.data)):
+            cuts = np.union1d(lone, lone + 3 + (self.data[lone] >= 0xF0))
+            cuts = np.setdiff1d(cuts, edges, assume_unique=True)
+            self.starts, self.ends = np.union1d(self.starts, cuts), np.union1d(self.ends, cuts)
         self.first = np.searchsorted(self.starts, self.bounds)
         words = strings(spelt.translate(None, b" "), offsets(self.ends - self.starts))
         encoded = words.dictionary_encode()
         self.codes, self.vocabulary = encoded.indices.to_numpy(), encoded.dictionary
 
     @classmethod
-    def folded(cls, texts: pa.Array) -> "Words":
+    def folded(cls, texts: pa.Array, by_character: bool = False) -> "Words":
         """Runs of letters and digits of any script, in lower case."""
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), NON_ASCII_PUNCTUATION, " ")
-        return cls(plain, SPLIT_AT_PUNCTUATION)
+        return cls(plain, SPLIT_AT_PUNCTUATION, by_character)
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, which is the same in any batch."""
+        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[self.codes]
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of these words."""
@@ -62,3 +84,12 @@ class Words:
         places = np.stack([origins, self.starts[first_words], self.ends[last_words]])
         places = code_points(self.data, places)
         return places[1:] - places[0]
+
+
+def _unspaced_characters(data: np.ndarray) -> np.ndarray:
+    """Where they start. UTF-8 sorts like code points, so the first three bytes tell the script."""
+    leads = np.flatnonzero(data >= 0xE0)
+    heads = sum(data[leads + place].astype(np.int64) << 8 * (2 - place) for place in range(3))
+    points = [point for first, last in UNSPACED for point in (first, last + 1)]
+    bounds = [int.from_bytes(chr(point).encode()[:3]) for point in points]
+    return leads[np.searchsorted(bounds, heads, side="right") % 2 == 1]
