@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.columns import let, or_empty
+from tillcast.operators.skew import MAX_BROADCAST_KEYS, block_offsets
+from tillcast.sources.workspace import checkpointed
 
 # A message is OPEN, its role, a line feed, its turns with NEXT between them, and CLOSE.
 OPEN = "<|im_start|>"
@@ -30,23 +32,27 @@ def format_chats(
     strings inside roles and texts are escaped, so `parse_chat` gets every row back. A span covers
     one text of a trained role and nothing else, in code points from 0.
 
-    Turns are numbered from 0, and each `turns_per_part` numbers make a part. An endless
-    conversation is thus spread over tasks, and its parts in order are its text. Texts are never
-    cut. Rows without a number close part 0. Rows that share a number, repeated ones too, all stay,
-    ordered by role and text. A null role or text is empty, and rows without a `conv_id` make one
-    conversation. Other columns are left out.
+    Each `turns_per_part` rows in that order make a part, however they are numbered, so an endless
+    conversation is spread over tasks. A part knows the roles on both sides of it, and a message may
+    run on into the next. The parts in order are thus the same text for any part size.
+
+    Texts are never cut. Rows without a number come last. Rows that share a number, repeated ones
+    too, all stay, ordered by role and text. A null role or text is empty, and rows without a
+    `conv_id` make one conversation. Other columns are left out. An empty table gives no row.
     """
-    part = F.expr(f"greatest(turn, 0) div {turns_per_part:d}").alias("part")
-    turn = F.struct(
-        F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty().alias("text")
+    role, text = or_empty("role").alias("role"), or_empty().alias("text")
+    rows = turns.select("conv_id", F.struct(F.isnull("turn"), "turn", role, text).alias("turn"))
+    parts = _in_parts(rows, turns_per_part).groupBy("conv_id", "part")
+    parts = parts.agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        *[F.max(name).alias(name) for name in ("role_before", "role_after")],
     )
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    laid_out = _layout(_messages(F.col("turns")), trained_roles)
+    laid_out = let(_messages(F.col("turns")), lambda messages: _layout(messages, trained_roles))
     return parts.select("conv_id", "part", F.inline(F.transform(F.array(laid_out), _written)))
 
 
 def parse_chat(formatted: Column) -> Column:
-    """The `role` and `text` of each turn of a formatted chat."""
+    """The `role` and `text` of each turn of a whole formatted chat."""
 
     def turns(message: Column) -> Column:
         def of_role(role: Column) -> Column:
@@ -77,6 +83,41 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
+def _in_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Each `turn` with its `part`, and further rows that tell a part the roles next to it.
+
+    Most conversations fit in one part and need no ranks. The others are told apart by the hash cell
+    of their id, so what is broadcast is bounded, and a few short ones are merely ranked as well.
+    """
+    cell = F.pmod(F.xxhash64("conv_id"), F.lit(MAX_BROADCAST_KEYS))
+    long = rows.groupBy("conv_id").count().where(F.col("count") > size)
+    long = F.broadcast(checkpointed(long.select(cell.alias("long_cell")).distinct()))
+    whole, divided = (rows.join(long, cell == F.col("long_cell"), how) for how in ("anti", "semi"))
+
+    def sent(to: str, turn: str = "NULL", before: str = "NULL", after: str = "NULL") -> str:
+        return f"({to} AS part, {turn} AS turn, {before} AS role_before, {after} AS role_after)"
+
+    own, following, preceding = (f"({rank}) div {size:d}" for rank in ("n", "n + 1", "n - 1"))
+    copies = f"""array(
+        {sent(own, "turn")},
+        IF({following} > {own} AND n + 1 < group_rows, {sent(following, before="turn.role")}, NULL),
+        IF({preceding} < {own} AND n > 0, {sent(preceding, after="turn.role")}, NULL))"""
+    divided = _ranked(divided).selectExpr("conv_id", f"inline(array_compact({copies}))")
+    return divided.unionByName(whole.withColumn("part", F.lit(0)), allowMissingColumns=True)
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """The rows with their rank `n` among `group_rows`, by a range sort that any ties may span."""
+    numbered = checkpointed(rows.withColumn("place", F.monotonically_increasing_id()))
+    placed = {"block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    # A struct can be joined on even if the id in it is null.
+    in_order = numbered.orderBy("conv_id", "turn", "place").withColumn("chat", F.struct("conv_id"))
+    blocked = checkpointed(in_order.withColumns(placed))
+    blocks = block_offsets(blocked, ["chat"], first_place=F.min("place"))
+    rank = F.expr("rows_before + place - first_place")
+    return blocked.join(blocks, ["chat", "block"]).withColumn("n", rank)
+
+
 def _messages(turns: Column) -> Column:
     """Fold the turns into messages: a turn joins the last one if it has the same role."""
 
@@ -93,15 +134,18 @@ def _messages(turns: Column) -> Column:
 def _layout(messages: Column, trained_roles: Sequence[str]) -> Column:
     """Each turn's escaped text, with the markup `before` and `after` it."""
 
-    def turns(message: Column) -> Column:
+    def turns(message: Column, number: Column) -> Column:
         role = F.replace(escape(message.role), F.lit("\n"), F.lit(r"<\n"))
-        opening = F.concat(F.lit(OPEN), role, F.lit("\n"))
+        has_begun = (number == 0) & message.role.eqNullSafe(F.col("role_before"))
+        runs_on = (number + 1 == F.size(messages)) & message.role.eqNullSafe(F.col("role_after"))
+        opening = F.when(has_begun, NEXT).otherwise(F.concat(F.lit(OPEN), role, F.lit("\n")))
+        closing = F.when(runs_on, "").otherwise(CLOSE)
         return F.transform(
             message.texts,
             lambda text, place: F.struct(
                 F.when(place == 0, opening).otherwise(NEXT).alias("before"),
                 escape(text).alias("text"),
-                F.when(place + 1 == F.size(message.texts), CLOSE).otherwise("").alias("after"),
+                F.when(place + 1 == F.size(message.texts), closing).otherwise("").alias("after"),
                 message.role.isin(*trained_roles).alias("is_trained"),
             ),
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.centroids import ITERATIONS, N_CLUSTERS, cluster_embeddings
+from tillcast.llm.chats import format_chats, loss_text, parse_chat
 from tillcast.llm.columns import WORD
 from tillcast.llm.decontamination import find_leaks
 from tillcast.llm.jaccard import near_duplicate_groups
@@ -105,6 +106,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), rules).drop("url")
 
 
+def chat_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation, and give digests of what its text and its loss mask give back."""
+    return read_back_chats(read_table(spark, data_dir, "conversations"))
+
+
+def read_back_chats(turns: DataFrame) -> DataFrame:
+    """The rows of `chat_digests` for any turns.
+
+    SHA-256 cannot be combined from parts, so this check, unlike the formatting, puts a
+    conversation's whole text in one row.
+    """
+    masked = loss_text(F.col("formatted"), F.col("loss_spans")).alias("trained")
+    parts = F.sort_array(F.collect_list(F.struct("part", "formatted", masked)))
+    chats = format_chats(turns).groupBy("conv_id").agg(parts.alias("parts"))
+    formatted, trained = (F.concat_ws("", f"parts.{name}") for name in ("formatted", "trained"))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chats.withColumn("turns", parse_chat(formatted)).select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length(trained).cast("bigint").alias("loss_chars"),
+        F.sha2(trained, 256).alias("loss_sha256"),
+        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    )
+
+
 def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names, and how far they restrict its reuse (0 to 1).
 

@@ -106,3 +106,32 @@ WITH RECURSIVE {_TEXTS}, starts AS (
 SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+
+def chat_digests_of(turns: str) -> str:
+    """What the turns of a table give back after formatting, worked out from the turns alone."""
+    return rf"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM {turns}
+), placed AS (
+    SELECT *, row_number() OVER in_order AS place, role = lag(role) OVER in_order AS continues
+    FROM turns WINDOW in_order AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY place) AS spoken,
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY place) AS trained,
+           sum(length(regexp_replace(text, '<[|\\]', '...', 'g')) + if(
+               continues,
+               length('<|im_sep|>'),
+               length('<|im_start|><|im_end|>') + 2
+               + length(regexp_replace(role, '<[|\\]|\n', '...', 'g'))
+           )) AS formatted_chars
+    FROM placed GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(spoken) AS turns_sha256, length(trained) AS loss_chars,
+       sha256(trained) AS loss_sha256, formatted_chars::BIGINT AS formatted_chars
+FROM joined
+"""
+
+
+CHAT_DIGESTS = chat_digests_of("conversations")
