@@ -18,6 +18,13 @@ def linking_to(*hosts: str) -> str:
     return "".join(f'<a class="x" href="https://{host}/page">link</a>' for host in hosts)
 
 
+def solved(edges: set, n_nodes: int, seeds: list[int], damping: float) -> np.ndarray:
+    moves = np.zeros((n_nodes, n_nodes))
+    moves[tuple(zip(*edges))] = 1
+    moves = damping * moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
+    return np.linalg.inv(np.eye(n_nodes) - moves)[seeds].sum(axis=0)
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     cases = {
         "http://a.example.net/de/1": ("a.example.net", "/de/1", "net/", "block"),
@@ -70,21 +77,45 @@ def test_distrust_flows_back_from_blocked_hosts_unless_trust_outweighs_it(spark)
     }
 
 
-def test_page_rank_matches_matrix_powers_with_a_hub_in_lanes(spark, monkeypatch):
+def test_page_rank_converges_to_the_linear_solution_with_a_hub_in_lanes(spark, monkeypatch):
     monkeypatch.setattr(link_graph, "ROWS_PER_SHARE", 4)
     rng = random.Random(7)
     edges = {(0, node) for node in range(1, 30)}
     edges |= {tuple(rng.sample(range(40), 2)) for _ in range(70)}
-    moves = np.zeros((40, 40))
-    moves[tuple(zip(*edges))] = 1
-    moves = 0.85 * moves / np.maximum(moves.sum(axis=1, keepdims=True), 1)
-    expected = sum(np.linalg.matrix_power(moves, step)[[0, 35]].sum(axis=0) for step in range(6))
+    expected = solved(edges, 40, [0, 35], damping=0.3)
 
     graph = table(spark, "source int, target int", edges)
     seeds = table(spark, "node int", [[0], [35]])
     with scratch_tables(spark) as store:
-        scores = dict(link_graph.personalised_page_rank(graph, seeds, store, max_steps=5).collect())
-    assert [scores.get(node, 0) for node in range(40)] == pytest.approx(expected)
+        scores = dict(link_graph.personalised_page_rank(graph, seeds, store, 0.3, 1e-5).collect())
+    assert [scores.get(node, 0) for node in range(40)] == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_cycle_is_walked_until_its_mass_has_faded(spark):
+    graph = table(spark, "source int, target int", [(0, 1), (1, 0)])
+    with scratch_tables(spark) as store:
+        walk = link_graph.personalised_page_rank(graph, table(spark, "node int", [[0]]), store, 0.75)
+        assert sum(row.score for row in walk.collect()) == pytest.approx(4, abs=3e-3)
+
+
+def test_verdicts_equal_plain_rules_and_a_linear_solution(spark):
+    rng = random.Random(8)
+    hosts = [f"h{n}.{end}" for n, end in enumerate(["net", "org", "example.com", *["test"] * 5] * 3)]
+    edges = {tuple(rng.sample(range(24), 2)) for _ in range(40)}
+    trust = solved(edges, 24, [1, 9, 17], damping=0.4)
+    distrust = solved({edge[::-1] for edge in edges}, 24, [0, 8, 16], damping=0.4)
+    rows, expected = [], {}
+    for n, host in enumerate(hosts):
+        for path in ("/de/x", "/fr/x"):
+            html = linking_to(*[hosts[target] for source, target in edges if source == n])
+            rows.append((len(rows), f"http://{host}{path}", html))
+            fits = [r for r in URL_RULES if host.endswith(r["host"]) and path.startswith(r["path"])]
+            by_links = "block" if distrust[n] > max(trust[n], 0.05) else "allow"
+            expected[rows[-1][0]] = fits[-1]["action"] if fits else by_links
+    rules = table(spark, RULE_COLUMNS, [tuple(rule.values()) for rule in URL_RULES])
+    judged = filter_urls(table(spark, PAGES, rows), rules, max_distrust=0.05, damping=0.4).collect()
+    assert {row.page_id: row.verdict for row in judged} == expected
+    assert {row.verdict for row in judged if row.rule is None} == {"allow", "block"}
 
 
 def test_only_anchors_to_other_hosts_are_links(spark):

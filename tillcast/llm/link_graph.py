@@ -14,16 +14,17 @@ def personalised_page_rank(
     seeds: DataFrame,
     store: Store,
     damping: float = 0.85,
-    max_steps: int = 20,
     tolerance: float = 1e-3,
 ) -> DataFrame:
     """The `score` of each `node` that walks along distinct `source`, `target` edges reach.
 
     Each seed `node` starts with a mass of 1, so scores do not shrink as the graph grows. In a step,
     every node divides `damping` times the mass that it just received among its targets, and a score
-    is all that a node ever received. The walk ends when no node receives `tolerance`, or after
-    `max_steps`. A hub's edges are dealt into lanes once, and its mass is copied to each lane.
+    is all that a node ever received. The walk goes on until no node receives `tolerance`, which
+    the damping ensures. A hub's edges are dealt into lanes once, and its mass is copied to each.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the walk ends only with a damping below 1 and a positive tolerance")
     n_lanes = F.ceil(F.col("degree") / ROWS_PER_SHARE)
     degrees = store(edges.groupBy("source").agg(F.count("*").alias("degree")))
     lanes = store(
@@ -32,7 +33,7 @@ def personalised_page_rank(
         )
     )
     waves = [seeds.select("node", F.lit(1.0).alias("mass"))]
-    for _ in range(max_steps):
+    while len(waves) == 1 or not waves[-1].where(F.col("mass") >= tolerance).isEmpty():
         senders = waves[-1].withColumnRenamed("node", "source").join(degrees, "source")
         shares = senders.select(
             "source",
@@ -41,6 +42,4 @@ def personalised_page_rank(
         )
         arriving = lanes.join(shares, ["source", "lane"]).groupBy(F.col("target").alias("node"))
         waves.append(store(arriving.agg(F.sum("share").alias("mass"))))
-        if waves[-1].where(F.col("mass") >= tolerance).isEmpty():
-            break
     return reduce(DataFrame.union, waves).groupBy("node").agg(F.sum("mass").alias("score"))

@@ -45,7 +45,7 @@ def filter_urls(
     A url that is null or has no `://` has an empty host and path, fits no rule and is allowed. A
     null or empty `html` has no links; any other is read whole. Repeated pages get repeated rows and
     repeated links count once. A rule's null path is empty; one with no host or action is ignored.
-    Other columns are left out.
+    Other columns are left out. Without pages there is no row; without rules, reputation decides.
     """
     with scratch_tables(pages.sparkSession) as store:
         links = store(host_links(pages))
