@@ -1,13 +1,15 @@
 """From document labels alone, the model learns to point at sentences. The insults are made up."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import ODD_TEXTS, documents, plan_of, prose, table, with_clashes, words
 from tillcast.llm import noisy_or
-from tillcast.llm.toxicity import fit_toxicity, score_toxicity
+from tillcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["zworple", "zworplish", "zworpling", "QUÄXNIB", "quäxnibs"]
@@ -42,12 +44,52 @@ def test_offending_sentences_are_located_and_length_alone_does_not_offend(spark,
     text = f"É😀 {clean} {offences[0]}? {prose(rng, 2)}\n{offences[1]}"
     docs = documents(spark, [clean, clean.replace(".", "").replace("\n", " "), text])
     *harmless, toxic = score_toxicity(docs, model).collect()
-    assert [(row.is_toxic, row.n_sentences) for row in harmless] == [(False, 3_000), (False, 300)]
+    assert [(row.is_toxic, row.n_sentences) for row in harmless] == [(False, 3_000), (False, 1)]
     assert [text[sentence.start : sentence.end] for sentence in toxic.offending] == offences
     none_offends = np.prod([1 - sentence.score for sentence in toxic.offending])
     assert 1 - toxic.score == pytest.approx(none_offends * (1 - harmless[0].score), rel=1e-2)
 
 
+def plain_score(text: str | None, weights: dict[str, float]) -> float:
+    harmless = np.exp(-noisy_or.LEAK)
+    for sentence in re.split(r"[.!?\n]", (text or "").lower()):
+        own = re.findall(r"[^\W_]+", sentence)
+        terms = {*own, *[f"{word[:n]}*" for word in own for n in range(3, min(len(word), 7) + 1)]}
+        evidence = sum(weights.get(term, 0) for term in terms)
+        harmless *= (1 + np.exp(-noisy_or.EVEN_ODDS)) / (1 + np.exp(evidence - noisy_or.EVEN_ODDS))
+    return 1 - harmless
+
+
+def test_scores_equal_a_plain_scorer_wherever_the_words_stand(spark):
+    rng, weights = random.Random(18), {"zwo*": 1.5, "zworple": 2.0, "quäxnib*": 3.0, "ba": 0.5}
+    parts = [*INSULTS, "ba", "zw", "bace", ".", "!", "?\n", ",", "—", "_"]
+    texts = [" ".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(150)]
+    texts += [*ODD_TEXTS, *["x " * n + "zworple " + "x " * n + "quäxnib" for n in (0, 99, 5_000)]]
+    given = ToxicityModel(pa.array(list(weights)), np.array(list(weights.values())))
+    scores = [row.score for row in score_toxicity(documents(spark, texts), given).collect()]
+    assert scores == pytest.approx([plain_score(text, weights) for text in texts])
+    assert len(set(scores[-3:])) == 1
+
+    last = documents(spark, texts[-1:])
+    thresholds = scores[-1], float(np.nextafter(scores[-1], 1))
+    assert [score_toxicity(last, given, own).first().is_toxic for own in thresholds] == [True, False]
+
+
+def test_the_fit_keeps_every_candidate_of_a_sample_bounded_in_bytes(spark, monkeypatch):
+    seen = []
+
+    def fit(bags, n_terms, *_):
+        seen.append((len(bags.is_toxic), n_terms))
+        return np.zeros(n_terms)
+
+    monkeypatch.setattr(noisy_or, "fit", fit)
+    shared = " ".join(f"w{n:05d}" for n in range(25_000))
+    docs = documents(spark, [f"{n} {shared}" for n in range(8)])
+    fit_toxicity(docs, table(spark, LABELS, [(n, 1) for n in range(8)]), max_bytes=600_000)
+    [(n_documents, n_terms)] = seen
+    assert n_documents == 3 and n_terms > 50_000
+
+
 def test_the_gradient_matches_finite_differences():
     bags = noisy_or.Bags(*map(np.array, ([0, 1, 1, 0], [0, 0, 1, 2], [0, 0, 1], [1, 0, 1])))
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.llm import noisy_or
@@ -33,9 +33,6 @@ STEM_CHARS = (3, 4, 5, 6, 7)
 
 SENTENCE_ENDS = list(b".!?\n")
 
-# Text without punctuation is read as sentences of this many words.
-MAX_SENTENCE_WORDS = 100
-
 SENTENCE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 SCORES = pa.struct(
     [("score", pa.float64()), ("n_sentences", pa.int64()), ("offending", pa.list_(SENTENCE))]
@@ -55,7 +52,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 30_000,
-    max_terms: int = 20_000,
+    max_bytes: int = 256 << 20,
     min_lift: float = 4.0,
     penalty: float = 1.0,
     steps: int = 400,
@@ -63,13 +60,15 @@ def fit_toxicity(
     """Learn to score sentences from `labels`, which mark some documents by `doc_id` as `toxic`.
 
     A document is toxic if any of its sentences is, so sentence probabilities are combined by
-    noisy-or and fitted to the labels together. The sample is the `max_documents` labelled documents
-    of lowest hash, read whole. Spark counts their terms and picks as candidates the `max_terms`
-    most telling among those at least `min_lift` times as common in toxic documents as in others.
-    Only the places of those terms are collected for the fit.
+    noisy-or and fitted to the labels together. The sample is the labelled documents of lowest hash,
+    read whole, as far as `max_documents` and `max_bytes` of text allow. Spark counts their terms.
+    Every term that two toxic documents have, and that is at least `min_lift` times as common in
+    those as in others, is a candidate; the penalty prunes them. Only the places of those terms are
+    collected for the fit, so `max_bytes` bounds them too.
 
     Null labels and ids are ignored. Equal texts count once, and conflicting labels as toxic.
-    Without a toxic example the model has no terms. Nothing but the text enters a score.
+    Without a toxic example, as with empty tables, the model has no terms. Nothing but the text
+    enters a score.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     known = known.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("is_toxic"))
@@ -78,7 +77,8 @@ def fit_toxicity(
     sample = docs.select("doc_id", valid_text()).join(F.broadcast(chosen), "doc_id")
     with scratch_tables(docs.sparkSession) as store:
         sample = store(sample.groupBy("text").agg(F.bool_or("is_toxic").alias("is_toxic")))
-        terms = _candidate_terms(sample, max_terms, min_lift)
+        sample = _within(sample, max_bytes)
+        terms = _candidate_terms(sample, min_lift)
         bags = _collect_bags(sample, terms)
     weights = noisy_or.fit(bags, len(terms), penalty, steps)
     return ToxicityModel(terms.filter(weights > 0), weights[weights > 0])
@@ -91,8 +91,10 @@ def score_toxicity(
 
     `score` is the chance that some sentence of the whole text is toxic, and `is_toxic` says that it
     is at least `threshold`. `offending` has the `start`, `end` (in code points) and `score` of each
-    sentence that reaches the threshold alone. A null or empty text scores about 0.001. Each row is
-    scored by itself, with no shuffle, so repeated rows get repeated results.
+    sentence that reaches the threshold alone. A sentence of any length is scored whole, and each of
+    its terms counts once. A null or empty text scores about 0.001. Each row is scored by itself,
+    with no shuffle, so repeated rows get repeated results. A column with the name of a result is
+    replaced, and an empty table gives an empty table.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
     scores = per_text(lambda: partial(_score, ToxicityModel(*shipped.value), threshold), SCORES)
@@ -110,18 +112,20 @@ class Sentences:
         self.words = words = Words.folded(texts)
         stops = np.flatnonzero(np.isin(words.data, SENTENCE_ENDS, kind="sort"))
         marked = np.append(0, np.searchsorted(words.starts, stops))
-        place = np.arange(len(words.codes)) - np.repeat(marked[:-1], np.diff(marked))
-        self.first_word = np.append(np.flatnonzero(place % MAX_SENTENCE_WORDS == 0), len(place))
+        self.first_word = marked[run_starts(marked)]
         self.first = np.searchsorted(self.first_word, words.first)
 
     def occurrences(self, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sentence and the number of each occurrence of these terms, in the order of words."""
+        """The distinct pairs of a sentence and the number of a term in it, in order."""
         numbers = [pc.index_in(kind, value_set=terms) for kind in _terms_of(self.words.vocabulary)]
         by_code = np.stack([kind.fill_null(-1).to_numpy() for kind in numbers], axis=1)
         with_term = np.flatnonzero((by_code >= 0).any(axis=1)[self.words.codes])
         by_word = by_code[self.words.codes[with_term]]
         word, kind = np.nonzero(by_word >= 0)
-        return np.searchsorted(self.first_word, with_term[word], "right") - 1, by_word[word, kind]
+        sentence = np.searchsorted(self.first_word, with_term[word], "right") - 1
+        pairs = np.sort(sentence << 32 | by_word[word, kind])
+        pairs = pairs[run_starts(pairs)]
+        return pairs >> 32, pairs.astype(np.int32)
 
 
 def _terms_of(vocabulary: pa.Array) -> list[pa.Array]:
@@ -135,13 +139,21 @@ def _terms_of(vocabulary: pa.Array) -> list[pa.Array]:
     return [words, *[pc.if_else(lengths >= n, stem, None) for n, stem in zip(STEM_CHARS, stems)]]
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int, min_lift: float) -> pa.Array:
+def _within(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """The texts of lowest hash that fit in so many bytes. Only their sizes meet in one task."""
+    sizes = sample.select(F.xxhash64("text").alias("order"), F.octet_length("text").alias("bytes"))
+    running = sizes.withColumn("bytes", F.sum("bytes").over(Window.orderBy("order")))
+    excluded = running.where(F.col("bytes") > max_bytes).agg(F.min("order")).first()[0]
+    return sample if excluded is None else sample.where(F.xxhash64("text") < excluded)
+
+
+def _candidate_terms(sample: DataFrame, min_lift: float) -> pa.Array:
     all_toxic, all_clean = sample.selectExpr("count_if(is_toxic)", "count_if(NOT is_toxic)").first()
     counts = map_batches(sample, _count_terms, "term string, toxic bigint, clean bigint")
     counts = counts.groupBy("term").sum("toxic", "clean").toDF("term", "toxic", "clean")
     excess = F.col("toxic") - min_lift * F.col("clean") * all_toxic / max(all_clean, 1)
-    telling = counts.where((F.col("toxic") >= 2) & (excess >= 0)).orderBy(excess.desc(), "term")
-    return telling.limit(max_terms).toArrow()["term"].combine_chunks().cast(pa.string())
+    telling = counts.where((F.col("toxic") >= 2) & (excess >= 0)).select("term")
+    return telling.toArrow().sort_by("term")["term"].combine_chunks().cast(pa.string())
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
