@@ -46,6 +46,7 @@ def test_phrases_are_found_at_every_place(spark):
         ("(MIT OR Apache-2.0) AND GPL-3.0", "apache gpl mit", 0.6),
         ("AGPL-3.0 AND GPL-2.0 WITH Classpath-exception-2.0", "agpl gpl", 0.7),
         ("((GPL-2.0 WITH Classpath-exception-2.0))", "gpl", 0.45),
+        ("GPL-2.0 WITH nonsense", "gpl", 0.6),
         ("LicenseRef-own OR MITish", "unknown", 0.9),
     ],
 )
@@ -71,6 +72,17 @@ def test_a_tag_is_read_to_the_end_of_its_line_or_comment(spark):
     assert (row.labels, row.score) == (["gpl", "isc", "mit", "mpl"], 0.4)
 
 
+def test_prose_after_a_tag_and_phrases_within_longer_ones_do_not_set_the_score(spark):
+    cases = {
+        "SPDX-License-Identifier: MIT Copyright 2020 Nobody": (["mit"], 0.1),
+        "SPDX-License-Identifier: (ISC OR GPL-2.0) (c) Nobody and others": (["gpl", "isc"], 0.1),
+        "GNU Lesser General Public License": (["gpl", "lgpl"], 0.5),
+        "Lesser General Public License or General Public License": (["gpl", "lgpl"], 0.6),
+    }
+    scanned = scan_licences(documents(spark, list(cases))).collect()
+    assert {row.text: (row.labels, row.score) for row in scanned} == cases
+
+
 def test_odd_tables(spark):
     docs = documents(spark, ["All rights reserved"] * 2 + [None], [1, 1, None])
     scanned = scan_licences(with_clashes(docs, "labels score findings result"))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -40,6 +41,22 @@ RESTRICTIONS = {
 # An exception grants more than its licence, and leaves this share of the restriction.
 SHARE_WITH_EXCEPTION = 0.75
 
+# How the names of well-known SPDX exceptions begin. Any other name grants nothing.
+EXCEPTIONS = (
+    "autoconf-exception",
+    "bison-exception",
+    "classpath-exception",
+    "font-exception",
+    "gcc-exception",
+    "libtool-exception",
+    "linux-syscall-note",
+    "llvm-exception",
+    "openjdk-assembly-exception",
+    "qt-lgpl-exception",
+    "universal-foss-exception",
+    "wxwindows-exception",
+)
+
 # Phrases of licence notices, and the family that each points to.
 NOTICES = {
     "all rights reserved": "reserved",
@@ -80,7 +97,9 @@ FINDING = pa.struct(
         ("restriction", pa.float64()),
     ]
 )
-SCAN = pa.struct([("n_words", pa.int64()), ("findings", pa.list_(FINDING))])
+SCAN = pa.struct(
+    [("n_words", pa.int64()), ("findings", pa.list_(FINDING)), ("score", pa.float64())]
+)
 
 
 class Terms(NamedTuple):
@@ -98,13 +117,13 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     notice or of an SPDX tag stand in a row, overlapping ones too. A finding has the `word` that it
     starts at (from 0), its `phrase`, a tag's `expression`, and the `labels` and `restriction` that
     follow. Findings that start together are in the order of their phrases. `score` is the highest
-    restriction, and 0 without a finding, as for a null or empty text. Each row is scanned by
-    itself, with no shuffle, so repeated rows get repeated results.
+    restriction among those that overlap no longer one, and 0 without a finding, as for a null or
+    empty text. Each row is scanned by itself, with no shuffle, so repeated rows get repeated
+    results. A column with the name of a result is replaced, and an empty table gives an empty table.
     """
     notices = dict(notices)
     scanned = with_fields(docs, per_text(lambda: Scanner(notices).scan, SCAN))
-    score = F.coalesce(F.array_max("findings.restriction"), F.lit(0.0))
-    return scanned.withColumns({"labels": labels_of(F.col("findings")), "score": score})
+    return scanned.withColumn("labels", labels_of(F.col("findings")))
 
 
 def labels_of(findings: Column) -> Column:
@@ -127,22 +146,27 @@ class Scanner:
         """The number of words and the findings of each text."""
         return pa.array(map(self._scan_one, texts.cast(pa.binary()).to_pylist()), SCAN)
 
-    def _scan_one(self, text: bytes) -> tuple[int, list[tuple]]:
+    def _scan_one(self, text: bytes) -> tuple[int, list[tuple], float]:
         spelt = text.translate(SPLIT_AT_PUNCTUATION)
         words = spelt.split()
         spaced = _spaced(words)
         findings, word_ends, read_to, words_read = [], [], 0, 0
+        stretches, longest_at = [], {}
         for end, (phrase, length) in self.automaton.iter(spaced):
             words_read, read_to = words_read + spaced.count(" ", read_to, end), end
             if phrase == TAG:
                 word_ends = word_ends or [word.end() for word in re.finditer(rb"[^ ]+", spelt)]
                 written = AFTER_TAG.match(text, word_ends[words_read - 1])[1]
-                expression = written.decode().strip(" \t.-")
+                expression = _without_prose(written.decode()).strip(" \t.-")
                 terms = evaluate(expression)
             else:
                 expression, terms = None, _terms(self.notices[phrase])
             findings.append((words_read - length, phrase, expression, *terms))
-        return len(words), sorted(findings)
+            stretches.append((range(words_read - length, words_read), terms.restriction))
+            for word in stretches[-1][0]:
+                longest_at[word] = max(length, longest_at.get(word, 0))
+        deciding = [r for own, r in stretches if max(map(longest_at.get, own)) == len(own)]
+        return len(words), sorted(findings), max(deciding, default=0.0)
 
 
 def evaluate(expression: str) -> Terms:
@@ -155,14 +179,14 @@ def evaluate(expression: str) -> Terms:
     except ValueError:
         return _terms(UNKNOWN)
     stack = []
-    for token in postfix:
+    for previous, token in pairwise(["", *postfix]):
         if token not in PRECEDENCE:
-            families = [f for f in RESTRICTIONS if f"{token.rstrip('+')}-".startswith(f"{f}-")]
-            stack.append(_terms(max(families, key=len, default=UNKNOWN)))
+            stack.append(_terms(_family(token)))
             continue
         right, left = stack.pop(), stack.pop()
         if token == "with":
-            stack.append(Terms(left.labels, left.restriction * SHARE_WITH_EXCEPTION))
+            share = SHARE_WITH_EXCEPTION if previous.startswith(EXCEPTIONS) else 1
+            stack.append(Terms(left.labels, left.restriction * share))
         else:
             choose = min if token == "or" else max
             labels = sorted({*left.labels, *right.labels})
@@ -195,6 +219,20 @@ def to_postfix(expression: str) -> list[str]:
     return postfix + waiting[::-1]
 
 
+def _without_prose(line: str) -> str:
+    """The line up to where other words follow a complete expression, as a copyright note does."""
+    for before, token in pairwise(EXPRESSION_TOKEN.finditer(line.lower())):
+        is_complete = before[0] not in ("(", *PRECEDENCE)
+        if is_complete and token[0] not in (")", *PRECEDENCE) and _family(token[0]) == UNKNOWN:
+            return line[: token.start()]
+    return line
+
+
+def _family(identifier: str) -> str:
+    families = [f for f in RESTRICTIONS if f"{identifier.rstrip('+')}-".startswith(f"{f}-")]
+    return max(families, key=len, default=UNKNOWN)
+
+
 def _terms(label: str) -> Terms:
     return Terms([label], RESTRICTIONS.get(label, RESTRICTIONS[UNKNOWN]))
 
