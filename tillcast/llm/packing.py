@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -42,7 +43,7 @@ def cut_into_pieces(
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`,
     as little-endian unsigned 32-bit integers. Every piece but a document's first is full. A null or
     empty text gives the end id alone. Each row is cut by itself, so a null or repeated `doc_id` is
-    passed on as it is. Other columns are left out.
+    passed on as it is. Other columns are left out, and an empty table gives no piece.
     """
     cut = partial(_cut, shipped_encoder(docs.sparkSession, tokenizer_file), capacity, end_id)
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), valid_text()), cut, PIECES)
@@ -52,7 +53,7 @@ def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
     partition_pieces: int = 20_000,
-    max_exchanges: int = 4,
+    max_exchanges: int | None = None,
 ) -> DataFrame:
     """Add to each row a `sequence_id` and its `offset` there, using as few sequences as it can.
 
@@ -60,12 +61,14 @@ def pack_pieces(
     best-fit decreasing and compared with a lower bound. A partition that meets its bound is
     optimal, and so is a full sequence: their pieces are `certified`. The partitions with a gap
     exchange all their other sequences and pack those again, never into more than they received.
-    That repeats while it saves sequences, at most `max_exchanges` times.
+    That repeats until it saves none, unless `max_exchanges` ends it sooner. A lone partition has
+    nothing to exchange: any of its sequences, packed again, would come out as they are.
 
     The rows are written once to the shared folder. Only their lengths take part in the packing;
     other columns are moved once, by the last join. Repeated rows are all packed, and equal lengths
     go in the order of the input. A `length` that is null or outside 1 to `capacity` fits no
-    sequence, and its row gets nulls.
+    sequence, and its row gets nulls. A column with the name of a result is replaced, and an empty
+    table gives an empty table.
     """
     key = unused_name(pieces, "key")
     keyed = pieces.drop("sequence_id", "offset", "certified")
@@ -78,7 +81,7 @@ def pack_pieces(
     n_pieces = n_sequences = loose.count()
     certified = F.col("is_full") | (F.col("gap") == 0)
     settled = []
-    for _ in range(max_exchanges + 1):
+    for exchanges in count():
         placed = _pack_partitions(loose, max(ceil(n_pieces / partition_pieces), 1), capacity)
         settled.append(placed.where(certified))
         loose, received = placed.where(~certified), n_sequences
@@ -88,7 +91,7 @@ def pack_pieces(
             F.count_if(~certified & (F.col("offset") == 0)),
             F.count_distinct(F.when(~certified, F.col("partition"))),
         ).first()
-        if partitions_with_gap < 2 or packed_into == received:
+        if partitions_with_gap < 2 or packed_into == received or exchanges == max_exchanges:
             break
     places = reduce(DataFrame.union, [*settled, loose]).select(
         F.col("key").alias(key), "sequence_id", "offset", certified.alias("certified")
