@@ -51,7 +51,7 @@ def near_duplicate_groups(
 
     A null or wordless text has an empty set and no link. A row without a `doc_id` has no link and a
     null component. Rows that share a `doc_id` are one node, and each gets a result row. Other
-    columns are left out.
+    columns are left out, and an empty table gives an empty table.
     """
     _check(shingle_words, percent)
     with scratch_tables(docs.sparkSession) as store:

@@ -35,7 +35,8 @@ def remove_repeated_lines(
 
     A null or empty text is one empty line, and a text that loses every line becomes empty. Texts of
     any length are read whole. A document is a `doc_id`, null or not, with a text: repeated rows
-    count once, and all stay.
+    count once, and all stay. A column with the name of a result is replaced, and an empty table
+    gives an empty table.
     """
     spark = docs.sparkSession
     with files.temporary_folder(spark, shared_folder(spark)) as folder:

@@ -64,6 +64,7 @@ def apply_quality_rules(
     There is no shuffle and no user function, and each row is judged alone, so repeated rows get
     repeated verdicts. A value equal to a threshold passes. A ratio of nothing is 0, so a null or
     empty text fails just the rules with a minimum. Texts of any length are read whole.
+    A column with the name of a result is replaced, and an empty table gives an empty table.
     """
     if unknown := {rule.measure for rule in rules} - COUNTS - RATIOS.keys():
         raise ValueError(f"rules test unknown measures: {sorted(unknown)}")

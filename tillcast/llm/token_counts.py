@@ -40,6 +40,7 @@ def count_tokens(
     A section comes back with `name`, `start`, `end`, `n_tokens` and `n_crossing`, the number of its
     tokens that reach outside it. Sections are clipped to the text, a null or negative length is 0,
     and a null list is empty. A null or empty text has no token. Repeated rows are counted alike.
+    A column with the name of a result is replaced, and an empty table gives an empty table.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {sorted(RULES)}, not {rule!r}")
