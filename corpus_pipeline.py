@@ -16,10 +16,13 @@ from tillcast.llm.lines import remove_repeated_lines
 from tillcast.llm.packing import cut_into_pieces, pack_pieces
 from tillcast.llm.tables import read_table
 from tillcast.llm.toxicity import fit_toxicity, score_toxicity
+from tillcast.sources import files
+from tillcast.sources.arrivals import signature
 from tillcast.sources.versions import Versions
 from tillcast.sources.workspace import output_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+INPUTS = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -87,14 +90,16 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to `documents`, writing each result as Parquet and reading it back.
 
     Each stage has a subfolder of `output_dir`. Run again with the same folder, the pipeline resumes
-    after the last stage that was completed there.
+    after the last stage that was completed there, unless a file of its input tables has changed.
     """
     folder = output_folder(spark, output_dir)
     docs = read_table(spark, sf_dir, "documents")
+    inputs = "_INPUTS-" + signature(spark, *[f"{sf_dir}/{name}.parquet" for name in INPUTS])
     for name, stage in STAGES:
         results = Versions(spark, f"{folder}/{name}")
-        if results.latest() is None:
-            with results.writing(0) as path:
+        if not ((last := results.latest()) and files.exists(spark, f"{last.path}/{inputs}")):
+            with results.writing(results.next_number()) as path:
                 stage(spark, docs, sf_dir).write.parquet(path)
+                files.mark(spark, f"{path}/{inputs}")
         docs = spark.read.parquet(results.latest().path)
     return docs

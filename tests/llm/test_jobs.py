@@ -60,6 +60,13 @@ def test_job_matches_its_statement(spark, request, tables, job):
         assert_same_rows(job(spark, folder), connection.sql(STATEMENTS[job]).to_arrow_table())
 
 
+def test_chat_digests_match_their_statement(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/conversations.parquet").create_view("conversations")
+        expected = connection.sql(jobs_sql.CHAT_DIGESTS).to_arrow_table()
+    assert_same_rows(jobs.chat_digests(spark, sample_dir), expected)
+
+
 def test_the_packing_plan_and_the_token_counts_cover_every_id(spark, sample_dir, tokenizer):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     ids = {
@@ -133,6 +140,16 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted(spark, planted_dir,
     assert set(Path(output).rglob("*")) == written
 
 
+def test_the_pipeline_starts_again_when_its_input_has_changed(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[3:4])
+    for name in corpus_pipeline.INPUTS:
+        table(spark, SCHEMAS[name], []).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for doc_id in (1, 2):
+        arrived = table(spark, SCHEMAS["documents"], [(doc_id, "new", None, None, 3)])
+        arrived.write.parquet(str(tmp_path / "documents.parquet"), mode="append")
+        assert corpus_pipeline.run(spark, str(tmp_path), output).count() == doc_id
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_and_empty_tables(spark, planted_dir, name, stage):
     rows = [(1, "twice", None, None, None)] * 2 + [(None,) * 5, (2, "", "en", "made-up", 0)]
