@@ -1,6 +1,7 @@
 """The Jaccard join finds the links and groups that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -14,7 +15,7 @@ from tillcast.llm import jaccard, trie
 from tillcast.llm.batches import offsets
 from tillcast.llm.components import connected_components
 from tillcast.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from tillcast.llm.shingles import ordered_sets
+from tillcast.llm.shingles import FAN_OUT, levels_for, ordered_sets
 from tillcast.llm.tables import scratch_tables
 
 
@@ -83,10 +84,15 @@ def test_the_tree_prunes_no_similar_set(stored, probes, percent, max_cells):
     ]
 
 
-def test_ordered_sets_keep_every_size_and_overlap(spark):
+@pytest.mark.parametrize("fan_out", [1_024, 3])
+def test_ordered_sets_keep_every_size_and_overlap(spark, fan_out):
     texts = tangled_corpus(11)
     expected = [shingle_set(text, 4) for text in texts]
-    rows = ordered_sets(documents(spark, texts), 4, bucket_bytes=5_000).orderBy("doc_id").collect()
+    with scratch_tables(spark) as store:
+        sets = ordered_sets(documents(spark, texts), 4, store, 5_000, fan_out)
+        rows = sorted(sets.collect(), key=lambda row: row.doc_id)
+        strangers = ordered_sets(documents(spark, ["a b", "c d", None]), 1, store, 1, fan_out)
+        assert [row.elements for row in strangers.collect()] == [[]] * 3
     assert [row.n_shingles for row in rows] == list(map(len, expected))
     assert all(row.elements == sorted(row.elements) for row in rows)
     weights = [{element.id: element.weight for element in row.elements} for row in rows]
@@ -95,8 +101,19 @@ def test_ordered_sets_keep_every_size_and_overlap(spark):
         assert sum(weight for _, weight in shared) == len(expected[a] & expected[b])
 
 
+def test_a_shingle_that_every_batch_has_reaches_no_bucket_too_often():
+    assert [len(levels_for(n, FAN_OUT)) for n in (1, 1_024, 1_025, 12_500_000)] == [1, 1, 2, 3]
+    senders, everywhere = range(8_000), np.array([2**63 + 12_345], np.uint64)
+    for level in levels_for(2_000, 16):
+        heard = Counter(level.divide(sender, everywhere)[0][0] for sender in senders)
+        assert max(heard.values()) <= 8 * 16
+        senders = list(heard)
+    assert len(senders) == 1
+
+
 @pytest.mark.parametrize("n, percent, block_sets", [(4, 85, 512), (5, 80, 3), (2, 90, 1)])
-def test_groups_match_comparing_all_pairs(spark, n, percent, block_sets):
+def test_groups_match_comparing_all_pairs(spark, monkeypatch, n, percent, block_sets):
+    monkeypatch.setattr(jaccard, "LANE_VISITORS", 2 * block_sets)
     texts = tangled_corpus(percent)
     links = plain_links([shingle_set(text, n) for text in texts], percent)
     groups = near_duplicate_groups(documents(spark, texts), n, percent, block_sets)

@@ -29,6 +29,12 @@ PERCENT = 80
 BLOCK_SETS = 512
 BLOCK_ELEMENTS = 500_000
 
+# Sets with the same min-hashes have one home. It is small if it fills under this share of a block.
+SMALL_HOME = 0.5
+
+# A task takes about this many visitors of one block. More are dealt into lanes.
+LANE_VISITORS = 1_024
+
 LINKS_PER_BATCH = 10_000
 
 
@@ -55,8 +61,8 @@ def near_duplicate_groups(
     """
     _check(shingle_words, percent)
     with scratch_tables(docs.sparkSession) as store:
-        sets = store(ordered_sets(docs, shingle_words))
-        members = store(_in_blocks(_linkable(sets, percent), block_sets))
+        sets = store(ordered_sets(docs, shingle_words, store))
+        members = store(_in_blocks(_linkable(sets, percent), block_sets, store))
 
         visits = members.select("set_id", "block").union(_anchor_visits(members, percent, store))
         groups = connected_components(_spanning_links(members, visits, percent), store)
@@ -84,13 +90,13 @@ def similar_pairs(
     """
     _check(shingle_words, percent)
     with scratch_tables(docs.sparkSession) as store:
-        sets = store(ordered_sets(docs, shingle_words))
+        sets = store(ordered_sets(docs, shingle_words, store))
         content = F.when(_shared() == F.col("n_shingles"), F.xxhash64("elements"))
         keyed = _linkable(sets, percent).withColumn("content", F.coalesce(content, "set_id"))
         firsts = keyed.groupBy("content").agg(F.min(F.struct("doc_id", "set_id")).alias("first"))
         classed = store(spread_join(keyed, firsts, "content", "set_id"))
 
-        members = store(_in_blocks(classed.where("set_id = first.set_id"), block_sets))
+        members = store(_in_blocks(classed.where("set_id = first.set_id"), block_sets, store))
         visits = members.select("set_id", "block").union(_open_visits(members, percent, store))
         pairs = _search(members, visits, percent, _pairs, ["a", "b", "intersection", "union"])
         membership = sets.join(classed.select("set_id", "first"), "set_id", "left").select(
@@ -125,10 +131,12 @@ def _linkable(sets: DataFrame, percent: int) -> DataFrame:
     return sets.where(F.col("doc_id").isNotNull() & shares_enough)
 
 
-def _in_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
+def _in_blocks(sets: DataFrame, block_sets: int, store: Store) -> DataFrame:
     """Give each set a `block`. Sets that agree in two min-hashes share one, unless they are many.
 
-    Any division would give the same links. This one spares most sets a visit elsewhere.
+    Any division would give the same links. This one spares most sets a visit elsewhere. Small homes
+    with the same element in the middle, like strays from one template, are housed together, since
+    each would otherwise be visited by all the rest.
     """
 
     def min_hash(seed: int) -> Column:
@@ -140,8 +148,15 @@ def _in_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
 
     homed = sets.withColumn("home", F.xxhash64(min_hash(0), min_hash(1)))
     load = F.greatest(F.count("*") / block_sets, F.sum(F.size("elements")) / BLOCK_ELEMENTS)
-    homes = homed.groupBy("home").agg(F.ceil(load).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "blocks"))
+    middle = F.expr("filter(elements, e -> 2 * e.remaining > elements[0].remaining)")
+    middle = F.max(F.element_at(middle, -1).id).alias("middle")
+    homes = homed.groupBy("home").agg(load.alias("load"), middle)
+    estate = F.when(F.col("load") < SMALL_HOME, F.col("middle")).otherwise(F.col("home"))
+    homes = store(homes.withColumn("estate", estate))
+    estates = homes.groupBy("estate").agg(F.ceil(F.sum("load")).alias("blocks"))
+    homes = spread_join(homes, estates, "estate", "home")
+    dealt_by = F.when(F.col("load") < SMALL_HOME, F.col("home")).otherwise(F.col("set_id"))
+    block = F.xxhash64("estate", F.pmod(F.xxhash64(dealt_by), "blocks"))
     return spread_join(homed, homes, "home", "set_id").select(
         "set_id", F.col("doc_id").alias("node"), "n_shingles", "elements", block.alias("block")
     )
@@ -219,10 +234,17 @@ Report = Callable[[SetTrie, np.ndarray, Sets, np.ndarray], np.ndarray]
 def _search(
     members: DataFrame, visits: DataFrame, percent: int, report: Report, columns: list[str]
 ) -> DataFrame:
-    """Build the tree of each visited block, and stream its visitors through it."""
-    carried = ["block", "node", "n_shingles", "elements"]
-    hosts = members.join(visits.select("block").distinct(), "block").select(*carried)
-    visitors = spread_join(visits, members.drop("block"), "set_id", "block").select(*carried)
+    """Build the tree of each visited block, and stream its visitors through it.
+
+    A much-visited block is copied into lanes, each of which takes a share of the visitors.
+    """
+    carried = [F.xxhash64("block", "lane").alias("block"), "node", "n_shingles", "elements"]
+    lanes = visits.groupBy("block").agg(F.ceil(F.count("*") / LANE_VISITORS).alias("lanes"))
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    hosts = members.join(lanes, "block").withColumn("lane", each_lane).select(*carried)
+    dealt = spread_join(visits, lanes, "block", "set_id")
+    dealt = dealt.withColumn("lane", F.pmod(F.xxhash64("set_id", "block"), "lanes"))
+    visitors = spread_join(dealt, members.drop("block"), "set_id", "block").select(*carried)
     rows = hosts.selectExpr("*", "false AS visits").union(visitors.selectExpr("*", "true"))
     rows = rows.repartition("block").sortWithinPartitions("block", "visits")
     schema = ", ".join(f"`{name}` bigint" for name in columns)

@@ -6,9 +6,10 @@ always overlap together, so they become one element, whose weight is their numbe
 its near copy are left with a few elements each, and all overlaps stay as they were.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
 
 from tillcast.llm.batches import (
     bounded,
@@ -31,11 +31,15 @@ from tillcast.llm.batches import (
     structs,
     valid_text,
 )
+from tillcast.llm.tables import Store
 from tillcast.llm.words import SPLIT_AT_WHITESPACE, Words
 
 # The shingles of this much text, about a million, are counted at a time.
 BUCKET_BYTES = 8 << 20
 
+# A sender divides its shingles among at most this many buckets. More buckets take further levels.
+FAN_OUT = 1_024
+
 
 def _lists_of(**types: pa.DataType) -> list[tuple[str, pa.DataType]]:
     return [(name, pa.list_(element)) for name, element in types.items()]
@@ -54,6 +58,12 @@ SIGHTINGS = pa.schema(
         *_lists_of(shingles=pa.int64(), cohorts=pa.int32(), counts=pa.int32()),
     ]
 )
+# Between levels, a bucket sends on each of its shingles once, as a `batch` of its own, and gets the
+# totals of the shared ones back in the same form.
+SUBTOTALS = pa.schema(
+    [("batch", pa.int64()), ("bucket", pa.int64())]
+    + _lists_of(shingles=pa.int64(), counts=pa.int64(), tickets=pa.int64())
+)
 TALLIES = pa.schema(
     ADDRESS
     + _lists_of(
@@ -69,25 +79,55 @@ SETS = pa.schema(
 )
 
 
+class Level(NamedTuple):
+    """Buckets that each take one of `n_ranges` of hashes from one of `n_lanes` of senders."""
+
+    n_ranges: int
+    n_lanes: int
+
+    def divide(self, sender: int, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets that a sender's sorted shingles go to, and the bounds of each one's share."""
+        own_range = ((shingles.view(np.uint64) >> 32) * np.uint64(self.n_ranges)) >> 32
+        starts, lane = run_starts(own_range), scrambled(np.array([sender])) % self.n_lanes
+        buckets = own_range[starts] * self.n_lanes + lane
+        return buckets.astype(np.int64), np.append(starts, len(shingles))
+
+
+def levels_for(n_buckets: int, fan_out: int) -> list[Level]:
+    """Levels of about that many buckets each, with ever finer ranges. The last has one lane."""
+    levels, n_ranges = [], 1
+    while not levels or n_ranges < n_buckets:
+        n_ranges *= min(fan_out, ceil(n_buckets / n_ranges))
+        levels.append(Level(n_ranges, ceil(n_buckets / n_ranges)))
+    return levels
+
+
 def ordered_sets(
-    docs: DataFrame, shingle_words: int, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    shingle_words: int,
+    store: Store,
+    bucket_bytes: int = BUCKET_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Per row: a unique `set_id`, its `doc_id`, `n_shingles`, and the `elements` that it shares.
 
     Elements are sorted by `frequency` and `id`. `remaining` is an element's `weight` plus that of
     all later ones. Shingles and elements are known by 64-bit hashes.
 
-    Each batch of texts sends each of its distinct shingles once, so no shingle is a hot key, and
-    hears back only of those that are shared.
+    Each batch of texts sends each of its distinct shingles once, and hears back only of those that
+    are shared. Up to 8 GB of text, every bucket hears from all batches. Beyond that the counts are
+    added up in levels, one more for each thousandfold, so that a bucket has a bounded number of
+    senders even for a shingle that every document has.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     buckets = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / bucket_bytes)
     # In a fixed order, a task that has to be repeated forms the same batches again.
     texts = texts.sortWithinPartitions("doc_id", "text")
     texts = texts.withColumn("set_id", F.monotonically_increasing_id())
-    sight = partial(_sight, shingle_words, buckets)
+    first, *later = levels_for(buckets, fan_out)
+    sight = partial(_sight, shingle_words, first)
     sightings = map_batches(texts, sight, from_arrow_schema(SIGHTINGS))
-    tallies = map_groups(sightings, "bucket", _tally, from_arrow_schema(TALLIES))
+    tallies = _answered(sightings, later, _tally, TALLIES, store)
     return map_groups(tallies, "batch", _assemble, from_arrow_schema(SETS))
 
 
@@ -97,10 +137,8 @@ def distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray,
     A text with too few words for a shingle has all its words as one.
     """
     words = Words(texts, SPLIT_AT_WHITESPACE)
-    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)[words.codes]
     # Zeros after each text complete the shingle of a short one.
-    padded = np.insert(hashes, np.repeat(words.first[1:], shingle_words - 1), 0)
+    padded = np.insert(words.hashes(), np.repeat(words.first[1:], shingle_words - 1), 0)
     n_words = np.diff(words.first)
     n_windows = np.maximum(n_words - shingle_words + 1, n_words > 0)
     starts = ranges(offsets(n_words + shingle_words - 1)[:-1], n_windows)
@@ -115,7 +153,7 @@ def distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray,
 
 
 def _sight(
-    shingle_words: int, buckets: int, batches: Iterator[pa.RecordBatch]
+    shingle_words: int, level: Level, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each batch, its roster, and for each bucket its shingles there with their cohorts."""
     for batch in bounded(batches):
@@ -132,50 +170,115 @@ def _sight(
             n_shingles=_one_list(np.bincount(text, minlength=len(batch))),
             members=_one_list(lists(members, offsets(counts[example]))),
         )
-        any_bucket = scrambled(np.array([number])) % buckets
+        any_bucket = scrambled(np.array([number])) % (level.n_ranges * level.n_lanes)
         yield _rows(SIGHTINGS, batch=[number], bucket=any_bucket.astype(np.int64), roster=roster)
 
-        bucket = (((shingles >> 32) * buckets) >> 32).astype(np.int64)
-        bounds = np.append(run_starts(bucket), len(bucket))
+        buckets, bounds = level.divide(number, shingles)
         yield _rows(
             SIGHTINGS,
-            batch=np.full(len(bounds) - 1, number),
-            bucket=bucket[bounds[:-1]],
+            batch=np.full(len(buckets), number),
+            bucket=buckets,
             shingles=lists(shingles.view(np.int64), bounds),
             cohorts=lists(cohorts.indices, bounds),
             counts=lists(counts.astype(np.int32), bounds),
         )
 
 
-def _tally(rows: pa.Table) -> pa.Table:
-    """Count a bucket's shingles, and tell each batch which elements its cohorts share.
+def _answered(
+    rows: DataFrame, later: list[Level], answer: Callable, schema: pa.Schema, store: Store
+) -> DataFrame:
+    """What each bucket will `answer` its senders, once the later levels have sent it the totals."""
+    if not later:
+        return map_groups(rows, "bucket", answer, from_arrow_schema(schema))
+    rows = store(rows)
+    sent_on = map_groups(rows, "bucket", partial(_send_on, later[0]), from_arrow_schema(SUBTOTALS))
+    totals = _answered(sent_on, later[1:], _send_back, SUBTOTALS, store)
+    both = rows.groupBy("bucket").cogroup(totals.groupBy("batch"))
+    return both.applyInArrow(lambda own, told: answer(own, told), from_arrow_schema(schema))
+
+
+def _tickets(rows: pa.Table) -> np.ndarray:
+    """For each listed shingle, a random number for its cohort, or the sum of those of several."""
+    if "tickets" in rows.column_names:
+        return _flat(rows, "tickets").view(np.uint64)
+    lengths = pc.list_value_length(rows["shingles"]).fill_null(0).to_numpy()
+    batches = np.repeat(scrambled(rows["batch"].to_numpy()), lengths)
+    return scrambled(batches + _flat(rows, "cohorts").astype(np.uint64))
 
-    An element's id adds up a random number for each cohort with the shingle, so it is equal for
-    the shingles that the same documents have, in whatever bucket.
+
+class Sums(NamedTuple):
+    """Distinct `shingles` with their summed counts and tickets.
+
+    In `order`, the listed ones have each of these in turn as often as its `sightings` say.
     """
-    shingles = _flat(rows, "shingles")
-    order = np.argsort(shingles)
-    starts = run_starts(shingles[order])
-    sightings = np.diff(starts, append=len(order))
-    frequencies = np.add.reduceat(_flat(rows, "counts")[order], starts, dtype=np.int64)
-    is_shared = frequencies > 1
-    order = order[np.repeat(is_shared, sightings)]
-    sightings, frequencies = sightings[is_shared], frequencies[is_shared]
-
-    batch = rows["batch"].to_numpy()[pc.list_parent_indices(rows["shingles"]).to_numpy()[order]]
-    cohorts = _flat(rows, "cohorts")[order]
-    tickets = scrambled(scrambled(batch) + cohorts.astype(np.uint64))
-    elements = np.repeat(np.add.reduceat(tickets, offsets(sightings)[:-1]), sightings)
 
+    shingles: np.ndarray
+    counts: np.ndarray
+    tickets: np.ndarray
+    sightings: np.ndarray
+    order: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Sums":
+        shingles = _flat(rows, "shingles").view(np.uint64)
+        order = np.argsort(shingles)
+        starts = run_starts(shingles[order])
+        counts = np.add.reduceat(_flat(rows, "counts")[order], starts, dtype=np.int64)
+        tickets = np.add.reduceat(_tickets(rows)[order], starts)
+        sightings = np.diff(starts, append=len(order))
+        return cls(shingles[order[starts]], counts, tickets, sightings, order)
+
+
+def _shared(rows: pa.Table, told: pa.Table | None) -> tuple[np.ndarray, ...]:
+    """The place, sender, frequency and element of each listed shingle that documents share.
+
+    The totals are those that the bucket is `told`, or at the last level its own. An element's id
+    adds up the tickets of all cohorts with the shingle, so it is equal for the shingles that the
+    same documents have, in whatever bucket.
+    """
+    own = Sums.of(rows)
+    if told is not None:
+        totals = Sums.of(told)
+        places = np.searchsorted(own.shingles, totals.shingles)
+        own.counts[places], own.tickets[places] = totals.counts, totals.tickets
+    is_shared = own.counts > 1
+    places, sightings = own.order[np.repeat(is_shared, own.sightings)], own.sightings[is_shared]
+    senders = rows["batch"].to_numpy()[pc.list_parent_indices(rows["shingles"]).to_numpy()[places]]
+    totals = (np.repeat(sums[is_shared], sightings) for sums in (own.counts, own.tickets))
+    return places, senders, *totals
+
+
+def _send_on(level: Level, rows: pa.Table) -> pa.Table:
+    """A bucket's subtotals, divided among the buckets of the next level."""
+    sums, number = Sums.of(rows), rows["bucket"][0].as_py()
+    buckets, bounds = level.divide(number, sums.shingles)
+    columns = [lists(values.view(np.int64), bounds) for values in sums[:3]]
+    return pa.table([np.full(len(buckets), number), buckets, *columns], schema=SUBTOTALS)
+
+
+def _send_back(rows: pa.Table, told: pa.Table | None = None) -> pa.Table:
+    """Tell each sender the totals of those of its shingles that are shared."""
+    places, senders, frequencies, elements = _shared(rows, told)
+    order = np.argsort(senders)
+    bounds = np.append(run_starts(senders[order]), len(order))
+    totals = _flat(rows, "shingles")[places], frequencies, elements.view(np.int64)
+    columns = {name: lists(own[order], bounds) for name, own in zip(SUBTOTALS.names[2:], totals)}
+    return pa.table(_rows(SUBTOTALS, batch=senders[order[bounds[:-1]]], **columns))
+
+
+def _tally(rows: pa.Table, told: pa.Table | None = None) -> pa.Table:
+    """Tell each batch which elements its cohorts share among a bucket's shingles."""
+    places, batch, frequencies, elements = _shared(rows, told)
+    cohorts = _flat(rows, "cohorts")[places]
     order = np.lexsort((elements, batch))
-    starts = run_starts((scrambled(elements) + tickets)[order])
+    starts = run_starts((scrambled(elements) + batch.view(np.uint64))[order])
     firsts = order[starts]
     bounds = np.append(run_starts(batch[firsts]), len(firsts))
     tallies = _rows(
         TALLIES,
         batch=batch[firsts][bounds[:-1]],
         cohorts=lists(cohorts[firsts], bounds),
-        frequencies=lists(np.repeat(frequencies, sightings)[firsts], bounds),
+        frequencies=lists(frequencies[firsts], bounds),
         elements=lists(elements[firsts].view(np.int64), bounds),
         weights=lists(np.diff(starts, append=len(order)).astype(np.int32), bounds),
     )
