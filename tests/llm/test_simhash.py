@@ -45,7 +45,8 @@ def families(rng: random.Random) -> list[int]:
     """Signed fingerprints: loners, a long chain, and a dense family that varies in ten bits."""
     prints = [rng.getrandbits(64) for _ in range(300)]
     for _ in range(60):
-        prints.append(prints[-1] ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(2, 4))))
+        flipped = rng.sample(range(64), rng.randint(2, 4))
+        prints.append(prints[-1] ^ sum(1 << bit for bit in flipped))
     loose = [63, *rng.sample(range(63), 9)]
     prints += [prints[0] ^ sum(rng.getrandbits(1) << bit for bit in loose) for _ in range(400)]
     return sorted({(bits + 2**63) % 2**64 - 2**63 for bits in [*prints, 0, 7, 2**64 - 1]})

@@ -72,7 +72,7 @@ def test_scores_equal_a_plain_scorer_wherever_the_words_stand(spark):
 
     last = documents(spark, texts[-1:])
     thresholds = scores[-1], float(np.nextafter(scores[-1], 1))
-    assert [score_toxicity(last, given, own).first().is_toxic for own in thresholds] == [True, False]
+    assert [score_toxicity(last, given, at).first().is_toxic for at in thresholds] == [True, False]
 
 
 def test_the_fit_keeps_every_candidate_of_a_sample_bounded_in_bytes(spark, monkeypatch):

@@ -93,14 +93,16 @@ def test_page_rank_converges_to_the_linear_solution_with_a_hub_in_lanes(spark, m
 
 def test_a_cycle_is_walked_until_its_mass_has_faded(spark):
     graph = table(spark, "source int, target int", [(0, 1), (1, 0)])
+    seeds = table(spark, "node int", [[0]])
     with scratch_tables(spark) as store:
-        walk = link_graph.personalised_page_rank(graph, table(spark, "node int", [[0]]), store, 0.75)
+        walk = link_graph.personalised_page_rank(graph, seeds, store, 0.75)
         assert sum(row.score for row in walk.collect()) == pytest.approx(4, abs=3e-3)
 
 
 def test_verdicts_equal_plain_rules_and_a_linear_solution(spark):
     rng = random.Random(8)
-    hosts = [f"h{n}.{end}" for n, end in enumerate(["net", "org", "example.com", *["test"] * 5] * 3)]
+    domains = ["net", "org", "example.com", *["test"] * 5]
+    hosts = [f"h{n}.{domain}" for n, domain in enumerate(domains * 3)]
     edges = {tuple(rng.sample(range(24), 2)) for _ in range(40)}
     trust = solved(edges, 24, [1, 9, 17], damping=0.4)
     distrust = solved({edge[::-1] for edge in edges}, 24, [0, 8, 16], damping=0.4)

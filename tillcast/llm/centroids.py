@@ -1,4 +1,4 @@
-"""Centroid clustering of embeddings, in integers, so that any partitioning gives the same result."""
+"""Centroid clustering of embeddings, in integers, so that no partitioning changes the result."""
 
 from math import isqrt
 from typing import NamedTuple
@@ -44,8 +44,8 @@ def cluster_embeddings(
     """Cluster the rows of `vec_id` and `embedding` by Lloyd's iteration over a VA-file.
 
     A component x becomes floor(`scale` * x). The centroids start as the vectors of least SHA-256 of
-    `<seed>:<vec_id>`, in that order. An iteration assigns every vector to its nearest centroid, ties
-    going to the smaller number, and moves each centroid to the floor of its vectors' mean. One
+    `<seed>:<vec_id>`, in that order. An iteration assigns every vector to its nearest centroid,
+    ties going to the smaller number, and moves each centroid to the floor of its vectors' mean. One
     without vectors stays. A last assignment follows. `cell_bits` changes the work, not the result.
 
     Vectors are never shuffled. An iteration decides from their cells, and uses a full vector only

@@ -31,20 +31,21 @@ def find_leaks(
     """One row for each benchmark item in each document: `doc_id`, `item_id`, `distance`, a span.
 
     Texts are compared as words, without case or punctuation. In scripts that are written without
-    spaces, each character is a word. An item is in a document if some stretch of it differs from the
-    item by at most `error_percent` of the item's words, inserted, deleted or replaced; a very short
-    item must thus stand there exactly. Cut into one piece more than that budget, the item keeps a
-    piece intact in any such stretch. So exact piece hits miss nothing, and only their surroundings
-    are verified. With `passage_words`, overlapping passages of that length of each item are searched
-    in the same way, which finds items that were cut short. `n_words` is the longest thing found.
+    spaces, each character is a word. An item is in a document if some stretch of it differs from
+    the item by at most `error_percent` of the item's words, inserted, deleted or replaced; a very
+    short item must thus stand there exactly. Cut into one piece more than that budget, the item
+    keeps a piece intact in any such stretch. So exact piece hits miss nothing, and only their
+    surroundings are verified. With `passage_words`, overlapping passages of that length of each
+    item are searched in the same way, which finds items that were cut short. `n_words` is the
+    length of the longest thing found.
 
     `distance` is the fewest edits. `start` and `end` delimit, in code points, the first stretch
     that needs no more. Documents of any length are read whole and never shuffled. One pass over
     them serves 64 MB of benchmark. More takes further passes, each ended before the next is sent.
 
-    Null, empty and wordless texts and items match nothing, and an empty table gives no row. Repeated
-    items count once, repeated documents give repeated rows, and null ids are passed on. Other
-    columns are left out.
+    Null, empty and wordless texts and items match nothing, and an empty table gives no row.
+    Repeated items count once, repeated documents give repeated rows, and null ids are passed on.
+    Other columns are left out.
     """
     if not 0 <= error_percent < 100 or (passage_words is not None and passage_words < 1):
         raise ValueError("error_percent must be from 0 to 99, and passage_words at least 1")

@@ -193,7 +193,9 @@ def summarise_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Of equally long runs the first is the longest. The digests cover a line `start,length,period`
     for every run, and the kept words with one space between.
     """
-    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period)
+    )
     kept = F.array_join(F.regexp_extract_all("collapsed", F.lit(WORD), 0), " ")
     longest = F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)")
     return find_periodic_runs(docs, min_words).withColumn("longest", longest).select(

@@ -119,7 +119,7 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     follow. Findings that start together are in the order of their phrases. `score` is the highest
     restriction among those that overlap no longer one, and 0 without a finding, as for a null or
     empty text. Each row is scanned by itself, with no shuffle, so repeated rows get repeated
-    results. A column with the name of a result is replaced, and an empty table gives an empty table.
+    results. A column with the name of a result is replaced, and an empty table gives no row.
     """
     notices = dict(notices)
     scanned = with_fields(docs, per_text(lambda: Scanner(notices).scan, SCAN))

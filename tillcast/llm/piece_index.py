@@ -107,13 +107,14 @@ class PieceIndex(NamedTuple):
             yield np.stack([np.repeat(starts, end - first), ranges(first, end - first)])
 
     def _windows(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """The stretches around piece hits as rows of text, pattern, from and to, merged in order."""
+        """The merged stretches around piece hits, as ordered rows of text, pattern, from and to."""
         starts, piece = np.hstack(list(self._hits(hashes)))
         text, (pattern, offset) = words.text_of(starts), self.pieces[piece].T
         _, _, n_words, budget = self.patterns[pattern].T
         low = np.maximum(starts - offset - budget, words.first[text])
         high = np.minimum(starts - offset + n_words + budget, words.first[text + 1])
-        windows = np.column_stack([text, pattern, low, high])[np.lexsort((high, low, pattern, text))]
+        windows = np.column_stack([text, pattern, low, high])
+        windows = windows[np.lexsort(windows.T[::-1])]
         earlier, later = windows[:-1], windows[1:]
         is_edge = np.ones(len(windows) + 1, bool)
         is_edge[1:-1] = (later[:, :2] != earlier[:, :2]).any(axis=1) | (later[:, 2] > earlier[:, 3])

@@ -45,7 +45,7 @@ class Words:
 
     Text `t` has the words from `first[t]` up to `first[t + 1]`. Word `w` is spelt
     `vocabulary[codes[w]]` and lies from `starts[w]` to `ends[w]` in `data`, the bytes of all texts,
-    each followed by a line feed. With `by_character`, each character of an unspaced script is a word.
+    each followed by a line feed. With `by_character`, unspaced scripts have a word per character.
     """
 
     def __init__(self, texts: pa.Array, spelling: bytes, by_character: bool = False):
