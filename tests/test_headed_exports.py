@@ -74,7 +74,7 @@ def test_the_other_csv_jobs_bind_columns_by_name_too(spark, tmp_path, folder_wit
     sheet = [{"recipient_id": n, "market_id": n, "email": "a@test.example"} for n in (7, 8, 9)]
     tables = folder_with(recipients=sheet)
     for job in (ingest_revenue_csv, stream_csv_ingest, daily_report_outbox):
-        found, expected = (job(spark, tables, csv_dir=own).drop("line_id") for own in (mixed, usual))
+        found, expected = (job(spark, tables, csv_dir=at).drop("line_id") for at in (mixed, usual))
         assert_same_rows(found, expected)
         assert found.count() in (3, 3 * len(ROWS))
 

@@ -27,7 +27,7 @@ def months_before(output: str, offset: int) -> list[Path]:
     return [path for path in stored if int(path.parts[-3][6:]) < month_of(day(offset))]
 
 
-def test_sparse_young_closed_and_undated_markets_fare_as_in_the_full_job(spark, folder_with, output):
+def test_sparse_young_closed_and_undated_markets_fare_as_with_all_facts(spark, folder_with, output):
     facts = [
         *ramp(1, PLAN, n_days=400),
         *ramp(2, PLAN, stride=3),
@@ -62,7 +62,8 @@ def test_a_sparse_market_widens_the_read_only_as_far_as_it_needs(spark, folder_w
     folder = folder_with(offer_revenue=ramp(1, PLAN, 1_000) + ramp(2, PLAN, 300, stride=3))
     updated_day_store(Tables(spark, folder), output, "offer_revenue")
     assert spoil(months_before(output, -125)) > 25
-    assert_same_rows(forecast_from_stored_days(spark, folder, output), forecast_total(spark, folder))
+    found = forecast_from_stored_days(spark, folder, output)
+    assert_same_rows(found, forecast_total(spark, folder))
 
 
 def test_a_tail_has_the_latest_rows_that_were_known_by_its_date(spark, folder_with, output):

@@ -85,7 +85,8 @@ def test_a_wrong_horizon_or_length_is_refused(spark, folder_with):
 
 def test_reports_run_it_beside_the_stored_forecasters(spark, sample_dir):
     typed = TypedForecaster(lambda horizon, history, plan: [horizon] * horizon)
-    assert {row.week for row in daily_report(spark, sample_dir, forecaster=typed).collect()} == {217}
+    figures = daily_report(spark, sample_dir, forecaster=typed).collect()
+    assert {row.week for row in figures} == {7 * 31}
     mixed = report_with_forecaster(spark, sample_dir, forecasters=[typed, "segmented"])
     alone = report_with_forecaster(spark, sample_dir, forecasters="segmented")
     assert_same_rows(mixed.where("forecaster = 'segmented'"), alone)

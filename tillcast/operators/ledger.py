@@ -78,5 +78,5 @@ def revenue_moves(changes: DataFrame) -> DataFrame:
     ]
     moves = changes.selectExpr(f"inline(array({', '.join(bookings)}))")
     days = moves.where("report_date IS NOT NULL").groupBy("market_id", "report_date")
-    totals = days.agg(*[money_sum(name).alias(name) for name in ("original_move", "corrected_move")])
-    return totals.where("original_move != 0 OR corrected_move != 0")
+    totals = [money_sum(name).alias(name) for name in ("original_move", "corrected_move")]
+    return days.agg(*totals).where("original_move != 0 OR corrected_move != 0")

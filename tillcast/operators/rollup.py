@@ -72,8 +72,10 @@ def pack_series(
     return series.select(*keys, "days", F.array(*subsets).alias("segment_days"), *counts)
 
 
-def pack_typed_series(facts: DataFrame, keys: Sequence[str] = MARKET, **counts: Column) -> DataFrame:
-    """One row per key with its `days`, and its `type_days`: one for each date and subscription type.
+def pack_typed_series(
+    facts: DataFrame, keys: Sequence[str] = MARKET, **counts: Column
+) -> DataFrame:
+    """One row per key with its `days`, and its `type_days`: one per date and subscription type.
 
     A type day names the row that its flag came from, so that type days roll up like facts.
     """

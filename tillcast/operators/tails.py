@@ -23,7 +23,9 @@ def counts_from(day: date) -> Column:
     return (F.col("load_date") >= day) | (F.col("report_date") >= day)
 
 
-def roll_tails(earlier: DataFrame, loads: DataFrame, dates: Sequence[date], depth: int) -> DataFrame:
+def roll_tails(
+    earlier: DataFrame, loads: DataFrame, dates: Sequence[date], depth: int
+) -> DataFrame:
     """The tails `known_on` rising dates, from `earlier` tails and the loads that those lack.
 
     A load moves once, whatever the number of dates. It is filed under the first that knows it, and

@@ -30,7 +30,7 @@ class TypedForecaster(Forecaster):
     `history` is a pandas frame with a row for each `report_date` before the as-of date and each
     `subscription_type`, null and unlisted ones too, in that order. It has the summed `revenue`, the
     first `flag`, the `row_seq` that this came from, and `n_rows`. So any set of types can be merged
-    into the days that its facts would give. `plan` holds the planned flags, indexed by forecast date.
+    into the days that its facts would give. `plan` has the planned flags, by forecast date.
 
     Facts are reduced to type days before they move. A market thus reaches its task with one row per
     date and type, whatever its share of the facts, and its plan travels in the same row.
@@ -78,7 +78,8 @@ def smooth_each_type(horizon: int, history: pd.DataFrame, plan: pd.Series) -> np
     ahead, planned, total = plan.index.weekday.to_numpy(), plan.to_numpy(), np.zeros(horizon)
     for own in (types == code for code in np.flatnonzero(np.bincount(types) >= CONTEXT_DAYS)):
         level, by_weekday, by_flag = float(revenue[own][0]), [0.0] * WEEK, 0.0
-        for weekday, earned, flag in zip(*(part[own].tolist() for part in (weekdays, revenue, flags))):
+        days = zip(weekdays[own].tolist(), revenue[own].tolist(), flags[own].tolist())
+        for weekday, earned, flag in days:
             step = GAIN * (earned - (level + by_weekday[weekday] + flag * by_flag))
             level, by_flag = level + step, by_flag + flag * step
             by_weekday[weekday] += step

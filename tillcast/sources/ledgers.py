@@ -13,7 +13,8 @@ from tillcast.sources.workspace import staged
 
 LEDGER_SCHEMA = (
     f"row_seq bigint, original struct<{FACT_VALUES}, loaded_at timestamp>,"
-    f" correction struct<issued_at timestamp, correction_id bigint, is_delete boolean, {FACT_VALUES}>"
+    " correction struct<issued_at timestamp, correction_id bigint, is_delete boolean,"
+    f" {FACT_VALUES}>"
 )
 
 # About how many fact rows make a day, which sizes the daily tables.

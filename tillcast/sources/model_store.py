@@ -118,7 +118,7 @@ class ModelStore:
 
 
 def chosen_models(tables: Tables, model_dir: str | None, model_version: int | None) -> Tables:
-    """The input folder, or of a model store that version, else the one in service, else the last."""
+    """The input folder, or a store's given version, else the one in service, else its latest."""
     if model_dir is not None:
         store = ModelStore(tables.spark, model_dir)
         return store.load(store.in_service() if model_version is None else model_version)

@@ -34,7 +34,7 @@ def follow_changes(
 
     def merge(arrived: DataFrame, batch: int) -> None:
         with staged(spark, arrived) as rows:
-            facts, issued = (rows.where(f"correction_id IS {test}") for test in ("NULL", "NOT NULL"))
+            facts, issued = (rows.where(test("correction_id")) for test in (F.isnull, F.isnotnull))
             with staged(spark, ledger.changes(facts, issued, batch)) as changes:
                 steps = [partial(step, changes, batch) for step in (ledger.commit, handle)]
                 side_by_side(spark, *steps)

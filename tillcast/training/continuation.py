@@ -1,4 +1,4 @@
-"""Continuing a stored ensemble: more trees for the error that it leaves, until validation says stop.
+"""Continuing a stored ensemble: more trees for the error that it leaves, while they help.
 
 Trees are added in stages. Before each stage, every example is weighted by the inverse of its
 remaining error. Least squares under those weights is a step down the absolute error, so a spike

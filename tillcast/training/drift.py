@@ -24,7 +24,7 @@ from tillcast.rules import LAGS, MARKET, REPORTING_DAY, TOTAL
 from tillcast.sources.day_store import DayStore, TailStore
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.settings import load_trees, trees_from
-from tillcast.sources.workspace import checkpointed, side_by_side
+from tillcast.sources.workspace import side_by_side
 from tillcast.training.boosting import laid_out
 from tillcast.training.continuation import UpdateSettings, continue_boosting
 
@@ -57,7 +57,8 @@ class DriftPolicy:
 
     def next_review(self, day: Column) -> Column:
         """The first review date after a day."""
-        return F.date_add(day, self.period - F.pmod(F.datediff(day, F.lit(self.anchor)), self.period))
+        since_review = F.pmod(F.datediff(day, F.lit(self.anchor)), self.period)
+        return F.date_add(day, self.period - since_review)
 
 
 class Review(NamedTuple):
@@ -167,7 +168,7 @@ class DriftMonitor:
 
 
 def _errors(trees: TreeEnsemble, recent: DataFrame) -> dict[date, tuple[int, float]]:
-    """The number of examples `known_on` each date and the error on them, where they have revenue."""
+    """The number of examples `known_on` each date and the error on them, if they have revenue."""
     scored = recent.withColumn("prediction", model_output(trees, "x"))
     errors = scored.groupBy("known_on").agg(*error_measures("pairs", "wape")).dropna()
     return {day: (n_examples, error) for day, n_examples, error in errors.collect()}

@@ -57,7 +57,8 @@ def train_networks(
     if not scalers:
         return {}
     usable = segment_series.where(F.col("segment").isin(*scalers) & (F.size("days") > LAGS))
-    series = usable.select("segment", *revenue_and_flags("days")).toDF("segment", "revenue", "flags")
+    revenue, flags = revenue_and_flags("days")
+    series = usable.select("segment", revenue.alias("revenue"), flags.alias("flags"))
     descents = {segment: Descent(settings) for segment in scalers}
     series.persist()
     try:
