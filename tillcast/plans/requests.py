@@ -52,9 +52,9 @@ def judged_requests(
     tables: Tables, facts: DataFrame, segments: SegmentMap, *more: str
 ) -> DataFrame:
     """Each request once, judged, with `more` of its columns. Only asked markets are rolled up."""
-    requests = tables.read("forecast_requests")
+    requests = checkpointed(with_defaults(tables.read("forecast_requests"), *more).distinct())
     series = pack_series(narrowed(facts, requests, MARKET), segments=segments)
-    return judge_requests(with_defaults(requests, *more).distinct(), series)
+    return judge_requests(requests, series)
 
 
 def store_answers(answered: DataFrame, folder: str, *more: str) -> DataFrame:
