@@ -3,12 +3,13 @@
 The models are made up to be easy: constant networks, and trees that look at one input.
 """
 
+from datetime import date
 from math import inf, nan, sqrt
 
 import pytest
 
 from tests.support import made_up
-from tests.support.made_up import day, fact, instant, tree_rows
+from tests.support.made_up import day, fact, instant, ramp, tree_rows
 from tillcast.catalog import all_jobs
 
 JOBS = all_jobs()
@@ -249,3 +250,207 @@ def test_the_audit_explains_every_row_of_the_mailing_sheet(rows_of):
     facts = flat(1, -31, 31) + flat(2, -30, 31)
     found = rows_of("recipient_audit", offer_revenue=facts, recipients=sheet)
     assert found == [(number, *case) for number, case in enumerate(cases)]
+
+
+def test_a_day_sums_every_row_and_takes_the_first_flag_there_is(rows_of):
+    twice = fact(1, 0, 5, True, subscription_type=None)
+    facts = [fact(1, 0, -20, None, row_seq=0), fact(1, 0, None, False), twice, twice]
+    facts += [fact(1, 2, None, None), fact(1, None, 7)]
+    days = rows_of("daily_rollup", offer_revenue=facts)
+    assert days == [(1, day(0), -10, True), (1, day(2), 0, None)]
+
+
+def test_lags_count_rows_and_need_thirty_with_a_flag(rows_of):
+    facts = ramp(1, [], 32, stride=2) + flat(2, -31, -30, flag=None) + flat(2, -30, 1)
+    lags = "market_id revenue flag revenue_lag_1 flag_lag_1 revenue_lag_30 flag_lag_30"
+    assert rows_of("lag_features", lags, offer_revenue=facts) == [
+        (1, 31, False, 30, 1, 1, 0),
+        (1, 32, True, 31, 0, 2, 1),
+        (2, 100, False, 100, 0, 100, 0),
+    ]
+    # A lag equal to the threshold goes left.
+    scored = rows_of("score_trees", offer_revenue=facts, tree_nodes=tree_rows((1, 30.0, 7.0, 8.0)))
+    assert scored == [(1, day(-4), 31, 7), (1, day(-2), 32, 8), (2, day(0), 100, 8)]
+
+
+def test_missing_days_shift_a_plan_against_the_calendar(rows_of):
+    facts = [fact(1, at, 1, flag) for at, flag in ((-1, True), (0, None), (3, True), (4, False))]
+    assert rows_of("flag_plan", offer_revenue=facts) == [
+        (1, 1, day(0), day(0), None, 0),
+        (1, 2, day(3), day(1), True, 2),
+        (1, 3, day(4), day(2), False, 2),
+    ]
+
+
+def test_a_history_needs_31_days_and_flags_on_the_latest(rows_of):
+    facts = flat(1, -30, 5) + flat(1, -31, 0, subscription_type=6)
+    facts += flat(1, -32, -31, flag=None, subscription_type=6)
+    facts += flat(1, -60, -1, subscription_type=1) + flat(1, -1, 0, flag=None, subscription_type=2)
+    assert rows_of("validate_history", offer_revenue=facts) == [
+        (1, "1_2", 60, 60, day(-1), 1, "null_history_flag"),
+        (1, "3", 30, 30, day(-1), 0, "short_history"),
+        (1, "6", 32, 32, day(-1), 0, "ok"),
+        (1, "empty", 0, 0, None, 0, "short_history"),
+        (1, "others", 0, 0, None, 0, "short_history"),
+        (1, "total", 122, 60, day(-1), 0, "ok"),
+    ]
+
+
+def test_a_chart_shows_today_twice_and_an_extended_history_once(rows_of):
+    facts = ramp(1, [True] + [False] * 30) + ramp(2, [True] * 30)
+    points = rows_of("actual_vs_forecast", "kind chart_date amount", offer_revenue=facts)
+    assert len(points) == 62 and points[:1] + points[30:33] == [
+        ("actual", day(-30), 2),
+        ("actual", day(0), 999),
+        ("forecast", day(0), 130),
+        ("forecast", day(1), 100),
+    ]
+    days = rows_of("extend_history", "report_date revenue flag is_predicted", offer_revenue=facts)
+    assert len(days) == 62
+    assert days[30:32] == [(day(-1), 31, False, False), (day(0), 130, True, True)]
+
+
+def test_aligned_lags_use_a_prediction_one_step_sooner(rows_of):
+    # These trees predict 100 after a lag of up to 30, and else 10.
+    trees = tree_rows((1, 30.0, 100.0, 10.0))
+    tables = {"offer_revenue": ramp(1, [True] * 31), "tree_nodes": trees}
+    steps = rows_of("forecast_aligned_lags", "step prediction standard_prediction", **tables)
+    assert steps[:4] == [(1, 10, 100), (2, 100, 10), (3, 10, 10), (4, 100, 100)]
+
+
+def test_a_past_report_says_what_it_cannot_know(rows_of):
+    runs = [issued(1, 0, [9e6]), issued(2, 0, [3e6, 125_000.0]), issued(3, -7, [1e6, nan, 1e6])]
+    tables = {"issued_forecasts": [*runs, issued(4, 7, [])], "offer_revenue": [fact(1, -2, 2e6)]}
+    assert rows_of("render_issued_reports", "run_id body", "template_name = 'brief'", **tables) == [
+        (2, "3.000.12 3.12 50.00"),
+        (3, "1.00n/a n/a n/a"),
+        (4, "n/an/a n/a n/a"),
+    ]
+
+
+def test_segments_share_a_forecast_and_markets_may_pool_their_rows(rows_of):
+    facts = segmented(1, -60, 44) + segmented(2, -60, 43)
+    detail = rows_of("forecast_segment_detail", "market_id prediction share", offer_revenue=facts)
+    assert detail == [(1, 10, 0.2)] * 220
+    halves = segmented(1, -60, -30) + segmented(2, -30, 31)
+    company = rows_of("company_segment_forecast", "prediction share", offer_revenue=halves)
+    assert company == [(10, 0.2)] * 155
+
+
+def test_an_audit_counts_each_fault_of_a_row_once(rows_of):
+    negative, undated = fact(1, 0, -3, True), fact(1, None, None)
+    facts = [negative] * 3 + [undated] * 2 + [fact(1, 0, 1, False), fact(1, 1, 0, None)]
+    assert rows_of("revenue_quality_audit", offer_revenue=facts) == [(1, 7, 3, -6, 1, 1, 1, 1, 1)]
+
+
+def test_unmapped_types_are_listed_in_numeric_order(rows_of):
+    by_type = {3: 1, None: 2, 99: 4, 100: None, 0: 8}
+    facts = [fact(1, 3, revenue, subscription_type=code) for code, revenue in by_type.items()]
+    assert rows_of("unmapped_revenue", offer_revenue=[*facts, fact(1, 4, None)]) == [
+        (1, date(2023, 9, 1), 15, 1, 2, 12, "0,99,100"),
+        (1, date(2023, 10, 1), 0, 0, 0, 0, ""),
+    ]
+
+
+def test_delays_change_at_midnight_in_utc(rows_of):
+    facts = [fact(1, 0, 5, loaded_at=instant(0, hours)) for hours in (-1e-6, 0, 23.999, 24)]
+    assert rows_of("late_arrival_profile", offer_revenue=[*facts, facts[0], fact(1, None, 1)]) == [
+        ("unknown", -1, 1, 5, 0.25),
+        ("unknown", 0, 2, 10, 0.75),
+        ("unknown", 1, 1, 5, 1),
+    ]
+
+
+def test_the_ends_of_a_scalers_range_lie_inside_it(rows_of):
+    ranges = {"x_centre": [2.0] * 61, "x_scale": [4.0] * 61, "y_centre": 10.0, "y_scale": 20.0}
+    scalers = [row | ranges for row in SETTINGS["segment_scalers"]]
+    facts = [fact(1, 0, 10), fact(1, 1, 30), fact(2, 0, None), fact(2, 1, 50)]
+    assert rows_of("scaler_drift", offer_revenue=facts, segment_scalers=scalers) == [
+        ("3", date(2023, 9, 1), 4, 1, 1, 1, -0.5, 0.625, 2)
+    ]
+    tables = {"offer_revenue": [*segmented(1, -60, 31), fact(1, -2, 4)], "segment_scalers": scalers}
+    scaled = rows_of("scale_features", "*", "segment = '3' AND feature < 4", **tables)
+    assert [row[2:] for row in scaled] == [(0, 0, -0.5), (1, 14, 3), (2, 0, -0.5), (3, 10, 2)]
+
+
+def test_only_a_feature_that_the_trees_read_is_important(rows_of):
+    # The mean flag is exactly the threshold, so blanking it predicts 100 for both days.
+    facts = flat(1, -30, 1) + flat(1, 1, 2, 134, True)
+    features = rows_of("feature_importance", offer_revenue=facts)
+    assert features == [(0, 2, 2, 17), *[(n, 2, 2, 2) for n in range(1, 61)]]
+
+
+def test_each_scenario_gains_thirty_for_a_flagged_day(rows_of):
+    facts = ramp(1, [True] + [False] * 29 + [True])
+    assert rows_of("what_if_flag_scenarios", offer_revenue=facts) == [
+        (1, "all_off", 0, 700, 3_100, 0),
+        (1, "all_on", 31, 910, 4_030, 930),
+        (1, "planned", 2, 730, 3_160, 60),
+        (1, "weekends", 8, 760, 3_340, 240),
+    ]
+
+
+def test_every_grain_adds_up_to_the_company(rows_of):
+    facts = [row for market in (1, 2, 3) for row in segmented(market, -60, 31)] + flat(4, -60, 31)
+    markets = [{"market_id": n, "territory": name} for n, name in ((1, "a"), (2, None), (4, "b"))]
+    wanted = f"forecast_date = '{day(0)}' AND segment IN ('3', 'all')"
+    found = rows_of("territory_forecast_rollup", "*", wanted, offer_revenue=facts, markets=markets)
+    assert [row[:3] + row[4:] for row in found] == [
+        ("company", "all", "all", 3, 150),
+        ("segment", "all", "3", 3, 30),
+        ("territory", "a", "all", 1, 50),
+        ("territory", "unknown", "all", 2, 100),
+        ("territory_segment", "a", "3", 1, 10),
+        ("territory_segment", "unknown", "3", 2, 20),
+    ]
+
+
+@pytest.mark.parametrize("third, reconciled", [(60.0, 60), (-40.0, 20), (-50.0, 20)])
+def test_the_total_is_split_evenly_unless_the_segments_sum_above_zero(rows_of, third, reconciled):
+    scalers = FLAT_NETWORKS["segment_scalers"]
+    scalers = [row | {"y_centre": third} if row["segment"] == "3" else row for row in scalers]
+    tables = {"offer_revenue": segmented(1, -60, 31), "segment_scalers": scalers}
+    [row] = rows_of("reconcile_segments_to_total", "*", "step = 1 AND segment = '3'", **tables)
+    assert row[3:] == (third, 100, reconciled)
+
+
+def test_a_month_ends_on_four_forecast_days(rows_of):
+    facts = flat(1, -58, 31) + flat(2, -31, 31, 0) + flat(3, -27, 0, 1)
+    assert rows_of("month_end_projection", offer_revenue=facts) == [
+        (1, 2_600, 3_100, 400, 3_000, pytest.approx(30 / 31)),
+        (2, 0, 0, 400, 400, None),
+        (3, 26, 1, None, None, None),
+    ]
+
+
+def test_a_lag_correlation_needs_three_pairs_that_vary(rows_of):
+    facts = [fact(1, -3 * at, at % 2) for at in range(6)] + flat(2, -4, 0)
+    assert rows_of("lag_correlations", "*", "lag_no < 4", offer_revenue=facts)[:4] == [
+        (1, 1, 4, pytest.approx(-1)),
+        (1, 2, 3, pytest.approx(1)),
+        (1, 3, 2, None),
+        (2, 1, 3, None),
+    ]
+
+
+def test_types_are_correlated_over_31_shared_dates_or_more(rows_of):
+    def course(market: int, code: int, slope: int, n_days: int = 31) -> list[dict]:
+        return [fact(market, at, slope * at, subscription_type=code) for at in range(-n_days, 2)]
+
+    facts = course(1, 1, 1) + course(1, 2, 3) + course(1, 99, -1) + course(1, 3, 0)
+    facts += course(2, 1, 1) + course(2, 2, -2) + course(2, 6, 1, n_days=30)
+    assert rows_of("subscription_type_correlations", offer_revenue=facts) == [
+        (1, 2, 2, pytest.approx(0), True),
+        (1, 99, 1, pytest.approx(-1), False),
+        (2, 99, 1, pytest.approx(-1), False),
+    ]
+
+
+def test_an_uplift_needs_both_kinds_of_day_and_a_positive_base(rows_of):
+    facts = flat(1, -9, -7, 30, True) + flat(1, -7, -4, 20) + flat(1, -4, 2, 999, None)
+    facts += flat(2, -2, -1, 5, True) + flat(2, -1, 0, 0) + flat(3, -1, 1, 5, True)
+    assert rows_of("flag_uplift", offer_revenue=facts) == [
+        (1, "3", 2, 3, 30, 20, 1.5),
+        (2, "3", 1, 1, 5, 0, None),
+        (3, "3", 1, 0, 5, None, None),
+    ]
