@@ -5,7 +5,7 @@ would be quadratic, so the fingerprints are first dealt into pools of bounded si
 that any two within the radius meet in some pool.
 """
 
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations_with_replacement, repeat
 from math import ceil
 
@@ -101,26 +101,27 @@ def spanning_links(fingerprints: DataFrame, radius: int, pool_size: int, store:
 def bounded_buckets(fingerprints: DataFrame, radius: int, max_size: int, store: Store) -> DataFrame:
     """Copies of the fingerprints by `bucket`, such that any two within the radius share a bucket.
 
-    The bits in which a crowded bucket's members vary are dealt into `radius` + 1 bands. Two linked
-    members agree in a whole band, so each band and value makes a new bucket (Manku et al., 2007).
-    That repeats until none has over `max_size` members, be the crowd a large corpus or a large
-    family of near copies. A member that is alone in its bucket has nothing to meet there.
+    The bits are dealt into `radius` + 1 bands. Two linked fingerprints agree in a whole band, so
+    each band and value makes a bucket (Manku et al., 2007). A bucket of over `max_size` members is
+    divided in the same way, by the bits in which they still vary, be the crowd a large corpus or a
+    large family of near copies. A member that is alone in its bucket has nothing to meet there.
     """
-    members, settled = fingerprints.withColumn("bucket", F.lit(0).cast("bigint")), None
+    every_bit = np.int64(1) << np.arange(BITS)
+    masks = np.array([every_bit[band :: radius + 1].sum() for band in range(radius + 1)])
+    members = fingerprints.withColumns({"bucket": F.lit(0), "bands": F.lit(masks)})
+    bucket = F.xxhash64("bucket", "band", F.col("fingerprint").bitwiseAND(F.col("band")))
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     is_crowded = (F.col("size") > max_size) & (F.bit_count("varying") > radius)
+    bands, settled = F.when(is_crowded, _bands(F.col("varying"), radius + 1)).alias("bands"), []
     while True:
+        members = members.withColumn("band", F.explode("bands"))
+        members = members.select("fingerprint", bucket.alias("bucket"))
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying"))
-        bands = F.when(is_crowded, _bands(F.col("varying"), radius + 1)).alias("bands")
         buckets = store(sizes.where("size > 1").select("bucket", bands))
         members = store(spread_join(members, buckets, "bucket", "fingerprint"))
-        roomy = members.where("bands IS NULL").drop("bands")
-        settled = roomy if settled is None else settled.union(roomy)
+        settled.append(members.where("bands IS NULL").drop("bands"))
         if buckets.where("bands IS NOT NULL").isEmpty():
-            return settled
-        bucket = F.xxhash64("bucket", "band", F.col("fingerprint").bitwiseAND(F.col("band")))
-        members = members.withColumn("band", F.explode("bands"))
-        members = members.select("fingerprint", bucket.alias("bucket"))
+            return reduce(DataFrame.union, settled)
 
 
 def tile_pairs(counts: np.ndarray, radius: int, tile_size: int) -> list[tuple[slice, slice]]:
