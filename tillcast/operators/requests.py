@@ -24,11 +24,14 @@ def with_defaults(requests: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
+def judge_requests(requests: DataFrame, series: DataFrame, deal: bool = False) -> DataFrame:
     """Turn distinct requests into runs with `history_rows` and a `status`.
 
     `series` must have segments. A series is cut once for each date that is asked of it, and only
     the contexts reach the requests. Very many requests for one date are spread over tasks.
+
+    A request is a small row and much arithmetic, so partitions sized by bytes leave cores idle.
+    With `deal`, the runs are judged and handed on in a fixed number of partitions.
     """
     is_total, is_segmented = (F.col("forecaster").eqNullSafe(name) for name in (TOTAL, SEGMENTED))
     start = F.struct("market_id", "as_of").alias("start")
@@ -48,18 +51,12 @@ def judge_requests(requests: DataFrame, series: DataFrame) -> DataFrame:
         F.lit(OK),
     )
     runs = spread_join(requests.select("*", start), contexts, "start", "request_id")
+    if deal:
+        partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.repartition(partitions, "request_id")
     return runs.withColumn("status", status).drop("start")
 
 
-def evenly_dealt(judged: DataFrame) -> DataFrame:
-    """The judged requests in a fixed number of partitions, ready to be answered.
-
-    A request is a small row and much arithmetic. Partitions sized by bytes would leave cores idle.
-    """
-    partitions = int(judged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return judged.repartition(partitions, "request_id")
-
-
 def answers_of(forecasters: Iterable[Forecaster], only: Column | None = None) -> Column:
     """The predictions of the forecaster that a judged request names, null if it was refused.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import utc_instant
-from tillcast.operators.requests import answers_of, evenly_dealt
+from tillcast.operators.requests import answers_of
 from tillcast.operators.rollup import pack_segment_series, pack_series, segments_apart
 from tillcast.operators.segments import SegmentMap
 from tillcast.plans.reports import store_reports
@@ -95,7 +95,7 @@ def serve_model_releases(
             store.release(REFITTED, utc_instant(released_on))
         store.release(GIVEN, THE_START)
 
-    judged = evenly_dealt(judged_requests(tables, tables.facts(), segments, "requested_at"))
+    judged = judged_requests(tables, tables.facts(), segments, "requested_at", deal=True)
     judged = judged.withColumn("model_version", store.in_service_at(F.col("requested_at")))
     answers, offsets = [], []
     for version in sorted({version for _, version in store.releases()}):

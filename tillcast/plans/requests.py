@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.requests import answers_of, evenly_dealt, judge_requests, with_defaults
+from tillcast.operators.requests import answers_of, judge_requests, with_defaults
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.runs import by_step
 from tillcast.operators.segments import SegmentMap
@@ -43,18 +43,18 @@ def serve_forecast_requests(
     total, segmented = (
         chosen_forecaster(tables, name, model_dir, model_version) for name in (TOTAL, SEGMENTED)
     )
-    judged = evenly_dealt(judged_requests(tables, tables.facts(), segmented.segments))
+    judged = judged_requests(tables, tables.facts(), segmented.segments, deal=True)
     answered = judged.withColumn("predictions", answers_of([total, segmented]))
     return store_answers(answered, output_folder(spark, output_dir))
 
 
 def judged_requests(
-    tables: Tables, facts: DataFrame, segments: SegmentMap, *more: str
+    tables: Tables, facts: DataFrame, segments: SegmentMap, *more: str, deal: bool = False
 ) -> DataFrame:
     """Each request once, judged, with `more` of its columns. Only asked markets are rolled up."""
     requests = checkpointed(with_defaults(tables.read("forecast_requests"), *more).distinct())
     series = pack_series(narrowed(facts, requests, MARKET), segments=segments)
-    return judge_requests(requests, series)
+    return judge_requests(requests, series, deal)
 
 
 def store_answers(answered: DataFrame, folder: str, *more: str) -> DataFrame:
