@@ -17,6 +17,7 @@ from tillcast.plans.reports import daily_report_outbox
 from tillcast.sources.csv_exports import HEADERS, judge_table_exports
 from tillcast.streaming.rollups import stream_csv_ingest
 
+BYTE_ORDER_MARK = chr(0xFEFF)
 ALL = ["MARKET_ID", *HEADERS]
 ROWS = [
     dict(zip(["", *ALL], [n, 7, day(n - 31), n % 9 or None, Decimal(n) * 50_000, n % 3 == 0]))
@@ -40,9 +41,9 @@ def in_many_layouts(folder: Path, names: list[str]) -> str:
     rng = random.Random(5)
     styles = [
         ([], "", {"lineterminator": "\n"}),
-        ([], "﻿", {"quoting": csv.QUOTE_ALL}),
+        ([], BYTE_ORDER_MARK, {"quoting": csv.QUOTE_ALL}),
         (["NOTE"], "", {"lineterminator": "\n"}),
-        (["NOTE"], "﻿", {"quoting": csv.QUOTE_ALL, "lineterminator": "\n"}),
+        (["NOTE"], BYTE_ORDER_MARK, {"quoting": csv.QUOTE_ALL, "lineterminator": "\n"}),
         (["two\nlines"], "", {}),
         (["", ""], "\n", {"lineterminator": "\n"}),
     ]
@@ -101,6 +102,7 @@ def test_unreadable_records_are_quarantined_with_their_reason(spark, tmp_path, o
         "2,1.00,2023-09-01,3": "field_count",
         "3,1.00,2023-09-01,3,1,x,surplus": "field_count",
         ",1.00,2023-09-01,3,1,x": "row_seq",
+        "#4,1.00,2023-09-01,3,1,x": "row_seq",
         '5,"1,5",2023-09-01,3,1,"two\nlines"': "revenue",
         "6,1.00,2023-02-30,3,1,": "report_date",
         "7,1.00,2023-09-01,3,maybe,x": "flag",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import evaluated_once
 from tillcast.sources import files
-from tillcast.sources.headed_csv import Layout, read_records, record_text, survey
+from tillcast.sources.headed_csv import Layout, find_layouts, read_records, record_text
 from tillcast.sources.tables import FACT_VALUES, Tables, small_table
 from tillcast.sources.workspace import checkpointed
 
@@ -100,7 +100,7 @@ def judge_export_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     count and not its lines.
     """
     named, plain = [], []
-    for layout in survey(spark, paths, HEADERS):
+    for layout in find_layouts(spark, paths, HEADERS):
         is_usual = [name.strip() for name in layout.names[1:]] == HEADERS and not layout.has_quotes
         if is_usual or not layout.names:
             plain += map(files.literal, layout.paths)
@@ -136,7 +136,7 @@ def judge_table_exports(spark: SparkSession, folder: str, market: int | None = N
     `source_file`, that file's `header` and `load_date`, and its other columns as `extras`.
     """
     empty = small_table(spark, [], RECORD_SCHEMA)
-    if not (layouts := survey(spark, [folder], [MARKET_FIELD.header, *HEADERS])):
+    if not (layouts := find_layouts(spark, [folder], [MARKET_FIELD.header, *HEADERS])):
         return empty
     path = F.col("_metadata.file_path")
     load_date = F.regexp_extract(path, DATE_IN_PATH, 1).try_cast("date")

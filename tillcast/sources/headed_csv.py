@@ -52,7 +52,7 @@ class Layout(NamedTuple):
         return self.names.index(name, 1)
 
 
-def survey(spark: SparkSession, paths: Sequence[str], known: Sequence[str]) -> list[Layout]:
+def find_layouts(spark: SparkSession, paths: Sequence[str], known: Sequence[str]) -> list[Layout]:
     """The layouts of the CSV files in or below these paths. Only names and headers are collected.
 
     A file's first line that is not blank is its header if it holds one of the `known` names.
