@@ -1,6 +1,7 @@
 """The drift watch: what a review knows, when it retrains, and what survives a restart."""
 
 import random
+from datetime import date
 from pathlib import Path
 from statistics import fmean, median
 
@@ -111,7 +112,7 @@ def test_a_review_knows_only_what_was_loaded_before_it(spark, folder_with, outpu
 
 
 def test_a_market_that_reports_every_third_day_is_scored(spark, folder_with):
-    facts = [fact(1, 3 * at, 80) for at in range(-80, 0)]
+    facts = [fact(1, 3 * at, 80) for at in range(-80, 0)] + [fact(2, 0, 1, report_date=date.max)]
     folder = folder_with(offer_revenue=facts, tree_nodes=tree_rows(100.0))
     reviews = sorted(retrain_on_drift(spark, folder, feed="offer_revenue").collect())
     assert {row.live_error for row in reviews} == {0.25}

@@ -47,7 +47,7 @@ def test_added_trees_beat_the_stored_ones_and_are_stored_with_them(spark, sample
         own = [row for row in found if (row.report_date < day(0)) == validating]
         return [abs(row[name] - float(row.actual)) for row in own]
 
-    tried = dict(sorted(spark.read.parquet(store.load(1).path("validation_errors")).collect()))
+    tried = dict(sorted(store.record("validation_errors").collect()))
     assert list(tried) == list(range(len(tried))) and min(tried, key=tried.get) == found[0][5]
     assert tried[0] == pytest.approx(fmean(errors("stored_prediction", True)))
     assert min(tried.values()) == pytest.approx(fmean(errors("prediction", True)))

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.made_up import day, ramp, tree_rows
-from tillcast.plans import reports
+from tillcast.plans.reports import company_daily_report, daily_report_outbox
 from tillcast.sources.publications import DailyEditions
 
 # A made-up mailing sheet.
-RECIPIENTS = [{"recipient_id": 1, "market_id": None, "email": "a@test.example"}]
+RECIPIENTS = [
+    {"recipient_id": 1, "market_id": None, "email": "a@test.example"},
+    {"recipient_id": 2, "market_id": 1, "email": "b@test.example"},
+]
 
 
 def forecasts_in(edition: dict) -> tuple[list[str], set[float]]:
@@ -17,18 +20,26 @@ def forecasts_in(edition: dict) -> tuple[list[str], set[float]]:
     return said, {row.amount for row in edition["charts"].where("kind = 'forecast'").collect()}
 
 
-@pytest.mark.parametrize("lost", ["outbox", "charts"])
+@pytest.mark.parametrize(
+    "job, name, lost",
+    [
+        (daily_report_outbox, "daily_messages", "charts"),
+        (company_daily_report, "company_report", "outbox"),
+    ],
+)
 def test_a_stop_between_writes_never_shows_new_messages_with_old_charts(
-    spark, folder_with, output, monkeypatch, lost
+    spark, folder_with, output, monkeypatch, job, name, lost
 ):
     facts = ramp(1, [True] * 32)
-    old, new = (
-        folder_with(offer_revenue=facts, recipients=RECIPIENTS, tree_nodes=tree_rows(amount))
-        for amount in (1e6, 2e6)
-    )
-    published, write = DailyEditions(spark, f"{output}/company_report"), DataFrameWriter.parquet
+    lines = [
+        {"line_id": n, "market_id": 1, "file_name": "m1_a.csv", "line_text": f"0,{day(n)},3,5,1"}
+        for n in range(-31, 32)
+    ]
+    tables = {"offer_revenue": facts, "revenue_csv_lines": lines, "recipients": RECIPIENTS}
+    old, new = (folder_with(**tables, tree_nodes=tree_rows(amount)) for amount in (1e6, 2e6))
+    published, write = DailyEditions(spark, f"{output}/{name}"), DataFrameWriter.parquet
     assert published.read() == {}
-    reports.company_daily_report(spark, old, output)
+    job(spark, old, output)
 
     def all_but_one(writer, path):
         if path.endswith(lost):
@@ -39,10 +50,10 @@ def test_a_stop_between_writes_never_shows_new_messages_with_old_charts(
         patched.setattr(DataFrameWriter, "parquet", all_but_one)
         for as_of in (day(0), day(1)):
             with pytest.raises(RuntimeError, match="lost"):
-                reports.company_daily_report(spark, new, output, as_of)
+                job(spark, new, output, as_of)
     opened_before = published.read()
     assert published.read([day(1)]) == {}
 
-    reports.company_daily_report(spark, new, output)
+    job(spark, new, output)
     assert forecasts_in(opened_before) == (["1.00"], {1e6})
     assert forecasts_in(published.read()) == (["2.00"], {2e6})

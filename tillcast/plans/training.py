@@ -96,8 +96,8 @@ def update_total_model(
 
     The trees are a version of the model store `model_dir`, read at its lag offset. Or they are the
     input folder's, read at true lags and kept as the first version of `updated_model`. That store
-    gets a new version with the old and the added trees, and the `validation_errors` of every number
-    of trees tried.
+    gets a new version with the old and the added trees, and a record of the `validation_errors` of
+    every number of trees tried.
     """
     if not train_from <= validate_from <= as_of:
         raise ValueError("training must come before validation, and that before as_of")

@@ -94,6 +94,10 @@ class ModelStore:
             raise FileNotFoundError(f"{self.versions.path} holds no such model version")
         return Tables(self.spark, version.path)
 
+    def record(self, name: str, number: int | None = None) -> DataFrame:
+        """One of the `records` that a version was saved with."""
+        return self.spark.read.parquet(self.load(number).path(name))
+
     def release(self, number: int, at: datetime) -> None:
         """Put a version in service from an instant on. Releasing an earlier one is a rollback."""
         self.load(number)

@@ -93,7 +93,9 @@ class DriftMonitor:
         review_date = self.policy.next_review(F.col("report_date"))
         timely = self.days.loads().where(F.col("load_date") < review_date)
         timely = timely.where(F.col("report_date") >= after) if after else timely
-        return sorted(day for (day,) in timely.select(review_date).distinct().collect())
+        # Some sources write the last possible date for an unknown one. No review can follow that.
+        dates = timely.where(review_date <= date.max).select(review_date).distinct()
+        return sorted(day for (day,) in dates.collect())
 
     def reviews(self, earlier: Sequence[Review]) -> Iterator[Review]:
         """The reviews that follow the earlier ones. A period without any revenue has none.
