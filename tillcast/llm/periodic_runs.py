@@ -92,7 +92,9 @@ def find_openings(symbols: np.ndarray, min_words: int) -> dict[int, list[int]]:
         recurs = np.bincount(contexts)[contexts] > 1
         words, contexts = words[recurs], contexts[recurs]
         if 4 * width > min_words:
-            for word, lag in _occurrences(words, contexts, min_lag, 2 * width):
+            cells = _occurrences(words, contexts, min_lag, 2 * width)
+            cells = cells[:, ~_fanned_in_vain(*cells, symbols, words, contexts, width)]
+            for word, lag in cells.T.tolist():
                 openings.setdefault(word, []).append(lag)
             min_lag = 2 * width
         halves = np.flatnonzero(words[width:] - words[:-width] == width)
@@ -101,10 +103,8 @@ def find_openings(symbols: np.ndarray, min_words: int) -> dict[int, list[int]]:
     return openings
 
 
-def _occurrences(
-    words: np.ndarray, contexts: np.ndarray, min_lag: int, end_lag: int
-) -> Iterator[tuple[int, int]]:
-    """Each word and lag in the range at which its context starts to match an earlier one.
+def _occurrences(words: np.ndarray, contexts: np.ndarray, min_lag: int, end_lag: int) -> np.ndarray:
+    """The words, over the lags in the range, at which a context starts to match an earlier one.
 
     A context that also occurred within half the least lag lies deep inside a run of shorter period.
     A new run cannot consist of such contexts alone, so they open nothing. One phrase repeated a
@@ -117,7 +117,27 @@ def _occurrences(
     later = np.repeat(later, end - first)
     cells = np.sort((later - keys[ranges(first, end - first)]) << 32 | later & 0xFFFFFFFF)
     cells = cells[np.diff(cells, prepend=0) != 1]
-    return zip((cells & 0xFFFFFFFF).tolist(), (cells >> 32).tolist())
+    return np.stack([cells & 0xFFFFFFFF, cells >> 32])
+
+
+def _fanned_in_vain(
+    word: np.ndarray,
+    lag: np.ndarray,
+    symbols: np.ndarray,
+    words: np.ndarray,
+    contexts: np.ndarray,
+    width: int,
+) -> np.ndarray:
+    """Among many diagonals that open at one word, those that are sure to end too soon.
+
+    A loop that resumes after a break matches every period before the break. Nearly all of those
+    diagonals run into the break, and following them there would take quadratic time.
+    """
+    context_at = -1 - np.arange(len(symbols) + width)
+    context_at[words], before = contexts, word - width
+    is_fresh = (before < lag) | (symbols[before] != symbols[before - lag])
+    falls_short = (lag > width) & (context_at[before + lag] != context_at[before])
+    return (np.bincount(word)[word] > 2) & is_fresh & falls_short
 
 
 def _matched_before(symbols: Sequence[int], word: int, lag: int) -> int:
