@@ -1,5 +1,6 @@
 """From document labels alone, the model learns to point at sentences. The insults are made up."""
 
+import pickle
 import random
 import re
 
@@ -78,8 +79,10 @@ def test_scores_equal_a_plain_scorer_wherever_the_words_stand(spark):
 def test_the_fit_keeps_every_candidate_of_a_sample_bounded_in_bytes(spark, monkeypatch):
     seen = []
 
-    def fit(bags, n_terms, *_):
-        seen.append((len(bags.is_toxic), n_terms))
+    def fit(gradient, n_terms, *_):
+        # A term of every document has the slope of one such document, times their number.
+        alone = noisy_or.loss_gradient(noisy_or.Bags(*np.array([[0], [0], [0], [1]])), np.zeros(1))
+        seen.append((gradient(np.zeros(n_terms)).min() / alone[0], n_terms))
         return np.zeros(n_terms)
 
     monkeypatch.setattr(noisy_or, "fit", fit)
@@ -90,6 +93,35 @@ def test_the_fit_keeps_every_candidate_of_a_sample_bounded_in_bytes(spark, monke
     assert n_documents == 3 and n_terms > 50_000
 
 
+def test_long_texts_send_back_only_gradients_and_shards_change_no_weight(spark, monkeypatch):
+    rng, fetched = random.Random(19), []
+    texts = [f"{n} " + ". ".join(insult(rng, "zworple") for _ in range(20)) for n in range(4)]
+    texts = [f"{text}. " * 1_000 for text in texts] + [prose(rng, 500) for _ in range(8)]
+    docs, labels = documents(spark, texts), table(spark, LABELS, enumerate([1] * 4 + [0] * 8))
+
+    def measured(fetch):
+        def recorded(rows):
+            result = fetch(rows)
+            fetched.append(len(pickle.dumps(result)))
+            return result
+
+        return recorded
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(docs), name, measured(getattr(type(docs), name)))
+    whole, sharded = (fit_toxicity(docs, labels, steps=3, shard_bytes=n) for n in (10**9, 10**6))
+    # The insult alone has 480,000 occurrences of its terms.
+    assert max(fetched) < 20_000
+    assert "zworple" in whole.terms.to_pylist() and whole.terms == sharded.terms
+    assert whole.weights.tolist() == sharded.weights.tolist()
+
+
+def test_the_descent_finds_the_least_penalised_loss_without_going_below_zero():
+    steepness, best = np.array([0.5, 1e4, 3.0, 1.0]), np.array([9.0, 0.2, -4.0, 0.7])
+    found = noisy_or.fit(lambda weights: steepness * (weights - best), 4, penalty=1.0, steps=60)
+    assert found == pytest.approx(np.maximum(best - 1 / steepness, 0), abs=1e-3)
+
+
 def test_the_gradient_matches_finite_differences():
     bags = noisy_or.Bags(*map(np.array, ([0, 1, 1, 0], [0, 0, 1, 2], [0, 0, 1], [1, 0, 1])))
 

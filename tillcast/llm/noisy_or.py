@@ -1,5 +1,6 @@
 """Fitting sentence scores to document labels: logistic sentences under a noisy-or."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -11,8 +12,11 @@ LEAK = 1e-3
 EVEN_ODDS = 6.0
 
 START_WEIGHT = 0.5
-STEP_SIZE = 0.25
-MOMENTUM, VARIANCE_DECAY = 0.9, 0.99
+FIRST_STEP, MAX_STEP = 0.1, 1.0
+SPEED_UP, SLOW_DOWN = 1.2, 0.5
+
+# Slopes are rounded to multiples of this, so that they add up to the same in any order.
+SLOPE_UNIT = 2.0**-24
 
 
 class Bags(NamedTuple):
@@ -41,19 +45,27 @@ def probability(hazards: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazards)
 
 
-def fit(bags: Bags, n_terms: int, penalty: float, steps: int) -> np.ndarray:
-    """The term weights of least log loss plus `penalty` times their sum.
+def fit(
+    gradient: Callable[[np.ndarray], np.ndarray], n_terms: int, penalty: float, steps: int
+) -> np.ndarray:
+    """The term weights of least loss plus `penalty` times their sum, given the loss's `gradient`.
 
     Weights are never negative, so that harmless words cannot dilute an insult. The penalty hands
-    the blame for a document to terms that also explain others. The descent is projected Adam.
+    the blame for a document to terms that also explain others. Every gradient costs a pass over the
+    bags, so the descent is resilient propagation (Igel and Hüsken, 2000), which needs few: each
+    weight has its own step, which grows until its slope changes sign.
     """
-    weights, mean, variance = np.full(n_terms, START_WEIGHT), np.zeros(n_terms), np.zeros(n_terms)
-    for step in range(1, steps + 1):
-        gradient = loss_gradient(bags, weights) + penalty
-        mean += (1 - MOMENTUM) * (gradient - mean)
-        variance += (1 - VARIANCE_DECAY) * (gradient**2 - variance)
-        spread = np.sqrt(variance / (1 - VARIANCE_DECAY**step)) + 1e-8
-        weights = np.maximum(weights - STEP_SIZE * mean / (1 - MOMENTUM**step) / spread, 0.0)
+    weights, step = np.full(n_terms, START_WEIGHT), np.full(n_terms, FIRST_STEP)
+    heading = np.zeros(n_terms)
+    for _ in range(steps):
+        uphill = np.sign(gradient(weights) + penalty)
+        uphill[(weights == 0) & (uphill > 0)] = 0
+        if not uphill.any():
+            break
+        holds, turns = uphill * heading > 0, uphill * heading < 0
+        step = np.minimum(step * np.select([holds, turns], [SPEED_UP, SLOW_DOWN], 1), MAX_STEP)
+        heading = np.where(turns, 0, uphill)
+        weights = np.maximum(weights - step * heading, 0.0)
     return weights
 
 
@@ -63,4 +75,5 @@ def loss_gradient(bags: Bags, weights: np.ndarray) -> np.ndarray:
     totals = LEAK + np.bincount(bags.documents, hazard(evidence), len(bags.is_toxic))
     by_hazard = 1 - bags.is_toxic / probability(totals)
     by_evidence = by_hazard[bags.documents] / (1 + np.exp(EVEN_ODDS - evidence))
+    by_evidence = np.round(by_evidence / SLOPE_UNIT) * SLOPE_UNIT
     return np.bincount(bags.terms, by_evidence[bags.sentences], len(weights))

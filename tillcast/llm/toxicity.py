@@ -33,6 +33,9 @@ STEM_CHARS = (3, 4, 5, 6, 7)
 
 SENTENCE_ENDS = list(b".!?\n")
 
+# A task of the fit takes the bags of about this much text.
+SHARD_BYTES = 64 << 20
+
 SENTENCE = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])
 SCORES = pa.struct(
     [("score", pa.float64()), ("n_sentences", pa.int64()), ("offending", pa.list_(SENTENCE))]
@@ -55,7 +58,8 @@ def fit_toxicity(
     max_bytes: int = 256 << 20,
     min_lift: float = 4.0,
     penalty: float = 1.0,
-    steps: int = 400,
+    steps: int = 40,
+    shard_bytes: int = SHARD_BYTES,
 ) -> ToxicityModel:
     """Learn to score sentences from `labels`, which mark some documents by `doc_id` as `toxic`.
 
@@ -63,8 +67,11 @@ def fit_toxicity(
     noisy-or and fitted to the labels together. The sample is the labelled documents of lowest hash,
     read whole, as far as `max_documents` and `max_bytes` of text allow. Spark counts their terms.
     Every term that two toxic documents have, and that is at least `min_lift` times as common in
-    those as in others, is a candidate; the penalty prunes them. Only the places of those terms are
-    collected for the fit, so `max_bytes` bounds them too.
+    those as in others, is a candidate; the penalty prunes them.
+
+    The places of those terms stay in a table, in shards that stand for `shard_bytes` of text. Each
+    of the `steps` sends out the weights and collects one gradient per task, so the session's own
+    process never holds more than a few numbers per term. The shards do not change the model.
 
     Null labels and ids are ignored. Equal texts count once, and conflicting labels as toxic.
     Without a toxic example, as with empty tables, the model has no terms. Nothing but the text
@@ -79,8 +86,9 @@ def fit_toxicity(
         sample = store(sample.groupBy("text").agg(F.bool_or("is_toxic").alias("is_toxic")))
         sample = _within(sample, max_bytes)
         terms = _candidate_terms(sample, min_lift)
-        bags = _collect_bags(sample, terms)
-    weights = noisy_or.fit(bags, len(terms), penalty, steps)
+        n_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        bags = store(_bags(sample, terms).repartition(1 + n_bytes // shard_bytes))
+        weights = noisy_or.fit(partial(_gradient, bags), len(terms), penalty, steps)
     return ToxicityModel(terms.filter(weights > 0), weights[weights > 0])
 
 
@@ -170,7 +178,9 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": kind.dictionary, "toxic": toxic, "clean": clean})
 
 
-def _collect_bags(sample: DataFrame, terms: pa.Array) -> noisy_or.Bags:
+def _bags(sample: DataFrame, terms: pa.Array) -> DataFrame:
+    """The labels and term `occurrences` of the texts that have any. No weight affects the rest."""
+
     def bags(texts: pa.Array) -> pa.Array:
         sentences = Sentences(texts)
         sentence, term = sentences.occurrences(terms)
@@ -179,9 +189,23 @@ def _collect_bags(sample: DataFrame, terms: pa.Array) -> noisy_or.Bags:
         occurrences = lists(structs(sentence=in_text, term=term), first)
         return structs(n_sentences=np.diff(sentences.first), occurrences=occurrences)
 
-    rows = with_fields(sample.withColumn("order", F.xxhash64("text")), per_text(lambda: bags, BAG))
-    rows = rows.drop("text").toArrow().sort_by("order")
-    n_sentences, occurrences = rows["n_sentences"].to_numpy(), rows["occurrences"].combine_chunks()
+    rows = with_fields(sample, per_text(lambda: bags, BAG))
+    return rows.where("size(occurrences) > 0").drop("text")
+
+
+def _gradient(bags: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The slope of all bags' log loss along each weight, summed first within each task."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slopes = (noisy_or.loss_gradient(_unpacked(batch), weights) for batch in batches)
+        yield pa.record_batch({"slopes": [sum(slopes, np.zeros(len(weights))).tobytes()]})
+
+    by_task = bags.mapInArrow(of_task, "slopes binary").collect()
+    return sum((np.frombuffer(row.slopes) for row in by_task), np.zeros(len(weights)))
+
+
+def _unpacked(rows: pa.RecordBatch) -> noisy_or.Bags:
+    n_sentences, occurrences = rows["n_sentences"].to_numpy(), rows["occurrences"]
     in_text, term = (field.to_numpy() for field in occurrences.flatten().flatten())
     document = pc.list_parent_indices(occurrences).to_numpy()
     starts = run_starts(offsets(n_sentences)[document] + in_text)
@@ -189,7 +213,7 @@ def _collect_bags(sample: DataFrame, terms: pa.Array) -> noisy_or.Bags:
         terms=term,
         sentences=owners(np.append(starts, len(term))),
         documents=document[starts],
-        is_toxic=rows["is_toxic"].to_numpy(),
+        is_toxic=rows["is_toxic"].to_numpy(zero_copy_only=False),
     )
 
 
