@@ -1,8 +1,8 @@
 """Stored days: the facts rolled up once, and read back by month or as known on a past date."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from tillcast.operators.tails import counts_from, roll_tails
 from tillcast.rules import CONTEXT_DAYS, MARKET
 from tillcast.sources import files
 from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.monthly_log import MAX_PIECES, MonthlyLog, replace_partitions
 from tillcast.sources.tables import small_table
 from tillcast.sources.workspace import checkpointed
 
@@ -42,12 +43,13 @@ class DayStore:
     are. `spans` has each market's first and last month, and its commit makes the batch visible.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_pieces: int = MAX_PIECES):
         self.spark, self.path = spark, path
+        self.log = MonthlyLog(spark, f"{path}/loads", LOAD_SCHEMA, MARKET, max_pieces)
         self.spans = KeyedTable(spark, f"{path}/spans", SPAN_SCHEMA, MARKET)
 
     def append(self, facts: DataFrame, batch: int) -> None:
-        """Add facts that are in no other batch. Adding a batch again replaces it."""
+        """Add facts that are in no other batch. Adding the last batch again replaces it."""
         keys = [*MARKET, utc_date("loaded_at").alias("load_date"), "report_date"]
         loads = facts.groupBy(*keys).agg(
             money_sum().alias("revenue"),
@@ -55,11 +57,7 @@ class DayStore:
             F.min(flag_order()).alias("row_seq"),
         )
         month = 12 * F.year("report_date") + F.month("report_date") - 1
-        loads = loads.withColumns({"month": month, "batch": F.lit(batch)})
-        in_order = loads.hint("rebalance", "month").sortWithinPartitions("month", "batch", *MARKET)
-        _replace_partitions(in_order, f"{self.path}/loads", "month", "batch")
-
-        months = self._read(batch).where(F.col("batch") == batch)
+        months = self.log.append(loads.withColumn("month", month), batch)
         months = months.selectExpr("market_id", "month AS first_month", "month AS last_month")
         before = self.spans.read(batch)
         spans = before.union(months).groupBy(*MARKET).agg(F.min("first_month"), F.max("last_month"))
@@ -70,8 +68,8 @@ class DayStore:
         return self.spans.versions.next_number() - 1
 
     def loads(self) -> DataFrame:
-        """All loads. A filter on `month` or `batch` leaves the other folders unread."""
-        return self._read(self.last_batch())
+        """All loads. A filter on `month` leaves the other folders unread."""
+        return self.log.read(self.last_batch())
 
     def series_around(self, as_of: date, n_before: int, n_from: int) -> DataFrame:
         """Per market, `days` that include its last `n_before` before a date and `n_from` from it.
@@ -80,10 +78,10 @@ class DayStore:
         forwards and then backwards, but only for the markets that are still short of days and have
         some further out. One that lacks the days ahead has no plan, so its past is not followed.
         """
-        loads = self.loads()
+        loads = partial(self.log.read, self.last_batch())
         first, last = (month_of(as_of + timedelta(n)) for n in (-n_before, n_from - 1))
         series = self.spans.read().withColumn("days", F.array())
-        series = _extended(series, loads.where(F.col("month").between(first, last)), as_of)
+        series = _extended(series, loads(range(first, last + 1)), as_of)
 
         lacks_plan = F.col("n_from") < n_from
         lacks_past = ~lacks_plan & (F.col("n_before") < n_before)
@@ -91,12 +89,6 @@ class DayStore:
         series = _widened(series, loads, as_of, lacks_past, F.col("first_month"), first, -1)
         return series.select("market_id", "days")
 
-    def _read(self, last_batch: int) -> DataFrame:
-        if last_batch < 0:
-            return small_table(self.spark, [], LOAD_SCHEMA)
-        loads = self.spark.read.schema(LOAD_SCHEMA).parquet(f"{self.path}/loads")
-        return loads.where(F.col("batch") <= last_batch)
-
 
 class TailStore:
     """Each market's latest `depth` days, in a version for every date that has been asked about.
@@ -129,7 +121,7 @@ class TailStore:
             earlier = self._read([base], stored[base])
             loads = loads.where(counts_from(base) | (F.col("batch") > stored[base]))
         tails = roll_tails(earlier, loads, dates, self.depth).withColumn("batch", F.lit(batch))
-        _replace_partitions(tails, self.path, "known_on", "batch")
+        replace_partitions(tails, self.path, "known_on", "batch")
         for day in dates:
             files.mark(self.spark, f"{self.path}/_versions/{day}_{batch:012d}")
 
@@ -157,7 +149,7 @@ def _extended(series: DataFrame, loads: DataFrame, as_of: date) -> DataFrame:
 
 def _widened(
     series: DataFrame,
-    loads: DataFrame,
+    loads: Callable[[range], DataFrame],
     as_of: date,
     is_short: Column,
     furthest: Column,
@@ -173,13 +165,8 @@ def _widened(
         if lowest is None:
             return reduce(DataFrame.union, settled, series)
         settled.append(series.where(~needs_more))
-        months = sorted([edge + sign * (reach + 1), edge + sign * (2 * reach + 1)])
+        first, last = sorted([edge + sign * (reach + 1), edge + sign * (2 * reach + 1)])
         # Files are sorted by market, so the range of the markets also skips row groups.
-        wanted = F.col("month").between(*months) & F.col("market_id").between(lowest, highest)
-        series = _extended(short, narrowed(loads.where(wanted), short, MARKET), as_of)
+        wanted = loads(range(first, last + 1)).where(F.col("market_id").between(lowest, highest))
+        series = _extended(short, narrowed(wanted, short, MARKET), as_of)
         reach = 2 * reach + 1
-
-
-def _replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
