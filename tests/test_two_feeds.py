@@ -62,6 +62,17 @@ def test_a_correction_holds_when_its_fact_arrives_later(spark, folder_with, outp
     )
 
 
+def test_corrections_find_their_rows_between_two_late_facts(spark, folder_with, output):
+    lowest, *stored, highest = (fact(1, 0, 1) for _ in range(42))
+    folder = folder_with(offer_revenue=stored)
+    merge_revenue_corrections(spark, folder, output)
+    # The two facts span every stored row, but fall into at most two of their buckets.
+    add_file(folder, "offer_revenue", [lowest, highest])
+    add_file(folder, "revenue_corrections", [correction(*row, 1) for row in enumerate(stored)])
+    origins = merge_revenue_corrections(spark, folder, output).groupBy("origin").count()
+    assert dict(origins.collect()) == {"kept": 2, "replaced": 40}
+
+
 def test_a_merge_takes_only_new_and_rewritten_files(spark, folder_with, output, monkeypatch):
     first, second, third = (fact(1, 0, revenue) for revenue in (1, 2, 4))
     folder, taken, read_files = folder_with(offer_revenue=[first]), [], Tables.read_files

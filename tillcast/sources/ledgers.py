@@ -41,14 +41,16 @@ class FactLedger(KeyedTable):
     ) -> DataFrame:
         """What commit `number`, by default the next, has to store for these arrivals.
 
-        New facts touch every bucket, but mostly number above all stored rows. Looking them up by
-        their range lets Parquet skip the older files. Corrections read their own buckets.
+        New facts may touch every bucket, but mostly number above all stored rows. Looking them up
+        by their range lets Parquet skip the older files. Corrections read their own buckets, both
+        within that range and outside it.
         """
         lowest, highest = facts.agg(F.min("row_seq"), F.max("row_seq")).first()
         in_range = F.lit(False) if lowest is None else F.col("row_seq").between(lowest, highest)
-        of_facts = self.read(number, near=facts).where(in_range)
-        others = self.read(number, near=corrections).where(~in_range)
-        return ledger_changes(of_facts.union(others), facts, corrections)
+        named = facts.select("row_seq").union(corrections.select("row_seq")).where(in_range)
+        within = self.read(number, near=named).where(in_range)
+        outside = self.read(number, near=corrections).where(~in_range)
+        return ledger_changes(within.union(outside), facts, corrections)
 
 
 class CorrectedDays:
