@@ -121,6 +121,19 @@ class TreeForecaster(Forecaster):
 
         return tree_forecast(*revenue_and_flags(context), plan)
 
+    def forecast_each(
+        self, series: DataFrame, versions: Sequence[str], as_of: date, horizon: int = REPORT_HORIZON
+    ) -> DataFrame:
+        """Replace columns that each hold a version of a series' days by their predictions.
+
+        Every version follows its own plan, and is null if it is rejected. No row is shuffled.
+        """
+        for name in versions:
+            runs = with_plan(cut_at(series.withColumn("days", F.col(name)), as_of), horizon)
+            runs = self.forecast(self.judge(runs)).withColumn(name, F.col("predictions"))
+            series = runs.select(*series.columns)
+        return series
+
 
 class SegmentedForecaster(Forecaster):
     """Forecasts each segment with its own network and feedback, and adds the segments up."""

@@ -64,6 +64,12 @@ def ledger_changes(entries: DataFrame, facts: DataFrame, corrections: DataFrame)
     )
 
 
+def changed_markets(changes: DataFrame) -> DataFrame:
+    """The markets whose original or current rows differ after `ledger_changes`."""
+    named = "array(before.market_id, after.market_id, IF(is_new_fact, original.market_id, NULL))"
+    return changes.selectExpr(f"explode({named}) AS market_id").dropna().distinct()
+
+
 def revenue_moves(changes: DataFrame) -> DataFrame:
     """Per day that `ledger_changes` affect, how its original and its corrected revenue move."""
 

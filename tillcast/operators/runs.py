@@ -107,6 +107,13 @@ def by_step(
     return steps.withColumns({"step": step, "forecast_date": forecast_date(step)})
 
 
+def steps_side_by_side(runs: DataFrame, forecasts: Sequence[str]) -> DataFrame:
+    """One row per run and step that any of some forecasts has, with each one's value or null."""
+    longest = F.greatest(F.lit(0), *[F.array_size(name) for name in forecasts])
+    steps = by_step(runs, F.array_repeat(F.lit(True), longest), "is_step").drop("is_step")
+    return steps.withColumns({name: at_step(name) for name in forecasts})
+
+
 def at_step(values: Column | str) -> Column:
     """The element of an array that belongs to the row's `step`, null if there is none."""
     return F.get(values, F.expr("step - 1"))

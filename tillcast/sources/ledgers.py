@@ -1,10 +1,11 @@
-"""The stored ledger of facts and corrections, and the corrected days that follow its changes."""
+"""The stored ledger of facts and corrections, and the daily tables that follow its changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.aggregates import MONEY, first_flag, money_sum
+from tillcast.functions.aggregates import MONEY, first_flag, flag_order, money_sum
 from tillcast.operators.ledger import ledger_changes
+from tillcast.operators.rollup import roll_up_days
 from tillcast.operators.skew import narrowed
 from tillcast.rules import MARKET
 from tillcast.sources.keyed_table import Division, KeyedTable
@@ -25,6 +26,9 @@ UNDATED = -(2**31)
 DAY_KEY = ["market_id", "day_no"]
 ROW_SCHEMA = "day_no int, row_seq bigint, market_id bigint, revenue decimal(18,2), flag boolean"
 DAY_SCHEMA = f"market_id bigint, day_no int, revenue {MONEY}, flag boolean, n_rows bigint"
+ORIGINAL_DAY_SCHEMA = (
+    f"market_id bigint, report_date date, revenue {MONEY}, flag boolean, row_seq bigint"
+)
 
 SIDES = ("before", "after")
 
@@ -92,6 +96,32 @@ class CorrectedDays:
         return days.withColumn("report_date", report_date).drop("day_no")
 
 
+class OriginalDays:
+    """Each market's days over the facts as they first came, kept up from the changes of a ledger.
+
+    Originals never leave. So a day names the row that gave it its flag, and is rolled up with its
+    new facts as if it were that row.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, n_bytes: int):
+        by_market, key = Division(*MARKET, n_bytes // ROWS_PER_DAY), [*MARKET, "report_date"]
+        self.days = KeyedTable(spark, path, ORIGINAL_DAY_SCHEMA, key, division=by_market)
+
+    def apply(self, changes: DataFrame, number: int) -> None:
+        """Commit, under a number, the days that the new facts among the changes fall on."""
+        facts = changes.where("is_new_fact").select("row_seq", "original.*")
+        facts = facts.select(*self.days.schema.names)
+        stored = narrowed(self.days.read(number, near=facts), facts, self.days.keys)
+        self.days.commit(roll_up_days(stored.union(facts), row_seq=F.min(flag_order())), number)
+
+    def read(self, markets: DataFrame | None = None) -> DataFrame:
+        """The days of some markets, or of all."""
+        days = self.days.read(near=markets)
+        if markets is None:
+            return days
+        return narrowed(days, markets, MARKET).join(markets, "market_id", "left_semi")
+
+
 def _day_no(report_date: str) -> str:
     return f"coalesce(unix_date({report_date}), {UNDATED}) AS day_no"
 

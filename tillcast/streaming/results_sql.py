@@ -2,7 +2,7 @@
 
 from tillcast.plans.forecasts_sql import FORECAST_TOTAL
 from tillcast.plans.ingestion_sql import JUDGED_LINES
-from tillcast.plans.maintenance_sql import MERGE_REVENUE_CORRECTIONS
+from tillcast.plans.maintenance_sql import MERGE_REVENUE_CORRECTIONS, REFORECAST_AFTER_CORRECTIONS
 from tillcast.plans.reports_sql import figures
 from tillcast.plans.requests_sql import SERVE_FORECAST_REQUESTS, VALIDATE_REQUESTS
 from tillcast.plans.shared_sql import (
@@ -117,3 +117,5 @@ FROM {tree_outputs("(FROM known WHERE report_date >= review_date - 14)")}
 JOIN (SELECT review_date, count(*) FILTER (report_date < review_date - 14) AS older
       FROM known GROUP BY review_date) USING (review_date)
 GROUP BY review_date HAVING bool_or(actual != 0)"""
+
+STREAM_REFORECASTS = REFORECAST_AFTER_CORRECTIONS
