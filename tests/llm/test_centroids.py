@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import table, with_clashes
-from tillcast.llm.centroids import cluster_embeddings, integer_vectors
+from tillcast.llm.centroids import assign_to_clusters, cluster_embeddings, integer_vectors
 from tillcast.llm.jobs import embedding_clusters
 from tillcast.llm.tables import SCHEMAS, read_table, scratch_tables
 from tillcast.llm.va_file import VaFile
@@ -98,6 +98,21 @@ def test_broken_vectors_clashing_names_and_empty_tables(spark):
         cluster_embeddings(rows, n_clusters=10**6)
 
 
+def test_later_vectors_join_the_nearest_stored_centroid_however_far_they_lie(spark):
+    places = np.array([[0, 0], [512, 0], [512, 0], [-90_000, 7]])
+    stored = table(spark, "cluster int, centroid array<bigint>", enumerate(places.tolist()))
+    vectors = [*blobs(60, 2, 2.0), [1.0, 0.0], [1.0, 0.0], [-200.0, 5_000.0]]
+    later = with_clashes(embeddings(spark, [*vectors, None, [1.0]]), "cluster centroid distance")
+    exact = distances(np.floor(256 * np.array(vectors)).astype(np.int64), places)
+    expected = list(zip(range(len(vectors)), exact.argmin(axis=1), exact.min(axis=1)))
+    assert sorted(map(tuple, assign_to_clusters(later, stored, 2).collect())) == expected
+
+    assert assign_to_clusters(embeddings(spark, []), stored, 2).collect() == []
+    for faulty in (stored.where("cluster != 1"), stored.limit(0), stored.union(stored)):
+        with pytest.raises(ValueError, match="numbered from 0"):
+            assign_to_clusters(later, faulty, 2)
+
+
 def test_the_job_equals_the_plain_result_on_the_sample(spark, sample_dir):
     placed, centroids = lloyd(dict(read_table(spark, sample_dir, "embeddings").collect()), 40)
     inertia = np.bincount([row[1] for row in placed], [row[2] for row in placed]).astype(int)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.tables import scratch_tables
 from tillcast.llm.va_file import CELL_BITS, VaFile
-from tillcast.sources.tables import small_table
+from tillcast.sources.tables import load_settings, small_table
 from tillcast.sources.workspace import checkpointed
 
 N_CLUSTERS = 40
@@ -58,7 +58,7 @@ def cluster_embeddings(
     """
     if min(n_clusters, dimensions) < 1 or iterations < 0:
         raise ValueError("n_clusters and dimensions must be positive, and iterations not negative")
-    if n_clusters * dimensions << cell_bits > MAX_TABLE_INTERVALS:
+    if n_clusters > _max_clusters(dimensions, cell_bits):
         raise ValueError("the lookup table would be too large; take fewer clusters or cell_bits")
     spark, vectors = embeddings.sparkSession, integer_vectors(embeddings, dimensions, scale)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
@@ -69,20 +69,41 @@ def cluster_embeddings(
     with scratch_tables(spark) as store:
         file = VaFile(vectors, store, cell_bits)
         centroids = _iterate(file, np.array([row.vector for row in first], np.int64), iterations)
-        rows = [{"cluster": n, "centroid": own} for n, own in enumerate(centroids.tolist())]
-        placed = _with_nearest(file, file.rows, centroids, "cluster").join(
-            F.broadcast(small_table(spark, rows, CENTROIDS)), "cluster", "left"
-        )
-        squares = "zip_with(vector, centroid, (x, c) -> (x - c) * (x - c))"
-        distance = f"aggregate({squares}, 0L, (total, square) -> total + square) AS distance"
-        assignments = checkpointed(placed.selectExpr("vec_id", "cluster", distance))
+        assignments = _assignments(file, centroids)
 
     totals = assignments.groupBy("cluster").agg(F.count("*"), F.sum("distance")).collect()
     totals = {cluster: {"size": size, "inertia": inertia} for cluster, size, inertia in totals}
-    rows = [row | totals.get(row["cluster"], {"size": 0, "inertia": 0}) for row in rows]
+    unused = {"size": 0, "inertia": 0}
+    rows = [row | totals.get(row["cluster"], unused) for row in _numbered(centroids)]
     return Clustering(assignments, small_table(spark, rows, CENTROIDS))
 
 
+def assign_to_clusters(
+    embeddings: DataFrame,
+    centroids: DataFrame,
+    dimensions: int = DIMENSIONS,
+    scale: int = SCALE,
+    cell_bits: int = CELL_BITS,
+) -> DataFrame:
+    """Place later embeddings among the `centroids` of a clustering, without moving those.
+
+    Gives each `vec_id` its nearest `cluster` and squared `distance`, exactly, even if it lies far
+    from all vectors that were clustered. `dimensions` and `scale` must be those of the clustering.
+    Ties, odd embeddings, repeated rows and other columns fare as in `cluster_embeddings`. An empty
+    table of embeddings gives an empty table, while vectors without any centroid are an error.
+    """
+    spark, vectors = embeddings.sparkSession, integer_vectors(embeddings, dimensions, scale)
+    if vectors.isEmpty():
+        return small_table(spark, [], ASSIGNMENTS)
+    given = centroids.select("cluster", "centroid")
+    given = load_settings(given, "centroids", _max_clusters(dimensions, cell_bits))
+    numbers, places = given.sort_by("cluster").to_pydict().values()
+    if numbers != list(range(len(numbers))) or {len(own or ()) for own in places} != {dimensions}:
+        raise ValueError(f"centroids must be numbered from 0 and have {dimensions} components")
+    with scratch_tables(spark) as store:
+        return _assignments(VaFile(vectors, store, cell_bits), np.array(places, np.int64))
+
+
 def integer_vectors(embeddings: DataFrame, dimensions: int, scale: int) -> DataFrame:
     """The `vec_id` and scaled integer `vector` of each embedding that is whole and finite."""
     # Distances and lookup bounds stay below 12 * dimensions * limit ** 2.
@@ -99,6 +120,23 @@ def integer_vectors(embeddings: DataFrame, dimensions: int, scale: int) -> DataF
     )
 
 
+def _max_clusters(dimensions: int, cell_bits: int) -> int:
+    return MAX_TABLE_INTERVALS // (dimensions << cell_bits)
+
+
+def _numbered(centroids: np.ndarray) -> list[dict]:
+    return [{"cluster": n, "centroid": own} for n, own in enumerate(centroids.tolist())]
+
+
+def _assignments(file: VaFile, centroids: np.ndarray) -> DataFrame:
+    """Each vector's nearest centroid and its distance, in a table that outlives the file."""
+    numbered = F.broadcast(small_table(file.rows.sparkSession, _numbered(centroids), CENTROIDS))
+    placed = _with_nearest(file, file.rows, centroids, "cluster").join(numbered, "cluster", "left")
+    squares = "zip_with(vector, centroid, (x, c) -> (x - c) * (x - c))"
+    distance = f"aggregate({squares}, 0L, (total, square) -> total + square) AS distance"
+    return checkpointed(placed.selectExpr("vec_id", "cluster", distance))
+
+
 def _iterate(file: VaFile, centroids: np.ndarray, iterations: int) -> np.ndarray:
     """The centroids after that many iterations. Each cluster's count follows its component sums."""
     sums, previous = np.zeros((len(centroids), centroids.shape[1] + 1), np.int64), None
