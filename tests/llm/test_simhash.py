@@ -17,6 +17,7 @@ from tillcast.llm.simhash import (
     add_fingerprints,
     bounded_buckets,
     drop_simhash_duplicates,
+    extend_simhash_groups,
     simhash_groups,
     spanning_links,
     tile_pairs,
@@ -117,3 +118,26 @@ def test_the_job_equals_all_pairs_on_the_sample(spark, sample_dir):
     expected = [(n, f"{prints[n]:016x}", root) for n, root in sorted(components(prints).items())]
     assert sorted(map(tuple, simhash_duplicates(spark, sample_dir).collect())) == expected
     assert any(doc_id != root for doc_id, _, root in expected)
+
+
+def test_groups_extended_by_later_documents_equal_all_pairs(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    expected = components({doc.doc_id: fingerprint(doc.text) for doc in docs.collect()})
+    earlier, later = docs.where("doc_id % 3 != 0"), docs.where("doc_id % 3 = 0")
+    found = extend_simhash_groups(simhash_groups(earlier), later)
+    assert sorted(map(tuple, found.drop("fingerprint").collect())) == sorted(expected.items())
+
+
+def test_a_later_document_joins_earlier_groups_and_old_buckets_rest(spark):
+    # The null text has the fingerprint 0, which is three bits from both 0o7 and 0o70.
+    rows = [(4, 0o7, 4), (5, 0o707, 4), (6, 0o70, 6), (8, -1, 8), (9, -2, 8)]
+    rows.append((None, 0x0F0F_0F0F_0F0F_0F0F, None))
+    groups = table(spark, "doc_id bigint, fingerprint bigint, component_id bigint", rows)
+    later = with_clashes(documents(spark, [None, None], [7, 7]), "earlier fingerprint component_id")
+    found = extend_simhash_groups(groups, later).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [None, 4, 4, 4, 4, 4, 8, 8]
+    assert set(map(tuple, extend_simhash_groups(groups, later.limit(0)).collect())) == set(rows)
+
+    with scratch_tables(spark) as store:
+        compared = bounded_buckets(groups, 3, 50, store, F.col("doc_id") == 9).collect()
+    assert {row.doc_id for row in compared} == {8, 9}

@@ -68,19 +68,40 @@ def simhash_groups(
     null id. Other columns are left out. An empty table gives an empty table.
     """
     with scratch_tables(docs.sparkSession) as store:
-        texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-        rows = add_fingerprints(texts, shingle_words).drop("text")
-        rows = store(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        rows = store(_numbered(_fingerprinted(docs, shingle_words)))
         classes = store(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-
         links = spanning_links(classes.select("fingerprint"), radius, pool_size, store)
-        roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
-        rooted = classes.join(roots, "fingerprint", "left")
-        rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-        names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        named = spread_join(rooted, names, "root", "fingerprint")
-        grouped = spread_join(rows, named, "fingerprint", "row_id")
-        return checkpointed(grouped.select("doc_id", "fingerprint", "component_id"))
+        return _grouped(rows, classes, links, store)
+
+
+def extend_simhash_groups(
+    groups: DataFrame,
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+    pool_size: int = POOL_SIZE,
+) -> DataFrame:
+    """The `simhash_groups` of a corpus that has grown by `docs`, from its earlier `groups`.
+
+    The result is that of grouping all the texts afresh, but no earlier text is read, and only
+    buckets with a new fingerprint are compared. A new document can join two earlier groups or give
+    one a lower id, so all rows are returned. `shingle_words` and `radius` must be those of the
+    earlier run. Odd rows fare as in `simhash_groups`, and either table may be empty.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        earlier = groups.selectExpr("doc_id", "fingerprint", "component_id AS earlier")
+        later = _fingerprinted(docs, shingle_words)
+        rows = store(_numbered(earlier.unionByName(later, allowMissingColumns=True)))
+        least = F.min("doc_id").alias("first_id"), F.min("earlier").alias("earlier")
+        classes = store(rows.groupBy("fingerprint").agg(*least))
+
+        # An earlier group without an id cannot be told from others, so it counts as new.
+        is_new = F.isnull("earlier")
+        settled = classes.where(~is_new)
+        hubs = settled.groupBy("earlier").agg(F.min("fingerprint").alias("hub"))
+        known = spread_join(settled, hubs, "earlier", "fingerprint").select("fingerprint", "hub")
+        found = spanning_links(classes.drop("first_id"), radius, pool_size, store, is_new)
+        return _grouped(rows, classes.drop("earlier"), found.union(known), store)
 
 
 def drop_simhash_duplicates(docs: DataFrame, **options: int) -> DataFrame:
@@ -88,23 +109,31 @@ def drop_simhash_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     return without_documents(docs, simhash_groups(docs, **options).where("doc_id != component_id"))
 
 
-def spanning_links(fingerprints: DataFrame, radius: int, pool_size: int, store: Store) -> DataFrame:
-    """Edges `a`, `b` that connect distinct fingerprints just as all links within `radius` do."""
+def spanning_links(
+    fingerprints: DataFrame, radius: int, pool_size: int, store: Store, is_new: Column | bool = True
+) -> DataFrame:
+    """Edges `a`, `b` that connect distinct fingerprints just as all links within `radius` do.
+
+    A link is sure to be among them only if one of its ends `is_new`.
+    """
     if not 0 <= radius < BITS or pool_size < 2:
         raise ValueError(f"radius must be from 0 to {BITS - 1}, and pool_size at least 2")
-    members = store(bounded_buckets(fingerprints, radius, pool_size, store))
+    members = store(bounded_buckets(fingerprints, radius, pool_size, store, is_new))
     pool = F.pmod("bucket", F.lit(ceil(members.count() / pool_size) or 1))
     pools = members.select("fingerprint", pool.alias("pool"))
     return map_groups(pools, "pool", partial(_link_pool, radius), "a bigint, b bigint")
 
 
-def bounded_buckets(fingerprints: DataFrame, radius: int, max_size: int, store: Store) -> DataFrame:
+def bounded_buckets(
+    fingerprints: DataFrame, radius: int, max_size: int, store: Store, is_new: Column | bool = True
+) -> DataFrame:
     """Copies of the fingerprints by `bucket`, such that any two within the radius share a bucket.
 
     The bits are dealt into `radius` + 1 bands. Two linked fingerprints agree in a whole band, so
     each band and value makes a bucket (Manku et al., 2007). A bucket of over `max_size` members is
     divided in the same way, by the bits in which they still vary, be the crowd a large corpus or a
-    large family of near copies. A member that is alone in its bucket has nothing to meet there.
+    large family of near copies. A member that is alone in its bucket has nothing to meet there,
+    and a bucket in which no member `is_new` is left out.
     """
     every_bit = np.int64(1) << np.arange(BITS)
     masks = np.array([every_bit[band :: radius + 1].sum() for band in range(radius + 1)])
@@ -113,11 +142,13 @@ def bounded_buckets(fingerprints: DataFrame, radius: int, max_size: int, store:
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
     is_crowded = (F.col("size") > max_size) & (F.bit_count("varying") > radius)
     bands, settled = F.when(is_crowded, _bands(F.col("varying"), radius + 1)).alias("bands"), []
+    has_news = F.bool_or(F.lit(is_new)).alias("has_news")
+    measures = F.count("*").alias("size"), varying.alias("varying"), has_news
     while True:
         members = members.withColumn("band", F.explode("bands"))
-        members = members.select("fingerprint", bucket.alias("bucket"))
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), varying.alias("varying"))
-        buckets = store(sizes.where("size > 1").select("bucket", bands))
+        members = members.select(*fingerprints.columns, bucket.alias("bucket"))
+        sizes = members.groupBy("bucket").agg(*measures)
+        buckets = store(sizes.where("size > 1 AND has_news").select("bucket", bands))
         members = store(spread_join(members, buckets, "bucket", "fingerprint"))
         settled.append(members.where("bands IS NULL").drop("bands"))
         if buckets.where("bands IS NOT NULL").isEmpty():
@@ -134,6 +165,26 @@ def tile_pairs(counts: np.ndarray, radius: int, tile_size: int) -> list[tuple[sl
     return [(low, high) for low, high in pairs if counts[high][0] <= counts[low][-1] + radius]
 
 
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    return add_fingerprints(texts, shingle_words).drop("text")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _grouped(rows: DataFrame, classes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """The rows, each with the least `first_id` among the classes that its own is connected to."""
+    roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
+    rooted = classes.join(roots, "fingerprint", "left")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = spread_join(rooted, names, "root", "fingerprint")
+    grouped = spread_join(rows, named, "fingerprint", "row_id")
+    return checkpointed(grouped.select("doc_id", "fingerprint", "component_id"))
+
+
 def _bands(bits: Column, n_bands: int) -> Column:
     """Masks that take the set bits in turn."""
     every_bit = F.expr(f"transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place))")
