@@ -14,7 +14,7 @@ from tillcast.llm.jaccard import drop_near_duplicates
 from tillcast.llm.jobs import default_tokenizer
 from tillcast.llm.lines import remove_repeated_lines
 from tillcast.llm.packing import cut_into_pieces, pack_pieces
-from tillcast.llm.tables import read_table
+from tillcast.llm.tables import passing_results, read_table
 from tillcast.llm.toxicity import fit_toxicity, score_toxicity
 from tillcast.sources import files
 from tillcast.sources.arrivals import signature
@@ -98,7 +98,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         results = Versions(spark, f"{folder}/{name}")
         if not ((last := results.latest()) and files.exists(spark, f"{last.path}/{inputs}")):
-            with results.writing(results.next_number()) as path:
+            with results.writing(results.next_number()) as path, passing_results(spark):
                 stage(spark, docs, sf_dir).write.parquet(path)
                 files.mark(spark, f"{path}/{inputs}")
         docs = spark.read.parquet(results.latest().path)

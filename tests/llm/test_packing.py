@@ -3,16 +3,19 @@
 import random
 from itertools import accumulate
 from math import ceil
+from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.made_up import ODD_TEXTS, documents, prose, table, with_clashes
+from tests.llm.made_up import ODD_TEXTS, documents, plan_of, prose, table, with_clashes
 from tests.support.plain import grouped
+from tillcast.llm import tables
 from tillcast.llm.bins import best_fit_decreasing, lower_bound
 from tillcast.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from tillcast.sources.workspace import shared_folder
 
 
 def ids_in(packed: bytes) -> list[int]:
@@ -112,3 +115,24 @@ def test_odd_tables(spark, tokenizer_file):
     unfit = pack_pieces(table(spark, "length int", [(None,), (0,), (2049,)]))
     assert [row.sequence_id for row in unfit.collect()] == [None] * 3
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file)).collect() == []
+
+
+def test_the_copy_of_the_pieces_goes_with_a_passing_result(spark):
+    def stored() -> set[Path]:
+        return set(Path(shared_folder(spark)).glob("tillcast-*"))
+
+    pieces, before = table(spark, "length int", [(60,), (40,)]), stored()
+    with tables.passing_results(spark):
+        assert sorted(row.offset for row in pack_pieces(pieces, 100).collect()) == [0, 60]
+        assert stored() > before
+    assert stored() == before
+    assert pack_pieces(pieces, 100).count() == 2
+
+
+def test_places_are_hashed_only_while_they_fit_a_task(spark, monkeypatch):
+    pieces = table(spark, "length int", [(60,), (40,), (70,)])
+    hashed = pack_pieces(pieces, 100)
+    monkeypatch.setattr(tables, "MAX_HASHED_BYTES", 0)
+    merged = pack_pieces(pieces, 100)
+    assert "ShuffledHashJoin" in plan_of(hashed) and "SortMergeJoin" in plan_of(merged)
+    assert sorted(hashed.collect()) == sorted(merged.collect())

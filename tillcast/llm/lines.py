@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.columns import WHITESPACE, let, lower_ascii, or_empty, unused_name, with_fields
-from tillcast.llm.tables import written
+from tillcast.llm.tables import hashed_if_small, written
 from tillcast.operators.skew import MAX_HOT_KEYS, ROWS_PER_SHARE
 from tillcast.sources import files
 from tillcast.sources.tables import small_table
@@ -19,6 +19,10 @@ from tillcast.sources.workspace import checkpointed, shared_folder
 
 MIN_DOCUMENTS = 10
 
+# About what a document, and each of its line numbers, takes in a hash table.
+DOCUMENT_BYTES = 144
+NUMBER_BYTES = 4
+
 RUN_COLUMNS = "line_hash binary, n_documents bigint"
 RUN_NAME = re.compile(r"level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-[0-9a-f]+")
 
@@ -124,6 +128,8 @@ class LineIndex:
         key, numbers = unused_name(docs, "document"), unused_name(docs, "kept_lines")
         kept = kept.groupBy(F.col("document").alias(key))
         kept = checkpointed(kept.agg(F.sort_array(F.collect_set("line_no")).alias(numbers)))
+        n_bytes = kept.agg(F.sum(DOCUMENT_BYTES + NUMBER_BYTES * F.size(numbers))).first()[0]
+        kept = hashed_if_small(kept, n_bytes or 0)
 
         def rewritten(own: Column) -> Column:
             places = F.coalesce(numbers, F.array())
@@ -133,7 +139,7 @@ class LineIndex:
                 (F.size(own) - F.size(places)).cast("bigint").alias("n_dropped"),
             )
 
-        joined = docs.withColumn(key, _document()).join(kept.hint("shuffle_hash"), key, "left")
+        joined = docs.withColumn(key, _document()).join(kept, key, "left")
         return with_fields(joined, let(F.split(or_empty(), "\n"), rewritten)).drop(key, numbers)
 
     def repeated(self) -> DataFrame:

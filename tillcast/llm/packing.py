@@ -22,12 +22,15 @@ from tillcast.llm.batches import (
 from tillcast.llm.bins import best_fit_decreasing, lower_bound
 from tillcast.llm.columns import unused_name
 from tillcast.llm.encoding import Encoder, shipped_encoder
-from tillcast.llm.tables import written
-from tillcast.sources.workspace import checkpointed, scratch_folder
+from tillcast.llm.tables import backing_table, hashed_if_small
+from tillcast.sources.workspace import checkpointed
 
 SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 
+# About what the place of one piece takes in a hash table.
+PLACE_BYTES = 96
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 PLACES = (
     "key bigint, length bigint, sequence_id bigint, offset bigint, is_full boolean,"
@@ -64,21 +67,20 @@ def pack_pieces(
     That repeats until it saves none, unless `max_exchanges` ends it sooner. A lone partition has
     nothing to exchange: any of its sequences, packed again, would come out as they are.
 
-    The rows are written once to the shared folder. Only their lengths take part in the packing;
-    other columns are moved once, by the last join. Repeated rows are all packed, and equal lengths
-    go in the order of the input. A `length` that is null or outside 1 to `capacity` fits no
-    sequence, and its row gets nulls. A column with the name of a result is replaced, and an empty
-    table gives an empty table.
+    The rows are written once to the shared folder; within `passing_results` that copy goes at the
+    end of the block. Only their lengths take part in the packing; other columns are moved once, by
+    the last join. Repeated rows are all packed, and equal lengths go in the order of the input. A
+    `length` that is null or outside 1 to `capacity` fits no sequence, and its row gets nulls. A
+    column with the name of a result is replaced, and an empty table gives an empty table.
     """
     key = unused_name(pieces, "key")
     keyed = pieces.drop("sequence_id", "offset", "certified")
-    keyed = keyed.withColumn(key, F.monotonically_increasing_id())
-    keyed = written(keyed, scratch_folder(pieces.sparkSession))
+    keyed = backing_table(keyed.withColumn(key, F.monotonically_increasing_id()))
 
     loose = keyed.where(F.col("length").between(1, capacity)).select(
         F.col(key).alias("key"), F.col("length").cast("bigint"), F.col(key).alias("sequence_id")
     )
-    n_pieces = n_sequences = loose.count()
+    n_places = n_pieces = n_sequences = loose.count()
     certified = F.col("is_full") | (F.col("gap") == 0)
     settled = []
     for exchanges in count():
@@ -96,7 +98,7 @@ def pack_pieces(
     places = reduce(DataFrame.union, [*settled, loose]).select(
         F.col("key").alias(key), "sequence_id", "offset", certified.alias("certified")
     )
-    return keyed.join(places.hint("shuffle_hash"), key, "left").drop(key)
+    return keyed.join(hashed_if_small(places, PLACE_BYTES * n_places), key, "left").drop(key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.skew import MAX_BROADCAST_KEYS
 from tillcast.sources import files
-from tillcast.sources.workspace import checkpointed, shared_folder
+from tillcast.sources.workspace import checkpointed, scratch_folder, shared_folder
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -20,8 +21,13 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# A task's hash table cannot spill, so it is given about this much at most.
+MAX_HASHED_BYTES = 64 << 20
+
 Store = Callable[..., DataFrame]
 
+_backing_store: ContextVar[Store | None] = ContextVar("backing_store", default=None)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder `<name>.parquet` of an input folder."""
@@ -41,6 +47,32 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows, *partition_by: written(rows, f"{folder}/{uuid4().hex}", *partition_by)
 
 
+def backing_table(rows: DataFrame) -> DataFrame:
+    """Stored rows that a lazy result reads. They stay, unless made within `passing_results`."""
+    store = _backing_store.get()
+    return store(rows) if store else written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """A block that writes out or uses up its results, after which their backing tables go."""
+    with scratch_tables(spark) as store:
+        outer = _backing_store.set(store)
+        try:
+            yield
+        finally:
+            _backing_store.reset(outer)
+
+
+def hashed_if_small(side: DataFrame, n_bytes: int) -> DataFrame:
+    """A join's narrow side, of about `n_bytes`, marked for a hash join if every task's share fits.
+
+    That spares sorting the wide side. Beyond the bound both sides are sorted, which can spill.
+    """
+    partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return side.hint("shuffle_hash" if n_bytes <= MAX_HASHED_BYTES * partitions else "merge")
+
+
 def without_documents(
     docs: DataFrame, unwanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
