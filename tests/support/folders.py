@@ -16,9 +16,13 @@ def add_file(folder: Path | str, table: str, rows: Sequence[Mapping]) -> None:
     """Let one more file arrive in a table. Columns that a row does not name are null."""
     path = Path(folder) / f"{table}.parquet"
     path.mkdir(parents=True, exist_ok=True)
+    write_file(path / f"part-{len(list(path.iterdir())):03d}.parquet", table, rows)
+
+
+def write_file(path: Path, table: str, rows: Sequence[Mapping]) -> None:
+    """Write one file in the layout of a table, in place of any that has its name."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    name = f"part-{len(list(path.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path / name)
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
 def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:

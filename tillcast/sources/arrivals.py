@@ -1,6 +1,6 @@
-"""Telling which input files a batch job has not taken in yet, and whether any have changed."""
+"""Telling which input files a job has not taken in yet, and whether any have changed."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -25,17 +25,60 @@ def signature(spark: SparkSession, *paths: str) -> str:
     return f"{(digest or 0) % 2**64:016x}"
 
 
+class FileLog:
+    """The files of some tables, each as it was when a job last took it in.
+
+    A file counts as rewritten when its length or modification time differs. One that is gone is
+    taken to have been archived. Like any Spark read, this holds the names of the files in the
+    session's own process.
+    """
+
+    def __init__(self, tables: Tables, path: str, *names: str):
+        self.tables, self.names = tables, names
+        self.noted = KeyedTable(tables.spark, path, FILE_SCHEMA, ["path"])
+
+    def unseen(self) -> list[dict]:
+        """The files not noted as they are now, with their `table` and whether `is_rewritten`."""
+        spark, path_of = self.tables.spark, self.tables.path
+        present = [listing(spark, path_of(n)).withColumn("table", F.lit(n)) for n in self.names]
+        state = F.struct("length", "modificationTime")
+        noted = self.noted.read().select("path", state.alias("noted"))
+        both = reduce(DataFrame.union, present).join(noted, "path", "left")
+        unseen = both.where(~state.eqNullSafe(F.col("noted")))
+        unseen = unseen.withColumn("is_rewritten", F.isnotnull("noted")).drop("noted")
+        return unseen.toArrow().to_pylist()
+
+    def rows_of(self, chosen: Sequence[Mapping]) -> list[DataFrame]:
+        """For each table, the rows in those of these files that are its own."""
+        return [
+            self.tables.read_files(name, [file["path"] for file in chosen if file["table"] == name])
+            for name in self.names
+        ]
+
+    def note(self, taken: Sequence[Mapping]) -> None:
+        """Record these files as taken in."""
+        if taken:
+            self.noted.commit(small_table(self.tables.spark, taken, FILE_SCHEMA).coalesce(1))
+
+    @contextmanager
+    def streaming(self, unseen: Sequence[Mapping]) -> Iterator[None]:
+        """Note the files that a stream in the block takes, which remembers only their names.
+
+        They are noted first, since a stream that stops halfway has taken some. It may also take
+        files that arrive after `unseen` was listed, so those are noted at the end.
+        """
+        self.note(unseen)
+        yield
+        self.note([file for file in self.unseen() if not file["is_rewritten"]])
+
+
 @contextmanager
 def new_rows(tables: Tables, log_path: str, *names: str) -> Iterator[list[DataFrame]]:
     """The rows of each table's files that are new, or were rewritten, since the log noted them.
 
-    They are noted when the block ends without an error, so after a stop they come again. Like any
-    Spark read, this holds the names of the files in the session's own process.
+    They are noted when the block ends without an error, so after a stop they come again.
     """
-    log = KeyedTable(tables.spark, log_path, FILE_SCHEMA, ["path"])
-    present = [listing(tables.spark, tables.path(n)).withColumn("table", F.lit(n)) for n in names]
-    unseen = reduce(DataFrame.union, present).join(log.read(), log.schema.names, "left_anti")
-    unseen = unseen.toArrow().to_pylist()
-    yield [tables.read_files(n, [f["path"] for f in unseen if f["table"] == n]) for n in names]
-    if unseen:
-        log.commit(small_table(tables.spark, unseen, FILE_SCHEMA).coalesce(1))
+    log = FileLog(tables, log_path, *names)
+    unseen = log.unseen()
+    yield log.rows_of(unseen)
+    log.note(unseen)

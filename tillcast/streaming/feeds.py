@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources import files
+from tillcast.sources.arrivals import FileLog
 from tillcast.sources.csv_exports import JUDGED_SCHEMA, judge_export_files
 from tillcast.sources.headed_csv import CSV_FILES
 from tillcast.sources.ledgers import FactLedger
@@ -15,6 +16,8 @@ from tillcast.sources.tables import Tables, arriving_files
 from tillcast.sources.workspace import side_by_side, staged
 from tillcast.streaming.runner import drain, each_batch
 
+FEEDS = ("offer_revenue", "revenue_corrections")
+
 WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -28,6 +31,9 @@ def follow_changes(
 
     `handle` gets each batch's `ledger_changes` and its number. They are worked out against the
     commits below that number, so a batch that is repeated after a stop has the same changes.
+
+    A file stream takes each name once, but an export may be rewritten in place as it grows. What
+    such a file adds to the ledger is landed beside it, and joins the stream from there.
     """
     spark = tables.spark
     ledger = FactLedger(spark, f"{folder}/ledger", tables.size("offer_revenue"))
@@ -39,11 +45,15 @@ def follow_changes(
                 steps = [partial(step, changes, batch) for step in (ledger.commit, handle)]
                 side_by_side(spark, *steps)
 
-    both = tables.stream("offer_revenue", files_per_batch).unionByName(
-        tables.stream("revenue_corrections", files_per_batch).drop("reason"),
-        allowMissingColumns=True,
-    )
-    drain(spark, each_batch(both, f"{folder}/checkpoint", merge))
+    log = FileLog(tables, f"{folder}/taken_files", *FEEDS)
+    unseen = log.unseen()
+    if rewritten := [file for file in unseen if file["is_rewritten"]]:
+        _land_news(ledger, *log.rows_of(rewritten), f"{folder}/rewritten/news")
+
+    both = _as_one(*[tables.stream(feed, files_per_batch) for feed in FEEDS])
+    landed = arriving_files(spark).schema(both.schema).parquet(f"{folder}/rewritten/*")
+    with log.streaming(unseen):
+        drain(spark, each_batch(both.union(landed), f"{folder}/checkpoint", merge))
 
 
 def arriving_exports(
@@ -65,3 +75,16 @@ def arriving_exports(
     drain(spark, each_batch(names, f"{folder}/checkpoint", land))
     landed = arriving_files(spark).schema(JUDGED_SCHEMA).parquet(f"{folder}/lines/*")
     return landed.withColumn("row_seq", F.struct("file_name", "line_id"))
+
+
+def _as_one(facts: DataFrame, issued: DataFrame) -> DataFrame:
+    """Both feeds in one table, where the facts are the rows without a `correction_id`."""
+    return facts.unionByName(issued.drop("reason"), allowMissingColumns=True)
+
+
+def _land_news(ledger: FactLedger, facts: DataFrame, issued: DataFrame, path: str) -> None:
+    """Append only the rows that change the ledger. Landing one twice does no harm."""
+    with staged(ledger.spark, ledger.changes(facts, issued)) as changes:
+        new_facts = changes.where("is_new_fact").select("row_seq", "original.*")
+        winners = changes.where("correction IS NOT NULL").select("row_seq", "correction.*")
+        _as_one(new_facts, winners).write.mode("append").parquet(path)
