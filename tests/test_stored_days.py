@@ -1,15 +1,18 @@
 """Forecasts and tails from stored days equal those from all facts, and read far less."""
 
+import os
 from pathlib import Path
 
 from tests.support.compare import assert_same_rows
 from tests.support.folders import add_file
-from tests.support.made_up import day, fact, instant, ramp
-from tillcast.plans.forecasts import forecast_total
+from tests.support.made_up import day, fact, instant, ramp, tree_rows
+from tillcast.plans.forecasts import forecast_segmented, forecast_total
 from tillcast.sources.day_store import month_of
 from tillcast.sources.tables import Tables
 from tillcast.streaming.stored_days import (
+    backtest_as_known,
     forecast_from_stored_days,
+    forecast_segmented_from_stored_days,
     known_trailing_days,
     updated_day_store,
 )
@@ -18,12 +21,19 @@ PLAN = [True, False, False] * 11
 
 
 def spoil(paths) -> int:
-    """Make files unreadable on purpose, so that a job fails if it opens one. Returns how many."""
-    return len([path.write_bytes(b"spoilt for the test") for path in paths])
+    """Make files unreadable on purpose, so that a job fails if it opens one. Returns how many.
+
+    Their lengths and times stay, so no listing shows a change.
+    """
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(b"spoilt for the test".ljust(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    return len(paths)
 
 
 def months_before(output: str, offset: int) -> list[Path]:
-    stored = Path(output, "stored_days").glob("*/loads/month=[0-9]*/*/*.parquet")
+    stored = Path(output).glob("stored_*/*/*/loads/month=[0-9]*/*/*.parquet")
     return [path for path in stored if int(path.parts[-3][6:]) < month_of(day(offset))]
 
 
@@ -90,3 +100,62 @@ def test_a_tail_has_the_latest_rows_that_were_known_by_its_date(spark, folder_wi
     add_file(folder, "offer_revenue", [fact(1, -5, 10), fact(1, -400, 3)])
     assert tail(5) == [(4, 9, True), (-5, 11, False), (-8, 2, None)]
     assert tail(0) == [(-5, 11, False), (-10, 1, False), (-300, 1, False)]
+
+
+def test_only_sparse_segments_and_missing_rows_widen_a_segmented_read(spark, folder_with, output):
+    def booked(market: int, codes: list, offsets: range) -> list[dict]:
+        return [
+            fact(market, at, 1_000 * (at % 7 + 1), at % 3 == 0, subscription_type=code)
+            for code in codes
+            for at in offsets
+        ]
+
+    always, four_segments = range(-700, 40), [-1, 1, 3, 4]
+    facts = [
+        *[row for market in (1, 2, 3, 4) for row in booked(market, four_segments, always)],
+        # Five rows a day make 300 only a month further back.
+        *booked(1, [6], always),
+        # The fifth segment is sparse in market 2, new in market 3 and absent from market 4.
+        *booked(2, [6], always[::4]),
+        *booked(3, [6], range(-20, 40)),
+        # Rows of no segment bring market 5 to exactly 300, and market 6 to one fewer.
+        *[row for market in (5, 6) for row in booked(market, [*four_segments, 6], range(-31, 40))],
+        *booked(5, [None] * 145, range(-150, -149)),
+        *booked(6, [99] * 144, range(-150, -149)),
+    ]
+    folder, whole = folder_with(offer_revenue=facts), f"{output}/whole"
+    updated_day_store(Tables(spark, folder), output, "offer_revenue", by_type=True)
+    assert spoil(months_before(output, -260)) > 12
+
+    found = forecast_segmented_from_stored_days(spark, folder, output)
+    assert_same_rows(found, forecast_segmented(spark, folder, whole))
+    assert {row.market_id for row in found.collect()} == {1, 2, 5}
+    rejected = [spark.read.parquet(f"{own}/segmented_rejections") for own in (output, whole)]
+    assert_same_rows(*rejected)
+
+
+def test_a_replay_as_known_sees_no_row_that_came_late(spark, folder_with, output):
+    midnight = instant(0)
+    facts = [
+        # The trees read the day before the newest, which a late row lifts from 30 to 130.
+        *ramp(1, [False]),
+        fact(1, -2, 100, loaded_at=midnight),
+        *ramp(2, [False]),
+        # A late day completes the history of market 3, and leaves market 4 without a flag.
+        *ramp(3, [False], n_days=30),
+        fact(3, -40, 1, loaded_at=midnight),
+        *ramp(4, [False], stride=2),
+        fact(4, -1, 1, None, loaded_at=midnight),
+    ]
+    folder = folder_with(offer_revenue=facts, tree_nodes=tree_rows((1, 50.0, 899.0, 989.0)))
+    [row] = backtest_as_known(spark, folder, output, horizon=1).collect()
+    assert row.asDict() == {
+        "as_of": day(0),
+        "step": 1,
+        "n_known": 3,
+        "n_hindsight": 3,
+        "n_moved": 1,
+        "pairs": 2,
+        "known_mae": 100.0,
+        "hindsight_mae": 55.0,
+    }

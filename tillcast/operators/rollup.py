@@ -31,15 +31,17 @@ def pack_subsets(
     keys: Sequence[str],
     subsets: Mapping[str, Column | None],
     counts: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per key, with an array of days for each named subset of the facts, in one scan.
 
     A subset is a condition on fact rows, or None for all. `counts` adds the number of rows, dated
     or not, that meet further conditions. A key without dated rows has empty arrays. Facts without
-    a `revenue` column give days without one.
+    a `revenue` column give days without one. Where a row stands for several facts, `weight` names
+    the column that says how many.
     """
     counts = counts or {}
-    subset_days = [_day(name, "revenue" in facts.columns) for name in subsets]
+    subset_days = [_day(name, "revenue" in facts.columns, weight) for name in subsets]
     marks = {f"in_{name}": F.lit(True) if test is None else test for name, test in subsets.items()}
     dates = (
         _as_money(facts)
@@ -62,13 +64,14 @@ def pack_series(
     facts: DataFrame,
     keys: Sequence[str] = MARKET,
     segments: SegmentMap | None = None,
+    weight: str | None = None,
     **counts: Column,
 ) -> DataFrame:
     """One row per key with its `days`. Given segments, `segment_days` holds the days of each."""
     if segments is None:
-        return pack_subsets(facts, keys, {"days": None}, counts)
+        return pack_subsets(facts, keys, {"days": None}, counts, weight)
     subsets = _segment_subsets(segments)
-    series = pack_subsets(facts, keys, {"days": None, **subsets}, counts)
+    series = pack_subsets(facts, keys, {"days": None, **subsets}, counts, weight)
     return series.select(*keys, "days", F.array(*subsets).alias("segment_days"), *counts)
 
 
@@ -170,14 +173,15 @@ def _segment_subsets(segments: SegmentMap) -> dict[str, Column]:
     return {f"segment_{at}": segments.holds(name) for at, name in enumerate(segments.names)}
 
 
-def _day(subset: str, has_revenue: bool) -> Column:
+def _day(subset: str, has_revenue: bool, weight: str | None) -> Column:
     """A subset's day as a struct, or null if the date is null or has no row of the subset."""
     # A filter clause leaves the other subsets' sums untouched, where `when` would add null to each.
     own_rows = f"FILTER (WHERE in_{subset})"
     revenue = f"CAST(coalesce(sum(revenue) {own_rows}, 0) AS {MONEY}) AS revenue,"
+    n_rows = f"sum({weight})" if weight else "count(*)"
     day = f"""struct(
         report_date,
         {revenue if has_revenue else ""}
         min_by(flag, flag_order) {own_rows} AS flag,
-        count(*) {own_rows} AS n_rows)"""
+        {n_rows} {own_rows} AS n_rows)"""
     return F.expr(f"IF(report_date IS NOT NULL AND count(*) {own_rows} > 0, {day}, NULL) {subset}")

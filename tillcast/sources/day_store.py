@@ -2,16 +2,18 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY, first_flag, flag_order, money_sum
+from tillcast.functions.arrays import array_sum
 from tillcast.functions.dates import utc_date
-from tillcast.functions.days import count_before
+from tillcast.functions.days import count_before, days_before
 from tillcast.operators.rollup import pack_series
+from tillcast.operators.segments import SegmentMap
 from tillcast.operators.skew import narrowed
 from tillcast.operators.tails import counts_from, roll_tails
 from tillcast.rules import CONTEXT_DAYS, MARKET
@@ -23,10 +25,17 @@ from tillcast.sources.workspace import checkpointed
 
 # A load rolls up like a fact: it stands for the row that gave it its flag.
 DAY_FIELDS = f"report_date date, revenue {MONEY}, flag boolean, row_seq bigint"
-LOAD_SCHEMA = f"market_id bigint, load_date date, {DAY_FIELDS}, month int, batch bigint"
-SPAN_SCHEMA = "market_id bigint, first_month int, last_month int"
+LOAD_SCHEMA = (
+    f"market_id bigint, subscription_type bigint, load_date date, {DAY_FIELDS}, n_rows bigint,"
+    " month int, batch bigint"
+)
+SPAN_SCHEMA = "market_id bigint, subscription_type bigint, first_month int, last_month int"
 TAIL_SCHEMA = f"market_id bigint, days array<struct<{DAY_FIELDS}>>, known_on date, batch bigint"
 
+# A key is never null, so the span of the loads without a type is kept under this code.
+UNTYPED = -(2**63)
+SPAN_KEY = [*MARKET, "subscription_type"]
+
 # One pass over the loads makes at most this many versions of the tails.
 VERSIONS_PER_PASS = 32
 
@@ -40,27 +49,35 @@ class DayStore:
     """What each load date added to each market's days, divided by the month of the day.
 
     Sums and first flags can be merged, so a batch only appends its own loads, however late its rows
-    are. `spans` has each market's first and last month, and its commit makes the batch visible.
+    are. A store `by_type` keeps the subscription types apart, and so serves any map of segments.
+    `spans` has the first and last month of each market and type, and its commit makes the batch
+    visible.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_pieces: int = MAX_PIECES):
-        self.spark, self.path = spark, path
+    def __init__(
+        self, spark: SparkSession, path: str, max_pieces: int = MAX_PIECES, by_type: bool = False
+    ):
+        self.spark, self.path, self.by_type = spark, path, by_type
         self.log = MonthlyLog(spark, f"{path}/loads", LOAD_SCHEMA, MARKET, max_pieces)
-        self.spans = KeyedTable(spark, f"{path}/spans", SPAN_SCHEMA, MARKET)
+        self.spans = KeyedTable(spark, f"{path}/spans", SPAN_SCHEMA, SPAN_KEY)
 
     def append(self, facts: DataFrame, batch: int) -> None:
         """Add facts that are in no other batch. Adding the last batch again replaces it."""
-        keys = [*MARKET, utc_date("loaded_at").alias("load_date"), "report_date"]
+        if not self.by_type:
+            facts = facts.withColumn("subscription_type", F.lit(None).cast("bigint"))
+        keys = [*SPAN_KEY, utc_date("loaded_at").alias("load_date"), "report_date"]
         loads = facts.groupBy(*keys).agg(
             money_sum().alias("revenue"),
             first_flag().alias("flag"),
             F.min(flag_order()).alias("row_seq"),
+            F.count("*").alias("n_rows"),
         )
         month = 12 * F.year("report_date") + F.month("report_date") - 1
-        months = self.log.append(loads.withColumn("month", month), batch)
-        months = months.selectExpr("market_id", "month AS first_month", "month AS last_month")
+        stored = self.log.append(loads.withColumn("month", month), batch)
+        code = F.coalesce("subscription_type", F.lit(UNTYPED))
         before = self.spans.read(batch)
-        spans = before.union(months).groupBy(*MARKET).agg(F.min("first_month"), F.max("last_month"))
+        spans = before.union(stored.select("market_id", code, "month", "month")).groupBy(*SPAN_KEY)
+        spans = spans.agg(F.min("first_month"), F.max("last_month"))
         self.spans.commit(spans.toDF(*before.columns).subtract(before), batch)
 
     def last_batch(self) -> int:
@@ -71,23 +88,58 @@ class DayStore:
         """All loads. A filter on `month` leaves the other folders unread."""
         return self.log.read(self.last_batch())
 
-    def series_around(self, as_of: date, n_before: int, n_from: int) -> DataFrame:
+    def series_around(
+        self,
+        as_of: date,
+        n_before: int,
+        n_from: int,
+        segments: SegmentMap | None = None,
+        min_rows: int = 0,
+    ) -> DataFrame:
         """Per market, `days` that include its last `n_before` before a date and `n_from` from it.
 
+        Given `segments`, each one's `segment_days` include its own last `n_before`. The days before
+        the date stand for at least `min_rows` facts, if the market has so many.
+
         The months that a market without gaps needs are read for all. Then the range is doubled,
-        forwards and then backwards, but only for the markets that are still short of days and have
-        some further out. One that lacks the days ahead has no plan, so its past is not followed.
+        forwards and then backwards, but only for the markets that are still short of something and
+        have more of it further out. One that lacks the days ahead has no plan, so its past is not
+        followed. Nor is a segment sought before its first month, or at all if it has none.
         """
-        loads = partial(self.log.read, self.last_batch())
-        first, last = (month_of(as_of + timedelta(n)) for n in (-n_before, n_from - 1))
-        series = self.spans.read().withColumn("days", F.array())
-        series = _extended(series, loads(range(first, last + 1)), as_of)
+        if segments and not self.by_type:
+            raise ValueError("segments can only be read from a store by type")
+        batch, day = self.last_batch(), F.lit(as_of)
+
+        def extend(series: DataFrame, months: range, among: tuple | None = None) -> DataFrame:
+            loads = self.log.read(batch, months)
+            if among:
+                # Files are sorted by market, so the range of the markets also skips row groups.
+                loads = narrowed(loads.where(F.col("market_id").between(*among)), series, MARKET)
+            longer = _extended(series, pack_series(loads, MARKET, segments, weight="n_rows"))
+            lacks_plan = F.size("days") - count_before(F.col("days"), day) < n_from
+            oldest = _oldest_wanted(day, n_before, min_rows, segments is not None)
+            longer = longer.withColumn("newest", F.when(lacks_plan, F.col("last_month")))
+            return checkpointed(longer.withColumn("oldest", F.when(~lacks_plan, oldest)))
 
-        lacks_plan = F.col("n_from") < n_from
-        lacks_past = ~lacks_plan & (F.col("n_before") < n_before)
-        series = _widened(series, loads, as_of, lacks_plan, F.col("last_month"), last, 1)
-        series = _widened(series, loads, as_of, lacks_past, F.col("first_month"), first, -1)
-        return series.select("market_id", "days")
+        first, last = (month_of(as_of + timedelta(n)) for n in (-n_before, n_from - 1))
+        series = extend(self._without_days(segments), range(first, last + 1))
+        series = _widened(series, extend, F.col("newest"), last, 1)
+        series = _widened(series, extend, F.col("oldest"), first, -1)
+        return series.select("market_id", "days", *(["segment_days"] if segments else []))
+
+    def _without_days(self, segments: SegmentMap | None) -> DataFrame:
+        """Each market's empty series, with its span and the first month of each segment."""
+        columns = {
+            "first_month": F.min("first_month"),
+            "last_month": F.max("last_month"),
+            "days": F.array(),
+        }
+        if segments:
+            starts = [F.when(segments.holds(name), F.col("first_month")) for name in segments.names]
+            columns["segment_starts"] = F.array(*map(F.min, starts))
+            columns["segment_days"] = F.array_repeat(F.array(), len(starts))
+        by_market = self.spans.read().groupBy(*MARKET)
+        return by_market.agg(*[column.alias(name) for name, column in columns.items()])
 
 
 class TailStore:
@@ -138,35 +190,47 @@ class TailStore:
         return reader.parquet(*folders).drop("batch")
 
 
-def _extended(series: DataFrame, loads: DataFrame, as_of: date) -> DataFrame:
-    """The series with the days of further months, and how many they have on each side of a date."""
-    more = pack_series(loads).withColumnRenamed("days", "more")
-    days = F.sort_array(F.concat("days", F.coalesce("more", F.array())))
-    longer = series.join(more, "market_id", "left").withColumn("days", days).drop("more")
-    counted = longer.withColumn("n_before", count_before(F.col("days"), F.lit(as_of)))
-    return checkpointed(counted.withColumn("n_from", F.size("days") - F.col("n_before")))
+def _extended(series: DataFrame, more: DataFrame) -> DataFrame:
+    """The series together with those of further months."""
+
+    def merged(days: Column, others: Column) -> Column:
+        return F.sort_array(F.concat(days, F.coalesce(others, F.array())))
+
+    longer = {"days": merged(F.col("days"), F.col("more.days"))}
+    if "segment_days" in more.columns:
+        longer["segment_days"] = F.transform(
+            "segment_days", lambda days, at: merged(days, F.get("more.segment_days", at))
+        )
+    more = more.select("market_id", F.struct(*longer).alias("more"))
+    return series.join(more, "market_id", "left").withColumns(longer).drop("more")
+
+
+def _oldest_wanted(as_of: Column, n_days: int, min_rows: int, has_segments: bool) -> Column:
+    """The first month that can hold something that a series' past still lacks, else null."""
+    past = days_before(F.col("days"), as_of)
+    is_short = (F.size(past) < n_days) | (array_sum(past.n_rows, "bigint") < min_rows)
+    oldest = F.when(is_short, F.col("first_month"))
+    if not has_segments:
+        return oldest
+
+    def if_short(days: Column, first_month: Column) -> Column:
+        return F.when(count_before(days, as_of) < n_days, first_month)
+
+    return oldest.otherwise(F.array_min(F.zip_with("segment_days", "segment_starts", if_short)))
 
 
 def _widened(
-    series: DataFrame,
-    loads: Callable[[range], DataFrame],
-    as_of: date,
-    is_short: Column,
-    furthest: Column,
-    edge: int,
-    sign: int,
+    series: DataFrame, extend: Callable[..., DataFrame], furthest: Column, edge: int, sign: int
 ) -> DataFrame:
-    """The series, extended beyond the month `edge` until not short or at their `furthest` month."""
+    """The series, extended beyond the month `edge` for as long as they want a `furthest` month."""
     settled, reach = [], 0
     while True:
-        needs_more = (is_short & (sign * (furthest - edge) > reach)).eqNullSafe(True)
+        needs_more = (sign * (furthest - edge) > reach).eqNullSafe(True)
         short = series.where(needs_more)
         lowest, highest = short.agg(F.min("market_id"), F.max("market_id")).first()
         if lowest is None:
             return reduce(DataFrame.union, settled, series)
         settled.append(series.where(~needs_more))
         first, last = sorted([edge + sign * (reach + 1), edge + sign * (2 * reach + 1)])
-        # Files are sorted by market, so the range of the markets also skips row groups.
-        wanted = loads(range(first, last + 1)).where(F.col("market_id").between(lowest, highest))
-        series = _extended(short, narrowed(wanted, short, MARKET), as_of)
+        series = extend(short, range(first, last + 1), (lowest, highest))
         reach = 2 * reach + 1

@@ -1,11 +1,12 @@
 """What each stream's table holds once all input has arrived, stated in DuckDB SQL."""
 
-from tillcast.plans.forecasts_sql import FORECAST_TOTAL
+from tillcast.plans.forecasts_sql import FORECAST_SEGMENTED, FORECAST_TOTAL
 from tillcast.plans.ingestion_sql import JUDGED_LINES
 from tillcast.plans.maintenance_sql import MERGE_REVENUE_CORRECTIONS, REFORECAST_AFTER_CORRECTIONS
 from tillcast.plans.reports_sql import figures
 from tillcast.plans.requests_sql import SERVE_FORECAST_REQUESTS, VALIDATE_REQUESTS
 from tillcast.plans.shared_sql import (
+    ACTUALS,
     AS_OF,
     DISTINCT_FACTS,
     FIRST_FLAG,
@@ -17,6 +18,10 @@ from tillcast.plans.shared_sql import (
     examples,
     histories,
     origins,
+    own_origins,
+    plans,
+    steps,
+    total_runs,
     tree_outputs,
 )
 
@@ -88,6 +93,30 @@ LEFT JOIN (SELECT market_id, count(*) AS addresses FROM recipients
 
 FORECAST_FROM_STORED_DAYS = FORECAST_TOTAL
 
+FORECAST_SEGMENTED_FROM_STORED_DAYS = FORECAST_SEGMENTED
+
+_WEDNESDAYS = own_origins("dayname(report_date) = 'Wednesday'")
+_LOADED_BY_THEN = f"""(
+    SELECT * FROM offer_revenue JOIN {_WEDNESDAYS} USING (market_id) WHERE {LOAD_DATE} < as_of)"""
+_KNOWN_HISTORIES = histories(
+    "(SELECT DISTINCT market_id FROM offer_revenue)", days(_LOADED_BY_THEN, "market_id, as_of")
+)
+_KNOWN_RUNS = f"""(
+    SELECT * FROM {_KNOWN_HISTORIES} JOIN {plans(_WEDNESDAYS)} USING (market_id, as_of)
+    WHERE is_usable)"""
+_STEP = "market_id, as_of, step, forecast_date"
+
+BACKTEST_AS_KNOWN = f"""
+SELECT as_of, step, count(known) AS n_known, count(hindsight) AS n_hindsight,
+       count(*) FILTER (known != hindsight) AS n_moved, count(known + hindsight + actual) AS pairs,
+       avg(abs(known - actual::DOUBLE)) FILTER (hindsight IS NOT NULL) AS known_mae,
+       avg(abs(hindsight - actual::DOUBLE)) FILTER (known IS NOT NULL) AS hindsight_mae
+FROM (SELECT {_STEP}, prediction AS known FROM {steps(_KNOWN_RUNS)})
+FULL JOIN (SELECT {_STEP}, prediction AS hindsight FROM {steps(total_runs(_WEDNESDAYS))})
+    USING ({_STEP})
+LEFT JOIN {ACTUALS} USING (market_id, forecast_date)
+GROUP BY 1, 2"""
+
 _KNOWN_FACTS = f"""(
     offer_revenue JOIN (
         SELECT DISTINCT {LOAD_DATE} + (7 - (isodow({LOAD_DATE}) + 4) % 7)::INT AS known_on

@@ -5,15 +5,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.runs import cut_at, with_plan
+from tillcast.functions.dates import is_wednesday
+from tillcast.operators.hindsight import errors_by_step, known_and_hindsight, planned_replays
+from tillcast.operators.rollup import pack_series
+from tillcast.operators.runs import cut_at, cut_at_own_days, with_plan
 from tillcast.plans.forecasts import store_runs
-from tillcast.rules import CONTEXT_DAYS, REPORT_HORIZON, REPORTING_DAY, TOTAL, check_horizon
+from tillcast.rules import (
+    CONTEXT_DAYS,
+    MIN_SEGMENTED_ROWS,
+    REPORT_HORIZON,
+    REPORTING_DAY,
+    SEGMENTED,
+    TOTAL,
+    check_horizon,
+)
+from tillcast.sources.arrivals import FileLog
 from tillcast.sources.day_store import DayStore, TailStore
 from tillcast.sources.model_store import chosen_forecaster
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.versions import Version, Versions
+from tillcast.sources.workspace import checkpointed, output_folder
 from tillcast.streaming.runner import drain, each_batch
 
+BUILD = "build"
+
 
 def forecast_from_stored_days(
     spark: SparkSession,
@@ -39,6 +54,31 @@ def forecast_from_stored_days(
     return store_runs(forecaster.forecast(forecaster.judge(runs)), f"{output}/total", as_of)
 
 
+def forecast_segmented_from_stored_days(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    as_of: date = REPORTING_DAY,
+    horizon: int = REPORT_HORIZON,
+    model_dir: str | None = None,
+    model_version: int | None = None,
+) -> DataFrame:
+    """The daily segmented forecast, from the few months of stored days that it needs.
+
+    The days are stored by subscription type, so the map of segments may change between runs. A
+    market is followed further back only for a sparse segment, or until it has its 300 rows.
+    Forecasts and rejections equal those of `forecast_segmented`, and go to the same tables.
+    """
+    check_horizon(horizon)
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    forecaster = chosen_forecaster(tables, SEGMENTED, model_dir, model_version)
+    days = updated_day_store(tables, output, "offer_revenue", files_per_batch, by_type=True)
+    needs = CONTEXT_DAYS, horizon, forecaster.segments, MIN_SEGMENTED_ROWS
+    runs = with_plan(cut_at(days.series_around(as_of, *needs), as_of), horizon)
+    return store_runs(forecaster.forecast(forecaster.judge(runs)), f"{output}/segmented", as_of)
+
+
 def known_trailing_days(
     spark: SparkSession,
     data_dir: str,
@@ -62,11 +102,65 @@ def known_trailing_days(
     return rows.selectExpr("known_on", "market_id", "age + 1 AS age", "day.*").drop("row_seq")
 
 
+def backtest_as_known(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    horizon: int = REPORT_HORIZON,
+    model_dir: str | None = None,
+    model_version: int | None = None,
+) -> DataFrame:
+    """Replay the tree forecast from every Wednesday with only the rows loaded before that day.
+
+    `backtest_total` lets late rows into the past, and so can flatter a model. This sets its replays
+    beside those from the stored tails. Per date and step it counts the markets that each forecasts
+    and the predictions that late rows moved, and gives both mean absolute errors. Plans are known
+    in advance, so they come from all rows, as do the actuals.
+    """
+    check_horizon(horizon)
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    forecaster = chosen_forecaster(tables, TOTAL, model_dir, model_version)
+    days = updated_day_store(tables, output, "offer_revenue", files_per_batch)
+    runs = with_plan(cut_at_own_days(pack_series(days.loads()), is_wednesday), horizon)
+    replays = checkpointed(planned_replays(runs))
+    dates = [day for (day,) in replays.select("as_of").distinct().collect()]
+    return errors_by_step(known_and_hindsight(replays, TailStore(days).known_on(dates), forecaster))
+
+
 def updated_day_store(
-    tables: Tables, output: str, feed: str, files_per_batch: int | None = None
+    tables: Tables,
+    output: str,
+    feed: str,
+    files_per_batch: int | None = None,
+    by_type: bool = False,
 ) -> DayStore:
-    """The day store of a feed in an output folder, after each new file has been added once."""
-    days = DayStore(tables.spark, f"{output}/stored_days/{feed}")
-    facts = tables.stream(feed, files_per_batch)
-    drain(tables.spark, each_batch(facts, f"{days.path}/checkpoint", days.append))
+    """The day store of a feed in an output folder, after each new file has been added once.
+
+    Repeated rows count, and a sum does not tell which file it came from. So if a file was rewritten
+    after it was added, the store is built again from the present files, in a new folder. Batch
+    numbers rise on from build to build, and the old build stays for those who are reading it.
+    """
+    folder = "stored_type_days" if by_type else "stored_days"
+    builds = Versions(tables.spark, f"{output}/{folder}/{feed}")
+    build = builds.latest() or _begun(builds, 0)
+    days = DayStore(tables.spark, build.path, by_type=by_type)
+    log = FileLog(tables, f"{build.path}/taken_files", feed)
+    unseen = log.unseen()
+    if any(file["is_rewritten"] for file in unseen):
+        _begun(builds, max(days.last_batch(), build.number) + 1)
+        return updated_day_store(tables, output, feed, files_per_batch, by_type)
+
+    def append(facts: DataFrame, batch: int) -> None:
+        days.append(facts, build.number + batch)
+
+    with log.streaming(unseen):
+        arriving = tables.stream(feed, files_per_batch)
+        drain(tables.spark, each_batch(arriving, f"{days.path}/checkpoint", append))
     return days
+
+
+def _begun(builds: Versions, first_batch: int) -> Version:
+    """A new, empty build, which a run after a stop will find and go on with."""
+    with builds.writing(first_batch, BUILD) as folder:
+        return Version(first_batch, BUILD, folder)
