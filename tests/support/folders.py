@@ -1,5 +1,6 @@
 """Writing input folders from rows."""
 
+import os
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -25,6 +26,18 @@ def write_file(path: Path, table: str, rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
+def spoil(paths: Sequence[Path]) -> int:
+    """Make files unreadable on purpose, so that a job fails if it opens one. Returns how many.
+
+    Their lengths and times stay, so no listing shows a change.
+    """
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(b"spoilt for the test".ljust(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+    return len(paths)
+
+
 def write_folder(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write every input table. Those not given are empty, or the made-up settings and models."""
     content = {**made_up.settings(), **tables}

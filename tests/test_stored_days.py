@@ -1,10 +1,9 @@
 """Forecasts and tails from stored days equal those from all facts, and read far less."""
 
-import os
 from pathlib import Path
 
 from tests.support.compare import assert_same_rows
-from tests.support.folders import add_file
+from tests.support.folders import add_file, spoil
 from tests.support.made_up import day, fact, instant, ramp, tree_rows
 from tillcast.plans.forecasts import forecast_segmented, forecast_total
 from tillcast.sources.day_store import month_of
@@ -20,18 +19,6 @@ from tillcast.streaming.stored_days import (
 PLAN = [True, False, False] * 11
 
 
-def spoil(paths) -> int:
-    """Make files unreadable on purpose, so that a job fails if it opens one. Returns how many.
-
-    Their lengths and times stay, so no listing shows a change.
-    """
-    for path in paths:
-        before = path.stat()
-        path.write_bytes(b"spoilt for the test".ljust(before.st_size))
-        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
-    return len(paths)
-
-
 def months_before(output: str, offset: int) -> list[Path]:
     stored = Path(output).glob("stored_*/*/*/loads/month=[0-9]*/*/*.parquet")
     return [path for path in stored if int(path.parts[-3][6:]) < month_of(day(offset))]
@@ -135,12 +122,15 @@ def test_only_sparse_segments_and_missing_rows_widen_a_segmented_read(spark, fol
 
 
 def test_a_replay_as_known_sees_no_row_that_came_late(spark, folder_with, output):
-    midnight = instant(0)
+    midnight = instant(1)
     facts = [
         # The trees read the day before the newest, which a late row lifts from 30 to 130.
         *ramp(1, [False]),
         fact(1, -2, 100, loaded_at=midnight),
+        # The replay's own date is no history, however early it was loaded.
         *ramp(2, [False]),
+        fact(2, -1, 100),
+        fact(2, 0, 0, loaded_at=instant(-3)),
         # A late day completes the history of market 3, and leaves market 4 without a flag.
         *ramp(3, [False], n_days=30),
         fact(3, -40, 1, loaded_at=midnight),

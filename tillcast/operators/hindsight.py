@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import evaluated_once
+from tillcast.functions.arrays import evaluated_once, last_n
+from tillcast.functions.days import days_before
 from tillcast.operators.forecasters import TreeForecaster
 from tillcast.operators.runs import context_fault, plan_fault, steps_side_by_side
+from tillcast.rules import CONTEXT_DAYS
+
+# A tail from the end of a replay's date may hold that date itself, beyond the context.
+TAIL_DEPTH = CONTEXT_DAYS + 1
 
 # Each side of the comparison, and the column that has the days it reads.
 CONTEXTS = {"known": "tail", "hindsight": "context"}
@@ -22,12 +27,14 @@ def known_and_hindsight(
 ) -> DataFrame:
     """Per replay and step: the prediction as `known`, that in `hindsight`, and the `actual`.
 
-    The first reads the tail that was known on the replay's date, the second the days as they are
-    now. Both follow the same plan. A side whose days are too few or lack a flag is null.
+    The first reads the tail that was known by the end of the replay's date, since yesterday's rows
+    only arrive during it. The second reads the days as they are now. Both follow the same plan. A
+    side whose days are too few or lack a flag is null.
     """
-    tails = tails.selectExpr("market_id", "known_on AS as_of", "days AS tail")
+    tails = tails.selectExpr("market_id", "date_sub(known_on, 1) AS as_of", "days")
     both = replays.join(tails, ["market_id", "as_of"], "left")
-    both = both.withColumn("tail", F.coalesce("tail", F.array()))
+    past = days_before(F.coalesce("days", F.array()), F.col("as_of"))
+    both = both.select("*", evaluated_once(tail=last_n(past, CONTEXT_DAYS)))
     sides = {
         side: forecaster.predictions(
             F.when(context_fault(f"array({days})").isNull(), F.col("plan")), days

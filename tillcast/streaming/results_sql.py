@@ -97,7 +97,7 @@ FORECAST_SEGMENTED_FROM_STORED_DAYS = FORECAST_SEGMENTED
 
 _WEDNESDAYS = own_origins("dayname(report_date) = 'Wednesday'")
 _LOADED_BY_THEN = f"""(
-    SELECT * FROM offer_revenue JOIN {_WEDNESDAYS} USING (market_id) WHERE {LOAD_DATE} < as_of)"""
+    SELECT * FROM offer_revenue JOIN {_WEDNESDAYS} USING (market_id) WHERE {LOAD_DATE} <= as_of)"""
 _KNOWN_HISTORIES = histories(
     "(SELECT DISTINCT market_id FROM offer_revenue)", days(_LOADED_BY_THEN, "market_id, as_of")
 )

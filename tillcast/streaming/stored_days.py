@@ -1,12 +1,12 @@
 """Jobs that keep the facts rolled up in a day store, and read only a small part of it."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import is_wednesday
-from tillcast.operators.hindsight import errors_by_step, known_and_hindsight, planned_replays
+from tillcast.operators import hindsight
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.runs import cut_at, cut_at_own_days, with_plan
 from tillcast.plans.forecasts import store_runs
@@ -111,7 +111,7 @@ def backtest_as_known(
     model_dir: str | None = None,
     model_version: int | None = None,
 ) -> DataFrame:
-    """Replay the tree forecast from every Wednesday with only the rows loaded before that day.
+    """Replay the tree forecast from every Wednesday with only the rows loaded up to that day.
 
     `backtest_total` lets late rows into the past, and so can flatter a model. This sets its replays
     beside those from the stored tails. Per date and step it counts the markets that each forecasts
@@ -123,9 +123,10 @@ def backtest_as_known(
     forecaster = chosen_forecaster(tables, TOTAL, model_dir, model_version)
     days = updated_day_store(tables, output, "offer_revenue", files_per_batch)
     runs = with_plan(cut_at_own_days(pack_series(days.loads()), is_wednesday), horizon)
-    replays = checkpointed(planned_replays(runs))
-    dates = [day for (day,) in replays.select("as_of").distinct().collect()]
-    return errors_by_step(known_and_hindsight(replays, TailStore(days).known_on(dates), forecaster))
+    replays = checkpointed(hindsight.planned_replays(runs))
+    ends = [day + timedelta(1) for (day,) in replays.select("as_of").distinct().collect()]
+    tails = TailStore(days, hindsight.TAIL_DEPTH).known_on(ends)
+    return hindsight.errors_by_step(hindsight.known_and_hindsight(replays, tails, forecaster))
 
 
 def updated_day_store(
