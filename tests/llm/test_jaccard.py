@@ -101,6 +101,24 @@ def test_ordered_sets_keep_every_size_and_overlap(spark, fan_out):
         assert sum(weight for _, weight in shared) == len(expected[a] & expected[b])
 
 
+def test_a_few_thousand_buckets_are_counted_without_storing_the_shingles(spark):
+    texts, stored = tangled_corpus(11), []
+    bucket_bytes = sum(len(text or "") for text in texts) // (2 * FAN_OUT)
+
+    def store(rows):
+        stored.append(rows)
+        return rows
+
+    sets = ordered_sets(documents(spark, texts), 4, store, bucket_bytes)
+    assert not stored
+    expected = [shingle_set(text, 4) for text in texts]
+    holders = Counter(shingle for own in expected for shingle in own)
+    rows = sorted(sets.collect(), key=lambda row: row.doc_id)
+    assert [(row.n_shingles, sum(e.weight for e in row.elements)) for row in rows] == [
+        (len(own), sum(holders[shingle] > 1 for shingle in own)) for own in expected
+    ]
+
+
 def test_a_shingle_that_every_batch_has_reaches_no_bucket_too_often():
     assert [len(levels_for(n, FAN_OUT)) for n in (1, 1_024, 1_025, 12_500_000)] == [1, 1, 2, 3]
     senders, everywhere = range(8_000), np.array([2**63 + 12_345], np.uint64)
