@@ -1,31 +1,45 @@
-"""Fitting boosted trees with Spark ML, and turning them into a table of nodes."""
+"""Fitting boosted trees to blocks of examples in Spark's cache, and their table of nodes.
 
+Bins, splits and steps follow the rules of Spark ML's `GBTRegressor`, and so give its trees. That
+caches several hundred bytes for an example, where the days of a series need under twenty.
+"""
+
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from math import ceil
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.trees import TreeEnsemble
+from tillcast.operators.batches import flat_values
 from tillcast.operators.lags import examples_before
 from tillcast.operators.scoring import model_output
-from tillcast.rules import MARKET
-from tillcast.sources import files
-from tillcast.sources.workspace import checkpointed, shared_folder
+from tillcast.rules import INPUT_WIDTH, MARKET
+from tillcast.sources.tables import SCHEMAS, small_table
+from tillcast.sources.workspace import checkpointed
+from tillcast.training.histograms import Block, Grid, Node, grow_tree, left_over
 
 # Every level of every tree is a job that ships one histogram per partition, so partitions are
 # kept full: between these sizes there is one per core.
 MIN_PARTITION_ROWS = 40_000
 MAX_PARTITION_ROWS = 500_000
 
-# The part of Spark ML's saved form that describes the nodes.
-SAVED_NODES = (
-    "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int,"
-    " split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
+# Once packed, a task holds up to this many partitions, in blocks of about this many examples.
+PARTITIONS_PER_TASK = 10
+BLOCK_ROWS = 65_536
+
+# Bins are placed by a sample of at least this many examples. All are then counted in them.
+MIN_SAMPLE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +53,42 @@ class BoostingSettings:
     min_leaf_rows: int = 20
     seed: int = 7
 
+    def __post_init__(self):
+        if min(self.n_trees, self.max_depth + 1, self.max_bins - 1, self.min_leaf_rows) < 1:
+            raise ValueError("boosting needs a tree, a depth from 0, two bins and a row per leaf")
+        if not 0 < self.step_size <= 1:
+            raise ValueError("step_size must be above 0 and at most 1")
+
+
+class FittedTrees(NamedTuple):
+    """Trees in the order in which they were fitted, and the weight of each."""
+
+    trees: list[list[Node]]
+    weights: list[float]
+
+    def rows(self) -> list[dict]:
+        return [
+            {"tree": number, "node": at, "weight": weight, **node._asdict()}
+            for number, (tree, weight) in enumerate(zip(self.trees, self.weights))
+            for at, node in enumerate(tree)
+        ]
+
+    def ensemble(self) -> TreeEnsemble:
+        return TreeEnsemble.from_nodes(pd.DataFrame(self.rows()))
+
+
+class Sample(NamedTuple):
+    """A `fraction` of the examples, enough to place `n_bins` and independent of their number."""
+
+    inputs: np.ndarray
+    actual: np.ndarray
+    fraction: float
+    n_bins: int
+
+    def grid(self, weights: np.ndarray, total_weight: float) -> Grid:
+        """The bins, given the weights of the sample and that of all examples together."""
+        return Grid.of(self.inputs, weights, self.fraction * total_weight, self.n_bins)
+
 
 def laid_out(series: DataFrame, n_examples: int) -> DataFrame:
     """The series in partitions that suit a fit to that many of their examples.
@@ -52,28 +102,101 @@ def laid_out(series: DataFrame, n_examples: int) -> DataFrame:
     return checkpointed(series.repartition(n_parts, *MARKET).sortWithinPartitions(*MARKET))
 
 
-def booster(settings: BoostingSettings) -> GBTRegressor:
-    return GBTRegressor(
-        maxIter=settings.n_trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        stepSize=settings.step_size,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-    )
-
-
-def fit_trees(examples: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+def example_blocks(
+    examples: DataFrame, held_out: Column, given: TreeEnsemble | None = None
+) -> RDD:
+    """Pairs of blocks, to train on and `held_out`, labelled with what `given` trees miss."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            inputs, labels = _inputs(batch["x"]), batch["actual"].to_numpy()
+            block = Block.of(inputs, labels - given.predict(inputs) if given else labels)
+            packed = pickle.dumps((tuple(block), batch["held_out"].to_numpy(zero_copy_only=False)))
+            yield pa.record_batch([[packed]], names=["block"])
+
+    def pair(pieces: list[tuple]) -> tuple[Block, Block]:
+        blocks, marks = zip(*pieces)
+        block, is_held_out = Block.joined(blocks), np.concatenate(marks)
+        return block.only(~is_held_out), block.only(is_held_out)
+
+    def gather(rows: Iterator[tuple]) -> Iterator[tuple[Block, Block]]:
+        pieces, n_rows = [], 0
+        for (packed,) in rows:
+            pieces.append(pickle.loads(packed))
+            if (n_rows := n_rows + len(pieces[-1][1])) >= BLOCK_ROWS:
+                yield pair(pieces)
+                pieces, n_rows = [], 0
+        if pieces:
+            yield pair(pieces)
+
+    points = examples.select("x", F.col("actual").cast("double"), held_out.alias("held_out"))
+    packed = points.mapInArrow(pack, "block binary").rdd
+    cores = packed.context.defaultParallelism
+    waves = ceil(packed.getNumPartitions() / (cores * PARTITIONS_PER_TASK))
+    return packed.coalesce(cores * max(waves, 1)).mapPartitions(gather)
+
+
+def draw_sample(examples: DataFrame, n_examples: int, settings: BoostingSettings) -> Sample:
+    """The examples that place the bins, drawn as Spark ML draws them from these partitions."""
+    n_bins = min(settings.max_bins, n_examples)
+    fraction = min(max(n_bins**2, MIN_SAMPLE_ROWS) / n_examples, 1.0)
+    if fraction < 1:
+        spark, key = examples.sparkSession, F.xxhash64(*MARKET, "report_date")
+        keys = examples.select(key.alias("drawn"))._jdf
+        seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(settings.seed).nextInt()
+        drawn = keys.javaRDD().sample(False, fraction, seed)
+        drawn = DataFrame(spark._jsparkSession.createDataFrame(drawn, keys.schema()), spark)
+        examples = examples.join(F.broadcast(drawn), key == F.col("drawn"), "left_semi")
+    rows = examples.select("x", F.col("actual").cast("double")).toArrow()
+    return Sample(_inputs(rows["x"].combine_chunks()), rows["actual"].to_numpy(), fraction, n_bins)
+
+
+@contextmanager
+def cached_in_turn() -> Iterator[Callable[[RDD], RDD]]:
+    """A function that caches blocks made from the last ones, and lets go of all before those.
+
+    The caller reads each before making the next. A lost partition is made again from the examples.
+    """
+    kept = []
+
+    def cached(blocks: RDD) -> RDD:
+        if len(kept) > 1:
+            kept.pop(0).unpersist()
+        kept.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        return blocks
+
+    try:
+        yield cached
+    finally:
+        for blocks in kept:
+            blocks.unpersist()
+
+
+def boost(blocks: RDD, grid: Grid, settings: BoostingSettings) -> FittedTrees:
+    """The first tree fits the labels, and each later one the slope of the squared error left."""
+    fitted, blocks = FittedTrees([], []), blocks.map(grid.ranked)
+    with cached_in_turn() as cached:
+        for number in range(settings.n_trees):
+            tree = grow_tree(cached(blocks), grid, settings.max_depth, settings.min_leaf_rows)
+            slope, weight = (2, settings.step_size) if number else (1, 1.0)
+            tree = [node._replace(leaf_value=slope * node.leaf_value) for node in tree]
+            blocks = blocks.map(partial(left_over, grid.for_ranks(tree), weight))
+            fitted.trees.append(tree)
+            fitted.weights.append(weight)
+    return fitted
+
+
+def fit_trees(examples: DataFrame, settings: BoostingSettings) -> FittedTrees:
     """Fit `actual` to `x` over all the examples, which should come from `laid_out` series."""
-    points = examples.select(
-        array_to_vector("x").alias("features"), F.col("actual").cast("double").alias("label")
-    )
-    return booster(settings).fit(points)
+    n_examples = examples.count()
+    sample = draw_sample(examples, n_examples, settings)
+    grid = sample.grid(np.ones(len(sample.inputs)), n_examples)
+    return boost(example_blocks(examples, F.lit(False)).keys(), grid, settings)
 
 
 def fit_history(
     series: DataFrame, end: date, settings: BoostingSettings, lag_offset: int = 0
-) -> tuple[GBTRegressionModel | None, int]:
+) -> tuple[FittedTrees | None, int]:
     """The trees fitted to all examples before a day, if there are any, and their number."""
     if not (n_examples := examples_before(series, end, lag_offset).count()):
         return None, 0
@@ -81,29 +204,19 @@ def fit_history(
     return fit_trees(training, settings), n_examples
 
 
-def node_table(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:
+def node_table(spark: SparkSession, model: FittedTrees) -> DataFrame:
     """The fitted trees in the layout of `tree_nodes`."""
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        model.write().save(folder)
-        saved = spark.read.schema(SAVED_NODES).parquet(f"{folder}/data")
-        weight = F.get(F.lit(list(model.treeWeights)), "treeID").alias("weight")
-        nodes = saved.select("treeID", weight, "nodeData.*").selectExpr(
-            "bigint(treeID) AS tree",
-            "bigint(id) AS node",
-            "weight",
-            "split.featureIndex AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "bigint(leftChild) AS left_child",
-            "bigint(rightChild) AS right_child",
-            "prediction AS leaf_value",
-        )
-        return checkpointed(nodes.coalesce(1))
-
-
-def check_stored_copy(model: GBTRegressionModel, stored: TreeEnsemble, examples: DataFrame) -> None:
+    return small_table(spark, model.rows(), SCHEMAS["tree_nodes"]).coalesce(1)
+
+
+def check_stored_copy(model: FittedTrees, stored: TreeEnsemble, examples: DataFrame) -> None:
     """Refuse a stored model that does not predict like the fitted one on every example."""
-    fitted = model.transform(examples.withColumn("features", array_to_vector("x")))
-    gap = F.abs(model_output(stored, "x") - F.col("prediction")) / (1 + F.abs("prediction"))
-    worst = fitted.agg(F.max(gap)).first()[0]
+    fitted = model_output(model.ensemble(), "x")
+    gap = F.abs(model_output(stored, "x") - fitted) / (1 + F.abs(fitted))
+    worst = examples.agg(F.max(gap)).first()[0]
     if worst is not None and not worst < 1e-6:
         raise RuntimeError(f"the stored trees are off the fitted ones by a fraction of {worst}")
+
+
+def _inputs(lists: pa.ListArray) -> np.ndarray:
+    return flat_values(lists).reshape(-1, INPUT_WIDTH)

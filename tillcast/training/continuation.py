@@ -5,19 +5,29 @@ remaining error. Least squares under those weights is a step down the absolute e
 pulls no harder than an ordinary miss, and no label has to be capped.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from math import expm1
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel
+import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.scoring import model_output
-from tillcast.sources.workspace import checkpointed, side_by_side
-from tillcast.training.boosting import BoostingSettings, booster, node_table
+from tillcast.training.boosting import (
+    BoostingSettings,
+    FittedTrees,
+    boost,
+    cached_in_turn,
+    draw_sample,
+    example_blocks,
+    node_table,
+)
+from tillcast.training.histograms import Block, left_over
 
 
 @dataclass(frozen=True)
@@ -33,14 +43,14 @@ class UpdateSettings:
 
 
 class Continuation(NamedTuple):
-    """The `stages` fitted on top of the `given` trees.
+    """All trees that were `added` to the `given` ones on trial.
 
     `errors` has the mean absolute validation error with 0, 1, 2, ... of their trees. It is empty if
     there was nothing to validate on.
     """
 
     given: TreeEnsemble
-    stages: list[GBTRegressionModel]
+    added: FittedTrees
     errors: list[float]
     train_rows: int
 
@@ -51,30 +61,16 @@ class Continuation(NamedTuple):
 
     def nodes(self, given: DataFrame) -> DataFrame:
         """The given trees' nodes as they are, and after them those of the added trees."""
-        spark, first = given.sparkSession, given.agg(F.max("tree")).first()[0] + 1
-        size = self.stages[0].getNumTrees if self.stages else 1
-        starts = range(first, first + self.added_trees, size)
-        reads = [partial(node_table, spark, stage) for stage in self.stages[: len(starts)]]
-        added = [
-            nodes.withColumn("tree", F.col("tree") + start)
-            for nodes, start in zip(side_by_side(spark, *reads), starts)
-        ]
-        nodes = reduce(DataFrame.unionByName, added, given)
-        return nodes.where(F.col("tree") < starts.stop).coalesce(1)
+        first = given.agg(F.max("tree")).first()[0] + 1
+        kept = node_table(given.sparkSession, self.added).where(F.col("tree") < self.added_trees)
+        return given.unionByName(kept.withColumn("tree", F.col("tree") + first)).coalesce(1)
 
     def check_stored_copy(self, stored: TreeEnsemble, examples: DataFrame) -> None:
         """Refuse a stored model that does not predict like the fitted one on every example."""
+        added = self.added.ensemble().first(self.added_trees) if self.added_trees else None
         output = model_output(stored, "x")
-        rows = examples.select(
-            array_to_vector("x").alias("features"),
-            (output - model_output(self.given, "x")).alias("gap"),
-            (1 + F.abs(output)).alias("size"),
-        )
-        trees = [pair for stage in self.stages for pair in zip(stage.trees, stage.treeWeights)]
-        for tree, weight in trees[: self.added_trees]:
-            gap = F.col("gap") - weight * F.col("prediction")
-            rows = tree.transform(rows).withColumn("gap", gap).drop("prediction")
-        worst = rows.agg(F.max(F.abs("gap") / F.col("size"))).first()[0]
+        fitted = sum(model_output(trees, "x") for trees in (self.given, added) if trees)
+        worst = examples.agg(F.max(F.abs(output - fitted) / (1 + F.abs(output)))).first()[0]
         if worst is not None and not worst < 1e-6:
             raise RuntimeError(f"the stored trees are off the fitted ones by a fraction of {worst}")
 
@@ -87,39 +83,73 @@ def continue_boosting(
 ) -> Continuation:
     """Fit trees to what `given` misses of the examples, apart from those that `validates` marks.
 
-    The given trees are evaluated once. Only sums and fitted trees leave the executors. Without
-    examples on both sides, or without any error left, no tree is tried.
+    Each example keeps its remaining error, so a stage never evaluates earlier trees again. Only
+    sums and the sample that places the bins leave the executors. Without examples on both sides,
+    or without any error left, no tree is tried.
     """
-    points = checkpointed(
-        examples.select(
-            array_to_vector("x").alias("features"),
-            (F.col("actual").cast("double") - model_output(given, "x")).alias("label"),
-            validates.alias("validates"),
-            F.lit(1.0).alias("weight"),
-        )
-    )
-    train_rows, error = points.selectExpr(
-        "count_if(NOT validates)", "avg(abs(label)) FILTER (WHERE validates)"
-    ).first()
-    stages, errors = [], [] if error is None else [error]
-    while errors and train_rows and (weighted := _reweighted(points.where("NOT validates"))):
-        stage, lowest = booster(settings.stage).setWeightCol("weight").fit(weighted), min(errors)
-        stages.append(stage)
-        errors += stage.evaluateEachIteration(points.where("validates"), "absolute")
-        if min(errors) >= (1 - settings.tolerance) * lowest:
-            break
-        left = F.col("label") - F.col("prediction")
-        points = stage.transform(points).withColumn("label", left).drop("prediction")
-    return Continuation(given, stages, errors, train_rows)
-
-
-def _reweighted(training: DataFrame) -> DataFrame | None:
-    """The points weighted by their inverse error, or None if less than a cent is missed.
+    added = FittedTrees([], [])
+    with cached_in_turn() as cached:
+        pairs = cached(example_blocks(examples, validates, given))
+        missed = _misses(pairs)
+        errors = [missed.valid_sum / missed.valid_rows] if missed.valid_rows else []
+        train_rows = int(missed.train_rows)
+        if not (errors and missed.by_a_cent):
+            return Continuation(given, added, errors, train_rows)
+        sample = draw_sample(examples.where(~validates), train_rows, settings.stage)
+        drawn = Block.of(sample.inputs, sample.actual - given.predict(sample.inputs))
+        while missed.by_a_cent:
+            reweighted = partial(_reweighted, expm1(missed.log_sum / train_rows))
+            weighted, lowest = pairs.keys().map(reweighted), min(errors)
+            total_weight = weighted.map(lambda block: block.weights.sum()).sum()
+            grid = sample.grid(reweighted(drawn).weights, total_weight)
+            stage = boost(weighted, grid, settings.stage)
+            added = FittedTrees(added.trees + stage.trees, added.weights + stage.weights)
+            sums = pairs.values().map(partial(_errors_by_tree, stage)).sum()
+            errors += (sums / missed.valid_rows).tolist()
+            if min(errors) >= (1 - settings.tolerance) * lowest:
+                break
+            pairs, [drawn] = cached(pairs.map(partial(_after, stage))), _after(stage, [drawn])
+            missed = _misses(pairs)
+    return Continuation(given, added, errors, train_rows)
+
+
+class Misses(NamedTuple):
+    """Sums over the absolute errors left in training, and then over those in validation."""
+
+    train_rows: float
+    by_a_cent: float
+    log_sum: float
+    valid_rows: float
+    valid_sum: float
+
+
+def _misses(pairs: RDD) -> Misses:
+    def sums(pair: Sequence[Block]) -> list[float]:
+        train, valid = (np.abs(block.labels) for block in pair)
+        return [len(train), (train >= 0.01).sum(), np.log1p(train).sum(), len(valid), valid.sum()]
+
+    return Misses(*pairs.map(sums).fold(np.zeros(len(Misses._fields)), np.add).tolist())
+
+
+def _reweighted(typical: float, block: Block) -> Block:
+    """The examples weighted by their inverse error.
 
     Errors under half the typical one count alike, or a point that is met exactly would outweigh
     all others. The typical error is a geometric mean, which no spike can move far.
     """
-    missed = F.abs("label")
-    typical, worst = training.agg(F.expm1(F.avg(F.log1p(missed))), F.max(missed)).first()
-    weight = 1 / F.greatest(missed / (typical / 2), F.lit(1.0))
-    return training.withColumn("weight", weight) if worst >= 0.01 else None
+    return block._replace(weights=1 / np.maximum(np.abs(block.labels) / (typical / 2), 1))
+
+
+def _errors_by_tree(stage: FittedTrees, block: Block) -> np.ndarray:
+    """The summed absolute error after each of a stage's trees."""
+    sums = []
+    for tree, weight in zip(*stage):
+        block = left_over(tree, weight, block)
+        sums.append(np.abs(block.labels).sum())
+    return np.array(sums)
+
+
+def _after(stage: FittedTrees, blocks: Sequence[Block]) -> Sequence[Block]:
+    for tree, weight in zip(*stage):
+        blocks = [left_over(tree, weight, block) for block in blocks]
+    return blocks
