@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.dedupe import latest_rows
+from tillcast.operators.dedupe import latest_rows, maybe_repeated
 from tillcast.operators.rollup import pack_subsets
-from tillcast.operators.skew import narrowed
+from tillcast.operators.skew import key_marks, narrowed
 from tillcast.rules import MARKET
 
 VALUES = ("market_id", "report_date", "subscription_type", "revenue", "flag")
@@ -21,6 +21,12 @@ def distinct_facts(facts: DataFrame, *columns: str) -> DataFrame:
     return facts.select("row_seq", *columns).dropDuplicates(["row_seq"])
 
 
+def contested_marks(facts: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The `key_marks` of the source rows that are repeated or have `rivals`. No other must move."""
+    contested = maybe_repeated(facts, "row_seq").union(rivals.select("row_seq"))
+    return key_marks(contested, ["row_seq"])
+
+
 def of_touched_markets(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     """All facts of the markets that corrections take rows from or bring rows to, and few others."""
     sources = narrowed(facts, corrections, ["row_seq"]).select(*MARKET)

@@ -18,6 +18,24 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return winners.select(*keys, "winner.*")
 
 
+def maybe_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Every value of an integer key that several rows have, null too, and few others.
+
+    Keys are shuffled as bits, 64 neighbours to a row. Where keys that come twice account for all
+    of a block's surplus rows, they alone are named. Otherwise all its keys are.
+    """
+    bit = F.expr(f"shiftleft(1L, int(coalesce({key}, 0) & 63))")
+    blocks = rows.groupBy(F.shiftright(key, 6).alias("block")).agg(
+        F.bit_or(bit).alias("seen"),
+        F.bit_or(bit).bitwiseXOR(F.bit_xor(bit)).alias("even"),
+        (F.count("*") - F.bit_count(F.bit_or(bit))).alias("surplus"),
+    )
+    places = blocks.where("surplus > 0").selectExpr(
+        "block", "IF(surplus = bit_count(even), even, seen) AS named", "explode(sequence(0, 63)) at"
+    )
+    return places.where("bit_get(named, at) = 1").selectExpr(f"shiftleft(block, 6) + at AS {key}")
+
+
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """The first row of each value of an integer key in a stream, however late its copies come.
 

@@ -64,6 +64,16 @@ def ledger_changes(entries: DataFrame, facts: DataFrame, corrections: DataFrame)
     )
 
 
+def first_entries(facts: DataFrame) -> DataFrame:
+    """The `ledger_changes` of new facts without copy or correction, less the null columns."""
+    return facts.select(
+        "row_seq",
+        F.struct(*VALUES, "loaded_at").alias("original"),
+        F.lit(True).alias("is_new_fact"),
+        F.struct(*VALUES).alias("after"),
+    )
+
+
 def changed_markets(changes: DataFrame) -> DataFrame:
     """The markets whose original or current rows differ after `ledger_changes`."""
     named = "array(before.market_id, after.market_id, IF(is_new_fact, original.market_id, NULL))"

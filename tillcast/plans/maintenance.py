@@ -42,7 +42,8 @@ def merge_revenue_corrections(
     ledger = FactLedger(spark, f"{output}/fact_ledger", tables.size("offer_revenue"))
     feeds = "offer_revenue", "revenue_corrections"
     with new_rows(tables, f"{output}/merged_files", *feeds) as (facts, issued):
-        ledger.commit(ledger.changes(facts, issued))
+        with ledger.changes(facts, issued) as changes:
+            ledger.apply(changes)
     return current_facts(ledger.read())
 
 

@@ -22,15 +22,22 @@ BUCKET_BYTES = 64 << 20
 MIN_BUCKETS = 8
 MAX_BUCKETS = 65_536
 
+# Rows are written from where they lie only if that gives files of this many rows on average.
+MIN_FILE_ROWS = 20_000
+
 BUCKET = "_bucket"
 BUCKET_COUNT = "_BUCKETS-"
 
 
 class Division(NamedTuple):
-    """The key column by whose hash a table is divided, and the size that it is expected to have."""
+    """The key column by whose hash a table is divided, and the size that it is expected to have.
+
+    In a large table, integer keys that differ only in their last `run_bits` share a bucket.
+    """
 
     column: str
     expected_bytes: int = 0
+    run_bits: int = 0
 
 
 class KeyedTable:
@@ -89,19 +96,31 @@ class KeyedTable:
         return reduce(DataFrame.unionByName, [self._present(changes), untouched, self._copy(quiet)])
 
     def commit(
-        self, rows: DataFrame, number: int | None = None, removed: Column | None = None
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        removed: Column | None = None,
+        in_order: Column | None = None,
     ) -> None:
-        """Upsert `rows`, which hold each key once, and delete the keys where `removed` holds."""
+        """Upsert `rows`, which hold each key once, and delete the keys where `removed` holds.
+
+        `in_order` marks rows that are cheap to read twice and likely to lie beside others of their
+        bucket. If they do, they are written without a shuffle.
+        """
         number = self.versions.next_number() if number is None else number
         changes = rows.select(
             *self.schema.names,
             F.lit(number).cast("bigint").alias("_commit"),
             (F.lit(False) if removed is None else removed.eqNullSafe(True)).alias("_removed"),
+            (F.lit(False) if in_order is None else in_order.eqNullSafe(True)).alias("_in_order"),
         )
         whole, change_sets = self._layers(number)
         kind = self._next_kind(whole, change_sets)
-        content = changes
-        if kind != CHANGES and whole is not None:
+        merges, unmoved = kind != CHANGES and whole is not None, None
+        if in_order is not None and not merges and self._fill_files(changes.where("_in_order")):
+            changes, unmoved = changes.where("NOT _in_order"), changes.where("_in_order")
+        content = changes.drop("_in_order")
+        if merges:
             # `rows` may be a stateful micro-batch, which one plan must not read twice.
             content = content.unionByName(self._changes(self._folders(change_sets)))
             if kind == WHOLE:
@@ -114,19 +133,35 @@ class KeyedTable:
         writer = content.write
         if self.division:
             divided = content.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            if unmoved is not None:
+                divided = divided.union(unmoved.select(*content.columns, self._bucket()))
             writer = divided.write.partitionBy(BUCKET)
         with self.versions.writing(number, kind) as folder:
-            writer.parquet(folder)
+            writer.parquet(folder, compression="zstd")
+
+    def _is_large(self) -> bool:
+        return bool(self.division) and self.division.expected_bytes >= BUCKET_BYTES
+
+    def _fill_files(self, rows: DataFrame) -> bool:
+        """Whether the rows, written by the tasks that read them, would give no swarm of files."""
+        if not self._is_large():
+            return False
+        places = rows.select(F.spark_partition_id().alias("task"), self._bucket().alias(BUCKET))
+        mean_rows = places.groupBy("task", BUCKET).count().agg(F.avg("count")).first()[0]
+        return (mean_rows or 0) >= MIN_FILE_ROWS
 
     def _bucket(self) -> Column:
         path = self.versions.path
         noted = [name for name in files.names_in(self.spark, path) if name.startswith(BUCKET_COUNT)]
         if noted:
-            count = int(noted[0].removeprefix(BUCKET_COUNT))
+            count, _, bits = noted[0].removeprefix(BUCKET_COUNT).partition("-")
+            count, bits = int(count), int(bits or 0)
         else:
             count = min(max(self.division.expected_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
-            files.mark(self.spark, f"{path}/{BUCKET_COUNT}{count}")
-        return F.pmod(F.xxhash64(self.division.column), F.lit(count))
+            bits = self.division.run_bits if self._is_large() else 0
+            files.mark(self.spark, f"{path}/{BUCKET_COUNT}{count}-{bits}")
+        run = F.shiftright(self.division.column, bits) if bits else self.division.column
+        return F.pmod(F.xxhash64(run), F.lit(count))
 
     def _folders(self, versions: list[str], buckets: set[int] | None = None) -> dict[str, int]:
         """The versions' folders of those buckets, by default all, each with its bucket."""

@@ -1,12 +1,16 @@
 """The stored ledger of facts and corrections, and the daily tables that follow its changes."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY, first_flag, flag_order, money_sum
-from tillcast.operators.ledger import ledger_changes
+from tillcast.operators.corrections import contested_marks
+from tillcast.operators.ledger import first_entries, ledger_changes
 from tillcast.operators.rollup import roll_up_days
-from tillcast.operators.skew import narrowed
+from tillcast.operators.skew import narrowed, set_apart
 from tillcast.rules import MARKET
 from tillcast.sources.keyed_table import Division, KeyedTable
 from tillcast.sources.tables import FACT_VALUES
@@ -18,6 +22,12 @@ LEDGER_SCHEMA = (
     f" {FACT_VALUES}>"
 )
 
+# A large ledger keeps runs of half a million source rows together.
+RUN_BITS = 19
+
+# From this many facts in a batch, it pays to find those that need no merging.
+LARGE_BATCH = 500_000
+
 # About how many fact rows make a day, which sizes the daily tables.
 ROWS_PER_DAY = 10
 
@@ -37,24 +47,45 @@ class FactLedger(KeyedTable):
     """A ledger as `operators.ledger` describes it, for facts of about `n_bytes`."""
 
     def __init__(self, spark: SparkSession, path: str, n_bytes: int):
-        by_row = Division("row_seq", n_bytes)
+        by_row = Division("row_seq", n_bytes, RUN_BITS)
         super().__init__(spark, path, LEDGER_SCHEMA, ["row_seq"], division=by_row)
 
+    @contextmanager
     def changes(
         self, facts: DataFrame, corrections: DataFrame, number: int | None = None
-    ) -> DataFrame:
-        """What commit `number`, by default the next, has to store for these arrivals.
+    ) -> Iterator[DataFrame]:
+        """For a block, what commit `number`, by default the next, has to store for these arrivals.
 
         New facts may touch every bucket, but mostly number above all stored rows. Looking them up
         by their range lets Parquet skip the older files. Corrections read their own buckets, both
         within that range and outside it.
+
+        Of a large batch, only facts that are repeated, corrected or stored already are shuffled and
+        merged. The others stay `in_order`. The changes are cheap to read several times.
         """
-        lowest, highest = facts.agg(F.min("row_seq"), F.max("row_seq")).first()
+        lowest, highest, size = facts.selectExpr("min(row_seq)", "max(row_seq)", "count(*)").first()
         in_range = F.lit(False) if lowest is None else F.col("row_seq").between(lowest, highest)
         named = facts.select("row_seq").union(corrections.select("row_seq")).where(in_range)
         within = self.read(number, near=named).where(in_range)
         outside = self.read(number, near=corrections).where(~in_range)
-        return ledger_changes(within.union(outside), facts, corrections)
+        with ExitStack() as tables:
+            plain = None
+            if size >= LARGE_BATCH:
+                stored = narrowed(within.select(*self.keys), facts, self.keys)
+                marks = contested_marks(facts, stored.union(corrections.select(*self.keys)))
+                marks = tables.enter_context(staged(self.spark, marks))
+                facts, plain = set_apart(facts, marks, self.keys)
+            merged = ledger_changes(within.union(outside), facts, corrections)
+            changes = tables.enter_context(staged(self.spark, merged))
+            changes = changes.withColumn("in_order", F.lit(False))
+            if plain is not None:
+                entered = first_entries(plain).withColumn("in_order", F.lit(True))
+                changes = changes.unionByName(entered, allowMissingColumns=True)
+            yield changes
+
+    def apply(self, changes: DataFrame, number: int | None = None) -> None:
+        """Commit the `changes` that were worked out for that number."""
+        self.commit(changes, number, in_order=F.col("in_order"))
 
 
 class CorrectedDays:
@@ -75,7 +106,7 @@ class CorrectedDays:
     def apply(self, changes: DataFrame, number: int) -> None:
         """Commit the ledger's changes under a number. A day left without rows is removed."""
         moves = _row_moves(changes)
-        self.rows.commit(moves, number, removed=F.col("leaves"))
+        self.rows.commit(moves, number, removed=F.col("leaves"), in_order=F.col("in_order"))
         sides = [changes.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in SIDES]
         named = DataFrame.union(*sides).selectExpr("market_id", _day_no("report_date"))
         with staged(self.spark, named.distinct()) as touched:
@@ -134,6 +165,6 @@ def _row_moves(changes: DataFrame) -> DataFrame:
         for side in SIDES
     ]
     both = "array(after, IF(before.day_no <=> after.day_no, NULL, before))"
-    return changes.selectExpr("row_seq", *placed).selectExpr(
-        "row_seq", f"inline(array_compact({both}))"
+    return changes.selectExpr("row_seq", "in_order", *placed).selectExpr(
+        "row_seq", "in_order", f"inline(array_compact({both}))"
     )

@@ -13,7 +13,7 @@ from tillcast.sources.headed_csv import CSV_FILES
 from tillcast.sources.ledgers import FactLedger
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables, arriving_files
-from tillcast.sources.workspace import side_by_side, staged
+from tillcast.sources.workspace import side_by_side, small_tasks, staged
 from tillcast.streaming.runner import drain, each_batch
 
 FEEDS = ("offer_revenue", "revenue_corrections")
@@ -35,14 +35,14 @@ def follow_changes(
     A file stream takes each name once, but an export may be rewritten in place as it grows. What
     such a file adds to the ledger is landed beside it, and joins the stream from there.
     """
-    spark = tables.spark
-    ledger = FactLedger(spark, f"{folder}/ledger", tables.size("offer_revenue"))
+    spark, n_bytes = tables.spark, tables.size("offer_revenue")
+    ledger = FactLedger(spark, f"{folder}/ledger", n_bytes)
 
     def merge(arrived: DataFrame, batch: int) -> None:
         with staged(spark, arrived) as rows:
             facts, issued = (rows.where(test("correction_id")) for test in (F.isnull, F.isnotnull))
-            with staged(spark, ledger.changes(facts, issued, batch)) as changes:
-                steps = [partial(step, changes, batch) for step in (ledger.commit, handle)]
+            with ledger.changes(facts, issued, batch) as changes:
+                steps = [partial(step, changes, batch) for step in (ledger.apply, handle)]
                 side_by_side(spark, *steps)
 
     log = FileLog(tables, f"{folder}/taken_files", *FEEDS)
@@ -52,7 +52,7 @@ def follow_changes(
 
     both = _as_one(*[tables.stream(feed, files_per_batch) for feed in FEEDS])
     landed = arriving_files(spark).schema(both.schema).parquet(f"{folder}/rewritten/*")
-    with log.streaming(unseen):
+    with log.streaming(unseen), small_tasks(spark, n_bytes):
         drain(spark, each_batch(both.union(landed), f"{folder}/checkpoint", merge))
 
 
@@ -84,7 +84,7 @@ def _as_one(facts: DataFrame, issued: DataFrame) -> DataFrame:
 
 def _land_news(ledger: FactLedger, facts: DataFrame, issued: DataFrame, path: str) -> None:
     """Append only the rows that change the ledger. Landing one twice does no harm."""
-    with staged(ledger.spark, ledger.changes(facts, issued)) as changes:
+    with ledger.changes(facts, issued) as changes:
         new_facts = changes.where("is_new_fact").select("row_seq", "original.*")
         winners = changes.where("correction IS NOT NULL").select("row_seq", "correction.*")
         _as_one(new_facts, winners).write.mode("append").parquet(path)
