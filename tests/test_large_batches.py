@@ -18,6 +18,7 @@ from tillcast.streaming import results_sql
 # Per job: its SQL, and the number of runs over which the rows arrive.
 LEDGER_JOBS = {
     "stream_reforecasts": (results_sql.STREAM_REFORECASTS, 1),
+    "stream_daily_report": (results_sql.STREAM_DAILY_REPORT, 1),
 }
 
 
