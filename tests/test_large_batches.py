@@ -10,10 +10,10 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.folders import add_file
 from tillcast.catalog import all_jobs
 from tillcast.operators.dedupe import maybe_repeated
-from tillcast.sources import keyed_table, ledgers
+from tillcast.sources import day_store, keyed_table, ledgers
 from tillcast.sources.keyed_table import Division, KeyedTable
 from tillcast.sources.workspace import PARTITIONS, TASK_BYTES, TASK_SIZES, small_tasks
-from tillcast.streaming import results_sql
+from tillcast.streaming import results_sql, stored_days
 
 # Per job: its SQL, and the number of runs over which the rows arrive.
 LEDGER_JOBS = {
@@ -45,6 +45,16 @@ def test_most_facts_need_no_merge(spark, awkward_tables, folder_with, output, mo
     assert 0 < sum(merged) < len(feeds["offer_revenue"]) / 2
 
 
+def test_a_bulk_load_keeps_a_markets_month_in_one_file(spark, awkward_dir, output, monkeypatch):
+    monkeypatch.setattr(stored_days, "BULK_BYTES", 1)
+    monkeypatch.setattr(day_store, "CROWDED_ROWS", 400)
+    found = stored_days.forecast_segmented_from_stored_days(spark, awkward_dir, output)
+    assert_same_rows(found, run_sql(results_sql.FORECAST_SEGMENTED_FROM_STORED_DAYS, awkward_dir))
+    [loads] = Path(output).glob("stored_type_days/*/*/loads")
+    places = spark.read.parquet(str(loads)).select("market_id", "month", "_metadata.file_path")
+    assert places.distinct().count() == places.drop("file_path").distinct().count()
+
+
 def test_every_repeated_key_is_named(spark):
     keys = [*range(-200, 800), -65, 63, 64, 300, 300, None, None, *[2**63 - 1, -(2**63)] * 4]
     rows = spark.createDataFrame([(key,) for key in keys], "id bigint")

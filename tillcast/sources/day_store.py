@@ -14,7 +14,7 @@ from tillcast.functions.dates import utc_date
 from tillcast.functions.days import count_before, days_before
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.segments import SegmentMap
-from tillcast.operators.skew import narrowed
+from tillcast.operators.skew import key_marks, narrowed, set_apart
 from tillcast.operators.tails import counts_from, roll_tails
 from tillcast.rules import CONTEXT_DAYS, MARKET
 from tillcast.sources import files
@@ -36,6 +36,9 @@ TAIL_SCHEMA = f"market_id bigint, days array<struct<{DAY_FIELDS}>>, known_on dat
 UNTYPED = -(2**63)
 SPAN_KEY = [*MARKET, "subscription_type"]
 
+# A market with more facts than this in a batch is rolled up before it is brought to one task.
+CROWDED_ROWS = 50_000
+
 # One pass over the loads makes at most this many versions of the tails.
 VERSIONS_PER_PASS = 32
 
@@ -61,19 +64,19 @@ class DayStore:
         self.log = MonthlyLog(spark, f"{path}/loads", LOAD_SCHEMA, MARKET, max_pieces)
         self.spans = KeyedTable(spark, f"{path}/spans", SPAN_SCHEMA, SPAN_KEY)
 
-    def append(self, facts: DataFrame, batch: int) -> None:
-        """Add facts that are in no other batch. Adding the last batch again replaces it."""
+    def append(self, facts: DataFrame, batch: int, in_bulk: bool = False) -> None:
+        """Add facts that are in no other batch. Adding the last batch again replaces it.
+
+        Loads by type are nearly as many as their facts. `in_bulk` moves them once, by market, and
+        they are rolled up and written there.
+        """
         if not self.by_type:
             facts = facts.withColumn("subscription_type", F.lit(None).cast("bigint"))
         keys = [*SPAN_KEY, utc_date("loaded_at").alias("load_date"), "report_date"]
-        loads = facts.groupBy(*keys).agg(
-            money_sum().alias("revenue"),
-            first_flag().alias("flag"),
-            F.min(flag_order()).alias("row_seq"),
-            F.count("*").alias("n_rows"),
-        )
+        rows = facts.select(*keys, "revenue", "flag", "row_seq", F.lit(1).alias("n_rows"))
+        loads = _rolled_up(_by_market(rows) if in_bulk else rows)
         month = 12 * F.year("report_date") + F.month("report_date") - 1
-        stored = self.log.append(loads.withColumn("month", month), batch)
+        stored = self.log.append(loads.withColumn("month", month), batch, in_bulk)
         code = F.coalesce("subscription_type", F.lit(UNTYPED))
         before = self.spans.read(batch)
         spans = before.union(stored.select("market_id", code, "month", "month")).groupBy(*SPAN_KEY)
@@ -190,6 +193,22 @@ class TailStore:
         return reader.parquet(*folders).drop("batch")
 
 
+def _rolled_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SPAN_KEY, "load_date", "report_date").agg(
+        money_sum().alias("revenue"),
+        first_flag().alias("flag"),
+        F.min(flag_order()).alias("row_seq"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+
+
+def _by_market(rows: DataFrame) -> DataFrame:
+    """Each market's rows in one partition, with those of crowded markets rolled up beforehand."""
+    crowded = rows.groupBy(*MARKET).count().where(F.col("count") > CROWDED_ROWS)
+    many, few = set_apart(rows, checkpointed(key_marks(crowded, MARKET)), MARKET)
+    return few.unionByName(_rolled_up(many)).repartition(*MARKET)
+
+
 def _extended(series: DataFrame, more: DataFrame) -> DataFrame:
     """The series together with those of further months."""
 

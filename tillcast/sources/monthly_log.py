@@ -47,9 +47,13 @@ class MonthlyLog:
     order: Sequence[str]
     max_pieces: int = MAX_PIECES
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the next batch, or the last one again in its place, and return the stored copy."""
-        self._write(rows.withColumns({"batch": F.lit(batch), "batches": F.lit(f"{batch}_{batch}")}))
+    def append(self, rows: DataFrame, batch: int, in_bulk: bool = False) -> DataFrame:
+        """Store the next batch, or the last one again in its place, and return the stored copy.
+
+        `in_bulk`, every task has enough rows for files of its own, so none is moved.
+        """
+        numbers = {"batch": F.lit(batch), "batches": F.lit(f"{batch}_{batch}")}
+        self._write(rows.withColumns(numbers), in_bulk)
         added = [Piece(batch, batch, folder) for folder in self._month_folders()]
         added = [piece for piece in added if files.exists(self.spark, piece.path)]
         merged = [
@@ -112,8 +116,8 @@ class MonthlyLog:
         stored = reader.option("basePath", self.path).parquet(*[piece.path for piece in pieces])
         return stored.select(*empty.columns)
 
-    def _write(self, rows: DataFrame) -> None:
-        by_month = rows.hint("rebalance", "month")
+    def _write(self, rows: DataFrame, in_bulk: bool = False) -> None:
+        by_month = rows if in_bulk else rows.hint("rebalance", "month")
         in_order = by_month.sortWithinPartitions("month", "batches", *self.order)
         replace_partitions(in_order, self.path, "month", "batches")
 
@@ -121,4 +125,4 @@ class MonthlyLog:
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write the rows in place of the partitions that they belong to, and leave the others."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression="zstd")

@@ -24,11 +24,14 @@ from tillcast.sources.day_store import DayStore, TailStore
 from tillcast.sources.model_store import chosen_forecaster
 from tillcast.sources.tables import Tables
 from tillcast.sources.versions import Version, Versions
-from tillcast.sources.workspace import checkpointed, output_folder
+from tillcast.sources.workspace import checkpointed, output_folder, small_tasks
 from tillcast.streaming.runner import drain, each_batch
 
 BUILD = "build"
 
+# From this many bytes of facts, a batch is added to a store by type in bulk.
+BULK_BYTES = 64 << 20
+
 
 def forecast_from_stored_days(
     spark: SparkSession,
@@ -75,7 +78,8 @@ def forecast_segmented_from_stored_days(
     forecaster = chosen_forecaster(tables, SEGMENTED, model_dir, model_version)
     days = updated_day_store(tables, output, "offer_revenue", files_per_batch, by_type=True)
     needs = CONTEXT_DAYS, horizon, forecaster.segments, MIN_SEGMENTED_ROWS
-    runs = with_plan(cut_at(days.series_around(as_of, *needs), as_of), horizon)
+    with small_tasks(spark, tables.size("offer_revenue")):
+        runs = with_plan(cut_at(days.series_around(as_of, *needs), as_of), horizon)
     return store_runs(forecaster.forecast(forecaster.judge(runs)), f"{output}/segmented", as_of)
 
 
@@ -151,11 +155,12 @@ def updated_day_store(
     if any(file["is_rewritten"] for file in unseen):
         _begun(builds, max(days.last_batch(), build.number) + 1)
         return updated_day_store(tables, output, feed, files_per_batch, by_type)
+    n_bytes = sum(file["length"] for file in unseen[:files_per_batch])
 
     def append(facts: DataFrame, batch: int) -> None:
-        days.append(facts, build.number + batch)
+        days.append(facts, build.number + batch, in_bulk=by_type and n_bytes >= BULK_BYTES)
 
-    with log.streaming(unseen):
+    with log.streaming(unseen), small_tasks(tables.spark, n_bytes):
         arriving = tables.stream(feed, files_per_batch)
         drain(tables.spark, each_batch(arriving, f"{days.path}/checkpoint", append))
     return days
