@@ -19,6 +19,7 @@ from tillcast.streaming import results_sql, stored_days
 LEDGER_JOBS = {
     "stream_reforecasts": (results_sql.STREAM_REFORECASTS, 1),
     "stream_daily_report": (results_sql.STREAM_DAILY_REPORT, 1),
+    "stream_corrected_revenue": (results_sql.STREAM_CORRECTED_REVENUE, 1),
 }
 
 
