@@ -1,16 +1,20 @@
 """Trees grown from packed blocks equal Spark ML's, from a small part of its memory."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from tests.support.made_up import tree_rows
+from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.lags import examples
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.scoring import model_output
 from tillcast.rules import INPUT_WIDTH
 from tillcast.training.boosting import BoostingSettings, fit_trees, laid_out
+from tillcast.training.continuation import UpdateSettings, continue_boosting
 from tillcast.training.histograms import Block
 
 
@@ -39,9 +43,35 @@ def test_a_block_gives_back_inputs_that_overlap_and_inputs_that_do_not():
 
 def test_the_trees_are_those_of_spark_ml(days):
     fitted = fit_trees(days, BoostingSettings(n_trees=3, max_depth=4))
-    points = days.select("x", array_to_vector("x").alias("features"), F.expr("double(actual) label"))
+    label = F.expr("double(actual) AS label")
+    points = days.select("x", array_to_vector("x").alias("features"), label)
     booster = GBTRegressor(
         maxIter=3, maxDepth=4, maxBins=64, stepSize=0.3, minInstancesPerNode=20, seed=7
     )
     gap = F.abs(F.col("prediction") - model_output(fitted.ensemble(), "x"))
     assert booster.fit(points).transform(points).agg(F.max(gap)).first()[0] < 1e-6
+
+
+def test_weighted_stages_are_those_of_spark_ml(days):
+    given = TreeEnsemble.from_nodes(pd.DataFrame(tree_rows(100.0)))
+    validates = F.expr("unix_date(report_date) >= 220")
+    settings = UpdateSettings(BoostingSettings(n_trees=2, max_depth=2), tolerance=0.5)
+    fit = continue_boosting(given, days, validates, settings)
+
+    label = F.expr("double(actual) - 100 AS label")
+    points, errors = days.select("report_date", array_to_vector("x").alias("features"), label), []
+    booster = GBTRegressor(
+        maxIter=2, maxDepth=2, maxBins=64, stepSize=0.3, minInstancesPerNode=20, seed=7
+    )
+    for _ in range(2):
+        training = points.where(~validates)
+        typical = training.selectExpr("expm1(avg(log1p(abs(label))))").first()[0]
+        weight = 1 / F.greatest(F.abs("label") / (typical / 2), F.lit(1.0))
+        stage = booster.setWeightCol("weight").fit(training.withColumn("weight", weight))
+        errors += stage.evaluateEachIteration(
+            points.where(validates).withColumn("weight", F.lit(1.0)), "absolute"
+        )
+        left = F.col("label") - F.col("prediction")
+        points = stage.transform(points).withColumn("label", left).drop("prediction")
+    assert fit.errors[1:] == pytest.approx(errors, rel=1e-9)
+    assert fit.added.weights == [1, 0.3] * 2
