@@ -10,6 +10,7 @@ from tests.support.compare import assert_same_rows, run_sql
 from tests.support.folders import add_file
 from tillcast.catalog import all_jobs
 from tillcast.operators.dedupe import maybe_repeated
+from tillcast.plans.maintenance_sql import MERGE_REVENUE_CORRECTIONS
 from tillcast.sources import day_store, keyed_table, ledgers
 from tillcast.sources.keyed_table import Division, KeyedTable
 from tillcast.sources.workspace import PARTITIONS, TASK_BYTES, TASK_SIZES, small_tasks
@@ -20,6 +21,7 @@ LEDGER_JOBS = {
     "stream_reforecasts": (results_sql.STREAM_REFORECASTS, 1),
     "stream_daily_report": (results_sql.STREAM_DAILY_REPORT, 1),
     "stream_corrected_revenue": (results_sql.STREAM_CORRECTED_REVENUE, 1),
+    "merge_revenue_corrections": (MERGE_REVENUE_CORRECTIONS, 2),
 }
 
 

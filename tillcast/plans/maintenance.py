@@ -23,7 +23,7 @@ from tillcast.sources.keyed_table import Division, KeyedTable
 from tillcast.sources.ledgers import FactLedger
 from tillcast.sources.settings import total_forecaster
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import checkpointed, output_folder
+from tillcast.sources.workspace import checkpointed, output_folder, small_tasks
 
 # A commit's number is its last finished load date times this, plus a count of the commits since.
 COMMITS_PER_DATE = 100_000
@@ -39,10 +39,11 @@ def merge_revenue_corrections(
     between the two tables, and the division into runs do not matter.
     """
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    ledger = FactLedger(spark, f"{output}/fact_ledger", tables.size("offer_revenue"))
+    n_bytes = tables.size("offer_revenue")
+    ledger = FactLedger(spark, f"{output}/fact_ledger", n_bytes)
     feeds = "offer_revenue", "revenue_corrections"
     with new_rows(tables, f"{output}/merged_files", *feeds) as (facts, issued):
-        with ledger.changes(facts, issued) as changes:
+        with small_tasks(spark, n_bytes), ledger.changes(facts, issued) as changes:
             ledger.apply(changes)
     return current_facts(ledger.read())
 
