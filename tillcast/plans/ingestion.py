@@ -7,7 +7,7 @@ from tillcast.operators.skew import block_offsets
 from tillcast.sources.csv_exports import VALUES, judge_table_exports, judged_exports
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import checkpointed, output_folder
+from tillcast.sources.workspace import checkpointed, output_folder, small_tasks
 
 
 def ingest_revenue_csv(
@@ -38,7 +38,8 @@ def ingest_exports_by_header(
     `part=quarantine` with each unreadable record and the reason. A rerun replaces both.
     """
     judged = judge_table_exports(spark, data_dir, market)
-    facts = _store_parts(judged, f"{output_folder(spark, output_dir)}/exported_facts")
+    with small_tasks(spark):
+        facts = _store_parts(judged, f"{output_folder(spark, output_dir)}/exported_facts")
     return facts.drop("reason", "line_text", "part")
 
 
