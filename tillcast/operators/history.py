@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillcast.functions.aggregates import MONEY, flag_order
 from tillcast.functions.arrays import array_sum, evaluated_once
 from tillcast.functions.dates import utc_date
-from tillcast.operators.corrections import VALUES, distinct_facts
+from tillcast.operators.corrections import VALUES, contested_marks, distinct_facts
 from tillcast.operators.dedupe import latest_rows
 from tillcast.operators.rollup import roll_up_days
+from tillcast.operators.skew import set_apart
 from tillcast.rules import MARKET
 
 DAY = (*MARKET, "report_date")
@@ -27,7 +28,8 @@ def row_states(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     An original stands from its load to its first correction, so its span is empty if that came
     first. A correction stands until a later one, and a delete only ends the state before it. Copies
     count once. Corrections are reduced to one per row and date before they are put in order, so a
-    row that is corrected without end still has no more states than the calendar has dates.
+    row that is corrected without end still has no more states than the calendar has dates. Facts
+    with neither a copy nor a correction are not shuffled.
     """
     dated = corrections.drop("reason").withColumn("valid_from", utc_date("issued_at"))
     daily = latest_rows(dated, ["row_seq", "valid_from"], ["issued_at", "correction_id"])
@@ -36,9 +38,11 @@ def row_states(facts: DataFrame, corrections: DataFrame) -> DataFrame:
 
     first_corrected = dated.groupBy("row_seq").agg(F.min("valid_from").alias("valid_to"))
     loaded = facts.withColumn("valid_from", utc_date("loaded_at"))
+    loaded, plain = set_apart(loaded, contested_marks(facts, corrections), ["row_seq"])
     loaded = distinct_facts(loaded, *VALUES, "valid_from").join(first_corrected, "row_seq", "left")
     state = "row_seq", *VALUES, *SPAN
-    originals = loaded.selectExpr(*state, "true AS is_original")
+    plain = plain.withColumn("valid_to", F.lit(None).cast("date")).select(*state)
+    originals = plain.unionByName(loaded).selectExpr(*state, "true AS is_original")
     return originals.union(corrected.selectExpr(*state, "false"))
 
 

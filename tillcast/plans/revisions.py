@@ -43,7 +43,7 @@ def forecast_revision_causes(
     the end of `as_of` in UTC. Planned days count whenever they were loaded. `loaded_prediction`
     adds the rows that came later, and `final_prediction` the later corrections too. Each is null
     where the market is rejected, and so is an effect that needs it. The trees are not additive, so
-    the `correction_effect` is that on top of the `late_row_effect`. The facts are scanned once.
+    the `correction_effect` is that on top of the `late_row_effect`. One rollup serves all three.
     """
     tables = Tables(spark, data_dir)
     forecaster = total_forecaster(chosen_models(tables, model_dir, model_version))
