@@ -39,7 +39,7 @@ from tillcast.sources.model_store import chosen_forecaster
 from tillcast.sources.settings import total_forecaster
 from tillcast.sources.sinks import replace_day
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import checkpointed, output_folder
+from tillcast.sources.workspace import checkpointed, output_folder, small_tasks
 from tillcast.training.young import YoungMarketForecaster, fit_day_factors
 
 
@@ -170,9 +170,10 @@ def forecast_from_typed_facts(
     and flag effect, and adds the types up. Markets are accepted as by `forecast_total`. Writes the
     day's `typed_forecasts` and `typed_rejections`, or with `strict` fails on a rejected market.
     """
-    typed = TypedForecaster(forecaster)
-    runs = typed.forecast(typed.prepare(Tables(spark, data_dir).facts(), as_of, horizon))
-    steps = store_runs(runs, f"{output_folder(spark, output_dir)}/typed", as_of, strict)
+    tables, typed = Tables(spark, data_dir), TypedForecaster(forecaster)
+    runs = typed.forecast(typed.prepare(tables.facts(), as_of, horizon))
+    with small_tasks(spark, tables.size("offer_revenue")):
+        steps = store_runs(runs, f"{output_folder(spark, output_dir)}/typed", as_of, strict)
     return steps.drop("planned_flag")
 
 
