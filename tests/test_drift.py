@@ -1,6 +1,7 @@
 """The drift watch: what a review knows, when it retrains, and what survives a restart."""
 
 import random
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from statistics import fmean, median
@@ -135,3 +136,21 @@ def test_a_passing_disturbance_keeps_the_model(spark, folder_with):
     folder = folder_with(drifting_revenue=facts, tree_nodes=tree_rows(100.0))
     reviews = retrain_on_drift(spark, folder, policy=QUICK)
     assert decisions(reviews) == [("kept", 1), ("kept", 1), ("refused", 1), ("kept", 1)]
+
+
+@pytest.mark.parametrize("lag_offset", [0])
+def test_a_promoted_model_scores_only_the_periods_it_serves_in(
+    spark, folder_with, monkeypatch, lag_offset
+):
+    feed = drifting_feed(lambda rng, at: rng.gauss(150, 3), end=14)
+    folder = folder_with(drifting_revenue=feed, tree_nodes=tree_rows(100.0))
+    scored, errors = [], drift._errors
+
+    def recorded(trees, recent):
+        scored.append(errors(trees, recent))
+        return scored[-1]
+
+    monkeypatch.setattr(drift, "_errors", recorded)
+    reviews = retrain_on_drift(spark, folder, policy=replace(QUICK, lag_offset=lag_offset))
+    assert reviews.where("model_version > 1").count() > 2
+    assert {len(periods) for periods in scored[1:]} == {1}
