@@ -10,6 +10,7 @@ from tillcast.sources.tables import Tables
 JOBS = [
     "known_trailing_days",
     "forecast_from_typed_facts",
+    "backtest_as_known",
 ]
 
 

@@ -128,10 +128,12 @@ def backtest_as_known(
     forecaster = chosen_forecaster(tables, TOTAL, model_dir, model_version)
     days = updated_day_store(tables, output, "offer_revenue", files_per_batch)
     runs = with_plan(cut_at_own_days(pack_series(days.loads()), is_wednesday), horizon)
-    replays = checkpointed(hindsight.planned_replays(runs))
-    ends = [day + timedelta(1) for (day,) in replays.select("as_of").distinct().collect()]
-    tails = TailStore(days, hindsight.TAIL_DEPTH).known_on(ends)
-    return hindsight.errors_by_step(hindsight.known_and_hindsight(replays, tails, forecaster))
+    with small_tasks(spark, tables.size("offer_revenue")):
+        replays = checkpointed(hindsight.planned_replays(runs))
+        ends = [day + timedelta(1) for (day,) in replays.select("as_of").distinct().collect()]
+        tails = TailStore(days, hindsight.TAIL_DEPTH).known_on(ends)
+        steps = hindsight.known_and_hindsight(replays, tails, forecaster)
+        return checkpointed(hindsight.errors_by_step(steps))
 
 
 def updated_day_store(
