@@ -138,7 +138,7 @@ def test_a_passing_disturbance_keeps_the_model(spark, folder_with):
     assert decisions(reviews) == [("kept", 1), ("kept", 1), ("refused", 1), ("kept", 1)]
 
 
-@pytest.mark.parametrize("lag_offset", [0])
+@pytest.mark.parametrize("lag_offset", [0, 1])
 def test_a_promoted_model_scores_only_the_periods_it_serves_in(
     spark, folder_with, monkeypatch, lag_offset
 ):
