@@ -11,6 +11,7 @@ JOBS = [
     "known_trailing_days",
     "forecast_from_typed_facts",
     "backtest_as_known",
+    "subscription_type_correlations",
 ]
 
 

@@ -14,7 +14,7 @@ from tillcast.rules import CONTEXT_DAYS, REPORTING_DAY
 from tillcast.sources.settings import load_segments
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import checkpointed, output_folder
+from tillcast.sources.workspace import checkpointed, output_folder, small_tasks
 from tillcast.training.clusters import cluster_profiles, weekly_profiles
 
 REVENUE_LEVELS = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -50,12 +50,14 @@ def subscription_type_correlations(
     tables = Tables(spark, data_dir)
     segments = load_segments(tables)
     same_segment = segments.segment("type_a") == segments.segment("type_b")
-    return (
+    pairs = (
         type_correlations(tables.facts(before=as_of), min_dates=CONTEXT_DAYS)
         .groupBy("type_a", "type_b")
         .agg(F.count("*").alias("n_markets"), F.avg("correlation").alias("mean_correlation"))
         .withColumn("same_segment", F.coalesce(same_segment, F.lit(False)))
     )
+    with small_tasks(spark, tables.size("offer_revenue")):
+        return checkpointed(pairs)
 
 
 def flag_uplift(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
