@@ -1,5 +1,7 @@
 """Trees grown from packed blocks equal Spark ML's, from a small part of its memory."""
 
+import pickle
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -13,7 +15,7 @@ from tillcast.operators.lags import examples
 from tillcast.operators.rollup import pack_series
 from tillcast.operators.scoring import model_output
 from tillcast.rules import INPUT_WIDTH
-from tillcast.training.boosting import BoostingSettings, fit_trees, laid_out
+from tillcast.training.boosting import BoostingSettings, example_blocks, fit_trees, laid_out
 from tillcast.training.continuation import UpdateSettings, continue_boosting
 from tillcast.training.histograms import Block
 
@@ -75,3 +77,9 @@ def test_weighted_stages_are_those_of_spark_ml(days):
         points = stage.transform(points).withColumn("label", left).drop("prediction")
     assert fit.errors[1:] == pytest.approx(errors, rel=1e-9)
     assert fit.added.weights == [1, 0.3] * 2
+
+
+def test_a_cached_example_takes_a_tenth_of_its_input_at_most(days):
+    blocks = example_blocks(days, F.lit(False)).keys().map(tuple).collect()
+    assert sum(len(Block(*block).labels) for block in blocks) == days.count()
+    assert len(pickle.dumps(blocks)) < days.count() * 8 * INPUT_WIDTH / 10

@@ -6,6 +6,7 @@ rest of their parent. Only the sums leave the executors.
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,9 +47,12 @@ class Block(NamedTuple):
 
     @classmethod
     def joined(cls, blocks: Sequence["Block"]) -> "Block":
-        """Blocks without weights as one."""
+        """Blocks without weights as one, which keeps the lags that neighbours share once."""
         flags, lags, starts, labels, _ = zip(*blocks)
-        shifts = np.cumsum([0, *map(len, lags)], dtype=np.int32)
+        shared = LAG_WIDTH - 2
+        skips = [0, *(shared * np.array_equal(a[-shared:], b[:shared]) for a, b in pairwise(lags))]
+        lags = [own[skip:] for own, skip in zip(lags, skips)]
+        shifts = (np.cumsum([0, *map(len, lags[:-1])]) - skips).tolist()
         starts = [own + shift for own, shift in zip(starts, shifts)]
         return cls(*map(np.concatenate, (flags, lags, starts, labels)))
 
