@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.folders import add_file
+from tests.support.made_up import correction, fact
 from tillcast.catalog import all_jobs
 from tillcast.operators.dedupe import maybe_repeated
 from tillcast.plans.maintenance_sql import MERGE_REVENUE_CORRECTIONS
 from tillcast.sources import day_store, keyed_table, ledgers
 from tillcast.sources.keyed_table import Division, KeyedTable
+from tillcast.sources.tables import Tables
 from tillcast.sources.workspace import PARTITIONS, TASK_BYTES, TASK_SIZES, small_tasks
 from tillcast.streaming import results_sql, stored_days
 
@@ -48,6 +50,18 @@ def test_most_facts_need_no_merge(spark, awkward_tables, folder_with, output, mo
     assert 0 < sum(merged) < len(feeds["offer_revenue"]) / 2
 
 
+def test_a_first_load_writes_no_list_of_touched_days(spark, folder_with, output, monkeypatch):
+    kept, deleted = fact(1, 0, 10, True), fact(1, 1, 5)
+    issued = [correction(1, deleted, hours=1, is_delete=True)]
+    tables = Tables(spark, folder_with(offer_revenue=[kept, deleted], revenue_corrections=issued))
+    ledger = ledgers.FactLedger(spark, f"{output}/ledger", 0)
+    days = ledgers.CorrectedDays(spark, output, 0)
+    with ledger.changes(tables.facts(), tables.read("revenue_corrections"), 0) as changes:
+        monkeypatch.setattr(ledgers, "staged", lambda *_: pytest.fail("the days were listed"))
+        days.apply(changes, 0)
+    assert days.read().select("revenue", "flag", "n_rows").collect() == [(10, True, 1)]
+
+
 def test_a_bulk_load_keeps_a_markets_month_in_one_file(spark, awkward_dir, output, monkeypatch):
     monkeypatch.setattr(stored_days, "BULK_BYTES", 1)
     monkeypatch.setattr(day_store, "CROWDED_ROWS", 400)

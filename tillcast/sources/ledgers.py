@@ -104,18 +104,19 @@ class CorrectedDays:
         self.days = KeyedTable(spark, f"{path}/days", DAY_SCHEMA, DAY_KEY, division=by_market)
 
     def apply(self, changes: DataFrame, number: int) -> None:
-        """Commit the ledger's changes under a number. A day left without rows is removed."""
+        """Commit the ledger's changes under a number. A day left without rows is removed.
+
+        The first commit touches all its days and removes none, so they are not listed and joined.
+        """
         moves = _row_moves(changes)
         self.rows.commit(moves, number, removed=F.col("leaves"), in_order=F.col("in_order"))
+        if self.rows.versions.latest(number) is None:
+            self.days.commit(_days_of(self.rows.read(number + 1)), number)
+            return
         sides = [changes.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in SIDES]
         named = DataFrame.union(*sides).selectExpr("market_id", _day_no("report_date"))
         with staged(self.spark, named.distinct()) as touched:
-            rows = narrowed(self.rows.read(number + 1, near=touched), touched, DAY_KEY)
-            days = rows.groupBy(*DAY_KEY).agg(
-                money_sum().alias("revenue"),
-                first_flag().alias("flag"),
-                F.count("*").alias("n_rows"),
-            )
+            days = _days_of(narrowed(self.rows.read(number + 1, near=touched), touched, DAY_KEY))
             self.days.commit(touched.join(days, DAY_KEY, "left"), number, F.isnull("n_rows"))
 
     def read(self, markets: DataFrame | None = None) -> DataFrame:
@@ -157,6 +158,13 @@ def _day_no(report_date: str) -> str:
     return f"coalesce(unix_date({report_date}), {UNDATED}) AS day_no"
 
 
+def _days_of(rows: DataFrame) -> DataFrame:
+    days = rows.where("market_id IS NOT NULL").groupBy(*DAY_KEY)
+    return days.agg(
+        money_sum().alias("revenue"), first_flag().alias("flag"), F.count("*").alias("n_rows")
+    )
+
+
 def _row_moves(changes: DataFrame) -> DataFrame:
     """Each changed row under its new date, and marked as one that `leaves` under any old one."""
     placed = [
@@ -165,6 +173,5 @@ def _row_moves(changes: DataFrame) -> DataFrame:
         for side in SIDES
     ]
     both = "array(after, IF(before.day_no <=> after.day_no, NULL, before))"
-    return changes.selectExpr("row_seq", "in_order", *placed).selectExpr(
-        "row_seq", "in_order", f"inline(array_compact({both}))"
-    )
+    moves = changes.selectExpr("row_seq", "in_order", *placed)
+    return moves.selectExpr("row_seq", "in_order", f"inline({both})").where("leaves IS NOT NULL")
