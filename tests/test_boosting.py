@@ -17,7 +17,7 @@ from tillcast.operators.scoring import model_output
 from tillcast.rules import INPUT_WIDTH
 from tillcast.training.boosting import BoostingSettings, example_blocks, fit_trees, laid_out
 from tillcast.training.continuation import UpdateSettings, continue_boosting
-from tillcast.training.histograms import Block
+from tillcast.training.histograms import Block, Grid, Node, _histograms
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +43,26 @@ def test_a_block_gives_back_inputs_that_overlap_and_inputs_that_do_not():
     assert (Block.joined(blocks).inputs(np.arange(200)) == np.vstack(parts)).all()
 
 
+def test_flags_are_counted_together_and_give_the_same_histograms(monkeypatch):
+    rng, counted, bincount = np.random.default_rng(2), [], np.bincount
+    inputs = rng.normal(size=(500, INPUT_WIDTH))
+    inputs[:, ::2], inputs[:, 3] = inputs[:, ::2] > 0, 7
+    block = Block.of(inputs, rng.normal(size=500))._replace(weights=rng.random(500))
+    grid = Grid.of(inputs, np.ones(500), 500, 32)
+
+    def recorded(cells, *weights, **options):
+        counted.append(len(cells))
+        return bincount(cells, *weights, **options)
+
+    monkeypatch.setattr(np, "bincount", recorded)
+    [[sums]] = _histograms(grid, [Node(0.0)], [0], [grid.ranked(block)])
+    assert sum(counted) < 0.6 * 3 * inputs.size
+    for own, weights in zip(sums, (None, block.weights, block.weights * block.labels)):
+        for found, thresholds, values in zip(own, grid.thresholds, inputs.T):
+            bins = np.searchsorted(thresholds, values)
+            assert found == pytest.approx(bincount(bins, weights, len(found)))
+
+
 def test_the_trees_are_those_of_spark_ml(days):
     fitted = fit_trees(days, BoostingSettings(n_trees=3, max_depth=4))
     label = F.expr("double(actual) AS label")

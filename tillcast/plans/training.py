@@ -35,7 +35,7 @@ from tillcast.sources.settings import (
 )
 from tillcast.sources.sinks import replace_day, replace_table
 from tillcast.sources.tables import Tables, small_table
-from tillcast.sources.workspace import checkpointed, output_folder, side_by_side
+from tillcast.sources.workspace import checkpointed, output_folder, side_by_side, small_tasks
 from tillcast.training import scalers
 from tillcast.training.autoregression import AutoregressionForecaster, fit_autoregressions
 from tillcast.training.boosting import (
@@ -110,7 +110,8 @@ def update_total_model(
     lag_offset = offsets[TOTAL] if model_dir else 0
 
     recent = days_from(F.col("days"), F.lit(train_from), lead_in=LAGS + lag_offset)
-    series = checkpointed(pack_series(tables.read(feed)).withColumn("days", recent))
+    with small_tasks(spark, tables.size(feed)):
+        series = checkpointed(pack_series(tables.read(feed)).withColumn("days", recent))
     n_examples = examples_before(series, as_of, lag_offset).count()
     known = examples_before(laid_out(series, n_examples or 1), as_of, lag_offset)
     is_later = F.col("report_date") >= validate_from

@@ -7,6 +7,7 @@ rest of their parent. Only the sums leave the executors.
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from math import prod
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,8 @@ from tillcast.rules import INPUT_WIDTH
 
 LAG_WIDTH = INPUT_WIDTH - 1
 
-# Examples counted together, few enough for their bins to stay in the processor's cache.
-COUNTED_ROWS = 1_024
+# Features are counted together while their bins have at most this many combinations.
+JOINT_BINS = 256
 
 # The sums of more partitions than this are added up in a further stage before they are fetched.
 FETCHED_PARTITIONS = 64
@@ -172,30 +173,49 @@ def _histograms(
     grid: Grid, tree: Sequence[Node], nodes: Sequence[int], blocks: Iterator[Block]
 ) -> Iterator[np.ndarray]:
     """For some leaves: the number, weight and weighted labels of examples, by feature and bin."""
-    n_bins, n_ranks = 1 + max(map(len, grid.thresholds)), 1 + len(grid.marks)
-    is_mark = np.zeros((INPUT_WIDTH, n_ranks), bool)
-    for feature, thresholds in enumerate(grid.thresholds):
-        is_mark[feature, 1 + np.searchsorted(grid.marks, thresholds)] = True
-    features = np.arange(INPUT_WIDTH)
-    cell_of = is_mark.cumsum(axis=1) + n_bins * features[:, None]
-
-    sums = np.zeros((len(nodes), 3, INPUT_WIDTH * n_bins))
+    cuts = [np.searchsorted(grid.marks, thresholds) for thresholds in grid.thresholds]
+    all_ranks = np.arange(1 + len(grid.marks))
+    bin_of = [np.searchsorted(own, all_ranks).astype(np.int32) for own in cuts]
+    slot_of = np.full(len(tree), -1, np.int32)
+    slot_of[nodes] = range(len(nodes))
+
+    bundles = _bundles([1 + len(own) for own in cuts])
+    joint = [np.zeros((3, len(nodes) * prod(bundle.values()))) for bundle in bundles]
     for block in blocks:
-        at = leaves(tree, block)
-        for own, node in zip(sums, nodes):
-            members = np.flatnonzero(at == node)
-            for start in range(0, len(members), COUNTED_ROWS):
-                rows = members[start : start + COUNTED_ROWS]
-                cells = cell_of.take(block.inputs(rows) + n_ranks * features, mode="clip").ravel()
-                add_up = partial(np.bincount, cells, minlength=own.shape[1])
-                labels, counts = block.labels[rows], add_up()
-                own[0] += counts
-                if block.weights is not None:
-                    weights = block.weights[rows]
-                    labels, counts = labels * weights, add_up(weights.repeat(INPUT_WIDTH))
-                own[1] += counts
-                own[2] += add_up(labels.repeat(INPUT_WIDTH))
-    yield sums.reshape(len(nodes), 3, INPUT_WIDTH, n_bins)
+        slots = slot_of.take(leaves(tree, block))
+        rows = np.flatnonzero(slots >= 0)
+        slots, starts, labels = slots[rows], block.starts[rows].astype(np.intp), block.labels[rows]
+        weights = None if block.weights is None else block.weights[rows]
+        labels = labels if weights is None else labels * weights
+        for bundle, own in zip(bundles, joint):
+            cells = slots.copy()
+            for feature, n_bins in bundle.items():
+                ranks = block.lags[feature - 1 :].take(starts) if feature else block.flags[rows]
+                cells *= n_bins
+                if n_bins == 2:
+                    cells += ranks > cuts[feature].item()
+                else:
+                    cells += bin_of[feature].take(ranks, mode="clip")
+            add_up = partial(np.bincount, cells.astype(np.intp), minlength=own.shape[1])
+            counts = add_up()
+            own += counts, counts if weights is None else add_up(weights), add_up(labels)
+
+    sums = np.zeros((3, len(nodes), INPUT_WIDTH, 1 + max(map(len, cuts))))
+    for bundle, own in zip(bundles, joint):
+        for feature, n_bins in bundle.items():
+            own = own.reshape(3, len(nodes), n_bins, -1)
+            sums[:, :, feature, :n_bins], own = own.sum(axis=3), own.sum(axis=2)
+    yield sums.swapaxes(0, 1)
+
+
+def _bundles(n_bins: Sequence[int]) -> list[dict[int, int]]:
+    """Features with their numbers of bins, in groups that one count serves, such as eight flags."""
+    bundles = []
+    for feature in np.argsort(n_bins, kind="stable").tolist():
+        if not bundles or prod(bundles[-1].values()) * n_bins[feature] > JOINT_BINS:
+            bundles.append({})
+        bundles[-1][feature] = n_bins[feature]
+    return bundles
 
 
 def _best_split(sums: np.ndarray, min_leaf_rows: int) -> tuple | None:
