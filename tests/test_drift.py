@@ -13,7 +13,9 @@ from tests.support.folders import add_file
 from tests.support.made_up import day, fact, instant, tree_rows
 from tests.support.plain import tree_function
 from tillcast.plans.shared_sql import days, examples
+from tillcast.sources.day_store import DayStore
 from tillcast.sources.model_store import ModelStore
+from tillcast.sources.tables import Tables
 from tillcast.streaming.results_sql import STORED_MODEL_REVIEWS
 from tillcast.streaming.retraining import retrain_on_drift, retrain_on_drifting_revenue
 from tillcast.training import drift
@@ -58,6 +60,27 @@ def test_reviews_of_the_sample_follow_the_rules_and_challengers_do_well(spark, s
     assert fmean(row.challenger_error - row.stored_error for row in tried) < 0
 
 
+def test_a_later_challenger_rolls_up_only_tails_and_new_loads(
+    spark, folder_with, output, monkeypatch
+):
+    feed = [fact(1, at, 1) for at in range(-200, 28)]
+    feed += [fact(1, at, 10, loaded_at=instant(3)) for at in (-150, -44, -20)]
+    feed += [fact(1, -10, 100, loaded_at=instant(28))]
+    stored, pack, rolled_up = DayStore(spark, f"{output}/days"), drift.pack_series, []
+    stored.append(Tables(spark, folder_with(offer_revenue=feed)).facts(), 0)
+
+    def recorded(loads):
+        rolled_up.append(loads.count())
+        return pack(loads)
+
+    monkeypatch.setattr(drift, "pack_series", recorded)
+    monitor = drift.DriftMonitor(stored, ModelStore(spark, f"{output}/models"), QUICK)
+    [series] = monitor._unseen_days(day(28), promoted_on=day(0)).collect()
+    expected = [(day(at), 11 if at in (-44, -20) else 1) for at in range(-44, 14)]
+    assert [(own.report_date, own.revenue) for own in series.days] == expected
+    assert rolled_up[0] < len(feed) / 3
+
+
 def test_each_lasting_change_promotes_a_model_trained_on_new_days_only(
     spark, folder_with, output, monkeypatch
 ):

@@ -11,7 +11,7 @@ from tillcast.sources.keyed_table import KeyedTable
 from tillcast.sources.model_store import ModelStore
 from tillcast.sources.settings import load_lag_offsets
 from tillcast.sources.tables import Tables, small_table
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.workspace import output_folder, small_tasks
 from tillcast.streaming.stored_days import updated_day_store
 from tillcast.training.drift import FIRST_VERSION, REVIEW_SCHEMA, DriftMonitor, DriftPolicy, Review
 
@@ -54,12 +54,13 @@ def retrain_on_drift(
 
     last_load = days.loads().agg(F.max("load_date")).first()[0]
     earlier = sorted(Review(*row) for row in standing().collect())
-    for review in DriftMonitor(days, store, policy).reviews(earlier):
-        # A review that is held again releases a moment later, and so overrules its first outcome.
-        released = utc_instant(review.review_date) + timedelta(microseconds=batch)
-        store.release(review.model_version, released)
-        row = review._asdict() | {"open_at": batch if last_load < review.review_date else None}
-        log.commit(small_table(spark, [row], LOG_SCHEMA).coalesce(1))
+    with small_tasks(spark, tables.size(feed)):
+        for review in DriftMonitor(days, store, policy).reviews(earlier):
+            # A review held again releases a moment later, and so overrules its first outcome.
+            released = utc_instant(review.review_date) + timedelta(microseconds=batch)
+            store.release(review.model_version, released)
+            row = review._asdict() | {"open_at": batch if last_load < review.review_date else None}
+            log.commit(small_table(spark, [row], LOG_SCHEMA).coalesce(1))
     return standing()
 
 

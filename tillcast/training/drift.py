@@ -20,6 +20,7 @@ from tillcast.models.trees import TreeEnsemble
 from tillcast.operators.lags import examples
 from tillcast.operators.rollup import pack_days, pack_series
 from tillcast.operators.scoring import model_output
+from tillcast.operators.tails import counts_from
 from tillcast.rules import LAGS, MARKET, REPORTING_DAY, TOTAL
 from tillcast.sources.day_store import DayStore, TailStore
 from tillcast.sources.model_store import ModelStore
@@ -127,12 +128,9 @@ class DriftMonitor:
 
     def _challenge(self, review: Review, earlier: Sequence[Review], recent: DataFrame) -> Review:
         """Continue the serving model on the older days that it has not seen, and try the result."""
-        day, period = review.review_date, timedelta(self.policy.period)
-        known = (F.col("load_date") < day) & (F.col("report_date") < day - period)
-        series = pack_series(self.days.loads().where(known))
-        if promotions := [past.review_date for past in earlier if past.decision == PROMOTED]:
-            start = F.lit(promotions[-1] - period)
-            series = series.withColumn("days", days_from(F.col("days"), start, self.lead_in))
+        day = review.review_date
+        promotions = [past.review_date for past in earlier if past.decision == PROMOTED]
+        series = self._unseen_days(day, max(promotions, default=None))
         unseen = examples(laid_out(series, review.train_rows), lag_offset=self.policy.lag_offset)
 
         serving = self.store.load(review.model_version)
@@ -148,6 +146,23 @@ class DriftMonitor:
         self.store.save(trees=nodes, lag_offsets={TOTAL: self.policy.lag_offset}, number=version)
         return review._replace(challenger_error=error, decision=PROMOTED, model_version=version)
 
+    def _unseen_days(self, day: date, promoted_on: date | None) -> DataFrame:
+        """The series that a review knows before its period, less what the last promotion learned.
+
+        The tails of that promotion hold its own period and the lags before it. So only the loads
+        since are rolled up, and not the whole history for every challenger.
+        """
+        period = timedelta(self.policy.period)
+        is_older = F.col("report_date") < day - period
+        loads = self.days.loads().where(F.col("load_date") < day)
+        if promoted_on is None:
+            return pack_series(loads.where(is_older))
+        carried = self.tails.known_on([promoted_on]).select(*MARKET, F.inline("days"))
+        arrived = loads.where(counts_from(promoted_on)).select(carried.columns)
+        series = pack_series(carried.union(arrived).where(is_older))
+        start = F.lit(promoted_on - period)
+        return series.withColumn("days", days_from(F.col("days"), start, self.lead_in))
+
     def _older_examples(self, dates: Sequence[date]) -> dict[date, int]:
         """How many examples each review knows from before its period. No revenue is read."""
         arrivals = self.days.loads().groupBy(*MARKET, "report_date").agg(
