@@ -4,9 +4,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.operators.skew import key_marks, set_apart
+
+# The block of a null key, which no number falls into.
+NULL_BLOCK = 2**62
+
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest by `order`. Works on streams too.
@@ -18,33 +23,61 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return winners.select(*keys, "winner.*")
 
 
-def maybe_repeated(rows: DataFrame, key: str) -> DataFrame:
-    """Every value of an integer key that several rows have, null too, and few others.
+def key_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """Per `block` of 64 neighbouring integer keys, the bits of those `seen` and maybe `repeated`.
 
-    Keys are shuffled as bits, 64 neighbours to a row. Where keys that come twice account for all
-    of a block's surplus rows, they alone are named. Otherwise all its keys are.
+    Where keys that come twice account for all of a block's surplus rows, they alone count as
+    repeated. Otherwise all its keys do.
     """
-    bit = F.expr(f"shiftleft(1L, int(coalesce({key}, 0) & 63))")
-    blocks = rows.groupBy(F.shiftright(key, 6).alias("block")).agg(
+    block, bit = _block_and_bit(key)
+    blocks = rows.groupBy(block.alias("block")).agg(
         F.bit_or(bit).alias("seen"),
         F.bit_or(bit).bitwiseXOR(F.bit_xor(bit)).alias("even"),
         (F.count("*") - F.bit_count(F.bit_or(bit))).alias("surplus"),
     )
-    places = blocks.where("surplus > 0").selectExpr(
-        "block", "IF(surplus = bit_count(even), even, seen) AS named", "explode(sequence(0, 63)) at"
-    )
-    return places.where("bit_get(named, at) = 1").selectExpr(f"shiftleft(block, 6) + at AS {key}")
+    return blocks.selectExpr("block", "seen", "IF(surplus = bit_count(even), even, seen) repeated")
+
+
+def maybe_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """Every value of an integer key that several rows have, null too, and few others.
+
+    Keys are shuffled as bits, in `key_blocks`.
+    """
+    return _named_keys(key_blocks(rows, key), "repeated", key)
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+def first_arrivals(rows: DataFrame, key: str, blocks: DataFrame | None = None) -> DataFrame:
     """The first row of each value of an integer key in a stream, however late its copies come.
 
     Spark shuffles every copy to the task that keeps the key's state. Dropping the copies within
     each Arrow batch beforehand keeps a flood of them from swamping that task.
+
+    A large feed is better taken batch by batch, with the batch's `key_blocks` and in them the bits
+    that `earlier` batches had. Then only the rows that may have a copy are shuffled.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])
+    if blocks is None:
+        return rows.mapInArrow(without_copies, rows.schema).dropDuplicates([key])
+    marks = key_marks(_named_keys(blocks, "repeated | (seen & earlier)", key), [key])
+    doubtful, plain = set_apart(rows, marks, [key])
+    met = blocks.where("seen & earlier != 0").selectExpr("block AS _block", "earlier AS _earlier")
+    block, bit = _block_and_bit(key)
+    is_old = (block == F.col("_block")) & (F.col("_earlier").bitwiseAND(bit) != 0)
+    return plain.unionByName(doubtful.dropDuplicates([key]).join(met, is_old, "left_anti"))
+
+
+def _block_and_bit(key: str) -> tuple[Column, Column]:
+    block = F.coalesce(F.shiftright(key, 6), F.lit(NULL_BLOCK))
+    return block, F.expr(f"shiftleft(1L, int(coalesce({key}, 0) & 63))")
+
+
+def _named_keys(blocks: DataFrame, bits: str, key: str) -> DataFrame:
+    """The keys whose bits are set in an expression over the blocks."""
+    first = f"shiftleft(nullif(block, {NULL_BLOCK}), 6) AS first"
+    named = blocks.selectExpr(first, f"{bits} AS named").where("named != 0")
+    places = named.selectExpr("*", "explode(sequence(0, 63)) at")
+    return places.where("bit_get(named, at) = 1").selectExpr(f"first + at AS {key}")

@@ -3,19 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.aggregates import money_sum
+from tillcast.functions.aggregates import MONEY, flag_order, money_sum
 from tillcast.functions.dates import utc_date
 from tillcast.operators.dedupe import first_arrivals
 from tillcast.operators.rollup import roll_up_days
+from tillcast.operators.skew import key_marks, set_apart
 from tillcast.sources.csv_exports import bad_lines, good_lines, judge_lines
+from tillcast.sources.keyed_table import KeyedTable
+from tillcast.sources.seen_keys import SeenKeys
 from tillcast.sources.settings import load_segments
 from tillcast.sources.tables import Tables
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.workspace import output_folder, small_tasks, staged
 from tillcast.streaming.feeds import arriving_exports
 from tillcast.streaming.runner import keep_current
 
 DAY = ("market_id", "report_date")
 
+# A stored day names the row that gave it its flag, and so rolls up with later facts.
+SEGMENT_DAY_SCHEMA = (
+    f"market_id bigint, segment string, report_date date, n_rows bigint, revenue {MONEY},"
+    " flag boolean, row_seq bigint"
+)
+
 
 def stream_daily_rollup(
     spark: SparkSession,
@@ -35,17 +44,30 @@ def stream_distinct_segment_rollup(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep `live_segment_days` current, counting a source row once however often it arrives."""
+    """Keep `live_segment_days` current, counting a source row once however often it arrives.
+
+    The stream remembers a bit for each source row, and adds a batch's new rows to the stored days.
+    """
     tables = Tables(spark, data_dir)
+    folder = f"{output_folder(spark, output_dir)}/live_segment_days"
     facts = load_segments(tables).assign(tables.stream("offer_revenue", files_per_batch))
-    keys = ["market_id", "segment"]
+    keys, seen = ["market_id", "segment"], SeenKeys(spark, f"{folder}/seen_rows")
     dated = facts.where("report_date IS NOT NULL").drop("subscription_type", "loaded_at")
-    days = roll_up_days(first_arrivals(dated, "row_seq"), keys, n_rows=F.count("*"))
-    return keep_current(
-        days.select(*keys, "report_date", "n_rows", "revenue", "flag"),
-        f"{output_folder(spark, output_dir)}/live_segment_days",
-        [*keys, "report_date"],
-    )
+
+    def add(table: KeyedTable, arrived: DataFrame, batch: int) -> None:
+        with seen.arriving(arrived, "row_seq", batch) as blocks:
+            fresh = first_arrivals(arrived, "row_seq", blocks)
+            days = roll_up_days(fresh, keys, n_rows=F.count("*"), row_seq=F.min(flag_order()))
+            if not batch:
+                table.commit(days, batch)
+                return
+            with staged(spark, days) as added:
+                table.commit(_grown_days(table.read(batch), added, keys), batch)
+
+    with small_tasks(spark, tables.size("offer_revenue")):
+        day_key = [*keys, "report_date"]
+        stored = keep_current(dated, folder, day_key, schema=SEGMENT_DAY_SCHEMA, upsert=add)
+    return stored.drop("row_seq")
 
 
 def stream_csv_ingest(
@@ -95,3 +117,12 @@ def stream_load_monitor(
         F.min("report_date").alias("oldest_report_date"),
     )
     return keep_current(hours, f"{output_folder(spark, output_dir)}/load_hours", ["hour_start"])
+
+
+def _grown_days(stored: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
+    """The days that something is `added` to, together with what is stored of them."""
+    day_key = [*keys, "report_date"]
+    near, _ = set_apart(stored, key_marks(added, day_key), day_key)
+    parts = added.withColumn("grows", F.lit(True)).unionByName(near, allowMissingColumns=True)
+    extras = {"n_rows": F.sum("n_rows"), "row_seq": F.min("row_seq"), "grows": F.max("grows")}
+    return roll_up_days(parts, keys, **extras).where("grows")
