@@ -4,13 +4,14 @@ Time is counted in UTC dates. A state stands at the end of each date from `valid
 not including, `valid_to`, which is null while it still stands.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY, flag_order
-from tillcast.functions.arrays import array_sum, evaluated_once
+from tillcast.functions.arrays import array_sum
 from tillcast.functions.dates import utc_date
 from tillcast.operators.corrections import VALUES, contested_marks, distinct_facts
 from tillcast.operators.dedupe import latest_rows
@@ -20,6 +21,7 @@ from tillcast.rules import MARKET
 
 DAY = (*MARKET, "report_date")
 SPAN = ("valid_from", "valid_to")
+MEASURES = ("revenue", "flag", "n_rows")
 
 
 def row_states(facts: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def day_history(states: DataFrame) -> DataFrame:
     """Each market day's `revenue`, `flag` and `n_rows` over every span in which they stood still.
 
     While a day has no row it has no version. Rows are first rolled up by their span, so what a day
-    gathers is bounded by the pairs of dates on which it changed, however many rows it has.
+    gathers is bounded by the pairs of dates on which it changed, however many rows it has. Its
+    versions are worked out within that one row, and so need no sort that could spill.
     """
     standing = states.where("valid_to IS NULL OR valid_from < valid_to")
     extras = {"row_seq": F.min(flag_order()), "n_rows": F.count("*")}
@@ -68,17 +71,46 @@ def day_history(states: DataFrame) -> DataFrame:
     part = F.struct("row_seq", "flag", "revenue", "n_rows", *SPAN)
     days = parts.groupBy(*DAY).agg(F.sort_array(F.collect_list(part)).alias("parts"))
 
-    moments = "array_compact(array_union(parts.valid_from, parts.valid_to))"
-    then = "filter(parts, p -> p.valid_from <= moment AND coalesce(moment < p.valid_to, true))"
-    days = days.selectExpr("*", f"explode({moments}) AS moment")
-    days = days.select(*DAY, F.col("moment").alias("valid_from"), evaluated_once(own=F.expr(then)))
-    values = F.struct(
-        array_sum("own.revenue", MONEY).alias("revenue"),
-        F.get(F.array_compact("own.flag"), 0).alias("flag"),
-        array_sum("own.n_rows", "bigint").alias("n_rows"),
-    )
-    in_order = Window.partitionBy(*DAY).orderBy("valid_from")
-    days = days.select(*DAY, "valid_from", values.alias("now"))
-    changed = days.withColumn("was", F.lag("now").over(in_order)).where("NOT now <=> was")
-    versions = changed.withColumn("valid_to", F.lead("valid_from").over(in_order))
-    return versions.select(*DAY, *SPAN, "now.*").where("n_rows > 0")
+    # Most days arrive at once and never change, so that their only part is their only version.
+    parts = F.col("parts")
+    only = F.struct(*[parts[0][name].alias(name) for name in (*SPAN, *MEASURES)])
+    versions = F.when(F.size(parts) == 1, F.array(only)).otherwise(_versions(parts))
+    return days.select(*DAY, F.inline(versions)).where("n_rows > 0 AND valid_from IS NOT NULL")
+
+
+def _versions(parts: Column) -> Column:
+    """The spans in which a day's parts, given in the order of their flags, add up to the same."""
+
+    def state_at(moment: Column) -> Column:
+        own = F.filter(
+            parts, lambda p: (p.valid_from <= moment) & F.coalesce(moment < p.valid_to, F.lit(True))
+        )
+        return F.struct(moment.alias("valid_from"), _once(own, values).alias("now"))
+
+    def values(own: Column) -> Column:
+        return F.struct(
+            array_sum(own.revenue, MONEY).alias("revenue"),
+            F.get(F.array_compact(own.flag), 0).alias("flag"),
+            array_sum(own.n_rows, "bigint").alias("n_rows"),
+        )
+
+    def changes(states: Column) -> Column:
+        return F.filter(states, lambda state, at: ~state.now.eqNullSafe(F.get(states, at - 1).now))
+
+    def spans(states: Column) -> Column:
+        return F.transform(
+            states,
+            lambda state, at: F.struct(
+                state.valid_from.alias("valid_from"),
+                F.get(states, at + 1).valid_from.alias("valid_to"),
+                *[state.now[name].alias(name) for name in MEASURES],
+            ),
+        )
+
+    moments = F.sort_array(F.array_compact(F.array_union(parts.valid_from, parts.valid_to)))
+    return _once(_once(F.transform(moments, state_at), changes), spans)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is evaluated once, however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
