@@ -63,7 +63,9 @@ def train_total_model(
 
     Adds a version to the model store `total_model`. Without examples there is no model and no row.
     """
-    series = checkpointed(pack_series(Tables(spark, data_dir).facts()))
+    tables = Tables(spark, data_dir)
+    with small_tasks(spark, tables.size("offer_revenue")):
+        series = checkpointed(pack_series(tables.facts()))
     later = examples(series).where(F.col("report_date") >= as_of)
     model, train_rows = fit_history(series, as_of, settings)
     if model:
