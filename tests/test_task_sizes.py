@@ -13,6 +13,7 @@ JOBS = [
     "backtest_as_known",
     "subscription_type_correlations",
     "train_total_model",
+    "train_and_report",
 ]
 
 
