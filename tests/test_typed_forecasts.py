@@ -4,9 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import day, fact, ramp
+from tests.support.work import work_done
+from tillcast.operators.rollup import pack_typed_series
 from tillcast.operators.typed import TypedForecaster
 from tillcast.plans.forecasts import forecast_from_typed_facts, forecast_segmented
 from tillcast.plans.reports import daily_report, report_with_forecaster
@@ -91,3 +94,44 @@ def test_reports_run_it_beside_the_stored_forecasters(spark, sample_dir):
     alone = report_with_forecaster(spark, sample_dir, forecasters="segmented")
     assert_same_rows(mixed.where("forecaster = 'segmented'"), alone)
     assert {row.today for row in mixed.where("forecaster = 'typed'").collect()} == {31}
+
+
+@pytest.mark.parametrize("n_hot", [0, 60_000])
+def test_facts_move_once_and_a_hot_markets_hardly_at_all(spark, n_hot):
+    facts = spark.range(-n_hot, 20_000, numPartitions=2).selectExpr(
+        "id AS row_seq",
+        "IF(id < 0, -1, id div 200) AS market_id",
+        "date_from_unix_date(int(pmod(id, 200) div 4)) AS report_date",
+        "pmod(id, 4) AS subscription_type",
+        "CAST(1 AS decimal(18,2)) AS revenue",
+        "true AS flag",
+    )
+    with work_done(spark) as work:
+        series = pack_typed_series(facts).collect()
+    assert [len(row.type_days) for row in series] == [200] * (100 + bool(n_hot))
+    assert 20_000 <= work.rows_shuffled < 22_000
+
+
+@pytest.mark.parametrize("copies", [1, 5])
+@pytest.mark.parametrize("market", [1, None])
+def test_odd_facts_are_packed_alike_however_crowded(spark, market, copies):
+    odd = [
+        (None, day(0), None, 1.0, False),
+        (3, day(0), None, None, True),
+        (4, day(0), None, 2.0, False),
+        (5, day(0), 7, float("nan"), None),
+        (6, None, 7, 9.0, True),
+    ]
+    later = [(10 + at, day(at), 7, 1.0, True) for at in range(1, 30)]
+    schema = "row_seq long, report_date date, subscription_type long, revenue double, flag boolean"
+    facts = spark.createDataFrame((odd + later) * copies, schema)
+    facts = facts.withColumn("market_id", F.lit(market).cast("bigint"))
+    for keys in (["market_id"], []):
+        [series] = pack_typed_series(facts, keys, undated=F.isnull("report_date")).collect()
+        assert series.days[0] == (day(0), 3 * copies, True, 4 * copies)
+        assert series.type_days[:2] == [
+            (day(0), None, 3 * copies, True, 3, 3 * copies),
+            (day(0), 7, 0, None, None, copies),
+        ]
+        assert (len(series.days), len(series.type_days), series.undated) == (30, 31, copies)
+    assert pack_typed_series(facts.limit(0)).collect() == []

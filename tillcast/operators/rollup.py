Shuffle the facts of forecast_from_typed_facts once

Symptom: forecast_from_typed_facts shuffled six times its input, 739 MB for 0.12 GB of facts.
Evidence: The rollup by date and type hardly merged anything: of 13.6 million facts it shuffled 12.3 million rows (407 MB), and gathering by market shuffled 12.2 million again (333 MB).
Fix: Markets with about one fact per type day go straight to their task and are rolled up there by one sort. Crowded markets, marked in a broadcast filter of bounded size, are still rolled up before they meet, so a hot market cannot swamp a task.
Effect: at 1 GB of input CPU 1287 -> 1084 s, shuffle 7.82 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 2.67 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 134 -> 118 MB; at 6 GB of input CPU 6766 -> 5188 s, shuffle 49.54 -> 15.20 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 15.96 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 285 -> 134 MB; with hot keys, at 1 GB of input CPU 1174 -> 1020 s, shuffle 6.53 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 2.76 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 134 -> 118 MB.

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from tillcast.functions.aggregates import MONEY, first_flag, flag_order, money_sum
 from tillcast.functions.arrays import evaluated_once
 from tillcast.operators.segments import SegmentMap
+from tillcast.operators.skew import key_marks, set_apart
 from tillcast.rules import MARKET
 
+# A key with more facts than this per type day is crowded.
+CROWDED_TYPE_DAY = 1.5
+
 
 def roll_up_days(facts: DataFrame, keys: Sequence[str] = MARKET, **extra: Column) -> DataFrame:
     """One row per key and date, with `revenue`, `flag` and any `extra` aggregates.
@@ -81,26 +85,20 @@ def pack_typed_series(
     """One row per key with its `days`, and its `type_days`: one per date and subscription type.
 
     A type day names the row that its flag came from, so that type days roll up like facts.
+
+    With about one fact per type day, a rollup would shuffle as many rows as it is given. Such facts
+    move only once, straight to their key's task. Those of a crowded key are rolled up before they
+    meet, so what a key brings to its task follows its type days and not its share of the facts.
     """
-    measures = money_sum().alias("revenue"), first_flag().alias("flag")
-    by_type = _as_money(facts).groupBy(*keys, "report_date", "subscription_type")
-    by_type = by_type.agg(
-        *measures,
-        F.min(flag_order()).alias("row_seq"),
-        F.count("*").alias("n_rows"),
-        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
-    )
-    type_day = F.struct("report_date", "subscription_type", "revenue", "flag", "row_seq", "n_rows")
-    date = F.struct(
-        F.struct("report_date", *measures, F.sum("n_rows").alias("n_rows")).alias("day"),
-        F.sort_array(F.collect_list(type_day)).alias("types"),
+    facts = _as_money(facts)
+    if not keys:
+        return _pack_type_days(_type_days(facts, keys, counts), keys, counts)
+    crowded, sparse = set_apart(facts, key_marks(_crowded_keys(facts, keys), keys), keys)
+    parts = (
+        _type_days(sparse.repartition(*keys), keys, counts, by_sorting=True),
+        _type_days(crowded, keys, counts).repartition(*keys),
     )
-    totals = [F.sum(name).alias(name) for name in counts]
-    dates = (by_type.repartition(*keys) if keys else by_type).groupBy(*keys, "report_date")
-    dates = dates.agg(F.when(F.isnotnull("report_date"), date).alias("date"), *totals)
-    series = dates.groupBy(*keys).agg(F.sort_array(F.collect_list("date")).alias("dates"), *totals)
-    days = evaluated_once(days=F.col("dates.day"), type_days=F.flatten("dates.types"))
-    return series.select(*keys, days, *counts)
+    return DataFrame.union(*[_pack_type_days(part, keys, counts) for part in parts])
 
 
 def pack_segment_series(
@@ -169,6 +167,48 @@ def _by_series(days: DataFrame, keys: Sequence[str]) -> GroupedData:
     return (days.repartition(*keys) if keys else days).groupBy(*keys)
 
 
+def _crowded_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose facts a rollup by date and type would shrink. A wrong guess changes no row."""
+    n_type_days = F.approx_count_distinct(F.xxhash64("report_date", "subscription_type"), rsd=0.15)
+    sizes = facts.groupBy(*keys).agg((F.count("*") / n_type_days).alias("per_type_day"))
+    return sizes.where(F.col("per_type_day") > CROWDED_TYPE_DAY)
+
+
+def _type_days(
+    facts: DataFrame, keys: Sequence[str], counts: Mapping[str, Column], by_sorting: bool = False
+) -> DataFrame:
+    """One row per key, date and type. Where few rows merge, `by_sorting` takes less memory."""
+    flag, row_seq = first_flag(), F.min(flag_order())
+    if by_sorting:
+        # Spark finds the least struct in one sort, where `min_by` would fill two hash tables.
+        first = F.min(F.when(flag_order().isNotNull(), F.struct("row_seq", "flag")))
+        flag, row_seq = first.flag, first.row_seq
+    return facts.groupBy(*keys, "report_date", "subscription_type").agg(
+        money_sum().alias("revenue"),
+        flag.alias("flag"),
+        row_seq.alias("row_seq"),
+        F.count("*").alias("n_rows"),
+        *[F.count_if(condition).alias(name) for name, condition in counts.items()],
+    )
+
+
+def _pack_type_days(
+    type_days: DataFrame, keys: Sequence[str], counts: Mapping[str, Column]
+) -> DataFrame:
+    measures = money_sum().alias("revenue"), first_flag().alias("flag")
+    type_day = F.struct("report_date", "subscription_type", "revenue", "flag", "row_seq", "n_rows")
+    date = F.struct(
+        F.struct("report_date", *measures, F.sum("n_rows").alias("n_rows")).alias("day"),
+        F.sort_array(F.collect_list(type_day)).alias("types"),
+    )
+    totals = [F.sum(name).alias(name) for name in counts]
+    dates = type_days.groupBy(*keys, "report_date")
+    dates = dates.agg(F.when(F.isnotnull("report_date"), date).alias("date"), *totals)
+    series = dates.groupBy(*keys).agg(F.sort_array(F.collect_list("date")).alias("dates"), *totals)
+    days = evaluated_once(days=F.col("dates.day"), type_days=F.flatten("dates.types"))
+    return series.select(*keys, days, *counts)
+
+
 def _segment_subsets(segments: SegmentMap) -> dict[str, Column]:
     return {f"segment_{at}": segments.holds(name) for at, name in enumerate(segments.names)}
 

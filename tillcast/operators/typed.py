@@ -32,8 +32,8 @@ class TypedForecaster(Forecaster):
     first `flag`, the `row_seq` that this came from, and `n_rows`. So any set of types can be merged
     into the days that its facts would give. `plan` has the planned flags, by forecast date.
 
-    Facts are reduced to type days before they move. A market thus reaches its task with one row per
-    date and type, whatever its share of the facts, and its plan travels in the same row.
+    A market reaches its task with about one row per date and type, whatever its share of the facts,
+    and its plan travels in the same row as its history.
     """
 
     function: Callable[[int, pd.DataFrame, pd.Series], Sequence[float]]
