@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.folders import add_file
 from tests.support.made_up import correction, fact
+from tests.support.work import work_done
 from tillcast.catalog import all_jobs
 from tillcast.operators.dedupe import maybe_repeated
 from tillcast.plans.maintenance_sql import MERGE_REVENUE_CORRECTIONS
@@ -50,6 +51,33 @@ def test_most_facts_need_no_merge(spark, awkward_tables, folder_with, output, mo
     assert 0 < sum(merged) < len(feeds["offer_revenue"]) / 2
 
 
+def test_a_first_report_passes_over_its_facts_six_times(spark, folder_with, output, monkeypatch):
+    monkeypatch.setattr(ledgers, "LARGE_BATCH", 1)
+    monkeypatch.setattr(keyed_table, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(keyed_table, "MIN_FILE_ROWS", 100)
+    plain = [fact(1, -1 - at % 5, 1) for at in range(20_000)]
+    odd = [plain[0], fact(2, None, None), fact(None, -1, 7)]
+    issued = [correction(1, plain[1], hours=1, is_delete=True)]
+    folder = folder_with(offer_revenue=plain + odd, revenue_corrections=issued)
+    with work_done(spark) as work:
+        found = all_jobs()["stream_daily_report"](spark, folder, output)
+    assert sorted(tuple(row)[:3] for row in found.collect()) == [(1, 19_999, 19_999), (2, 1, 0)]
+    assert work.rows_read < 6.5 * len(plain)
+
+
+@pytest.mark.parametrize("min_file_rows, n_passes", [(512, 1), (513, 2)])
+def test_tasks_that_fill_every_bucket_are_read_once(
+    spark, output, monkeypatch, min_file_rows, n_passes
+):
+    monkeypatch.setattr(keyed_table, "MIN_FILE_ROWS", min_file_rows)
+    rows, by_id = spark.range(0, 8_192, numPartitions=2), Division("id", keyed_table.BUCKET_BYTES)
+    table = KeyedTable(spark, output, rows.schema, ["id"], division=by_id)
+    with work_done(spark) as work:
+        table.commit(rows, in_order=F.lit(True), task_rows=F.lit(4_096))
+    assert work.rows_read == n_passes * 8_192
+    assert table.read().count() == 8_192
+
+
 def test_a_first_load_writes_no_list_of_touched_days(spark, folder_with, output, monkeypatch):
     kept, deleted = fact(1, 0, 10, True), fact(1, 1, 5)
     issued = [correction(1, deleted, hours=1, is_delete=True)]

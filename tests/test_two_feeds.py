@@ -92,6 +92,15 @@ def test_a_merge_takes_only_new_and_rewritten_files(spark, folder_with, output,
     assert sum(row.revenue for row in merged.collect()) == 7
 
 
+def test_a_first_report_without_rows_is_empty_and_is_built_on(spark, folder_with, output):
+    folder = folder_with()
+    assert stream_daily_report(spark, folder, output).collect() == []
+    add_file(folder, "offer_revenue", [fact(1, -1, 5)] * 2)
+    assert [tuple(row)[:3] for row in stream_daily_report(spark, folder, output).collect()] == [
+        (1, 1, 5)
+    ]
+
+
 def test_all_four_tables_follow_shuffled_feeds(spark, awkward_tables, folder_with, output):
     feeds, rng = ("offer_revenue", "revenue_corrections"), random.Random(21)
     settings = {name: rows for name, rows in awkward_tables.items() if name not in feeds}

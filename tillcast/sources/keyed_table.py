@@ -101,11 +101,13 @@ class KeyedTable:
         number: int | None = None,
         removed: Column | None = None,
         in_order: Column | None = None,
+        task_rows: Column | None = None,
     ) -> None:
         """Upsert `rows`, which hold each key once, and delete the keys where `removed` holds.
 
         `in_order` marks rows that are cheap to read twice and likely to lie beside others of their
-        bucket. If they do, they are written without a shuffle.
+        bucket. If they do, they are written without a shuffle. `task_rows` is a constant that says
+        about how many of them a task holds, which can save the pass that finds this out.
         """
         number = self.versions.next_number() if number is None else number
         changes = rows.select(
@@ -113,13 +115,14 @@ class KeyedTable:
             F.lit(number).cast("bigint").alias("_commit"),
             (F.lit(False) if removed is None else removed.eqNullSafe(True)).alias("_removed"),
             (F.lit(False) if in_order is None else in_order.eqNullSafe(True)).alias("_in_order"),
+            (F.lit(0) if task_rows is None else task_rows).alias("_task_rows"),
         )
         whole, change_sets = self._layers(number)
         kind = self._next_kind(whole, change_sets)
         merges, unmoved = kind != CHANGES and whole is not None, None
         if in_order is not None and not merges and self._fill_files(changes.where("_in_order")):
             changes, unmoved = changes.where("NOT _in_order"), changes.where("_in_order")
-        content = changes.drop("_in_order")
+        content = changes.drop("_in_order", "_task_rows")
         if merges:
             # `rows` may be a stateful micro-batch, which one plan must not read twice.
             content = content.unionByName(self._changes(self._folders(change_sets)))
@@ -143,14 +146,20 @@ class KeyedTable:
         return bool(self.division) and self.division.expected_bytes >= BUCKET_BYTES
 
     def _fill_files(self, rows: DataFrame) -> bool:
-        """Whether the rows, written by the tasks that read them, would give no swarm of files."""
+        """Whether the rows, written by the tasks that read them, would give no swarm of files.
+
+        Tasks with enough rows to fill a file in every bucket need not be read to know that.
+        """
         if not self._is_large():
             return False
-        places = rows.select(F.spark_partition_id().alias("task"), self._bucket().alias(BUCKET))
+        n_buckets, _ = self._bucketing()
+        unsure = rows.where(F.col("_task_rows") < n_buckets * MIN_FILE_ROWS)
+        places = unsure.select(F.spark_partition_id().alias("task"), self._bucket().alias(BUCKET))
         mean_rows = places.groupBy("task", BUCKET).count().agg(F.avg("count")).first()[0]
-        return (mean_rows or 0) >= MIN_FILE_ROWS
+        return mean_rows is None or mean_rows >= MIN_FILE_ROWS
 
-    def _bucket(self) -> Column:
+    def _bucketing(self) -> tuple[int, int]:
+        """The number of buckets, and of the last bits of a key that do not count towards one."""
         path = self.versions.path
         noted = [name for name in files.names_in(self.spark, path) if name.startswith(BUCKET_COUNT)]
         if noted:
@@ -160,6 +169,10 @@ class KeyedTable:
             count = min(max(self.division.expected_bytes // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
             bits = self.division.run_bits if self._is_large() else 0
             files.mark(self.spark, f"{path}/{BUCKET_COUNT}{count}-{bits}")
+        return count, bits
+
+    def _bucket(self) -> Column:
+        count, bits = self._bucketing()
         run = F.shiftright(self.division.column, bits) if bits else self.division.column
         return F.pmod(F.xxhash64(run), F.lit(count))
 

@@ -1,9 +1,9 @@
 """The stored ledger of facts and corrections, and the daily tables that follow its changes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.aggregates import MONEY, first_flag, flag_order, money_sum
@@ -43,6 +43,13 @@ ORIGINAL_DAY_SCHEMA = (
 SIDES = ("before", "after")
 
 
+def fact_extent(is_fact: Column) -> list[Column]:
+    """Aggregates for the `lowest` and `highest` row number among the facts, and their `size`."""
+    row_seq = F.when(is_fact, F.col("row_seq"))
+    size = F.count_if(is_fact).alias("size")
+    return [F.min(row_seq).alias("lowest"), F.max(row_seq).alias("highest"), size]
+
+
 class FactLedger(KeyedTable):
     """A ledger as `operators.ledger` describes it, for facts of about `n_bytes`."""
 
@@ -52,7 +59,11 @@ class FactLedger(KeyedTable):
 
     @contextmanager
     def changes(
-        self, facts: DataFrame, corrections: DataFrame, number: int | None = None
+        self,
+        facts: DataFrame,
+        corrections: DataFrame,
+        number: int | None = None,
+        extent: Mapping[str, int | None] | None = None,
     ) -> Iterator[DataFrame]:
         """For a block, what commit `number`, by default the next, has to store for these arrivals.
 
@@ -62,8 +73,11 @@ class FactLedger(KeyedTable):
 
         Of a large batch, only facts that are repeated, corrected or stored already are shuffled and
         merged. The others stay `in_order`. The changes are cheap to read several times.
+
+        A caller that knows the `fact_extent` of the facts saves a pass over them by giving it.
         """
-        lowest, highest, size = facts.selectExpr("min(row_seq)", "max(row_seq)", "count(*)").first()
+        extent = extent or facts.agg(*fact_extent(F.lit(True))).first().asDict()
+        lowest, highest, size = extent["lowest"], extent["highest"], extent["size"]
         in_range = F.lit(False) if lowest is None else F.col("row_seq").between(lowest, highest)
         named = facts.select("row_seq").union(corrections.select("row_seq")).where(in_range)
         within = self.read(number, near=named).where(in_range)
@@ -71,21 +85,23 @@ class FactLedger(KeyedTable):
         with ExitStack() as tables:
             plain = None
             if size >= LARGE_BATCH:
+                task_rows = size // facts.rdd.getNumPartitions()
                 stored = narrowed(within.select(*self.keys), facts, self.keys)
                 marks = contested_marks(facts, stored.union(corrections.select(*self.keys)))
                 marks = tables.enter_context(staged(self.spark, marks))
                 facts, plain = set_apart(facts, marks, self.keys)
             merged = ledger_changes(within.union(outside), facts, corrections)
             changes = tables.enter_context(staged(self.spark, merged))
-            changes = changes.withColumn("in_order", F.lit(False))
+            changes = changes.withColumns({"in_order": F.lit(False), "task_rows": F.lit(0)})
             if plain is not None:
-                entered = first_entries(plain).withColumn("in_order", F.lit(True))
+                unmoved = {"in_order": F.lit(True), "task_rows": F.lit(task_rows)}
+                entered = first_entries(plain).withColumns(unmoved)
                 changes = changes.unionByName(entered, allowMissingColumns=True)
             yield changes
 
     def apply(self, changes: DataFrame, number: int | None = None) -> None:
         """Commit the `changes` that were worked out for that number."""
-        self.commit(changes, number, in_order=F.col("in_order"))
+        self.commit(changes, number, in_order=F.col("in_order"), task_rows=F.col("task_rows"))
 
 
 class CorrectedDays:
@@ -109,7 +125,9 @@ class CorrectedDays:
         The first commit touches all its days and removes none, so they are not listed and joined.
         """
         moves = _row_moves(changes)
-        self.rows.commit(moves, number, removed=F.col("leaves"), in_order=F.col("in_order"))
+        self.rows.commit(
+            moves, number, F.col("leaves"), in_order=F.col("in_order"), task_rows=F.col("task_rows")
+        )
         if self.rows.versions.latest(number) is None:
             self.days.commit(_days_of(self.rows.read(number + 1)), number)
             return
@@ -173,5 +191,6 @@ def _row_moves(changes: DataFrame) -> DataFrame:
         for side in SIDES
     ]
     both = "array(after, IF(before.day_no <=> after.day_no, NULL, before))"
-    moves = changes.selectExpr("row_seq", "in_order", *placed)
-    return moves.selectExpr("row_seq", "in_order", f"inline({both})").where("leaves IS NOT NULL")
+    kept = "row_seq", "in_order", "task_rows"
+    moves = changes.selectExpr(*kept, *placed)
+    return moves.selectExpr(*kept, f"inline({both})").where("leaves IS NOT NULL")

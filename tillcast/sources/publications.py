@@ -72,6 +72,10 @@ class LiveEditions:
         following = self.editions.next_number()
         return {name: table.read(following) for name, table in self.tables.items()}
 
+    def is_empty(self) -> bool:
+        """Whether no edition has been published yet."""
+        return self.editions.latest() is None
+
     def is_based_on(self, basis: str) -> bool:
         """Whether all that is shown, if anything, was published with this `basis`."""
         latest = self.editions.latest()

@@ -3,14 +3,14 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources import files
 from tillcast.sources.arrivals import FileLog
 from tillcast.sources.csv_exports import JUDGED_SCHEMA, judge_export_files
 from tillcast.sources.headed_csv import CSV_FILES
-from tillcast.sources.ledgers import FactLedger
+from tillcast.sources.ledgers import FactLedger, fact_extent
 from tillcast.sources.sinks import replace_table
 from tillcast.sources.tables import Tables, arriving_files
 from tillcast.sources.workspace import side_by_side, small_tasks, staged
@@ -39,9 +39,10 @@ def follow_changes(
     ledger = FactLedger(spark, f"{folder}/ledger", n_bytes)
 
     def merge(arrived: DataFrame, batch: int) -> None:
-        with staged(spark, arrived) as rows:
-            facts, issued = (rows.where(test("correction_id")) for test in (F.isnull, F.isnotnull))
-            with ledger.changes(facts, issued, batch) as changes:
+        is_fact, extent = F.isnull("correction_id"), Observation()
+        with staged(spark, arrived.observe(extent, *fact_extent(is_fact))) as rows:
+            facts, issued = rows.where(is_fact), rows.where(~is_fact)
+            with ledger.changes(facts, issued, batch, extent.get) as changes:
                 steps = [partial(step, changes, batch) for step in (ledger.apply, handle)]
                 side_by_side(spark, *steps)
 

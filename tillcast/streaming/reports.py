@@ -69,9 +69,12 @@ def stream_daily_report(
 
     def refresh(changes: DataFrame, batch: int) -> None:
         days.apply(changes, batch)
+        if published.is_empty() or not published.is_based_on(basis):
+            report_on(None)
+            return
         named = changes.selectExpr("explode(array(before.market_id, after.market_id)) AS market_id")
         with staged(spark, named.dropna().distinct()) as touched:
-            report_on(touched if published.is_based_on(basis) else None)
+            report_on(touched)
 
     follow_changes(tables, f"{output}/live_report", refresh, files_per_batch)
     if not published.is_based_on(basis):
