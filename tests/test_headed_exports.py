@@ -132,3 +132,23 @@ def test_a_large_file_is_split_and_nothing_is_shuffled(spark, tmp_path):
     by_task = by_task.where("NOT skipped AND reason IS NULL").groupBy("task").count().collect()
     assert len(by_task) > 1 and sum(n for _, n in by_task) == 1_000 * len(ROWS)
     assert "Exchange" not in records._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_that_differ_only_in_quoting_share_a_scan(spark, tmp_path):
+    odd = [ROWS[0], ROWS[0], ROWS[1] | {"MARKET_ID": None}, {"": 99, "MARKET_ID": 7}]
+    for name, quoting in (("bare", csv.QUOTE_MINIMAL), ("quoted", csv.QUOTE_ALL)):
+        export(tmp_path / f"{name}.csv", ALL, odd, quoting=quoting)
+        export(tmp_path / f"{name}_with_note.csv", ["NOTE", *ALL], odd, quoting=quoting)
+        export(tmp_path / f"{name}_empty.csv", ALL, [], quoting=quoting)
+    records = judge_table_exports(spark, str(tmp_path))
+    assert records._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    found = records.where("NOT skipped").select("row_seq", "market_id", "revenue", "reason")
+    expected = [(0, 7, 0, None)] * 2 + [(1, None, 50_000, "market_id"), (99, 7, None, None)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected * 4)
+
+
+def test_a_refusal_names_no_sound_file_with_the_same_columns(spark, tmp_path):
+    export(tmp_path / "m7_sound.csv", HEADERS, ROWS)
+    export(tmp_path / "nameless.csv", HEADERS, ROWS, quoting=csv.QUOTE_ALL)
+    with pytest.raises(ValueError, match="nameless.csv lacks the column MARKET_ID$"):
+        judge_table_exports(spark, str(tmp_path))

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import evaluated_once
 from tillcast.sources import files
-from tillcast.sources.headed_csv import Layout, find_layouts, read_records, record_text
+from tillcast.sources.headed_csv import (
+    Layout,
+    find_layouts,
+    read_records,
+    read_together,
+    record_text,
+)
 from tillcast.sources.tables import FACT_VALUES, Tables, small_table
 from tillcast.sources.workspace import checkpointed
 
@@ -187,18 +193,27 @@ def _judge_records(
 
     A bad record whose own market cannot be read is charged to that of its file.
     """
-    records = reduce(DataFrame.union, [_bound(spark, layout, market) for layout in layouts])
+    # Each layout is checked on its own, so that a refusal names no file of another.
+    for layout in layouts:
+        _places(layout, market)
+    scans = [_bound(spark, layout, market) for layout in read_together(layouts)]
+    records = reduce(DataFrame.union, scans)
     judged = _judge(records, fields, F.trim("unreadable").eqNullSafe(""), F.col("fault"))
     owner = F.expr(f"coalesce(market_id, IF(skipped, NULL, {_market_of_file(market)}))")
     text = F.when(F.isnotnull("reason"), record_text())
     return judged.withColumns({"market_id": owner, "line_text": text})
 
 
-def _bound(spark: SparkSession, layout: Layout, market: int | None) -> DataFrame:
-    """A layout's records, with the texts of the facts' `fields` and of all `extras` by name."""
+def _places(layout: Layout, market: int | None) -> dict[str, int]:
+    """Where a layout has each needed column. One that lacks or repeats any is refused."""
     all_named = all(re.match(MARKET_IN_NAME, path.rpartition("/")[2]) for path in layout.paths)
     by_column = MARKET_FIELD.header in layout.names[1:] or (market is None and not all_named)
-    places = {f.name: layout.place_of(f.header) for f in [*FIELDS, *[MARKET_FIELD] * by_column]}
+    return {f.name: layout.place_of(f.header) for f in [*FIELDS, *[MARKET_FIELD] * by_column]}
+
+
+def _bound(spark: SparkSession, layout: Layout, market: int | None) -> DataFrame:
+    """A layout's records, with the texts of the facts' `fields` and of all `extras` by name."""
+    places = _places(layout, market)
     texts = {INDEX.name: "cells[0]", MARKET_FIELD.name: f"string({_market_of_file(market)})"}
     # In a file with both kinds of line end, the last cell of a record can keep a carriage return.
     texts |= {name: rf"trim(TRAILING '\r' FROM cells[{at}])" for name, at in places.items()}

@@ -98,6 +98,21 @@ def find_layouts(spark: SparkSession, paths: Sequence[str], known: Sequence[str]
     ]
 
 
+def read_together(layouts: Sequence[Layout]) -> list[Layout]:
+    """One layout for all that differ only in their quoting, which one scan can parse alike."""
+    alike: dict[tuple, list[Layout]] = {}
+    for layout in layouts:
+        parsing = layout.names, layout.has_breaks, layout.open_end, layout.max_fields
+        alike.setdefault(parsing, []).append(layout)
+    return [
+        group[0]._replace(
+            has_quotes=any(layout.has_quotes for layout in group),
+            paths=sorted(path for layout in group for path in layout.paths),
+        )
+        for group in alike.values()
+    ]
+
+
 def read_records(spark: SparkSession, layout: Layout, free_text: bool = True) -> DataFrame:
     """Every record of a layout's files, headers too, with its `cells` as text and its `_metadata`.
 
